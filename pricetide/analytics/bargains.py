@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.analytics.series import stretches, warehouse_series
 from pricetide.functions.prices import DROP_RATIO, has_dropped, percent_of, price_change
 from pricetide.operators.filters import SERIES_ORDER, having, priced
-from pricetide.operators.signals import (
-    DEFAULT_RULE,
-    BuyRule,
-    defined_changes,
-    order_series,
-    price_points,
-    with_moving_average,
-)
+from pricetide.operators.signals import DEFAULT_RULE, BuyRule, defined_changes, mean_of_last, order_series, price_points
 from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.joins import lookup
 from pricetide.scaling.medians import grouped_median
@@ -25,12 +18,18 @@ from pricetide.scaling.series import Total
 
 def buy_signal_backfill(observations: DataFrame, rule: BuyRule = DEFAULT_RULE) -> DataFrame:
     """Every past observation at which the buy rule held, judged only on the rows up to it."""
-    averaged = with_moving_average(defined_changes(order_series(observations)), rule.n_points)
-    points = pin(averaged.rows.drop("prev_lprice"))
-    dips = points.where(F.col("lprice") < F.col("moving_average")).withColumnRenamed("lprice", "last_price")
+    price = F.col("lprice")
+    recent = defined_changes(order_series(observations)).neighbours(
+        before=rule.n_points - 1,
+        moving_average=lambda window: mean_of_last(rule.n_points, window),
+        recent_low=lambda window: F.min(price).over(window.rowsBetween(1 - rule.n_points, 0)),
+    )
+    points = pin(recent.rows.drop("prev_lprice"))
+    # The last few prices already rule most rows out. Only the others are judged on a whole period.
+    dips = points.where((price < F.col("moving_average")) & (price <= F.col("recent_low") * rule.near_min))
     windows = period_totals(
-        points.drop("moving_average"),
-        dips,
+        price_points(points),
+        dips.drop("recent_low").withColumnRenamed("lprice", "last_price"),
         "product_id",
         rule.period,
         n_points=Total(F.sum, F.lit(1)),

@@ -25,9 +25,9 @@ def unanswered_keywords(entries: DataFrame) -> DataFrame:
 
 
 def surviving_rows(batches: DataFrame, refusals: DataFrame, batch: str = "batch_id") -> DataFrame:
-    """For each id, the row of the last batch that holds it and was not refused."""
-    refused = lookup(refusals.select(F.col("batch_id").alias(batch)).distinct())
-    return last_per_key(batches.join(refused, batch, "left_anti"), ["id"], [batch])
+    """For each id, the row of the last batch that holds it and is not among the `lookup` of refusals."""
+    accepted = batches.join(refusals.select(F.col("batch_id").alias(batch)), batch, "left_anti")
+    return last_per_key(accepted, ["id"], [batch])
 
 
 def load_counts(stored: DataFrame, batches: DataFrame) -> DataFrame:

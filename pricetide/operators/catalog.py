@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.scaling.joins import lookup
-from pricetide.scaling.picks import first_per_key
 
 # The types given to keywords that a catalog does not list: "other" and "unknown".
 OTHER_TYPE = "기타"
@@ -59,23 +58,24 @@ def unreadable_settings(watch_lists: DataFrame, setting: str) -> DataFrame:
     return flagged.where(F.col("problem").isNotNull())
 
 
-def classify_keywords(rows: DataFrame, catalog: DataFrame, default: str | None, per_list: bool = False) -> DataFrame:
-    """Set `keyword_type` from the keyword's first catalog entry, or to `default` if it has none.
-
-    With `per_list`, only the entries of the row's own `list_id` count.
-    """
+def keyword_types(catalog: DataFrame, per_list: bool = False) -> DataFrame:
+    """A join side with the type of each keyword's first catalog entry, overall or within each list."""
     key = ["list_id", "keyword"] if per_list else ["keyword"]
-    entries = first_per_key(catalog, key, ["list_id", "keyword_pos"])
-    types = lookup(entries.select(*key, F.col("keyword_type").alias("_type"), F.lit(True).alias("_listed")))
-    keyword_type = F.when(F.col("_listed"), F.col("_type")).otherwise(default)
-    return rows.join(types, key, "left").withColumn("keyword_type", keyword_type).drop("_type", "_listed")
+    first_entry = F.min_by(F.struct("keyword_type"), F.struct("list_id", "keyword_pos"))
+    return lookup(catalog.groupBy(*key).agg(first_entry.alias("entry")))
+
+
+def classify_keywords(rows: DataFrame, types: DataFrame, default: str | None = None) -> DataFrame:
+    """Set `keyword_type` from `keyword_types`, even to null, or to `default` if the keyword is not listed."""
+    keyword_type = F.when(F.col("entry").isNull(), default).otherwise(F.col("entry.keyword_type"))
+    return rows.join(types, types.drop("entry").columns, "left").withColumn("keyword_type", keyword_type).drop("entry")
 
 
 def reclassified(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each observation's stored keyword type beside the one that the catalog gives it now."""
     stored = observations.select("id", "keyword", F.col("keyword_type").alias("stored_type"))
     changed = ~F.col("stored_type").eqNullSafe(F.col("keyword_type"))
-    return classify_keywords(stored, catalog, OTHER_TYPE).select(
+    return classify_keywords(stored, keyword_types(catalog), OTHER_TYPE).select(
         "id", "keyword", "stored_type", "keyword_type", changed.alias("changed")
     )
 

@@ -42,7 +42,7 @@ def title_clusters(titles: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     """
     index = TitleIndex.of(titles)
     links = similarity.spanning_links(index.vectors, min_cosine)
-    labelled = label_components(index.members(), "bag", links)
+    labelled = label_components(index.members, "bag", links)
     clusters = labelled.groupBy("component").agg(F.min("listing").alias("least"), F.count("*").alias("size"))
     return labelled.join(lookup(clusters.where(F.col("size") > 1)), "component", "left").select(
         "listing", F.coalesce("least", "listing").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias("cluster_size")
@@ -94,7 +94,7 @@ def match_new_listings(staged: DataFrame, warehouse: DataFrame, min_cosine: floa
     """
     known = TitleIndex.of(current_titles(warehouse, "productid"))
     offered = having(staged, "productid").select("productid", "title").distinct()
-    unknown = offered.join(by_size(known.tokenised.select(F.col("listing").alias("productid"))), "productid", "left_anti")
+    unknown = offered.join(by_size(known.listings.toDF("productid")), "productid", "left_anti")
     new = pin(unknown.withColumn("tokens", tokens(strip_tags(F.col("title")))))
     new = new.withColumn("bag", F.unhex(F.sha2(F.array_join("tokens", " "), 256)))
     new_vectors = known.vocabulary.vectors(new.select("bag", "tokens").distinct())
@@ -102,17 +102,17 @@ def match_new_listings(staged: DataFrame, warehouse: DataFrame, min_cosine: floa
     candidates = similarity.candidates_between(
         similarity.prefix_entries(new_vectors, min_cosine), similarity.prefix_entries(known.vectors, min_cosine), min_cosine
     )
-    matches = similarity.verified(candidates, by_size(new_vectors), by_size(known.vectors), min_cosine)
+    matches = similarity.verified(candidates, new_vectors, known.vectors, min_cosine)
     best = first_per_key(matches, ["a"], [-F.col("cosine"), "b"]).toDF("bag", "match_id", "cosine")
     return new.join(lookup(best), "bag", "left").select("productid", "title", "match_id", "cosine")
 
 
 def _listing_pairs(index: TitleIndex, entries: DataFrame, min_cosine: float) -> DataFrame:
     """Find the similar bags, then spell each such pair out as the pairs of its listings."""
-    vectors = by_size(index.vectors)
-    links = similarity.verified(similarity.candidates_within(pin(entries), min_cosine), vectors, vectors, min_cosine)
-    copies = index.bags.where(F.col("n_listings") > 1).select("bag", "bag", F.lit(1.0))
-    members = pin(index.members().select("bag", "listing"))
+    candidates = similarity.candidates_within(pin(entries), min_cosine)
+    links = similarity.verified(candidates, index.vectors, index.vectors, min_cosine)
+    copies = index.shared_bags.select("bag", "bag", F.lit(1.0))
+    members = pin(index.members.select("bag", "listing"))
     half = pin(tiled_join(members.toDF("a", "one"), links.union(copies), ["a"], spread_by="one"))
     pairs = tiled_join(half, members.toDF("b", "other"), ["b"], spread_by="one")
     return pairs.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(

@@ -13,7 +13,7 @@ from pricetide import schemas
 from pricetide.functions.prices import change_rate, price_change
 from pricetide.functions.times import DAY, HOUR, time_literal
 from pricetide.operators.filters import SERIES_ORDER, having
-from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.checkpoints import pin_with
 from pricetide.scaling.joins import lookup
 from pricetide.scaling.picks import last_per_key, single_value
 from pricetide.scaling.series import Series
@@ -58,9 +58,9 @@ def price_points(observations: DataFrame) -> DataFrame:
     return having(observations, "product_id").select("id", "product_id", "dt", "lprice")
 
 
-def order_series(observations: DataFrame) -> Series:
+def order_series(observations: DataFrame, n_rows: int | None = None) -> Series:
     """Each product's prices in time order."""
-    return Series.of(price_points(observations), ["product_id"], SERIES_ORDER)
+    return Series.of(price_points(observations), ["product_id"], SERIES_ORDER, n_rows)
 
 
 def previous_price(series: Series) -> Series:
@@ -73,14 +73,10 @@ def defined_changes(series: Series) -> Series:
     return previous_price(series).where(change_rate(F.col("lprice"), F.col("prev_lprice")).isNotNull())
 
 
-def with_moving_average(series: Series, n: int) -> Series:
-    """Add `moving_average` over the last `n` rows; null unless all `n` exist and have a price."""
-
-    def mean(window: WindowSpec) -> Column:
-        frame = window.rowsBetween(1 - n, 0)
-        return F.when(F.count("lprice").over(frame) == n, F.avg("lprice").over(frame))
-
-    return series.neighbours(before=n - 1, moving_average=mean)
+def mean_of_last(n: int, window: WindowSpec) -> Column:
+    """The mean price of the last `n` rows; null unless all `n` exist and have a price."""
+    frame = window.rowsBetween(1 - n, 0)
+    return F.when(F.count("lprice").over(frame) == n, F.avg("lprice").over(frame))
 
 
 def price_change_rates(observations: DataFrame) -> DataFrame:
@@ -91,15 +87,16 @@ def price_change_rates(observations: DataFrame) -> DataFrame:
 
 def moving_average(observations: DataFrame, n: int = DEFAULT_RULE.n_points) -> DataFrame:
     """Every price beside the mean of the product's last `n` rows, in a column such as `ma12`."""
-    charted = with_moving_average(order_series(observations), n).rows
-    below = F.col("lprice") < F.col("moving_average")
-    return charted.withColumn("below_average", below).withColumnRenamed("moving_average", f"ma{n}")
+    name = f"ma{n}"
+    charted = order_series(observations).neighbours(before=n - 1, **{name: lambda window: mean_of_last(n, window)})
+    return charted.rows.withColumn("below_average", F.col("lprice") < F.col(name))
 
 
 class Frontier(NamedTuple):
     """All price points after `horizon`, and each product's last one before: enough to judge recent prices."""
 
     points: DataFrame
+    n_points: int
     horizon: datetime
 
     @classmethod
@@ -109,7 +106,7 @@ class Frontier(NamedTuple):
         horizon = newest - period - _ANCHOR_SLACK if newest else datetime.min
         is_recent = F.col("dt") > time_literal(horizon)
         last_before = last_per_key(points.where(~is_recent), ["product_id"], SERIES_ORDER)
-        return cls(pin(points.where(is_recent).unionByName(last_before)), horizon)
+        return cls(*pin_with(points.where(is_recent).unionByName(last_before), F.count("*")), horizon)
 
 
 def trailing_window(observations: DataFrame, period: timedelta = DAY, frontier: Frontier | None = None) -> DataFrame:
@@ -118,9 +115,9 @@ def trailing_window(observations: DataFrame, period: timedelta = DAY, frontier:
     Only the frontier is sorted. The whole history is, if the latest hours hold no usable row.
     """
     frontier = frontier or Frontier.of(price_points(observations), period)
-    for points in (frontier.points, observations):
-        changes = pin(defined_changes(order_series(points)).rows.drop("prev_lprice"))
-        anchor = single_value(changes, F.max("dt"))
+    for points, n_points in ((frontier.points, frontier.n_points), (observations, None)):
+        changes = defined_changes(order_series(points, n_points)).rows.drop("prev_lprice")
+        changes, anchor = pin_with(changes, F.max("dt"))
         if anchor is not None and anchor - frontier.horizon >= period:
             break
     return changes.where(F.col("dt") > time_literal(anchor) - period)

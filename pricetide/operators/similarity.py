@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.scaling.checkpoints import pin
-from pricetide.scaling.joins import TILE_ROWS, by_size, lookup, tiled_join
+from pricetide.operators.titles import Vectors
+from pricetide.scaling.checkpoints import pin, pin_with
+from pricetide.scaling.joins import TILE_ROWS, byte_size, join_side, lookup, tiled_join
 
 # Titles are near-identical from this cosine on, after rounding to this many decimals.
 MIN_COSINE = 0.8
@@ -31,7 +32,7 @@ _LEADER_PASSES = 3
 _ROUNDING_SLACK = 1e-8
 
 
-def prefix_entries(vectors: DataFrame, min_cosine: float) -> DataFrame:
+def prefix_entries(vectors: Vectors, min_cosine: float) -> DataFrame:
     """Block entries that bring together every pair of vectors with at least `min_cosine`."""
     floor = min_cosine - _ROUNDING_SLACK
     terms = F.col("terms")
@@ -48,29 +49,30 @@ def prefix_entries(vectors: DataFrame, min_cosine: float) -> DataFrame:
         return F.array_append(with_second, alone)
 
     prefix = F.filter(terms, lambda term: term.rest >= floor)
-    return vectors.select("bag", F.inline(F.flatten(F.transform(prefix, entries_of)))).where(F.col("bound") >= floor)
+    return vectors.rows.select("bag", F.inline(F.flatten(F.transform(prefix, entries_of)))).where(F.col("bound") >= floor)
 
 
-def sampled_entries(vectors: DataFrame, n_blocks: int, tokens_per_block: int) -> DataFrame:
+def sampled_entries(vectors: Vectors, n_blocks: int, tokens_per_block: int) -> DataFrame:
     """A fixed number of block entries per vector, which similar vectors very probably share.
 
     A block is named by a few tokens, each drawn in proportion to its squared weight by a race on
     shared hashes (Moulton and Jiang, "Maximally Consistent Sampling", 2018). Equal vectors always
     draw alike, and titles with a cosine of 0.8 agree in about two draws of three.
     """
-
-    def draw(block: Column, turn: int) -> Column:
-        def arrival(term: Column) -> Column:
-            uniform = (F.shiftrightunsigned(F.xxhash64(term.token, block, F.lit(turn)), 11) + 1) / 2.0**53
-            return F.struct((-F.log(uniform) / (term.weight * term.weight)).alias("time"), term.token.alias("token"))
-
-        return F.array_min(F.transform("terms", arrival))["token"]
-
-    def entry(block: Column) -> Column:
-        name = F.xxhash64(block, *(draw(block, turn) for turn in range(tokens_per_block)))
-        return _entry(name, F.lit(1.0), F.lit(True))
-
-    return vectors.select("bag", F.inline(F.transform(F.sequence(F.lit(1), F.lit(n_blocks)), entry)))
+    terms = vectors.rows.select("bag", F.inline("terms"))
+    runners = terms.select("bag", F.xxhash64("token").alias("runner"), F.pow("weight", 2).alias("speed"))
+
+    def winner(race: int) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("runner", F.lit(race)), 11) + 1) / 2.0**53
+        return F.max_by("runner", F.log(uniform) / F.col("speed"))
+
+    races = runners.withColumn("block_no", F.explode(F.sequence(F.lit(1), F.lit(n_blocks))))
+    drawn = (
+        races.withColumn("runner", F.xxhash64("runner", "block_no"))
+        .groupBy("bag", "block_no")
+        .agg(F.xxhash64(*map(winner, range(tokens_per_block))).alias("block"))
+    )
+    return drawn.select("bag", "block", F.lit(1.0).alias("bound"), F.lit(True).alias("seeks"))
 
 
 def candidates_within(entries: DataFrame, min_cosine: float) -> DataFrame:
@@ -89,39 +91,31 @@ def candidates_between(left: DataFrame, right: DataFrame, min_cosine: float) ->
     return _meet(left, right, min_cosine).select("a", "b")
 
 
-def verified(candidates: DataFrame, left: DataFrame, right: DataFrame, min_cosine: float) -> DataFrame:
-    """`(a, b, cosine)`, once each, for the candidates whose vectors in `left` and `right` are similar.
-
-    Pass both sets of vectors through `by_size`.
-    """
-    weights = F.map_from_arrays("terms.token", "terms.weight")
-    pairs = (
-        candidates.distinct()
-        .join(left.select(F.col("bag").alias("a"), weights.alias("of_a")), "a")
-        .join(right.select(F.col("bag").alias("b"), weights.alias("of_b")), "b")
-    )
+def verified(candidates: DataFrame, left: Vectors, right: Vectors, min_cosine: float) -> DataFrame:
+    """`(a, b, cosine)`, once each, for the candidates whose vectors in `left` and `right` are similar."""
+    pairs = candidates.distinct().join(left.weights("a", "of_a"), "a").join(right.weights("b", "of_b"), "b")
     products = F.map_values(F.map_zip_with("of_a", "of_b", lambda _, x, y: F.coalesce(x * y, F.lit(0.0))))
     cosine = F.round(F.aggregate(products, F.lit(0.0), lambda total, product: total + product), COSINE_DIGITS)
     return pairs.select("a", "b", cosine.alias("cosine")).where(F.col("cosine") >= min_cosine)
 
 
-def spanning_links(vectors: DataFrame, min_cosine: float) -> DataFrame:
+def spanning_links(vectors: Vectors, min_cosine: float) -> DataFrame:
     """Similar pairs `(a, b)` that connect exactly what all similar pairs connect, but are often far fewer.
 
     A crowded block mostly holds variants of one title. Those that are similar to the block's leader
     are connected through it and need not meet each other, only the rest of the block.
     """
-    sized = by_size(vectors)
     entries = pin(prefix_entries(vectors, min_cosine))
     pairs = []
     for _ in range(_LEADER_PASSES):
         blocks = entries.where("seeks").groupBy("block").agg(F.count("*").alias("size"), _leader().alias("leader"))
-        leaders = pin(blocks.where(F.col("size") > TILE_ROWS).drop("size"))
-        if leaders.isEmpty():
+        leaders = blocks.where(F.col("size") > TILE_ROWS).drop("size")
+        leaders, n_bytes = pin_with(leaders, byte_size(leaders))
+        if not n_bytes:
             break
-        led = entries.join(by_size(leaders), "block", "left")
+        led = entries.join(join_side(leaders, n_bytes), "block", "left")
         tried = led.where(F.col("leader").isNotNull()).select(F.col("leader").alias("a"), F.col("bag").alias("b"))
-        spokes = pin(verified(tried, sized, sized, min_cosine))
+        spokes = pin(verified(tried, vectors, vectors, min_cosine))
         marked = pin(led.join(lookup(spokes.toDF("leader", "bag", "cosine")), ["leader", "bag"], "left"))
         settled = marked.where(F.col("cosine").isNotNull()).select(*entries.columns)
         entries = marked.where(F.col("cosine").isNull()).select(*entries.columns)
@@ -129,7 +123,7 @@ def spanning_links(vectors: DataFrame, min_cosine: float) -> DataFrame:
     candidates = candidates_within(entries, min_cosine)
     for more in pairs:
         candidates = candidates.unionByName(more)
-    return verified(candidates, sized, sized, min_cosine).drop("cosine")
+    return verified(candidates, vectors, vectors, min_cosine).drop("cosine")
 
 
 def _entry(block: Column, bound: Column, seeks: Column) -> Column:

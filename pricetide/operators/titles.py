@@ -7,14 +7,16 @@ Vectors are built and compared per bag, so a title that is copied a million time
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.text import strip_tags, token_counts, tokens
 from pricetide.operators.filters import SERIES_ORDER, having
-from pricetide.scaling.checkpoints import pin
-from pricetide.scaling.joins import by_size, lookup
+from pricetide.scaling.background import alongside
+from pricetide.scaling.checkpoints import pin_with
+from pricetide.scaling.joins import byte_size, join_side, lookup
 
 
 def current_titles(history: DataFrame, product: str = "product_id") -> DataFrame:
@@ -23,6 +25,21 @@ def current_titles(history: DataFrame, product: str = "product_id") -> DataFrame
     return having(history, product).groupBy(F.col(product).alias("listing")).agg(strip_tags(title).alias("text"))
 
 
+class Vectors(NamedTuple):
+    """Pinned `(bag, terms)` rows: each bag's weighted tokens, rarest first.
+
+    A term's `rest` is the length of the vector from that term on.
+    """
+
+    rows: DataFrame
+    n_bytes: int
+
+    def weights(self, bag: str, weights: str) -> DataFrame:
+        """A join side with each bag's map from token to weight, under the given column names."""
+        maps = self.rows.select(F.col("bag").alias(bag), F.map_from_arrays("terms.token", "terms.weight").alias(weights))
+        return join_side(maps, self.n_bytes)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """How many listings there are, and how many of them hold each token."""
@@ -31,10 +48,10 @@ class Vocabulary:
     frequencies: DataFrame
 
     @classmethod
-    def of(cls, tokenised: DataFrame) -> Vocabulary:
-        """Count over pinned `(listing, tokens)` rows."""
+    def of(cls, tokenised: DataFrame, n_listings: int) -> Vocabulary:
+        """Count over the result of `tokenise`."""
         held = tokenised.select(F.explode(F.array_distinct("tokens")).alias("token"))
-        return cls(tokenised.count(), lookup(held.groupBy("token").agg(F.count("*").alias("df"))))
+        return cls(n_listings, lookup(held.groupBy("token").agg(F.count("*").alias("df"))))
 
     def weigh(self, tokenised: DataFrame, owner: str) -> DataFrame:
         """`(owner, token, n_times, df, weight)`, with each owner's squared weights summing to 1.
@@ -50,49 +67,49 @@ class Vocabulary:
         norm = F.sqrt(F.sum(raw * raw).over(title.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
         return counted.select(owner, "token", "n_times", "df", (raw / norm).alias("weight"))
 
-    def vectors(self, bags: DataFrame) -> DataFrame:
-        """Pinned `(bag, terms)`: each bag's weighted tokens, rarest first.
-
-        A term's `rest` is the length of the vector from that term on.
-        """
+    def vectors(self, bags: DataFrame) -> Vectors:
+        """The vectors of `(bag, tokens)` rows."""
         onward = Window.partitionBy("bag").orderBy(F.desc("df"), F.desc("token"))
         weighted = self.weigh(bags, "bag").withColumn("rest", F.sqrt(F.sum(F.pow("weight", 2)).over(onward)))
         terms = F.sort_array(F.collect_list(F.struct("df", "token", "weight", "rest")))
-        return pin(weighted.groupBy("bag").agg(terms.alias("terms")))
+        vectors = weighted.groupBy("bag").agg(terms.alias("terms"))
+        return Vectors(*pin_with(vectors, byte_size(vectors)))
 
 
 @dataclass(frozen=True)
 class TitleIndex:
-    """A catalog of titles, ready to be compared."""
+    """A catalog of titles, ready to be compared.
 
-    tokenised: DataFrame
+    `members` gives every listing its bag; one without tokens is a bag of its own. `shared_bags` are
+    those with several listings.
+    """
+
+    listings: DataFrame
+    members: DataFrame
+    shared_bags: DataFrame
     vocabulary: Vocabulary
-    bags: DataFrame
-    vectors: DataFrame
+    vectors: Vectors
 
     @classmethod
     def of(cls, titles: DataFrame) -> TitleIndex:
         """Index `(listing, text)` rows. A listing without tokens counts as a listing but has no vector."""
-        tokenised = tokenise(titles)
-        vocabulary = Vocabulary.of(tokenised)
-        with_tokens = tokenised.where(F.size("tokens") > 0)
-        bags = pin(with_tokens.groupBy("tokens").agg(F.min("listing").alias("bag"), F.count("*").alias("n_listings")))
-        return cls(tokenised, vocabulary, bags, vocabulary.vectors(bags))
-
-    def members(self) -> DataFrame:
-        """`(listing, bag, n_listings)` for every listing. One without tokens is a bag of its own."""
-        shared = by_size(self.bags.where(F.col("n_listings") > 1))
-        return self.tokenised.join(shared, "tokens", "left").select(
-            "listing", F.coalesce("bag", "listing").alias("bag"), F.coalesce("n_listings", F.lit(1)).alias("n_listings")
-        )
+        tokenised, n_listings = tokenise(titles)
+        with alongside(titles.sparkSession, lambda: Vocabulary.of(tokenised, n_listings)) as vocabulary:
+            grouped = tokenised.where(F.size("tokens") > 0).groupBy("tokens")
+            bags = grouped.agg(F.min("listing").alias("bag"), F.count("*").alias("n_listings"))
+            bags, n_bytes = pin_with(bags, byte_size(bags))
+        shared = bags.where(F.col("n_listings") > 1).drop("n_listings")
+        members = tokenised.join(join_side(shared, n_bytes), "tokens", "left")
+        members = members.select("listing", F.coalesce("bag", "listing").alias("bag"))
+        return cls(tokenised.select("listing"), members, shared.select("bag"), vocabulary.result(), vocabulary.result().vectors(bags))
 
 
-def tokenise(titles: DataFrame) -> DataFrame:
-    """Pinned `(listing, tokens)` from `(listing, text)`."""
-    return pin(titles.select("listing", tokens(F.col("text")).alias("tokens")))
+def tokenise(titles: DataFrame) -> tuple[DataFrame, int]:
+    """Pinned `(listing, tokens)` from `(listing, text)`, and the number of listings."""
+    return pin_with(titles.select("listing", tokens(F.col("text")).alias("tokens")), F.count("*"))
 
 
 def title_tfidf(titles: DataFrame) -> DataFrame:
     """One row per listing and distinct token of its title, with the token's TF-IDF weight."""
-    tokenised = tokenise(titles)
-    return Vocabulary.of(tokenised).weigh(tokenised, "listing")
+    tokenised, n_listings = tokenise(titles)
+    return Vocabulary.of(tokenised, n_listings).weigh(tokenised, "listing")

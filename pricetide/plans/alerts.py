@@ -61,7 +61,7 @@ def queue_all(store: Store, run_at: datetime, kinds: Sequence[AlertKind] = (PRIC
     """Queue the kinds of alert that this run has not queued yet."""
     outbox = store.ensure_table(layouts.OUTBOX)
     for kind in kinds:
-        if outbox.loaded(run_label(kind.rule, run_at)) is None:
+        if not outbox.holds(run_label(kind.rule, run_at)):
             queue(store, kind, run_at)
 
 
@@ -71,8 +71,8 @@ def deliver(store: Store, transport: ChatTransport, connections: int = 8) -> int
     Each try is recorded with its error, if any. A refused message is sent again by the next call.
     """
     pending = store.ensure_table(layouts.OUTBOX).read().join(_delivered(store), _MESSAGE_KEY, "left_anti")
-    tries = store.ensure_table(layouts.DELIVERIES).append(alert_sink(pending, transport, connections))
-    n_tried, n_refused = tries.agg(F.count("*"), F.count("error")).collect()[0]
+    tries, n_tried = store.ensure_table(layouts.DELIVERIES).append(alert_sink(pending, transport, connections))
+    n_refused = tries.where(F.col("error").isNotNull()).count()
     log.log(logging.WARNING if n_refused else logging.INFO, "delivered %d of %d messages", n_tried - n_refused, n_tried)
     return n_refused
 

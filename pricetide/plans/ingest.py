@@ -5,7 +5,6 @@ The collectors differ only in a few settings, which a `Profile` holds.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum
@@ -14,19 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.times import HOUR, MARKET_ZONE, MINUTE, response_time, snapshot_time, to_local_time
-from pricetide.operators import quarantine
-from pricetide.operators.batches import repeated_ids, surviving_rows, unanswered_keywords
-from pricetide.operators.catalog import CATALOG_READERS, OTHER_TYPE, UNKNOWN_TYPE, classify_keywords
+from pricetide.operators.batches import repeated_ids, unanswered_keywords
+from pricetide.operators.catalog import OTHER_TYPE, UNKNOWN_TYPE
 from pricetide.operators.normalize import normalize_observations
-from pricetide.operators.quarantine import Rule, quarantine_rows, rejects, valid_items
+from pricetide.operators.quarantine import BUILD_DATE, HIGHEST_PRICE, LOWEST_PRICE, PRODUCT_ID_OR_BLANK
 from pricetide.plans import layouts
+from pricetide.plans.intake import Intake, Screened
+from pricetide.plans.merges import replace_unless_refused
 from pricetide.plans.reports import LoadReport, report_load
-from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.joins import lookup
 from pricetide.sources.tables import Store
-from pricetide.sources.writes import insert_ignore, replace_pinned_rows
-
-log = logging.getLogger(__name__)
+from pricetide.sources.writes import insert_ignore
 
 
 class Clock(Enum):
@@ -45,23 +42,19 @@ class Profile:
     or misses a keyword. Without, every valid item counts and the first row of an id stays for good.
     """
 
+    intake: Intake
     clock: Clock
     zone: str = "UTC"
     id_grain: timedelta = HOUR
-    setting: str = "groups_json"
-    unlisted_type: str | None = None
-    item_rules: tuple[Rule, ...] = quarantine.ITEM_RULES
     whole_runs: bool = False
 
 
 UTC_HOURLY = Profile(
-    Clock.SCHEDULE,
-    item_rules=(quarantine.PRODUCT_ID_OR_BLANK, quarantine.LOWEST_PRICE, quarantine.HIGHEST_PRICE),
-    whole_runs=True,
+    Intake(item_rules=(PRODUCT_ID_OR_BLANK, LOWEST_PRICE, HIGHEST_PRICE)), Clock.SCHEDULE, whole_runs=True
 )
 SEOUL_HOURLY = replace(UTC_HOURLY, zone=MARKET_ZONE)
-BY_MINUTE = Profile(Clock.RUN_START, id_grain=MINUTE, setting="map_json", unlisted_type=UNKNOWN_TYPE)
-BY_RESPONSE_TIME = Profile(Clock.SERVICE, unlisted_type=OTHER_TYPE)
+BY_MINUTE = Profile(Intake("map_json", UNKNOWN_TYPE), Clock.RUN_START, id_grain=MINUTE)
+BY_RESPONSE_TIME = Profile(Intake("groups_json", OTHER_TYPE, response_rules=(BUILD_DATE,)), Clock.SERVICE)
 
 
 def ingest(store: Store, responses: DataFrame, watch_lists: DataFrame, profile: Profile) -> LoadReport:
@@ -70,48 +63,24 @@ def ingest(store: Store, responses: DataFrame, watch_lists: DataFrame, profile:
     All runs are resolved together and written at once, with the result of applying them in order.
     """
     target = store.ensure_table(layouts.OBSERVATIONS)
-    response_rules = (quarantine.BUILD_DATE,) if profile.clock is Clock.SERVICE else ()
-    checked = screen(store, responses, profile.item_rules, response_rules)
-    observations = to_observations(checked, CATALOG_READERS[profile.setting](watch_lists), profile)
-    if profile.whole_runs:
-        refusals = pin(repeated_ids(observations, "run_id").union(unanswered_keywords(checked)))
-        insert_ignore(store.ensure_table(layouts.REFUSED_BATCHES), refusals)
-        loaded = pin(surviving_rows(observations, refusals, "run_id").select(*target.layout.schema.names))
-        replace_pinned_rows(target, loaded)
-    else:
-        loaded = insert_ignore(target, observations, first_by=["response_id", "item_pos"])
-    return report_load(target, loaded.count())
-
-
-def screen(
-    store: Store,
-    responses: DataFrame,
-    item_rules: tuple[Rule, ...] = quarantine.ITEM_RULES,
-    response_rules: tuple[Rule, ...] = (),
-) -> DataFrame:
-    """Parse and check responses once, add the rejects to the quarantine table, and return all entries."""
-    checked = pin(quarantine_rows(responses, item_rules, response_rules))
-    insert_ignore(store.ensure_table(layouts.QUARANTINE), rejects(checked))
-    return checked
-
-
-def to_observations(checked: DataFrame, catalog: DataFrame, profile: Profile) -> DataFrame:
-    """The valid items among screened entries as observations. An id may still come more than once."""
-    items = classify_keywords(valid_items(checked), catalog, profile.unlisted_type, per_list=True)
+    with profile.intake.screen(store, responses, watch_lists) as screened:
+        observations = _stamp(screened, profile)
+        if profile.whole_runs:
+            refusals = repeated_ids(observations, "run_id").union(unanswered_keywords(screened.entries))
+            n_loaded = replace_unless_refused(store, target, observations, refusals, "run_id")
+        else:
+            n_loaded = insert_ignore(target, observations, first_by=["response_id", "item_pos"]).n_rows
+    return report_load(target, n_loaded)
+
+
+def _stamp(screened: Screened, profile: Profile) -> DataFrame:
+    items = screened.items
     if profile.clock is Clock.SERVICE:
         dt = snapshot_time(response_time(F.col("build_date")), MINUTE)
     elif profile.clock is Clock.RUN_START:
-        items = items.join(lookup(checked.groupBy("run_id").agg(F.min("fetched_at").alias("began_at"))), "run_id")
+        starts = screened.entries.groupBy("run_id").agg(F.min("fetched_at").alias("began_at"))
+        items = items.join(lookup(starts), "run_id")
         dt = to_local_time(snapshot_time(F.col("began_at"), MINUTE), profile.zone)
     else:
         dt = to_local_time(F.col("run_at"), profile.zone)
     return normalize_observations(items, dt, profile.id_grain)
-
-
-def validate_items(store: Store, responses: DataFrame) -> dict[str, int]:
-    """Store valid items and rejects in separate tables, and return the number of rejects by reason."""
-    checked = screen(store, responses)
-    insert_ignore(store.ensure_table(layouts.VALID_ITEMS), valid_items(checked))
-    counts = dict(rejects(checked).groupBy("reason").count().collect())
-    log.info("set aside: %s", counts)
-    return counts

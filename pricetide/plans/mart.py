@@ -31,9 +31,9 @@ def publish_changed_history(store: Store, history: DataFrame) -> DataFrame:
 
 def publish_deduped_mart(store: Store, mart: DataFrame) -> DataFrame:
     """Replace, and return, the mart that has one listing per article."""
-    deduped = full_refresh(store.ensure_table(layouts.DEDUPED_MART), dedupe_listings(mart))
-    log.info("%d listings remain after merging near-identical titles", deduped.count())
-    return deduped
+    deduped = store.ensure_table(layouts.DEDUPED_MART).replace(dedupe_listings(mart))
+    log.info("%d listings remain after merging near-identical titles", deduped.n_rows)
+    return deduped.rows
 
 
 def advance_change_feed(store: Store, new_rows: DataFrame, load_id: str) -> None:
@@ -43,7 +43,7 @@ def advance_change_feed(store: Store, new_rows: DataFrame, load_id: str) -> None
     one day may come in many loads. A `load_id` is applied once.
     """
     state = store.ensure_table(layouts.MART_STATE)
-    if state.loaded(load_id) is not None:
+    if state.holds(load_id):
         return
     daily = pin(daily_price_states(new_rows, state.read()))
     # The state goes last: if the job stops in between, the rerun starts from the same state.

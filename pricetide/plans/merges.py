@@ -1,4 +1,4 @@
-"""Merging ready-made batches of observations, such as corrections and late polls, into a stored table."""
+"""Merging batches of observations, such as corrections and late polls, into a stored table."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pricetide.operators.batches import repeated_ids, surviving_rows
 from pricetide.plans import layouts
 from pricetide.plans.reports import LoadReport, report_load
-from pricetide.scaling.checkpoints import pin
-from pricetide.sources.tables import Store
-from pricetide.sources.writes import insert_ignore, replace_pinned_rows
+from pricetide.scaling.background import alongside
+from pricetide.scaling.joins import lookup
+from pricetide.sources.tables import Store, Table
+from pricetide.sources.writes import insert_ignore, replace_rows
 
 
 def replace_by_key(store: Store, batches: DataFrame) -> LoadReport:
@@ -18,14 +19,17 @@ def replace_by_key(store: Store, batches: DataFrame) -> LoadReport:
     A batch that holds an id twice is refused whole and recorded with the repeated ids.
     """
     target = store.ensure_table(layouts.MERGED_OBSERVATIONS)
-    refusals = pin(repeated_ids(batches))
-    insert_ignore(store.ensure_table(layouts.REFUSED_BATCHES), refusals)
-    accepted = pin(surviving_rows(batches.select(*target.layout.schema.names), refusals))
-    replace_pinned_rows(target, accepted)
-    return report_load(target, accepted.count())
+    return report_load(target, replace_unless_refused(store, target, batches, repeated_ids(batches), "batch_id"))
 
 
 def add_unseen(store: Store, batches: DataFrame) -> LoadReport:
     """Add the ids that are not stored yet, each from its first row by `batch_id`, then `arrival_id`."""
     target = store.ensure_table(layouts.MERGED_OBSERVATIONS)
-    return report_load(target, insert_ignore(target, batches, first_by=["batch_id", "arrival_id"]).count())
+    return report_load(target, insert_ignore(target, batches, first_by=["batch_id", "arrival_id"]).n_rows)
+
+
+def replace_unless_refused(store: Store, target: Table, batches: DataFrame, refusals: DataFrame, batch: str) -> int:
+    """Record the refusals, and apply all other batches in one write. Returns the number of rows written."""
+    refusals = lookup(refusals)
+    with alongside(store.spark, lambda: insert_ignore(store.ensure_table(layouts.REFUSED_BATCHES), refusals)):
+        return replace_rows(target, surviving_rows(batches, refusals, batch))

@@ -73,7 +73,8 @@ def search_with_retries(
     succeeded = F.col("status").eqNullSafe(OK_STATUS)
     pending, settled = requests, []
     for attempt in range(1, max_tries + 1):
-        answers = landing.append(service(pending.withColumn("attempt", F.lit(attempt))), f"{poll_id}-try{attempt}")
+        tries = pending.withColumn("attempt", F.lit(attempt))
+        answers = landing.append(service(tries), f"{poll_id}-try{attempt}").rows
         settled.append(answers.where(succeeded))
         failed = answers.where(~succeeded)
         n_failed = failed.count()

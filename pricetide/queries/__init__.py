@@ -9,7 +9,10 @@ attempt to scale. The tests compare the two.
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from datetime import datetime
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,18 @@ from pricetide.sources.tables import Store
 # The scheduled time that a ready-made run takes unless it is given another.
 DEFAULT_RUN_AT = datetime(2025, 4, 3)
 
+AREAS = ("collection", "storage", "monitoring", "analysis", "matching", "streams", "learned")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made run."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{area}") for area in AREAS)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def new_store(spark: SparkSession, **seeds: DataFrame) -> Store:
     """An unused store in the session's shared folder. The named tables start from their seeds."""

@@ -139,4 +139,5 @@ def approx_frequent_title_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated number of products per keyword type, each day and so far, from stored daily sketches."""
     daily = sketches.product_sketches(read_input(spark, folder, "price_observations"))
-    return sketches.approx_distinct_products(new_store(spark).ensure_table(sketches.PRODUCT_SKETCHES).append(daily))
+    stored = new_store(spark).ensure_table(sketches.PRODUCT_SKETCHES).append(daily)
+    return sketches.approx_distinct_products(stored.rows)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.operators import catalog, responses
-from pricetide.plans import ingest, layouts, polling, warehouse
+from pricetide.plans import ingest, intake, layouts, polling, warehouse
 from pricetide.queries import new_store
 from pricetide.sources.files import read_input
 from pricetide.sources.search import RecordedService
@@ -49,7 +49,7 @@ def top_items(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_items(spark: SparkSession, folder: str) -> DataFrame:
     """The items and responses that validation sets aside, each with its reason."""
     store = new_store(spark)
-    ingest.validate_items(store, read_input(spark, folder, "search_responses"))
+    intake.validate_items(store, read_input(spark, folder, "search_responses"))
     return store.ensure_table(layouts.QUARANTINE).read().select(*schemas.REJECT.names)
 
 

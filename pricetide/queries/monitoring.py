@@ -14,6 +14,7 @@ from pricetide.operators.mart import upsert_actions
 from pricetide.plans import alerts, end_to_end, layouts, mart, models
 from pricetide.plans.signals import publish_signals, refresh_signals
 from pricetide.queries import DEFAULT_RUN_AT, new_store
+from pricetide.scaling.background import alongside
 from pricetide.scaling.picks import single_value
 from pricetide.sources.chat import ChatTransport, dry_run
 from pricetide.sources.files import input_path, read_input
@@ -98,8 +99,8 @@ def alert_outbox_delivery(
 ) -> DataFrame:
     """The delivered outbox after a run, a retry of that run, and the next hour's run."""
     store = new_store(spark)
-    mart.publish_mart(store, read_input(spark, folder, "offer_history"))
-    publish_signals(store, read_input(spark, folder, "price_observations"))
+    with alongside(spark, lambda: mart.publish_mart(store, read_input(spark, folder, "offer_history"))):
+        publish_signals(store, read_input(spark, folder, "price_observations"))
     for scheduled in (run_at, run_at, run_at + HOUR):
         alerts.queue_all(store, scheduled)
     alerts.deliver(store, transport)

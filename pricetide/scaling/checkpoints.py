@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,3 +34,10 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, so that every later use sees the same rows."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def pin_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """`pin` the rows, and return them followed by table-wide aggregates taken in the same pass."""
+    observation = Observation()
+    pinned = pin(rows.observe(observation, *(value.alias(f"figure{n}") for n, value in enumerate(aggregates))))
+    return pinned, *observation.get.values()

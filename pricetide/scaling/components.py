@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.checkpoints import pin_with
 from pricetide.scaling.joins import lookup
 from pricetide.schemas import columns
 from pricetide.session import ship_with_tasks
@@ -44,12 +44,15 @@ def _roots(edges: DataFrame, chunk_edges: int) -> DataFrame:
     for level in count():
         ranked = edges.select("a", "b", F.xxhash64(F.lit(level), "a"), F.xxhash64(F.lit(level), "b"))
         merged = ranked.mapInArrow(partial(_contract, chunk_edges=chunk_edges), columns(node=kind, local_root=kind))
-        merged = pin(merged.withColumn("root", F.min("local_root").over(Window.partitionBy("node"))))
+        # A node has one row for each chunk that saw it. The first row speaks for the node.
+        sightings = Window.partitionBy("node").orderBy("local_root")
+        merged = merged.withColumns({"root": F.first("local_root").over(sightings), "turn": F.row_number().over(sightings)})
         is_tie = F.col("local_root") != F.col("root")
-        levels.append(merged.where(~is_tie).select("node", "root").distinct())
-        ties = merged.where(is_tie).select(F.col("root").alias("a"), F.col("local_root").alias("b"))
-        if ties.isEmpty():
+        merged, n_ties = pin_with(merged, F.count_if(is_tie))
+        levels.append(merged.where(F.col("turn") == 1).select("node", "root"))
+        if not n_ties:
             break
+        ties = merged.where(is_tie).select(F.col("root").alias("a"), F.col("local_root").alias("b"))
         # Edges that share a node go to neighbouring places, so that the next pass merges more.
         edges = ties.distinct().repartitionByRange("a", "b")
 

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.checkpoints import pin_with
+from pricetide.scaling.picks import single_value
 
 BROADCAST_SETTING = "spark.pricetide.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -18,24 +19,33 @@ TILE_ROWS = 512
 _FIELD_BYTES = 16
 
 
-def by_size(pinned: DataFrame) -> DataFrame:
-    """Measure a join side that is cheap to read again, and choose the join from its real size.
+def lookup(rows: DataFrame) -> DataFrame:
+    """Pin and measure the right side of a join whose left side may have hot keys. See `join_side`.
 
-    A small side is broadcast, so the other one is not shuffled at all. A large one gets a
-    sort-merge join, whose oversized partitions adaptive execution splits.
+    Pinning matters for large sides too: Spark splits a skewed join only when both inputs come
+    straight out of a shuffle, which the output of an aggregation on the join key does not.
     """
-    limit = int(pinned.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = pinned.agg(F.sum(sum(_bytes(field) for field in pinned.schema))).collect()[0][0] or 0
-    return F.broadcast(pinned) if size <= limit else pinned.hint("merge")
+    return join_side(*pin_with(rows, byte_size(rows)))
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the right side of a join whose left side may have hot keys.
+def by_size(stored: DataFrame) -> DataFrame:
+    """`lookup` for rows that are stored or pinned already."""
+    return join_side(stored, single_value(stored, byte_size(stored)))
 
-    Pinning matters for large sides too: Spark splits a skewed join only when both inputs come
-    straight out of a shuffle, which the output of an aggregation on the join key does not.
+
+def join_side(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Choose the join from a side's measured size.
+
+    A small side is broadcast, so the other one is not shuffled at all. A large one gets a
+    sort-merge join, whose oversized partitions adaptive execution splits.
     """
-    return by_size(pin(rows))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(rows) if n_bytes <= limit else rows.hint("merge")
+
+
+def byte_size(rows: DataFrame) -> Column:
+    """Aggregate: about how many bytes the columns of `rows` take in memory."""
+    return F.coalesce(F.sum(sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)), F.lit(0))
 
 
 def tiled_join(
@@ -49,20 +59,24 @@ def tiled_join(
     """
     on = list(on)
     tiles = F.ceil(F.count("*") / tile_rows).cast("int").alias("_tiles")
-    crowded = pin(left.groupBy(*on).agg(tiles).where(F.col("_tiles") > 1))
-    if crowded.isEmpty():
+    crowded = left.groupBy(*on).agg(tiles).where(F.col("_tiles") > 1)
+    crowded, n_bytes = pin_with(crowded, byte_size(crowded))
+    if not n_bytes:
         return left.join(right.hint("merge"), on)
-    crowded = by_size(crowded)
+    crowded = join_side(crowded, n_bytes)
     count = F.coalesce("_tiles", F.lit(1))
     dealt = left.join(crowded, on, "left").withColumn("_tile", F.pmod(F.hash(spread_by), count))
     copied = right.join(crowded, on, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), count - 1)))
     return dealt.drop("_tiles").join(copied.drop("_tiles").hint("merge"), [*on, "_tile"]).drop("_tile")
 
 
-def _bytes(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, (StringType, BinaryType)):
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum(_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, element: total + _bytes(element, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    else:
         return F.lit(_FIELD_BYTES)
-    return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+    return F.coalesce(content, F.lit(0)) + _FIELD_BYTES

@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.numbers import quotient
 from pricetide.functions.times import period_number
 from pricetide.scaling.series import Series, Span, Total
 
@@ -29,17 +30,18 @@ def period_totals(
     `dt` and `id`. Looking `ahead`, they are the events later than the probe by at most `period`.
     """
 
-    def placed(rows: DataFrame, moment: Column, turn: int, *more: Column | str) -> DataFrame:
+    def placed(rows: DataFrame, delay: int, turn: int, *more: Column | str) -> DataFrame:
+        moment = period_number(F.col("dt"), timedelta.resolution) + delay
         return rows.select(key, "id", moment.alias("_at"), F.lit(turn).alias("_turn"), *more)
 
-    now, later = F.col("dt"), F.col("dt") + period
+    length = period // timedelta.resolution
     values = [name for name in events.columns if name not in (key, "id")]
-    probe = F.struct(*probes.columns).alias("_probe")
+    asked = placed(probes, *((length, _AFTER_ALL) if ahead else (0, _ARRIVING)), F.struct(*probes.columns).alias("_probe"))
     timeline = (
-        placed(events, now, _ARRIVING, *values)
-        .union(placed(events, later, _EXPIRING, *values))
-        .unionByName(placed(probes, *((later, _AFTER_ALL) if ahead else (now, _ARRIVING)), probe), True)
-        .withColumns({"_block": period_number(F.col("_at"), period), "_is_probe": F.col("_probe").isNotNull()})
+        placed(events, 0, _ARRIVING, *values)
+        .union(placed(events, length, _EXPIRING, *values))
+        .unionByName(asked, allowMissingColumns=True)
+        .withColumns({"_block": quotient(F.col("_at"), F.lit(length)), "_is_probe": F.col("_probe").isNotNull()})
     )
 
     halves = {}
@@ -47,8 +49,8 @@ def period_totals(
         for side, turn, span in (("new", _ARRIVING, Span.UP_TO_HERE), ("old", _EXPIRING, Span.FROM_HERE)):
             value = F.when((F.col("_turn") == turn) & ~F.col("_is_probe"), total.value)
             halves[f"_{side}_{name}"] = Total(total.aggregate, value, span)
-    summed = Series.of(timeline, [key, "_block"], ["_at", "_turn", "id", "_is_probe"]).totals(**halves).rows
-    return summed.where("_is_probe").select(
+    series = Series.of(timeline, [key, "_block"], ["_at", "_turn", "id", "_is_probe"], n_rows=2 * events.count())
+    return series.totals(**halves).rows.where("_is_probe").select(
         "_probe.*",
         *(total.combine(F.col(f"_old_{name}"), F.col(f"_new_{name}")).alias(name) for name, total in totals.items()),
     )

@@ -29,6 +29,8 @@ DEFAULT_MIN_PIECE_ROWS = 25_000
 # Bounds the cuts that are collected, and so the per-piece totals that are broadcast.
 MAX_CUTS = 32_768
 
+_PIECES_WORTH_CUTTING = 10
+_PIECES_PER_TASK = 8
 _SAMPLES_PER_PIECE = 32
 _PIECE = "_piece"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -67,19 +69,22 @@ class Series:
     _is_cut: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Look for oversized groups. `rows` is read more than once, so pin it if it is costly."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> Series:
+        """Look for oversized groups. `rows` is read more than once, so pin it if it is costly.
+
+        `n_rows` saves counting the rows if their number is roughly known.
+        """
         group = F.xxhash64(*keys)
         position = F.struct(group.alias("_group"), *order)
         positions = rows.select(position.alias("at"))
-        cuts = _choose_cuts(positions)
+        cuts = _choose_cuts(positions, rows.count() if n_rows is None else n_rows)
         if not cuts:
             return cls(tuple(keys), tuple(order), rows)
         is_cut = group.isin(list({cut_group for cut_group, _ in cuts}))
         as_json = "[" + ",".join(text for _, text in cuts) + "]"
         cut_positions = F.from_json(F.lit(as_json), ArrayType(positions.schema["at"].dataType), _EXACT_TIMES)
-        piece = F.when(is_cut, _count_up_to(position, cut_positions, len(cuts))).otherwise(0)
-        return cls(tuple(keys), tuple(order), rows.withColumn(_PIECE, piece), is_cut)
+        pieces = _with_piece(rows, F.when(is_cut, position), cut_positions, len(cuts))
+        return cls(tuple(keys), tuple(order), pieces, is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -159,15 +164,14 @@ def _frame(partition: WindowSpec, order: Sequence[str], span: Span, last_row: in
     return partition.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, last_row)
 
 
-def _choose_cuts(positions: DataFrame) -> list[tuple[int, str]]:
+def _choose_cuts(positions: DataFrame, n_rows: int) -> list[tuple[int, str]]:
     """Where new pieces begin, in order, as `(group hash, position as JSON)`."""
     spark = positions.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    n_rows = positions.count()
     least_rows = int(spark.conf.get(PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-    piece_rows = max(least_rows, n_rows // min(2 * tasks, MAX_CUTS // 2))
-    if n_rows <= piece_rows:
+    if n_rows < _PIECES_WORTH_CUTTING * least_rows:
         return []
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    piece_rows = max(least_rows, n_rows // min(_PIECES_PER_TASK * tasks, MAX_CUTS // 2))
     step = min(piece_rows, _SAMPLES_PER_PIECE)
     earlier = F.row_number().over(Window.partitionBy("at._group").orderBy("at")) - 1
     sample = positions.sample(step / piece_rows, seed=0).withColumn("earlier", earlier)
@@ -175,11 +179,13 @@ def _choose_cuts(positions: DataFrame) -> list[tuple[int, str]]:
     return [tuple(cut) for cut in cuts.select("at._group", F.to_json("at", _EXACT_TIMES)).collect()]
 
 
-def _count_up_to(position: Column, cuts: Column, n_cuts: int) -> Column:
-    """How many of the sorted cuts lie at or before the position, by binary search."""
-    strides = F.lit([2**bit for bit in reversed(range(n_cuts.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: passed + F.when(F.get(cuts, passed + stride - 1) <= position, stride).otherwise(0),
-    )
+def _with_piece(rows: DataFrame, position: Column, cuts: Column, n_cuts: int) -> DataFrame:
+    """Number each row's piece by the sorted cuts at or before its position; 0 for a null position.
+
+    This is a binary search with one projection per step, which stays inside generated code.
+    """
+    rows = rows.withColumns({"_position": position, _PIECE: F.lit(0)})
+    for stride in (2**bit for bit in reversed(range(n_cuts.bit_length()))):
+        is_passed = F.get(cuts, F.col(_PIECE) + (stride - 1)) <= F.col("_position")
+        rows = rows.withColumn(_PIECE, F.col(_PIECE) + F.when(is_passed, stride).otherwise(0))
+    return rows.drop("_position")

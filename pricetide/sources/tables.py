@@ -17,7 +17,7 @@ from datetime import date, timedelta
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +44,13 @@ class Layout:
     sorted_by: tuple[str, ...] = ()
 
 
+class Stored(NamedTuple):
+    """The rows that one write put into a table."""
+
+    rows: DataFrame
+    n_rows: int
+
+
 class _Write(NamedTuple):
     number: int
     kind: str
@@ -104,12 +111,14 @@ class Table:
             seed = seed.where((time >= min(days)) & (time < max(days) + timedelta(days=1)) & self.day.isin(list(days)))
         return stored.unionByName(seed, allowMissingColumns=True).select(*self.layout.schema.names)
 
-    def loaded(self, load_id: str | None) -> DataFrame | None:
-        """The rows that the write named `load_id` stored, or None if no such write has finished."""
-        for write in self._writes() if load_id else ():
-            if write.load_id == load_id:
-                return self._scan([write.folder])
-        return None
+    def holds(self, load_id: str | None) -> bool:
+        """Whether a write with this id has finished."""
+        return any(write.load_id == load_id for write in self._writes())
+
+    def loaded(self, load_id: str) -> Stored:
+        """What the finished write with this id stored."""
+        rows = self._scan([write.folder for write in self._writes() if write.load_id == load_id])
+        return Stored(rows, rows.count())
 
     @property
     def version(self) -> str:
@@ -127,12 +136,12 @@ class Table:
             return None
         return {day for write in since for day in self._parts(write)}
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Add rows and return them as stored. A `load_id` that was written before adds nothing."""
+    def append(self, rows: DataFrame, load_id: str | None = None) -> Stored:
+        """Add rows. A `load_id` that was written before adds nothing."""
         return self._write(rows, _APPEND, load_id)
 
-    def replace(self, rows: DataFrame, load_id: str | None = None, days: Collection[date] | None = None) -> DataFrame:
-        """Replace the whole table, or only `days` and the days of `rows`. Returns the rows as stored."""
+    def replace(self, rows: DataFrame, load_id: str | None = None, days: Collection[date] | None = None) -> Stored:
+        """Replace the whole table, or only `days` and the days of `rows`, once per `load_id`."""
         if days is None:
             return self._write(rows, _REPLACE, load_id)
         return self._write(rows, _REPLACE_DAYS, load_id, days)
@@ -143,31 +152,40 @@ class Table:
         written = (folder for write in self._writes() for folder in self._parts(write).values())
         return [folder for folder in written if folder not in in_use]
 
-    def _write(self, rows: DataFrame, kind: str, load_id: str | None, days: Collection[date] = ()) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, load_id: str | None, days: Collection[date] = ()) -> Stored:
         if load_id is not None and not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"a load id consists of letters, digits, '_' and '-', unlike {load_id!r}")
-        if (earlier := self.loaded(load_id)) is not None:
-            return earlier
+        if self.holds(load_id):
+            return self.loaded(load_id)
         number = max((write.number for write in self._writes()), default=0) + 1
         folder = f"{self.path}/{number:08d}.{kind}.{load_id or ''}.{uuid4().hex[:8]}"
         for day in days:
             # The folder marks the day as replaced even if no row is left for it.
             self._files.mkdirs(self._path_of(f"{folder}/{_DAY_FOLDER}={day.isoformat()}"))
-        writer = self._arrange(rows.to(self.layout.schema)).write.mode("append")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=_DAY_FOLDER if self.layout.dated_by else None)
-        return self._scan([folder])
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Give each file one day and, if asked for, an order. A large day is split over many tasks."""
-        day = [_DAY_FOLDER] if self.layout.dated_by else []
-        if day:
+        counted = Observation()
+        rows = self._distribute(rows.to(self.layout.schema), kind).observe(counted, F.count("*").alias("n_rows"))
+        if self.layout.sorted_by:
+            rows = rows.sortWithinPartitions(*self._day_column, *self.layout.sorted_by)
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, partitionBy=self._day_column)
+        return Stored(self._scan([folder]), counted.get["n_rows"])
+
+    @property
+    def _day_column(self) -> list[str]:
+        return [_DAY_FOLDER] if self.layout.dated_by else []
+
+    def _distribute(self, rows: DataFrame, kind: str) -> DataFrame:
+        """Decide which task writes which rows.
+
+        A load spans a few days and is written from where it is. A whole table spans many, so each day's
+        rows are brought together to keep the files large; a big day is still split over many tasks.
+        """
+        if self.layout.dated_by:
             undated = F.raise_error(f"{self.layout.name}: {self.layout.dated_by} must not be null")
             rows = rows.withColumn(_DAY_FOLDER, F.coalesce(self.day, undated))
         if self.layout.sorted_by:
-            order = [*day, *self.layout.sorted_by]
-            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return rows.hint("rebalance", *day) if day else rows
+            return rows.repartitionByRange(*self._day_column, *self.layout.sorted_by)
+        return rows.hint("rebalance", _DAY_FOLDER) if self.layout.dated_by and kind == _REPLACE else rows
 
     def _writes(self) -> list[_Write]:
         writes = []

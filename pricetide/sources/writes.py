@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.times import time_literal
-from pricetide.scaling.checkpoints import pin
-from pricetide.scaling.joins import by_size
+from pricetide.scaling.checkpoints import pin_with
+from pricetide.scaling.joins import byte_size, join_side
 from pricetide.scaling.numbering import number_rows
 from pricetide.scaling.picks import first_per_key, single_value
-from pricetide.sources.tables import Table
+from pricetide.sources.tables import Stored, Table
 
 _EXAMPLES_SHOWN = 5
 
@@ -30,96 +31,116 @@ def require_key(rows: DataFrame, key: Sequence[str], what: str) -> None:
         raise KeyViolation(f"{what} has null or repeated keys, such as {[row.asDict() for row in offenders]}")
 
 
+@dataclass(frozen=True)
+class KeyedBatch:
+    """Pinned rows on their way into a table, with what a keyed write needs to know about them."""
+
+    target: Table
+    key: list[str]
+    rows: DataFrame
+    n_rows: int
+    days: set[date] | None
+    keys: DataFrame
+
+    @classmethod
+    def of(cls, target: Table, rows: DataFrame, key: Sequence[str] = ()) -> KeyedBatch:
+        """Pin and measure the rows. The key is the table's unless another is given."""
+        key = list(key or target.layout.key)
+        days = F.collect_set(target.day) if target.layout.dated_by else F.lit(None)
+        rows, n_rows, key_bytes, days = pin_with(rows, F.count("*"), byte_size(rows.select(*key)), days)
+        return cls(target, key, rows, n_rows, None if days is None else set(days), join_side(rows.select(*key), key_bytes))
+
+    def stored_matches(self) -> DataFrame:
+        """The stored rows whose key is in the batch. A small batch finds them without shuffling the table."""
+        return self.target.read(self.days if self.target.key_fixes_day else None).join(self.keys, self.key, "left_semi")
+
+    def replace(self, load_id: str | None = None) -> None:
+        """Put the batch in place of its `stored_matches`, rewriting only the days that gain or lose a row."""
+        if not self.n_rows:
+            return
+        days = self.days
+        if days and not (self.target.key_fixes_day or self.target.is_new):
+            days = days | self.target.days_of(self.stored_matches())
+        kept = self.target.read(days).join(self.keys, self.key, "left_anti")
+        self.target.replace(kept.unionByName(self.rows, allowMissingColumns=True), load_id, days)
+
+
 def full_refresh(target: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
     """Replace a derived table, also with nothing, and return it."""
-    return target.replace(rows, load_id)
+    return target.replace(rows, load_id).rows
 
 
-def overwrite_staging(target: Table, batch: DataFrame, per: Sequence[str] = ()) -> None:
-    """Replace the staged rows, or only those sharing their `per` columns with the batch.
+def overwrite_staging(target: Table, rows: DataFrame, per: Sequence[str] = ()) -> int:
+    """Replace the staged rows, or only those sharing their `per` columns with a new row.
 
-    An empty batch keeps the old rows.
+    Without new rows the old ones stay. Returns the number of new rows.
     """
     if per:
-        replace_rows(target, batch, per)
-    elif not (batch := pin(batch)).isEmpty():
-        target.replace(batch)
+        return replace_rows(target, rows, per)
+    rows, n_rows = pin_with(rows, F.count("*"))
+    return target.replace(rows).n_rows if n_rows else 0
 
 
-def assign_row_ids(target: Table, batch: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Give the batch the consecutive ids that follow the table's highest."""
-    return number_rows(batch, "id", order, after=single_value(target.read(), F.max("id")) or 0)
+def assign_row_ids(target: Table, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Give the rows the consecutive ids that follow the table's highest."""
+    return number_rows(rows, "id", order, after=single_value(target.read(), F.max("id")) or 0)
 
 
 def append_history(
-    target: Table, batch: DataFrame, loaded_at: datetime, load_id: str | None = None, order: Sequence[str] = ()
-) -> DataFrame:
-    """Append every row with a serial `id` and `inserted_at`, once per `load_id`. Returns the load's rows."""
-    if (earlier := target.loaded(load_id)) is not None:
-        return earlier
-    numbered = assign_row_ids(target, batch, order)
+    target: Table, rows: DataFrame, loaded_at: datetime, load_id: str | None = None, order: Sequence[str] = ()
+) -> Stored:
+    """Append every row with a serial `id` and `inserted_at`, once per `load_id`."""
+    if target.holds(load_id):
+        return target.loaded(load_id)
+    numbered = assign_row_ids(target, rows, order)
     return target.append(numbered.withColumn("inserted_at", time_literal(loaded_at)), load_id)
 
 
 def insert_ignore(
-    target: Table, batch: DataFrame, first_by: Sequence[str | Column] = (), load_id: str | None = None
-) -> DataFrame:
-    """Add the rows whose key is not stored yet, and return them. Stored rows never change.
+    target: Table, rows: DataFrame, first_by: Sequence[str | Column] = (), load_id: str | None = None
+) -> Stored:
+    """Add the rows whose key is not stored yet. Stored rows never change.
 
-    If the batch may repeat a key, `first_by` says which of its rows comes first and wins.
+    If the new rows may repeat a key, `first_by` says which of them comes first and wins.
     """
-    if (earlier := target.loaded(load_id)) is not None:
-        return earlier
-    key = list(target.layout.key)
+    if target.holds(load_id):
+        return target.loaded(load_id)
     if first_by:
-        batch = first_per_key(batch, key, first_by)
+        rows = first_per_key(rows, target.layout.key, first_by)
     if not target.is_new:
-        batch = pin(batch)
-        batch = batch.join(stored_matches(target, batch).select(*key), key, "left_anti")
-    return target.append(batch, load_id)
+        batch = KeyedBatch.of(target, rows)
+        rows = batch.rows.join(batch.stored_matches().select(*batch.key), batch.key, "left_anti")
+    return target.append(rows, load_id)
 
 
-def upsert(target: Table, batch: DataFrame, load_id: str | None = None) -> None:
-    """Insert new keys, overwrite known ones whole, and keep the rest.
+def upsert(target: Table, rows: DataFrame, load_id: str | None = None) -> int:
+    """Insert new keys, overwrite known ones whole, and keep the rest. Returns the number of new rows.
 
-    A batch with a null or repeated key raises `KeyViolation` before anything is written.
+    A null or repeated key raises `KeyViolation` before anything is written.
     """
-    batch = pin(batch)
-    require_key(batch, target.layout.key, f"the batch for {target.layout.name}")
-    replace_pinned_rows(target, batch, load_id=load_id)
+    batch = KeyedBatch.of(target, rows)
+    require_key(batch.rows, batch.key, f"the batch for {target.layout.name}")
+    batch.replace(load_id)
+    return batch.n_rows
 
 
-def replace_rows(target: Table, batch: DataFrame, key: Sequence[str] = (), load_id: str | None = None) -> None:
-    """Delete the stored rows whose `key`, by default the table's, is in the batch, and insert the batch."""
+def replace_rows(target: Table, rows: DataFrame, key: Sequence[str] = (), load_id: str | None = None) -> int:
+    """`upsert` without the check, for keys that are unique by construction or that name groups of rows."""
     if target.is_new:
-        target.append(batch, load_id)
-    else:
-        replace_pinned_rows(target, pin(batch), key, load_id)
+        return target.append(rows, load_id).n_rows
+    batch = KeyedBatch.of(target, rows, key)
+    batch.replace(load_id)
+    return batch.n_rows
 
 
-def replace_pinned_rows(
-    target: Table, batch: DataFrame, key: Sequence[str] = (), load_id: str | None = None
-) -> set[date] | None:
-    """`replace_rows` for a batch that is pinned already.
+def replace_older(target: Table, rows: DataFrame, version: str, load_id: str | None = None) -> int:
+    """`replace_rows`, except that a stored row gives way only to a higher `version`. Null is the lowest.
 
-    Of a dated table only the days that gain or lose a row are rewritten. They are returned.
+    Loads may then come in any order, and any number of times.
     """
-    key = list(key or target.layout.key)
-    days = target.days_of(batch)
-    if batch.isEmpty() if days is None else not days:
-        return days
     if not target.is_new:
-        keys = by_size(batch.select(*key))
-        if days and not target.key_fixes_day:
-            days |= target.days_of(target.read().join(keys, key, "left_semi"))
-        kept = target.read(days).join(keys, key, "left_anti")
-        batch = kept.unionByName(batch, allowMissingColumns=True)
-    target.replace(batch, load_id, days)
-    return days
-
-
-def stored_matches(target: Table, pinned_batch: DataFrame) -> DataFrame:
-    """The stored rows whose key is in the batch. A small batch finds them without shuffling the table."""
-    key = list(target.layout.key)
-    days = target.days_of(pinned_batch) if target.key_fixes_day else None
-    return target.read(days).join(by_size(pinned_batch.select(*key)), key, "left_semi")
+        batch = KeyedBatch.of(target, rows)
+        stored = batch.stored_matches().where(F.col(version).isNotNull()).select(*batch.key, F.col(version).alias("_stored"))
+        is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
+        rows = batch.rows.join(stored, batch.key, "left").where(is_newer).drop("_stored")
+    return replace_rows(target, rows, load_id=load_id)

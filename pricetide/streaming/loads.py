@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide import schemas
-from pricetide.operators.catalog import keywords_from_groups
+from pricetide.operators.normalize import normalize_observations
 from pricetide.plans import layouts
-from pricetide.plans.ingest import Clock, Profile, screen, to_observations
+from pricetide.plans.intake import Intake
 from pricetide.plans.warehouse import load_warehouse
-from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.picks import last_per_key
 from pricetide.sources.tables import Layout, Store
-from pricetide.sources.writes import insert_ignore, replace_rows, stored_matches
+from pricetide.sources.writes import insert_ignore, replace_older
 from pricetide.streaming.runner import start
 
 ARRIVED_OBSERVATIONS = Layout("arrived_observations", schemas.OBSERVATION_BATCH, ("id",), "dt")
@@ -28,18 +27,12 @@ def stream_ingest(store: Store, responses: DataFrame, watch_lists: DataFrame, ev
     A stored row gives way only to a newer response, so the order of arrival does not matter.
     """
     target = store.ensure_table(layouts.OBSERVATIONS)
-    catalog = keywords_from_groups(watch_lists)
 
     def load(batch: DataFrame, load_id: str) -> None:
-        observations = to_observations(screen(store, batch), catalog, Profile(Clock.SCHEDULE))
-        newest = last_per_key(observations, ["id"], ["response_id", -F.col("item_pos")])
-        newest = newest.select(*target.layout.schema.names)
-        if not target.is_new:
-            newest = pin(newest)
-            stored = stored_matches(target, newest).select("id", F.col("response_id").alias("stored"))
-            is_newer = F.col("stored").isNull() | (F.col("response_id") > F.col("stored"))
-            newest = newest.join(stored, "id", "left").where(is_newer).drop("stored")
-        replace_rows(target, newest, load_id=load_id)
+        with Intake().screen(store, batch, watch_lists) as screened:
+            observations = normalize_observations(screened.items, F.col("run_at"))
+            newest = last_per_key(observations, ["id"], ["response_id", -F.col("item_pos")])
+            replace_older(target, newest, "response_id", load_id)
 
     return start(store, "ingest", responses, load, every)
 

@@ -15,13 +15,12 @@ from pricetide.operators import signals
 from pricetide.operators.filters import SERIES_ORDER, having, priced
 from pricetide.operators.mart import lifetime_prices, mart_rows
 from pricetide.plans import layouts
-from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.joins import lookup
 from pricetide.scaling.picks import single_value
 from pricetide.scaling.series import Series, Total
 from pricetide.schemas import LONG, TEXT, TIME, columns
 from pricetide.sources.tables import Layout, Store
-from pricetide.sources.writes import full_refresh, replace_pinned_rows, replace_rows
+from pricetide.sources.writes import KeyedBatch, full_refresh, replace_rows
 from pricetide.streaming.runner import start
 
 SESSION_GAP = 3 * HOUR
@@ -45,7 +44,7 @@ def stream_price_mart(store: Store, warehouse: DataFrame, every: str | None = No
     mart = store.ensure_table(layouts.MART)
 
     def publish(updated: DataFrame, load_id: str) -> None:
-        replace_pinned_rows(mart, pin(mart_rows(updated)), load_id=load_id)
+        KeyedBatch.of(mart, mart_rows(updated)).replace(load_id)
 
     return start(store, "price_mart", lifetime_prices(warehouse), publish, every)
 
@@ -62,9 +61,9 @@ def stream_buy_signals(
     log, descriptions, stored_frontier, target = tables
 
     def evaluate(batch: DataFrame, load_id: str) -> None:
-        if stored_frontier.loaded(load_id) is not None:
+        if stored_frontier.holds(load_id):
             return
-        points = log.append(signals.price_points(batch), load_id)
+        points = log.append(signals.price_points(batch), load_id).rows
         descriptions.append(signals.distinct_product_info(batch).subtract(descriptions.read()), load_id)
         frontier = signals.Frontier.of(stored_frontier.read().unionByName(points), rule.period)
         stats = signals.recent_price_stats(signals.trailing_window(log.read(), rule.period, frontier), rule.n_points)
@@ -81,7 +80,7 @@ def stream_drop_alerts(
     peaks, outbox = store.ensure_table(PEAKS), store.ensure_table(DROP_OUTBOX)
 
     def alert(batch: DataFrame, load_id: str) -> None:
-        if peaks.loaded(load_id) is not None:
+        if peaks.holds(load_id):
             return
         if not peaks.is_new:
             known = peaks.read().join(lookup(batch.select("productid").distinct()), "productid", "left_semi")

@@ -15,10 +15,9 @@ from pricetide.operators.filters import having
 from pricetide.operators.responses import OK_STATUS
 from pricetide.plans import layouts
 from pricetide.plans.models import reflag
-from pricetide.scaling.checkpoints import pin
 from pricetide.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
 from pricetide.sources.tables import Layout, Store
-from pricetide.sources.writes import insert_ignore, replace_pinned_rows
+from pricetide.sources.writes import KeyedBatch, insert_ignore
 from pricetide.streaming.runner import start
 
 ALLOWED_LATENESS = 2 * HOUR
@@ -53,8 +52,9 @@ def stream_keyword_anomalies(store: Store, observations: DataFrame, every: str |
     summary = store.ensure_table(layouts.KEYWORD_SUMMARY)
 
     def publish(updated: DataFrame, load_id: str) -> None:
-        days = replace_pinned_rows(summary, pin(updated), load_id=load_id)
-        reflag(store, days, load_id=load_id)
+        batch = KeyedBatch.of(summary, updated)
+        batch.replace(load_id)
+        reflag(store, batch.days, load_id=load_id)
 
     return start(store, "keyword_anomalies", keyword_summary(observations, HOUR), publish, every)
 
@@ -78,7 +78,7 @@ def stream_closed_hours(
     )
 
     def publish(updated: DataFrame, load_id: str) -> None:
-        replace_pinned_rows(closed, pin(updated), load_id=load_id)
+        KeyedBatch.of(closed, updated).replace(load_id)
 
     return (
         start(store, "closed_hours", hours, publish, every),
@@ -97,7 +97,7 @@ def stream_poll_health(
     status = F.col("status")
 
     def count(batch: DataFrame, load_id: str) -> None:
-        fresh = insert_ignore(seen, batch.distinct(), load_id=load_id)
+        fresh = insert_ignore(seen, batch.distinct(), load_id=load_id).rows
         windowed = fresh.withColumn("window_start", F.window("fetched_at", length, slide).start)
         added = windowed.groupBy("list_id", "window_start").agg(
             F.count("*").alias("n_tries"),

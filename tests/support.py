@@ -97,10 +97,12 @@ def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
         return columns, _sorted(database.sql(sql).fetchall())
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
+    """Compare names, types and rows, and return the number of rows."""
     columns, expected = run_sql(folder, sql)
     assert [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == columns
     assert_same_rows(rows_of(result), expected)
+    return len(expected)
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
