@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from pricetide.analytics.series import hourly_prices
 from pricetide.functions.times import HOUR, period_number, periods_between, snapshot_time
+from pricetide.operators.catalog import keywords_from_groups, keywords_from_map
 from pricetide.operators.filters import having
+from pricetide.operators.normalize import union_batches
+from pricetide.operators.responses import OK_STATUS
 from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.joins import lookup
 
@@ -73,6 +76,38 @@ def observation_checks(observations: DataFrame) -> DataFrame:
     return row_checks.union(key_check.select("verdict.*")).withColumn("passed", F.col("n_failed") == 0)
 
 
+def watch_list_coverage(watch_lists: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each list that is being polled, one row per keyword that it names or searches for.
+
+    `finding` is the first that applies: `not_listed` in either setting, `not_polled`, `never_answered`
+    with status 200, `settings_differ` on whether or under which type it is listed, or else `ok`.
+    """
+    key = ["list_id", "keyword"]
+    entry = F.struct("keyword_pos", "keyword_type")
+    mentions = union_batches(
+        keywords_from_groups(watch_lists).select(*key, entry.alias("grouped")),
+        keywords_from_map(watch_lists).select(*key, entry.alias("flat")),
+        having(responses, "keyword").select(*key, "run_id", "status"),
+    )
+    polled = mentions.join(lookup(responses.select("list_id").distinct()), "list_id", "left_semi")
+    keywords = polled.groupBy(*key).agg(
+        F.min("grouped").alias("grouped"),
+        F.min("flat").alias("flat"),
+        F.count_distinct("run_id").alias("n_runs"),
+        F.count_distinct(F.when(F.col("status") == OK_STATUS, F.col("run_id"))).alias("n_answered"),
+    )
+    grouped, flat = F.col("grouped"), F.col("flat")
+    finding = (
+        F.when(grouped.isNull() & flat.isNull(), "not_listed")
+        .when(F.col("n_runs") == 0, "not_polled")
+        .when(F.col("n_answered") == 0, "never_answered")
+        .when(grouped.keyword_type == flat.keyword_type, "ok")
+        .otherwise("settings_differ")
+    )
+    types = [grouped.keyword_type.alias("grouped_type"), flat.keyword_type.alias("flat_type")]
+    return keywords.select(*key, *types, "n_runs", "n_answered", finding.alias("finding"))
+
+
 def _is_empty(column: str) -> Column:
     return F.coalesce(column, F.lit("")) == ""
 

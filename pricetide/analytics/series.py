@@ -67,6 +67,26 @@ def price_spells(warehouse: DataFrame) -> DataFrame:
     )
 
 
+def time_weighted_prices(warehouse: DataFrame) -> DataFrame:
+    """Each product's mean price by time beside its mean by rows, and its share of time at its peak.
+
+    The mean by rows leans toward the hours in which a product was listed under many keywords or loaded
+    twice. Here a price counts for as long as it stood. A product seen at one instant only has no row.
+    """
+    held = periods_between(F.col("valid_from"), F.coalesce("valid_to", "last_seen"), timedelta.resolution)
+    levels = price_spells(priced(warehouse)).groupBy("productid", "lprice")
+    levels = levels.agg(F.sum(held).alias("held"), F.sum("n_rows").alias("n_rows"))
+    price, total = F.col("lprice").cast("double"), F.sum("held")
+    products = levels.groupBy("productid").agg(
+        (total / (HOUR / timedelta.resolution)).alias("hours_observed"),
+        F.try_divide(F.sum(price * F.col("held")), total).alias("mean_by_time"),
+        (F.sum(price * F.col("n_rows")) / F.sum("n_rows")).alias("mean_by_rows"),
+        F.max("lprice").alias("max_price"),
+        F.try_divide(F.max_by("held", "lprice"), total).alias("share_at_peak"),
+    )
+    return products.where(F.col("hours_observed") > 0)
+
+
 def warehouse_series(warehouse: DataFrame) -> Series:
     """Each warehouse product's prices in order, with the time and price of the following row as `next`."""
     series = Series.of(warehouse.select("productid", *SERIES_ORDER, "lprice"), ["productid"], SERIES_ORDER)

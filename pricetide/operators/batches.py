@@ -13,7 +13,7 @@ from pricetide.scaling.picks import last_per_key
 
 
 def repeated_ids(batches: DataFrame, batch: str = "batch_id") -> DataFrame:
-    """A refusal `(batch_id, reason, detail)` for every id that a batch holds more than once."""
+    """A refusal `(batch, reason, detail)` for every id that a batch holds more than once."""
     repeats = batches.groupBy(batch, "id").count().where(F.col("count") > 1)
     return _refusals(repeats, batch, "repeated_id", "id")
 
@@ -26,7 +26,7 @@ def unanswered_keywords(entries: DataFrame) -> DataFrame:
 
 def surviving_rows(batches: DataFrame, refusals: DataFrame, batch: str = "batch_id") -> DataFrame:
     """For each id, the row of the last batch that holds it and is not among the `lookup` of refusals."""
-    accepted = batches.join(refusals.select(F.col("batch_id").alias(batch)), batch, "left_anti")
+    accepted = batches.join(refusals, batch, "left_anti")
     return last_per_key(accepted, ["id"], [batch])
 
 
@@ -60,4 +60,4 @@ def collapse_copies(warehouse: DataFrame) -> DataFrame:
 
 
 def _refusals(rows: DataFrame, batch: str, reason: str, detail: str) -> DataFrame:
-    return rows.select(F.col(batch).alias("batch_id"), F.lit(reason).alias("reason"), F.col(detail).alias("detail"))
+    return rows.select(batch, F.lit(reason).alias("reason"), F.col(detail).alias("detail"))

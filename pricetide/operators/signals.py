@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import and_
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -40,14 +42,18 @@ class BuyRule:
     near_min: float = 1.05
     max_change_pct: float = -5
 
+    def conditions(self) -> dict[str, Column]:
+        """The rule's parts, over `n_points`, `last_price`, `moving_average`, `min_price` and `price_diff_pct`."""
+        return {
+            "has_history": F.col("n_points") >= self.n_points,
+            "below_average": F.col("last_price") < F.col("moving_average"),
+            "near_lowest": F.col("last_price") <= F.col("min_price") * self.near_min,
+            "has_fallen": F.coalesce(F.col("price_diff_pct") <= self.max_change_pct, F.lit(False)),
+        }
+
     def holds(self) -> Column:
-        """The rule over `n_points`, `last_price`, `moving_average`, `min_price` and `price_diff_pct`."""
-        return (
-            (F.col("n_points") >= self.n_points)
-            & (F.col("last_price") < F.col("moving_average"))
-            & (F.col("last_price") <= F.col("min_price") * self.near_min)
-            & (F.col("price_diff_pct") <= self.max_change_pct)
-        )
+        """Whether all `conditions` are met."""
+        return reduce(and_, self.conditions().values())
 
 
 DEFAULT_RULE = BuyRule()
@@ -174,6 +180,12 @@ def buy_signals(
     return attach_product_info(stats.where(rule.holds()), observations, mode)
 
 
+def buy_rule_screen(observations: DataFrame, rule: BuyRule = DEFAULT_RULE) -> DataFrame:
+    """Why a product signals or does not: the recent figures of each one with enough prices, and each condition."""
+    stats = recent_price_stats(trailing_window(observations, rule.period), rule.n_points)
+    return stats.withColumns({**rule.conditions(), "signals": rule.holds()}).drop("has_history")
+
+
 def deep_discounts(signals: DataFrame, max_change_pct: float = DEEP_DISCOUNT_PCT) -> DataFrame:
     """The signals whose price changed by `max_change_pct` or less."""
     return signals.where(F.col("price_diff_pct") <= max_change_pct)

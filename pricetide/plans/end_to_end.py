@@ -17,7 +17,7 @@ from pricetide.plans import layouts
 from pricetide.plans.alerts import DIGESTS, DISCOUNTS, PRICE_DROPS, queue, queue_all
 from pricetide.plans.ingest import SEOUL_HOURLY, UTC_HOURLY, ingest
 from pricetide.plans.mart import publish_mart
-from pricetide.plans.models import update_models
+from pricetide.plans.models import KeywordModels
 from pricetide.plans.signals import publish_signals
 from pricetide.plans.warehouse import append_runs, load_staging, offers_of
 from pricetide.sources.files import scan_table
@@ -52,19 +52,20 @@ def responses_to_drop_alerts(spark: SparkSession, locations: Locations, run_at:
 
 def responses_to_buy_signals(spark: SparkSession, locations: Locations, run_at: datetime) -> DataFrame:
     """Observations by UTC hour, buy signals, then the digest and the discount alerts. Returns the signals."""
-    store, responses, watch_lists = _open(spark, locations, layouts.OBSERVATIONS, run_at)
+    store, responses, watch_lists = _open(spark, locations, UTC_HOURLY.table, run_at)
     ingest(store, responses, watch_lists, UTC_HOURLY)
-    signals = publish_signals(store, store.ensure_table(layouts.OBSERVATIONS).read())
+    signals = publish_signals(store, store.ensure_table(UTC_HOURLY.table).read())
     queue_all(store, run_at, [DIGESTS, DISCOUNTS])
     return signals
 
 
 def responses_to_anomalies(spark: SparkSession, locations: Locations, run_at: datetime) -> DataFrame:
     """Observations by Seoul hour, then the two keyword models and their tests. Returns the anomaly table."""
-    store, responses, watch_lists = _open(spark, locations, layouts.OBSERVATIONS, run_at)
+    store, responses, watch_lists = _open(spark, locations, SEOUL_HOURLY.table, run_at)
     ingest(store, responses, watch_lists, SEOUL_HOURLY)
-    update_models(store, store.ensure_table(layouts.OBSERVATIONS))
-    return store.ensure_table(layouts.KEYWORD_ANOMALIES).read()
+    models = KeywordModels(store)
+    models.update(store.ensure_table(SEOUL_HOURLY.table))
+    return models.anomalies.read()
 
 
 def _open(

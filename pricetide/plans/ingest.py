@@ -5,7 +5,7 @@ The collectors differ only in a few settings, which a `Profile` holds.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum
 
@@ -22,7 +22,7 @@ from pricetide.plans.intake import Intake, Screened
 from pricetide.plans.merges import replace_unless_refused
 from pricetide.plans.reports import LoadReport, report_load
 from pricetide.scaling.joins import lookup
-from pricetide.sources.tables import Store
+from pricetide.sources.tables import Layout, Store
 from pricetide.sources.writes import insert_ignore
 
 
@@ -36,12 +36,13 @@ class Clock(Enum):
 
 @dataclass(frozen=True)
 class Profile:
-    """How responses become observations.
+    """How responses become observations, and in which table.
 
     With `whole_runs`, a run replaces stored rows of the same id, but is refused if it holds an id twice
     or misses a keyword. Without, every valid item counts and the first row of an id stays for good.
     """
 
+    table: Layout
     intake: Intake
     clock: Clock
     zone: str = "UTC"
@@ -49,25 +50,27 @@ class Profile:
     whole_runs: bool = False
 
 
-UTC_HOURLY = Profile(
-    Intake(item_rules=(PRODUCT_ID_OR_BLANK, LOWEST_PRICE, HIGHEST_PRICE)), Clock.SCHEDULE, whole_runs=True
+_HOURLY_INTAKE = Intake(item_rules=(PRODUCT_ID_OR_BLANK, LOWEST_PRICE, HIGHEST_PRICE))
+
+UTC_HOURLY = Profile(layouts.OBSERVATIONS, _HOURLY_INTAKE, Clock.SCHEDULE, whole_runs=True)
+SEOUL_HOURLY = Profile(layouts.SEOUL_OBSERVATIONS, _HOURLY_INTAKE, Clock.SCHEDULE, MARKET_ZONE, whole_runs=True)
+BY_MINUTE = Profile(layouts.MINUTE_OBSERVATIONS, Intake("map_json", UNKNOWN_TYPE), Clock.RUN_START, id_grain=MINUTE)
+BY_RESPONSE_TIME = Profile(
+    layouts.SERVICE_OBSERVATIONS, Intake("groups_json", OTHER_TYPE, response_rules=(BUILD_DATE,)), Clock.SERVICE
 )
-SEOUL_HOURLY = replace(UTC_HOURLY, zone=MARKET_ZONE)
-BY_MINUTE = Profile(Intake("map_json", UNKNOWN_TYPE), Clock.RUN_START, id_grain=MINUTE)
-BY_RESPONSE_TIME = Profile(Intake("groups_json", OTHER_TYPE, response_rules=(BUILD_DATE,)), Clock.SERVICE)
 
 
 def ingest(store: Store, responses: DataFrame, watch_lists: DataFrame, profile: Profile) -> LoadReport:
-    """Load responses into the observations table. Loading them again changes nothing.
+    """Load responses into the profile's table. Loading them again changes nothing.
 
     All runs are resolved together and written at once, with the result of applying them in order.
     """
-    target = store.ensure_table(layouts.OBSERVATIONS)
+    target = store.ensure_table(profile.table)
     with profile.intake.screen(store, responses, watch_lists) as screened:
         observations = _stamp(screened, profile)
         if profile.whole_runs:
             refusals = repeated_ids(observations, "run_id").union(unanswered_keywords(screened.entries))
-            n_loaded = replace_unless_refused(store, target, observations, refusals, "run_id")
+            n_loaded = replace_unless_refused(target, observations, store.ensure_table(layouts.REFUSED_RUNS), refusals)
         else:
             n_loaded = insert_ignore(target, observations, first_by=["response_id", "item_pos"]).n_rows
     return report_load(target, n_loaded)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql.types import StructType
 
 from pricetide import schemas
@@ -27,6 +29,7 @@ VALID_ITEMS = _by_day(
     ("response_id", "item_pos"),
     "run_at",
 )
+REFUSED_RUNS = Layout("refused_runs", columns(run_id=LONG, reason=TEXT, detail=TEXT), ("run_id",))
 REFUSED_BATCHES = Layout("refused_batches", columns(batch_id=LONG, reason=TEXT, detail=TEXT), ("batch_id",))
 
 # The warehouse and what is built on it.
@@ -69,9 +72,12 @@ MART_CHANGES = _by_day(
     "load_day",
 )
 
-# The observations and what is built on them. An id made during ingestion holds its date. One that
-# arrives in a ready-made batch need not, so a merge has to look for it on every day.
+# The observations and what is built on them. Collectors whose clocks differ never share a table.
 OBSERVATIONS = _by_day("observations", columns(schemas.OBSERVATION, response_id=LONG), ("id",))
+SEOUL_OBSERVATIONS = replace(OBSERVATIONS, name="seoul_observations")
+MINUTE_OBSERVATIONS = replace(OBSERVATIONS, name="minute_observations")
+SERVICE_OBSERVATIONS = replace(OBSERVATIONS, name="service_observations")
+# An id made during ingestion holds its date. One from a ready-made batch need not.
 MERGED_OBSERVATIONS = Layout("merged_observations", columns(schemas.OBSERVATION, batch_id=LONG), ("id",), "dt")
 SIGNALS = Layout("signals", schemas.SIGNAL)
 KEYWORD_SUMMARY = _by_day("keyword_summary", schemas.KEYWORD_SUMMARY, ("dt", "keyword"))

@@ -18,8 +18,8 @@ def replace_by_key(store: Store, batches: DataFrame) -> LoadReport:
 
     A batch that holds an id twice is refused whole and recorded with the repeated ids.
     """
-    target = store.ensure_table(layouts.MERGED_OBSERVATIONS)
-    return report_load(target, replace_unless_refused(store, target, batches, repeated_ids(batches), "batch_id"))
+    target, refused = map(store.ensure_table, (layouts.MERGED_OBSERVATIONS, layouts.REFUSED_BATCHES))
+    return report_load(target, replace_unless_refused(target, batches, refused, repeated_ids(batches)))
 
 
 def add_unseen(store: Store, batches: DataFrame) -> LoadReport:
@@ -28,8 +28,12 @@ def add_unseen(store: Store, batches: DataFrame) -> LoadReport:
     return report_load(target, insert_ignore(target, batches, first_by=["batch_id", "arrival_id"]).n_rows)
 
 
-def replace_unless_refused(store: Store, target: Table, batches: DataFrame, refusals: DataFrame, batch: str) -> int:
-    """Record the refusals, and apply all other batches in one write. Returns the number of rows written."""
+def replace_unless_refused(target: Table, batches: DataFrame, refused: Table, refusals: DataFrame) -> int:
+    """Record the refusals, and apply all other batches in one write. Returns the number of rows written.
+
+    The key of the table `refused` names the column that tells the batches apart.
+    """
+    (batch,) = refused.layout.key
     refusals = lookup(refusals)
-    with alongside(store.spark, lambda: insert_ignore(store.ensure_table(layouts.REFUSED_BATCHES), refusals)):
+    with alongside(target.spark, lambda: insert_ignore(refused, refusals)):
         return replace_rows(target, surviving_rows(batches, refusals, batch))

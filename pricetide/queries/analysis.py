@@ -19,6 +19,11 @@ def price_spells(spark: SparkSession, folder: str) -> DataFrame:
     return series.price_spells(read_input(spark, folder, "offer_history"))
 
 
+def time_weighted_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's mean price weighted by how long each price stood, and its share of time at its peak."""
+    return series.time_weighted_prices(read_input(spark, folder, "offer_history"))
+
+
 def daily_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's opening, highest, lowest and closing price per Seoul day."""
     return series.daily_price_bars(read_input(spark, folder, "offer_history"))
@@ -126,6 +131,12 @@ def observation_checks(spark: SparkSession, folder: str) -> DataFrame:
     return quality.observation_checks(read_input(spark, folder, "price_observations"))
 
 
+def watch_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyword of a polled list: whether its two settings agree, and whether the searches got through."""
+    watch_lists = read_input(spark, folder, "watch_lists")
+    return quality.watch_list_coverage(watch_lists, read_input(spark, folder, "search_responses"))
+
+
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each keyword's estimated daily price band."""
     return sketches.approx_price_quantiles(read_input(spark, folder, "price_observations"))

@@ -1,6 +1,6 @@
 """The exact results of `analysis`, stated in DuckDB SQL."""
 
-from pricetide.queries.collection_sql import PARSED_RESPONSES, RESPONSE_ITEMS
+from pricetide.queries.collection_sql import KEYWORDS_FROM_GROUPS, KEYWORDS_FROM_MAP, PARSED_RESPONSES, RESPONSE_ITEMS
 from pricetide.queries.monitoring_sql import KEYWORD_ANOMALIES, changes_of
 
 PRODUCT_DESCRIPTIONS = """
@@ -23,6 +23,18 @@ FROM numbered GROUP BY productid, lprice, place - place_at_price
 WINDOW spells AS (PARTITION BY productid ORDER BY min(place))
 """
 
+TIME_WEIGHTED_PRICES = """
+SELECT productid, sum(held) / 3600e6 AS hours_observed, sum(CAST(held AS HUGEINT) * lprice) / sum(held) AS mean_by_time,
+       avg(lprice) AS mean_by_rows, max(lprice) AS max_price,
+       coalesce(sum(held) FILTER (lprice = peak), 0) / sum(held) AS share_at_peak
+FROM (
+    SELECT *, epoch_us(lead(dt) OVER (PARTITION BY productid ORDER BY dt, id)) - epoch_us(dt) AS held,
+           max(lprice) OVER (PARTITION BY productid) AS peak
+    FROM offer_history WHERE productid IS NOT NULL AND lprice > 0
+)
+GROUP BY productid HAVING sum(held) > 0
+"""
+
 DAILY_PRICE_BARS = """
 WITH bars AS (
     SELECT productid, CAST(dt + INTERVAL 9 HOUR AS DATE) AS day, first(lprice ORDER BY dt, id) AS open_price,
@@ -291,6 +303,23 @@ SELECT hour_start, count(*) FILTER (stored = observed) AS n_equal, count(*) FILT
 FROM warehouse FULL JOIN observations USING (productid, hour_start) GROUP BY hour_start
 """
 
+WATCH_LIST_COVERAGE = f"""
+WITH grouped AS (
+    SELECT list_id, keyword, arg_min(keyword_type, keyword_pos) AS grouped_type
+    FROM ({KEYWORDS_FROM_GROUPS}) GROUP BY 1, 2
+), searched AS (
+    SELECT list_id, keyword, count(DISTINCT run_id) AS runs, count(DISTINCT run_id) FILTER (status = 200) AS answered
+    FROM search_responses WHERE keyword IS NOT NULL GROUP BY 1, 2
+)
+SELECT list_id, keyword, grouped_type, keyword_type AS flat_type, coalesce(runs, 0) AS n_runs,
+       coalesce(answered, 0) AS n_answered,
+       CASE WHEN grouped_type IS NULL AND keyword_pos IS NULL THEN 'not_listed' WHEN runs IS NULL THEN 'not_polled'
+            WHEN answered = 0 THEN 'never_answered' WHEN grouped_type = keyword_type THEN 'ok'
+            ELSE 'settings_differ' END AS finding
+FROM grouped FULL JOIN ({KEYWORDS_FROM_MAP}) USING (list_id, keyword) FULL JOIN searched USING (list_id, keyword)
+WHERE list_id IN (SELECT list_id FROM search_responses)
+"""
+
 _DEFECTS = {
     "product_missing": "product_id IS NULL",
     "keyword_missing": "keyword IS NULL OR keyword = ''",

@@ -81,7 +81,16 @@ def ingest_by_response_time(spark: SparkSession, folder: str) -> DataFrame:
     return _ingested(spark, folder, ingest.BY_RESPONSE_TIME)
 
 
+def refused_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs that an hourly load refuses, each with the repeated ids and unanswered keywords to blame."""
+    store = new_store(spark)
+    landed, watch_lists = read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists")
+    ingest.ingest(store, landed, watch_lists, ingest.UTC_HOURLY)
+    return store.ensure_table(layouts.REFUSED_RUNS).read()
+
+
 def _ingested(spark: SparkSession, folder: str, profile: ingest.Profile) -> DataFrame:
     store = new_store(spark)
-    ingest.ingest(store, read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists"), profile)
-    return store.ensure_table(layouts.OBSERVATIONS).read().select(*schemas.OBSERVATION.names)
+    landed, watch_lists = read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists")
+    ingest.ingest(store, landed, watch_lists, profile)
+    return store.ensure_table(profile.table).read().select(*schemas.OBSERVATION.names)

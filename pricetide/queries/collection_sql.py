@@ -183,6 +183,13 @@ INGEST_UTC_HOURLY = _last_sound_run_wins(observations("run_at", product=amount("
 
 INGEST_SEOUL_HOURLY = _last_sound_run_wins(observations("run_at + INTERVAL 9 HOUR", product=amount("i.product_id")))
 
+REFUSED_RUNS = f"""
+SELECT run_id, 'repeated_id' AS reason, id AS detail
+FROM ({observations("run_at", product=amount("i.product_id"))}) GROUP BY run_id, id HAVING count(*) > 1
+UNION ALL
+SELECT run_id, 'unanswered_keyword', keyword FROM ({PARSED_RESPONSES}) GROUP BY run_id, keyword HAVING count(doc) = 0
+"""
+
 INGEST_BY_MINUTE = _first_item_wins(
     observations(
         "date_trunc('minute', min(fetched_at) OVER (PARTITION BY run_id))",

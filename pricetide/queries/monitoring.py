@@ -73,6 +73,11 @@ def buy_signals_one_per_product(spark: SparkSession, folder: str) -> DataFrame:
     return signals.buy_signals(priced(read_input(spark, folder, "price_observations")), mode="latest")
 
 
+def buy_rule_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product with enough recent prices, and which parts of the buy rule it meets."""
+    return signals.buy_rule_screen(read_input(spark, folder, "price_observations"))
+
+
 def signal_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The signals that began, stayed or ended with the last hour of observations."""
     store, observations = new_store(spark), read_input(spark, folder, "price_observations")
@@ -109,26 +114,25 @@ def alert_outbox_delivery(
 
 def keyword_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The average, lowest and highest price of every keyword at every snapshot."""
-    return models.publish_summary(new_store(spark), read_input(spark, folder, "price_observations"))
+    return models.KeywordModels(new_store(spark)).summarise(read_input(spark, folder, "price_observations"))
 
 
 def keyword_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Every keyword snapshot, flagged where its average moved 5% or more within an hour."""
-    return models.rebuild_models(new_store(spark), read_input(spark, folder, "price_observations"))
+    return models.KeywordModels(new_store(spark)).rebuild(read_input(spark, folder, "price_observations"))
 
 
 def anomalies_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The anomaly rows that the waiting batches add, remove or change."""
     store = new_store(spark, merged_observations=read_input(spark, folder, "price_observations"))
-    models.update_models(store, store.ensure_table(layouts.MERGED_OBSERVATIONS))
+    models.KeywordModels(store).update(store.ensure_table(layouts.MERGED_OBSERVATIONS))
     return models.apply_corrections(store, read_input(spark, folder, "observation_batches"))
 
 
 def two_hourly_summary_models(spark: SparkSession, folder: str) -> DataFrame:
     """Keyword prices per two-hour slot of the search service's clock, flagged where they moved 5% or more."""
-    store = new_store(spark)
-    models.load_and_summarise(store, read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists"))
-    return store.ensure_table(layouts.KEYWORD_ANOMALIES).read()
+    responses, watch_lists = read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists")
+    return models.load_and_summarise(new_store(spark), responses, watch_lists)
 
 
 def responses_to_drop_alerts(spark: SparkSession, folder: str, run_at: datetime = DEFAULT_RUN_AT + DAY) -> DataFrame:

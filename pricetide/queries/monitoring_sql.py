@@ -108,22 +108,36 @@ SELECT *, lprice < ma12 AS below_average FROM (
 """
 
 
-def _signals_of(observations: str, described_by: str = "") -> str:
+def _screen_of(observations: str) -> str:
     return f"""
-    WITH seen AS ({observations}), changes AS ({changes_of("FROM seen")}), windows AS (
+    WITH changes AS ({changes_of(observations)}), windows AS (
         SELECT product_id, max(dt) AS dt, list(lprice ORDER BY dt, id) AS prices
         FROM changes WHERE dt > (SELECT max(dt) - INTERVAL 24 HOUR FROM changes)
         GROUP BY product_id HAVING count(*) >= 12
     )
-    SELECT product_id, title, dt, link, keyword, keyword_type, prices[1] AS first_price, prices[-1] AS last_price,
+    SELECT product_id, len(prices) AS n_points, dt, prices[1] AS first_price, prices[-1] AS last_price,
            list_min(prices) AS min_price, list_max(prices) AS max_price, list_avg(prices) AS avg_price,
-           last_price - first_price AS price_diff, price_diff / nullif(first_price, 0) * 100 AS price_diff_pct
+           list_avg(prices[-12:]) AS moving_average, last_price - first_price AS price_diff,
+           price_diff / nullif(first_price, 0) * 100 AS price_diff_pct,
+           last_price < moving_average AS below_average, last_price <= 1.05 * min_price AS near_lowest,
+           coalesce(price_diff_pct <= -5, false) AS has_fallen, below_average AND near_lowest AND has_fallen AS signals
     FROM windows
+    """
+
+
+def _signals_of(observations: str, described_by: str = "") -> str:
+    return f"""
+    WITH seen AS ({observations})
+    SELECT product_id, title, dt, link, keyword, keyword_type, first_price, last_price, min_price, max_price,
+           avg_price, price_diff, price_diff_pct
+    FROM ({_screen_of("FROM seen")})
     JOIN (SELECT DISTINCT product_id, title, link, keyword, keyword_type FROM seen {described_by}) USING (product_id)
-    WHERE last_price < list_avg(prices[-12:]) AND last_price <= 1.05 * min_price AND price_diff_pct <= -5
+    WHERE signals
     """
 
 
+BUY_RULE_SCREEN = _screen_of("FROM price_observations")
+
 BUY_SIGNALS = _signals_of("FROM price_observations")
 
 BUY_SIGNALS_ONE_PER_PRODUCT = _signals_of(

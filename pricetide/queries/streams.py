@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
 from pricetide.plans import layouts
+from pricetide.plans.models import HOURLY, KeywordModels
 from pricetide.queries import new_store
 from pricetide.sources.files import read_input, stream_input
 from pricetide.sources.tables import Store
@@ -45,7 +46,7 @@ def stream_keyword_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly keyword summaries and their anomaly flags."""
     store = new_store(spark)
     windows.stream_keyword_anomalies(store, stream_input(spark, folder, "price_observations")).awaitTermination()
-    return store.ensure_table(layouts.KEYWORD_ANOMALIES).read()
+    return KeywordModels(store, HOURLY).anomalies.read()
 
 
 def stream_poll_health(spark: SparkSession, folder: str) -> DataFrame:

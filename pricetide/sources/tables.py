@@ -11,6 +11,7 @@ one writer at a time.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -23,6 +24,9 @@ from pyspark.sql.types import StructType
 
 from pricetide.sources.files import no_rows
 
+# Some days of a table. None stands for all of them.
+Days = Collection[date] | None
+
 _APPEND, _REPLACE, _REPLACE_DAYS = "append", "replace", "days"
 _DAY_FOLDER = "date"
 _LOAD_ID = re.compile(r"[A-Za-z0-9_-]+")
@@ -99,17 +103,27 @@ class Table:
             return None
         return {day for (day,) in rows.select(self.day).distinct().collect()}
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def on_days(self, rows: DataFrame, days: Days) -> DataFrame:
+        """The rows that fall on these days."""
+        if not days:
+            return rows if days is None else rows.limit(0)
+        # Only the range on the time itself can skip row groups.
+        time = F.col(self.layout.dated_by)
+        return rows.where((time >= min(days)) & (time < max(days) + timedelta(days=1)) & self.day.isin(list(days)))
+
+    def read(self, days: Days = None) -> DataFrame:
         """The rows as they are now; later writes do not show. With `days`, no other day is opened."""
         folders, seed = self._current()
-        wanted = [folder for day, group in folders.items() if days is None or day in days for folder in group]
-        stored = self._scan(wanted)
-        if seed is None or (days is not None and not days):
-            return stored
-        if days is not None:
-            time = F.col(self.layout.dated_by)
-            seed = seed.where((time >= min(days)) & (time < max(days) + timedelta(days=1)) & self.day.isin(list(days)))
-        return stored.unionByName(seed, allowMissingColumns=True).select(*self.layout.schema.names)
+        rows = self._scan([folder for day, group in folders.items() if days is None or day in days for folder in group])
+        if seed is not None:
+            rows = rows.unionByName(self.on_days(seed, days), allowMissingColumns=True)
+        return rows.select(*self.layout.schema.names)
+
+    def latest_rows(self) -> DataFrame:
+        """The rows of the last append, if that has rows and is the last write. Otherwise all rows."""
+        last = self._writes()[-1:]
+        rows = self._scan([write.folder for write in last if write.kind == _APPEND])
+        return self.read() if rows.isEmpty() else rows
 
     def holds(self, load_id: str | None) -> bool:
         """Whether a write with this id has finished."""
@@ -125,22 +139,22 @@ class Table:
         """Names the table's present state. Use it as the load id when writing something derived from it."""
         return f"{self.layout.name}-v{max((write.number for write in self._writes()), default=0)}"
 
-    def days_changed_for(self, derived: Table) -> set[date] | None:
+    def days_changed_for(self, derived: Table) -> Days:
         """The days written here since the `version` that `derived` last took in; None if that may be any day."""
         last_load = next((write.load_id for write in reversed(derived._writes())), "")
         name, _, number = last_load.rpartition("-v")
         if name != self.layout.name:
             return None
-        since = [write for write in self._writes() if write.number > int(number)]
+        since = {write: parts for write, parts in self._parts().items() if write.number > int(number)}
         if any(write.kind == _REPLACE for write in since):
             return None
-        return {day for write in since for day in self._parts(write)}
+        return {day for parts in since.values() for day in parts}
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> Stored:
         """Add rows. A `load_id` that was written before adds nothing."""
         return self._write(rows, _APPEND, load_id)
 
-    def replace(self, rows: DataFrame, load_id: str | None = None, days: Collection[date] | None = None) -> Stored:
+    def replace(self, rows: DataFrame, load_id: str | None = None, days: Days = None) -> Stored:
         """Replace the whole table, or only `days` and the days of `rows`, once per `load_id`."""
         if days is None:
             return self._write(rows, _REPLACE, load_id)
@@ -149,7 +163,7 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders whose data files no read uses any more, for a retention job to clear."""
         in_use = {folder for group in self._current()[0].values() for folder in group}
-        written = (folder for write in self._writes() for folder in self._parts(write).values())
+        written = (folder for parts in self._parts().values() for folder in parts.values())
         return [folder for folder in written if folder not in in_use]
 
     def _write(self, rows: DataFrame, kind: str, load_id: str | None, days: Collection[date] = ()) -> Stored:
@@ -195,18 +209,21 @@ class Table:
             writes.append(_Write(int(number), kind, load_id, folder))
         return sorted(writes)
 
-    def _parts(self, write: _Write) -> dict[date | None, str]:
+    def _parts(self) -> dict[_Write, dict[date | None, str]]:
+        """Each finished write, oldest first, with its folder for each day; the day is None in an undated table."""
         if self.layout.dated_by is None:
-            return {None: write.folder}
-        folders = self._matches(f"{write.folder}/{_DAY_FOLDER}=*")
-        return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
+            return {write: {None: write.folder} for write in self._writes()}
+        writes, parts = self._writes(), defaultdict(dict)
+        for folder in self._matches(f"{self.path}/*/{_DAY_FOLDER}=*"):
+            parent, _, day = folder.rpartition(f"/{_DAY_FOLDER}=")
+            parts[parent][date.fromisoformat(day)] = folder
+        return {write: parts[write.folder] for write in writes}
 
     def _current(self) -> tuple[dict[date | None, list[str]], DataFrame | None]:
         """The folders in use, by day, and the part of the seed that no write has replaced."""
         folders: dict[date | None, list[str]] = {}
         replaced: set[date | None] = set()
-        for write in reversed(self._writes()):
-            parts = self._parts(write)
+        for write, parts in reversed(self._parts().items()):
             for day in parts.keys() - replaced:
                 folders.setdefault(day, []).append(parts[day])
             if write.kind == _REPLACE:

@@ -82,8 +82,8 @@ def overwrite_staging(target: Table, rows: DataFrame, per: Sequence[str] = ()) -
 
 
 def assign_row_ids(target: Table, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Give the rows the consecutive ids that follow the table's highest."""
-    return number_rows(rows, "id", order, after=single_value(target.read(), F.max("id")) or 0)
+    """Give the rows the consecutive ids that follow the table's highest. Ids only rise, so the last load has it."""
+    return number_rows(rows, "id", order, after=single_value(target.latest_rows(), F.max("id")) or 0)
 
 
 def append_history(

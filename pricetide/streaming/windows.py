@@ -13,8 +13,7 @@ from pricetide.functions.times import HOUR, snapshot_time
 from pricetide.operators.anomalies import keyword_summary, price_summary
 from pricetide.operators.filters import having
 from pricetide.operators.responses import OK_STATUS
-from pricetide.plans import layouts
-from pricetide.plans.models import reflag
+from pricetide.plans.models import HOURLY, KeywordModels
 from pricetide.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
 from pricetide.sources.tables import Layout, Store
 from pricetide.sources.writes import KeyedBatch, insert_ignore
@@ -49,14 +48,14 @@ POLL_HEALTH = Layout(
 
 def stream_keyword_anomalies(store: Store, observations: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep hourly keyword summaries and their flags current. A late row revises its hour and the next."""
-    summary = store.ensure_table(layouts.KEYWORD_SUMMARY)
+    models = KeywordModels(store, HOURLY)
 
     def publish(updated: DataFrame, load_id: str) -> None:
-        batch = KeyedBatch.of(summary, updated)
+        batch = KeyedBatch.of(models.summary, updated)
         batch.replace(load_id)
-        reflag(store, batch.days, load_id=load_id)
+        models.reflag(batch.days, load_id)
 
-    return start(store, "keyword_anomalies", keyword_summary(observations, HOUR), publish, every)
+    return start(store, "keyword_anomalies", keyword_summary(observations, HOURLY.grain), publish, every)
 
 
 def stream_closed_hours(

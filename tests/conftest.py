@@ -7,12 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pricetide.scaling.joins import BROADCAST_SETTING
-from pricetide.scaling.series import PIECE_SETTING
 from pricetide.session import build_session
 from pricetide.sources.tables import Store
 from tests.rough_inputs import rough_tables
-from tests.support import write_inputs
+from tests.support import AS_IF_LARGE, write_inputs
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -27,9 +25,13 @@ def pytest_collection_modifyitems(config: pytest.Config, items: list[pytest.Item
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # The zone has a daylight-saving gap inside the sample data. No result may depend on it.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Europe/Berlin"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # This zone has a daylight-saving gap inside the test data. No result may depend on it.
+        "spark.sql.session.timeZone": "Europe/Berlin",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -69,5 +71,4 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Send small inputs down the paths of large ones: groups are cut into pieces, and no lookup is broadcast."""
-    configure({PIECE_SETTING: "1", BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(AS_IF_LARGE)

@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricetide import schemas
+from pricetide.scaling.joins import BROADCAST_SETTING
+from pricetide.scaling.series import PIECE_SETTING
 
 START = datetime(2025, 6, 9)
 
+# Sends small inputs down the paths of large ones: groups are cut into pieces, and no lookup is broadcast.
+AS_IF_LARGE = {PIECE_SETTING: "1", BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -112,6 +119,17 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def started_early(request: pytest.FixtureRequest, check: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """For a module fixture: run `check(name)` for every selected test that uses the fixture, several at a time.
+
+    On small input a query mostly waits for planning and scheduling, so this shortens the suite severalfold.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

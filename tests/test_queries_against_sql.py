@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from pricetide import queries
 from pricetide.queries import analysis_sql, collection_sql, matching_sql, monitoring_sql, storage_sql, streams_sql
-from tests.support import assert_matches_sql, write_inputs
+from tests.support import AS_IF_LARGE, assert_matches_sql, started_early, write_inputs
 
 QUERIES = queries.by_name()
 STATED = {
@@ -24,26 +26,42 @@ ALERT_FIGURES = {
 SQL = STATED | ALERT_FIGURES
 
 
-def check(spark, folder: str, name: str) -> int:
-    return assert_matches_sql(QUERIES[name](spark, folder).drop("message"), folder, SQL[name])
+def checked_size(spark, folder: str, name: str) -> int:
+    """The query's number of rows, after comparing them with its SQL, if it has any."""
+    result = QUERIES[name](spark, folder)
+    return assert_matches_sql(result.drop("message"), folder, SQL[name]) if name in SQL else result.count()
+
+
+@pytest.fixture(scope="module")
+def on_rough_input(request, spark, rough_folder):
+    session = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        session.conf.set(setting, value)
+    yield from started_early(request, partial(checked_size, session, rough_folder))
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, data_dir):
+    yield from started_early(request, partial(checked_size, spark, str(data_dir / "sf0.01")))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    yield from started_early(request, partial(checked_size, spark, write_inputs(tmp_path_factory.mktemp("empty"))))
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_rough_input_with_the_plans_for_large_data(spark, rough_folder, as_if_large, name):
-    assert check(spark, rough_folder, name) > 0
+def test_rough_input_with_the_plans_for_large_data(on_rough_input, name):
+    assert on_rough_input[name].result() > 0
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", SQL)
-def test_on_sample_data(spark, data_dir, name):
-    assert check(spark, str(data_dir / "sf0.01"), name) > 0
+def test_sample_data(on_sample_data, name):
+    assert on_sample_data[name].result() > 0
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, tmp_path, name):
-    folder = write_inputs(tmp_path)
-    if name in SQL:
-        check(spark, folder, name)
-    else:
-        assert QUERIES[name](spark, folder).isEmpty()
+def test_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result() == (8 if name == "observation_checks" else 0)
