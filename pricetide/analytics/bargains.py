@@ -70,7 +70,9 @@ def buy_signal_outcomes(observations: DataFrame, rule: BuyRule = DEFAULT_RULE) -
         .when(F.col("min_later") < F.col("last_price"), "cheaper_later")
         .otherwise("good_buy")
     )
-    return followed.fillna(0, ["n_later"]).withColumns({"end_price": F.col("end.lprice"), "outcome": outcome}).drop("end")
+    return followed.fillna(0, ["n_later"]).withColumns(
+        {"end_price": F.col("end.lprice"), "outcome": outcome}
+    ).drop("end")
 
 
 def price_drop_episodes(warehouse: DataFrame, ratio: float = DROP_RATIO) -> DataFrame:

@@ -18,7 +18,9 @@ def search_rank_moves(responses: DataFrame) -> DataFrame:
     """The products that entered, left or moved in a keyword's results since the list's previous usable poll."""
     poll = ["response_id", "list_id", "keyword", "fetched_at"]
     answered = having(responses, "keyword").where(F.col("status") == OK_STATUS)
-    pages = pin(parse_responses(answered).select(*poll, "usable", F.col("items.productId").alias("page"))).where("usable")
+    pages = pin(
+        parse_responses(answered).select(*poll, "usable", F.col("items.productId").alias("page"))
+    ).where("usable")
     page = F.coalesce("page", F.array())
     series = Series.of(pages, ["list_id", "keyword"], ["fetched_at", "response_id"])
     compared = having(series.neighbours(before=1, old_page=F.lag(page).over).rows, "old_page")
@@ -26,7 +28,9 @@ def search_rank_moves(responses: DataFrame) -> DataFrame:
     sides = compared.select(*poll, F.posexplode(F.array("old_page", page)).alias("is_new", "page"))
     places = sides.select(*poll, "is_new", F.posexplode("page").alias("index", "product_id"))
     old, new = (F.min(F.when(F.col("is_new") == side, F.col("index") + 1)) for side in (0, 1))
-    moves = places.where(F.col("product_id") != "").groupBy(*poll, "product_id").agg(old.alias("old_pos"), new.alias("new_pos"))
+    moves = places.where(F.col("product_id") != "").groupBy(*poll, "product_id").agg(
+        old.alias("old_pos"), new.alias("new_pos")
+    )
     old, new = F.col("old_pos"), F.col("new_pos")
     change = F.when(old.isNull(), "entered").when(new.isNull(), "left").when(new < old, "up").otherwise("down")
     return moves.where(~old.eqNullSafe(new)).select(
@@ -36,7 +40,9 @@ def search_rank_moves(responses: DataFrame) -> DataFrame:
 
 def keyword_result_churn(observations: DataFrame) -> DataFrame:
     """Per keyword and UTC day: how many of its products are new, stayed, returned, or are gone since the day before."""
-    seen = having(observations, "keyword", "product_id").select("keyword", "product_id", F.col("dt").cast("date").alias("day"))
+    seen = having(observations, "keyword", "product_id").select(
+        "keyword", "product_id", F.col("dt").cast("date").alias("day")
+    )
     away = F.datediff("day", F.lag("day").over(Window.partitionBy("keyword", "product_id").orderBy("day")))
     days = (
         seen.distinct()

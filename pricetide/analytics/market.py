@@ -82,7 +82,9 @@ def seasonal_price_levels(observations: DataFrame, zone: str = MARKET_ZONE) -> D
         n_cheaper=F.sum(F.when(F.col("ratio") < 1, F.col(FREQUENCY)).otherwise(0)),
         n_dearer=F.sum(F.when(F.col("ratio") > 1, F.col(FREQUENCY)).otherwise(0)),
     )
-    return levels.select("keyword_type", "day", F.col("n_rows").alias("n_products"), "n_cheaper", "n_dearer", "median_ratio")
+    return levels.select(
+        "keyword_type", "day", F.col("n_rows").alias("n_products"), "n_cheaper", "n_dearer", "median_ratio"
+    )
 
 
 def category_price_rollup(observations: DataFrame, ratio: float = DROP_RATIO) -> DataFrame:
@@ -114,7 +116,9 @@ def mall_price_position(observations: DataFrame) -> DataFrame:
     contested = having(offers, "mall_name").join(lookup(markets.where(F.col("n_rows") > 1).drop("n_rows")), market)
     price = F.col("lprice")
     placed = pin(
-        contested.select("mall_name", "keyword", (price / F.col("median")).alias("ratio"), (price == F.col("lowest")).alias("wins"))
+        contested.select(
+            "mall_name", "keyword", (price / F.col("median")).alias("ratio"), (price == F.col("lowest")).alias("wins")
+        )
     )
     counts = placed.groupBy("mall_name").agg(
         F.count_distinct("keyword").alias("n_keywords"), F.count_if("wins").alias("n_cheapest")

@@ -43,7 +43,9 @@ def product_descriptions(observations: DataFrame) -> DataFrame:
     descriptions = pin(
         having(observations, "product_id")
         .groupBy("product_id", *DESCRIPTION)
-        .agg(F.count("*").alias("n_rows"), F.min("dt").alias("first_seen"), F.max(F.struct(*SERIES_ORDER)).alias("last"))
+        .agg(
+            F.count("*").alias("n_rows"), F.min("dt").alias("first_seen"), F.max(F.struct(*SERIES_ORDER)).alias("last")
+        )
     )
     # The join is on the id of the last row, which is unique, so a much-described product is no hot key.
     current = descriptions.groupBy("product_id").agg(F.max("last")["id"].alias("current_id")).drop("product_id")
@@ -131,7 +133,9 @@ def hourly_price_grid(observations: DataFrame, max_age_hours: int = 24) -> DataF
     gap = F.coalesce(periods_between(hour, next_hour, HOUR) - 1, F.lit(0))
     reach = observed.withColumn("reach", F.least(gap, F.lit(max_age_hours)).cast("int"))
     grid = reach.withColumn("age_hours", F.explode(F.sequence(F.lit(0), "reach")))
-    return grid.select("product_id", (hour + F.lit(HOUR) * F.col("age_hours")).alias("hour_start"), "lprice", "age_hours")
+    return grid.select(
+        "product_id", (hour + F.lit(HOUR) * F.col("age_hours")).alias("hour_start"), "lprice", "age_hours"
+    )
 
 
 def staged_price_moves(staged: DataFrame, warehouse: DataFrame) -> DataFrame:
@@ -140,13 +144,17 @@ def staged_price_moves(staged: DataFrame, warehouse: DataFrame) -> DataFrame:
     Questions and prices are sorted into one series per product, so no offer meets a whole history.
     """
     questions = pin(having(staged, "productid").select("productid", "dt").distinct())
-    history = having(warehouse, "lprice").join(lookup(questions.select("productid").distinct()), "productid", "left_semi")
+    history = having(warehouse, "lprice").join(
+        lookup(questions.select("productid").distinct()), "productid", "left_semi"
+    )
     # A question has a null id, which sorts before the prices of the same instant.
     timeline = history.select("productid", *SERIES_ORDER, "lprice").unionByName(questions, allowMissingColumns=True)
     is_question = F.col("id").isNull()
     known = Total(F.max, F.when(~is_question, F.struct(*SERIES_ORDER, "lprice")))
     answers = Series.of(timeline, ["productid"], SERIES_ORDER).totals(known=known).rows.where(is_question)
-    answers = answers.select("productid", "dt", F.col("known.dt").alias("known_dt"), F.col("known.lprice").alias("known_price"))
+    answers = answers.select(
+        "productid", "dt", F.col("known.dt").alias("known_dt"), F.col("known.lprice").alias("known_price")
+    )
     offers = staged.select("productid", "dt", "keyword", "lprice").join(lookup(answers), ["productid", "dt"], "left")
     return offers.withColumn("price_diff", F.col("lprice") - F.col("known_price"))
 
@@ -180,7 +188,9 @@ def price_outliers(warehouse: DataFrame, factor: float = OUTLIER_FACTOR, min_row
         return F.when(price >= median * factor, "high").when(price * float(factor) <= median, "low")
 
     # Few products have an outlier at all. Keeping only those makes the join side small.
-    suspects = medians.where((F.col("n_rows") >= min_rows) & F.coalesce(side(F.col("low")), side(F.col("high"))).isNotNull())
+    suspects = medians.where(
+        (F.col("n_rows") >= min_rows) & F.coalesce(side(F.col("low")), side(F.col("high"))).isNotNull()
+    )
     judged = rows.join(lookup(suspects.select("productid", median)), "productid").select(
         *rows.columns, median, (F.col("lprice") / median).alias("ratio"), side(F.col("lprice")).alias("side")
     )

@@ -24,7 +24,9 @@ SMOOTHING = 0.1
 # One row per token and label that occur together. A title scores `prior`, plus `per_token` for each of
 # its known tokens, plus `evidence` for each that was seen with the label. The one row with a null token
 # names the label for titles without a known token.
-CATEGORY_MODEL = Layout("category_model", columns(token=TEXT, label=TEXT, evidence=DOUBLE, per_token=DOUBLE, prior=DOUBLE))
+CATEGORY_MODEL = Layout(
+    "category_model", columns(token=TEXT, label=TEXT, evidence=DOUBLE, per_token=DOUBLE, prior=DOUBLE)
+)
 
 
 def learn_category_from_title(store: Store, observations: DataFrame, category: str = "category2") -> DataFrame:
@@ -66,8 +68,14 @@ def predict(model: DataFrame, listings: DataFrame) -> DataFrame:
     """Replace the `tokens` of each `product_id` with the `predicted` label; null if the model knows none."""
     terms = listings.select("product_id", F.explode("tokens").alias("token")).join(by_size(model), "token")
     known = terms.groupBy("product_id").agg(F.count_distinct("token").alias("n_known"))
-    scored = terms.groupBy("product_id", "label", "per_token", "prior").agg(repeatable_sum(F.col("evidence")).alias("evidence"))
+    scored = terms.groupBy("product_id", "label", "per_token", "prior").agg(
+        repeatable_sum(F.col("evidence")).alias("evidence")
+    )
     score = F.col("prior") + F.col("n_known") * F.col("per_token") + F.col("evidence")
-    best = scored.join(known, "product_id").groupBy("product_id").agg(F.min_by("label", F.struct(-score, "label")).alias("predicted"))
+    best = scored.join(known, "product_id").groupBy("product_id").agg(
+        F.min_by("label", F.struct(-score, "label")).alias("predicted")
+    )
     commonest = single_value(model.where(F.col("token").isNull()), F.min("label"))
-    return listings.drop("tokens").join(best, "product_id", "left").withColumn("predicted", F.coalesce("predicted", F.lit(commonest)))
+    return listings.drop("tokens").join(best, "product_id", "left").withColumn(
+        "predicted", F.coalesce("predicted", F.lit(commonest))
+    )

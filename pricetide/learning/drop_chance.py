@@ -11,8 +11,8 @@ import math
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,12 +34,12 @@ CHEAPER_PCT = 95
 TRAINING_DAYS = 4
 LOOKBACK_DAYS = 5
 
-FEATURES = ["above_mean", "above_low", "below_high", "share_cheaper", "fall_rate", "move_rate", "log_hours", "log_idle"]
 INTERCEPT = "intercept"
 
 DROP_MODEL = Layout("drop_model", columns(feature=TEXT, coefficient=DOUBLE))
 
 _HOURS_PER_DAY = DAY // HOUR
+_NUDGE = 0.03
 _COEFFICIENT_DIGITS = 4
 _SCORE_BINS = 1000
 
@@ -53,7 +53,10 @@ def learn_drop_chance(store: Store, observations: DataFrame) -> DataFrame:
     cases = pin(examples(rows, single_value(rows, F.max("dt"))))
     fitted = fit(cases.where((F.col("days_ago") > 1) & F.col("dropped").isNotNull()))
     as_rows = F.inline(F.arrays_zip(F.lit(list(fitted)), F.lit(list(fitted.values()))))
-    stored = full_refresh(store.ensure_table(DROP_MODEL), store.spark.range(1).select(as_rows).toDF(*DROP_MODEL.schema.names))
+    stored = full_refresh(
+        store.ensure_table(DROP_MODEL),
+        store.spark.range(1, numPartitions=1).select(as_rows).toDF(*DROP_MODEL.schema.names),
+    )
     scored = cases.where(F.col("days_ago") == 1).withColumn("drop_chance", drop_chance(dict(stored.collect())))
     log.info("area under the ROC curve on the last day: %s", ranking_quality(scored))
     return scored.select("product_id", "last_price", "dropped", "drop_chance")
@@ -66,7 +69,9 @@ def examples(rows: DataFrame, now: datetime | None) -> DataFrame:
     """
     age = periods_between(F.col("dt"), time_literal(now), HOUR)
     recent = rows.where(F.col("dt") > time_literal(now) - (1 + TRAINING_DAYS + LOOKBACK_DAYS) * DAY)
-    hourly = recent.groupBy("product_id", age.alias("age")).agg(last_price().alias("price"), F.min("lprice").alias("low"))
+    hourly = recent.groupBy("product_id", age.alias("age")).agg(
+        last_price().alias("price"), F.min("lprice").alias("low")
+    )
     oldest_first = Window.partitionBy("product_id").orderBy(F.desc("age"))
     at_cuts = (
         hourly.withColumn("previous", F.lag("price").over(oldest_first))
@@ -74,53 +79,76 @@ def examples(rows: DataFrame, now: datetime | None) -> DataFrame:
         .withColumn("age", F.col("age") - _HOURS_PER_DAY * F.col("days_ago"))
         .where(F.col("age").between(-_HOURS_PER_DAY, LOOKBACK_DAYS * _HOURS_PER_DAY - 1))
     )
-    age, price, low, last = F.col("age"), F.col("price"), F.col("low"), F.col("last_price")
-    is_past = age >= 0
-    at_cut = F.min_by(price, F.when(is_past, age)).over(Window.partitionBy("product_id", "days_ago"))
-    # Squashing the log ratio keeps a slipped digit from dominating the fit.
-    premium = F.when(is_past, F.tanh(5 * F.log(last / price)))
-    n_hours = F.count_if(is_past)
-    idle = F.min(F.when(is_past, age))
+    age, last = F.col("age"), F.col("last_price")
+    at_cut = F.min_by("price", F.when(age >= 0, age)).over(Window.partitionBy("product_id", "days_ago"))
     return (
         at_cuts.withColumn("last_price", at_cut)
         .where(last.isNotNull())
         .groupBy("product_id", "days_ago", "last_price")
         .agg(
-            idle.alias("idle"),
-            F.bool_or(F.when(~is_past, _is_cheaper(low, last))).alias("dropped"),
-            (repeatable_sum(premium) / n_hours).alias("above_mean"),
-            F.max(premium).alias("above_low"),
-            (-F.min(premium)).alias("below_high"),
-            F.sqrt(F.count_if(is_past & _is_cheaper(low, last)) / n_hours).alias("share_cheaper"),
-            F.sqrt(F.count_if(is_past & _is_cheaper(price, F.col("previous"))) / n_hours).alias("fall_rate"),
-            F.sqrt(F.count_if(is_past & (price != F.col("previous"))) / n_hours).alias("move_rate"),
-            F.log(n_hours).alias("log_hours"),
-            F.log1p(idle).alias("log_idle"),
+            F.bool_or(age.between(0, _HOURS_PER_DAY - 1)).alias("on_offer"),
+            F.bool_or(F.when(age < 0, _is_cheaper(F.col("low"), last))).alias("dropped"),
+            *(feature.alias(name) for name, feature in features().items()),
         )
-        .where(F.col("idle") < _HOURS_PER_DAY)
+        .where("on_offer")
     )
 
 
+def features() -> dict[str, Column]:
+    """Aggregates over a product's hours up to a cut: where its last price stands, and how its price tends to move."""
+    age, price, previous, last = map(F.col, ("age", "price", "previous", "last_price"))
+    is_past = age >= 0
+    n_hours = F.count_if(is_past)
+    moved, fell = price != previous, _is_cheaper(price, previous)
+    # Squashing the log ratio keeps a slipped digit from dominating the fit.
+    premium = F.when(is_past, F.tanh(5 * F.log(last / price)))
+
+    def how_often(condition: Column) -> Column:
+        return F.sqrt(F.count_if(is_past & condition) / n_hours)
+
+    def how_long_never(condition: Column) -> Column:
+        return F.when(F.count_if(is_past & condition) == 0, F.log(n_hours)).otherwise(0.0)
+
+    return {
+        "above_mean": repeatable_sum(premium) / n_hours,
+        "above_low": F.max(premium),
+        "below_high": -F.min(premium),
+        "was_cheaper": how_often(_is_cheaper(F.col("low"), last)),
+        "falls": how_often(fell),
+        "moves": how_often(moved),
+        "nudges": how_often(moved & (F.abs(price / previous - 1) < _NUDGE)),
+        "never_fell": how_long_never(fell),
+        "never_moved": how_long_never(moved),
+        "hours_seen": F.log(n_hours),
+        "hours_idle": F.log1p(F.min(F.when(is_past, age))),
+    }
+
+
 def fit(cases: DataFrame) -> dict[str, float]:
     """The coefficient of each feature. Without examples of both outcomes, only the base rate."""
     n_dropped, n_held = single_value(cases, F.struct(F.count_if("dropped"), F.count_if(~F.col("dropped"))))
     if not (n_dropped and n_held):
         return {INTERCEPT: math.log((n_dropped + 1) / (n_held + 1))}
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(cases)
-    model = LogisticRegression(regParam=0.01, maxIter=20).fit(assembled.withColumn("label", F.col("dropped").cast("double")))
-    fitted = zip([INTERCEPT, *FEATURES], [model.intercept, *model.coefficients])
+    names = list(features())
+    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(cases)
+    # Newton steps need about five passes over the examples, where gradient steps need dozens.
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.002, tol=1e-3)
+    model = logistic.fit(assembled.withColumn("label", F.col("dropped").cast("double")))
+    fitted = zip([INTERCEPT, *names], [model.intercept, *model.coefficients])
     return {name: round(float(value), _COEFFICIENT_DIGITS) for name, value in fitted}
 
 
 def drop_chance(coefficients: Mapping[str, float]) -> Column:
     """The model's probability for a row of `examples`."""
-    terms = (F.col(name) * coefficients.get(name, 0.0) for name in FEATURES)
+    terms = (F.col(name) * value for name, value in coefficients.items() if name != INTERCEPT)
     return 1 / (1 + F.exp(-sum(terms, F.lit(coefficients[INTERCEPT]))))
 
 
 def ranking_quality(scored: DataFrame) -> float | None:
     """How often a product that dropped outscores one that did not, from a histogram of the scores."""
-    bins = scored.groupBy(F.floor(F.col("drop_chance") * _SCORE_BINS)).agg(F.count_if("dropped"), F.count_if(~F.col("dropped")))
+    bins = scored.groupBy(F.floor(F.col("drop_chance") * _SCORE_BINS)).agg(
+        F.count_if("dropped"), F.count_if(~F.col("dropped"))
+    )
     wins = n_dropped = n_held = 0
     for _, dropped, held in sorted(bins.collect()):
         wins += dropped * (n_held + held / 2)
@@ -129,4 +157,4 @@ def ranking_quality(scored: DataFrame) -> float | None:
 
 
 def _is_cheaper(price: Column, than: Column) -> Column:
-    return price.cast("decimal(20,0)") * 100 <= than.cast("decimal(20,0)") * CHEAPER_PCT
+    return price * 100.0 <= than * float(CHEAPER_PCT)

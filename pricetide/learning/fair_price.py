@@ -39,7 +39,9 @@ _PRIOR_WEIGHT = 0.5
 def learn_fair_price(store: Store, observations: DataFrame) -> DataFrame:
     """Fit and store the model, then give each held-out listing its `fair_price` beside its real one."""
     rows = priced(observations, "product_id").select("product_id", *SERIES_ORDER, "lprice", *DESCRIBED_BY)
-    listings = pin(with_traits(last_per_key(rows, ["product_id"], SERIES_ORDER)).select("product_id", "lprice", "traits"))
+    listings = pin(
+        with_traits(last_per_key(rows, ["product_id"], SERIES_ORDER)).select("product_id", "lprice", "traits")
+    )
     training = listings.where(~is_held_out())
     model = full_refresh(store.ensure_table(FAIR_PRICE_MODEL), fit(training))
     predictions = pin(predict(model, listings.where(is_held_out())))

@@ -48,7 +48,9 @@ def learn_keyword_price_bands(
     )
     low, high = F.col("expected") / F.col("spread"), F.col("expected") * F.col("spread")
     bands = fitted.where(~trains & (F.col("n_training") >= min_training_hours)).select(
-        "keyword", hour, mean, "expected", low.alias("low"), high.alias("high"), (~mean.between(low, high)).alias("flagged")
+        "keyword", hour, mean, "expected", low.alias("low"), high.alias("high"), (
+            ~mean.between(low, high)
+        ).alias("flagged")
     )
     log.info("share of tested hours inside their band: %s", single_value(bands, F.avg((~F.col("flagged")).cast("int"))))
     return bands

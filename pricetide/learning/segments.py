@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricetide.analytics.series import MIN_HISTORY, first_price, last_price
 from pricetide.operators.filters import priced
 from pricetide.operators.signals import order_series, previous_price
-from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.checkpoints import pin, pin_with
 from pricetide.schemas import DOUBLE, INT, LONG, columns
 from pricetide.sources.tables import Layout, Store
 from pricetide.sources.writes import full_refresh
@@ -30,7 +30,9 @@ def price_behaviour_segments(store: Store, observations: DataFrame, n_segments:
     """Each product's `price_behaviour` and `segment`. The segments' centres and sizes are stored."""
     products = pin(price_behaviour(observations))
     segmented = products.withColumn("segment", nearest(fit(products, n_segments)))
-    centres = segmented.groupBy("segment").agg(*(F.avg(name).alias(name) for name in TRAITS), F.count("*").alias("n_products"))
+    centres = segmented.groupBy("segment").agg(
+        *(F.avg(name).alias(name) for name in TRAITS), F.count("*").alias("n_products")
+    )
     full_refresh(store.ensure_table(SEGMENT_CENTRES), centres)
     return segmented
 
@@ -50,12 +52,12 @@ def price_behaviour(observations: DataFrame, min_rows: int = MIN_HISTORY) -> Dat
 
 def fit(products: DataFrame, n_segments: int) -> list[tuple[float, ...]]:
     """The sorted centres; fewer than `n_segments` only if there are fewer distinct points."""
-    n_products = products.count()
-    if not n_products:
-        return []
+    points, n_points = pin_with(products.groupBy(*TRAITS).count(), F.count("*"))
+    if n_points <= n_segments:
+        return sorted(map(tuple, points.select(*TRAITS).collect()))
     # The seeding samples partition by partition. A layout that depends on the points alone makes it repeatable.
-    points = products.groupBy(*TRAITS).count().repartition(2 + n_products // _POINTS_PER_TASK, *TRAITS)
-    weighted = points.sortWithinPartitions(*TRAITS).select(array_to_vector(F.array(*TRAITS)).alias("features"), "count")
+    points = points.repartition(2 + n_points // _POINTS_PER_TASK, *TRAITS).sortWithinPartitions(*TRAITS)
+    weighted = pin(points).select(array_to_vector(F.array(*TRAITS)).alias("features"), "count")
     model = KMeans(k=n_segments, weightCol="count", initSteps=n_segments, maxIter=100, tol=1e-4, seed=1).fit(weighted)
     return sorted(tuple(centre.round(_CENTRE_DIGITS).tolist()) for centre in model.clusterCenters())
 

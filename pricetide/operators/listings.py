@@ -45,7 +45,9 @@ def title_clusters(titles: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     labelled = label_components(index.members, "bag", links)
     clusters = labelled.groupBy("component").agg(F.min("listing").alias("least"), F.count("*").alias("size"))
     return labelled.join(lookup(clusters.where(F.col("size") > 1)), "component", "left").select(
-        "listing", F.coalesce("least", "listing").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias("cluster_size")
+        "listing", F.coalesce("least", "listing").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias(
+            "cluster_size"
+        )
     )
 
 
@@ -56,7 +58,9 @@ def cheapest_per_cluster(clustered: DataFrame, price: str, product: str) -> Data
 
 def dedupe_listings(mart: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """The cheapest mart row of each cluster of titles, with `cluster_id` and `cluster_size`."""
-    clusters = title_clusters(mart.select(F.col("productid").alias("listing"), F.col("title").alias("text")), min_cosine)
+    clusters = title_clusters(
+        mart.select(F.col("productid").alias("listing"), F.col("title").alias("text")), min_cosine
+    )
     clustered = mart.join(clusters.withColumnRenamed("listing", "productid"), "productid")
     return cheapest_per_cluster(clustered, "last_price", "productid")
 
@@ -66,7 +70,9 @@ def cheaper_twin_listings(observations: DataFrame, min_cosine: float = MIN_COSIN
     clusters = title_clusters(current_titles(observations), min_cosine).where(F.col("cluster_size") > 1)
     latest = time_literal(single_value(observations, F.max("dt")))
     recent = priced(observations, "product_id").where(F.col("dt") > latest - DAY)
-    offers = last_per_key(recent.select("product_id", *SERIES_ORDER, "lprice", "mall_name"), ["product_id"], SERIES_ORDER)
+    offers = last_per_key(
+        recent.select("product_id", *SERIES_ORDER, "lprice", "mall_name"), ["product_id"], SERIES_ORDER
+    )
     twins = pin(
         offers.join(clusters, F.col("product_id") == F.col("listing")).select(
             "product_id", "cluster_id", "lprice", "mall_name"
@@ -100,7 +106,9 @@ def match_new_listings(staged: DataFrame, warehouse: DataFrame, min_cosine: floa
     new_vectors = known.vocabulary.vectors(new.select("bag", "tokens").distinct())
 
     candidates = similarity.candidates_between(
-        similarity.prefix_entries(new_vectors, min_cosine), similarity.prefix_entries(known.vectors, min_cosine), min_cosine
+        similarity.prefix_entries(new_vectors, min_cosine), similarity.prefix_entries(
+            known.vectors, min_cosine
+        ), min_cosine
     )
     matches = similarity.verified(candidates, new_vectors, known.vectors, min_cosine)
     best = first_per_key(matches, ["a"], [-F.col("cosine"), "b"]).toDF("bag", "match_id", "cosine")

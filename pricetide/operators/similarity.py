@@ -49,7 +49,9 @@ def prefix_entries(vectors: Vectors, min_cosine: float) -> DataFrame:
         return F.array_append(with_second, alone)
 
     prefix = F.filter(terms, lambda term: term.rest >= floor)
-    return vectors.rows.select("bag", F.inline(F.flatten(F.transform(prefix, entries_of)))).where(F.col("bound") >= floor)
+    return vectors.rows.select(
+        "bag", F.inline(F.flatten(F.transform(prefix, entries_of)))
+    ).where(F.col("bound") >= floor)
 
 
 def sampled_entries(vectors: Vectors, n_blocks: int, tokens_per_block: int) -> DataFrame:

@@ -36,7 +36,9 @@ class Vectors(NamedTuple):
 
     def weights(self, bag: str, weights: str) -> DataFrame:
         """A join side with each bag's map from token to weight, under the given column names."""
-        maps = self.rows.select(F.col("bag").alias(bag), F.map_from_arrays("terms.token", "terms.weight").alias(weights))
+        maps = self.rows.select(
+            F.col("bag").alias(bag), F.map_from_arrays("terms.token", "terms.weight").alias(weights)
+        )
         return join_side(maps, self.n_bytes)
 
 
@@ -101,7 +103,13 @@ class TitleIndex:
         shared = bags.where(F.col("n_listings") > 1).drop("n_listings")
         members = tokenised.join(join_side(shared, n_bytes), "tokens", "left")
         members = members.select("listing", F.coalesce("bag", "listing").alias("bag"))
-        return cls(tokenised.select("listing"), members, shared.select("bag"), vocabulary.result(), vocabulary.result().vectors(bags))
+        return cls(
+            tokenised.select("listing"),
+            members,
+            shared.select("bag"),
+            vocabulary.result(),
+            vocabulary.result().vectors(bags),
+        )
 
 
 def tokenise(titles: DataFrame) -> tuple[DataFrame, int]:

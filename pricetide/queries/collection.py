@@ -32,7 +32,9 @@ def classify_keywords(spark: SparkSession, folder: str) -> DataFrame:
 def search_with_retries(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every recorded request when it is replayed with up to three tries."""
     recorded = read_input(spark, folder, "search_responses")
-    requests = recorded.groupBy("run_id", "keyword").agg(F.min("list_id").alias("list_id"), F.min("run_at").alias("run_at"))
+    requests = recorded.groupBy("run_id", "keyword").agg(
+        F.min("list_id").alias("list_id"), F.min("run_at").alias("run_at")
+    )
     return polling.search_with_retries(new_store(spark), requests, RecordedService(recorded), "replay", retry_pause=0)
 
 

@@ -1,6 +1,11 @@
 """The results of `monitoring`, stated in DuckDB SQL. Alerts are stated without their message."""
 
-from pricetide.queries.collection_sql import INGEST_BY_RESPONSE_TIME, INGEST_SEOUL_HOURLY, INGEST_UTC_HOURLY, OFFERS_OF_ALL_RUNS
+from pricetide.queries.collection_sql import (
+    INGEST_BY_RESPONSE_TIME,
+    INGEST_SEOUL_HOURLY,
+    INGEST_UTC_HOURLY,
+    OFFERS_OF_ALL_RUNS,
+)
 from pricetide.queries.storage_sql import REPLACE_BY_KEY
 
 _DESCRIPTION_ORDER = "title NULLS FIRST, link NULLS FIRST, keyword NULLS FIRST, keyword_type NULLS FIRST"

@@ -2,6 +2,11 @@
 
 from pricetide.queries.collection_sql import OBSERVATION_COLUMNS, OFFER_COLUMNS, number
 
+STAGED_WITH_DEFAULTS = """
+SELECT * REPLACE (coalesce(hprice, 0) AS hprice, coalesce(lprice, 0) AS lprice, coalesce(producttype, 0) AS producttype)
+FROM staged_offers
+"""
+
 REPLACE_BY_KEY = f"""
 SELECT * FROM (
     SELECT *, CAST(NULL AS BIGINT) AS batch_id FROM price_observations

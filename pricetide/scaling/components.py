@@ -46,7 +46,9 @@ def _roots(edges: DataFrame, chunk_edges: int) -> DataFrame:
         merged = ranked.mapInArrow(partial(_contract, chunk_edges=chunk_edges), columns(node=kind, local_root=kind))
         # A node has one row for each chunk that saw it. The first row speaks for the node.
         sightings = Window.partitionBy("node").orderBy("local_root")
-        merged = merged.withColumns({"root": F.first("local_root").over(sightings), "turn": F.row_number().over(sightings)})
+        merged = merged.withColumns(
+            {"root": F.first("local_root").over(sightings), "turn": F.row_number().over(sightings)}
+        )
         is_tie = F.col("local_root") != F.col("root")
         merged, n_ties = pin_with(merged, F.count_if(is_tie))
         levels.append(merged.where(F.col("turn") == 1).select("node", "root"))

@@ -36,7 +36,9 @@ def period_totals(
 
     length = period // timedelta.resolution
     values = [name for name in events.columns if name not in (key, "id")]
-    asked = placed(probes, *((length, _AFTER_ALL) if ahead else (0, _ARRIVING)), F.struct(*probes.columns).alias("_probe"))
+    asked = placed(
+        probes, *((length, _AFTER_ALL) if ahead else (0, _ARRIVING)), F.struct(*probes.columns).alias("_probe")
+    )
     timeline = (
         placed(events, 0, _ARRIVING, *values)
         .union(placed(events, length, _EXPIRING, *values))

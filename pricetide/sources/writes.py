@@ -48,7 +48,9 @@ class KeyedBatch:
         key = list(key or target.layout.key)
         days = F.collect_set(target.day) if target.layout.dated_by else F.lit(None)
         rows, n_rows, key_bytes, days = pin_with(rows, F.count("*"), byte_size(rows.select(*key)), days)
-        return cls(target, key, rows, n_rows, None if days is None else set(days), join_side(rows.select(*key), key_bytes))
+        return cls(
+            target, key, rows, n_rows, None if days is None else set(days), join_side(rows.select(*key), key_bytes)
+        )
 
     def stored_matches(self) -> DataFrame:
         """The stored rows whose key is in the batch. A small batch finds them without shuffling the table."""
@@ -140,7 +142,9 @@ def replace_older(target: Table, rows: DataFrame, version: str, load_id: str | N
     """
     if not target.is_new:
         batch = KeyedBatch.of(target, rows)
-        stored = batch.stored_matches().where(F.col(version).isNotNull()).select(*batch.key, F.col(version).alias("_stored"))
+        stored = batch.stored_matches().where(F.col(version).isNotNull()).select(
+            *batch.key, F.col(version).alias("_stored")
+        )
         is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
         rows = batch.rows.join(stored, batch.key, "left").where(is_newer).drop("_stored")
     return replace_rows(target, rows, load_id=load_id)

@@ -21,7 +21,9 @@ from pricetide.streaming.runner import start
 ARRIVED_OBSERVATIONS = Layout("arrived_observations", schemas.OBSERVATION_BATCH, ("id",), "dt")
 
 
-def stream_ingest(store: Store, responses: DataFrame, watch_lists: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_ingest(
+    store: Store, responses: DataFrame, watch_lists: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep one observation per product and scheduled hour: the best-placed item of the newest response.
 
     A stored row gives way only to a newer response, so the order of arrival does not matter.

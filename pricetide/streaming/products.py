@@ -34,7 +34,9 @@ PEAKS = Layout("peaks", columns(productid=TEXT, peak=LONG, latest=schemas.WAREHO
 DROP_OUTBOX = Layout("drop_outbox", columns(id=LONG, productid=TEXT, dt=TIME, last_price=LONG, peak_price=LONG))
 SESSIONS = Layout(
     "listing_sessions",
-    columns(keyword=TEXT, product_id=LONG, first_seen=TIME, last_seen=TIME, n_rows=LONG, min_price=LONG, max_price=LONG),
+    columns(
+        keyword=TEXT, product_id=LONG, first_seen=TIME, last_seen=TIME, n_rows=LONG, min_price=LONG, max_price=LONG
+    ),
     dated_by="last_seen",
 )
 

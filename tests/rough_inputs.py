@@ -39,7 +39,9 @@ class _Maker:
     def price(self, product: int, hour: int) -> int | None:
         if self.random.random() < 0.04 and product % 3 == 0:
             return self.random.choice([0, 0, None, -700, 90, 9_999_999_990])
-        return 1000 * (1 + product % 4) * (100 if product % 7 == 6 else [100, 95, 80, 76][(hour + product) // 9 % 4]) // 100
+        return 1000 * (1 + product % 4) * (
+            100 if product % 7 == 6 else [100, 95, 80, 76][(hour + product) // 9 % 4]
+        ) // 100
 
     def title(self, product: int) -> str | None:
         edit = self.random.choice([""] * 12 + [" 특가", ' "인기"\n\t'])
@@ -68,7 +70,12 @@ class _Maker:
     def item(self, roughness: float, product: int) -> dict | int | None:
         if self.random.random() < roughness / 4:
             return self.random.choice([None, 3, {}])
-        fields = {"productId": str(product), "lprice": self.random.choice(["500", 700, "1000"]), "hprice": "", "productType": "2"}
+        fields = {
+            "productId": str(product),
+            "lprice": self.random.choice(["500", 700, "1000"]),
+            "hprice": "",
+            "productType": "2",
+        }
         for name in fields:
             if self.random.random() < roughness:
                 fields[name] = self.random.choice(_NUMBER_TEXTS)
@@ -76,7 +83,9 @@ class _Maker:
 
     def body(self, hour: int, products: list[int]) -> str | None:
         moment = _START + timedelta(hours=hour + 9, seconds=self.random.randrange(4000))
-        date = self.random.choice([f"{moment:%a, %d %b %Y %H:%M:%S} +0900"] * 8 + ["Mon, 31 Feb 2025 10:00:00 GMT", None])
+        date = self.random.choice(
+            [f"{moment:%a, %d %b %Y %H:%M:%S} +0900"] * 8 + ["Mon, 31 Feb 2025 10:00:00 GMT", None]
+        )
         text = json.dumps({"lastBuildDate": date, "items": [self.item(0.04, product) for product in products]})
         odd = [None, "", "<html>", "[]", "{}", '{"items": {"title": "x"}}', text[:-2], text + " junk"]
         return self.random.choice(odd) if self.random.random() < 0.08 else text

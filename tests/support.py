@@ -65,7 +65,14 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
 def offers(productid: str, prices: Sequence[int | None], first_id: int = 1, **more) -> list[dict]:
     """Hourly warehouse rows from `START` on."""
     return [
-        {"id": first_id + hour, "productid": productid, "dt": at(hour), "inserted_at": at(hour), "lprice": price, **more}
+        {
+            "id": first_id + hour,
+            "productid": productid,
+            "dt": at(hour),
+            "inserted_at": at(hour),
+            "lprice": price,
+            **more,
+        }
         for hour, price in enumerate(prices)
     ]
 
@@ -119,6 +126,16 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def components(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of a small graph."""
+    group_of = {node: {node} for node in nodes}
+    for a, b in edges:
+        if group_of[a] is not group_of[b]:
+            merged = group_of[a] | group_of[b]
+            group_of.update(dict.fromkeys(merged, merged))
+    return set(map(frozenset, group_of.values()))
+
+
 def started_early(request: pytest.FixtureRequest, check: Callable[[str], object]) -> Iterator[dict[str, Future]]:
     """For a module fixture: run `check(name)` for every selected test that uses the fixture, several at a time.
 
@@ -126,7 +143,7 @@ def started_early(request: pytest.FixtureRequest, check: Callable[[str], object]
     """
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(check, name) for name in names}
+    yield {name: pool.submit(check, name) for name in dict.fromkeys(names)}
     pool.shutdown(cancel_futures=True)
 
 
