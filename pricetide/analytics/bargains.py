@@ -10,7 +10,7 @@ from pricetide.functions.prices import DROP_RATIO, has_dropped, percent_of, pric
 from pricetide.operators.filters import SERIES_ORDER, having, priced
 from pricetide.operators.signals import DEFAULT_RULE, BuyRule, defined_changes, mean_of_last, order_series, price_points
 from pricetide.scaling.checkpoints import pin
-from pricetide.scaling.joins import lookup
+from pricetide.scaling.joins import lookup, matching
 from pricetide.scaling.medians import grouped_median
 from pricetide.scaling.periods import period_totals
 from pricetide.scaling.series import Total
@@ -56,7 +56,7 @@ def buy_signal_outcomes(observations: DataFrame, rule: BuyRule = DEFAULT_RULE) -
     signals = pin(past.where(F.col("last_price") > 0))
     products = lookup(signals.select("product_id").distinct())
     followed = period_totals(
-        price_points(priced(observations)).join(products, "product_id", "left_semi"),
+        pin(matching(price_points(priced(observations)), products, "product_id")),
         signals,
         "product_id",
         rule.period,
@@ -70,9 +70,8 @@ def buy_signal_outcomes(observations: DataFrame, rule: BuyRule = DEFAULT_RULE) -
         .when(F.col("min_later") < F.col("last_price"), "cheaper_later")
         .otherwise("good_buy")
     )
-    return followed.fillna(0, ["n_later"]).withColumns(
-        {"end_price": F.col("end.lprice"), "outcome": outcome}
-    ).drop("end")
+    judged = followed.withColumns({"end_price": F.col("end.lprice"), "outcome": outcome})
+    return judged.fillna(0, ["n_later"]).drop("end")
 
 
 def price_drop_episodes(warehouse: DataFrame, ratio: float = DROP_RATIO) -> DataFrame:
@@ -100,7 +99,7 @@ def top_drops_per_keyword(warehouse: DataFrame, n: int = 10, ratio: float = DROP
     rank = F.row_number().over(Window.partitionBy("keyword").orderBy(F.desc("drop_pct"), "productid"))
     ranked = drops.withColumn("drop_pct", percent_of(peak - price, peak)).withColumn("drop_rank", rank)
     top = lookup(ranked.where(F.col("drop_rank") <= n))
-    medians = grouped_median(rows.join(top, "productid", "left_semi"), ["productid"], "lprice", "median_price")
+    medians = grouped_median(matching(rows, top, "productid"), ["productid"], "lprice", "median_price")
     return medians.join(top, "productid").select(
         "keyword",
         "drop_rank",

@@ -18,31 +18,30 @@ def search_rank_moves(responses: DataFrame) -> DataFrame:
     """The products that entered, left or moved in a keyword's results since the list's previous usable poll."""
     poll = ["response_id", "list_id", "keyword", "fetched_at"]
     answered = having(responses, "keyword").where(F.col("status") == OK_STATUS)
-    pages = pin(
-        parse_responses(answered).select(*poll, "usable", F.col("items.productId").alias("page"))
-    ).where("usable")
-    page = F.coalesce("page", F.array())
+    page = F.coalesce("items.productId", F.array()).alias("page")
+    pages = pin(parse_responses(answered).select(*poll, "usable", page)).where("usable")
     series = Series.of(pages, ["list_id", "keyword"], ["fetched_at", "response_id"])
-    compared = having(series.neighbours(before=1, old_page=F.lag(page).over).rows, "old_page")
+    compared = having(series.neighbours(before=1, old_page=F.lag("page").over).rows, "old_page")
 
-    sides = compared.select(*poll, F.posexplode(F.array("old_page", page)).alias("is_new", "page"))
-    places = sides.select(*poll, "is_new", F.posexplode("page").alias("index", "product_id"))
-    old, new = (F.min(F.when(F.col("is_new") == side, F.col("index") + 1)) for side in (0, 1))
-    moves = places.where(F.col("product_id") != "").groupBy(*poll, "product_id").agg(
-        old.alias("old_pos"), new.alias("new_pos")
+    moves = (
+        compared.select(*poll, F.posexplode(F.array("old_page", "page")).alias("is_new", "page"))
+        .select(*poll, "is_new", F.posexplode("page").alias("index", "product_id"))
+        .where(F.col("product_id") != "")
+        .groupBy("response_id", "product_id", "list_id", "keyword", "fetched_at")
+        .agg(
+            F.min(F.when(F.col("is_new") == 0, F.col("index") + 1)).alias("old_pos"),
+            F.min(F.when(F.col("is_new") == 1, F.col("index") + 1)).alias("new_pos"),
+        )
     )
     old, new = F.col("old_pos"), F.col("new_pos")
     change = F.when(old.isNull(), "entered").when(new.isNull(), "left").when(new < old, "up").otherwise("down")
-    return moves.where(~old.eqNullSafe(new)).select(
-        "response_id", "product_id", "list_id", "keyword", "fetched_at", old, new, change.alias("change")
-    )
+    return moves.where(~old.eqNullSafe(new)).withColumn("change", change)
 
 
 def keyword_result_churn(observations: DataFrame) -> DataFrame:
-    """Per keyword and UTC day: how many of its products are new, stayed, returned, or are gone since the day before."""
-    seen = having(observations, "keyword", "product_id").select(
-        "keyword", "product_id", F.col("dt").cast("date").alias("day")
-    )
+    """Per keyword and UTC day: how many products are new, stayed, returned, or are gone since the day before."""
+    day = F.col("dt").cast("date").alias("day")
+    seen = having(observations, "keyword", "product_id").select("keyword", "product_id", day)
     away = F.datediff("day", F.lag("day").over(Window.partitionBy("keyword", "product_id").orderBy("day")))
     days = (
         seen.distinct()
@@ -71,13 +70,9 @@ def keyword_overlap(observations: DataFrame) -> DataFrame:
         F.min("product_id").alias("product_id"), F.count("*").alias("n_alike")
     )
     shared = found.join(lookup(alike.select("product_id", "n_alike")), "product_id")
+    partners = shared.select("product_id", F.col("keyword").alias("keyword_b"))
     pairs = (
-        tiled_join(
-            shared.withColumnRenamed("keyword", "keyword_a"),
-            shared.select("product_id", F.col("keyword").alias("keyword_b")),
-            ["product_id"],
-            spread_by="keyword_a",
-        )
+        tiled_join(shared.withColumnRenamed("keyword", "keyword_a"), partners, "product_id")
         .where(F.col("keyword_a") < F.col("keyword_b"))
         .groupBy("keyword_a", "keyword_b")
         .agg(F.sum("n_alike").alias("n_shared"))

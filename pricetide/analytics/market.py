@@ -114,12 +114,8 @@ def mall_price_position(observations: DataFrame) -> DataFrame:
     offers = priced(observations, "keyword").withColumn("hour", snapshot_time(F.col("dt"), HOUR))
     markets = grouped_median(offers, market, "lprice", "median", lowest=F.min("lprice"))
     contested = having(offers, "mall_name").join(lookup(markets.where(F.col("n_rows") > 1).drop("n_rows")), market)
-    price = F.col("lprice")
-    placed = pin(
-        contested.select(
-            "mall_name", "keyword", (price / F.col("median")).alias("ratio"), (price == F.col("lowest")).alias("wins")
-        )
-    )
+    ratio, wins = F.col("lprice") / F.col("median"), F.col("lprice") == F.col("lowest")
+    placed = pin(contested.select("mall_name", "keyword", ratio.alias("ratio"), wins.alias("wins")))
     counts = placed.groupBy("mall_name").agg(
         F.count_distinct("keyword").alias("n_keywords"), F.count_if("wins").alias("n_cheapest")
     )

@@ -12,7 +12,7 @@ from pricetide.operators.filters import having
 from pricetide.operators.normalize import union_batches
 from pricetide.operators.responses import OK_STATUS
 from pricetide.scaling.checkpoints import pin
-from pricetide.scaling.joins import lookup
+from pricetide.scaling.joins import lookup, matching
 
 
 def poll_gaps(observations: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def watch_list_coverage(watch_lists: DataFrame, responses: DataFrame) -> DataFra
         keywords_from_map(watch_lists).select(*key, entry.alias("flat")),
         having(responses, "keyword").select(*key, "run_id", "status"),
     )
-    polled = mentions.join(lookup(responses.select("list_id").distinct()), "list_id", "left_semi")
+    polled = matching(mentions, lookup(responses.select("list_id").distinct()), "list_id")
     keywords = polled.groupBy(*key).agg(
         F.min("grouped").alias("grouped"),
         F.min("flat").alias("flat"),

@@ -7,11 +7,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.prices import percent_of
 from pricetide.functions.times import DAY, HOUR, MARKET_ZONE, local_date, periods_between, snapshot_time, time_literal
 from pricetide.operators.filters import SERIES_ORDER, having, priced
 from pricetide.operators.signals import DESCRIPTION
 from pricetide.scaling.checkpoints import pin
-from pricetide.scaling.joins import lookup
+from pricetide.scaling.joins import lookup, matching
 from pricetide.scaling.medians import grouped_median
 from pricetide.scaling.picks import single_value
 from pricetide.scaling.series import Series, Total
@@ -133,9 +134,8 @@ def hourly_price_grid(observations: DataFrame, max_age_hours: int = 24) -> DataF
     gap = F.coalesce(periods_between(hour, next_hour, HOUR) - 1, F.lit(0))
     reach = observed.withColumn("reach", F.least(gap, F.lit(max_age_hours)).cast("int"))
     grid = reach.withColumn("age_hours", F.explode(F.sequence(F.lit(0), "reach")))
-    return grid.select(
-        "product_id", (hour + F.lit(HOUR) * F.col("age_hours")).alias("hour_start"), "lprice", "age_hours"
-    )
+    carried_to = hour + F.lit(HOUR) * F.col("age_hours")
+    return grid.select("product_id", carried_to.alias("hour_start"), "lprice", "age_hours")
 
 
 def staged_price_moves(staged: DataFrame, warehouse: DataFrame) -> DataFrame:
@@ -143,17 +143,16 @@ def staged_price_moves(staged: DataFrame, warehouse: DataFrame) -> DataFrame:
 
     Questions and prices are sorted into one series per product, so no offer meets a whole history.
     """
-    questions = pin(having(staged, "productid").select("productid", "dt").distinct())
-    history = having(warehouse, "lprice").join(
-        lookup(questions.select("productid").distinct()), "productid", "left_semi"
-    )
+    questions = having(staged, "productid").select("productid", "dt").distinct()
+    history = matching(having(warehouse, "lprice"), lookup(questions.select("productid").distinct()), "productid")
     # A question has a null id, which sorts before the prices of the same instant.
     timeline = history.select("productid", *SERIES_ORDER, "lprice").unionByName(questions, allowMissingColumns=True)
     is_question = F.col("id").isNull()
-    known = Total(F.max, F.when(~is_question, F.struct(*SERIES_ORDER, "lprice")))
-    answers = Series.of(timeline, ["productid"], SERIES_ORDER).totals(known=known).rows.where(is_question)
-    answers = answers.select(
-        "productid", "dt", F.col("known.dt").alias("known_dt"), F.col("known.lprice").alias("known_price")
+    answers = (
+        Series.pinned(timeline, ["productid"], SERIES_ORDER)
+        .totals(known=Total(F.max, F.when(~is_question, F.struct(*SERIES_ORDER, "lprice"))))
+        .rows.where(is_question)
+        .select("productid", "dt", F.col("known.dt").alias("known_dt"), F.col("known.lprice").alias("known_price"))
     )
     offers = staged.select("productid", "dt", "keyword", "lprice").join(lookup(answers), ["productid", "dt"], "left")
     return offers.withColumn("price_diff", F.col("lprice") - F.col("known_price"))
@@ -173,9 +172,8 @@ def price_trends(observations: DataFrame, min_rows: int = MIN_HISTORY) -> DataFr
     )
     slope = F.when(F.abs("slope") >= _FLAT_SLOPE, F.col("slope")).otherwise(0.0)
     trends = fitted.where(F.col("spans_time") & (F.col("n_rows") >= min_rows))
-    return trends.withColumns({"slope_per_day": slope, "pct_per_day": slope / F.col("mean_price") * 100}).drop(
-        "slope", "spans_time"
-    )
+    rates = {"slope_per_day": slope, "pct_per_day": percent_of(slope, F.col("mean_price"))}
+    return trends.withColumns(rates).drop("slope", "spans_time")
 
 
 def price_outliers(warehouse: DataFrame, factor: float = OUTLIER_FACTOR, min_rows: int = MIN_HISTORY) -> DataFrame:
@@ -188,9 +186,8 @@ def price_outliers(warehouse: DataFrame, factor: float = OUTLIER_FACTOR, min_row
         return F.when(price >= median * factor, "high").when(price * float(factor) <= median, "low")
 
     # Few products have an outlier at all. Keeping only those makes the join side small.
-    suspects = medians.where(
-        (F.col("n_rows") >= min_rows) & F.coalesce(side(F.col("low")), side(F.col("high"))).isNotNull()
-    )
+    has_outlier = side(F.col("low")).isNotNull() | side(F.col("high")).isNotNull()
+    suspects = medians.where((F.col("n_rows") >= min_rows) & has_outlier)
     judged = rows.join(lookup(suspects.select("productid", median)), "productid").select(
         *rows.columns, median, (F.col("lprice") / median).alias("ratio"), side(F.col("lprice")).alias("side")
     )

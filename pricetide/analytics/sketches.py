@@ -81,8 +81,7 @@ def _lossy_counts(batches: Iterable[pa.RecordBatch], error: float) -> Iterator[p
         toll = max(0, int(np.ceil(rows_read * error)) - 1) - toll_paid
         toll_paid += toll
         credit = summed["credit_sum"].to_numpy() - toll
-        kept = [
-            pa.table({"token": summed["token"], "n_rows": summed["n_rows_sum"], "credit": credit}).filter(credit > 0)
-        ]
+        counters = pa.table({"token": summed["token"], "n_rows": summed["n_rows_sum"], "credit": credit})
+        kept = [counters.filter(credit > 0)]
     for counters in kept:
         yield from counters.drop_columns("credit").to_batches()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.text import strip_tags, tokens
 from pricetide.learning.holdout import is_held_out, repeatable_sum
 from pricetide.operators.filters import SERIES_ORDER, having
-from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.checkpoints import pin, pin_with
 from pricetide.scaling.joins import by_size, lookup
 from pricetide.scaling.picks import last_per_key, single_value
 from pricetide.schemas import DOUBLE, TEXT, columns
@@ -43,9 +43,9 @@ def learn_category_from_title(store: Store, observations: DataFrame, category: s
     )
     training = listings.where(F.col("role").isNull()).select(F.col(category).alias("label"), "tokens")
     model = full_refresh(store.ensure_table(CATEGORY_MODEL), fit(training))
-    predictions = pin(predict(model, having(listings, "role")))
-    is_right = (F.col("predicted") == F.col(category)).cast("int")
-    log.info("held-out accuracy: %s", single_value(predictions.where(F.col("role") == "held_out"), F.avg(is_right)))
+    is_right = F.when(F.col("role") == "held_out", F.col("predicted") == F.col(category))
+    predictions, accuracy = pin_with(predict(model, having(listings, "role")), F.avg(is_right.cast("int")))
+    log.info("held-out accuracy: %s", accuracy)
     return predictions
 
 
@@ -68,14 +68,14 @@ def predict(model: DataFrame, listings: DataFrame) -> DataFrame:
     """Replace the `tokens` of each `product_id` with the `predicted` label; null if the model knows none."""
     terms = listings.select("product_id", F.explode("tokens").alias("token")).join(by_size(model), "token")
     known = terms.groupBy("product_id").agg(F.count_distinct("token").alias("n_known"))
-    scored = terms.groupBy("product_id", "label", "per_token", "prior").agg(
-        repeatable_sum(F.col("evidence")).alias("evidence")
-    )
     score = F.col("prior") + F.col("n_known") * F.col("per_token") + F.col("evidence")
-    best = scored.join(known, "product_id").groupBy("product_id").agg(
-        F.min_by("label", F.struct(-score, "label")).alias("predicted")
-    )
-    commonest = single_value(model.where(F.col("token").isNull()), F.min("label"))
-    return listings.drop("tokens").join(best, "product_id", "left").withColumn(
-        "predicted", F.coalesce("predicted", F.lit(commonest))
+    best = (
+        terms.groupBy("product_id", "label", "per_token", "prior")
+        .agg(repeatable_sum(F.col("evidence")).alias("evidence"))
+        .join(known, "product_id")
+        .groupBy("product_id")
+        .agg(F.min_by("label", F.struct(-score, "label")).alias("predicted"))
     )
+    commonest = F.lit(single_value(model.where(F.col("token").isNull()), F.min("label")))
+    predicted = listings.drop("tokens").join(best, "product_id", "left")
+    return predicted.withColumn("predicted", F.coalesce("predicted", commonest))

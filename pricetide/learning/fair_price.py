@@ -17,8 +17,8 @@ from pricetide.functions.text import strip_tags, tokens
 from pricetide.learning.holdout import is_held_out, repeatable_sum
 from pricetide.operators.filters import SERIES_ORDER, priced
 from pricetide.operators.normalize import union_batches
-from pricetide.scaling.checkpoints import pin
-from pricetide.scaling.joins import by_size
+from pricetide.scaling.checkpoints import pin, pin_with
+from pricetide.scaling.joins import by_size, join_side, pin_sized
 from pricetide.scaling.picks import last_per_key, single_value
 from pricetide.schemas import DOUBLE, INT, LONG, columns
 from pricetide.sources.tables import Layout, Store
@@ -35,56 +35,58 @@ FAIR_PRICE_MODEL = Layout("fair_price_model", columns(stage=INT, trait=LONG, eff
 _PRIOR_VARIANCE = 0.1
 _PRIOR_WEIGHT = 0.5
 
+_STAGES = range(1, 4)
+
 
 def learn_fair_price(store: Store, observations: DataFrame) -> DataFrame:
     """Fit and store the model, then give each held-out listing its `fair_price` beside its real one."""
     rows = priced(observations, "product_id").select("product_id", *SERIES_ORDER, "lprice", *DESCRIBED_BY)
-    listings = pin(
-        with_traits(last_per_key(rows, ["product_id"], SERIES_ORDER)).select("product_id", "lprice", "traits")
-    )
-    training = listings.where(~is_held_out())
-    model = full_refresh(store.ensure_table(FAIR_PRICE_MODEL), fit(training))
-    predictions = pin(predict(model, listings.where(is_held_out())))
-
-    median = F.lit(single_value(training, F.percentile_approx("lprice", 0.5)))
-    errors = (F.avg(F.abs(F.log(guess / F.col("lprice")))) for guess in (F.col("fair_price"), median))
-    log.info("held-out mean log error: %s, against %s for the median", *single_value(predictions, F.struct(*errors)))
+    latest = last_per_key(rows, ["product_id"], SERIES_ORDER)
+    training_median = F.percentile_approx(F.when(~is_held_out(), F.col("lprice")), 0.5)
+    listings, median = pin_with(with_traits(latest).select("product_id", "lprice", "traits"), training_median)
+    model = full_refresh(store.ensure_table(FAIR_PRICE_MODEL), fit(listings.where(~is_held_out())))
+
+    errors = (F.avg(F.abs(F.log(guess / F.col("lprice")))) for guess in (F.col("fair_price"), F.lit(median)))
+    predictions, error, baseline = pin_with(predict(model, listings.where(is_held_out())), *errors)
+    log.info("held-out mean log error: %s, against %s for the training median", error, baseline)
     return predictions
 
 
 def with_traits(listings: DataFrame) -> DataFrame:
     """Add `traits`: for each stage, the hashes of what describes the listing there."""
-    return listings.withColumn("traits", F.array(*_stages()))
+    return listings.withColumn("traits", F.array(*_traits_by_stage()))
 
 
 def fit(training: DataFrame) -> DataFrame:
     """The rows of `FAIR_PRICE_MODEL` for pinned `(product_id, lprice, traits)` examples."""
-    base = single_value(training, F.try_divide(repeatable_sum(F.log("lprice")), F.count("*")))
-    estimates = training.withColumn("estimate", F.lit(base).cast("double"))
-    model = [training.sparkSession.range(1).select(F.lit(0).alias("stage"), F.lit(base).alias("effect"))]
-    for stage in range(1, len(_stages()) + 1):
-        if stage > 1:
-            estimates = pin(_refine(estimates, model[-1], stage - 1))
-        error, n = F.log("lprice") - F.col("estimate"), F.count("*")
-        mean = repeatable_sum(error) / n
-        variance = F.greatest(repeatable_sum(error * error) / n - mean * mean, F.lit(0.0))
-        effects = _by_trait(estimates, stage).groupBy("trait").agg(
-            F.lit(stage).alias("stage"), mean.alias("effect"), (1 / (variance + _PRIOR_VARIANCE / n)).alias("weight")
-        )
-        model.append(pin(effects))
+    mean_log_price = F.try_divide(repeatable_sum(F.log("lprice")), F.count("*"))
+    overall, base = pin_with(training.agg(F.lit(0).alias("stage"), mean_log_price.alias("effect")), F.min("effect"))
+    error, n = F.log("lprice") - F.col("estimate"), F.count("*")
+    effect = repeatable_sum(error) / n
+    variance = F.greatest(repeatable_sum(error * error) / n - effect * effect, F.lit(0.0))
+    learned = [effect.alias("effect"), (1 / (variance + _PRIOR_VARIANCE / n)).alias("weight")]
+
+    model, estimates = [overall], training.withColumn("estimate", F.lit(base).cast("double"))
+    for stage in _STAGES:
+        effects = _by_trait(estimates, stage).groupBy("trait").agg(F.lit(stage).alias("stage"), *learned)
+        effects, n_bytes = pin_sized(effects)
+        model.append(effects)
+        if stage + 1 in _STAGES:
+            estimates = pin(_refine(estimates, join_side(effects, n_bytes), stage))
     return union_batches(*model)
 
 
 def predict(model: DataFrame, listings: DataFrame) -> DataFrame:
     """Replace each listing's `traits` with its `fair_price`; null if the model saw no example."""
     base = single_value(model.where(F.col("stage") == 0), F.min("effect"))
-    estimates = listings.withColumn("estimate", F.lit(base).cast("double"))
-    for stage in range(1, len(_stages()) + 1):
-        estimates = _refine(estimates, model.where(F.col("stage") == stage), stage)
-    return estimates.withColumn("fair_price", F.exp("estimate")).drop("traits", "estimate")
+    matched = listings.select("product_id", F.explode(F.flatten("traits")).alias("trait")).join(by_size(model), "trait")
+    steps = matched.groupBy("product_id", "stage").agg(_step().alias("step"))
+    moves = steps.groupBy("product_id").agg(repeatable_sum(F.col("step")).alias("move"))
+    fair_price = F.exp(F.lit(base) + F.coalesce("move", F.lit(0.0)))
+    return listings.join(moves, "product_id", "left").withColumn("fair_price", fair_price).drop("traits", "move")
 
 
-def _stages() -> list[Column]:
+def _traits_by_stage() -> list[Column]:
     def trait(*names: str) -> Column:
         return F.xxhash64(F.lit("/".join(names)), *(F.coalesce(name, F.lit("")) for name in names))
 
@@ -103,10 +105,12 @@ def _by_trait(listings: DataFrame, stage: int) -> DataFrame:
     return listings.withColumn("trait", F.explode(F.col("traits")[stage - 1]))
 
 
-def _refine(estimates: DataFrame, effects: DataFrame, stage: int) -> DataFrame:
+def _step() -> Column:
     weight = F.col("weight")
-    step = repeatable_sum(weight * F.col("effect")) / (repeatable_sum(weight) + _PRIOR_WEIGHT)
-    matched = _by_trait(estimates, stage).join(by_size(effects), "trait")
-    steps = matched.groupBy("product_id").agg(step.alias("step"))
+    return repeatable_sum(weight * F.col("effect")) / (repeatable_sum(weight) + _PRIOR_WEIGHT)
+
+
+def _refine(estimates: DataFrame, effects: DataFrame, stage: int) -> DataFrame:
+    steps = _by_trait(estimates, stage).join(effects, "trait").groupBy("product_id").agg(_step().alias("step"))
     refined = F.col("estimate") + F.coalesce("step", F.lit(0.0))
     return estimates.join(steps, "product_id", "left").withColumn("estimate", refined).drop("step")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import DAY, HOUR, snapshot_time, time_literal
 from pricetide.operators.filters import priced
-from pricetide.scaling.checkpoints import pin
-from pricetide.scaling.picks import single_value
+from pricetide.scaling.checkpoints import pin_with
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +29,13 @@ def learn_keyword_price_bands(
     of such forecasts were off before the last day.
     """
     hour, mean = F.col("hour_start"), F.col("mean_price")
-    hourly = pin(
+    hourly = (
         priced(observations, "keyword")
         .groupBy("keyword", snapshot_time(F.col("dt"), HOUR).alias("hour_start"))
         .agg(F.avg("lprice").alias("mean_price"))
     )
-    trains = hour <= time_literal(single_value(hourly, F.max(hour))) - DAY
+    hourly, latest_hour = pin_with(hourly, F.max(hour))
+    trains = hour <= time_literal(latest_hour) - DAY
 
     # A keyword has one row per hour by now, so the calendar bounds these windows.
     keyword = Window.partitionBy("keyword")
@@ -46,11 +46,12 @@ def learn_keyword_price_bands(
             "spread": F.exp(F.greatest(F.percentile(miss, coverage).over(keyword), F.lit(_LEAST_REACH))),
         }
     )
-    low, high = F.col("expected") / F.col("spread"), F.col("expected") * F.col("spread")
-    bands = fitted.where(~trains & (F.col("n_training") >= min_training_hours)).select(
-        "keyword", hour, mean, "expected", low.alias("low"), high.alias("high"), (
-            ~mean.between(low, high)
-        ).alias("flagged")
+    bands = (
+        fitted.where(~trains & (F.col("n_training") >= min_training_hours))
+        .withColumns({"low": F.col("expected") / F.col("spread"), "high": F.col("expected") * F.col("spread")})
+        .withColumn("flagged", ~mean.between(F.col("low"), F.col("high")))
+        .drop("n_training", "spread")
     )
-    log.info("share of tested hours inside their band: %s", single_value(bands, F.avg((~F.col("flagged")).cast("int"))))
+    bands, share_inside = pin_with(bands, F.avg((~F.col("flagged")).cast("int")))
+    log.info("share of tested hours inside their band: %s", share_inside)
     return bands

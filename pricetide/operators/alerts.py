@@ -34,9 +34,10 @@ def discount_alerts(
 ) -> DataFrame:
     """One ranked alert per signal row that is a deep discount, with its savings as positive numbers."""
     last = F.col("last_price")
-    savings = drop_metrics("first_drop", F.col("first_price"), last) | drop_metrics(
-        "max_drop", F.col("max_price"), last
-    )
+    savings = {
+        **drop_metrics("first_drop", F.col("first_price"), last),
+        **drop_metrics("max_drop", F.col("max_price"), last),
+    }
     ranked = rank_discounts(deep_discounts(signals, max_change_pct))
     return ranked.withColumns(savings).withColumn("message", messages.discount_message(template))
 

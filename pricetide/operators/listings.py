@@ -45,9 +45,9 @@ def title_clusters(titles: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     labelled = label_components(index.members, "bag", links)
     clusters = labelled.groupBy("component").agg(F.min("listing").alias("least"), F.count("*").alias("size"))
     return labelled.join(lookup(clusters.where(F.col("size") > 1)), "component", "left").select(
-        "listing", F.coalesce("least", "listing").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias(
-            "cluster_size"
-        )
+        "listing",
+        F.coalesce("least", "listing").alias("cluster_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
 
 
@@ -58,9 +58,7 @@ def cheapest_per_cluster(clustered: DataFrame, price: str, product: str) -> Data
 
 def dedupe_listings(mart: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """The cheapest mart row of each cluster of titles, with `cluster_id` and `cluster_size`."""
-    clusters = title_clusters(
-        mart.select(F.col("productid").alias("listing"), F.col("title").alias("text")), min_cosine
-    )
+    clusters = title_clusters(mart.select("productid", "title").toDF("listing", "text"), min_cosine)
     clustered = mart.join(clusters.withColumnRenamed("listing", "productid"), "productid")
     return cheapest_per_cluster(clustered, "last_price", "productid")
 
@@ -70,16 +68,11 @@ def cheaper_twin_listings(observations: DataFrame, min_cosine: float = MIN_COSIN
     clusters = title_clusters(current_titles(observations), min_cosine).where(F.col("cluster_size") > 1)
     latest = time_literal(single_value(observations, F.max("dt")))
     recent = priced(observations, "product_id").where(F.col("dt") > latest - DAY)
-    offers = last_per_key(
-        recent.select("product_id", *SERIES_ORDER, "lprice", "mall_name"), ["product_id"], SERIES_ORDER
-    )
-    twins = pin(
-        offers.join(clusters, F.col("product_id") == F.col("listing")).select(
-            "product_id", "cluster_id", "lprice", "mall_name"
-        )
-    )
-    best = cheapest_per_cluster(twins, "lprice", "product_id").toDF(
-        "best_product_id", "cluster_id", "best_price", "best_mall"
+    recent = recent.select("product_id", *SERIES_ORDER, "lprice", "mall_name")
+    offers = last_per_key(recent, ["product_id"], SERIES_ORDER).join(clusters, F.col("product_id") == F.col("listing"))
+    twins = pin(offers.select("product_id", "cluster_id", "lprice", "mall_name"))
+    best = cheapest_per_cluster(twins, "lprice", "product_id").withColumnsRenamed(
+        {"product_id": "best_product_id", "lprice": "best_price", "mall_name": "best_mall"}
     )
     saving = F.col("lprice") - F.col("best_price")
     dearer = twins.join(lookup(best), "cluster_id").where(saving > 0)
@@ -105,11 +98,8 @@ def match_new_listings(staged: DataFrame, warehouse: DataFrame, min_cosine: floa
     new = new.withColumn("bag", F.unhex(F.sha2(F.array_join("tokens", " "), 256)))
     new_vectors = known.vocabulary.vectors(new.select("bag", "tokens").distinct())
 
-    candidates = similarity.candidates_between(
-        similarity.prefix_entries(new_vectors, min_cosine), similarity.prefix_entries(
-            known.vectors, min_cosine
-        ), min_cosine
-    )
+    entries = (similarity.prefix_entries(vectors, min_cosine) for vectors in (new_vectors, known.vectors))
+    candidates = similarity.candidates_between(*entries, min_cosine)
     matches = similarity.verified(candidates, new_vectors, known.vectors, min_cosine)
     best = first_per_key(matches, ["a"], [-F.col("cosine"), "b"]).toDF("bag", "match_id", "cosine")
     return new.join(lookup(best), "bag", "left").select("productid", "title", "match_id", "cosine")
@@ -121,8 +111,8 @@ def _listing_pairs(index: TitleIndex, entries: DataFrame, min_cosine: float) ->
     links = similarity.verified(candidates, index.vectors, index.vectors, min_cosine)
     copies = index.shared_bags.select("bag", "bag", F.lit(1.0))
     members = pin(index.members.select("bag", "listing"))
-    half = pin(tiled_join(members.toDF("a", "one"), links.union(copies), ["a"], spread_by="one"))
-    pairs = tiled_join(half, members.toDF("b", "other"), ["b"], spread_by="one")
+    half = pin(tiled_join(members.toDF("a", "one"), pin(links.union(copies)), "a"))
+    pairs = tiled_join(half, members.toDF("b", "other"), "b")
     return pairs.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b"), "cosine"
     )

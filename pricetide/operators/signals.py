@@ -16,7 +16,7 @@ from pricetide.functions.prices import change_rate, price_change
 from pricetide.functions.times import DAY, HOUR, time_literal
 from pricetide.operators.filters import SERIES_ORDER, having
 from pricetide.scaling.checkpoints import pin_with
-from pricetide.scaling.joins import lookup
+from pricetide.scaling.joins import lookup, matching
 from pricetide.scaling.picks import last_per_key, single_value
 from pricetide.scaling.series import Series
 
@@ -163,7 +163,7 @@ def attach_product_info(
     if mode not in ("all", "latest"):
         raise ValueError(f"mode must be 'all' or 'latest', not {mode!r}")
     signals = lookup(signals)
-    rows = observations.join(signals, "product_id", "left_semi")
+    rows = matching(observations, signals, "product_id")
     if mode == "latest":
         dated = rows.select("product_id", *SERIES_ORDER, *DESCRIPTION)
         descriptions = last_per_key(dated, ["product_id"], SERIES_ORDER).drop(*SERIES_ORDER)

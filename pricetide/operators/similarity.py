@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.operators.normalize import union_batches
 from pricetide.operators.titles import Vectors
-from pricetide.scaling.checkpoints import pin, pin_with
-from pricetide.scaling.joins import TILE_ROWS, byte_size, join_side, lookup, tiled_join
+from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.joins import TILE_ROWS, join_side, lookup, pin_sized, tiled_join
 
 # Titles are near-identical from this cosine on, after rounding to this many decimals.
 MIN_COSINE = 0.8
@@ -49,9 +50,8 @@ def prefix_entries(vectors: Vectors, min_cosine: float) -> DataFrame:
         return F.array_append(with_second, alone)
 
     prefix = F.filter(terms, lambda term: term.rest >= floor)
-    return vectors.rows.select(
-        "bag", F.inline(F.flatten(F.transform(prefix, entries_of)))
-    ).where(F.col("bound") >= floor)
+    entries = F.flatten(F.transform(prefix, entries_of))
+    return vectors.rows.select("bag", F.inline(entries)).where(F.col("bound") >= floor)
 
 
 def sampled_entries(vectors: Vectors, n_blocks: int, tokens_per_block: int) -> DataFrame:
@@ -61,16 +61,15 @@ def sampled_entries(vectors: Vectors, n_blocks: int, tokens_per_block: int) -> D
     shared hashes (Moulton and Jiang, "Maximally Consistent Sampling", 2018). Equal vectors always
     draw alike, and titles with a cosine of 0.8 agree in about two draws of three.
     """
-    terms = vectors.rows.select("bag", F.inline("terms"))
-    runners = terms.select("bag", F.xxhash64("token").alias("runner"), F.pow("weight", 2).alias("speed"))
 
     def winner(race: int) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("runner", F.lit(race)), 11) + 1) / 2.0**53
-        return F.max_by("runner", F.log(uniform) / F.col("speed"))
+        return F.min_by("runner", -F.log(uniform) / (F.col("weight") * F.col("weight")))
 
-    races = runners.withColumn("block_no", F.explode(F.sequence(F.lit(1), F.lit(n_blocks))))
     drawn = (
-        races.withColumn("runner", F.xxhash64("runner", "block_no"))
+        vectors.rows.select("bag", F.inline("terms"))
+        .withColumn("block_no", F.explode(F.sequence(F.lit(1), F.lit(n_blocks))))
+        .withColumn("runner", F.xxhash64("token", "block_no"))
         .groupBy("bag", "block_no")
         .agg(F.xxhash64(*map(winner, range(tokens_per_block))).alias("block"))
     )
@@ -111,8 +110,7 @@ def spanning_links(vectors: Vectors, min_cosine: float) -> DataFrame:
     pairs = []
     for _ in range(_LEADER_PASSES):
         blocks = entries.where("seeks").groupBy("block").agg(F.count("*").alias("size"), _leader().alias("leader"))
-        leaders = blocks.where(F.col("size") > TILE_ROWS).drop("size")
-        leaders, n_bytes = pin_with(leaders, byte_size(leaders))
+        leaders, n_bytes = pin_sized(blocks.where(F.col("size") > TILE_ROWS).drop("size"))
         if not n_bytes:
             break
         led = entries.join(join_side(leaders, n_bytes), "block", "left")
@@ -122,9 +120,7 @@ def spanning_links(vectors: Vectors, min_cosine: float) -> DataFrame:
         settled = marked.where(F.col("cosine").isNotNull()).select(*entries.columns)
         entries = marked.where(F.col("cosine").isNull()).select(*entries.columns)
         pairs += [spokes.drop("cosine"), candidates_between(settled, entries, min_cosine)]
-    candidates = candidates_within(entries, min_cosine)
-    for more in pairs:
-        candidates = candidates.unionByName(more)
+    candidates = union_batches(candidates_within(entries, min_cosine), *pairs)
     return verified(candidates, vectors, vectors, min_cosine).drop("cosine")
 
 
@@ -140,5 +136,5 @@ def _leader() -> Column:
 def _meet(left: DataFrame, right: DataFrame, min_cosine: float) -> DataFrame:
     left = left.select("block", F.col("bag").alias("a"), F.col("bound").alias("a_bound"))
     right = right.select("block", F.col("bag").alias("b"), "bound", F.col("seeks").alias("b_seeks"))
-    met = tiled_join(left, right, ["block"], spread_by="a")
+    met = tiled_join(left, right, "block")
     return met.where(F.col("a_bound") * F.col("bound") >= min_cosine - _ROUNDING_SLACK)

@@ -16,7 +16,7 @@ from pricetide.functions.text import strip_tags, token_counts, tokens
 from pricetide.operators.filters import SERIES_ORDER, having
 from pricetide.scaling.background import alongside
 from pricetide.scaling.checkpoints import pin_with
-from pricetide.scaling.joins import byte_size, join_side, lookup
+from pricetide.scaling.joins import byte_size, join_side, lookup, pin_sized
 
 
 def current_titles(history: DataFrame, product: str = "product_id") -> DataFrame:
@@ -36,10 +36,8 @@ class Vectors(NamedTuple):
 
     def weights(self, bag: str, weights: str) -> DataFrame:
         """A join side with each bag's map from token to weight, under the given column names."""
-        maps = self.rows.select(
-            F.col("bag").alias(bag), F.map_from_arrays("terms.token", "terms.weight").alias(weights)
-        )
-        return join_side(maps, self.n_bytes)
+        by_token = F.map_from_arrays("terms.token", "terms.weight")
+        return join_side(self.rows.select("bag", by_token).toDF(bag, weights), self.n_bytes)
 
 
 @dataclass(frozen=True)
@@ -74,8 +72,7 @@ class Vocabulary:
         onward = Window.partitionBy("bag").orderBy(F.desc("df"), F.desc("token"))
         weighted = self.weigh(bags, "bag").withColumn("rest", F.sqrt(F.sum(F.pow("weight", 2)).over(onward)))
         terms = F.sort_array(F.collect_list(F.struct("df", "token", "weight", "rest")))
-        vectors = weighted.groupBy("bag").agg(terms.alias("terms"))
-        return Vectors(*pin_with(vectors, byte_size(vectors)))
+        return Vectors(*pin_sized(weighted.groupBy("bag").agg(terms.alias("terms"))))
 
 
 @dataclass(frozen=True)
@@ -96,20 +93,14 @@ class TitleIndex:
     def of(cls, titles: DataFrame) -> TitleIndex:
         """Index `(listing, text)` rows. A listing without tokens counts as a listing but has no vector."""
         tokenised, n_listings = tokenise(titles)
-        with alongside(titles.sparkSession, lambda: Vocabulary.of(tokenised, n_listings)) as vocabulary:
+        with alongside(titles.sparkSession, lambda: Vocabulary.of(tokenised, n_listings)) as counting:
             grouped = tokenised.where(F.size("tokens") > 0).groupBy("tokens")
-            bags = grouped.agg(F.min("listing").alias("bag"), F.count("*").alias("n_listings"))
-            bags, n_bytes = pin_with(bags, byte_size(bags))
-        shared = bags.where(F.col("n_listings") > 1).drop("n_listings")
-        members = tokenised.join(join_side(shared, n_bytes), "tokens", "left")
-        members = members.select("listing", F.coalesce("bag", "listing").alias("bag"))
-        return cls(
-            tokenised.select("listing"),
-            members,
-            shared.select("bag"),
-            vocabulary.result(),
-            vocabulary.result().vectors(bags),
-        )
+            bags = grouped.agg(F.min("listing").alias("bag"), (F.count("*") > 1).alias("is_shared"))
+            bags, n_bytes = pin_with(bags, byte_size(bags, where=F.col("is_shared")))
+        vocabulary, shared = counting.result(), bags.where("is_shared")
+        bagged = tokenised.join(join_side(shared, n_bytes), "tokens", "left")
+        members = bagged.select("listing", F.coalesce("bag", "listing").alias("bag"))
+        return cls(tokenised.select("listing"), members, shared.select("bag"), vocabulary, vocabulary.vectors(bags))
 
 
 def tokenise(titles: DataFrame) -> tuple[DataFrame, int]:

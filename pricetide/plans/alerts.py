@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from pricetide.functions.messages import chat_payload
 from pricetide.functions.times import time_literal
 from pricetide.operators.alerts import buy_signal_digest, discount_alerts, price_drop_alerts
+from pricetide.operators.filters import having
 from pricetide.plans import layouts
 from pricetide.plans.reports import run_label
+from pricetide.scaling.numbering import number_rows
 from pricetide.sources.chat import ChatTransport, alert_sink
 from pricetide.sources.tables import Layout, Store
 
 log = logging.getLogger(__name__)
 
+WAVE_SIZE = 100_000
+
 _MESSAGE_KEY = list(layouts.OUTBOX.key)
 
 
@@ -65,15 +69,20 @@ def queue_all(store: Store, run_at: datetime, kinds: Sequence[AlertKind] = (PRIC
             queue(store, kind, run_at)
 
 
-def deliver(store: Store, transport: ChatTransport, connections: int = 8) -> int:
+def deliver(store: Store, transport: ChatTransport, connections: int = 8, wave_size: int = WAVE_SIZE) -> int:
     """Send every queued message that is not recorded as delivered, and return how many were refused.
 
-    Each try is recorded with its error, if any. A refused message is sent again by the next call.
+    Messages go out by run, rule and rank. The tries are recorded after each wave, so a stop repeats
+    at most one wave. A refused message is sent again by the next call.
     """
+    deliveries = store.ensure_table(layouts.DELIVERIES)
     pending = store.ensure_table(layouts.OUTBOX).read().join(_delivered(store), _MESSAGE_KEY, "left_anti")
-    tries, n_tried = store.ensure_table(layouts.DELIVERIES).append(alert_sink(pending, transport, connections))
-    n_refused = tries.where(F.col("error").isNotNull()).count()
-    log.log(logging.WARNING if n_refused else logging.INFO, "delivered %d of %d messages", n_tried - n_refused, n_tried)
+    pending = number_rows(pending, "turn", ["run_at", "rule", "rank", "alert_key"])
+    n_pending, n_refused = pending.count(), 0
+    for sent in range(0, n_pending, wave_size):
+        wave = pending.where(F.col("turn").between(sent + 1, sent + wave_size))
+        n_refused += having(deliveries.append(alert_sink(wave, transport, connections)).rows, "error").count()
+    log.info("delivered %d of %d messages", n_pending - n_refused, n_pending)
     return n_refused
 
 

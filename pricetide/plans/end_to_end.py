@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide import schemas
+from pricetide.functions.times import time_literal
 from pricetide.plans import layouts
 from pricetide.plans.alerts import DIGESTS, DISCOUNTS, PRICE_DROPS, queue, queue_all
 from pricetide.plans.ingest import SEOUL_HOURLY, UTC_HOURLY, ingest
@@ -30,7 +32,7 @@ log = logging.getLogger(__name__)
 class Locations:
     """Where a job reads and writes.
 
-    Without `responses`, the job reads what polling has landed in the store for the day of the run.
+    Without `responses`, the job reads what polling has landed in the store for the same run time.
     `history` names Parquet files with earlier rows of the job's history; they are read in place.
     """
 
@@ -77,5 +79,6 @@ def _open(
     if locations.responses:
         responses = scan_table(spark, locations.responses, schemas.SEARCH_RESPONSE)
     else:
-        responses = store.ensure_table(layouts.LANDING).read([run_at.date()]).select(*schemas.SEARCH_RESPONSE.names)
+        landed = store.ensure_table(layouts.LANDING).read([run_at.date()])
+        responses = landed.where(F.col("run_at") == time_literal(run_at))
     return store, responses, scan_table(spark, locations.watch_lists, schemas.WATCH_LIST)

@@ -8,7 +8,7 @@ from pricetide.operators.batches import repeated_ids, surviving_rows
 from pricetide.plans import layouts
 from pricetide.plans.reports import LoadReport, report_load
 from pricetide.scaling.background import alongside
-from pricetide.scaling.joins import lookup
+from pricetide.scaling.joins import join_side, pin_sized
 from pricetide.sources.tables import Store, Table
 from pricetide.sources.writes import insert_ignore, replace_rows
 
@@ -34,6 +34,6 @@ def replace_unless_refused(target: Table, batches: DataFrame, refused: Table, re
     The key of the table `refused` names the column that tells the batches apart.
     """
     (batch,) = refused.layout.key
-    refusals = lookup(refusals)
+    refusals, n_bytes = pin_sized(refusals)
     with alongside(target.spark, lambda: insert_ignore(refused, refusals)):
-        return replace_rows(target, surviving_rows(batches, refusals, batch))
+        return replace_rows(target, surviving_rows(batches, join_side(refusals, n_bytes), batch))

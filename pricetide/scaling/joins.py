@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from pricetide.scaling.checkpoints import pin_with
 from pricetide.scaling.picks import single_value
+from pricetide.session import task_count
 
 BROADCAST_SETTING = "spark.pricetide.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -25,7 +24,12 @@ def lookup(rows: DataFrame) -> DataFrame:
     Pinning matters for large sides too: Spark splits a skewed join only when both inputs come
     straight out of a shuffle, which the output of an aggregation on the join key does not.
     """
-    return join_side(*pin_with(rows, byte_size(rows)))
+    return join_side(*pin_sized(rows))
+
+
+def pin_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The pinned rows and their `byte_size`, which is 0 only if there are none."""
+    return pin_with(rows, byte_size(rows))
 
 
 def by_size(stored: DataFrame) -> DataFrame:
@@ -43,31 +47,51 @@ def join_side(rows: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(rows) if n_bytes <= limit else rows.hint("merge")
 
 
-def byte_size(rows: DataFrame) -> Column:
-    """Aggregate: about how many bytes the columns of `rows` take in memory."""
-    return F.coalesce(F.sum(sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)), F.lit(0))
+def byte_size(rows: DataFrame, where: Column | None = None) -> Column:
+    """Aggregate: about how many bytes the columns of `rows` take in memory, over all rows or some."""
+    width = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.coalesce(F.sum(width if where is None else F.when(where, width)), F.lit(0))
+
+
+def matching(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is among the non-null keys of a `lookup`.
+
+    By default Spark leaves a join skewed if the next step can reuse its partitioning, as a grouping by
+    the same key can. Joining on a wrapped key rules that out, so the join is split and the grouping
+    aggregates before it shuffles.
+    """
+    return rows.join(side.select(F.struct(key).alias("_key")), F.struct(key) == F.col("_key"), "left_semi")
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: str, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """A many-to-many inner join that spreads the pairs of a crowded key over many tasks.
 
-    Adaptive execution cannot see this kind of skew, because it lies in the output. The left rows
-    of a crowded key are dealt into tiles by the column `spread_by`, and the key's right rows are
-    copied to each tile. Other keys have one tile. `left` is read twice.
+    Adaptive execution cannot see this kind of skew, because it lies in the output. A crowded key's pairs
+    form a grid of tiles with about `tile_rows` rows of each side: a left row goes to one row of tiles, and
+    a right row to one column. Other keys have one tile. Both sides are read twice.
     """
-    on = list(on)
-    tiles = F.ceil(F.count("*") / tile_rows).cast("int").alias("_tiles")
-    crowded = left.groupBy(*on).agg(tiles).where(F.col("_tiles") > 1)
-    crowded, n_bytes = pin_with(crowded, byte_size(crowded))
-    if not n_bytes:
-        return left.join(right.hint("merge"), on)
-    crowded = join_side(crowded, n_bytes)
-    count = F.coalesce("_tiles", F.lit(1))
-    dealt = left.join(crowded, on, "left").withColumn("_tile", F.pmod(F.hash(spread_by), count))
-    copied = right.join(crowded, on, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.drop("_tiles").join(copied.drop("_tiles").hint("merge"), [*on, "_tile"]).drop("_tile")
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    grids = sides.groupBy(key).agg(
+        F.ceil(F.count_if("is_left") / tile_rows).alias("_down"),
+        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_across"),
+    )
+    grids, n_bytes = pin_sized(grids.where(F.col("_down") * F.col("_across") > 1))
+    on = [key]
+    if n_bytes:
+        grids, on = join_side(grids, n_bytes), [key, "_down", "_across"]
+        left, right = _tiled(left, grids, key, "_down", "_across"), _tiled(right, grids, key, "_across", "_down")
+    # With a stated number of partitions, Spark does not merge tiles because their input looks small.
+    n_tasks = task_count(left.sparkSession)
+    return left.repartition(n_tasks, *on).join(right.repartition(n_tasks, *on).hint("merge"), on).drop(*on[1:])
+
+
+def _tiled(rows: DataFrame, grids: DataFrame, key: str, own_axis: str, other_axis: str) -> DataFrame:
+    n_own, n_other = (F.coalesce(axis, F.lit(1)) for axis in (own_axis, other_axis))
+    return (
+        rows.join(grids, key, "left")
+        .withColumn(own_axis, F.pmod(F.xxhash64(*rows.columns), n_own))
+        .withColumn(other_axis, F.explode(F.sequence(F.lit(0), n_other - 1)))
+    )
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

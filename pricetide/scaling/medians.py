@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.scaling.checkpoints import pin_with
 from pricetide.scaling.series import Series, Span, Total
 
 FREQUENCY = "frequency"
@@ -21,9 +20,8 @@ def grouped_median(rows: DataFrame, keys: Sequence[str], value: str, name: str,
     the counted values, which have the columns `value` and `FREQUENCY`.
     """
     counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias(FREQUENCY))
-    counted, n_values = pin_with(counted, F.count("*"))
     ranked = (
-        Series.of(counted, keys, [value], n_values)
+        Series.pinned(counted, keys, [value])
         .totals(_up_to=Total(F.sum, F.col(FREQUENCY)), _all=Total(F.sum, F.col(FREQUENCY), Span.WHOLE))
         .rows
     )

@@ -28,6 +28,7 @@ def period_totals(
 
     Looking back, these are the events less than `period` older that do not follow the probe in order of
     `dt` and `id`. Looking `ahead`, they are the events later than the probe by at most `period`.
+    Both inputs are read several times, so pin them if they are costly.
     """
 
     def placed(rows: DataFrame, delay: int, turn: int, *more: Column | str) -> DataFrame:
@@ -36,9 +37,8 @@ def period_totals(
 
     length = period // timedelta.resolution
     values = [name for name in events.columns if name not in (key, "id")]
-    asked = placed(
-        probes, *((length, _AFTER_ALL) if ahead else (0, _ARRIVING)), F.struct(*probes.columns).alias("_probe")
-    )
+    probe = F.struct(*probes.columns).alias("_probe")
+    asked = placed(probes, length, _AFTER_ALL, probe) if ahead else placed(probes, 0, _ARRIVING, probe)
     timeline = (
         placed(events, 0, _ARRIVING, *values)
         .union(placed(events, length, _EXPIRING, *values))

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.checkpoints import pin, pin_with
+from pricetide.session import task_count
 
 PIECE_SETTING = "spark.pricetide.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 25_000
@@ -70,7 +71,7 @@ class Series:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> Series:
-        """Look for oversized groups. `rows` is read more than once, so pin it if it is costly.
+        """Look for oversized groups in rows that are cheap to read several times, such as a scan.
 
         `n_rows` saves counting the rows if their number is roughly known.
         """
@@ -86,6 +87,12 @@ class Series:
         pieces = _with_piece(rows, F.when(is_cut, position), cut_positions, len(cuts))
         return cls(tuple(keys), tuple(order), pieces, is_cut)
 
+    @classmethod
+    def pinned(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+        """Like `of`, for rows that are costly to compute."""
+        rows, n_rows = pin_with(rows, F.count("*"))
+        return cls.of(rows, keys, order, n_rows)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
@@ -170,8 +177,7 @@ def _choose_cuts(positions: DataFrame, n_rows: int) -> list[tuple[int, str]]:
     least_rows = int(spark.conf.get(PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
     if n_rows < _PIECES_WORTH_CUTTING * least_rows:
         return []
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    piece_rows = max(least_rows, n_rows // min(_PIECES_PER_TASK * tasks, MAX_CUTS // 2))
+    piece_rows = max(least_rows, n_rows // min(_PIECES_PER_TASK * task_count(spark), MAX_CUTS // 2))
     step = min(piece_rows, _SAMPLES_PER_PIECE)
     earlier = F.row_number().over(Window.partitionBy("at._group").orderBy("at")) - 1
     sample = positions.sample(step / piece_rows, seed=0).withColumn("earlier", earlier)

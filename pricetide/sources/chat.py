@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from http.client import HTTPException
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pricetide.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Takes one JSON payload, and raises an `OSError` if the service did not accept it.
+# Takes one JSON payload, and raises if the service did not accept it.
 ChatTransport = Callable[[str], object]
 
 
@@ -39,13 +38,13 @@ def alert_sink(messages: DataFrame, transport: ChatTransport, connections: int =
     """Send each row's `payload`, and return the other columns with an `error` that is null on success.
 
     Sending happens when the result is computed, so write it once and read that. Each of the
-    `connections` tasks sends its share in order of run and `rank`; one connection keeps the order exactly.
+    `connections` tasks sends its share in order of `turn`; one connection keeps the order exactly.
     """
 
     def error_of(payload: str) -> str | None:
         try:
             transport(payload)
-        except (OSError, HTTPException) as error:
+        except Exception as error:
             return f"{type(error).__name__}: {error}"
         return None
 
@@ -54,6 +53,5 @@ def alert_sink(messages: DataFrame, transport: ChatTransport, connections: int =
             errors = pa.array([error_of(payload) for payload in batch["payload"].to_pylist()], pa.string())
             yield batch.drop_columns("payload").append_column("error", errors)
 
-    shares = messages.repartition(connections, "run_at", "rule", "alert_key")
-    queues = shares.sortWithinPartitions("run_at", "rule", "rank", "alert_key")
+    queues = messages.repartition(connections, "turn").sortWithinPartitions("turn")
     return queues.mapInArrow(send, columns(messages.drop("payload").schema, error=TEXT))

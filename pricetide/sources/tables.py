@@ -103,6 +103,10 @@ class Table:
             return None
         return {day for (day,) in rows.select(self.day).distinct().collect()}
 
+    def written_days(self) -> set[date]:
+        """The days that have a folder, found without reading a row."""
+        return {day for day in self._current()[0] if day is not None}
+
     def on_days(self, rows: DataFrame, days: Days) -> DataFrame:
         """The rows that fall on these days."""
         if not days:

@@ -48,9 +48,8 @@ class KeyedBatch:
         key = list(key or target.layout.key)
         days = F.collect_set(target.day) if target.layout.dated_by else F.lit(None)
         rows, n_rows, key_bytes, days = pin_with(rows, F.count("*"), byte_size(rows.select(*key)), days)
-        return cls(
-            target, key, rows, n_rows, None if days is None else set(days), join_side(rows.select(*key), key_bytes)
-        )
+        keys = join_side(rows.select(*key), key_bytes)
+        return cls(target, key, rows, n_rows, None if days is None else set(days), keys)
 
     def stored_matches(self) -> DataFrame:
         """The stored rows whose key is in the batch. A small batch finds them without shuffling the table."""
@@ -115,12 +114,13 @@ def insert_ignore(
     return target.append(rows, load_id)
 
 
-def upsert(target: Table, rows: DataFrame, load_id: str | None = None) -> int:
+def upsert(target: Table, rows: DataFrame, first_by: Sequence[str | Column] = (), load_id: str | None = None) -> int:
     """Insert new keys, overwrite known ones whole, and keep the rest. Returns the number of new rows.
 
-    A null or repeated key raises `KeyViolation` before anything is written.
+    A null or repeated key raises `KeyViolation` before anything is written, unless `first_by` says
+    which row of a repeated key comes first and wins.
     """
-    batch = KeyedBatch.of(target, rows)
+    batch = KeyedBatch.of(target, first_per_key(rows, target.layout.key, first_by) if first_by else rows)
     require_key(batch.rows, batch.key, f"the batch for {target.layout.name}")
     batch.replace(load_id)
     return batch.n_rows
@@ -142,9 +142,7 @@ def replace_older(target: Table, rows: DataFrame, version: str, load_id: str | N
     """
     if not target.is_new:
         batch = KeyedBatch.of(target, rows)
-        stored = batch.stored_matches().where(F.col(version).isNotNull()).select(
-            *batch.key, F.col(version).alias("_stored")
-        )
+        stored = batch.stored_matches().select(*batch.key, F.col(version).alias("_stored"))
         is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
         rows = batch.rows.join(stored, batch.key, "left").where(is_newer).drop("_stored")
     return replace_rows(target, rows, load_id=load_id)

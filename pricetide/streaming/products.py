@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricetide import schemas
 from pricetide.functions.prices import DROP_RATIO, has_dropped
-from pricetide.functions.times import HOUR, period_number, time_literal
+from pricetide.functions.times import HOUR, period_number
 from pricetide.operators import signals
 from pricetide.operators.filters import SERIES_ORDER, having, priced
 from pricetide.operators.mart import lifetime_prices, mart_rows
@@ -122,9 +122,9 @@ def stream_listing_sessions(
     sessions = store.ensure_table(SESSIONS)
 
     def extend(batch: DataFrame, load_id: str) -> None:
-        earliest = time_literal(single_value(batch, F.min("first_seen")))
-        days = sessions.days_of(sessions.read().where(F.col("last_seen") >= earliest - gap))
-        sessions.replace(merge_sessions(sessions.read(days).unionByName(batch), gap), load_id, days)
+        if reach := single_value(batch, (F.min("first_seen") - gap).cast("date")):
+            days = {day for day in sessions.written_days() if day >= reach}
+            sessions.replace(merge_sessions(sessions.read(days).unionByName(batch), gap), load_id, days)
 
     price = F.when(F.col("lprice") > 0, F.col("lprice"))
     sightings = having(observations, "keyword", "product_id").select(

@@ -28,6 +28,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # This zone has a daylight-saving gap inside the test data. No result may depend on it.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }

@@ -161,6 +161,8 @@ def test_delivery_sends_only_what_is_not_recorded_as_delivered(spark, store, tmp
     history = offers("a", [10, 1], 1, title="kettle") + offers("b", [10, 1], 3, title="heater")
     mart.publish_mart(store, frame(spark, schemas.WAREHOUSE_OFFER, history))
     alerts.queue(store, alerts.PRICE_DROPS, START)
-    assert [alerts.deliver(store, transport_refusing(word), 2) for word in ("heater", "kettle", "nothing")] == [1, 0, 0]
+    assert [
+        alerts.deliver(store, transport_refusing(word), 2, wave_size=1) for word in ("heater", "kettle", "nothing")
+    ] == [1, 0, 0]
     first_lines = [json.loads(line)["text"].splitlines()[0] for line in chat.read_text().splitlines()]
     assert first_lines == ["Price drop: kettle", "Price drop: heater"]

@@ -16,7 +16,7 @@ from pricetide.functions.times import DAY
 from pricetide.scaling.background import alongside
 from pricetide.scaling.checkpoints import pin_with, shared_folder
 from pricetide.scaling.components import label_components
-from pricetide.scaling.joins import BROADCAST_SETTING, lookup, tiled_join
+from pricetide.scaling.joins import BROADCAST_SETTING, lookup, matching, tiled_join
 from pricetide.scaling.medians import grouped_median
 from pricetide.scaling.numbering import number_rows, running_total
 from pricetide.scaling.periods import period_totals
@@ -127,9 +127,12 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, configure):
     assert set(map(frozenset, found.values())) == components(names, edges)
 
 
-def test_tiled_join_equals_a_plain_join(skewed):
-    left, right = skewed.select("key", "id"), skewed.select("key", F.col("id").alias("other")).limit(60)
-    assert rows_of(tiled_join(left, right, ["key"], "id", tile_rows=20)) == rows_of(left.join(right, "key"))
+def test_tiled_join_equals_a_plain_join_and_spreads_its_output(skewed):
+    left, right = skewed.select("key", "id"), skewed.where("id < 60").select("key", F.col("id").alias("other"))
+    joined = tiled_join(left, right, "key", tile_rows=10)
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure):
@@ -142,16 +145,17 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure):
 def test_a_large_lookup_lets_spark_split_a_hot_key(spark, as_if_large, configure):
     configure(
         {
-            f"spark.sql.adaptive.{name}": "4k"
-            for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
-    rows = spark.range(40_000, numPartitions=8).withColumn(
-        "key", F.when(F.col("id") % 9 > 0, -1).otherwise(F.col("id"))
-    )
-    joined = rows.join(lookup(rows.groupBy("key").count()), "key")
-    assert len(joined.collect()) == 40_000
-    assert "skew=true" in plan_of(joined)
+    key = F.when(F.col("id") % 9 > 0, -1).otherwise(F.col("id"))
+    rows = spark.range(40_000, numPartitions=8).withColumn("key", key)
+    sizes = lookup(rows.groupBy("key").count())
+    for joined in (rows.join(sizes, "key"), matching(rows, sizes, "key").groupBy("key").agg(F.max("id"))):
+        joined.collect()
+        assert "skew=true" in plan_of(joined)
 
 
 def test_pinned_rows_lie_in_the_shared_folder(spark):
