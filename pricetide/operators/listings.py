@@ -25,11 +25,11 @@ def similar_titles(titles: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
 
 
 def approx_similar_titles(
-    titles: DataFrame, min_cosine: float = MIN_COSINE, n_blocks: int = 16, tokens_per_block: int = 3
+    titles: DataFrame, min_cosine: float = MIN_COSINE, n_blocks: int = 12, tokens_per_block: int = 3
 ) -> DataFrame:
     """Nearly all pairs of `similar_titles` and no others, at a fixed number of blocks per title.
 
-    With the defaults about one pair in a hundred is missed at a cosine of 0.8, fewer above, none at 1.
+    With the defaults about three pairs in a hundred are missed at a cosine of 0.8, fewer above, none at 1.
     """
     index = TitleIndex.of(titles)
     return _listing_pairs(index, similarity.sampled_entries(index.vectors, n_blocks, tokens_per_block), min_cosine)

@@ -53,7 +53,7 @@ def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def write_json_records(rows: DataFrame, folder: str) -> None:

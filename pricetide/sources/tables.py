@@ -119,9 +119,7 @@ class Table:
         """The rows as they are now; later writes do not show. With `days`, no other day is opened."""
         folders, seed = self._current()
         rows = self._scan([folder for day, group in folders.items() if days is None or day in days for folder in group])
-        if seed is not None:
-            rows = rows.unionByName(self.on_days(seed, days), allowMissingColumns=True)
-        return rows.select(*self.layout.schema.names)
+        return rows if seed is None else rows.union(self.on_days(seed, days).to(self.layout.schema))
 
     def latest_rows(self) -> DataFrame:
         """The rows of the last append, if that has rows and is the last write. Otherwise all rows."""
