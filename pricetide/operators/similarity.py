@@ -19,6 +19,7 @@ from pricetide.operators.normalize import union_batches
 from pricetide.operators.titles import Vectors
 from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.joins import TILE_ROWS, join_side, lookup, pin_sized, tiled_join
+from pricetide.session import task_count
 
 # Titles are near-identical from this cosine on, after rounding to this many decimals.
 MIN_COSINE = 0.8
@@ -94,9 +95,12 @@ def candidates_between(left: DataFrame, right: DataFrame, min_cosine: float) ->
 
 def verified(candidates: DataFrame, left: Vectors, right: Vectors, min_cosine: float) -> DataFrame:
     """`(a, b, cosine)`, once each, for the candidates whose vectors in `left` and `right` are similar."""
-    pairs = candidates.distinct().join(left.weights("a", "of_a"), "a").join(right.weights("b", "of_b"), "b")
-    products = F.map_values(F.map_zip_with("of_a", "of_b", lambda _, x, y: F.coalesce(x * y, F.lit(0.0))))
-    cosine = F.round(F.aggregate(products, F.lit(0.0), lambda total, product: total + product), COSINE_DIGITS)
+    # Candidates are few bytes but much work, so Spark must not size these tasks by their input.
+    spread = candidates.repartition(task_count(candidates.sparkSession), "a", "b").distinct()
+    pairs = spread.join(left.weights("a", "of_a"), "a").join(right.weights("b", "of_b"), "b")
+    shared = F.array_intersect(F.map_keys("of_a"), F.map_keys("of_b"))
+    dot = F.aggregate(shared, F.lit(0.0), lambda total, token: total + F.col("of_a")[token] * F.col("of_b")[token])
+    cosine = F.round(dot, COSINE_DIGITS)
     return pairs.select("a", "b", cosine.alias("cosine")).where(F.col("cosine") >= min_cosine)
 
 

@@ -42,21 +42,19 @@ def _roots(edges: DataFrame, chunk_edges: int) -> DataFrame:
     kind = edges.schema["a"].dataType
     levels = []
     for level in count():
-        ranked = edges.select("a", "b", F.xxhash64(F.lit(level), "a"), F.xxhash64(F.lit(level), "b"))
+        # Edges that share a node go to the same task where they fit, so that more of them merge.
+        gathered = edges.hint("rebalance", "a")
+        ranked = gathered.select("a", "b", F.xxhash64(F.lit(level), "a"), F.xxhash64(F.lit(level), "b"))
         merged = ranked.mapInArrow(partial(_contract, chunk_edges=chunk_edges), columns(node=kind, local_root=kind))
         # A node has one row for each chunk that saw it. The first row speaks for the node.
         sightings = Window.partitionBy("node").orderBy("local_root")
-        merged = merged.withColumns(
-            {"root": F.first("local_root").over(sightings), "turn": F.row_number().over(sightings)}
-        )
+        chosen = {"root": F.first("local_root").over(sightings), "turn": F.row_number().over(sightings)}
         is_tie = F.col("local_root") != F.col("root")
-        merged, n_ties = pin_with(merged, F.count_if(is_tie))
+        merged, n_ties = pin_with(merged.withColumns(chosen), F.count_if(is_tie))
         levels.append(merged.where(F.col("turn") == 1).select("node", "root"))
         if not n_ties:
             break
-        ties = merged.where(is_tie).select(F.col("root").alias("a"), F.col("local_root").alias("b"))
-        # Edges that share a node go to neighbouring places, so that the next pass merges more.
-        edges = ties.distinct().repartitionByRange("a", "b")
+        edges = merged.where(is_tie).select(F.col("root").alias("a"), F.col("local_root").alias("b")).distinct()
 
     roots = levels.pop()
     while levels:
