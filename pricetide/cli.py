@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
@@ -24,6 +25,8 @@ JOBS = {
     "drop-alerts": end_to_end.responses_to_drop_alerts,
     "buy-signals": end_to_end.responses_to_buy_signals,
     "anomalies": end_to_end.responses_to_anomalies,
+    "two-hourly-models": end_to_end.responses_to_two_hourly_models,
+    "minute-history": end_to_end.responses_to_minute_history,
 }
 
 
@@ -31,8 +34,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one subcommand and return its exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in queries.by_name().items():
-            print(f"{name:30} {query.__doc__.splitlines()[0]}")
+        sys.stdout.write("".join(f"{name:30} {query.__doc__}\n" for name, query in queries.by_name().items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricetide").setLevel(logging.INFO)
@@ -97,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="take landed responses through to their final tables")
     job.add_argument("name", choices=JOBS)
     job.add_argument("--responses", help="Parquet responses; by default those that `poll` landed in the store")
-    job.add_argument("--history", help="Parquet files with earlier rows of the job's history table")
+    job.add_argument("--history", help="Parquet files with earlier rows of the job's history; first run only")
     job.set_defaults(run=_job)
 
     deliver = commands.add_parser("deliver", help="send the queued alerts; the status is 1 if some remain")

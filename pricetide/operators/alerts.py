@@ -46,14 +46,19 @@ def buy_signal_digest(
     signals: DataFrame, max_items: int = DIGEST_SIZE, template: str = messages.BUY_SIGNAL_TEMPLATE
 ) -> DataFrame:
     """All signal rows in product order, gathered into numbered messages of at most `max_items` entries."""
-    if max_items < 1:
-        raise ValueError("a digest needs room for at least one entry")
     entries = (
         number_rows(signals, "entry_no", ["product_id", *DESCRIPTION])
         .withColumns(drop_metrics("max_drop", F.col("max_price"), F.col("last_price")))
         .withColumn("max_drop", -F.col("max_drop"))
         .withColumn("entry", messages.buy_signal_message(template))
     )
+    return alert_digest(entries, max_items)
+
+
+def alert_digest(entries: DataFrame, max_items: int = DIGEST_SIZE) -> DataFrame:
+    """Join `(entry_no, product_id, entry)` rows into messages of at most `max_items`, a blank line apart."""
+    if max_items < 1:
+        raise ValueError("a digest needs room for at least one entry")
     in_order = F.sort_array(F.collect_list(F.struct("entry_no", "entry")))
     return entries.groupBy((quotient(F.col("entry_no") - 1, F.lit(max_items)) + 1).alias("digest_no")).agg(
         F.count("*").cast("int").alias("n_entries"),

@@ -27,23 +27,30 @@ def changed_price_history(warehouse: DataFrame) -> DataFrame:
     return warehouse.join(lookup(changed_products(warehouse)), "productid", "left_semi").select(*warehouse.columns)
 
 
+def first_last_observation() -> list[Column]:
+    """Aggregates: the `first` price with its time, and the `last` with its time and description."""
+    return [
+        F.min(F.struct(*SERIES_ORDER, "lprice")).alias("first"),
+        F.max(F.struct(*SERIES_ORDER, "lprice", "title", "link", "keyword", "keyword_type")).alias("last"),
+    ]
+
+
+def extreme_price_times() -> list[Column]:
+    """Aggregates: the `lowest` and the `highest` price, each with the latest time at which it was seen."""
+    return [
+        F.max(F.struct((-F.col("lprice")).alias("cheapness"), "dt", "lprice")).alias("lowest"),
+        F.max(F.struct("lprice", "dt")).alias("highest"),
+    ]
+
+
 def lifetime_prices(warehouse: DataFrame) -> DataFrame:
-    """Per product: its first and last row, its extremes with the latest time of each, and its price sum.
+    """Per product, changed in price or not: everything that its mart row is made from.
 
     This is a single aggregation that does not depend on row order, so it also runs on a stream.
     """
-    return (
-        having(warehouse, "productid", "lprice")
-        .groupBy("productid")
-        .agg(
-            F.min(F.struct(*SERIES_ORDER, "lprice")).alias("first"),
-            F.max(F.struct(*SERIES_ORDER, "lprice", "title", "link", "keyword", "keyword_type")).alias("last"),
-            F.max(F.struct(F.bitwise_not("lprice").alias("cheapness"), "dt", "lprice")).alias("lowest"),
-            F.max(F.struct("lprice", "dt")).alias("highest"),
-            exact_sum(F.col("lprice")).alias("price_sum"),
-            F.count("*").alias("n_rows"),
-        )
-    )
+    totals = [exact_sum(F.col("lprice")).alias("price_sum"), F.count("*").alias("n_rows")]
+    products = having(warehouse, "productid", "lprice").groupBy("productid")
+    return products.agg(*first_last_observation(), *extreme_price_times(), *totals)
 
 
 def mart_rows(lifetimes: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:

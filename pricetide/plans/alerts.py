@@ -57,7 +57,8 @@ def queue(store: Store, kind: AlertKind, run_at: datetime) -> DataFrame:
         (F.col(kind.key) if kind.key_is_rank else F.lit(None)).alias("rank"),
         chat_payload(F.col("message")).alias("payload"),
     )
-    store.ensure_table(layouts.OUTBOX).append(messages, run_label(kind.rule, run_at))
+    queued = store.ensure_table(layouts.OUTBOX).append(messages, run_label(kind.rule, run_at))
+    log.info("outbox: %d %s messages for the run of %s", queued.n_rows, kind.rule, run_at)
     return alerts
 
 
@@ -83,6 +84,8 @@ def deliver(store: Store, transport: ChatTransport, connections: int = 8, wave_s
         wave = pending.where(F.col("turn").between(sent + 1, sent + wave_size))
         n_refused += having(deliveries.append(alert_sink(wave, transport, connections)).rows, "error").count()
     log.info("delivered %d of %d messages", n_pending - n_refused, n_pending)
+    if n_refused:
+        log.warning("%d messages were refused; the errors are in %s", n_refused, deliveries.path)
     return n_refused
 
 

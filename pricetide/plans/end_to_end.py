@@ -1,4 +1,4 @@
-"""The three scheduled jobs, from landed responses to their final tables.
+"""The scheduled jobs, from landed responses to their final tables.
 
 Stages run in order, and a failure stops the job. Every stage gives the same table when it is run
 again, so after a stop the job is simply started again with the same run time.
@@ -17,9 +17,9 @@ from pricetide import schemas
 from pricetide.functions.times import time_literal
 from pricetide.plans import layouts
 from pricetide.plans.alerts import DIGESTS, DISCOUNTS, PRICE_DROPS, queue, queue_all
-from pricetide.plans.ingest import SEOUL_HOURLY, UTC_HOURLY, ingest
+from pricetide.plans.ingest import BY_MINUTE, BY_RESPONSE_TIME, SEOUL_HOURLY, UTC_HOURLY, ingest
 from pricetide.plans.mart import publish_mart
-from pricetide.plans.models import KeywordModels
+from pricetide.plans.models import KeywordModels, load_and_summarise
 from pricetide.plans.signals import publish_signals
 from pricetide.plans.warehouse import append_runs, load_staging, offers_of
 from pricetide.sources.files import scan_table
@@ -33,7 +33,7 @@ class Locations:
     """Where a job reads and writes.
 
     Without `responses`, the job reads what polling has landed in the store for the same run time.
-    `history` names Parquet files with earlier rows of the job's history; they are read in place.
+    `history` names Parquet files with earlier rows of the job's history; only the first run needs it.
     """
 
     store: str
@@ -70,12 +70,23 @@ def responses_to_anomalies(spark: SparkSession, locations: Locations, run_at: da
     return models.anomalies.read()
 
 
+def responses_to_two_hourly_models(spark: SparkSession, locations: Locations, run_at: datetime) -> DataFrame:
+    """Observations by the search service's clock, then their summaries. Returns the two-hourly anomaly table."""
+    return load_and_summarise(*_open(spark, locations, BY_RESPONSE_TIME.table, run_at))
+
+
+def responses_to_minute_history(spark: SparkSession, locations: Locations, run_at: datetime) -> DataFrame:
+    """Observations by the minute in which their run began, for polls that come more than hourly. Returns them."""
+    store, responses, watch_lists = _open(spark, locations, BY_MINUTE.table, run_at)
+    ingest(store, responses, watch_lists, BY_MINUTE)
+    return store.ensure_table(BY_MINUTE.table).read()
+
+
 def _open(
     spark: SparkSession, locations: Locations, history: Layout, run_at: datetime
 ) -> tuple[Store, DataFrame, DataFrame]:
     log.info("run of %s into %s", run_at, locations.store)
-    seeds = {history.name: scan_table(spark, locations.history, history.schema)} if locations.history else {}
-    store = Store(spark, locations.store, **seeds)
+    store = Store(spark, locations.store, **{history.name: locations.history})
     if locations.responses:
         responses = scan_table(spark, locations.responses, schemas.SEARCH_RESPONSE)
     else:

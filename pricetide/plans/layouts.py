@@ -73,7 +73,7 @@ MART_CHANGES = _by_day(
 )
 
 # The observations and what is built on them. Collectors whose clocks differ never share a table.
-OBSERVATIONS = _by_day("observations", columns(schemas.OBSERVATION, response_id=LONG), ("id",))
+OBSERVATIONS = _by_day("observations", columns(schemas.OBSERVATION, response_id=LONG, run_id=LONG), ("id",))
 SEOUL_OBSERVATIONS = replace(OBSERVATIONS, name="seoul_observations")
 MINUTE_OBSERVATIONS = replace(OBSERVATIONS, name="minute_observations")
 SERVICE_OBSERVATIONS = replace(OBSERVATIONS, name="service_observations")

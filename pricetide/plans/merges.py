@@ -10,7 +10,7 @@ from pricetide.plans.reports import LoadReport, report_load
 from pricetide.scaling.background import alongside
 from pricetide.scaling.joins import join_side, pin_sized
 from pricetide.sources.tables import Store, Table
-from pricetide.sources.writes import insert_ignore, replace_rows
+from pricetide.sources.writes import insert_ignore, replace_older
 
 
 def replace_by_key(store: Store, batches: DataFrame) -> LoadReport:
@@ -31,9 +31,10 @@ def add_unseen(store: Store, batches: DataFrame) -> LoadReport:
 def replace_unless_refused(target: Table, batches: DataFrame, refused: Table, refusals: DataFrame) -> int:
     """Record the refusals, and apply all other batches in one write. Returns the number of rows written.
 
-    The key of the table `refused` names the column that tells the batches apart.
+    The key of the table `refused` names the column that tells the batches apart. Stored rows keep it
+    too, so a batch that comes late never undoes a newer one.
     """
     (batch,) = refused.layout.key
     refusals, n_bytes = pin_sized(refusals)
     with alongside(target.spark, lambda: insert_ignore(refused, refusals)):
-        return replace_rows(target, surviving_rows(batches, join_side(refusals, n_bytes), batch))
+        return replace_older(target, surviving_rows(batches, join_side(refusals, n_bytes), batch), version=batch)

@@ -35,6 +35,6 @@ def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def new_store(spark: SparkSession, **seeds: DataFrame) -> Store:
+def new_store(spark: SparkSession, **seeds: str) -> Store:
     """An unused store in the session's shared folder. The named tables start from their seeds."""
     return Store(spark, new_folder(spark, "store"), **seeds)

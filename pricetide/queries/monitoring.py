@@ -124,7 +124,7 @@ def keyword_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomalies_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The anomaly rows that the waiting batches add, remove or change."""
-    store = new_store(spark, merged_observations=read_input(spark, folder, "price_observations"))
+    store = new_store(spark, merged_observations=input_path(folder, "price_observations"))
     models.KeywordModels(store).update(store.ensure_table(layouts.MERGED_OBSERVATIONS))
     return models.apply_corrections(store, read_input(spark, folder, "observation_batches"))
 

@@ -12,28 +12,28 @@ from pricetide.operators import batches, normalize
 from pricetide.plans import layouts, merges, warehouse
 from pricetide.queries import DEFAULT_RUN_AT, new_store
 from pricetide.scaling.checkpoints import new_folder
-from pricetide.sources.files import read_input, read_json_records, write_json_records
+from pricetide.sources.files import input_path, read_input, read_json_records, write_json_records
 
 DEFAULT_LOADED_AT = DEFAULT_RUN_AT + 5 * MINUTE
 
 
 def warehouse_load(spark: SparkSession, folder: str, loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
     """The whole warehouse after the staged offers have been appended under the next serial ids."""
-    store = new_store(spark, warehouse=read_input(spark, folder, "offer_history"))
+    store = new_store(spark, warehouse=input_path(folder, "offer_history"))
     warehouse.load_warehouse(store, read_input(spark, folder, "staged_offers"), loaded_at)
     return store.ensure_table(layouts.WAREHOUSE).read().select(*schemas.WAREHOUSE_OFFER.names)
 
 
 def replace_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The observations after the waiting batches have replaced rows by id, with the batch that wrote each."""
-    store = new_store(spark, merged_observations=read_input(spark, folder, "price_observations"))
+    store = new_store(spark, merged_observations=input_path(folder, "price_observations"))
     merges.replace_by_key(store, read_input(spark, folder, "observation_batches"))
     return store.ensure_table(layouts.MERGED_OBSERVATIONS).read()
 
 
 def insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
     """The observations after the waiting batches have added their unseen ids, with the batch that added each."""
-    store = new_store(spark, merged_observations=read_input(spark, folder, "price_observations"))
+    store = new_store(spark, merged_observations=input_path(folder, "price_observations"))
     merges.add_unseen(store, read_input(spark, folder, "observation_batches"))
     return store.ensure_table(layouts.MERGED_OBSERVATIONS).read()
 

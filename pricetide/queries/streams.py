@@ -8,8 +8,7 @@ from pricetide import schemas
 from pricetide.plans import layouts
 from pricetide.plans.models import HOURLY, KeywordModels
 from pricetide.queries import new_store
-from pricetide.sources.files import read_input, stream_input
-from pricetide.sources.tables import Store
+from pricetide.sources.files import input_path, read_input, stream_input
 from pricetide.streaming import loads, products, windows
 
 
@@ -17,21 +16,21 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """One observation per product and hour, from the newest response that had it."""
     store, watch_lists = new_store(spark), read_input(spark, folder, "watch_lists")
     loads.stream_ingest(store, stream_input(spark, folder, "search_responses"), watch_lists).awaitTermination()
-    return store.ensure_table(layouts.OBSERVATIONS).read()
+    return store.ensure_table(layouts.OBSERVATIONS).read().drop("run_id")
 
 
 def stream_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
     """The arriving rows that were added to the observations because their id was unseen."""
-    store = new_store(spark, arrived_observations=read_input(spark, folder, "price_observations"))
+    store = new_store(spark, arrived_observations=input_path(folder, "price_observations"))
     loads.stream_insert_ignore(store, stream_input(spark, folder, "observation_batches")).awaitTermination()
-    return _without_seeds(store).ensure_table(loads.ARRIVED_OBSERVATIONS).read()
+    return store.ensure_table(loads.ARRIVED_OBSERVATIONS).read(with_seed=False)
 
 
 def stream_warehouse_append(spark: SparkSession, folder: str) -> DataFrame:
     """The staged offers as they were appended to the warehouse, with their ids and load times."""
-    store = new_store(spark, warehouse=read_input(spark, folder, "offer_history"))
+    store = new_store(spark, warehouse=input_path(folder, "offer_history"))
     loads.stream_warehouse_append(store, stream_input(spark, folder, "staged_offers")).awaitTermination()
-    return _without_seeds(store).ensure_table(layouts.WAREHOUSE).read().select(*schemas.WAREHOUSE_OFFER.names)
+    return store.ensure_table(layouts.WAREHOUSE).read(with_seed=False).select(*schemas.WAREHOUSE_OFFER.names)
 
 
 def stream_closed_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +81,3 @@ def stream_listing_sessions(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark)
     products.stream_listing_sessions(store, stream_input(spark, folder, "price_observations")).awaitTermination()
     return store.ensure_table(products.SESSIONS).read()
-
-
-def _without_seeds(store: Store) -> Store:
-    return Store(store.spark, store.root)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import time
+from collections.abc import Callable
 from typing import Any
 from uuid import uuid4
 
@@ -10,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FIGURES_TIMEOUT = 10.0
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under `spark.checkpoint.dir`.
@@ -38,6 +42,18 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def pin_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
     """`pin` the rows, and return them followed by table-wide aggregates taken in the same pass."""
+    return save_with(pin, rows, *aggregates)
+
+
+def save_with(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: Column
+) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Like `pin_with`, for any function that stores rows and returns them as stored."""
     observation = Observation()
-    pinned = pin(rows.observe(observation, *(value.alias(f"figure{n}") for n, value in enumerate(aggregates))))
-    return pinned, *observation.get.values()
+    stored = save(rows.observe(observation, *(value.alias(f"figure{n}") for n, value in enumerate(aggregates))))
+    # The figures come through Spark's event queue, which drops events under load. Never wait for good.
+    deadline = time.monotonic() + _FIGURES_TIMEOUT
+    while time.monotonic() < deadline:
+        if observation._jo.getRowOrEmpty().isDefined():
+            return stored, *observation.get.values()
+    return stored, *stored.agg(*aggregates).collect()[0]

@@ -42,8 +42,9 @@ def _roots(edges: DataFrame, chunk_edges: int) -> DataFrame:
     kind = edges.schema["a"].dataType
     levels = []
     for level in count():
-        # Edges that share a node go to the same task where they fit, so that more of them merge.
-        gathered = edges.hint("rebalance", "a")
+        # Edges that share a node go to the same task where they fit, so that more of them merge. The order
+        # makes a task that is run again cut the same chunks.
+        gathered = edges.hint("rebalance", "a").sortWithinPartitions("a", "b")
         ranked = gathered.select("a", "b", F.xxhash64(F.lit(level), "a"), F.xxhash64(F.lit(level), "b"))
         merged = ranked.mapInArrow(partial(_contract, chunk_edges=chunk_edges), columns(node=kind, local_root=kind))
         # A node has one row for each chunk that saw it. The first row speaks for the node.

@@ -53,6 +53,10 @@ class Total:
     value: Column
     span: Span = Span.UP_TO_HERE
 
+    def __post_init__(self) -> None:
+        if self.aggregate not in (F.sum, F.min, F.max):
+            raise ValueError("only sums and extremes can be combined across pieces")
+
     def combine(self, one: Column, other: Column) -> Column:
         """The total over two sets of rows, from the total of each. Either may be null."""
         if self.aggregate is F.sum:

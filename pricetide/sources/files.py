@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,38 @@ _JSON_OPTIONS = {
 }
 
 
+class FileSystem:
+    """The few direct operations that tables need, on whichever Hadoop file system holds `location`."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, from the root."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def matches(self, pattern: str) -> list[str]:
+        """The absolute paths that a glob pattern matches."""
+        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ()]
+
+    def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path(path))
+
+    def read_text(self, path: str) -> str | None:
+        """The content of a small file; None if there is no such file."""
+        if not self._system.exists(self._path(path)):
+            return None
+        with closing(self._system.open(self._path(path))) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small new file."""
+        with closing(self._system.create(self._path(path), False)) as file:
+            file.write(text.encode())
+
+
 def scan_table(spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read a file or a folder of files."""
     return spark.read.schema(schema).format(file_format).load(location)

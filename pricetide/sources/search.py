@@ -16,7 +16,7 @@ from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.scaling.joins import lookup
@@ -32,6 +32,8 @@ SEARCH_OPTIONS = {"display": "100", "sort": "sim", "exclude": "used:cbshop:renta
 Service = Callable[[DataFrame], DataFrame]
 SearchTransport = Callable[[Mapping[str, str]], tuple[int, str]]
 
+_TRY = ("run_id", "keyword", "attempt")
+
 # A live response id is `<run><keyword position, 6 digits><attempt, 2 digits>`.
 _MAX_KEYWORDS = 10**6
 _MAX_ATTEMPTS = 10**2
@@ -103,13 +105,10 @@ class RecordedService:
     """Replays landed responses, to try a retry policy or a job without the network."""
 
     def __init__(self, responses: DataFrame):
-        recorded = responses.select(self._try().alias("_try"), "response_id", "status", "fetched_at", "body")
-        self._answers = lookup(first_per_key(recorded, ["_try"], ["response_id"]))
+        recorded = responses.select(*_TRY, "response_id", "status", "fetched_at", "body")
+        answers = first_per_key(recorded, _TRY, ["response_id"])
+        self._answers = lookup(answers.withColumnsRenamed({name: f"_{name}" for name in _TRY}))
 
     def __call__(self, tries: DataFrame) -> DataFrame:
-        return tries.join(self._answers, self._try() == F.col("_try"), "left").drop("_try")
-
-    @staticmethod
-    def _try() -> Column:
-        # Inside a struct, a null keyword equals a null keyword.
-        return F.struct("run_id", "keyword", "attempt")
+        same_try = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in _TRY]
+        return tries.join(self._answers, same_try, "left").drop(*(f"_{name}" for name in _TRY))

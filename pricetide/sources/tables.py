@@ -15,20 +15,23 @@ from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetide.sources.files import no_rows
+from pricetide.scaling.checkpoints import save_with
+from pricetide.sources.files import FileSystem, no_rows, scan_table
 
 # Some days of a table. None stands for all of them.
 Days = Collection[date] | None
 
 _APPEND, _REPLACE, _REPLACE_DAYS = "append", "replace", "days"
 _DAY_FOLDER = "date"
+_SEED_FILE = "_SEED"
 _LOAD_ID = re.compile(r"[A-Za-z0-9_-]+")
 
 
@@ -63,23 +66,30 @@ class _Write(NamedTuple):
 
 
 class Table:
-    """A table at `path`.
+    """A table at `path`."""
 
-    `seed` gives it starting rows that live elsewhere, such as an imported history. They are neither
-    copied nor changed, and must be passed whenever the table is opened. Columns they lack are null.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, seed: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.path = path
         self.layout = layout
-        self._seed = seed
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path_of(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = FileSystem(spark, path)
+        self._seed = self._files.read_text(f"{path}/{_SEED_FILE}")
+
+    def create(self, seed: str | None = None) -> Table:
+        """Make the table if it is absent.
 
-    def create(self) -> Table:
-        """Make the table's folder if it is absent."""
-        self._files.mkdirs(self._path_of(self.path))
+        `seed` names Parquet files with its starting rows, such as a large existing history. The table
+        remembers the place and reads them there; it never copies or changes them. Columns they lack are null.
+        """
+        self._files.make_folder(self.path)
+        seed = seed and FileSystem(self.spark, seed).absolute(seed)
+        if seed and seed != self._seed:
+            if not self.is_new:
+                raise ValueError(f"{self.path} has rows already and cannot start from {seed}")
+            # Fails on a wrong place before that is remembered.
+            scan_table(self.spark, seed, self.layout.schema)
+            self._files.write_text(f"{self.path}/{_SEED_FILE}", seed)
+            self._seed = seed
         return self
 
     @property
@@ -115,11 +125,11 @@ class Table:
         time = F.col(self.layout.dated_by)
         return rows.where((time >= min(days)) & (time < max(days) + timedelta(days=1)) & self.day.isin(list(days)))
 
-    def read(self, days: Days = None) -> DataFrame:
+    def read(self, days: Days = None, with_seed: bool = True) -> DataFrame:
         """The rows as they are now; later writes do not show. With `days`, no other day is opened."""
         folders, seed = self._current()
         rows = self._scan([folder for day, group in folders.items() if days is None or day in days for folder in group])
-        return rows if seed is None else rows.union(self.on_days(seed, days).to(self.layout.schema))
+        return rows.union(self.on_days(seed, days)) if with_seed and seed is not None else rows
 
     def latest_rows(self) -> DataFrame:
         """The rows of the last append, if that has rows and is the last write. Otherwise all rows."""
@@ -177,14 +187,16 @@ class Table:
         folder = f"{self.path}/{number:08d}.{kind}.{load_id or ''}.{uuid4().hex[:8]}"
         for day in days:
             # The folder marks the day as replaced even if no row is left for it.
-            self._files.mkdirs(self._path_of(f"{folder}/{_DAY_FOLDER}={day.isoformat()}"))
-        counted = Observation()
-        rows = self._distribute(rows.to(self.layout.schema), kind).observe(counted, F.count("*").alias("n_rows"))
+            self._files.make_folder(f"{folder}/{_DAY_FOLDER}={day.isoformat()}")
+        distributed = self._distribute(rows.to(self.layout.schema), kind)
+        return Stored(*save_with(partial(self._save, folder), distributed, F.count("*")))
+
+    def _save(self, folder: str, rows: DataFrame) -> DataFrame:
         if self.layout.sorted_by:
             rows = rows.sortWithinPartitions(*self._day_column, *self.layout.sorted_by)
         writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=self._day_column)
-        return Stored(self._scan([folder]), counted.get["n_rows"])
+        return self._scan([folder])
 
     @property
     def _day_column(self) -> list[str]:
@@ -205,7 +217,7 @@ class Table:
 
     def _writes(self) -> list[_Write]:
         writes = []
-        for marker in self._matches(f"{self.path}/*.*.*.*/_SUCCESS"):
+        for marker in self._files.matches(f"{self.path}/*.*.*.*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
             number, kind, load_id, _ = folder.rpartition("/")[2].split(".")
             writes.append(_Write(int(number), kind, load_id, folder))
@@ -216,7 +228,7 @@ class Table:
         if self.layout.dated_by is None:
             return {write: {None: write.folder} for write in self._writes()}
         writes, parts = self._writes(), defaultdict(dict)
-        for folder in self._matches(f"{self.path}/*/{_DAY_FOLDER}=*"):
+        for folder in self._files.matches(f"{self.path}/*/{_DAY_FOLDER}=*"):
             parent, _, day = folder.rpartition(f"/{_DAY_FOLDER}=")
             parts[parent][date.fromisoformat(day)] = folder
         return {write: parts[write.folder] for write in writes}
@@ -232,12 +244,10 @@ class Table:
                 return folders, None
             if write.kind == _REPLACE_DAYS:
                 replaced |= parts.keys()
-        if self._seed is None or not replaced:
-            return folders, self._seed
-        return folders, self._seed.where(~self.day.isin(list(replaced)))
-
-    def _matches(self, pattern: str) -> list[str]:
-        return [status.getPath().toString() for status in self._files.globStatus(self._path_of(pattern)) or ()]
+        if self._seed is None:
+            return folders, None
+        seed = scan_table(self.spark, self._seed, self.layout.schema)
+        return folders, seed.where(~self.day.isin(list(replaced))) if replaced else seed
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -246,13 +256,13 @@ class Table:
 
 
 class Store:
-    """A folder that holds one table per layout."""
+    """A folder that holds one table per layout. `seeds` name, by table, where its starting rows are."""
 
-    def __init__(self, spark: SparkSession, root: str, **seeds: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, **seeds: str | None):
         self.spark = spark
         self.root = root
         self._seeds = seeds
 
     def ensure_table(self, layout: Layout) -> Table:
-        """Open the layout's table, creating it if absent. It starts from the seed of the same name."""
-        return Table(self.spark, f"{self.root}/{layout.name}", layout, self._seeds.get(layout.name)).create()
+        """Open the layout's table, creating it if absent."""
+        return Table(self.spark, f"{self.root}/{layout.name}", layout).create(self._seeds.get(layout.name))

@@ -59,17 +59,18 @@ def stream_buy_signals(
     The window ends at the latest row of all products, so this is no per-product state. Each batch
     advances a stored `Frontier` instead; the log of all prices is read only if that falls short.
     """
-    tables = map(store.ensure_table, (PRICE_POINTS, DESCRIPTIONS, PRICE_FRONTIER, layouts.SIGNALS))
-    log, descriptions, stored_frontier, target = tables
+    all_points, stored_frontier = store.ensure_table(PRICE_POINTS), store.ensure_table(PRICE_FRONTIER)
+    descriptions, target = store.ensure_table(DESCRIPTIONS), store.ensure_table(layouts.SIGNALS)
 
     def evaluate(batch: DataFrame, load_id: str) -> None:
         if stored_frontier.holds(load_id):
             return
-        points = log.append(signals.price_points(batch), load_id).rows
+        points = all_points.append(signals.price_points(batch), load_id).rows
         descriptions.append(signals.distinct_product_info(batch).subtract(descriptions.read()), load_id)
         frontier = signals.Frontier.of(stored_frontier.read().unionByName(points), rule.period)
-        stats = signals.recent_price_stats(signals.trailing_window(log.read(), rule.period, frontier), rule.n_points)
-        full_refresh(target, signals.attach_product_info(stats.where(rule.holds()), descriptions.read()), load_id)
+        recent = signals.trailing_window(all_points.read(), rule.period, frontier)
+        worth_buying = signals.recent_price_stats(recent, rule.n_points).where(rule.holds())
+        full_refresh(target, signals.attach_product_info(worth_buying, descriptions.read()), load_id)
         full_refresh(stored_frontier, frontier.points, load_id)
 
     return start(store, "buy_signals", observations.select(*_PRICE_POINT.names, *signals.DESCRIPTION), evaluate, every)
@@ -128,9 +129,15 @@ def stream_listing_sessions(
 
     price = F.when(F.col("lprice") > 0, F.col("lprice"))
     sightings = having(observations, "keyword", "product_id").select(
-        "keyword", "product_id", "dt", "dt", F.lit(1), price, price
+        "keyword",
+        "product_id",
+        F.col("dt").alias("first_seen"),
+        F.col("dt").alias("last_seen"),
+        F.lit(1).alias("n_rows"),
+        price.alias("min_price"),
+        price.alias("max_price"),
     )
-    return start(store, "listing_sessions", sightings.toDF(*SESSIONS.schema.names), extend, every)
+    return start(store, "listing_sessions", sightings, extend, every)
 
 
 def merge_sessions(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:

@@ -26,9 +26,8 @@ def test_two_polls_lead_to_a_drop_alert(spark, store, tmp_path, monkeypatch):
         body = json.dumps({"items": [item("42", price)]})
         monkeypatch.setattr(cli, "HttpSearch", lambda url, headers, body=body: lambda parameters: (200, body))
         common = ["--store", store.root, "--watch-lists", input_path(folder, "watch_lists"), "--run-at", run_at]
-        assert cli.main(
-            ["poll", "--url", "https://search.example", "--setting", "map_json", "--pause", "0", *common], spark
-        ) == 0
+        service = ["--url", "https://search.example", "--setting", "map_json", "--pause", "0"]
+        assert cli.main(["poll", *service, *common], spark) == 0
         assert cli.main(["job", "drop-alerts", *common], spark) == 0
     assert rows_of(store.ensure_table(layouts.WAREHOUSE).read(), "id", "keyword_type", "lprice") == [
         (1, "겨울", 1000), (2, "겨울", 700)

@@ -68,11 +68,8 @@ def test_frequent_tokens(spark, configure):
     true = Counter(
         token for title in titles for token in set(re.findall(r"\w\w+", re.sub("<.+?>", "", title or "").lower()))
     )
-    found = dict(
-        sketches.approx_frequent_title_tokens(
-            frame(spark, schemas.OBSERVATION, ({"title": t} for t in titles))
-        ).collect()
-    )
+    observations = frame(spark, schemas.OBSERVATION, ({"title": title} for title in titles))
+    found = dict(sketches.approx_frequent_title_tokens(observations).collect())
     assert {token for token, n in true.items() if n >= 0.01 * len(titles)} <= set(found)
     for token, estimate in found.items():
         assert true[token] >= 0.009 * len(titles)

@@ -31,7 +31,7 @@ def test_overlapping_loads_equal_one_load(spark, store, rough_folder, profile, s
     responses, watch_lists = (read_input(spark, rough_folder, name) for name in ("search_responses", "watch_lists"))
     ingest.ingest(store, responses.where("run_id <= 30"), watch_lists, profile)
     report = ingest.ingest(store, responses, watch_lists, profile)
-    stored = store.ensure_table(profile.table).read().drop("response_id")
+    stored = store.ensure_table(profile.table).read().drop("response_id", "run_id")
     assert assert_matches_sql(stored, rough_folder, sql) == report.total_rows
     for layout in (layouts.QUARANTINE, layouts.REFUSED_RUNS):
         assert set(Counter(rows_of(store.ensure_table(layout).read())).values()) <= {1}
@@ -71,10 +71,10 @@ def test_archiving_a_day_again_leaves_the_others(spark, store):
     assert rows_of(store.ensure_table(layouts.ARCHIVE).read()) == rows_of(history)
 
 
-def test_merging_batches_again_changes_nothing(spark, store, rough_folder):
-    store = Store(spark, store.root, merged_observations=read_input(spark, rough_folder, "price_observations"))
-    for _ in range(2):
-        merges.replace_by_key(store, read_input(spark, rough_folder, "observation_batches"))
+def test_batches_may_come_late_and_twice(spark, store, rough_folder):
+    store = Store(spark, store.root, merged_observations=input_path(rough_folder, "price_observations"))
+    for arrived in ("batch_id > 25", "batch_id < 35"):
+        merges.replace_by_key(store, read_input(spark, rough_folder, "observation_batches").where(arrived))
     assert_matches_sql(store.ensure_table(layouts.MERGED_OBSERVATIONS).read(), rough_folder, storage_sql.REPLACE_BY_KEY)
     offered = Counter(rows_of(read_input(spark, rough_folder, "observation_batches"), "batch_id", "id"))
     refused = store.ensure_table(layouts.REFUSED_BATCHES).read()
@@ -161,8 +161,7 @@ def test_delivery_sends_only_what_is_not_recorded_as_delivered(spark, store, tmp
     history = offers("a", [10, 1], 1, title="kettle") + offers("b", [10, 1], 3, title="heater")
     mart.publish_mart(store, frame(spark, schemas.WAREHOUSE_OFFER, history))
     alerts.queue(store, alerts.PRICE_DROPS, START)
-    assert [
-        alerts.deliver(store, transport_refusing(word), 2, wave_size=1) for word in ("heater", "kettle", "nothing")
-    ] == [1, 0, 0]
+    for word, n_refused in (("heater", 1), ("kettle", 0), ("nothing", 0)):
+        assert alerts.deliver(store, transport_refusing(word), connections=2, wave_size=1) == n_refused
     first_lines = [json.loads(line)["text"].splitlines()[0] for line in chat.read_text().splitlines()]
     assert first_lines == ["Price drop: kettle", "Price drop: heater"]

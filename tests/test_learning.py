@@ -16,8 +16,9 @@ from pricetide.learning.drop_chance import learn_drop_chance
 from pricetide.learning.fair_price import learn_fair_price
 from pricetide.learning.holdout import is_held_out
 from pricetide.learning.price_bands import learn_keyword_price_bands
+from pricetide.queries import learned
 from pricetide.sources.files import read_input
-from tests.support import frame, observed, rows_of
+from tests.support import frame, observed, rows_of, started_early
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,25 @@ def altered(rows, where, column: str, value):
     return rows.withColumn(column, F.when(where, value).otherwise(F.col(column))).repartition(5, "id")
 
 
+SOUND_ROW = {
+    "learn_category_from_title": "predicted IN ('가', '나')",
+    "learn_fair_price": "fair_price BETWEEN 1 AND 1e10",
+    "learn_drop_chance": "drop_chance BETWEEN 0 AND 1",
+    "learn_keyword_price_bands": "0 < low AND low <= expected AND expected <= high AND high < 1e30",
+    "price_behaviour_segments": "segment BETWEEN 0 AND 4",
+}
+
+
+@pytest.fixture(scope="module")
+def learned_from_rough_input(request, spark, rough_folder):
+    yield from started_early(request, lambda name: getattr(learned, name)(spark, rough_folder))
+
+
+@pytest.mark.parametrize("name", SOUND_ROW)
+def test_rough_input_gives_sound_predictions(learned_from_rough_input, name):
+    assert set(rows_of(learned_from_rough_input[name].result().selectExpr(SOUND_ROW[name]))) == {(True,)}
+
+
 def test_categories(store, observations):
     predictions = rows_of(learn_category_from_title(store, observations))
     assert np.mean([own == predicted for _, role, own, predicted in predictions if role == "held_out"]) >= 0.85
@@ -113,6 +133,11 @@ def test_the_same_jump_is_flagged_only_for_a_calm_keyword(spark):
     assert bands.count() == 48
 
 
+def test_price_behaviour(spark):
+    rows = observed(1, [80, 100, 100, 0, None, *[50] * 9]) + observed(2, [100] * 11 + [0])
+    assert rows_of(segments.price_behaviour(frame(spark, schemas.OBSERVATION, rows))) == [(1, 2 / 11, 0.5, -0.3)]
+
+
 def test_segments(store, observations):
     rows = rows_of(segments.price_behaviour_segments(store, observations))
     points, labels = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])
@@ -130,6 +155,5 @@ def test_segments(store, observations):
 def test_there_are_as_many_segments_as_distinct_points_allow(spark, store, last_prices):
     rows = [row for n, last in enumerate(last_prices * 3) for row in observed(n, [100] * 11 + [last])]
     segmented = segments.price_behaviour_segments(store, frame(spark, schemas.OBSERVATION, rows))
-    assert [
-        segment for segment, _ in sorted(set(rows_of(segmented, "segment", "drift")))
-    ] == list(range(len(last_prices)))
+    segment_of_each_point = sorted(segment for segment, _ in set(rows_of(segmented, "segment", "drift")))
+    assert segment_of_each_point == list(range(len(last_prices)))

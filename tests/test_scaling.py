@@ -164,6 +164,11 @@ def test_pinned_rows_lie_in_the_shared_folder(spark):
     assert pinned._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get().startswith(shared_folder(spark))
 
 
+def test_figures_that_spark_never_reports_are_computed_again(spark, monkeypatch):
+    monkeypatch.setattr("pricetide.scaling.checkpoints._FIGURES_TIMEOUT", 0)
+    assert pin_with(spark.range(5), F.count("*"), F.max("id"))[1:] == (5, 4)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -79,7 +79,7 @@ def run_in_instalments(spark, folder: str, work: Path, case: Case) -> Store:
     rows = rows.sort_by(case.ordered_by) if case.ordered_by else rows.take(
         Random(5).sample(range(len(rows)), len(rows))
     )
-    seeds = {case.result.name: read_input(spark, folder, case.seed)} if case.seed else {}
+    seeds = {case.result.name: input_path(folder, case.seed)} if case.seed else {}
     static = [read_input(spark, folder, "watch_lists")] if case.start is loads.stream_ingest else []
     landing, size = work / "landing", len(rows) // 3 + 1
     landing.mkdir()
@@ -104,7 +104,8 @@ def run_in_instalments(spark, folder: str, work: Path, case: Case) -> Store:
 
 
 def result_of(store: Store, case: Case) -> DataFrame:
-    return (store.ensure_table(case.result) if case.result else KeywordModels(store, HOURLY).anomalies).read()
+    table = store.ensure_table(case.result) if case.result else KeywordModels(store, HOURLY).anomalies
+    return table.read(with_seed=False).drop("run_id")
 
 
 @pytest.fixture(scope="module")
@@ -131,9 +132,8 @@ def test_appended_rows_come_once_with_rising_ids(spark, stores, rough_folder, na
 def test_every_late_row_is_set_aside_once(stores, name):
     store = stores[name].result()
     late_ids = rows_of(store.ensure_table(windows.LATE_OFFERS).read(), "id")
-    assert len(set(late_ids)) == len(late_ids) == sum(
-        n for (n,) in rows_of(result_of(store, CASES[name]), "n_late")
-    ) > 0
+    n_late = sum(n for (n,) in rows_of(result_of(store, CASES[name]), "n_late"))
+    assert len(set(late_ids)) == len(late_ids) == n_late > 0
 
 
 def test_a_late_sighting_bridges_two_sessions(spark):

@@ -32,6 +32,11 @@ def dated(spark, **days):
     return tuples(spark, "key string, dt timestamp_ntz", [(key, at(24 * day)) for key, day in days.items()])
 
 
+def seeded_table(store, layout, rows):
+    rows.write.parquet(f"{store.root}-seed")
+    return store.ensure_table(layout).create(seed=f"{store.root}-seed")
+
+
 def insert_first(table, rows):
     return writes.insert_ignore(table, rows, first_by=["value"])
 
@@ -95,9 +100,16 @@ def test_a_reader_keeps_its_version_and_old_folders_are_listed(spark, table):
     assert [Path(folder).name[:8] for folder in table.superseded()] == ["00000001"]
 
 
+def test_a_table_remembers_its_seed_and_takes_no_other(spark, store):
+    seeded_table(store, PLAIN, pairs(spark, STORED))
+    assert rows_of(Store(spark, store.root).ensure_table(PLAIN).read()) == STORED
+    with pytest.raises(ValueError, match="cannot start from"):
+        Store(spark, store.root, plain=f"{store.root}-other").ensure_table(PLAIN)
+
+
 def test_serial_ids_continue_after_seed_loads_and_empty_loads(spark, store):
     layout = Layout("history", columns(id=LONG, key=TEXT, value=LONG, inserted_at=TIME))
-    table = Store(spark, store.root, history=tuples(spark, "id bigint", [(3,), (7,)])).ensure_table(layout)
+    table = seeded_table(store, layout, tuples(spark, "id bigint", [(3,), (7,)]))
     for batch in (REPEATING, [], REPEATING, REPEATING):
         writes.append_history(table, pairs(spark, batch), START)
     assert [n for (n,) in rows_of(table.read(), "id")] == [3, *range(7, 14)]
@@ -106,7 +118,7 @@ def test_serial_ids_continue_after_seed_loads_and_empty_loads(spark, store):
 @pytest.mark.parametrize("seeded", [False, True])
 def test_a_key_that_changes_day_leaves_its_old_day(spark, store, seeded):
     start = dated(spark, a=0, b=1)
-    table = Store(spark, store.root, **({"dated": start} if seeded else {})).ensure_table(DATED)
+    table = seeded_table(store, DATED, start) if seeded else store.ensure_table(DATED)
     if not seeded:
         table.append(start)
     untouched = table.read(DAYS[1:2]).inputFiles()
