@@ -7,7 +7,7 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -67,7 +67,8 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> int:
     webhook = Webhook(options.webhook_file.read_text().strip())
-    return 1 if alerts.deliver(Store(spark, options.store), webhook, options.connections) else 0
+    n_refused = alerts.deliver(Store(spark, options.store), webhook, options.connections, days=options.days)
+    return 1 if n_refused else 0
 
 
 def _utc_time(text: str) -> datetime:
@@ -104,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
 
     deliver = commands.add_parser("deliver", help="send the queued alerts; the status is 1 if some remain")
     deliver.add_argument("--webhook-file", type=Path, required=True, help="file that holds the webhook's address")
+    deliver.add_argument("--days", type=date.fromisoformat, nargs="+", help="only the runs of these UTC dates")
     deliver.set_defaults(run=_deliver)
 
     for command in (poll, job, deliver):

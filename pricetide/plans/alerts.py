@@ -22,7 +22,7 @@ from pricetide.plans import layouts
 from pricetide.plans.reports import run_label
 from pricetide.scaling.numbering import number_rows
 from pricetide.sources.chat import ChatTransport, alert_sink
-from pricetide.sources.tables import Layout, Store
+from pricetide.sources.tables import Days, Layout, Store
 
 log = logging.getLogger(__name__)
 
@@ -70,14 +70,17 @@ def queue_all(store: Store, run_at: datetime, kinds: Sequence[AlertKind] = (PRIC
             queue(store, kind, run_at)
 
 
-def deliver(store: Store, transport: ChatTransport, connections: int = 8, wave_size: int = WAVE_SIZE) -> int:
+def deliver(
+    store: Store, transport: ChatTransport, connections: int = 8, wave_size: int = WAVE_SIZE, days: Days = None
+) -> int:
     """Send every queued message that is not recorded as delivered, and return how many were refused.
 
     Messages go out by run, rule and rank. The tries are recorded after each wave, so a stop repeats
-    at most one wave. A refused message is sent again by the next call.
+    at most one wave. A refused message is sent again by the next call. With `days`, only the runs of those
+    days are looked at, which keeps the work from growing with the age of the outbox.
     """
     deliveries = store.ensure_table(layouts.DELIVERIES)
-    pending = store.ensure_table(layouts.OUTBOX).read().join(_delivered(store), _MESSAGE_KEY, "left_anti")
+    pending = store.ensure_table(layouts.OUTBOX).read(days).join(_delivered(store, days), _MESSAGE_KEY, "left_anti")
     pending = number_rows(pending, "turn", ["run_at", "rule", "rank", "alert_key"])
     n_pending, n_refused = pending.count(), 0
     for sent in range(0, n_pending, wave_size):
@@ -96,5 +99,5 @@ def outbox_status(store: Store) -> DataFrame:
     return outbox.join(delivered, _MESSAGE_KEY, "left").fillna(False, ["delivered"])
 
 
-def _delivered(store: Store) -> DataFrame:
-    return store.ensure_table(layouts.DELIVERIES).read().where(F.col("error").isNull()).select(*_MESSAGE_KEY)
+def _delivered(store: Store, days: Days = None) -> DataFrame:
+    return store.ensure_table(layouts.DELIVERIES).read(days).where(F.col("error").isNull()).select(*_MESSAGE_KEY)

@@ -11,15 +11,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricetide import schemas
-from pricetide.functions.times import time_literal
 from pricetide.plans import layouts
 from pricetide.plans.alerts import DIGESTS, DISCOUNTS, PRICE_DROPS, queue, queue_all
 from pricetide.plans.ingest import BY_MINUTE, BY_RESPONSE_TIME, SEOUL_HOURLY, UTC_HOURLY, ingest
 from pricetide.plans.mart import publish_mart
 from pricetide.plans.models import KeywordModels, load_and_summarise
+from pricetide.plans.polling import landed_responses
 from pricetide.plans.signals import publish_signals
 from pricetide.plans.warehouse import append_runs, load_staging, offers_of
 from pricetide.sources.files import scan_table
@@ -90,6 +89,5 @@ def _open(
     if locations.responses:
         responses = scan_table(spark, locations.responses, schemas.SEARCH_RESPONSE)
     else:
-        landed = store.ensure_table(layouts.LANDING).read([run_at.date()])
-        responses = landed.where(F.col("run_at") == time_literal(run_at))
+        responses = landed_responses(store, run_at)
     return store, responses, scan_table(spark, locations.watch_lists, schemas.WATCH_LIST)

@@ -91,4 +91,4 @@ DAILY_TYPE_SUMMARY = Layout(
 # Alerts.
 _MESSAGE_KEY = columns(run_at=TIME, rule=TEXT, alert_key=TEXT)
 OUTBOX = _by_day("outbox", columns(_MESSAGE_KEY, rank=LONG, payload=TEXT), tuple(_MESSAGE_KEY.names), "run_at")
-DELIVERIES = Layout("deliveries", columns(_MESSAGE_KEY, error=TEXT))
+DELIVERIES = Layout("deliveries", columns(_MESSAGE_KEY, error=TEXT), dated_by="run_at")

@@ -53,6 +53,14 @@ def poll(
     return search_with_retries(store, requests, service, run_label("poll", run_at), max_tries, retry_pause)
 
 
+def landed_responses(store: Store, run_at: datetime) -> DataFrame:
+    """Every try of the `poll` for this run time. Raises `LookupError` if there was no such poll."""
+    landing = store.ensure_table(layouts.LANDING)
+    if not landing.holds(_wave_id(run_label("poll", run_at), 1)):
+        raise LookupError(f"no poll for {run_at} has landed in {landing.path}")
+    return landing.read([run_at.date()]).where(F.col("run_at") == time_literal(run_at))
+
+
 def search_with_retries(
     store: Store,
     requests: DataFrame,
@@ -74,7 +82,7 @@ def search_with_retries(
     pending, settled = requests, []
     for attempt in range(1, max_tries + 1):
         tries = pending.withColumn("attempt", F.lit(attempt))
-        answers = landing.append(service(tries), f"{poll_id}-try{attempt}").rows
+        answers = landing.append(service(tries), _wave_id(poll_id, attempt)).rows
         settled.append(answers.where(succeeded))
         failed = answers.where(~succeeded)
         n_failed = failed.count()
@@ -94,3 +102,7 @@ def search_with_retries(
         "fetched_at",
         "body",
     )
+
+
+def _wave_id(poll_id: str, attempt: int) -> str:
+    return f"{poll_id}-try{attempt}"

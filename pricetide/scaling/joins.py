@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -10,11 +12,12 @@ from pricetide.scaling.checkpoints import pin_with
 from pricetide.scaling.picks import single_value
 from pricetide.session import task_count
 
-BROADCAST_SETTING = "spark.pricetide.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 2**20
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 TILE_ROWS = 512
 
+# Spark holds its threshold against compressed files and shuffles. Sizes measured here are uncompressed.
+_COMPRESSION = 3
 _FIELD_BYTES = 16
 
 
@@ -40,11 +43,11 @@ def by_size(stored: DataFrame) -> DataFrame:
 def join_side(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Choose the join from a side's measured size.
 
-    A small side is broadcast, so the other one is not shuffled at all. A large one gets a
-    sort-merge join, whose oversized partitions adaptive execution splits.
+    A side within the session's broadcast threshold is broadcast, so the other one is not shuffled at all.
+    A larger one gets a sort-merge join, whose oversized partitions adaptive execution splits.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(rows) if n_bytes <= limit else rows.hint("merge")
+    is_small = n_bytes <= _COMPRESSION * _broadcast_threshold(rows.sparkSession)
+    return F.broadcast(rows) if is_small else rows.hint("merge")
 
 
 def byte_size(rows: DataFrame, where: Column | None = None) -> Column:
@@ -94,6 +97,11 @@ def _tiled(rows: DataFrame, grids: DataFrame, key: str, own_axis: str, other_axi
     )
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(BROADCAST_SETTING).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum(_bytes(value[field.name], field.dataType) for field in kind)

@@ -24,7 +24,7 @@ from pricetide.scaling.series import PIECE_SETTING
 START = datetime(2025, 6, 9)
 
 # Sends small inputs down the paths of large ones: groups are cut into pieces, and no lookup is broadcast.
-AS_IF_LARGE = {PIECE_SETTING: "1", BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {PIECE_SETTING: "1", BROADCAST_SETTING: "-1"}
 
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from pricetide import cli, queries
 from pricetide.plans import layouts
 from pricetide.sources.files import input_path
@@ -20,6 +22,11 @@ def test_a_query_writes_its_result(spark, rough_folder, tmp_path):
     assert spark.read.parquet(output).count() == 8
 
 
+def test_a_job_does_not_run_before_its_poll(spark, store):
+    with pytest.raises(LookupError, match="no poll"):
+        cli.main(["job", "anomalies", "--store", store.root, "--watch-lists", "lists", "--run-at", "2025-06-09"], spark)
+
+
 def test_two_polls_lead_to_a_drop_alert(spark, store, tmp_path, monkeypatch):
     folder = write_inputs(tmp_path, watch_lists=[{"list_id": 1, "map_json": '{"히터": "겨울"}'}])
     for run_at, price in (("2025-06-09T00:00", "1000"), ("2025-06-09T10:00+09:00", "700")):

@@ -12,10 +12,12 @@ from uuid import uuid4
 
 import pytest
 
+from pricetide import schemas
 from pricetide.plans import layouts, polling
+from pricetide.plans.warehouse import import_table
 from pricetide.sources import chat, search
-from pricetide.sources.database import range_slices
-from tests.support import START, at, rows_of, tuples
+from pricetide.sources.database import Database, range_slices
+from tests.support import START, at, frame, offers, rows_of, tuples
 
 
 def flaky_search(calls: Path):
@@ -94,3 +96,17 @@ def test_slices_select_every_row_once(lowest, highest, n):
 
 def test_time_slices_use_portable_literals():
     assert range_slices("dt", datetime(2025, 6, 9), datetime(2025, 6, 10), 2)[1] == "dt >= {ts '2025-06-09 12:00:00'}"
+
+
+@pytest.mark.parametrize("split_by", ["id", "dt"])
+def test_a_database_table_is_copied_over_several_connections(spark, store, split_by):
+    # Derby comes with Spark and runs inside its JVM. This setting keeps it from writing a log file.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+    history = frame(spark, schemas.WAREHOUSE_OFFER, offers(" 042", [None, 0, *range(20)], title='"히터"\n😀'))
+    history.write.jdbc(database.url, "offers")
+
+    assert database.scan(spark, "offers", history.schema, split_by, 4).rdd.getNumPartitions() == 4
+    target = store.ensure_table(layouts.ARCHIVE)
+    assert import_table(target, database, "offers", history.schema, split_by, 4).total_rows == 22
+    assert rows_of(target.read()) == rows_of(history)

@@ -161,6 +161,7 @@ def test_delivery_sends_only_what_is_not_recorded_as_delivered(spark, store, tmp
     history = offers("a", [10, 1], 1, title="kettle") + offers("b", [10, 1], 3, title="heater")
     mart.publish_mart(store, frame(spark, schemas.WAREHOUSE_OFFER, history))
     alerts.queue(store, alerts.PRICE_DROPS, START)
+    assert alerts.deliver(store, transport_refusing(""), days=[date(2025, 6, 10)]) == 0
     for word, n_refused in (("heater", 1), ("kettle", 0), ("nothing", 0)):
         assert alerts.deliver(store, transport_refusing(word), connections=2, wave_size=1) == n_refused
     first_lines = [json.loads(line)["text"].splitlines()[0] for line in chat.read_text().splitlines()]

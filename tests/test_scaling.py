@@ -136,7 +136,7 @@ def test_tiled_join_equals_a_plain_join_and_spreads_its_output(skewed):
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure):
-    configure({BROADCAST_SETTING: "10000"})
+    configure({BROADCAST_SETTING: "4KB"})
     rows = spark.range(10)
     for width, join in ((10, "BroadcastHashJoin"), (5000, "SortMergeJoin")):
         assert join in plan_of(rows.join(lookup(rows.withColumn("text", F.repeat(F.lit("x"), width))), "id"))
