@@ -11,6 +11,7 @@ import math
 from collections.abc import Mapping
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -52,11 +53,8 @@ def learn_drop_chance(store: Store, observations: DataFrame) -> DataFrame:
     rows = priced(observations, "product_id")
     cases = pin(examples(rows, single_value(rows, F.max("dt"))))
     fitted = fit(cases.where((F.col("days_ago") > 1) & F.col("dropped").isNotNull()))
-    as_rows = F.inline(F.arrays_zip(F.lit(list(fitted)), F.lit(list(fitted.values()))))
-    stored = full_refresh(
-        store.ensure_table(DROP_MODEL),
-        store.spark.range(1, numPartitions=1).select(as_rows).toDF(*DROP_MODEL.schema.names),
-    )
+    model = store.spark.createDataFrame(pa.table({"feature": list(fitted), "coefficient": list(fitted.values())}))
+    stored = full_refresh(store.ensure_table(DROP_MODEL), model)
     scored = cases.where(F.col("days_ago") == 1).withColumn("drop_chance", drop_chance(dict(stored.collect())))
     log.info("area under the ROC curve on the last day: %s", ranking_quality(scored))
     return scored.select("product_id", "last_price", "dropped", "drop_chance")
@@ -72,6 +70,7 @@ def examples(rows: DataFrame, now: datetime | None) -> DataFrame:
     hourly = recent.groupBy("product_id", age.alias("age")).agg(
         last_price().alias("price"), F.min("lprice").alias("low")
     )
+    # A product has at most one row for each hour of those days by now, which bounds the windows.
     oldest_first = Window.partitionBy("product_id").orderBy(F.desc("age"))
     at_cuts = (
         hourly.withColumn("previous", F.lag("price").over(oldest_first))

@@ -24,9 +24,9 @@ def unanswered_keywords(entries: DataFrame) -> DataFrame:
     return _refusals(requests.where(~F.col("answered")), "run_id", "unanswered_keyword", "keyword")
 
 
-def surviving_rows(batches: DataFrame, refusals: DataFrame, batch: str = "batch_id") -> DataFrame:
-    """For each id, the row of the last batch that holds it and is not among the `lookup` of refusals."""
-    accepted = batches.join(refusals, batch, "left_anti")
+def surviving_rows(batches: DataFrame, refused: DataFrame, batch: str = "batch_id") -> DataFrame:
+    """For each id, the row of the last batch that holds it and is not in the `key_set` of refused ones."""
+    accepted = batches.join(refused, batch, "left_anti")
     return last_per_key(accepted, ["id"], [batch])
 
 

@@ -8,7 +8,7 @@ from pricetide.operators.batches import repeated_ids, surviving_rows
 from pricetide.plans import layouts
 from pricetide.plans.reports import LoadReport, report_load
 from pricetide.scaling.background import alongside
-from pricetide.scaling.joins import join_side, pin_sized
+from pricetide.scaling.joins import key_set, pin_sized
 from pricetide.sources.tables import Store, Table
 from pricetide.sources.writes import insert_ignore, replace_older
 
@@ -37,4 +37,5 @@ def replace_unless_refused(target: Table, batches: DataFrame, refused: Table, re
     (batch,) = refused.layout.key
     refusals, n_bytes = pin_sized(refusals)
     with alongside(target.spark, lambda: insert_ignore(refused, refusals)):
-        return replace_older(target, surviving_rows(batches, join_side(refusals, n_bytes), batch), version=batch)
+        accepted = surviving_rows(batches, key_set(refusals.select(batch), n_bytes), batch)
+        return replace_older(target, accepted, version=batch)

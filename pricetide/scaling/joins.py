@@ -46,8 +46,12 @@ def join_side(rows: DataFrame, n_bytes: int) -> DataFrame:
     A side within the session's broadcast threshold is broadcast, so the other one is not shuffled at all.
     A larger one gets a sort-merge join, whose oversized partitions adaptive execution splits.
     """
-    is_small = n_bytes <= _COMPRESSION * _broadcast_threshold(rows.sparkSession)
-    return F.broadcast(rows) if is_small else rows.hint("merge")
+    return F.broadcast(rows) if _is_small(rows.sparkSession, n_bytes) else rows.hint("merge")
+
+
+def key_set(keys: DataFrame, n_bytes: int) -> DataFrame:
+    """`join_side` for a semi or anti join. Spark cannot split that side, so a large one loses its repeats first."""
+    return F.broadcast(keys) if _is_small(keys.sparkSession, n_bytes) else lookup(keys.distinct())
 
 
 def byte_size(rows: DataFrame, where: Column | None = None) -> Column:
@@ -97,9 +101,9 @@ def _tiled(rows: DataFrame, grids: DataFrame, key: str, own_axis: str, other_axi
     )
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
+def _is_small(spark: SparkSession, n_bytes: int) -> bool:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(BROADCAST_SETTING).strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return n_bytes <= _COMPRESSION * int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

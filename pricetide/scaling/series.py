@@ -87,8 +87,9 @@ class Series:
             return cls(tuple(keys), tuple(order), rows)
         is_cut = group.isin(list({cut_group for cut_group, _ in cuts}))
         as_json = "[" + ",".join(text for _, text in cuts) + "]"
-        cut_positions = F.from_json(F.lit(as_json), ArrayType(positions.schema["at"].dataType), _EXACT_TIMES)
-        pieces = _with_piece(rows, F.when(is_cut, position), cut_positions, len(cuts))
+        kind = positions.schema["at"].dataType.toNullable()
+        cut_positions = F.from_json(F.lit(as_json), ArrayType(kind), _EXACT_TIMES)
+        pieces = _with_piece(rows, F.when(is_cut, position.cast(kind)), cut_positions, len(cuts))
         return cls(tuple(keys), tuple(order), pieces, is_cut)
 
     @classmethod

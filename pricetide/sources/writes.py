@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import time_literal
 from pricetide.scaling.checkpoints import pin_with
-from pricetide.scaling.joins import byte_size, join_side
+from pricetide.scaling.joins import byte_size, join_side, key_set, pin_sized
 from pricetide.scaling.numbering import number_rows
 from pricetide.scaling.picks import first_per_key, single_value
 from pricetide.sources.tables import Stored, Table
@@ -48,7 +48,7 @@ class KeyedBatch:
         key = list(key or target.layout.key)
         days = F.collect_set(target.day) if target.layout.dated_by else F.lit(None)
         rows, n_rows, key_bytes, days = pin_with(rows, F.count("*"), byte_size(rows.select(*key)), days)
-        keys = join_side(rows.select(*key), key_bytes)
+        keys = key_set(rows.select(*key), key_bytes)
         return cls(target, key, rows, n_rows, None if days is None else set(days), keys)
 
     def stored_matches(self) -> DataFrame:
@@ -136,13 +136,17 @@ def replace_rows(target: Table, rows: DataFrame, key: Sequence[str] = (), load_i
 
 
 def replace_older(target: Table, rows: DataFrame, version: str, load_id: str | None = None) -> int:
-    """`replace_rows`, except that a stored row gives way only to a higher `version`. Null is the lowest.
+    """`replace_rows`, except that a stored row that has a `version` gives way only to a higher one.
 
     Loads may then come in any order, and any number of times.
     """
-    if not target.is_new:
-        batch = KeyedBatch.of(target, rows)
-        stored = batch.stored_matches().select(*batch.key, F.col(version).alias("_stored"))
-        is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
-        rows = batch.rows.join(stored, batch.key, "left").where(is_newer).drop("_stored")
-    return replace_rows(target, rows, load_id=load_id)
+    if target.is_new:
+        return target.append(rows, load_id).n_rows
+    batch = KeyedBatch.of(target, rows)
+    stored = batch.stored_matches().select(*batch.key, F.col(version).alias("_stored"))
+    compared = batch.rows.select(*batch.key, version).join(stored, batch.key)
+    outdated, n_bytes = pin_sized(compared.where(F.col(version) <= F.col("_stored")).select(*batch.key))
+    if n_bytes:
+        batch = KeyedBatch.of(target, batch.rows.join(join_side(outdated, n_bytes), batch.key, "left_anti"))
+    batch.replace(load_id)
+    return batch.n_rows

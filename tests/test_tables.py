@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -58,6 +59,8 @@ def table(spark, store):
         (writes.upsert, OVERLAPPING, [("a", 1), *OVERLAPPING]),
         (writes.upsert, [("b", None)], [("a", 1), ("b", None)]),
         (writes.upsert, [], STORED),
+        (partial(writes.replace_older, version="value"), [("a", 0), *OVERLAPPING], [("a", 1), *OVERLAPPING]),
+        (partial(writes.upsert, first_by=["value"]), REPEATING, [*STORED, ("c", 30)]),
         (insert_first, OVERLAPPING, [*STORED, ("c", 30)]),
         (insert_first, REPEATING, [*STORED, ("c", 30)]),
         (insert_first, [], STORED),
