@@ -7,7 +7,8 @@ someone else built.
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -43,16 +44,34 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if _is_local_with_default_partitions(spark):
+        spark.conf.set(_PARTITIONS, task_count(spark))
     return spark
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step should be spread over."""
-    return max(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local_with_default_partitions(spark) else max(int(spark.conf.get(_PARTITIONS)), cores)
+
+
+@contextmanager
+def partitions_to_fit(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a local session that has not chosen its shuffle partitions has one per core, not 200."""
+    if not _is_local_with_default_partitions(spark):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_local_with_default_partitions(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pricetide.session import partitions_to_fit
 from pricetide.sources.tables import Store
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -26,10 +27,7 @@ def start(store: Store, name: str, stream: DataFrame, handle: BatchHandler, ever
         handle(batch, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .trigger(**trigger)
-        .foreachBatch(handle_batch)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle_batch)
+    # A stream keeps one state store for each partition that it starts with, and never merges them.
+    with partitions_to_fit(stream.sparkSession):
+        return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
