@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FIGURES_TIMEOUT = 10.0
+_FIGURES_PAUSE = 0.002
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,4 +57,5 @@ def save_with(
     while time.monotonic() < deadline:
         if observation._jo.getRowOrEmpty().isDefined():
             return stored, *observation.get.values()
+        time.sleep(_FIGURES_PAUSE)
     return stored, *stored.agg(*aggregates).collect()[0]

@@ -34,11 +34,13 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame, chunk_edges:
 
     `edges` has two non-null columns of the type of `nodes[node]`. A node without edges stands alone.
     """
-    roots = lookup(_roots(edges.toDF("a", "b"), chunk_edges).toDF(node, "component"))
+    roots = lookup(component_roots(edges, chunk_edges).toDF(node, "component"))
     return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _roots(edges: DataFrame, chunk_edges: int) -> DataFrame:
+def component_roots(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """`node` and `root` for each end of the `edges`. Nodes have the same root exactly if they are connected."""
+    edges = edges.toDF("a", "b")
     kind = edges.schema["a"].dataType
     levels = []
     for level in count():
@@ -85,13 +87,17 @@ def _local_roots(edges: pa.Table) -> pa.RecordBatch:
     ranks[codes] = np.concatenate([rank_a.to_numpy(), rank_b.to_numpy()])
     by_rank = np.argsort(ranks)
     nodes = ends.dictionary.take(by_rank)
-    left, right = np.argsort(by_rank)[codes].reshape(2, -1)
+    root = lowest_connected(len(nodes), *np.argsort(by_rank)[codes].reshape(2, -1))
+    return pa.record_batch([nodes, nodes.take(root)], names=["node", "local_root"])
+
 
-    root = np.arange(len(nodes))
+def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: for each of the nodes from 0 on, the lowest node that these edges connect it to."""
+    root = np.arange(n_nodes)
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, root[root]):
             root = root[root]
         left, right = root[left], root[right]
-    return pa.record_batch([nodes, nodes.take(root)], names=["node", "local_root"])
+    return root

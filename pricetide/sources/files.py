@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,16 @@ class FileSystem:
         """Make a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with an unused name, and remove it when the block ends."""
+        folder = f"{parent}/scratch-{uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str | None:
         """The content of a small file; None if there is no such file."""
         if not self._system.exists(self._path(path)):
