@@ -15,7 +15,7 @@ KEY, LEARNED = "key", "identifier"
 KINDS = (*BASE_KINDS, KEY, LEARNED)
 
 # A text without one of these marks holds no span and no candidate. The syntax also suits Arrow's matcher.
-MARK = r"[0-9_@]|\.[A-Za-z]|[\[(]at[\])]"
+MARK = r"[0-9_@]|\.[A-Za-z]|[\[(]at[\])]|A[KS]IA"
 
 MIN_CANDIDATE_CHARS = 6
 

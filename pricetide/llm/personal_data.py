@@ -39,6 +39,8 @@ SLOT = "_"
 
 _WORDS_BEFORE, _WORDS_AFTER = (1, 2, 3), (2, 3)
 _CONTEXT_CHARS = 120
+# Scores only rise. They have settled when an iteration adds less than this to their sum.
+_SETTLED = 0.05
 # Patterns ignore ASCII case and punctuation: this table lowers the one and blanks the other.
 _FOLD = bytes(byte if byte > 127 else ord(chr(byte).lower() if chr(byte).isalnum() else " ") for byte in range(256))
 # The Bloom filter that spares the shuffle most phrases of the corpus has this many 64-bit words.
@@ -139,7 +141,7 @@ def _graph(texts: DataFrame, found: DataFrame, bootstrap: Bootstrap, save: Save)
 
 def _score_instances(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap, save: Save) -> DataFrame:
     """`value`, `score` and `pattern` of the seeds and of all instances that trusted patterns lead to."""
-    scores, n_scored = seeds, seeds.count()
+    scores, total = seeds, seeds.count()
     # One imagined miss keeps a pattern with little evidence from full confidence.
     confidence = F.round(F.sum("score") / (F.col("n_instances") + 1), 9)
     is_trusted = (F.col("support") >= bootstrap.min_support) & (F.col("confidence") >= bootstrap.min_confidence)
@@ -149,9 +151,9 @@ def _score_instances(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap, s
         offers = edges.join(trusted, "pattern").withColumn("score", bootstrap.decay * F.col("confidence"))
         offers = offers.select(*seeds.columns).union(seeds)
         best = offers.groupBy("value").agg(F.max(F.struct("score", "pattern")).alias("best"))
-        before = n_scored
-        scores, n_scored = save_with(save, best.select("value", "best.*"), F.count("*"))
-        if n_scored == before:
+        before = total
+        scores, total = save_with(save, best.select("value", "best.*"), F.coalesce(F.sum("score"), F.lit(0.0)))
+        if total - before < _SETTLED:
             break
     return scores
 
