@@ -1,7 +1,7 @@
 """Learning the chance that a product gets noticeably cheaper within a day, by logistic regression.
 
-The examples come from the past: the same question is put at each of the last few days before the cut,
-where the answer is known by then.
+The examples come from the past: the same question is put at each of the last `training_days` days before
+the cut, where the answer is known by then. Every example's features cover its product's whole history.
 """
 
 from __future__ import annotations
@@ -32,9 +32,6 @@ log = logging.getLogger(__name__)
 # A product has got cheaper when a price is at most this percentage of its last one.
 CHEAPER_PCT = 95
 
-TRAINING_DAYS = 4
-LOOKBACK_DAYS = 5
-
 INTERCEPT = "intercept"
 
 DROP_MODEL = Layout("drop_model", columns(feature=TEXT, coefficient=DOUBLE))
@@ -45,13 +42,14 @@ _COEFFICIENT_DIGITS = 4
 _SCORE_BINS = 1000
 
 
-def learn_drop_chance(store: Store, observations: DataFrame) -> DataFrame:
-    """Fit on everything up to a day before the latest price, and score the products on offer at that cut.
+def learn_drop_chance(store: Store, observations: DataFrame, training_days: int = 4) -> DataFrame:
+    """Fit on the rows up to a day before the latest price, and score the products on offer at that cut.
 
+    `training_days` bounds the labelled examples to one per product and day for that many days. It cuts no feature.
     Returns `(product_id, last_price, dropped, drop_chance)`, where `dropped` is what really followed.
     """
     rows = priced(observations, "product_id")
-    cases = pin(examples(rows, single_value(rows, F.max("dt"))))
+    cases = pin(examples(rows, single_value(rows, F.max("dt")), training_days))
     fitted = fit(cases.where((F.col("days_ago") > 1) & F.col("dropped").isNotNull()))
     model = store.spark.createDataFrame(pa.table({"feature": list(fitted), "coefficient": list(fitted.values())}))
     stored = full_refresh(store.ensure_table(DROP_MODEL), model)
@@ -60,23 +58,20 @@ def learn_drop_chance(store: Store, observations: DataFrame) -> DataFrame:
     return scored.select("product_id", "last_price", "dropped", "drop_chance")
 
 
-def examples(rows: DataFrame, now: datetime | None) -> DataFrame:
+def examples(rows: DataFrame, now: datetime | None, training_days: int) -> DataFrame:
     """For each cut, `days_ago` whole days before `now`, the products seen in the day up to it.
 
-    The features use rows up to the cut alone, and `dropped` those of the day after it.
+    The features use all rows up to the cut and no others, and `dropped` those of the day after it.
     """
     age = periods_between(F.col("dt"), time_literal(now), HOUR)
-    recent = rows.where(F.col("dt") > time_literal(now) - (1 + TRAINING_DAYS + LOOKBACK_DAYS) * DAY)
-    hourly = recent.groupBy("product_id", age.alias("age")).agg(
-        last_price().alias("price"), F.min("lprice").alias("low")
-    )
-    # A product has at most one row for each hour of those days by now, which bounds the windows.
+    hourly = rows.groupBy("product_id", age.alias("age")).agg(last_price().alias("price"), F.min("lprice").alias("low"))
+    # A product has at most one row per hour by now, so the calendar bounds the windows.
     oldest_first = Window.partitionBy("product_id").orderBy(F.desc("age"))
     at_cuts = (
         hourly.withColumn("previous", F.lag("price").over(oldest_first))
-        .withColumn("days_ago", F.explode(F.sequence(F.lit(1), F.lit(1 + TRAINING_DAYS))))
+        .withColumn("days_ago", F.explode(F.sequence(F.lit(1), F.lit(1 + training_days))))
         .withColumn("age", F.col("age") - _HOURS_PER_DAY * F.col("days_ago"))
-        .where(F.col("age").between(-_HOURS_PER_DAY, LOOKBACK_DAYS * _HOURS_PER_DAY - 1))
+        .where(F.col("age") >= -_HOURS_PER_DAY)
     )
     age, last = F.col("age"), F.col("last_price")
     at_cut = F.min_by("price", F.when(age >= 0, age)).over(Window.partitionBy("product_id", "days_ago"))

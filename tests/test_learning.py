@@ -18,7 +18,7 @@ from pricetide.learning.holdout import is_held_out
 from pricetide.learning.price_bands import learn_keyword_price_bands
 from pricetide.queries import learned
 from pricetide.sources.files import read_input
-from tests.support import frame, observed, rows_of, started_early
+from tests.support import at, frame, observed, rows_of, started_early
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +101,21 @@ def test_drop_chances_ignore_what_follows_the_cut(store, observations):
     assert one == other
 
 
+def test_the_first_of_sixty_days_changes_a_score(spark, store):
+    def scores(first_price: int) -> dict[int, float]:
+        random = Random(4)
+        rows = [
+            {"id": f"{product}_{day}", "product_id": product, "dt": at(24 * day), "lprice": random.choice([800, 1000])}
+            for product in range(40)
+            for day in range(60)
+        ]
+        rows[0]["lprice"] = first_price
+        scored = learn_drop_chance(store, frame(spark, schemas.OBSERVATION, rows))
+        return dict(rows_of(scored, "product_id", "drop_chance"))
+
+    assert scores(1000)[0] != scores(400)[0]
+
+
 def test_what_counts_as_a_drop(spark, store):
     rows = [
         *observed(1, [500, 1000, 950], last_hour=25),
