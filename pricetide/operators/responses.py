@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.scaling.picks import last_per_key
+from pricetide.scaling.repeats import without_repeats
 
 OK_STATUS = 200
 PAGE_SIZE = 100
@@ -31,6 +34,16 @@ ITEM_FIELDS = {
 _ITEM = "struct<" + ",".join(f"{field}:string" for field in ITEM_FIELDS) + ">"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
+# No body can know this value, so none can imitate the wrapper that it is parsed in.
+_SEAL = uuid4().hex
+
+# Spark respells a JSON number that is no plain integer: 1.50 would read as 1.5. The first pattern spots bodies
+# that may hold one. The second steps over strings to the next number, so that it can be put in quotes.
+_RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
+_UP_TO_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])'
+)
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per response, with `usable`, `build_date` and the array `items` in place of the body.
@@ -38,21 +51,23 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A response is usable if its status is 200 and its body is one complete JSON object. Other
     responses have no items. A response that landed twice counts once.
     """
-    body = F.when(F.col("status") == OK_STATUS, F.col("body"))
+    raw, body = F.when(F.col("status") == OK_STATUS, F.col("body")), F.col("body")
+    as_written = F.when(raw.rlike(_RESPELLED_NUMBER), F.regexp_replace(raw, _UP_TO_NUMBER, '$1"$2"')).otherwise(raw)
     # Nearly every body fits the declared item type and is parsed once. The rest get a second try that
-    # takes `items` of any type, to tell a broken body from one with stray values among its items.
+    # leaves `items` aside, to tell a broken body from one with stray values among its items.
     parsed = (
-        responses.distinct()
-        .withColumn("_typed", _parse_document(body, f"array<{_ITEM}>"))
+        without_repeats(responses, "response_id", ["attempt"])
+        .withColumn("body", as_written)
+        .withColumn("_typed", _parse_document(body, f"items:array<{_ITEM}>"))
         .withColumn("_typed", _if_sound(F.col("_typed")))
-        .withColumn("_loose", _parse_document(F.when(F.col("_typed").isNull(), body), "variant"))
+        .withColumn("_loose", _parse_document(F.when(F.col("_typed").isNull(), body)))
         .withColumn("_loose", _if_sound(F.col("_loose")))
     )
     return parsed.withColumns(
         {
             "usable": F.col("_typed").isNotNull() | F.col("_loose").isNotNull(),
             "build_date": F.coalesce("_typed.lastBuildDate", "_loose.lastBuildDate"),
-            "items": F.coalesce("_typed.items", _objects_among(F.col("_loose.items"))),
+            "items": F.coalesce("_typed.items", _objects_among_items(F.when(F.col("_loose").isNotNull(), body))),
         }
     ).drop("body", "_typed", "_loose")
 
@@ -96,19 +111,22 @@ def top_items(responses: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     return items.select("keyword", (F.col("index") + 1).alias("item_pos"), "response_id", "fetched_at", "item.*")
 
 
-def _parse_document(body: Column, items_type: str) -> Column:
-    # `from_json` stops after the first value. Inside a wrapper, anything that follows it is an error.
-    wrapped = F.concat(F.lit('{"documents":['), body, F.lit('],"complete":true}'))
-    schema = f"documents array<struct<lastBuildDate:string,items:{items_type}>>, complete boolean, flaw string"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+def _parse_document(body: Column, *fields: str) -> Column:
+    # `from_json` stops after the first value. Between two seals, anything but one whole value shows.
+    seal = f'{{"seal":"{_SEAL}"}}'
+    wrapped = F.concat(F.lit(f'{{"documents":[{seal},'), body, F.lit(f",{seal}]}}"))
+    document = ",".join(["seal:string", "lastBuildDate:string", *fields])
+    return F.from_json(wrapped, f"documents array<struct<{document}>>, flaw string", _STRICT_JSON)
 
 
 def _if_sound(wrapper: Column) -> Column:
-    is_sound = wrapper.flaw.isNull() & wrapper.complete & (F.size(wrapper.documents) == 1)
-    return F.when(is_sound, F.get(wrapper.documents, 0))
+    before, document, after = (F.get(wrapper.documents, place) for place in range(3))
+    return F.when(wrapper.flaw.isNull() & (before.seal == _SEAL) & (after.seal == _SEAL), document)
 
 
-def _objects_among(items: Column) -> Column:
-    """The items of a JSON array, with a null in place of anything but an object; null for a non-array."""
-    as_json = F.transform(F.try_variant_get(items, "$", "array<variant>"), lambda value: F.to_json(value))
-    return F.transform(as_json, lambda text: F.from_json(F.when(text.startswith("{"), text), _ITEM))
+def _objects_among_items(body: Column) -> Column:
+    """The items of a sound body, with a null in place of anything but an object; null if they are no array."""
+    # Read as text, an object and a string that holds one look alike. In a second copy, such strings get a space first.
+    spaced = F.regexp_replace(body, r'"(?=\{|\\u007[bB])', '" ')
+    texts, kinds = (F.from_json(copy, "items array<string>")["items"] for copy in (body, spaced))
+    return F.zip_with(texts, kinds, lambda text, kind: F.from_json(F.when(kind.startswith("{"), text), _ITEM))

@@ -66,6 +66,22 @@ def test_items_keep_their_place_among_stray_values(spark):
     assert rows_of(found, "item_pos", "title", "lprice") == [(2, " <b>é</b> ", "1200"), (6, None, None)]
 
 
+def test_an_item_reads_as_written_whatever_its_neighbours_are(spark):
+    written = '{"lprice": 1200.0, "hprice":1.50, "productId":12345678.5, "brand":-0,"maker":1E3, "title":"a\\": 2.0,"'
+    written += ', "x": 1, "x": 2}'
+    documents = [f'{{"items": [{written}{neighbours}]}}' for neighbours in ("", ", 7", ', "\\u007b}", [1.0], true')]
+    found = responses.response_items(bodies(spark, documents))
+    fields = ["item_pos", "lprice", "hprice", "product_id", "brand", "maker", "title"]
+    assert rows_of(found, *fields) == [(1, "1200.0", "1.50", "12345678.5", "-0", "1E3", 'a": 2.0,')] * 3
+
+
+def test_no_body_can_close_the_wrapper_or_hide_a_bad_number(spark):
+    sound = '{"items":[{"productId":"1"}]}'
+    tricks = [f'{sound}],"complete":true}} junk', f'{sound}],"x":[{{}}', f'{{}}],"documents":[{{}},{sound}', f"{sound},"]
+    numbers = ['{"a": 1.0, 2: 3}', '{"a": 01.5}', '{"a": 1.}', '{"a": 1.5.5}', '{"a": 1.5 2}']
+    assert rows_of(responses.parse_responses(bodies(spark, tricks + numbers)).where("usable")) == []
+
+
 def test_the_latest_usable_page_counts_even_if_it_is_empty(spark):
     page = [item(str(n)) for n in range(5)]
     landed = [
