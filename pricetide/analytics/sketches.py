@@ -63,8 +63,7 @@ def approx_frequent_title_tokens(observations: DataFrame, share: float = 0.01, e
     numbers and typing errors is neither held in memory nor shuffled.
     """
     n_rows = observations.count()
-    titles = having(observations, "title").groupBy("title").agg(F.count("*").alias("n_rows"))
-    held = titles.select(F.array_distinct(tokens(strip_tags(F.col("title")))).alias("tokens"), "n_rows")
+    held = having(observations, "title").select(F.array_distinct(tokens(strip_tags(F.col("title")))).alias("tokens"))
     counters = held.mapInArrow(partial(_lossy_counts, error=error), columns(token=TEXT, n_rows=LONG))
     totals = counters.groupBy("token").agg(F.sum("n_rows").alias("n_rows"))
     return totals.where(F.col("n_rows") >= (share - error) * n_rows)
@@ -74,10 +73,10 @@ def _lossy_counts(batches: Iterable[pa.RecordBatch], error: float) -> Iterator[p
     """Every counter pays the same toll of `error` per row read, and is dropped when it cannot."""
     kept, rows_read, toll_paid = [], 0, 0
     for batch in batches:
-        weights = batch["n_rows"].take(batch["tokens"].value_parent_indices())
-        fresh = pa.table({"token": batch["tokens"].flatten(), "n_rows": weights, "credit": weights})
+        seen, counts = batch["tokens"].flatten().value_counts().flatten()
+        fresh = pa.table({"token": seen, "n_rows": counts, "credit": counts})
         summed = pa.concat_tables([*kept, fresh]).group_by("token").aggregate([("n_rows", "sum"), ("credit", "sum")])
-        rows_read += np.sum(batch["n_rows"].to_numpy())
+        rows_read += batch.num_rows
         toll = max(0, int(np.ceil(rows_read * error)) - 1) - toll_paid
         toll_paid += toll
         credit = summed["credit_sum"].to_numpy() - toll

@@ -21,18 +21,20 @@ from pricetide.scaling.picks import first_per_key, last_per_key, single_value
 def similar_titles(titles: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Every pair `product_a < product_b` of `(listing, text)` rows with at least `min_cosine`."""
     index = TitleIndex.of(titles)
-    return _listing_pairs(index, similarity.prefix_entries(index.vectors, min_cosine), min_cosine)
+    entries = pin(similarity.prefix_entries(index.vectors, min_cosine))
+    return _listing_pairs(index, similarity.candidates_within(entries, min_cosine), min_cosine)
 
 
 def approx_similar_titles(
-    titles: DataFrame, min_cosine: float = MIN_COSINE, n_blocks: int = 12, tokens_per_block: int = 3
+    titles: DataFrame, min_cosine: float = MIN_COSINE, n_blocks: int = 14, tokens_per_block: int = 4
 ) -> DataFrame:
     """Nearly all pairs of `similar_titles` and no others, at a fixed number of blocks per title.
 
-    With the defaults about three pairs in a hundred are missed at a cosine of 0.8, fewer above, none at 1.
+    With the defaults about five pairs in a hundred are missed at a cosine of 0.8, fewer above, none at 1.
     """
     index = TitleIndex.of(titles)
-    return _listing_pairs(index, similarity.sampled_entries(index.vectors, n_blocks, tokens_per_block), min_cosine)
+    candidates = similarity.sampled_candidates(index.vectors, min_cosine, n_blocks, tokens_per_block)
+    return _listing_pairs(index, candidates, min_cosine)
 
 
 def title_clusters(titles: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -105,9 +107,8 @@ def match_new_listings(staged: DataFrame, warehouse: DataFrame, min_cosine: floa
     return new.join(lookup(best), "bag", "left").select("productid", "title", "match_id", "cosine")
 
 
-def _listing_pairs(index: TitleIndex, entries: DataFrame, min_cosine: float) -> DataFrame:
+def _listing_pairs(index: TitleIndex, candidates: DataFrame, min_cosine: float) -> DataFrame:
     """Find the similar bags, then spell each such pair out as the pairs of its listings."""
-    candidates = similarity.candidates_within(pin(entries), min_cosine)
     links = similarity.verified(candidates, index.vectors, index.vectors, min_cosine)
     copies = index.shared_bags.select("bag", "bag", F.lit(1.0))
     members = pin(index.members.select("bag", "listing"))

@@ -31,6 +31,7 @@ COMMON_TOKEN = 64
 SHORT_TITLE = 24
 
 _LEADER_PASSES = 3
+_RAREST_CARRIED = 3
 _ROUNDING_SLACK = 1e-8
 
 
@@ -55,26 +56,48 @@ def prefix_entries(vectors: Vectors, min_cosine: float) -> DataFrame:
     return vectors.rows.select("bag", F.inline(entries)).where(F.col("bound") >= floor)
 
 
-def sampled_entries(vectors: Vectors, n_blocks: int, tokens_per_block: int) -> DataFrame:
-    """A fixed number of block entries per vector, which similar vectors very probably share.
+def sampled_candidates(vectors: Vectors, min_cosine: float, n_blocks: int, tokens_per_block: int) -> DataFrame:
+    """`(a, b)` with `a < b` from a fixed number of blocks per vector, which similar vectors very probably share.
 
     A block is named by a few tokens, each drawn in proportion to its squared weight by a race on
     shared hashes (Moulton and Jiang, "Maximally Consistent Sampling", 2018). Equal vectors always
     draw alike, and titles with a cosine of 0.8 agree in about two draws of three.
+
+    An entry also carries its rarest tokens and a 64-bit mask of all. A token that the other's mask lacks adds
+    nothing to the cosine, which bounds it and rules out most pairs that only met by chance.
     """
 
     def winner(race: int) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("runner", F.lit(race)), 11) + 1) / 2.0**53
         return F.min_by("runner", -F.log(uniform) / (F.col("weight") * F.col("weight")))
 
-    drawn = (
-        vectors.rows.select("bag", F.inline("terms"))
-        .withColumn("block_no", F.explode(F.sequence(F.lit(1), F.lit(n_blocks))))
+    def in_place(place: int, value: Column) -> Column:
+        return F.max(F.when(F.col("place") == place, value))
+
+    def share_found(own: str, other: str) -> Column:
+        lacking = (
+            F.when(F.getbit(f"{other}.mask", f"{own}.bit{place}") == 0, F.col(f"{own}.share{place}")).otherwise(0.0)
+            for place in range(_RAREST_CARRIED)
+        )
+        return 1 - sum(lacking)
+
+    bit = F.pmod(F.hash("token"), F.lit(64))
+    sketch = F.struct(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("mask"),
+        *(in_place(place, bit).alias(f"bit{place}") for place in range(_RAREST_CARRIED)),
+        *(in_place(place, F.col("weight") ** 2).alias(f"share{place}") for place in range(_RAREST_CARRIED)),
+    )
+    entries = pin(
+        vectors.rows.select("bag", F.posexplode("terms").alias("place", "term"))
+        .select("bag", "place", "term.*", F.explode(F.sequence(F.lit(1), F.lit(n_blocks))).alias("block_no"))
         .withColumn("runner", F.xxhash64("token", "block_no"))
         .groupBy("bag", "block_no")
-        .agg(F.xxhash64(*map(winner, range(tokens_per_block))).alias("block"))
+        .agg(F.xxhash64(*map(winner, range(tokens_per_block))), sketch)
+        .drop("block_no")
     )
-    return drawn.select("bag", "block", F.lit(1.0).alias("bound"), F.lit(True).alias("seeks"))
+    met = tiled_join(entries.toDF("a", "block", "of_a"), entries.toDF("b", "block", "of_b"), "block")
+    can_reach = share_found("of_a", "of_b") * share_found("of_b", "of_a") >= (min_cosine - _ROUNDING_SLACK) ** 2
+    return met.where((F.col("a") < F.col("b")) & can_reach).select("a", "b")
 
 
 def candidates_within(entries: DataFrame, min_cosine: float) -> DataFrame:

@@ -6,10 +6,12 @@ import re
 
 import pytest
 
+from pricetide import schemas
 from pricetide.analytics.bargains import price_drop_episodes
+from pricetide.analytics.sketches import approx_frequent_title_tokens
 from pricetide.operators import anomalies, mart, quarantine, responses, signals
 from pricetide.sources.files import read_input
-from tests.support import plan_of
+from tests.support import frame, item, plan_of, response
 
 
 @pytest.fixture
@@ -37,10 +39,22 @@ def test_one_narrow_filtered_scan_and_one_shuffle(plan, transform, table, column
 
 
 @pytest.mark.parametrize("transform", [responses.response_items, responses.top_items, quarantine.quarantine_rows])
-def test_a_sound_body_is_parsed_once(spark, rough_folder, transform):
-    logical = transform(read_input(spark, rough_folder, "search_responses"))._jdf.queryExecution().optimizedPlan()
-    parsers = re.findall(r"from_json\(StructField\(documents.*?StructField\(items,(\w+)", logical.toString())
-    assert sorted(parsers) == ["ArrayType", "VariantType"]
+def test_a_sound_body_is_parsed_once_and_is_no_shuffle_key(spark, rough_folder, transform):
+    parsed = transform(read_input(spark, rough_folder, "search_responses"))
+    logical = parsed._jdf.queryExecution().optimizedPlan().toString()
+    # Responses that landed twice take one branch of the plan, and all others the second.
+    typed_parsers = re.findall(r"from_json\(StructField\(documents[^ ]*StructField\(items", logical)
+    assert 1 <= len(typed_parsers) <= logical.count("Relation [") == 2
+    assert not re.search(r"Exchange \w+partitioning\([^\n]*body", plan_of(parsed))
+
+
+def test_bodies_are_not_shuffled_at_all_unless_a_response_landed_twice(spark):
+    landed = frame(spark, schemas.SEARCH_RESPONSE, [response(1, [item("1")]), response(2)])
+    assert "Exchange" not in plan_of(responses.response_items(landed))
+
+
+def test_frequent_tokens_shuffle_counters_only(plan):
+    assert re.findall(r"Exchange \w+\((\w+)", plan(approx_frequent_title_tokens, "price_observations")) == ["token"]
 
 
 def test_the_last_prices_of_a_product_are_picked_before_the_shuffle(plan):
