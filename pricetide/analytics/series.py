@@ -70,18 +70,22 @@ def price_spells(warehouse: DataFrame) -> DataFrame:
     )
 
 
-def time_weighted_prices(warehouse: DataFrame) -> DataFrame:
+def time_weighted_prices(warehouse: DataFrame, max_gap: timedelta = 2 * HOUR) -> DataFrame:
     """Each product's mean price by time beside its mean by rows, and its share of time at its peak.
 
     The mean by rows leans toward the hours in which a product was listed under many keywords or loaded
-    twice. Here a price counts for as long as it stood. A product seen at one instant only has no row.
+    twice. Here a sighting counts until the next one, but for `max_gap` at most; the rest of a longer absence
+    is `hours_unseen` and has no price. A product seen at one instant only has no row.
     """
-    held = periods_between(F.col("valid_from"), F.coalesce("valid_to", "last_seen"), timedelta.resolution)
-    levels = price_spells(priced(warehouse)).groupBy("productid", "lprice")
-    levels = levels.agg(F.sum(held).alias("held"), F.sum("n_rows").alias("n_rows"))
+    tick = timedelta.resolution
+    until_next = F.coalesce(periods_between(F.col("dt"), F.col("next.dt"), tick), F.lit(0))
+    held = F.least(until_next, F.lit(max_gap // tick))
+    levels = warehouse_series(priced(warehouse, "productid")).rows.groupBy("productid", "lprice")
+    levels = levels.agg(F.sum(held).alias("held"), F.sum(until_next - held).alias("away"), F.count("*").alias("n_rows"))
     price, total = F.col("lprice").cast("double"), F.sum("held")
     products = levels.groupBy("productid").agg(
-        (total / (HOUR / timedelta.resolution)).alias("hours_observed"),
+        (total / (HOUR / tick)).alias("hours_observed"),
+        (F.sum("away") / (HOUR / tick)).alias("hours_unseen"),
         F.try_divide(F.sum(price * F.col("held")), total).alias("mean_by_time"),
         (F.sum(price * F.col("n_rows")) / F.sum("n_rows")).alias("mean_by_rows"),
         F.max("lprice").alias("max_price"),

@@ -24,12 +24,13 @@ WINDOW spells AS (PARTITION BY productid ORDER BY min(place))
 """
 
 TIME_WEIGHTED_PRICES = """
-SELECT productid, sum(held) / 3600e6 AS hours_observed, sum(CAST(held AS HUGEINT) * lprice) / sum(held) AS mean_by_time,
+SELECT productid, sum(held) / 3600e6 AS hours_observed, sum(until_next - held) / 3600e6 AS hours_unseen,
+       sum(CAST(held AS HUGEINT) * lprice) / sum(held) AS mean_by_time,
        avg(lprice) AS mean_by_rows, max(lprice) AS max_price,
        coalesce(sum(held) FILTER (lprice = peak), 0) / sum(held) AS share_at_peak
 FROM (
-    SELECT *, epoch_us(lead(dt) OVER (PARTITION BY productid ORDER BY dt, id)) - epoch_us(dt) AS held,
-           max(lprice) OVER (PARTITION BY productid) AS peak
+    SELECT *, epoch_us(lead(dt, 1, dt) OVER (PARTITION BY productid ORDER BY dt, id)) - epoch_us(dt) AS until_next,
+           least(until_next, 7200000000) AS held, max(lprice) OVER (PARTITION BY productid) AS peak
     FROM offer_history WHERE productid IS NOT NULL AND lprice > 0
 )
 GROUP BY productid HAVING sum(held) > 0
