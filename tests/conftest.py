@@ -13,16 +13,6 @@ from tests.rough_inputs import rough_tables
 from tests.support import AS_IF_LARGE, write_inputs
 
 
-def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--thorough", action="store_true", help="also repeat the checks on further inputs")
-
-
-def pytest_collection_modifyitems(config: pytest.Config, items: list[pytest.Item]) -> None:
-    if not config.getoption("--thorough", default=False):
-        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
-        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {

@@ -18,6 +18,7 @@ _HOURS = 80
 _KEYWORDS = ["제습기", "선풍기", "히터", "Fan", "fan", "fan ", "", "😀", "￮"]
 _TYPES = ["여름", "겨울", ""]
 _WORDS = ["소형", "대용량", "Pro", "MAX", "20L", "eco", "무선", "a", "type_c", "Café", "&amp;", "1<2"]
+_ITEM_TEXTS = ["link", "image", "mallName", "brand", "maker", "category1", "category2", "category3", "category4"]
 _NUMBER_TEXTS = ["", " ", " 12 ", "\t7\n", "+5", "-5", "007", "1,200", "12.5", "문의", "1" * 19, "１２", None]
 
 
@@ -57,6 +58,7 @@ class _Maker:
             "keyword_type": self.maybe(_TYPES[product % 3]),
             **{f"category{level}": self.maybe(["", "가", "나"][product // level % 3]) for level in (1, 2, 3, 4)},
             "hprice": self.random.choice([0, 0, None, 500]),
+            **{name: f"{name} {product % 5}" if (product + hour) % 19 else None for name in ("brand", "maker", "image")},
             "link": self.maybe(f"https://shop.example/{product}"),
             "lprice": self.price(product, hour),
             "title": self.title(product),
@@ -65,6 +67,7 @@ class _Maker:
             "product_id": self.maybe(product),
             "productid": self.maybe(self.random.choice([str(product)] * 30 + [f"0{product}", ""])),
             "producttype": self.maybe(1),
+            "product_type": str(2 + product % 2),
         }
 
     def item(self, roughness: float, product: int) -> dict | int | None:
@@ -79,6 +82,7 @@ class _Maker:
         for name in fields:
             if self.random.random() < roughness:
                 fields[name] = self.random.choice(_NUMBER_TEXTS)
+        fields |= {name: f"{name} {product % 5}" for name in _ITEM_TEXTS if (product + len(name)) % 11}
         return {**fields, "title": self.title(product), "Title": "other", "badge": {"new": True}}
 
     def body(self, hour: int, products: list[int]) -> str | None:
@@ -114,6 +118,9 @@ def rough_tables(seed: int = 1) -> dict[str, list[dict]]:
     observations = [maker.offer() | {"id": f"o{number}"} for number in range(4000)]
     history = [maker.offer() for _ in range(1500)]
     history += random.sample(history, 100)
+    # The warehouse's collector also ran in the two hours that the observations lack, and ten days earlier.
+    history += [row | {"dt": _START + timedelta(hours=30, minutes=3 * n)} for n, row in enumerate(history[:40])]
+    history += [row | {"dt": row["dt"] - timedelta(days=10)} for row in history[40:60]]
     staged = [maker.offer(range(1, 70), range(50, _HOURS + 2)) for _ in range(150)]
     return {
         "price_observations": observations,

@@ -55,13 +55,11 @@ def test_rough_input_with_the_plans_for_large_data(on_rough_input, name):
     assert on_rough_input[name].result() > 0
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("name", SQL)
 def test_sample_data(on_sample_data, name):
     assert on_sample_data[name].result() > 0
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(on_empty_tables, name):
-    assert on_empty_tables[name].result() == (8 if name == "observation_checks" else 0)
+    assert on_empty_tables[name].result() == {"observation_checks": 8, "stages_on_stored_tables": 5}.get(name, 0)
