@@ -7,6 +7,7 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -14,12 +15,13 @@ from pyspark.sql import SparkSession
 
 from pricetide import queries, schemas
 from pricetide.operators.catalog import CATALOG_READERS
-from pricetide.plans import alerts, end_to_end, polling
+from pricetide.plans import alerts, end_to_end, polling, stages
 from pricetide.session import build_session
-from pricetide.sources.chat import Webhook
+from pricetide.sources.chat import Pacing, Webhook
 from pricetide.sources.files import scan_table
 from pricetide.sources.search import HttpSearch, LiveService
 from pricetide.sources.tables import Store
+from pricetide.sources.writes import KeyViolation
 
 JOBS = {
     "drop-alerts": end_to_end.responses_to_drop_alerts,
@@ -31,13 +33,14 @@ JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one subcommand and return its exit status."""
+    """Run one subcommand and return its exit status. A caller that brings its own session also sets up logging."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         sys.stdout.write("".join(f"{name:30} {query.__doc__}\n" for name, query in queries.by_name().items()))
         return 0
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("pricetide").setLevel(logging.INFO)
+    if spark is None:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("pricetide").setLevel(logging.INFO)
     return options.run(spark or build_session(options.master), options)
 
 
@@ -65,10 +68,23 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
+    stage = stages.STAGES[options.name]
+    source = replace(stage.source, name=options.table or stage.source.name)
+    store = Store(spark, options.store, **{source.name: options.history})
+    try:
+        stages.run_stage(store, stage, source, options.run_at)
+    except (stages.MissingInput, KeyViolation) as failure:
+        logging.getLogger(__name__).error("stage %s failed: %s", options.name, failure)
+        return 1
+    return 0
+
+
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> int:
-    webhook = Webhook(options.webhook_file.read_text().strip())
-    n_refused = alerts.deliver(Store(spark, options.store), webhook, options.connections, days=options.days)
-    return 1 if n_refused else 0
+    store, webhook = Store(spark, options.store), Webhook(options.webhook_file.read_text().strip())
+    pacing = Pacing(options.pause, options.retries, options.retry_pause)
+    n_left = alerts.deliver(store, webhook, options.connections, options.wave_size, options.days, pacing)
+    return 1 if n_left else 0
 
 
 def _utc_time(text: str) -> datetime:
@@ -103,15 +119,28 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--history", help="Parquet files with earlier rows of the job's history; first run only")
     job.set_defaults(run=_job)
 
+    stage = commands.add_parser("stage", help="run one later stage on stored tables; the status is 1 if it fails")
+    names = stage.add_subparsers(dest="name", required=True)
+    by_name = {name: names.add_parser(name, help=step.run.__doc__) for name, step in stages.STAGES.items()}
+    for command in by_name.values():
+        command.add_argument("--history", help="Parquet files that the stage's input starts from; first run only")
+        command.set_defaults(run=_stage, table=None)
+    by_name["keyword-models"].add_argument("--table", help="the table of observations, if not `observations`")
+
     deliver = commands.add_parser("deliver", help="send the queued alerts; the status is 1 if some remain")
     deliver.add_argument("--webhook-file", type=Path, required=True, help="file that holds the webhook's address")
     deliver.add_argument("--days", type=date.fromisoformat, nargs="+", help="only the runs of these UTC dates")
+    deliver.add_argument("--pause", type=float, default=1.0, help="seconds between two posts of one connection")
+    deliver.add_argument("--retries", type=int, default=Pacing.retries, help="further posts of a refused message")
+    deliver.add_argument("--retry-pause", type=float, default=Pacing.retry_pause, help="seconds before the first")
+    deliver.add_argument("--wave-size", type=int, default=100, help="messages sent before their delivery is recorded")
     deliver.set_defaults(run=_deliver)
 
-    for command in (poll, job, deliver):
+    for command in (poll, job, deliver, *by_name.values()):
         command.add_argument("--store", required=True, help="folder of the stored tables")
     for command in (poll, job):
         command.add_argument("--watch-lists", required=True, help="Parquet watch lists")
+    for command in (poll, job, *by_name.values()):
         command.add_argument("--run-at", type=_utc_time, required=True, help="scheduled time, ISO 8601, UTC by default")
     for command in (poll, deliver):
         command.add_argument("--connections", type=int, default=8, help="calls made at the same time")

@@ -72,6 +72,11 @@ def response_time(text: Column) -> Column:
     return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
 
 
+def day_in_observation_id(name: str = "id") -> Column:
+    """The date within an `observation_id`; null for any other text."""
+    return F.regexp_extract(name, r"_([1-9]\d{3}-\d\d-\d\d)_\d\d(?:-\d\d)?\z", 1).try_cast("date")
+
+
 def observation_id(product_id: Column, time: Column, grain: timedelta = HOUR) -> Column:
     """`<product>_yyyy-MM-dd_HH`, followed by `-mm` at minute grain; null without a product."""
     return F.concat(product_id.cast("string"), F.lit("_"), F.translate(time_text(time, grain), " :", "_-"))

@@ -13,6 +13,7 @@ from pricetide.functions.prices import DROP_RATIO, has_dropped, price_change
 from pricetide.functions.text import strip_tags
 from pricetide.functions.times import MARKET_ZONE, to_local_time
 from pricetide.operators.filters import SERIES_ORDER, having
+from pricetide.operators.normalize import union_batches
 from pricetide.scaling.joins import lookup
 
 
@@ -48,11 +49,24 @@ def lifetime_prices(warehouse: DataFrame) -> DataFrame:
 
     This is a single aggregation that does not depend on row order, so it also runs on a stream.
     """
+    return price_summaries(having(warehouse, "productid"))
+
+
+def price_summaries(warehouse: DataFrame) -> DataFrame:
+    """`lifetime_prices`, with one more row for the offers that have no product id."""
     totals = [exact_sum(F.col("lprice")).alias("price_sum"), F.count("*").alias("n_rows")]
-    products = having(warehouse, "productid", "lprice").groupBy("productid")
+    products = having(warehouse, "lprice").groupBy("productid")
     return products.agg(*first_last_observation(), *extreme_price_times(), *totals)
 
 
+def merge_lifetimes(*parts: DataFrame) -> DataFrame:
+    """The `lifetime_prices` of all rows, from those of their parts. Any further columns are counts, and add up."""
+    rows = union_batches(*parts)
+    merges = {"first": F.min, "last": F.max, "lowest": F.max, "highest": F.max, "price_sum": exact_sum}
+    figures = (merges.get(name, F.sum)(F.col(name)).alias(name) for name in rows.drop("productid").columns)
+    return rows.groupBy("productid").agg(*figures)
+
+
 def mart_rows(lifetimes: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """The mart rows of `lifetime_prices`, with times in `zone` and titles without tags."""
     first, last, lowest, highest = (F.col(name) for name in ("first", "last", "lowest", "highest"))

@@ -56,16 +56,20 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda rows, batch: rows.unionByName(batch, allowMissingColumns=True), batches)
 
 
-def union_histories(warehouse: DataFrame, observations: DataFrame) -> DataFrame:
-    """Both histories under the observations' names and types. Nothing is merged or dropped."""
-    translated = warehouse.withColumns(
+def as_observations(warehouse: DataFrame) -> DataFrame:
+    """Add the columns that the observations name or type differently. An id that is no number becomes null."""
+    return warehouse.withColumns(
         {
-            "source": F.lit("warehouse"),
-            "id": F.col("id").cast("string"),
             "mall_name": F.col("mallname"),
             "product_id": parse_number(F.col("productid")),
             "product_type": F.col("producttype").cast("string"),
         }
     )
+
+
+def union_histories(warehouse: DataFrame, observations: DataFrame) -> DataFrame:
+    """Both histories under the observations' names and types. Nothing is merged or dropped."""
+    origin = {"source": F.lit("warehouse"), "id": F.col("id").cast("string")}
+    translated = as_observations(warehouse).withColumns(origin)
     combined = union_batches(translated, observations.withColumn("source", F.lit("observations")))
     return combined.select("source", *schemas.OBSERVATION.names, "inserted_at").withColumnRenamed("id", "source_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -16,11 +17,11 @@ from pricetide.functions.prices import change_rate, price_change
 from pricetide.functions.times import DAY, HOUR, time_literal
 from pricetide.operators.filters import SERIES_ORDER, having
 from pricetide.scaling.checkpoints import pin_with
-from pricetide.scaling.joins import lookup, matching
+from pricetide.scaling.joins import byte_size, key_set, lookup, matching
 from pricetide.scaling.picks import last_per_key, single_value
 from pricetide.scaling.series import Series
 
-DESCRIPTION = ["title", "link", "keyword", "keyword_type"]
+DESCRIPTION = schemas.DESCRIPTION.fieldNames()
 
 # A signal is a deep discount when its price changed by at most this percentage.
 DEEP_DISCOUNT_PCT = -10
@@ -99,7 +100,7 @@ def moving_average(observations: DataFrame, n: int = DEFAULT_RULE.n_points) -> D
 
 
 class Frontier(NamedTuple):
-    """All price points after `horizon`, and each product's last one before: enough to judge recent prices."""
+    """All price points after `horizon`, and the last one before of their products: enough to judge recent prices."""
 
     points: DataFrame
     n_points: int
@@ -107,26 +108,43 @@ class Frontier(NamedTuple):
 
     @classmethod
     def of(cls, points: DataFrame, period: timedelta) -> Frontier:
-        """Condense a history, or an earlier frontier together with the points that have arrived since."""
-        newest = single_value(having(points, "lprice"), F.max("dt"))
-        horizon = newest - period - _ANCHOR_SLACK if newest else datetime.min
+        """Condense a history."""
+        return cls.at(cls.horizon_for(single_value(having(points, "lprice"), F.max("dt")), period), points)
+
+    @classmethod
+    def at(cls, horizon: datetime, points: DataFrame) -> Frontier:
+        """Condense points. The older ones of products that are no longer on offer go before the shuffle."""
         is_recent = F.col("dt") > time_literal(horizon)
-        last_before = last_per_key(points.where(~is_recent), ["product_id"], SERIES_ORDER)
-        return cls(*pin_with(points.where(is_recent).unionByName(last_before), F.count("*")), horizon)
+        recent, n_bytes = pin_with(points.where(is_recent), byte_size(points.select("product_id")))
+        older = matching(points.where(~is_recent), key_set(recent.select("product_id"), n_bytes), "product_id")
+        last_before = last_per_key(older, ["product_id"], SERIES_ORDER)
+        return cls(*pin_with(recent.unionByName(last_before), F.count("*")), horizon)
 
+    def window(self, period: timedelta, history: Callable[[], DataFrame]) -> DataFrame:
+        """The `trailing_window`. The whole `history` is opened only if the latest hours hold no usable row."""
 
-def trailing_window(observations: DataFrame, period: timedelta = DAY, frontier: Frontier | None = None) -> DataFrame:
-    """The `defined_changes` that are less than `period` older than the latest one of the whole table.
+        def changes_of(series: Series) -> tuple[DataFrame, datetime | None]:
+            return pin_with(defined_changes(series).rows.drop("prev_lprice"), F.max("dt"))
 
-    Only the frontier is sorted. The whole history is, if the latest hours hold no usable row.
-    """
-    frontier = frontier or Frontier.of(price_points(observations), period)
-    for points, n_points in ((frontier.points, frontier.n_points), (observations, None)):
-        changes = defined_changes(order_series(points, n_points)).rows.drop("prev_lprice")
-        changes, anchor = pin_with(changes, F.max("dt"))
-        if anchor is not None and anchor - frontier.horizon >= period:
-            break
-    return changes.where(F.col("dt") > time_literal(anchor) - period)
+        changes, anchor = changes_of(order_series(self.points, self.n_points))
+        if anchor is None or anchor - self.horizon < period:
+            changes, anchor = changes_of(order_series(history()))
+        return changes.where(F.col("dt") > time_literal(anchor) - period)
+
+    @staticmethod
+    def horizon_for(newest: datetime | None, period: timedelta) -> datetime:
+        """A time that lies before the window, unless the latest hours hold no usable row."""
+        return newest - period - _ANCHOR_SLACK if newest else datetime.min
+
+    @staticmethod
+    def n_days(period: timedelta) -> int:
+        """How many calendar days the points from the horizon on can touch."""
+        return (period + _ANCHOR_SLACK) // DAY + 2
+
+
+def trailing_window(observations: DataFrame, period: timedelta = DAY) -> DataFrame:
+    """The `defined_changes` that are less than `period` older than the latest one of the whole table."""
+    return Frontier.of(price_points(observations), period).window(period, lambda: observations)
 
 
 def recent_price_stats(recent: DataFrame, n_points: int = DEFAULT_RULE.n_points) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.messages import chat_payload
@@ -21,12 +21,12 @@ from pricetide.operators.filters import having
 from pricetide.plans import layouts
 from pricetide.plans.reports import run_label
 from pricetide.scaling.numbering import number_rows
-from pricetide.sources.chat import ChatTransport, alert_sink
+from pricetide.sources.chat import ChatTransport, Pacing, alert_sink
 from pricetide.sources.tables import Days, Layout, Store
 
 log = logging.getLogger(__name__)
 
-WAVE_SIZE = 100_000
+WAVE_SIZE = 1000
 
 _MESSAGE_KEY = list(layouts.OUTBOX.key)
 
@@ -71,25 +71,35 @@ def queue_all(store: Store, run_at: datetime, kinds: Sequence[AlertKind] = (PRIC
 
 
 def deliver(
-    store: Store, transport: ChatTransport, connections: int = 8, wave_size: int = WAVE_SIZE, days: Days = None
+    store: Store,
+    transport: ChatTransport,
+    connections: int = 8,
+    wave_size: int = WAVE_SIZE,
+    days: Days = None,
+    pacing: Pacing = Pacing(),
 ) -> int:
-    """Send every queued message that is not recorded as delivered, and return how many were refused.
+    """Send every queued message that is not recorded as delivered, and return how many remain.
 
-    Messages go out by run, rule and rank. The tries are recorded after each wave, so a stop repeats
-    at most one wave. A refused message is sent again by the next call. With `days`, only the runs of those
-    days are looked at, which keeps the work from growing with the age of the outbox.
+    A run's discounts arrive by rank, and so do its digests: a message that is still refused after its retries
+    stays queued and holds back the later ones of its own run and rule. The next call resumes there. Tries are
+    recorded after each wave, so a stop repeats at most one wave. With `days`, only the runs of those days are
+    looked at, which keeps the work from growing with the age of the outbox.
     """
     deliveries = store.ensure_table(layouts.DELIVERIES)
     pending = store.ensure_table(layouts.OUTBOX).read(days).join(_delivered(store, days), _MESSAGE_KEY, "left_anti")
-    pending = number_rows(pending, "turn", ["run_at", "rule", "rank", "alert_key"])
-    n_pending, n_refused = pending.count(), 0
+    # Going by rank first puts the next stretch of every lane into each wave.
+    pending = number_rows(pending, "turn", ["rank", *_MESSAGE_KEY])
+    n_pending, n_delivered, blocked = pending.count(), 0, []
     for sent in range(0, n_pending, wave_size):
-        wave = pending.where(F.col("turn").between(sent + 1, sent + wave_size))
-        n_refused += having(deliveries.append(alert_sink(wave, transport, connections)).rows, "error").count()
-    log.info("delivered %d of %d messages", n_pending - n_refused, n_pending)
-    if n_refused:
-        log.warning("%d messages were refused; the errors are in %s", n_refused, deliveries.path)
-    return n_refused
+        wave = pending.where(F.col("turn").between(sent + 1, sent + wave_size) & ~_lane().isin(blocked))
+        tried = deliveries.append(alert_sink(wave, transport, connections, pacing))
+        stuck = F.collect_set(F.when(F.col("rank").isNotNull(), _lane()))
+        n_refused, lanes = having(tried.rows, "error").agg(F.count("*"), stuck).first()
+        n_delivered, blocked = n_delivered + tried.n_rows - n_refused, blocked + lanes
+    log.info("delivered %d of %d messages", n_delivered, n_pending)
+    if n_delivered < n_pending:
+        log.warning("%d messages remain queued; the errors are in %s", n_pending - n_delivered, deliveries.path)
+    return n_pending - n_delivered
 
 
 def outbox_status(store: Store) -> DataFrame:
@@ -101,3 +111,7 @@ def outbox_status(store: Store) -> DataFrame:
 
 def _delivered(store: Store, days: Days = None) -> DataFrame:
     return store.ensure_table(layouts.DELIVERIES).read(days).where(F.col("error").isNull()).select(*_MESSAGE_KEY)
+
+
+def _lane() -> Column:
+    return F.concat_ws(" ", "run_at", "rule")

@@ -16,10 +16,10 @@ from pricetide import schemas
 from pricetide.plans import layouts
 from pricetide.plans.alerts import DIGESTS, DISCOUNTS, PRICE_DROPS, queue, queue_all
 from pricetide.plans.ingest import BY_MINUTE, BY_RESPONSE_TIME, SEOUL_HOURLY, UTC_HOURLY, ingest
-from pricetide.plans.mart import publish_mart
+from pricetide.plans.mart import update_mart
 from pricetide.plans.models import KeywordModels, load_and_summarise
 from pricetide.plans.polling import landed_responses
-from pricetide.plans.signals import publish_signals
+from pricetide.plans.signals import update_signals
 from pricetide.plans.warehouse import append_runs, load_staging, offers_of
 from pricetide.sources.files import scan_table
 from pricetide.sources.tables import Layout, Store
@@ -47,7 +47,7 @@ def responses_to_drop_alerts(spark: SparkSession, locations: Locations, run_at:
     offers = offers_of(store, responses, watch_lists)
     load_staging(store, offers)
     append_runs(store, offers, run_at)
-    publish_mart(store, store.ensure_table(layouts.WAREHOUSE).read())
+    update_mart(store)
     return queue(store, PRICE_DROPS, run_at)
 
 
@@ -55,7 +55,7 @@ def responses_to_buy_signals(spark: SparkSession, locations: Locations, run_at:
     """Observations by UTC hour, buy signals, then the digest and the discount alerts. Returns the signals."""
     store, responses, watch_lists = _open(spark, locations, UTC_HOURLY.table, run_at)
     ingest(store, responses, watch_lists, UTC_HOURLY)
-    signals = publish_signals(store, store.ensure_table(UTC_HOURLY.table).read())
+    signals = update_signals(store, store.ensure_table(UTC_HOURLY.table))
     queue_all(store, run_at, [DIGESTS, DISCOUNTS])
     return signals
 

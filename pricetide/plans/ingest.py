@@ -18,7 +18,7 @@ from pricetide.operators.catalog import OTHER_TYPE, UNKNOWN_TYPE
 from pricetide.operators.normalize import normalize_observations
 from pricetide.operators.quarantine import BUILD_DATE, HIGHEST_PRICE, LOWEST_PRICE, PRODUCT_ID_OR_BLANK
 from pricetide.plans import layouts
-from pricetide.plans.intake import Intake, Screened
+from pricetide.plans.intake import Intake
 from pricetide.plans.merges import replace_unless_refused
 from pricetide.plans.reports import LoadReport, report_load
 from pricetide.scaling.joins import lookup
@@ -50,38 +50,54 @@ class Profile:
     whole_runs: bool = False
 
 
-_HOURLY_INTAKE = Intake(item_rules=(PRODUCT_ID_OR_BLANK, LOWEST_PRICE, HIGHEST_PRICE))
+_HOURLY_RULES = (PRODUCT_ID_OR_BLANK, LOWEST_PRICE, HIGHEST_PRICE)
 
-UTC_HOURLY = Profile(layouts.OBSERVATIONS, _HOURLY_INTAKE, Clock.SCHEDULE, whole_runs=True)
-SEOUL_HOURLY = Profile(layouts.SEOUL_OBSERVATIONS, _HOURLY_INTAKE, Clock.SCHEDULE, MARKET_ZONE, whole_runs=True)
-BY_MINUTE = Profile(layouts.MINUTE_OBSERVATIONS, Intake("map_json", UNKNOWN_TYPE), Clock.RUN_START, id_grain=MINUTE)
+UTC_HOURLY = Profile(
+    layouts.OBSERVATIONS, Intake("ingest_utc_hourly", item_rules=_HOURLY_RULES), Clock.SCHEDULE, whole_runs=True
+)
+SEOUL_HOURLY = Profile(
+    layouts.SEOUL_OBSERVATIONS,
+    Intake("ingest_seoul_hourly", item_rules=_HOURLY_RULES),
+    Clock.SCHEDULE,
+    MARKET_ZONE,
+    whole_runs=True,
+)
+BY_MINUTE = Profile(
+    layouts.MINUTE_OBSERVATIONS, Intake("ingest_by_minute", "map_json", UNKNOWN_TYPE), Clock.RUN_START, id_grain=MINUTE
+)
 BY_RESPONSE_TIME = Profile(
-    layouts.SERVICE_OBSERVATIONS, Intake("groups_json", OTHER_TYPE, response_rules=(BUILD_DATE,)), Clock.SERVICE
+    layouts.SERVICE_OBSERVATIONS,
+    Intake("ingest_by_response_time", "groups_json", OTHER_TYPE, response_rules=(BUILD_DATE,)),
+    Clock.SERVICE,
 )
+PROFILES = (UTC_HOURLY, SEOUL_HOURLY, BY_MINUTE, BY_RESPONSE_TIME)
 
 
-def ingest(store: Store, responses: DataFrame, watch_lists: DataFrame, profile: Profile) -> LoadReport:
+def ingest(
+    store: Store, responses: DataFrame, watch_lists: DataFrame, profile: Profile, all_tries: DataFrame | None = None
+) -> LoadReport:
     """Load responses into the profile's table. Loading them again changes nothing.
 
-    All runs are resolved together and written at once, with the result of applying them in order.
+    All runs are resolved together and written at once, with the result of applying them in order. If
+    `responses` holds only some tries of its runs, `all_tries` tells when the runs began.
     """
     target = store.ensure_table(profile.table)
     with profile.intake.screen(store, responses, watch_lists) as screened:
-        observations = _stamp(screened, profile)
+        observations = _stamp(screened.items, screened.entries if all_tries is None else all_tries, profile)
         if profile.whole_runs:
             refusals = repeated_ids(observations, "run_id").union(unanswered_keywords(screened.entries))
+            refusals = refusals.withColumn("collector", F.lit(profile.intake.collector))
             n_loaded = replace_unless_refused(target, observations, store.ensure_table(layouts.REFUSED_RUNS), refusals)
         else:
             n_loaded = insert_ignore(target, observations, first_by=["response_id", "item_pos"]).n_rows
     return report_load(target, n_loaded)
 
 
-def _stamp(screened: Screened, profile: Profile) -> DataFrame:
-    items = screened.items
+def _stamp(items: DataFrame, tries: DataFrame, profile: Profile) -> DataFrame:
     if profile.clock is Clock.SERVICE:
         dt = snapshot_time(response_time(F.col("build_date")), MINUTE)
     elif profile.clock is Clock.RUN_START:
-        starts = screened.entries.groupBy("run_id").agg(F.min("fetched_at").alias("began_at"))
+        starts = tries.groupBy("run_id").agg(F.min("fetched_at").alias("began_at"))
         items = items.join(lookup(starts), "run_id")
         dt = to_local_time(snapshot_time(F.col("began_at"), MINUTE), profile.zone)
     else:

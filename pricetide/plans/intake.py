@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricetide.operators.catalog import CATALOG_READERS, classify_keywords, keyword_types
 from pricetide.operators.quarantine import ITEM_RULES, Rule, quarantine_rows, rejects, valid_items
@@ -30,8 +31,9 @@ class Screened(NamedTuple):
 
 @dataclass(frozen=True)
 class Intake:
-    """Which rules a load applies, and which watch list setting gives its keywords their types."""
+    """A collector's name, its rules, and the watch list setting that gives its keywords their types."""
 
+    collector: str
     setting: str = "groups_json"
     unlisted_type: str | None = None
     item_rules: tuple[Rule, ...] = ITEM_RULES
@@ -43,7 +45,7 @@ class Intake:
         catalog = CATALOG_READERS[self.setting](watch_lists)
         with alongside(store.spark, lambda: keyword_types(catalog, per_list=True)) as types:
             entries = pin(quarantine_rows(responses, self.item_rules, self.response_rules))
-        with alongside(store.spark, lambda: _set_aside(store, entries)):
+        with alongside(store.spark, lambda: _set_aside(store, entries, self.collector)):
             yield Screened(entries, classify_keywords(valid_items(entries), types.result(), self.unlisted_type))
 
 
@@ -51,11 +53,11 @@ def validate_items(store: Store, responses: DataFrame) -> dict[str, int]:
     """Store valid items and rejects in separate tables, and return the number of rejects by reason."""
     entries = pin(quarantine_rows(responses))
     with alongside(store.spark, lambda: insert_ignore(store.ensure_table(layouts.VALID_ITEMS), valid_items(entries))):
-        _set_aside(store, entries)
+        _set_aside(store, entries, "validation")
         counts = dict(rejects(entries).groupBy("reason").count().collect())
     log.info("set aside: %s", counts)
     return counts
 
 
-def _set_aside(store: Store, entries: DataFrame) -> None:
-    insert_ignore(store.ensure_table(layouts.QUARANTINE), rejects(entries))
+def _set_aside(store: Store, entries: DataFrame, collector: str) -> None:
+    insert_ignore(store.ensure_table(layouts.QUARANTINE), rejects(entries).withColumn("collector", F.lit(collector)))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from pricetide import schemas
+from pricetide.functions.times import day_in_observation_id
 from pricetide.operators.responses import ITEM_FIELDS
 from pricetide.schemas import DATE, INT, LONG, TEXT, TIME, WIDE, columns
 from pricetide.sources.tables import Layout
@@ -17,9 +18,17 @@ def _by_day(name: str, schema: StructType, key: tuple[str, ...], dated_by: str =
 
 
 # Collecting.
-LANDING = Layout("landing", columns(schemas.SEARCH_RESPONSE, keyword_pos=INT), dated_by="run_at")
+LANDING = Layout(
+    "landing", columns(schemas.SEARCH_RESPONSE, keyword_pos=INT, parameters=TEXT, error=TEXT), dated_by="run_at"
+)
 UNREADABLE_SETTINGS = Layout("unreadable_settings", columns(list_id=LONG, setting=TEXT, problem=TEXT))
-QUARANTINE = _by_day("quarantine", columns(schemas.REJECT, run_at=TIME), ("response_id", "item_pos"), "run_at")
+# Collectors differ in their rules, so each keeps its own rejects and refusals.
+QUARANTINE = _by_day(
+    "quarantine",
+    columns(schemas.REJECT, run_at=TIME, collector=TEXT),
+    ("collector", "response_id", "item_pos"),
+    "run_at",
+)
 VALID_ITEMS = _by_day(
     "valid_items",
     columns(
@@ -29,16 +38,22 @@ VALID_ITEMS = _by_day(
     ("response_id", "item_pos"),
     "run_at",
 )
-REFUSED_RUNS = Layout("refused_runs", columns(run_id=LONG, reason=TEXT, detail=TEXT), ("run_id",))
+REFUSED_RUNS = Layout(
+    "refused_runs", columns(run_id=LONG, reason=TEXT, detail=TEXT, collector=TEXT), ("collector", "run_id")
+)
 REFUSED_BATCHES = Layout("refused_batches", columns(batch_id=LONG, reason=TEXT, detail=TEXT), ("batch_id",))
 
 # The warehouse and what is built on it.
-STAGING = Layout("staging", columns(columns(list_id=LONG, response_id=LONG, item_pos=INT), schemas.STAGED_OFFER))
+STAGING = Layout(
+    "staging", columns(columns(list_id=LONG, response_id=LONG, item_pos=INT), schemas.STAGED_OFFER, run_id=LONG)
+)
 WAREHOUSE = Layout("warehouse", columns(schemas.WAREHOUSE_OFFER, response_id=LONG), dated_by="dt")
 COMPACTED_WAREHOUSE = Layout("compacted_warehouse", columns(schemas.WAREHOUSE_OFFER, n_copies=LONG), dated_by="dt")
 ARCHIVE = Layout("archive", schemas.WAREHOUSE_OFFER, dated_by="dt", sorted_by=("productid", "dt", "id"))
 CHANGED_HISTORY = Layout("changed_history", schemas.WAREHOUSE_OFFER)
-MART = Layout("mart", schemas.MART, ("productid",))
+MART = Layout("mart", schemas.MART, ("productid",), patched=True)
+LIFETIMES = Layout("lifetimes", schemas.LIFETIME, ("productid",), patched=True)
+ARCHIVED_LIFETIMES = Layout("archived_lifetimes", columns(schemas.LIFETIME, n_archived=LONG))
 DEDUPED_MART = Layout("deduped_mart", columns(schemas.MART, cluster_id=TEXT, cluster_size=LONG))
 MART_STATE = Layout(
     "mart_state",
@@ -73,13 +88,33 @@ MART_CHANGES = _by_day(
 )
 
 # The observations and what is built on them. Collectors whose clocks differ never share a table.
-OBSERVATIONS = _by_day("observations", columns(schemas.OBSERVATION, response_id=LONG, run_id=LONG), ("id",))
+OBSERVATIONS = Layout(
+    "observations",
+    columns(schemas.OBSERVATION, response_id=LONG, run_id=LONG, warehouse_id=LONG),
+    ("id",),
+    "dt",
+    key_fixes_day=True,
+    day_in_key=day_in_observation_id,
+)
 SEOUL_OBSERVATIONS = replace(OBSERVATIONS, name="seoul_observations")
 MINUTE_OBSERVATIONS = replace(OBSERVATIONS, name="minute_observations")
 SERVICE_OBSERVATIONS = replace(OBSERVATIONS, name="service_observations")
 # An id made during ingestion holds its date. One from a ready-made batch need not.
 MERGED_OBSERVATIONS = Layout("merged_observations", columns(schemas.OBSERVATION, batch_id=LONG), ("id",), "dt")
+MISSED_HOURS = Layout("missed_hours", columns(keyword=TEXT, dt=TIME, n_added=LONG))
 SIGNALS = Layout("signals", schemas.SIGNAL)
+CLOSING_PRICES = Layout(
+    "closing_prices",
+    columns(product_id=LONG, points=ArrayType(columns(dt=TIME, id=TEXT, lprice=LONG))),
+    ("product_id",),
+    patched=True,
+)
+DESCRIPTIONS = Layout(
+    "product_descriptions",
+    columns(product_id=LONG, description=schemas.DESCRIPTION, n_rows=LONG),
+    ("product_id", "description"),
+    patched=True,
+)
 KEYWORD_SUMMARY = _by_day("keyword_summary", schemas.KEYWORD_SUMMARY, ("dt", "keyword"))
 KEYWORD_ANOMALIES = _by_day("keyword_anomalies", schemas.KEYWORD_ANOMALY, ("dt", "keyword"))
 DAILY_TYPE_SUMMARY = Layout(
@@ -91,4 +126,4 @@ DAILY_TYPE_SUMMARY = Layout(
 # Alerts.
 _MESSAGE_KEY = columns(run_at=TIME, rule=TEXT, alert_key=TEXT)
 OUTBOX = _by_day("outbox", columns(_MESSAGE_KEY, rank=LONG, payload=TEXT), tuple(_MESSAGE_KEY.names), "run_at")
-DELIVERIES = Layout("deliveries", columns(_MESSAGE_KEY, error=TEXT), dated_by="run_at")
+DELIVERIES = Layout("deliveries", columns(_MESSAGE_KEY, rank=LONG, error=TEXT, receipt=TEXT), dated_by="run_at")

@@ -6,13 +6,22 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from pricetide.operators.filters import having
 from pricetide.operators.listings import dedupe_listings
-from pricetide.operators.mart import change_feed, changed_price_history, daily_price_states, price_mart
+from pricetide.operators.mart import (
+    change_feed,
+    changed_price_history,
+    daily_price_states,
+    lifetime_prices,
+    mart_rows,
+    merge_lifetimes,
+    price_mart,
+)
 from pricetide.plans import layouts
 from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.picks import last_per_key
 from pricetide.sources.tables import Store
-from pricetide.sources.writes import full_refresh, replace_rows, upsert
+from pricetide.sources.writes import KeyedBatch, full_refresh, replace_rows, upsert
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +33,29 @@ def publish_mart(store: Store, history: DataFrame) -> DataFrame:
     return mart.read()
 
 
+def update_mart(store: Store) -> None:
+    """Bring the mart up to the stored warehouse.
+
+    Each product's lifetime figures are kept as state. Only the rows appended since the last update are read,
+    however late they are, and only their products are written. If the warehouse has lost rows, as it does
+    to the archive, the state is built again from the live rows and the archive's summary.
+    """
+    warehouse, state, mart = map(store.ensure_table, (layouts.WAREHOUSE, layouts.LIFETIMES, layouts.MART))
+    if state.holds(version := warehouse.version):
+        return
+    changes = warehouse.changes_for(state)
+    if changes and changes.removed is None:
+        fresh = KeyedBatch.of(state, lifetime_prices(changes.added))
+        parts, store_state = (fresh.rows, fresh.stored_matches()), state.append
+    else:
+        archived = having(store.ensure_table(layouts.ARCHIVED_LIFETIMES).read(), "productid").drop("n_archived")
+        parts, store_state = (lifetime_prices(warehouse.read()), having(archived, "first")), state.replace
+    lifetimes = pin(merge_lifetimes(*parts))
+    # The state goes last: if the job stops in between, the rerun starts from the same state.
+    mart.append(mart_rows(lifetimes), version)
+    store_state(lifetimes, version)
+
+
 def publish_changed_history(store: Store, history: DataFrame) -> DataFrame:
     """Replace, and return, the table of all rows of the products whose price has changed."""
     return full_refresh(store.ensure_table(layouts.CHANGED_HISTORY), changed_price_history(history))

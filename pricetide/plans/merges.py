@@ -31,10 +31,10 @@ def add_unseen(store: Store, batches: DataFrame) -> LoadReport:
 def replace_unless_refused(target: Table, batches: DataFrame, refused: Table, refusals: DataFrame) -> int:
     """Record the refusals, and apply all other batches in one write. Returns the number of rows written.
 
-    The key of the table `refused` names the column that tells the batches apart. Stored rows keep it
+    The key of the table `refused` ends with the column that tells the batches apart. Stored rows keep it
     too, so a batch that comes late never undoes a newer one.
     """
-    (batch,) = refused.layout.key
+    batch = refused.layout.key[-1]
     refusals, n_bytes = pin_sized(refusals)
     with alongside(target.spark, lambda: insert_ignore(refused, refusals)):
         accepted = surviving_rows(batches, key_set(refusals.select(batch), n_bytes), batch)

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide import schemas
 from pricetide.functions.times import time_literal
 from pricetide.operators.catalog import CATALOG_READERS, unreadable_settings
+from pricetide.operators.filters import having
 from pricetide.operators.normalize import union_batches
-from pricetide.operators.responses import OK_STATUS
+from pricetide.operators.responses import OK_STATUS, is_item, response_items
 from pricetide.plans import layouts
+from pricetide.plans.ingest import BY_MINUTE, ingest
 from pricetide.plans.reports import run_label
-from pricetide.scaling.joins import lookup
+from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.joins import lookup, tiled_join
 from pricetide.scaling.numbering import number_rows
 from pricetide.scaling.picks import single_value
-from pricetide.sources.search import Service
+from pricetide.sources.search import SEARCH_OPTIONS, Service, search_parameters
 from pricetide.sources.tables import Store
 from pricetide.sources.writes import full_refresh
 
@@ -28,6 +33,8 @@ log = logging.getLogger(__name__)
 MAX_TRIES = 3
 RETRY_PAUSE = 2.0
 
+_EXAMPLES_SHOWN = 3
+
 
 def read_catalog(store: Store, watch_lists: DataFrame, setting: str) -> DataFrame:
     """The catalog in the lists' `groups_json` or `map_json`. Lists that cannot be read are stored as a report."""
@@ -69,7 +76,29 @@ def search_with_retries(
     max_tries: int = MAX_TRIES,
     retry_pause: float = RETRY_PAUSE,
 ) -> DataFrame:
-    """Try each request until it succeeds, and return its outcome with its last answer.
+    """Each request's outcome after `land_answers`, with its last answer."""
+    return land_answers(store, requests, service, poll_id, max_tries, retry_pause).select(
+        "run_id",
+        "keyword",
+        F.col("attempt").alias("tries"),
+        F.when(_succeeded(), "ok").otherwise("skipped").alias("outcome"),
+        "response_id",
+        "status",
+        "fetched_at",
+        "body",
+    )
+
+
+def land_answers(
+    store: Store,
+    requests: DataFrame,
+    service: Service,
+    poll_id: str,
+    max_tries: int = MAX_TRIES,
+    retry_pause: float = RETRY_PAUSE,
+    options: Mapping[str, str] = SEARCH_OPTIONS,
+) -> DataFrame:
+    """Try each request until it succeeds, and return its last try as landed, with any `error`.
 
     All requests make their first try together, then the failed ones their second, and so on, so the
     pause is paid once per wave instead of once per failure. A wave is landed before anything reads
@@ -78,31 +107,59 @@ def search_with_retries(
     if max_tries < 1:
         raise ValueError("a request needs at least one try")
     landing = store.ensure_table(layouts.LANDING)
-    succeeded = F.col("status").eqNullSafe(OK_STATUS)
+    parameters = search_parameters(F.col("keyword"), options)
     pending, settled = requests, []
     for attempt in range(1, max_tries + 1):
-        tries = pending.withColumn("attempt", F.lit(attempt))
+        tries = pending.withColumns({"attempt": F.lit(attempt), "parameters": parameters})
         answers = landing.append(service(tries), _wave_id(poll_id, attempt)).rows
-        settled.append(answers.where(succeeded))
-        failed = answers.where(~succeeded)
+        settled.append(answers.where(_succeeded()))
+        failed = answers.where(~_succeeded())
         n_failed = failed.count()
         if not n_failed or attempt == max_tries:
             break
         pending = failed.select(*requests.columns)
         time.sleep(retry_pause)
     if n_failed:
-        log.warning("%d keywords were skipped after %d tries", n_failed, max_tries)
-    return union_batches(*settled, failed).select(
-        "run_id",
-        "keyword",
-        F.col("attempt").alias("tries"),
-        F.when(succeeded, "ok").otherwise("skipped").alias("outcome"),
-        "response_id",
-        "status",
-        "fetched_at",
-        "body",
+        examples = [tuple(row) for row in failed.select("keyword", "status", "error").take(_EXAMPLES_SHOWN)]
+        log.warning("%d keywords were skipped, such as %s; all are in %s", n_failed, examples, landing.path)
+    return union_batches(*settled, failed)
+
+
+def poll_and_load(
+    store: Store, watch_lists: DataFrame, schedule: DataFrame, service: Service, poll_id: str
+) -> DataFrame:
+    """Ask once for every keyword of each scheduled list, load the answers by minute, and account for each request.
+
+    `schedule` has one row per `run_id` and `list_id`, with its `run_at` and the `fetched_at` of its start. A
+    request's `outcome` is "error", "failed_request", "bad_body" or "ok". Of its `n_items`, `n_bad` were
+    quarantined and `n_stored` won their id. A rerun with the same `poll_id` asks and adds nothing.
+    """
+    catalog = pin(read_catalog(store, watch_lists, "map_json"))
+    schedule = pin(schedule)
+    requests = tiled_join(schedule.select("run_id", "list_id", "run_at"), catalog, "list_id")
+    tries = land_answers(store, requests.drop("keyword_type"), service, poll_id, max_tries=1)
+    answers = having(tries, "response_id").select(*schemas.SEARCH_RESPONSE.names)
+    ingest(store, answers, watch_lists, BY_MINUTE, all_tries=schedule)
+
+    quarantine, stored = map(store.ensure_table, (layouts.QUARANTINE, BY_MINUTE.table))
+    rejects = quarantine.read(quarantine.days_of(tries)).where(F.col("collector") == BY_MINUTE.intake.collector)
+    winners = stored.read(stored.days_of(schedule.withColumn("dt", F.col("fetched_at"))))
+    counted = {"n_items": response_items(answers), "n_bad": rejects.where(is_item()), "n_stored": winners}
+    marks = (rows.select("response_id", F.lit(1).alias(name)) for name, rows in counted.items())
+    fates = union_batches(*marks, rejects.where(~is_item()).select("response_id", "reason")).groupBy("response_id")
+    fates = fates.agg(F.max("reason").alias("reason"), *(F.count(name).alias(name) for name in counted))
+    outcome = F.when(F.col("status").isNull(), "error").otherwise(F.coalesce("reason", F.lit("ok")))
+    return (
+        tries.join(lookup(catalog.drop("keyword_pos")), ["list_id", "keyword"], "left")
+        .join(lookup(fates), "response_id", "left")
+        .select("run_id", "list_id", "keyword", "keyword_type", outcome.alias("outcome"), *counted)
+        .fillna(0, list(counted))
     )
 
 
+def _succeeded() -> Column:
+    return F.col("status").eqNullSafe(OK_STATUS)
+
+
 def _wave_id(poll_id: str, attempt: int) -> str:
     return f"{poll_id}-try{attempt}"

@@ -21,8 +21,8 @@ class LoadReport:
 
 
 def report_load(target: Table, rows_loaded: int) -> LoadReport:
-    """Log and return a load's figures. The total comes from Parquet footers, not from a scan."""
-    report = LoadReport(target.layout.name, rows_loaded, target.read().count())
+    """Log and return a load's figures."""
+    report = LoadReport(target.layout.name, rows_loaded, target.count())
     log.info("%s: loaded %d rows, %d in total", report.table, report.rows_loaded, report.total_rows)
     return report
 

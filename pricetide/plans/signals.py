@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricetide.operators.signals import DEFAULT_RULE, BuyRule, buy_signals, signal_changes
+from pricetide.functions.times import DAY
+from pricetide.operators.filters import SERIES_ORDER, having
+from pricetide.operators.signals import (
+    DEFAULT_RULE,
+    DESCRIPTION,
+    BuyRule,
+    Frontier,
+    attach_product_info,
+    buy_signals,
+    price_points,
+    recent_price_stats,
+    signal_changes,
+)
 from pricetide.plans import layouts
-from pricetide.sources.tables import Store
-from pricetide.sources.writes import full_refresh
+from pricetide.scaling.picks import single_value
+from pricetide.sources.tables import Changes, Store, Table
+from pricetide.sources.writes import KeyedBatch, full_refresh
+
+# Of how many of its latest days a product's last price is kept. That suits rules with a period of up to 3 days.
+CLOSING_DAYS = 6
 
 
 def publish_signals(store: Store, observations: DataFrame, rule: BuyRule = DEFAULT_RULE) -> DataFrame:
@@ -19,3 +38,84 @@ def refresh_signals(store: Store, observations: DataFrame, rule: BuyRule = DEFAU
     """Replace the signal table, and return which products' signals began, stayed or ended."""
     old = store.ensure_table(layouts.SIGNALS).read()
     return signal_changes(old, publish_signals(store, observations, rule))
+
+
+def update_signals(store: Store, source: Table, rule: BuyRule = DEFAULT_RULE, load_id: str | None = None) -> DataFrame:
+    """`publish_signals` for a stored table, reading only its latest days and those written since the last update.
+
+    All that the rule needs from older rows is a product's last price before the window, and its descriptions.
+    Both are kept as state, which follows late and corrected rows too.
+    """
+    target = store.ensure_table(layouts.SIGNALS)
+    if Frontier.n_days(rule.period) >= CLOSING_DAYS:
+        return full_refresh(target, buy_signals(source.read(), rule), load_id)
+    closing, descriptions = map(store.ensure_table, (layouts.CLOSING_PRICES, layouts.DESCRIPTIONS))
+    for state, catch_up in ((closing, _update_closing_prices), (descriptions, _update_descriptions)):
+        if not state.holds(source.version):
+            catch_up(state, source)
+    recent = _frontier(source, closing.read(), rule.period).window(rule.period, source.read)
+    worth_buying = recent_price_stats(recent, rule.n_points).where(rule.holds())
+    described = attach_product_info(worth_buying, descriptions.read().select("product_id", "description.*"))
+    return full_refresh(target, described, load_id)
+
+
+def _frontier(source: Table, closing: DataFrame, period: timedelta) -> Frontier:
+    newest = single_value(closing, F.max(F.col("points")[0]["dt"]))
+    horizon = Frontier.horizon_for(newest, period)
+    first_day = horizon.date()
+    days = [first_day + n * DAY for n in range((newest.date() - first_day).days + 1)] if newest else []
+    earlier = _points_of(closing).where(source.day < F.lit(first_day.isoformat()).cast("date"))
+    return Frontier.at(horizon, price_points(source.read(days)).unionByName(earlier))
+
+
+def _update_closing_prices(state: Table, source: Table) -> None:
+    changes = source.changes_for(state)
+    if not changes or _empties_a_day(source, changes):
+        state.replace(_closing_prices(price_points(source.read())), source.version)
+        return
+    fresh = KeyedBatch.of(state, _closing_prices(price_points(changes.added)))
+    stored = fresh.stored_matches()
+    still_valid = _points_of(stored)
+    if changes.removed is not None:
+        still_valid = still_valid.where(~source.day.isin(list(source.days_of(changes.removed))))
+    state.append(_closing_prices(_points_of(fresh.rows).union(still_valid)).subtract(stored), source.version)
+
+
+def _empties_a_day(source: Table, changes: Changes) -> bool:
+    """Whether a correction took away all rows of a product on some day, so that an older day would move up."""
+    if changes.removed is None:
+        return False
+    added, removed = (price_points(rows).select("product_id", source.day).distinct() for rows in changes)
+    return not removed.subtract(added).isEmpty()
+
+
+def _closing_prices(points: DataFrame) -> DataFrame:
+    days = points.groupBy("product_id", F.col("dt").cast("date"))
+    closes = days.agg(F.max(F.struct(*SERIES_ORDER, "lprice")).alias("point"))
+    latest_first = F.sort_array(F.collect_list("point"), asc=False)
+    return closes.groupBy("product_id").agg(F.slice(latest_first, 1, CLOSING_DAYS).alias("points"))
+
+
+def _points_of(closing: DataFrame) -> DataFrame:
+    return closing.select("product_id", F.inline("points"))
+
+
+def _update_descriptions(state: Table, source: Table) -> None:
+    """Count the rows of each description, so that one goes when a correction replaces its last row."""
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        description = F.struct(*DESCRIPTION).alias("description")
+        return having(rows, "product_id").select("product_id", description, F.lit(sign).alias("n_rows"))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*state.layout.key).agg(F.nullifzero(F.sum("n_rows")).alias("n_rows"))
+
+    changes = source.changes_for(state)
+    if not changes:
+        state.replace(summed(signed(source.read(), 1)), source.version)
+        return
+    moves = signed(changes.added, 1)
+    if changes.removed is not None:
+        moves = moves.union(signed(changes.removed, -1))
+    moved = KeyedBatch.of(state, having(summed(moves), "n_rows"))
+    state.append(summed(moved.rows.unionByName(moved.stored_matches())), source.version)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.operators import catalog, responses
-from pricetide.plans import ingest, intake, layouts, polling, warehouse
+from pricetide.plans import ingest, intake, layouts, ledger, polling, warehouse
 from pricetide.queries import new_store
 from pricetide.sources.files import read_input
-from pricetide.sources.search import RecordedService
+from pricetide.sources.search import RecordedService, Service
 
 
 def keywords_from_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,13 +29,24 @@ def classify_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.reclassified(read_input(spark, folder, "price_observations"), keywords)
 
 
-def search_with_retries(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of every recorded request when it is replayed with up to three tries."""
+def search_with_retries(spark: SparkSession, folder: str, service: Service | None = None) -> DataFrame:
+    """The outcome of every recorded request with up to three tries, by default answered from the recording."""
     recorded = read_input(spark, folder, "search_responses")
     requests = recorded.groupBy("run_id", "keyword").agg(
         F.min("list_id").alias("list_id"), F.min("run_at").alias("run_at")
     )
-    return polling.search_with_retries(new_store(spark), requests, RecordedService(recorded), "replay", retry_pause=0)
+    in_run = Window.partitionBy("run_id").orderBy("keyword")
+    requests = requests.withColumn("keyword_pos", F.row_number().over(in_run))
+    service = service or RecordedService(recorded)
+    return polling.search_with_retries(new_store(spark), requests, service, "replay", retry_pause=0)
+
+
+def poll_watch_lists(spark: SparkSession, folder: str, service: Service | None = None) -> DataFrame:
+    """What became of each request when every recorded run asks once for each keyword of its list."""
+    recorded, watch_lists = read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists")
+    runs = recorded.groupBy("run_id", "list_id").agg(*(F.min(name).alias(name) for name in ("run_at", "fetched_at")))
+    service = service or RecordedService(recorded.where("attempt = 1"), ("run_id", "list_id", "keyword", "attempt"))
+    return polling.poll_and_load(new_store(spark), watch_lists, runs, service, "replay")
 
 
 def response_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +71,7 @@ def staging_load(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark)
     landed, watch_lists = read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists")
     warehouse.load_staging(store, warehouse.offers_of(store, landed, watch_lists))
-    return store.ensure_table(layouts.STAGING).read()
+    return store.ensure_table(layouts.STAGING).read().drop("run_id")
 
 
 def ingest_utc_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +99,15 @@ def refused_runs(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark)
     landed, watch_lists = read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists")
     ingest.ingest(store, landed, watch_lists, ingest.UTC_HOURLY)
-    return store.ensure_table(layouts.REFUSED_RUNS).read()
+    return store.ensure_table(layouts.REFUSED_RUNS).read().drop("collector")
+
+
+def shared_store_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collector and run, once all five have loaded one store: the items stored, superseded, refused or bad."""
+    store = new_store(spark)
+    landed, watch_lists = read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists")
+    ledger.run_all_collectors(store, landed, watch_lists)
+    return ledger.account_for_items(store, landed)
 
 
 def _ingested(spark: SparkSession, folder: str, profile: ingest.Profile) -> DataFrame:

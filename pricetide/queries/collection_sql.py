@@ -162,48 +162,104 @@ def observations(
     """
 
 
-def _last_sound_run_wins(rows: str) -> str:
+def _last_sound_run_wins(rows: str, shown: str = OBSERVATION_COLUMNS) -> str:
     return f"""
     WITH offered AS ({rows})
-    SELECT {OBSERVATION_COLUMNS} FROM offered
+    SELECT {shown} FROM offered
     WHERE run_id NOT IN (SELECT run_id FROM offered GROUP BY run_id, id HAVING count(*) > 1)
       AND run_id NOT IN (SELECT run_id FROM ({PARSED_RESPONSES}) GROUP BY run_id, keyword HAVING count(doc) = 0)
     QUALIFY run_id = max(run_id) OVER (PARTITION BY id)
     """
 
 
-def _first_item_wins(rows: str) -> str:
+def _first_item_wins(rows: str, shown: str = OBSERVATION_COLUMNS) -> str:
     return f"""
-    SELECT {OBSERVATION_COLUMNS} FROM ({rows})
+    SELECT {shown} FROM ({rows})
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY response_id, item_pos) = 1
     """
 
 
-INGEST_UTC_HOURLY = _last_sound_run_wins(observations("run_at", product=amount("i.product_id")))
+_SERVICE_TIME = r"""date_trunc('minute', try_strptime(
+    regexp_extract(doc ->> 'lastBuildDate', '^\w+, (\d\d? \w+ \d{4} \d\d:\d\d:\d\d) ', 1), '%d %b %Y %H:%M:%S'
+))"""
+_BY_UTC_HOUR = observations("run_at", product=amount("i.product_id"))
+_BY_SERVICE_TIME = observations(_SERVICE_TIME, unlisted="'기타'")
+_BY_MINUTE = observations(
+    "date_trunc('minute', min(fetched_at) OVER (PARTITION BY run_id))",
+    KEYWORDS_FROM_MAP,
+    unlisted="'알수없음'",
+    id_format="%Y-%m-%d_%H-%M",
+)
+
+INGEST_UTC_HOURLY = _last_sound_run_wins(_BY_UTC_HOUR)
 
 INGEST_SEOUL_HOURLY = _last_sound_run_wins(observations("run_at + INTERVAL 9 HOUR", product=amount("i.product_id")))
 
 REFUSED_RUNS = f"""
-SELECT run_id, 'repeated_id' AS reason, id AS detail
-FROM ({observations("run_at", product=amount("i.product_id"))}) GROUP BY run_id, id HAVING count(*) > 1
+SELECT run_id, 'repeated_id' AS reason, id AS detail FROM ({_BY_UTC_HOUR}) GROUP BY run_id, id HAVING count(*) > 1
 UNION ALL
 SELECT run_id, 'unanswered_keyword', keyword FROM ({PARSED_RESPONSES}) GROUP BY run_id, keyword HAVING count(doc) = 0
 """
 
-INGEST_BY_MINUTE = _first_item_wins(
-    observations(
-        "date_trunc('minute', min(fetched_at) OVER (PARTITION BY run_id))",
-        KEYWORDS_FROM_MAP,
-        unlisted="'알수없음'",
-        id_format="%Y-%m-%d_%H-%M",
-    )
+INGEST_BY_MINUTE = _first_item_wins(_BY_MINUTE)
+
+INGEST_BY_RESPONSE_TIME = _first_item_wins(_BY_SERVICE_TIME)
+
+POLL_WATCH_LISTS = f"""
+WITH asked AS MATERIALIZED (
+    SELECT run_id, list_id, keyword, keyword_type, response_id, status, doc
+    FROM (SELECT DISTINCT run_id, list_id FROM search_responses) JOIN ({KEYWORDS_FROM_MAP}) USING (list_id)
+    LEFT JOIN (
+        FROM ({PARSED_RESPONSES}) WHERE attempt = 1
+        QUALIFY response_id = min(response_id) OVER (PARTITION BY run_id, list_id, keyword)
+    ) USING (run_id, list_id, keyword)
+),
+polled AS MATERIALIZED ({RESPONSE_ITEMS}),
+bad AS MATERIALIZED (FROM ({QUARANTINE_ITEMS}) WHERE item_pos > 0),
+won AS MATERIALIZED ({_first_item_wins(f"FROM ({_BY_MINUTE}) SEMI JOIN asked USING (response_id)", "response_id")})
+SELECT run_id, list_id, keyword, keyword_type,
+       CASE WHEN status IS NULL THEN 'error' WHEN status <> 200 THEN 'failed_request'
+            WHEN doc IS NULL THEN 'bad_body' ELSE 'ok' END AS outcome,
+       (SELECT count(*) FROM polled WHERE response_id = asked.response_id) AS n_items,
+       (SELECT count(*) FROM bad WHERE response_id = asked.response_id) AS n_bad,
+       (SELECT count(*) FROM won WHERE response_id = asked.response_id) AS n_stored
+FROM asked
+"""
+
+
+def _fates(collector: str, is_bad: str, stored: str, other: str = "WHEN false THEN ''") -> str:
+    return f"""
+    SELECT '{collector}' AS collector, run_id, CASE
+        WHEN item_pos IS NULL THEN NULL
+        WHEN {is_bad} OR {amount("lprice")} IS NULL OR {amount("hprice")} IS NULL THEN 'bad'
+        {other} WHEN won THEN 'stored' ELSE 'superseded' END AS fate
+    FROM polled LEFT JOIN (SELECT response_id, item_pos, true AS won FROM ({stored})) USING (response_id, item_pos)
+    """
+
+
+_BAD_ID = f"{number('product_id')} IS NULL"
+_BAD_TYPE = f"product_type IS NOT NULL AND TRY_CAST({number('product_type')} AS INT) IS NULL"
+_HOURLY_FATE = (
+    f"product_id IS NULL OR {amount('product_id')} IS NULL",
+    _last_sound_run_wins(_BY_UTC_HOUR, "*"),
+    "WHEN run_id IN (SELECT run_id FROM refused) THEN 'refused'",
 )
+_UNDATED = "WHEN undated THEN 'undated'"
 
-INGEST_BY_RESPONSE_TIME = _first_item_wins(
-    observations(
-        r"""date_trunc('minute', try_strptime(
-            regexp_extract(doc ->> 'lastBuildDate', '^\w+, (\d\d? \w+ \d{4} \d\d:\d\d:\d\d) ', 1), '%d %b %Y %H:%M:%S'
-        ))""",
-        unlisted="'기타'",
-    )
+SHARED_STORE_LEDGER = f"""
+WITH refused AS MATERIALIZED ({REFUSED_RUNS}), polled AS MATERIALIZED (
+    FROM (SELECT response_id, run_id, {_SERVICE_TIME} IS NULL AS undated FROM ({PARSED_RESPONSES}))
+    LEFT JOIN ({RESPONSE_ITEMS}) USING (response_id, run_id)
+)
+SELECT collector, run_id, count(fate) AS n_items, count(*) FILTER (fate = 'bad') AS n_bad,
+       count(*) FILTER (fate = 'undated') AS n_undated, count(*) FILTER (fate = 'refused') AS n_refused,
+       count(*) FILTER (fate = 'stored') AS n_stored, count(*) FILTER (fate = 'superseded') AS n_superseded
+FROM (
+    {_fates("staging_load", _BAD_TYPE, STAGING_LOAD)}
+    UNION ALL {_fates("ingest_utc_hourly", *_HOURLY_FATE)}
+    UNION ALL {_fates("ingest_seoul_hourly", *_HOURLY_FATE)}
+    UNION ALL {_fates("ingest_by_minute", _BAD_ID, _first_item_wins(_BY_MINUTE, "*"))}
+    UNION ALL {_fates("ingest_by_response_time", _BAD_ID, _first_item_wins(_BY_SERVICE_TIME, "*"), _UNDATED)}
 )
+GROUP BY collector, run_id
+"""

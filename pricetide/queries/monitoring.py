@@ -7,16 +7,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.times import DAY, HOUR, time_literal
+from pricetide import cli
+from pricetide.functions.times import DAY, HOUR, MINUTE, time_literal
 from pricetide.operators import signals
-from pricetide.operators.filters import priced
+from pricetide.operators.filters import having, priced
 from pricetide.operators.mart import upsert_actions
-from pricetide.plans import alerts, end_to_end, layouts, mart, models
+from pricetide.plans import alerts, end_to_end, layouts, mart, models, stages
 from pricetide.plans.signals import publish_signals, refresh_signals
 from pricetide.queries import DEFAULT_RUN_AT, new_store
 from pricetide.scaling.background import alongside
 from pricetide.scaling.picks import single_value
-from pricetide.sources.chat import ChatTransport, dry_run
+from pricetide.scaling.series import Series, Total
+from pricetide.sources.chat import REHEARSAL_RECEIPT, ChatTransport, Pacing, Rehearsal, dry_run
 from pricetide.sources.files import input_path, read_input
 
 
@@ -112,6 +114,40 @@ def alert_outbox_delivery(
     return alerts.outbox_status(store)
 
 
+def ordered_alert_delivery(
+    spark: SparkSession,
+    folder: str,
+    run_at: datetime = DEFAULT_RUN_AT + 10 * MINUTE,
+    transport: ChatTransport = Rehearsal(),
+) -> DataFrame:
+    """The order in which a chat service that refuses some posts accepted the discount alerts of two runs."""
+    store = new_store(spark)
+    publish_signals(store, read_input(spark, folder, "price_observations"))
+    for scheduled in (run_at, run_at + HOUR):
+        ranked = alerts.queue(store, alerts.DISCOUNTS, scheduled)
+    alerts.deliver(store, transport, pacing=Pacing(retry_pause=0))
+
+    receipts = having(store.ensure_table(layouts.DELIVERIES).read(), "receipt").select(
+        "run_at", F.col("rank").alias("alert_rank"), F.inline(F.array(F.from_json("receipt", REHEARSAL_RECEIPT)))
+    )
+    arrivals = Series.of(receipts, ["run_at"], ["accepted_at", "alert_rank"]).totals(arrival_no=Total(F.sum, F.lit(1)))
+    return arrivals.rows.join(ranked, "alert_rank").select(
+        "run_at", "alert_rank", "arrival_no", "n_posts", "product_id", "price_diff_pct", "payload"
+    )
+
+
+def stages_on_stored_tables(spark: SparkSession, folder: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Control figures of what the mart, keyword-model and discount commands make from stored tables alone."""
+    histories = {"warehouse": "offer_history", "observations": "price_observations"}
+    store = new_store(spark, **{table: input_path(folder, name) for table, name in histories.items()})
+    store.ensure_table(layouts.WAREHOUSE)
+    publish_signals(store, store.ensure_table(layouts.OBSERVATIONS).read())
+    for name in ("mart", "keyword-models", "discounts"):
+        if cli.main(["stage", name, "--store", store.root, "--run-at", run_at.isoformat()], spark):
+            raise RuntimeError(f"the stage {name} failed")
+    return stages.control_figures(store)
+
+
 def keyword_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The average, lowest and highest price of every keyword at every snapshot."""
     return models.KeywordModels(new_store(spark)).summarise(read_input(spark, folder, "price_observations"))

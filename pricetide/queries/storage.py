@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide import schemas
 from pricetide.functions.times import MINUTE
 from pricetide.operators import batches, normalize
-from pricetide.plans import layouts, merges, warehouse
+from pricetide.plans import layouts, merges, repairs, retention, warehouse
 from pricetide.queries import DEFAULT_RUN_AT, new_store
 from pricetide.scaling.checkpoints import new_folder
 from pricetide.sources.files import input_path, read_input, read_json_records, write_json_records
@@ -67,3 +67,17 @@ def warehouse_compaction(spark: SparkSession, folder: str) -> DataFrame:
 def history_to_dated_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the figures read back from the warehouse once it is stored as sorted daily folders."""
     return warehouse.archive_by_day(new_store(spark), read_input(spark, folder, "offer_history"))
+
+
+def history_retention(spark: SparkSession, folder: str, keep_days: int = retention.KEEP_DAYS) -> DataFrame:
+    """Each product's lifetime prices and its live and archived rows, once old days have moved to the archive."""
+    store = new_store(spark, warehouse=input_path(folder, "offer_history"))
+    retention.archive_old_days(store, keep_days)
+    return retention.lifetime_report(store)
+
+
+def repair_missed_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The observations that the warehouse supplies for the hours missing from a keyword's history."""
+    store = new_store(spark, observations=input_path(folder, "price_observations"))
+    added = repairs.repair_missed_hours(store, read_input(spark, folder, "offer_history"))
+    return added.select(*schemas.OBSERVATION.names, "warehouse_id")

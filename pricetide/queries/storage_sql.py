@@ -62,3 +62,34 @@ SELECT CAST(dt AS DATE) AS day, count(*) AS n_rows, count(DISTINCT productid) AS
        min(dt) AS first_dt, max(dt) AS last_dt
 FROM offer_history GROUP BY day
 """
+
+HISTORY_RETENTION = """
+WITH counts AS (
+    SELECT productid, count(*) FILTER (live) AS n_live, count(*) FILTER (NOT live) AS n_archived
+    FROM (SELECT *, CAST(dt AS DATE) > CAST(max(dt) OVER () AS DATE) - 7 AS live FROM offer_history) GROUP BY productid
+), prices AS (
+    SELECT productid AS priced, first(lprice ORDER BY dt, id) AS first_price, min(dt) AS first_price_dt,
+           last(lprice ORDER BY dt, id) AS last_price, max(dt) AS last_price_dt,
+           min(lprice) AS min_price, last(dt ORDER BY lprice DESC, dt) AS min_price_dt,
+           max(lprice) AS max_price, last(dt ORDER BY lprice, dt) AS max_price_dt,
+           CAST(sum(lprice) // count(*) AS BIGINT) AS avg_price
+    FROM offer_history WHERE lprice IS NOT NULL GROUP BY productid
+)
+SELECT * EXCLUDE (priced) FROM counts LEFT JOIN prices ON productid IS NOT DISTINCT FROM priced
+"""
+
+REPAIR_MISSED_HOURS = f"""
+WITH present AS (SELECT DISTINCT keyword, date_trunc('hour', dt) AS dt FROM price_observations),
+offers AS (
+    SELECT * EXCLUDE (id) REPLACE (date_trunc('hour', dt) AS dt), id AS warehouse_id, offer_history.dt AS seen_at,
+           mallname AS mall_name, {number("productid")} AS product_id, CAST(producttype AS VARCHAR) AS product_type
+    FROM offer_history
+), candidates AS (
+    SELECT *, product_id || '_' || strftime(dt, '%Y-%m-%d_%H') AS id
+    FROM offers ANTI JOIN present USING (keyword, dt)
+    JOIN (SELECT keyword, min(dt) AS earliest, max(dt) AS latest FROM present GROUP BY keyword) USING (keyword)
+    WHERE product_id IS NOT NULL AND dt BETWEEN earliest AND latest
+)
+SELECT {OBSERVATION_COLUMNS}, warehouse_id FROM candidates ANTI JOIN price_observations USING (id)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seen_at, warehouse_id) = 1
+"""

@@ -16,7 +16,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """One observation per product and hour, from the newest response that had it."""
     store, watch_lists = new_store(spark), read_input(spark, folder, "watch_lists")
     loads.stream_ingest(store, stream_input(spark, folder, "search_responses"), watch_lists).awaitTermination()
-    return store.ensure_table(layouts.OBSERVATIONS).read().drop("run_id")
+    return store.ensure_table(layouts.OBSERVATIONS).read().drop("run_id", "warehouse_id")
 
 
 def stream_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,18 @@ REJECT = columns(response_id=LONG, item_pos=INT, run_id=LONG, keyword=TEXT, reas
 
 _LISTING = columns(title=TEXT, dt=TIME, link=TEXT, keyword=TEXT, keyword_type=TEXT)
 
+DESCRIPTION = columns(title=TEXT, link=TEXT, keyword=TEXT, keyword_type=TEXT)
+
+LIFETIME = columns(
+    productid=TEXT,
+    first=WAREHOUSE_PRICE,
+    last=columns(WAREHOUSE_PRICE, DESCRIPTION),
+    lowest=columns(cheapness=LONG, dt=TIME, lprice=LONG),
+    highest=columns(lprice=LONG, dt=TIME),
+    price_sum=WIDE,
+    n_rows=LONG,
+)
+
 MART = columns(
     columns(productid=TEXT),
     _LISTING,

@@ -2,20 +2,43 @@
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricetide.schemas import TEXT, columns
 from pricetide.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Takes one JSON payload, and raises if the service did not accept it.
-ChatTransport = Callable[[str], object]
+# What a `Rehearsal` answers, as JSON.
+REHEARSAL_RECEIPT = "accepted_at long, n_posts int, payload string"
+
+
+class Post(str):
+    """A JSON payload, which also tells its message's `key` and `rank`, so that a service can recognise repeats."""
+
+    key: tuple
+    rank: int | None
+
+
+# Takes one payload, and raises if the service did not accept it. A text that it returns is kept as the receipt.
+ChatTransport = Callable[[Post], object]
+
+
+@dataclass(frozen=True)
+class Pacing:
+    """How many seconds pass before each message, and before its retry. Each further retry waits twice as long."""
+
+    pause: float = 0.0
+    retries: int = 1
+    retry_pause: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -34,24 +57,57 @@ def dry_run(payload: str) -> None:
     """A transport that accepts every payload and sends nothing."""
 
 
-def alert_sink(messages: DataFrame, transport: ChatTransport, connections: int = 8) -> DataFrame:
-    """Send each row's `payload`, and return the other columns with an `error` that is null on success.
+class Rehearsal:
+    """A transport for drills that sends nothing, and refuses the first post of every `every`-th rank."""
+
+    def __init__(self, every: int = 2):
+        self._every, self._key, self._n_posts = every, None, 0
+
+    def __call__(self, post: Post) -> str:
+        self._key, self._n_posts = post.key, self._n_posts + 1 if post.key == self._key else 1
+        if self._n_posts == 1 and post.rank and post.rank % self._every == 0:
+            raise ConnectionError("rehearsed refusal")
+        return json.dumps({"accepted_at": time.time_ns(), "n_posts": self._n_posts, "payload": post})
 
-    Sending happens when the result is computed, so write it once and read that. Each of the
-    `connections` tasks sends its share in order of `turn`; one connection keeps the order exactly.
+
+def alert_sink(
+    messages: DataFrame, transport: ChatTransport, connections: int = 8, pacing: Pacing = Pacing()
+) -> DataFrame:
+    """Send outbox rows, and return the tried ones with an `error`, null on success, and any `receipt`.
+
+    The ranked messages of one run and rule form a lane, which one task sends in order and leaves at the first
+    message that fails for good. Lanes and unranked messages are shared among `connections` tasks. Sending happens
+    when the result is computed, so write it once and read that.
     """
 
-    def error_of(payload: str) -> str | None:
-        try:
-            transport(payload)
-        except Exception as error:
-            return f"{type(error).__name__}: {error}"
-        return None
+    def outcome(post: Post) -> tuple[str | None, str | None]:
+        for attempt in range(pacing.retries + 1):
+            time.sleep(pacing.retry_pause * 2 ** (attempt - 1) if attempt else pacing.pause)
+            try:
+                receipt = transport(post)
+            except Exception as failure:
+                error = f"{type(failure).__name__}: {failure}"
+            else:
+                return None, receipt if isinstance(receipt, str) else None
+        return error, None
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocked = None
         for batch in batches:
-            errors = pa.array([error_of(payload) for payload in batch["payload"].to_pylist()], pa.string())
-            yield batch.drop_columns("payload").append_column("error", errors)
-
-    queues = messages.repartition(connections, "turn").sortWithinPartitions("turn")
-    return queues.mapInArrow(send, columns(messages.drop("payload").schema, error=TEXT))
+            tried, outcomes = [], []
+            for place, row in enumerate(batch.to_pylist()):
+                lane, post = (row["run_at"], row["rule"]), Post(row["payload"])
+                post.key, post.rank = (*lane, row["alert_key"]), row["rank"]
+                if lane != blocked:
+                    tried.append(place)
+                    outcomes.append(outcome(post))
+                    blocked = lane if outcomes[-1][0] and post.rank else None
+            if tried:
+                errors, receipts = (pa.array(values, pa.string()) for values in zip(*outcomes))
+                sent = batch.take(tried).drop_columns("payload")
+                yield sent.append_column("error", errors).append_column("receipt", receipts)
+
+    unordered = F.when(F.col("rank").isNull(), F.col("alert_key"))
+    queues = messages.repartition(connections, "run_at", "rule", unordered)
+    queues = queues.sortWithinPartitions("run_at", "rule", "rank", "alert_key")
+    return queues.mapInArrow(send, columns(messages.drop("payload").schema, error=TEXT, receipt=TEXT))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ class FileSystem:
     """The few direct operations that tables need, on whichever Hadoop file system holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path, self._paths_of, self._as_sequence = _java_helpers(spark._jvm)
         self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self, path: str) -> str:
@@ -31,8 +32,9 @@ class FileSystem:
         return self._system.makeQualified(self._path(path)).toString()
 
     def matches(self, pattern: str) -> list[str]:
-        """The absolute paths that a glob pattern matches."""
-        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ()]
+        """The absolute paths that a glob pattern matches, in order. They leave the JVM as one text."""
+        found = self._system.globStatus(self._path(pattern))
+        return sorted(self._as_sequence(self._paths_of(found)).mkString("\n").split("\n")) if found else []
 
     def make_folder(self, path: str) -> None:
         """Make a folder and its parents, unless they exist."""
@@ -56,11 +58,17 @@ class FileSystem:
             return file.readAllBytes().decode()
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small new file."""
-        with closing(self._system.create(self._path(path), False)) as file:
+        """Write a small file."""
+        with closing(self._system.create(self._path(path))) as file:
             file.write(text.encode())
 
 
+@cache
+def _java_helpers(jvm) -> tuple:
+    hadoop = jvm.org.apache.hadoop
+    return hadoop.fs.Path, hadoop.fs.FileUtil.stat2Paths, jvm.scala.Predef.genericWrapArray
+
+
 def scan_table(spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read a file or a folder of files."""
     return spark.read.schema(schema).format(file_format).load(location)

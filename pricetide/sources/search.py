@@ -1,22 +1,24 @@
 """The shopping search service as a source.
 
-A *service* takes a DataFrame of tries, with `run_id`, `keyword` and `attempt`, and returns it with
-the columns `response_id`, `status`, `fetched_at` and `body`. A try without an answer has a null status.
+A *service* takes a DataFrame of tries, with `run_id`, `keyword`, `attempt` and the request's `parameters` as
+JSON. It returns them with the columns `response_id`, `status`, `fetched_at`, `body` and `error`. A try without
+an answer has a null status, and an `error` that says why.
 """
 
 from __future__ import annotations
 
+import json
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from http.client import HTTPException
+from functools import partial
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.scaling.joins import lookup
@@ -42,6 +44,12 @@ _MAX_ATTEMPTS = 10**2
 _ANSWERS_PER_BATCH = 64
 
 
+def search_parameters(keyword: Column, options: Mapping[str, str] = SEARCH_OPTIONS) -> Column:
+    """The parameters of the search for a keyword, as a JSON object."""
+    fixed = (F.lit(value).alias(name) for name, value in options.items())
+    return F.to_json(F.struct(F.coalesce(keyword, F.lit("")).alias("query"), *fixed))
+
+
 @dataclass(frozen=True)
 class HttpSearch:
     """A transport that sends a GET to `url`. Credentials go into `headers`."""
@@ -65,50 +73,58 @@ class LiveService:
 
     Each task waits `pause` seconds after a call, which caps the request rate. Tries also need a
     `keyword_pos`: response ids rise with run, keyword position and attempt, whichever task is faster.
+    Whatever the transport raises fails that one try and no other.
     """
 
     transport: SearchTransport
     connections: int = 8
     pause: float = 0.0
-    options: Mapping[str, str] = field(default_factory=SEARCH_OPTIONS.copy)
 
     def __call__(self, tries: DataFrame) -> DataFrame:
         fits = (F.col("keyword_pos") < _MAX_KEYWORDS) & (F.col("attempt") < _MAX_ATTEMPTS)
         serial = (F.col("run_id") * _MAX_KEYWORDS + F.col("keyword_pos")) * _MAX_ATTEMPTS + F.col("attempt")
         too_many = F.raise_error("too many keywords or attempts in one run to number the responses")
         numbered = tries.withColumn("response_id", F.when(fits, serial).otherwise(too_many))
-        answered = columns(numbered.schema, status=INT, fetched_at=TIME, body=TEXT)
-        return numbered.repartition(self.connections, "response_id").mapInArrow(self._answer_all, answered)
-
-    def _answer_all(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                tries = batch.slice(start, _ANSWERS_PER_BATCH)
-                statuses, times, bodies = zip(*map(self._answer, tries["keyword"].to_pylist()))
-                yield (
-                    tries.append_column("status", pa.array(statuses, pa.int32()))
-                    .append_column("fetched_at", pa.array(times, pa.timestamp("us")))
-                    .append_column("body", pa.array(bodies, pa.string()))
-                )
-
-    def _answer(self, keyword: str | None) -> tuple[int | None, datetime, str | None]:
-        try:
-            status, body = self.transport({"query": keyword or "", **self.options})
-        except (OSError, HTTPException):
-            status, body = None, None
-        fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
-        time.sleep(self.pause)
-        return status, fetched_at, body
+        answered = columns(numbered.schema, status=INT, fetched_at=TIME, body=TEXT, error=TEXT)
+        ask = partial(_answer_all, transport=self.transport, pause=self.pause)
+        return numbered.repartition(self.connections, "response_id").mapInArrow(ask, answered)
 
 
 class RecordedService:
-    """Replays landed responses, to try a retry policy or a job without the network."""
+    """Replays landed responses, to try a retry policy or a job without the network.
+
+    A try gets the first response that equals it in the columns `matched_on`. Without one, it times out.
+    """
 
-    def __init__(self, responses: DataFrame):
-        recorded = responses.select(*_TRY, "response_id", "status", "fetched_at", "body")
-        answers = first_per_key(recorded, _TRY, ["response_id"])
-        self._answers = lookup(answers.withColumnsRenamed({name: f"_{name}" for name in _TRY}))
+    def __init__(self, responses: DataFrame, matched_on: Sequence[str] = _TRY):
+        recorded = responses.select(*matched_on, "response_id", "status", "fetched_at", "body")
+        self._keys = {name: f"_{name}" for name in matched_on}
+        self._answers = lookup(first_per_key(recorded, matched_on, ["response_id"]).withColumnsRenamed(self._keys))
 
     def __call__(self, tries: DataFrame) -> DataFrame:
-        same_try = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in _TRY]
-        return tries.join(self._answers, same_try, "left").drop(*(f"_{name}" for name in _TRY))
+        same_try = [F.col(asked).eqNullSafe(F.col(recorded)) for asked, recorded in self._keys.items()]
+        answered = tries.join(self._answers, same_try, "left").drop(*self._keys.values())
+        return answered.withColumn("error", F.when(F.col("status").isNull(), "TimeoutError: no answer was recorded"))
+
+
+def _answer_all(batches: Iterable[pa.RecordBatch], transport: SearchTransport, pause: float) -> Iterator[pa.RecordBatch]:
+    def answer(parameters: str) -> tuple[int | None, datetime, str | None, str | None]:
+        try:
+            status, body = transport(json.loads(parameters))
+            status, body, error = pa.scalar(status, pa.int32()).as_py(), pa.scalar(body, pa.string()).as_py(), None
+        except Exception as failure:
+            status, body, error = None, None, f"{type(failure).__name__}: {failure}"
+        fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        time.sleep(pause)
+        return status, fetched_at, body, error
+
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
+            tries = batch.slice(start, _ANSWERS_PER_BATCH)
+            statuses, times, bodies, errors = zip(*map(answer, tries["parameters"].to_pylist()))
+            yield (
+                tries.append_column("status", pa.array(statuses, pa.int32()))
+                .append_column("fetched_at", pa.array(times, pa.timestamp("us")))
+                .append_column("body", pa.array(bodies, pa.string()))
+                .append_column("error", pa.array(errors, pa.string()))
+            )

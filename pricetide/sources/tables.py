@@ -1,21 +1,23 @@
 """Parquet tables in which every write is a new folder.
 
-    <table>/00000001.replace..5f0c1a2b/date=2025-04-02/part-...parquet
-    <table>/00000002.append.run-17.9d3e77c0/date=2025-04-03/part-...parquet
+    <table>/00000001.append.run-16.5f0c1a2b/date=2025-04-02/part-...parquet
+    <table>/since/00000002/00000002.replace..77d0e4aa/date=2025-04-02/part-...parquet
+    <table>/since/00000002/00000003.append.run-17.9d3e77c0/date=2025-04-03/part-...parquet
 
-A folder counts once Spark has put its `_SUCCESS` marker there. So a write happens whole or not at
-all, a job may read the table that it is writing, and no file is ever moved or deleted. A table takes
-one writer at a time.
+A folder counts once it has its `_SUCCESS` marker. So a write happens whole or not at all, a job may read
+the table that it is writing, and no file is ever moved or deleted. Replacing the whole table starts a new
+folder under `since`, and nothing older is listed again. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -24,14 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide.scaling.checkpoints import save_with
+from pricetide.scaling.picks import last_per_key
 from pricetide.sources.files import FileSystem, no_rows, scan_table
 
 # Some days of a table. None stands for all of them.
 Days = Collection[date] | None
 
 _APPEND, _REPLACE, _REPLACE_DAYS = "append", "replace", "days"
-_DAY_FOLDER = "date"
-_SEED_FILE = "_SEED"
+_DAY_FOLDER, _ADDS_TO_DAY = "date", "_adds_to"
+_SEED_FILE, _STRAYS_FILE, _TOTAL_FILE, _DONE_FILE = "_SEED", "_STRAYS", "_TOTAL", "_SUCCESS"
 _LOAD_ID = re.compile(r"[A-Za-z0-9_-]+")
 
 
@@ -41,6 +44,8 @@ class Layout:
 
     `dated_by` names the time column whose date picks a row's folder. `key_fixes_day` promises that
     rows with the same key have the same date, so keyed writes need to look at the batch's days only.
+    `day_in_key` reads that date from the key, which lets the promise be checked for a seed.
+    A `patched` table is a `PatchedTable`.
     """
 
     name: str
@@ -48,7 +53,9 @@ class Layout:
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     key_fixes_day: bool = False
+    day_in_key: Callable[[], Column] | None = None
     sorted_by: tuple[str, ...] = ()
+    patched: bool = False
 
 
 class Stored(NamedTuple):
@@ -58,11 +65,24 @@ class Stored(NamedTuple):
     n_rows: int
 
 
+Check = Callable[[Stored], None] | None
+
+
+class Changes(NamedTuple):
+    """What some writes did. A row that a rewritten day kept is in both; after appends alone, `removed` is None."""
+
+    added: DataFrame
+    removed: DataFrame | None
+
+
 class _Write(NamedTuple):
     number: int
     kind: str
     load_id: str
     folder: str
+    # The folder of each day, which is None in an undated table, and the days whose older rows no longer count.
+    parts: dict[date | None, str]
+    replaces: set[date | None]
 
 
 class Table:
@@ -73,6 +93,7 @@ class Table:
         self.path = path
         self.layout = layout
         self._files = FileSystem(spark, path)
+        self._root = self._files.absolute(path)
         self._seed = self._files.read_text(f"{path}/{_SEED_FILE}")
 
     def create(self, seed: str | None = None) -> Table:
@@ -97,11 +118,6 @@ class Table:
         """Whether the table has neither a seed nor a finished write."""
         return self._seed is None and not self._writes()
 
-    @property
-    def key_fixes_day(self) -> bool:
-        """Whether the layout's promise covers every row. A seed makes no such promise."""
-        return self.layout.key_fixes_day and self._seed is None
-
     @property
     def day(self) -> Column:
         """The date that a row is stored under."""
@@ -113,9 +129,12 @@ class Table:
             return None
         return {day for (day,) in rows.select(self.day).distinct().collect()}
 
-    def written_days(self) -> set[date]:
-        """The days that have a folder, found without reading a row."""
-        return {day for day in self._current()[0] if day is not None}
+    def days_with_keys_of(self, days: Days) -> Days:
+        """The days on which a stored row can have the key of a new row from `days`."""
+        if not self.layout.key_fixes_day or (self._seed and not self.layout.day_in_key):
+            return None
+        strays = self._noted(f"{self.path}/{_STRAYS_FILE}", self._strays) if self._seed else []
+        return {*days, *(date.fromisoformat(stored) for named, stored in strays if date.fromisoformat(named) in days)}
 
     def on_days(self, rows: DataFrame, days: Days) -> DataFrame:
         """The rows that fall on these days."""
@@ -127,74 +146,112 @@ class Table:
 
     def read(self, days: Days = None, with_seed: bool = True) -> DataFrame:
         """The rows as they are now; later writes do not show. With `days`, no other day is opened."""
-        folders, seed = self._current()
-        rows = self._scan([folder for day, group in folders.items() if days is None or day in days for folder in group])
-        return rows.union(self.on_days(seed, days)) if with_seed and seed is not None else rows
+        return self._rows_after(self._writes(), days, with_seed)
+
+    def count(self) -> int:
+        """The number of rows. It is noted with the last write, so the next count needs only what came since."""
+        writes = self._writes()
+
+        def from_last_total() -> int:
+            for n_counted in range(len(writes) - 1, 0, -1):
+                if (total := self._note(f"{writes[n_counted - 1].folder}/{_TOTAL_FILE}")) is not None:
+                    added, removed = self._changes(writes[:n_counted], writes[n_counted:])
+                    return total + added.count() - (0 if removed is None else removed.count())
+            return self._rows_after(writes).count()
+
+        return self._noted(f"{writes[-1].folder}/{_TOTAL_FILE}", from_last_total) if writes else from_last_total()
 
     def latest_rows(self) -> DataFrame:
-        """The rows of the last append, if that has rows and is the last write. Otherwise all rows."""
-        last = self._writes()[-1:]
-        rows = self._scan([write.folder for write in last if write.kind == _APPEND])
-        return self.read() if rows.isEmpty() else rows
+        """The rows of the last append that had any; without one, all rows."""
+        appended = (self._scan([write.folder]) for write in reversed(self._writes()) if write.kind == _APPEND)
+        return next((rows for rows in appended if not rows.isEmpty()), None) or self.read()
 
     def holds(self, load_id: str | None) -> bool:
-        """Whether a write with this id has finished."""
-        return any(write.load_id == load_id for write in self._writes())
+        """Whether a write with this id has ever finished."""
+        return bool(self._folders_of(load_id))
 
     def loaded(self, load_id: str) -> Stored:
         """What the finished write with this id stored."""
-        rows = self._scan([write.folder for write in self._writes() if write.load_id == load_id])
+        rows = self._scan(self._folders_of(load_id))
         return Stored(rows, rows.count())
 
     @property
     def version(self) -> str:
         """Names the table's present state. Use it as the load id when writing something derived from it."""
-        return f"{self.layout.name}-v{max((write.number for write in self._writes()), default=0)}"
+        return f"{self.layout.name}-v{_last_number(self._writes())}"
 
     def days_changed_for(self, derived: Table) -> Days:
         """The days written here since the `version` that `derived` last took in; None if that may be any day."""
-        last_load = next((write.load_id for write in reversed(derived._writes())), "")
-        name, _, number = last_load.rpartition("-v")
-        if name != self.layout.name:
-            return None
-        since = {write: parts for write, parts in self._parts().items() if write.number > int(number)}
-        if any(write.kind == _REPLACE for write in since):
-            return None
-        return {day for parts in since.values() for day in parts}
-
-    def append(self, rows: DataFrame, load_id: str | None = None) -> Stored:
-        """Add rows. A `load_id` that was written before adds nothing."""
-        return self._write(rows, _APPEND, load_id)
+        halves = self._split_at(derived)
+        return halves and {day for write in halves[1] for day in write.parts}
+
+    def changes_for(self, derived: Table) -> Changes | None:
+        """What was written here since the `version` that `derived` last took in; None if it must start afresh."""
+        halves = self._split_at(derived)
+        return halves and self._changes(*halves)
+
+    def append(self, rows: DataFrame, load_id: str | None = None, check: Check = None) -> Stored:
+        """Add rows. A `load_id` that was written before adds nothing. See `replace` for `check`."""
+        return self._write(rows, _APPEND, load_id, check=check)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        load_id: str | None = None,
+        days: Days = None,
+        adding_to: Collection[date] = (),
+        check: Check = None,
+    ) -> Stored:
+        """Replace the whole table, or only `days` and the days of `rows` not in `adding_to`, once per `load_id`.
+
+        `check` sees the written files before they count. If it raises, the table stays as it was.
+        """
+        marks = [*(f"{_DAY_FOLDER}={day}" for day in days or ()), *(f"{_ADDS_TO_DAY}={day}" for day in adding_to)]
+        return self._write(rows, _REPLACE if days is None else _REPLACE_DAYS, load_id, marks, check)
 
-    def replace(self, rows: DataFrame, load_id: str | None = None, days: Days = None) -> Stored:
-        """Replace the whole table, or only `days` and the days of `rows`, once per `load_id`."""
-        if days is None:
-            return self._write(rows, _REPLACE, load_id)
-        return self._write(rows, _REPLACE_DAYS, load_id, days)
+    def compact(self) -> Stored:
+        """Merge all writes into one."""
+        return self.replace(self.read())
 
     def superseded(self) -> list[str]:
         """Folders whose data files no read uses any more, for a retention job to clear."""
-        in_use = {folder for group in self._current()[0].values() for folder in group}
-        written = (folder for parts in self._parts().values() for folder in parts.values())
+        in_use = set(_folders_in_use(self._writes()))
+        eras = [self._root, *self._files.matches(f"{self._root}/since/*")]
+        written = (folder for era in eras for write in self._writes_in(era) for folder in write.parts.values())
         return [folder for folder in written if folder not in in_use]
 
-    def _write(self, rows: DataFrame, kind: str, load_id: str | None, days: Collection[date] = ()) -> Stored:
-        if load_id is not None and not _LOAD_ID.fullmatch(load_id):
-            raise ValueError(f"a load id consists of letters, digits, '_' and '-', unlike {load_id!r}")
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        load_id: str | None,
+        marks: Iterable[str] = (),
+        check: Check = None,
+    ) -> Stored:
         if self.holds(load_id):
             return self.loaded(load_id)
-        number = max((write.number for write in self._writes()), default=0) + 1
-        folder = f"{self.path}/{number:08d}.{kind}.{load_id or ''}.{uuid4().hex[:8]}"
-        for day in days:
-            # The folder marks the day as replaced even if no row is left for it.
-            self._files.make_folder(f"{folder}/{_DAY_FOLDER}={day.isoformat()}")
+        writes = self._writes()
+        number = f"{_last_number(writes) + 1:08d}"
+        era = writes[0].folder.rpartition("/")[0] if writes else self._root
+        if writes and kind == _REPLACE:
+            era = f"{self._root}/since/{number}"
+        folder = f"{era}/{number}.{kind}.{load_id or ''}.{uuid4().hex[:8]}"
+        if load_id:
+            self._files.make_folder(f"{self._root}/_loads/{load_id}/{folder.removeprefix(self._root).replace('/', '~')}")
+        # An empty day folder marks its day as replaced even if no row is left for it.
+        for mark in marks:
+            self._files.make_folder(f"{folder}/{mark}")
         distributed = self._distribute(rows.to(self.layout.schema), kind)
-        return Stored(*save_with(partial(self._save, folder), distributed, F.count("*")))
+        stored = Stored(*save_with(partial(self._save, folder), distributed, F.count("*")))
+        if check:
+            check(stored)
+        self._files.write_text(f"{folder}/{_DONE_FILE}", "")
+        return stored
 
     def _save(self, folder: str, rows: DataFrame) -> DataFrame:
         if self.layout.sorted_by:
             rows = rows.sortWithinPartitions(*self._day_column, *self.layout.sorted_by)
-        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(folder, partitionBy=self._day_column)
         return self._scan([folder])
 
@@ -216,38 +273,71 @@ class Table:
         return rows.hint("rebalance", _DAY_FOLDER) if self.layout.dated_by and kind == _REPLACE else rows
 
     def _writes(self) -> list[_Write]:
+        """The finished writes from the last whole replacement on, oldest first."""
+        eras = [self._root, *self._files.matches(f"{self._root}/since/*")]
+        return next(filter(None, map(self._writes_in, reversed(eras))), [])
+
+    def _writes_in(self, era: str) -> list[_Write]:
+        folders = [marker.rpartition("/")[0] for marker in self._files.matches(f"{era}/*.*.*.*/{_DONE_FILE}")]
+        marked = defaultdict(dict)
+        for path in self._files.matches(f"{era}/*.*.*.*/*=*") if folders and self.layout.dated_by else ():
+            prefix, _, day = path.rpartition("=")
+            marked[prefix][date.fromisoformat(day)] = path
         writes = []
-        for marker in self._files.matches(f"{self.path}/*.*.*.*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
+        for folder in folders:
             number, kind, load_id, _ = folder.rpartition("/")[2].split(".")
-            writes.append(_Write(int(number), kind, load_id, folder))
-        return sorted(writes)
+            parts = marked[f"{folder}/{_DAY_FOLDER}"] if self.layout.dated_by else {None: folder}
+            replaces = parts.keys() - marked[f"{folder}/{_ADDS_TO_DAY}"] if kind == _REPLACE_DAYS else set()
+            if kind == _REPLACE:
+                writes.clear()
+            writes.append(_Write(int(number), kind, load_id, folder, parts, replaces))
+        return writes
+
+    def _folders_of(self, load_id: str | None) -> list[str]:
+        """Every try of a load leaves its folder's name under the load's id, so nothing else has to be listed."""
+        if load_id is None:
+            return []
+        if not _LOAD_ID.fullmatch(load_id):
+            raise ValueError(f"a load id consists of letters, digits, '_' and '-', unlike {load_id!r}")
+        names = (path.rpartition("/")[2] for path in self._files.matches(f"{self._root}/_loads/{load_id}/*"))
+        tries = (self._root + name.replace("~", "/") for name in names)
+        return [folder for folder in tries if self._files.matches(f"{folder}/{_DONE_FILE}")]
 
-    def _parts(self) -> dict[_Write, dict[date | None, str]]:
-        """Each finished write, oldest first, with its folder for each day; the day is None in an undated table."""
-        if self.layout.dated_by is None:
-            return {write: {None: write.folder} for write in self._writes()}
-        writes, parts = self._writes(), defaultdict(dict)
-        for folder in self._files.matches(f"{self.path}/*/{_DAY_FOLDER}=*"):
-            parent, _, day = folder.rpartition(f"/{_DAY_FOLDER}=")
-            parts[parent][date.fromisoformat(day)] = folder
-        return {write: parts[write.folder] for write in writes}
-
-    def _current(self) -> tuple[dict[date | None, list[str]], DataFrame | None]:
-        """The folders in use, by day, and the part of the seed that no write has replaced."""
-        folders: dict[date | None, list[str]] = {}
-        replaced: set[date | None] = set()
-        for write, parts in reversed(self._parts().items()):
-            for day in parts.keys() - replaced:
-                folders.setdefault(day, []).append(parts[day])
-            if write.kind == _REPLACE:
-                return folders, None
-            if write.kind == _REPLACE_DAYS:
-                replaced |= parts.keys()
-        if self._seed is None:
-            return folders, None
-        seed = scan_table(self.spark, self._seed, self.layout.schema)
-        return folders, seed.where(~self.day.isin(list(replaced))) if replaced else seed
+    def _split_at(self, derived: Table) -> tuple[list[_Write], list[_Write]] | None:
+        """The writes that `derived` has taken in, and the later ones, unless those replaced the whole table."""
+        name, _, number = next((write.load_id for write in reversed(derived._writes())), "").rpartition("-v")
+        if name != self.layout.name:
+            return None
+        writes = self._writes()
+        later = [write for write in writes if write.number > int(number)]
+        return None if later and later[0].kind == _REPLACE else (writes[: len(writes) - len(later)], later)
+
+    def _changes(self, earlier: list[_Write], later: list[_Write]) -> Changes:
+        replaced = _replaced_days(later)
+        return Changes(self._scan(_folders_in_use(later)), self._rows_after(earlier, replaced) if replaced else None)
+
+    def _rows_after(self, writes: list[_Write], days: Days = None, with_seed: bool = True) -> DataFrame:
+        rows = self._scan(_folders_in_use(writes, days))
+        if not (with_seed and self._seed) or (writes and writes[0].kind == _REPLACE):
+            return rows
+        seed, replaced = scan_table(self.spark, self._seed, self.layout.schema), _replaced_days(writes)
+        return rows.union(self.on_days(seed.where(~self.day.isin(list(replaced))) if replaced else seed, days))
+
+    def _strays(self) -> list[tuple[str, str]]:
+        """The day in the key and the real day, for the seed's rows in which they differ."""
+        named = self.layout.day_in_key()
+        differing = scan_table(self.spark, self._seed, self.layout.schema).where(named != self.day)
+        return differing.select(named.cast("string"), self.day.cast("string")).distinct().collect()
+
+    def _note(self, path: str):
+        """A note ends with a line break, so one that a stop cut short is none."""
+        text = self._files.read_text(path) or ""
+        return json.loads(text) if text.endswith("\n") else None
+
+    def _noted(self, path: str, find_out: Callable):
+        if (fact := self._note(path)) is None:
+            self._files.write_text(path, json.dumps(fact := find_out()) + "\n")
+        return fact
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -255,6 +345,43 @@ class Table:
         return self.spark.read.schema(self.layout.schema).parquet(*sorted(folders), recursiveFileLookup=True)
 
 
+class PatchedTable(Table):
+    """An undated table of one row per key, for state of which each load changes a small part.
+
+    An append holds only the changed rows, and overrides earlier rows of their keys when the table is read.
+    A row that is null but for its key removes that key. Every `MAX_PATCHES` loads, the table is written whole.
+    """
+
+    MAX_PATCHES = 24
+
+    def create(self, seed: str | None = None) -> Table:
+        if seed:
+            raise ValueError(f"{self.path} is derived from other tables and takes no seed")
+        return super().create()
+
+    def read(self, days: Days = None, with_seed: bool = True) -> DataFrame:
+        return self._overlaid(self._layers() or [self._scan([])])
+
+    def count(self) -> int:
+        return self.read().count()
+
+    def append(self, rows: DataFrame, load_id: str | None = None, check: Check = None) -> Stored:
+        if len(self._writes()) <= self.MAX_PATCHES:
+            return super().append(rows, load_id, check)
+        return self.replace(self._overlaid([*self._layers(), rows.to(self.layout.schema)]), load_id, check=check)
+
+    def _layers(self) -> list[DataFrame]:
+        return [self._scan([write.folder]) for write in self._writes()]
+
+    def _overlaid(self, layers: list[DataFrame]) -> DataFrame:
+        (base, *patches), key = layers, list(self.layout.key)
+        if not patches:
+            return base
+        patches = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(patches)))
+        latest = last_per_key(patches, key, ["_layer"]).drop("_layer").dropna("all", subset=base.drop(*key).columns)
+        return latest.unionByName(base.join(patches.select(*key), key, "left_anti"))
+
+
 class Store:
     """A folder that holds one table per layout. `seeds` name, by table, where its starting rows are."""
 
@@ -265,4 +392,21 @@ class Store:
 
     def ensure_table(self, layout: Layout) -> Table:
         """Open the layout's table, creating it if absent."""
-        return Table(self.spark, f"{self.root}/{layout.name}", layout).create(self._seeds.get(layout.name))
+        kind = PatchedTable if layout.patched else Table
+        return kind(self.spark, f"{self.root}/{layout.name}", layout).create(self._seeds.get(layout.name))
+
+
+def _last_number(writes: list[_Write]) -> int:
+    return writes[-1].number if writes else 0
+
+
+def _replaced_days(writes: list[_Write]) -> set[date]:
+    return {day for write in writes for day in write.replaces}
+
+
+def _folders_in_use(writes: list[_Write], days: Days = None) -> list[str]:
+    folders, replaced = [], set()
+    for write in reversed(writes):
+        folders += [part for day, part in write.parts.items() if day not in replaced and (days is None or day in days)]
+        replaced |= write.replaces
+    return folders

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import time_literal
 from pricetide.scaling.checkpoints import pin_with
-from pricetide.scaling.joins import byte_size, join_side, key_set, pin_sized
+from pricetide.scaling.joins import byte_size, join_side, key_set
 from pricetide.scaling.numbering import number_rows
 from pricetide.scaling.picks import first_per_key, single_value
 from pricetide.sources.tables import Stored, Table
@@ -53,17 +53,26 @@ class KeyedBatch:
 
     def stored_matches(self) -> DataFrame:
         """The stored rows whose key is in the batch. A small batch finds them without shuffling the table."""
-        return self.target.read(self.days if self.target.key_fixes_day else None).join(self.keys, self.key, "left_semi")
+        return self.target.read(self.target.days_with_keys_of(self.days)).join(self.keys, self.key, "left_semi")
 
-    def replace(self, load_id: str | None = None) -> None:
-        """Put the batch in place of its `stored_matches`, rewriting only the days that gain or lose a row."""
+    def replace(self, load_id: str | None = None, losing: Collection[date | None] | None = None) -> None:
+        """Put the batch in place of its `stored_matches`. Only days that lose a row are rewritten.
+
+        A caller that has seen the matches passes their days as `losing`; the day is None in an undated table.
+        """
+        target = self.target
         if not self.n_rows:
             return
-        days = self.days
-        if days and not (self.target.key_fixes_day or self.target.is_new):
-            days = days | self.target.days_of(self.stored_matches())
-        kept = self.target.read(days).join(self.keys, self.key, "left_anti")
-        self.target.replace(kept.unionByName(self.rows, allowMissingColumns=True), load_id, days)
+        if target.layout.patched or target.is_new:
+            losing = ()
+        elif losing is None:
+            losing = {day for (day,) in self.stored_matches().select(_day_or_null(target)).distinct().collect()}
+        if not losing:
+            target.append(self.rows, load_id)
+            return
+        days, adding_to = (None, ()) if self.days is None else (losing, self.days.difference(losing))
+        kept = target.read(days).join(self.keys, self.key, "left_anti")
+        target.replace(kept.unionByName(self.rows, allowMissingColumns=True), load_id, days, adding_to)
 
 
 def full_refresh(target: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -143,10 +152,19 @@ def replace_older(target: Table, rows: DataFrame, version: str, load_id: str | N
     if target.is_new:
         return target.append(rows, load_id).n_rows
     batch = KeyedBatch.of(target, rows)
-    stored = batch.stored_matches().select(*batch.key, F.col(version).alias("_stored"))
-    compared = batch.rows.select(*batch.key, version).join(stored, batch.key)
-    outdated, n_bytes = pin_sized(compared.where(F.col(version) <= F.col("_stored")).select(*batch.key))
+    stored = batch.stored_matches().select(*batch.key, F.col(version).alias("_stored"), _day_or_null(target))
+    is_outdated = F.coalesce(F.col(version) <= F.col("_stored"), F.lit(False))
+    matches, n_bytes, losing = pin_with(
+        batch.rows.select(*batch.key, version).join(stored, batch.key),
+        byte_size(batch.keys, is_outdated),
+        F.collect_set(F.when(~is_outdated, F.struct("_day"))),
+    )
     if n_bytes:
-        batch = KeyedBatch.of(target, batch.rows.join(join_side(outdated, n_bytes), batch.key, "left_anti"))
-    batch.replace(load_id)
+        outdated = join_side(matches.where(is_outdated).select(*batch.key), n_bytes)
+        batch = KeyedBatch.of(target, batch.rows.join(outdated, batch.key, "left_anti"))
+    batch.replace(load_id, {day for (day,) in losing})
     return batch.n_rows
+
+
+def _day_or_null(table: Table) -> Column:
+    return (table.day if table.layout.dated_by else F.lit(None).cast("date")).alias("_day")

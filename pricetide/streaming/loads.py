@@ -31,7 +31,7 @@ def stream_ingest(
     target = store.ensure_table(layouts.OBSERVATIONS)
 
     def load(batch: DataFrame, load_id: str) -> None:
-        with Intake().screen(store, batch, watch_lists) as screened:
+        with Intake("stream_ingest").screen(store, batch, watch_lists) as screened:
             observations = normalize_observations(screened.items, F.col("run_at"))
             newest = last_per_key(observations, ["id"], ["response_id", -F.col("item_pos")])
             replace_older(target, newest, "response_id", load_id)

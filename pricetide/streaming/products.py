@@ -10,34 +10,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricetide import schemas
 from pricetide.functions.prices import DROP_RATIO, has_dropped
-from pricetide.functions.times import HOUR, period_number
+from pricetide.functions.times import HOUR, period_number, time_literal
 from pricetide.operators import signals
 from pricetide.operators.filters import SERIES_ORDER, having, priced
 from pricetide.operators.mart import lifetime_prices, mart_rows
+from pricetide.operators.normalize import union_batches
 from pricetide.plans import layouts
+from pricetide.plans.signals import update_signals
+from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.joins import lookup
 from pricetide.scaling.picks import single_value
 from pricetide.scaling.series import Series, Total
 from pricetide.schemas import LONG, TEXT, TIME, columns
 from pricetide.sources.tables import Layout, Store
-from pricetide.sources.writes import KeyedBatch, full_refresh, replace_rows
+from pricetide.sources.writes import KeyedBatch
 from pricetide.streaming.runner import start
 
 SESSION_GAP = 3 * HOUR
 
-_PRICE_POINT = columns(id=TEXT, product_id=LONG, dt=TIME, lprice=LONG)
-
-PRICE_POINTS = Layout("price_points", _PRICE_POINT)
-PRICE_FRONTIER = Layout("price_frontier", _PRICE_POINT)
-DESCRIPTIONS = Layout("descriptions", columns(product_id=LONG, **dict.fromkeys(signals.DESCRIPTION, TEXT)))
-PEAKS = Layout("peaks", columns(productid=TEXT, peak=LONG, latest=schemas.WAREHOUSE_PRICE), ("productid",))
+SEEN_PRICES = Layout(
+    "seen_prices", columns(columns(id=TEXT, product_id=LONG, dt=TIME, lprice=LONG), schemas.DESCRIPTION), dated_by="dt"
+)
+PEAKS = Layout(
+    "peaks", columns(productid=TEXT, peak=LONG, latest=schemas.WAREHOUSE_PRICE), ("productid",), patched=True
+)
 DROP_OUTBOX = Layout("drop_outbox", columns(id=LONG, productid=TEXT, dt=TIME, last_price=LONG, peak_price=LONG))
 SESSIONS = Layout(
     "listing_sessions",
     columns(
         keyword=TEXT, product_id=LONG, first_seen=TIME, last_seen=TIME, n_rows=LONG, min_price=LONG, max_price=LONG
     ),
-    dated_by="last_seen",
+    ("keyword", "product_id", "first_seen"),
+    sorted_by=("last_seen",),
+    patched=True,
 )
 
 
@@ -46,7 +51,7 @@ def stream_price_mart(store: Store, warehouse: DataFrame, every: str | None = No
     mart = store.ensure_table(layouts.MART)
 
     def publish(updated: DataFrame, load_id: str) -> None:
-        KeyedBatch.of(mart, mart_rows(updated)).replace(load_id)
+        mart.append(pin(mart_rows(updated)), load_id)
 
     return start(store, "price_mart", lifetime_prices(warehouse), publish, every)
 
@@ -56,24 +61,16 @@ def stream_buy_signals(
 ) -> StreamingQuery:
     """Replace the signal table after each batch with the signals of everything read so far.
 
-    The window ends at the latest row of all products, so this is no per-product state. Each batch
-    advances a stored `Frontier` instead; the log of all prices is read only if that falls short.
+    The window ends at the latest row of all products, so Spark's per-key state does not fit. Each batch joins
+    a stored history instead, which `update_signals` follows as it does in the hourly job.
     """
-    all_points, stored_frontier = store.ensure_table(PRICE_POINTS), store.ensure_table(PRICE_FRONTIER)
-    descriptions, target = store.ensure_table(DESCRIPTIONS), store.ensure_table(layouts.SIGNALS)
+    history = store.ensure_table(SEEN_PRICES)
 
     def evaluate(batch: DataFrame, load_id: str) -> None:
-        if stored_frontier.holds(load_id):
-            return
-        points = all_points.append(signals.price_points(batch), load_id).rows
-        descriptions.append(signals.distinct_product_info(batch).subtract(descriptions.read()), load_id)
-        frontier = signals.Frontier.of(stored_frontier.read().unionByName(points), rule.period)
-        recent = signals.trailing_window(all_points.read(), rule.period, frontier)
-        worth_buying = signals.recent_price_stats(recent, rule.n_points).where(rule.holds())
-        full_refresh(target, signals.attach_product_info(worth_buying, descriptions.read()), load_id)
-        full_refresh(stored_frontier, frontier.points, load_id)
+        history.append(batch, load_id)
+        update_signals(store, history, rule, load_id)
 
-    return start(store, "buy_signals", observations.select(*_PRICE_POINT.names, *signals.DESCRIPTION), evaluate, every)
+    return start(store, "buy_signals", observations.select(*SEEN_PRICES.schema.names), evaluate, every)
 
 
 def stream_drop_alerts(
@@ -90,7 +87,7 @@ def stream_drop_alerts(
             batch = batch.unionByName(known, allowMissingColumns=True)
         outbox.append(fresh_drops(batch, ratio), load_id)
         states = batch.groupBy("productid").agg(F.max("peak").alias("peak"), F.max("latest").alias("latest"))
-        replace_rows(peaks, states, load_id=load_id)
+        peaks.append(states, load_id)
 
     steps = priced(warehouse, "productid").select(
         "id", "productid", "dt", F.col("lprice").alias("peak"), F.struct(*SERIES_ORDER, "lprice").alias("latest")
@@ -118,14 +115,17 @@ def stream_listing_sessions(
 ) -> StreamingQuery:
     """Keep one row per unbroken stay of a product in a keyword's results.
 
-    A batch reopens only the days on which a session ended that its rows could reach.
+    A batch looks only at its own listings' sessions that ended within its reach, and writes those that change.
     """
     sessions = store.ensure_table(SESSIONS)
 
     def extend(batch: DataFrame, load_id: str) -> None:
-        if reach := single_value(batch, (F.min("first_seen") - gap).cast("date")):
-            days = {day for day in sessions.written_days() if day >= reach}
-            sessions.replace(merge_sessions(sessions.read(days).unionByName(batch), gap), load_id, days)
+        fresh = KeyedBatch.of(sessions, merge_sessions(batch, gap), ["keyword", "product_id"])
+        reach = time_literal(single_value(fresh.rows, F.min("first_seen") - gap))
+        near = pin(fresh.stored_matches().where(F.col("last_seen") >= reach))
+        merged = pin(merge_sessions(near.unionByName(fresh.rows), gap))
+        absorbed = near.select(*SESSIONS.key).subtract(merged.select(*SESSIONS.key))
+        sessions.append(union_batches(merged.subtract(near), absorbed), load_id)
 
     price = F.when(F.col("lprice") > 0, F.col("lprice"))
     sightings = having(observations, "keyword", "product_id").select(

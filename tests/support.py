@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from pricetide import schemas
 from pricetide.scaling.joins import BROADCAST_SETTING
 from pricetide.scaling.series import PIECE_SETTING
+from pricetide.sources.tables import Table
 
 START = datetime(2025, 6, 9)
 
@@ -101,6 +102,12 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rows_written(table: Table) -> list[int]:
+    """How many rows each write put into files, oldest first."""
+    folders = sorted((marker.parent for marker in Path(table.path).rglob("_SUCCESS")), key=lambda folder: folder.name)
+    return [sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")) for folder in folders]
+
+
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns and the sorted rows that DuckDB gives over a folder of input tables."""
     with duckdb.connect() as database:

@@ -5,9 +5,9 @@ import json
 import pytest
 
 from pricetide import cli, queries
-from pricetide.plans import layouts
+from pricetide.plans import layouts, models, stages
 from pricetide.sources.files import input_path
-from tests.support import at, item, rows_of, write_inputs
+from tests.support import at, item, observed, offers, rows_of, write_inputs
 
 
 def test_every_query_is_listed_with_what_it_does(capsys):
@@ -42,3 +42,42 @@ def test_two_polls_lead_to_a_drop_alert(spark, store, tmp_path, monkeypatch):
     assert rows_of(store.ensure_table(layouts.OUTBOX).read(), "run_at", "rule", "alert_key") == [
         (at(1), "price_drop", "42")
     ]
+
+
+@pytest.fixture(scope="module")
+def histories(tmp_path_factory) -> str:
+    return write_inputs(
+        tmp_path_factory.mktemp("histories"),
+        offer_history=offers("a", [1000, 700]) + offers("b", [5, 6], 3),
+        price_observations=observed(1, [1000] * 12 + [800], keyword="히터"),
+    )
+
+
+def stage(spark, store, name: str, *more: str) -> int:
+    return cli.main(["stage", name, "--store", store.root, "--run-at", "2025-06-12", *more], spark)
+
+
+def test_stages_run_on_stored_tables_alone(spark, histories):
+    assert rows_of(queries.by_name()["stages_on_stored_tables"](spark, histories)) == [
+        ("discounts", "discount_alerts", 1, None, None),
+        ("keyword_models", "keyword_anomalies", 13, 1, at(48)),
+        ("keyword_models", "keyword_summary", 13, 12_800, at(48)),
+        ("mart", "price_drop_alerts", 1, None, None),
+        ("mart", "price_mart", 2, 706, at(10)),
+    ]
+
+
+def test_repeating_a_stage_changes_nothing(spark, store, histories):
+    figures = []
+    for _ in range(2):
+        assert stage(spark, store, "keyword-models", "--history", input_path(histories, "price_observations")) == 0
+        assert stage(spark, store, "mart", "--history", input_path(histories, "offer_history")) == 0
+        figures.append(rows_of(stages.control_figures(store)))
+    assert figures[0] == figures[1]
+
+
+def test_a_missing_input_or_a_failed_model_test_ends_with_a_failure_status(spark, store, histories, monkeypatch):
+    assert stage(spark, store, "discounts") == 1
+    summary = models.keyword_summary
+    monkeypatch.setattr(models, "keyword_summary", lambda *given: summary(*given).union(summary(*given)))
+    assert stage(spark, store, "keyword-models", "--history", input_path(histories, "price_observations")) == 1

@@ -15,6 +15,7 @@ import pytest
 from pricetide import schemas
 from pricetide.plans import layouts, polling
 from pricetide.plans.warehouse import import_table
+from pricetide.queries import collection
 from pricetide.sources import chat, search
 from pricetide.sources.database import Database, range_slices
 from tests.support import START, at, frame, offers, rows_of, tuples
@@ -59,6 +60,26 @@ def test_polling_retries_lands_every_try_and_never_asks_twice(spark, store, tmp_
     assert rows_of(polling.poll(store, catalog.where("list_id = 7"), service, at(1)), "run_id") == [(3,), (3,)]
 
 
+def test_any_error_of_the_transport_costs_only_its_own_keyword(spark, store):
+    def transport(parameters):
+        if parameters["query"] == "broken":
+            raise ValueError("no such thing")
+        return ("fine", {}) if parameters["query"] == "garbled" else (200, "{}")
+
+    keywords = [(1, 1, "fan"), (1, 2, "broken"), (1, 3, "garbled"), (1, 4, "heater")]
+    catalog = tuples(spark, "list_id bigint, keyword_pos int, keyword string", keywords)
+    outcomes = polling.poll(store, catalog, search.LiveService(transport, connections=1), START, max_tries=1)
+    assert [outcome for _, outcome in rows_of(outcomes, "response_id", "outcome")] == ["ok", "skipped", "skipped", "ok"]
+    landed = store.ensure_table(layouts.LANDING).read()
+    assert rows_of(landed.where("keyword = 'broken'"), "error") == [("ValueError: no such thing",)]
+
+
+def test_the_replay_query_sends_the_search_options_to_a_service_of_the_caller(spark, rough_folder):
+    echo = search.LiveService(lambda parameters: (200, json.dumps(parameters)))
+    for keyword, body in rows_of(collection.search_with_retries(spark, rough_folder, echo), "keyword", "body"):
+        assert json.loads(body) == {"query": keyword or "", **search.SEARCH_OPTIONS}
+
+
 def test_http_search_returns_refusals_as_answers(monkeypatch):
     sent = []
 

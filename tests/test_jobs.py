@@ -14,11 +14,14 @@ from pricetide import schemas
 from pricetide.plans import alerts, end_to_end, ingest, layouts, mart, merges, signals, warehouse
 from pricetide.plans.models import KeywordModels
 from pricetide.queries import collection_sql, monitoring, monitoring_sql, storage, storage_sql
+from pricetide.sources.chat import Pacing
 from pricetide.sources.files import input_path, read_input
 from pricetide.sources.tables import Store
 from pricetide.sources.writes import KeyViolation
 from tests.support import START, assert_matches_sql, at, frame, item, observed, offers, response, rows_of, run_sql
 
+HASTY = Pacing(retry_pause=0)
+
 
 @pytest.mark.parametrize(
     ("profile", "sql"), [
@@ -31,7 +34,7 @@ def test_overlapping_loads_equal_one_load(spark, store, rough_folder, profile, s
     responses, watch_lists = (read_input(spark, rough_folder, name) for name in ("search_responses", "watch_lists"))
     ingest.ingest(store, responses.where("run_id <= 30"), watch_lists, profile)
     report = ingest.ingest(store, responses, watch_lists, profile)
-    stored = store.ensure_table(profile.table).read().drop("response_id", "run_id")
+    stored = store.ensure_table(profile.table).read().select(*schemas.OBSERVATION.names)
     assert assert_matches_sql(stored, rough_folder, sql) == report.total_rows
     for layout in (layouts.QUARANTINE, layouts.REFUSED_RUNS):
         assert set(Counter(rows_of(store.ensure_table(layout).read())).values()) <= {1}
@@ -111,10 +114,10 @@ def test_the_model_tests_catch_a_repeated_snapshot(spark, store):
         (
             "responses_to_drop_alerts",
             "offer_history",
-            "publish_mart",
+            "update_mart",
             monitoring_sql.PRICE_DROP_FIGURES_AFTER_RESPONSES,
         ),
-        ("responses_to_buy_signals", "price_observations", "publish_signals", monitoring_sql.RESPONSES_TO_BUY_SIGNALS),
+        ("responses_to_buy_signals", "price_observations", "update_signals", monitoring_sql.RESPONSES_TO_BUY_SIGNALS),
         ("responses_to_anomalies", None, "KeywordModels", monitoring_sql.RESPONSES_TO_ANOMALIES),
     ],
     ids=["drop_alerts", "buy_signals", "anomalies"],
@@ -163,6 +166,39 @@ def test_delivery_sends_only_what_is_not_recorded_as_delivered(spark, store, tmp
     alerts.queue(store, alerts.PRICE_DROPS, START)
     assert alerts.deliver(store, transport_refusing(""), days=[date(2025, 6, 10)]) == 0
     for word, n_refused in (("heater", 1), ("kettle", 0), ("nothing", 0)):
-        assert alerts.deliver(store, transport_refusing(word), connections=2, wave_size=1) == n_refused
+        assert alerts.deliver(store, transport_refusing(word), connections=2, wave_size=1, pacing=HASTY) == n_refused
     first_lines = [json.loads(line)["text"].splitlines()[0] for line in chat.read_text().splitlines()]
     assert first_lines == ["Price drop: kettle", "Price drop: heater"]
+
+
+def test_a_refused_discount_holds_back_only_its_own_run(spark, store, tmp_path):
+    def transport_refusing(key: tuple | None):
+        def send(post) -> None:
+            if post.key == key:
+                raise ConnectionError("try later")
+            with (tmp_path / f"hour{post.key[0].hour}").open("a") as received:
+                received.write(f"{post.rank} ")
+
+        return send
+
+    def arrived(hour: int) -> list[int]:
+        return list(map(int, (tmp_path / f"hour{hour}").read_text().split()))
+
+    prices = [row for product in range(12) for row in observed(product, [1000] * 12 + [500 + product])]
+    signals.publish_signals(store, frame(spark, schemas.OBSERVATION, prices))
+    for hour in (0, 1):
+        alerts.queue(store, alerts.DISCOUNTS, at(hour))
+    assert alerts.deliver(store, transport_refusing((at(0), "discount", "3")), wave_size=10, pacing=HASTY) == 10
+    assert (arrived(0), arrived(1)) == ([1, 2], [*range(1, 13)])
+    assert alerts.deliver(store, transport_refusing(None), pacing=HASTY) == 0
+    assert arrived(0) == arrived(1) == [*range(1, 13)]
+
+
+def test_discounts_arrive_by_rank_although_every_second_needs_a_retry(spark, rough_folder):
+    ranked = rows_of(monitoring.discount_alerts(spark, rough_folder), "alert_rank", "product_id", "message")
+    arrivals = monitoring.ordered_alert_delivery(spark, rough_folder, START).drop("price_diff_pct")
+    assert len(ranked) > 2 and [(*row[:-1], json.loads(row[-1])) for row in rows_of(arrivals)] == [
+        (at(hour), rank, rank, 2 - rank % 2, product, {"text": message})
+        for hour in (0, 1)
+        for rank, product, message in ranked
+    ]

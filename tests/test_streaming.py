@@ -105,7 +105,7 @@ def run_in_instalments(spark, folder: str, work: Path, case: Case) -> Store:
 
 def result_of(store: Store, case: Case) -> DataFrame:
     table = store.ensure_table(case.result) if case.result else KeywordModels(store, HOURLY).anomalies
-    return table.read(with_seed=False).drop("run_id")
+    return table.read(with_seed=False).drop("run_id", "warehouse_id")
 
 
 @pytest.fixture(scope="module")

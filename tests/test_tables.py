@@ -11,10 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pricetide.plans import layouts
 from pricetide.schemas import LONG, TEXT, TIME, columns
 from pricetide.sources import writes
-from pricetide.sources.tables import Layout, Store
-from tests.support import START, at, rows_of, tuples
+from pricetide.sources.files import FileSystem
+from pricetide.sources.tables import Layout, PatchedTable, Store
+from tests.support import START, at, rows_of, rows_written, tuples
 
 PLAIN = Layout("plain", columns(key=TEXT, value=LONG), ("key",))
 DATED = Layout("dated", columns(key=TEXT, dt=TIME), ("key",), "dt")
@@ -149,3 +151,53 @@ def test_a_sorted_layout_orders_every_file(spark, store):
     )
     files = list(Path(table.path).glob("*/*/*.parquet"))
     assert [pq.read_table(file)["key"].to_pylist() for file in files] == [keys, keys]
+
+
+def test_a_keyed_load_rewrites_only_the_days_that_lose_a_row(spark, store):
+    table = store.ensure_table(DATED)
+    for batch, total in ((dated(spark, a=0, b=0, c=1, d=1), 4), (dated(spark, e=1), 5), (dated(spark, a=0, f=1), 6)):
+        writes.upsert(table, batch)
+        assert table.count() == total
+    assert rows_written(table) == [4, 1, 3] and "".join(key for key, _ in rows_of(table.read())) == "abcdef"
+
+
+def test_a_load_opens_only_the_seed_days_that_can_hold_its_ids(spark, store):
+    misplaced = ("7_2025-06-11_00", at(0))
+    seed = tuples(spark, "id string, dt timestamp_ntz", [misplaced, ("8_2025-06-10_00", at(24)), ("odd", at(24))])
+    table = seeded_table(store, layouts.OBSERVATIONS, seed)
+    assert table.days_with_keys_of({DAYS[1]}) == {DAYS[1]}
+    assert table.days_with_keys_of({DAYS[2]}) == {DAYS[0], DAYS[2]}
+    writes.upsert(table, tuples(spark, "id string, dt timestamp_ntz", [(misplaced[0], at(48))]))
+    assert rows_of(table.read(), "dt") == [(at(24),), (at(24),), (at(48),)]
+
+
+def test_a_failed_check_leaves_the_table_as_it_was(spark, table):
+    def refuse(written):
+        raise InterruptedError(written.n_rows)
+
+    with pytest.raises(InterruptedError, match="2"):
+        table.replace(pairs(spark, OVERLAPPING), "load-1", check=refuse)
+    assert rows_of(table.read()) == STORED and not table.holds("load-1")
+    table.append(pairs(spark, OVERLAPPING))
+    assert rows_of(table.read()) == STORED + OVERLAPPING
+
+
+def test_after_a_compaction_older_writes_are_not_listed_but_their_loads_are_known(spark, table, monkeypatch):
+    table.append(pairs(spark, OVERLAPPING), "load-1")
+    table.compact()
+    listed, matches = [], FileSystem.matches
+    monkeypatch.setattr(FileSystem, "matches", lambda files, pattern: listed.append(pattern) or matches(files, pattern))
+    table.append(pairs(spark, REPEATING), "load-2")
+    assert all("/since/" in pattern or "/_loads/load-2/" in pattern for pattern in listed)
+    table.append(pairs(spark, OVERLAPPING), "load-1")
+    assert table.count() == table.read().count() == 6
+
+
+def test_a_patched_table_writes_changes_only_and_is_merged_now_and_then(spark, store, monkeypatch):
+    monkeypatch.setattr(PatchedTable, "MAX_PATCHES", 2)
+    table = store.ensure_table(replace(PLAIN, patched=True))
+    for batch in (STORED, OVERLAPPING, [("a", None)]):
+        writes.upsert(table, pairs(spark, batch))
+    assert rows_of(table.read()) == OVERLAPPING
+    writes.upsert(table, pairs(spark, [("d", 4)]))
+    assert rows_written(table) == [2, 2, 1, 3] and rows_of(table.read()) == [*OVERLAPPING, ("d", 4)]
