@@ -39,6 +39,7 @@ DROP_MODEL = Layout("drop_model", columns(feature=TEXT, coefficient=DOUBLE))
 _HOURS_PER_DAY = DAY // HOUR
 _NUDGE = 0.03
 _COEFFICIENT_DIGITS = 4
+_SCORE_DIGITS = 9
 _SCORE_BINS = 1000
 
 
@@ -135,7 +136,8 @@ def fit(cases: DataFrame) -> dict[str, float]:
 def drop_chance(coefficients: Mapping[str, float]) -> Column:
     """The model's probability for a row of `examples`."""
     terms = (F.col(name) * value for name, value in coefficients.items() if name != INTERCEPT)
-    return 1 / (1 + F.exp(-sum(terms, F.lit(coefficients[INTERCEPT]))))
+    # The JVM's `exp` may differ in its last digit from call to call.
+    return F.round(1 / (1 + F.exp(-sum(terms, F.lit(coefficients[INTERCEPT])))), _SCORE_DIGITS)
 
 
 def ranking_quality(scored: DataFrame) -> float | None:

@@ -26,7 +26,7 @@ def similar_titles(titles: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
 
 
 def approx_similar_titles(
-    titles: DataFrame, min_cosine: float = MIN_COSINE, n_blocks: int = 14, tokens_per_block: int = 4
+    titles: DataFrame, min_cosine: float = MIN_COSINE, n_blocks: int = 20, tokens_per_block: int = 4
 ) -> DataFrame:
     """Nearly all pairs of `similar_titles` and no others, at a fixed number of blocks per title.
 

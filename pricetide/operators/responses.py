@@ -53,11 +53,15 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     raw, body = F.when(F.col("status") == OK_STATUS, F.col("body")), F.col("body")
     as_written = F.when(raw.rlike(_RESPELLED_NUMBER), F.regexp_replace(raw, _UP_TO_NUMBER, '$1"$2"')).otherwise(raw)
+    unique = without_repeats(responses, "response_id", ["attempt"])
+    n_cores = responses.sparkSession.sparkContext.defaultParallelism
+    # Bodies are parsed where they are read, unless they are so few that most cores would have none.
+    if 2 * responses.rdd.getNumPartitions() <= n_cores:
+        unique = unique.repartition(n_cores, "response_id")
     # Nearly every body fits the declared item type and is parsed once. The rest get a second try that
     # leaves `items` aside, to tell a broken body from one with stray values among its items.
     parsed = (
-        without_repeats(responses, "response_id", ["attempt"])
-        .withColumn("body", as_written)
+        unique.withColumn("body", as_written)
         .withColumn("_typed", _parse_document(body, f"items:array<{_ITEM}>"))
         .withColumn("_typed", _if_sound(F.col("_typed")))
         .withColumn("_loose", _parse_document(F.when(F.col("_typed").isNull(), body)))

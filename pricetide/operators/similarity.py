@@ -134,7 +134,7 @@ def spanning_links(vectors: Vectors, min_cosine: float) -> DataFrame:
     are connected through it and need not meet each other, only the rest of the block.
     """
     entries = pin(prefix_entries(vectors, min_cosine))
-    pairs = []
+    links, pairs = [], []
     for _ in range(_LEADER_PASSES):
         blocks = entries.where("seeks").groupBy("block").agg(F.count("*").alias("size"), _leader().alias("leader"))
         leaders, n_bytes = pin_sized(blocks.where(F.col("size") > TILE_ROWS).drop("size"))
@@ -146,9 +146,10 @@ def spanning_links(vectors: Vectors, min_cosine: float) -> DataFrame:
         marked = pin(led.join(lookup(spokes.toDF("leader", "bag", "cosine")), ["leader", "bag"], "left"))
         settled = marked.where(F.col("cosine").isNotNull()).select(*entries.columns)
         entries = marked.where(F.col("cosine").isNull()).select(*entries.columns)
-        pairs += [spokes.drop("cosine"), candidates_between(settled, entries, min_cosine)]
+        links.append(spokes)
+        pairs.append(candidates_between(settled, entries, min_cosine))
     candidates = union_batches(candidates_within(entries, min_cosine), *pairs)
-    return verified(candidates, vectors, vectors, min_cosine).drop("cosine")
+    return union_batches(verified(candidates, vectors, vectors, min_cosine), *links).drop("cosine")
 
 
 def _entry(block: Column, bound: Column, seeks: Column) -> Column:

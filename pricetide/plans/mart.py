@@ -44,16 +44,18 @@ def update_mart(store: Store) -> None:
     if state.holds(version := warehouse.version):
         return
     changes = warehouse.changes_for(state)
+    # The state is written last: if the job stops before that, the rerun starts from the same state.
     if changes and changes.removed is None:
         fresh = KeyedBatch.of(state, lifetime_prices(changes.added))
-        parts, store_state = (fresh.rows, fresh.stored_matches()), state.append
+        lifetimes = pin(merge_lifetimes(fresh.rows, fresh.stored_matches()))
+        mart.append(mart_rows(lifetimes), version)
+        state.append(lifetimes, version)
     else:
-        archived = having(store.ensure_table(layouts.ARCHIVED_LIFETIMES).read(), "productid").drop("n_archived")
-        parts, store_state = (lifetime_prices(warehouse.read()), having(archived, "first")), state.replace
-    lifetimes = pin(merge_lifetimes(*parts))
-    # The state goes last: if the job stops in between, the rerun starts from the same state.
-    mart.append(mart_rows(lifetimes), version)
-    store_state(lifetimes, version)
+        archived = having(store.ensure_table(layouts.ARCHIVED_LIFETIMES).read(), "productid", "first")
+        lifetimes = pin(merge_lifetimes(lifetime_prices(warehouse.read()), archived.drop("n_archived")))
+        renewed = mart_rows(lifetimes)
+        mart.replace(renewed.unionByName(mart.read().join(renewed, "productid", "left_anti")), version)
+        state.replace(lifetimes, version)
 
 
 def publish_changed_history(store: Store, history: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def poll(
     retry_pause: float = RETRY_PAUSE,
 ) -> DataFrame:
     """Start one run per list of the catalog, numbered after the landed runs, and search for its keywords."""
-    last_run = single_value(store.ensure_table(layouts.LANDING).read(), F.max("run_id")) or 0
+    last_first_wave = store.ensure_table(layouts.LANDING).latest_rows(_wave_id("", 1))
+    last_run = single_value(last_first_wave, F.max("run_id")) or 0
     runs = number_rows(catalog.select("list_id").distinct(), "run_id", ["list_id"], after=last_run)
     keywords = catalog.groupBy("list_id", "keyword").agg(F.min("keyword_pos").alias("keyword_pos"))
     requests = keywords.join(lookup(runs), "list_id").withColumn("run_at", time_literal(run_at))

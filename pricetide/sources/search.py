@@ -107,7 +107,9 @@ class RecordedService:
         return answered.withColumn("error", F.when(F.col("status").isNull(), "TimeoutError: no answer was recorded"))
 
 
-def _answer_all(batches: Iterable[pa.RecordBatch], transport: SearchTransport, pause: float) -> Iterator[pa.RecordBatch]:
+def _answer_all(
+    batches: Iterable[pa.RecordBatch], transport: SearchTransport, pause: float
+) -> Iterator[pa.RecordBatch]:
     def answer(parameters: str) -> tuple[int | None, datetime, str | None, str | None]:
         try:
             status, body = transport(json.loads(parameters))

@@ -161,10 +161,13 @@ class Table:
 
         return self._noted(f"{writes[-1].folder}/{_TOTAL_FILE}", from_last_total) if writes else from_last_total()
 
-    def latest_rows(self) -> DataFrame:
-        """The rows of the last append that had any; without one, all rows."""
-        appended = (self._scan([write.folder]) for write in reversed(self._writes()) if write.kind == _APPEND)
-        return next((rows for rows in appended if not rows.isEmpty()), None) or self.read()
+    def latest_rows(self, id_ending: str = "") -> DataFrame:
+        """The rows of the last append that had any, and a load id that ends so. Without one, all rows."""
+        for write in reversed(self._writes()):
+            if write.kind == _APPEND and write.load_id.endswith(id_ending):
+                if not (rows := self._scan([write.folder])).isEmpty():
+                    return rows
+        return self.read()
 
     def holds(self, load_id: str | None) -> bool:
         """Whether a write with this id has ever finished."""
@@ -237,7 +240,8 @@ class Table:
             era = f"{self._root}/since/{number}"
         folder = f"{era}/{number}.{kind}.{load_id or ''}.{uuid4().hex[:8]}"
         if load_id:
-            self._files.make_folder(f"{self._root}/_loads/{load_id}/{folder.removeprefix(self._root).replace('/', '~')}")
+            name = folder.removeprefix(self._root).replace("/", "~")
+            self._files.make_folder(f"{self._root}/_loads/{load_id}/{name}")
         # An empty day folder marks its day as replaced even if no row is left for it.
         for mark in marks:
             self._files.make_folder(f"{folder}/{mark}")

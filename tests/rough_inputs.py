@@ -18,7 +18,8 @@ _HOURS = 80
 _KEYWORDS = ["제습기", "선풍기", "히터", "Fan", "fan", "fan ", "", "😀", "￮"]
 _TYPES = ["여름", "겨울", ""]
 _WORDS = ["소형", "대용량", "Pro", "MAX", "20L", "eco", "무선", "a", "type_c", "Café", "&amp;", "1<2"]
-_ITEM_TEXTS = ["link", "image", "mallName", "brand", "maker", "category1", "category2", "category3", "category4"]
+_OFFER_TEXTS = ["brand", "maker", "image"]
+_ITEM_TEXTS = [*_OFFER_TEXTS, "link", "mallName", "category1", "category2", "category3", "category4"]
 _NUMBER_TEXTS = ["", " ", " 12 ", "\t7\n", "+5", "-5", "007", "1,200", "12.5", "문의", "1" * 19, "１２", None]
 
 
@@ -58,7 +59,7 @@ class _Maker:
             "keyword_type": self.maybe(_TYPES[product % 3]),
             **{f"category{level}": self.maybe(["", "가", "나"][product // level % 3]) for level in (1, 2, 3, 4)},
             "hprice": self.random.choice([0, 0, None, 500]),
-            **{name: f"{name} {product % 5}" if (product + hour) % 19 else None for name in ("brand", "maker", "image")},
+            **{name: f"{name} {product % 5}" if (product + hour) % 19 else None for name in _OFFER_TEXTS},
             "link": self.maybe(f"https://shop.example/{product}"),
             "lprice": self.price(product, hour),
             "title": self.title(product),

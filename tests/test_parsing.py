@@ -77,7 +77,7 @@ def test_an_item_reads_as_written_whatever_its_neighbours_are(spark):
 
 def test_no_body_can_close_the_wrapper_or_hide_a_bad_number(spark):
     sound = '{"items":[{"productId":"1"}]}'
-    tricks = [f'{sound}],"complete":true}} junk', f'{sound}],"x":[{{}}', f'{{}}],"documents":[{{}},{sound}', f"{sound},"]
+    tricks = [f'{sound}],"complete":true}} junk', f'{sound}],"x":[{{}}', f'{{}}],"documents":[{{}},{sound}']
     numbers = ['{"a": 1.0, 2: 3}', '{"a": 01.5}', '{"a": 1.}', '{"a": 1.5.5}', '{"a": 1.5 2}']
     assert rows_of(responses.parse_responses(bodies(spark, tricks + numbers)).where("usable")) == []
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from pricetide import schemas
@@ -11,7 +12,7 @@ from pricetide.analytics.bargains import price_drop_episodes
 from pricetide.analytics.sketches import approx_frequent_title_tokens
 from pricetide.operators import anomalies, mart, quarantine, responses, signals
 from pricetide.sources.files import read_input
-from tests.support import frame, item, plan_of, response
+from tests.support import arrow_table, item, plan_of, response
 
 
 @pytest.fixture
@@ -48,9 +49,11 @@ def test_a_sound_body_is_parsed_once_and_is_no_shuffle_key(spark, rough_folder,
     assert not re.search(r"Exchange \w+partitioning\([^\n]*body", plan_of(parsed))
 
 
-def test_bodies_are_not_shuffled_at_all_unless_a_response_landed_twice(spark):
-    landed = frame(spark, schemas.SEARCH_RESPONSE, [response(1, [item("1")]), response(2)])
-    assert "Exchange" not in plan_of(responses.response_items(landed))
+def test_bodies_in_enough_files_are_not_shuffled_at_all(spark, tmp_path):
+    for number in range(spark.sparkContext.defaultParallelism):
+        landed = arrow_table(schemas.SEARCH_RESPONSE, [response(number, [item("1")])])
+        pq.write_table(landed, tmp_path / f"{number}.parquet")
+    assert "Exchange" not in plan_of(responses.response_items(spark.read.parquet(str(tmp_path))))
 
 
 def test_frequent_tokens_shuffle_counters_only(plan):

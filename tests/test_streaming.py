@@ -19,7 +19,7 @@ from pricetide.queries import storage_sql, streams_sql
 from pricetide.sources.files import input_path, read_input, stream_table
 from pricetide.sources.tables import Layout, Store, Table
 from pricetide.streaming import loads, products, windows
-from tests.support import assert_matches_sql, at, rows_of, started_early, tuples
+from tests.support import arrow_table, assert_matches_sql, at, rows_of, rows_written, started_early, tuples
 
 
 @dataclass(frozen=True)
@@ -136,6 +136,29 @@ def test_every_late_row_is_set_aside_once(stores, name):
     assert len(set(late_ids)) == len(late_ids) == n_late > 0
 
 
+@pytest.mark.parametrize(
+    ("name", "state"),
+    [
+        ("stream_price_mart", layouts.MART),
+        ("stream_drop_alerts", products.PEAKS),
+        ("stream_listing_sessions", products.SESSIONS),
+    ],
+)
+def test_a_batch_writes_only_the_state_that_it_changes(spark, store, tmp_path, name, state):
+    def prices(product: int, hours: list[int]) -> list[dict]:
+        number = str if case.source == "price_observations" else int
+        listing = {"productid": str(product), "product_id": product, "keyword": "히터"}
+        return [{"id": number(100 * hour + product), "dt": at(hour), "lprice": 9 + hour, **listing} for hour in hours]
+
+    case, landing = CASES[name], tmp_path / "landing"
+    schema = schemas.INPUTS[case.source]
+    landing.mkdir()
+    for batch, rows in enumerate([[row for n in range(5) for row in prices(n, [30 * n, 30 * n + 1])], prices(0, [2])]):
+        pq.write_table(arrow_table(schema, rows), landing / f"{batch}.parquet")
+        case.start(store, stream_table(spark, str(landing), schema)).awaitTermination()
+    assert rows_written(store.ensure_table(state)) == [5, 1]
+
+
 def test_a_late_sighting_bridges_two_sessions(spark):
     spans = [(0, 20, 9), (1, 1, 1), (23, 23, 1), (26, 27, 2), (30.5, 30.5, 1)]
     rows = [("히터", 1, at(first), at(last), n, 5, 5) for first, last, n in spans]

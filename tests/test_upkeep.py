@@ -113,7 +113,7 @@ def test_collectors_share_a_store_and_each_accounts_for_every_item(spark, store)
         "staging_load": [(3, 2, 0, 0, 1, 0), (3, 1, 0, 0, 2, 0)],
     }
     assert rows_of(ledger.account_for_items(store, landed)) == [
-        (collector, run_id, *row) for collector, rows in counts.items() for run_id, row in enumerate([*rows, [0] * 6], 1)
+        (name, run_id, *row) for name, rows in counts.items() for run_id, row in enumerate([*rows, [0] * 6], 1)
     ]
     quarantine.replace(quarantine.read().where("item_pos <> 1"))
     with pytest.raises(ledger.LedgerMismatch, match="staging_load"):
@@ -168,7 +168,7 @@ def test_retention_survives_a_stop_and_keeps_lifetime_prices(spark, store, monke
 
 def test_repair_fills_inner_gaps_once_and_changes_no_stored_row(spark, store):
     stored = [("1", 0, "a"), ("1", 4, "a"), ("2", 2, "b")]
-    stored = [{"id": f"{product}_2025-06-09_0{hour}", "dt": at(hour), "keyword": word} for product, hour, word in stored]
+    stored = [{"id": f"{n}_2025-06-09_0{hour}", "dt": at(hour), "keyword": word} for n, hour, word in stored]
     table = store.ensure_table(layouts.OBSERVATIONS)
     table.append(frame(spark, schemas.OBSERVATION, stored))
     seen = [(1, " 01", 1.5), (2, "1", 1.2), (3, "2", 2.1), (4, "x", 3.1), (5, "3", 4.1), (6, "3", 5.1)]

@@ -39,7 +39,8 @@ def arriving(names: str, *rows: tuple) -> dict[str, list[dict]]:
 
 
 def built_at(response_id: int, time: str, *items: dict) -> dict:
-    return response(response_id, body=json.dumps({"lastBuildDate": f"Mon, 09 Jun 2025 {time}:00 +0900", "items": items}))
+    body = {"lastBuildDate": f"Mon, 09 Jun 2025 {time}:00 +0900", "items": items}
+    return response(response_id, body=json.dumps(body))
 
 
 PRICE, MARKET = "productid dt lprice", "keyword product_id dt lprice"
@@ -124,7 +125,7 @@ EXAMPLES = {
         [(at(1), "k", 0.1, 1, 1, 2, 1, 2, -30)],
     ),
     "matched_price_index": Example(
-        seen(MARKET, ("k", 1, 0, 10), ("k", 2, 0, 500), ("k", 1, 1, 80), ("k", 2, 1, 250), ("k", 3, 1, 1), ("k", 1, 3, 1)),
+        seen(MARKET, ("k", 1, 0, 1), ("k", 2, 0, 50), ("k", 1, 1, 8), ("k", 2, 1, 25), ("k", 3, 1, 1), ("k", 1, 3, 1)),
         [("k", at(0), 0, 1.0, 100.0), ("k", at(1), 2, 2.0, 200.0), ("k", at(3), 0, 1.0, 200.0)],
     ),
     "seasonal_price_levels": Example(
@@ -132,7 +133,9 @@ EXAMPLES = {
         [(None, DAYS[0], 2, 1, 0, 0.75), ("s", DAYS[1], 1, 0, 1, 2.0)],
     ),
     "category_price_rollup": Example(
-        seen("product_id dt lprice category1 category4", (1, 0, 10, "x", "x"), (1, 1, 8, "a", None), (2, 0, 3, "a", "b")),
+        seen(
+            "product_id dt lprice category1 category4", (1, 0, 10, "x", "x"), (1, 1, 8, "a", None), (2, 0, 3, "a", "b")
+        ),
         [
             (0, None, None, None, None, 2, 3, 8, 5.5, 1),
             (1, "a", None, None, None, 2, 3, 8, 5.5, 1),
@@ -150,7 +153,7 @@ EXAMPLES = {
         [("A", 2, 2, 2, 0.75), ("B", 2, 2, 1, 2.0)],
     ),
     "search_rank_moves": Example(
-        {"search_responses": [response(1, map(item, "abcd")), response(2, status=500), response(3, map(item, "bacea"))]},
+        {"search_responses": [response(1, map(item, "abcd")), response(2, body="{"), response(3, map(item, "bacea"))]},
         [(3, "a", 1, 2, "down"), (3, "b", 2, 1, "up"), (3, "d", 4, None, "left"), (3, "e", None, 4, "entered")],
         "response_id product_id old_pos new_pos change",
     ),
