@@ -62,7 +62,7 @@ def test_all_pairs_equal_brute_force_including_ties(spark):
     texts = small_vocabulary()
     sets = shingle_sets(texts, 1)
     pairs, members = similar_pairs(documents(spark, texts), Similarity(words=1, threshold=0.7, n_orders=4))
-    expected = [(a, b, share) for a, b, share in links(sets, "0.7") if (a, b) == (sets.index(sets[a]), sets.index(sets[b]))]
+    expected = [link for link in links(sets, "0.7") if all(sets.index(sets[n]) == n for n in link[:2])]
     assert any(share == 0.7 for _, _, share in expected)
     assert_same_rows(rows_of(pairs), expected)
     assert rows_of(members, "doc_id", "class_id") == [(n, sets.index(own)) for n, own in enumerate(sets)]

@@ -58,7 +58,8 @@ def test_every_id_is_packed_once_within_every_capacity(spark, bpe_path, library_
 
 def test_odd_ids_assemble_into_one_sequence(spark, bpe_path, library_ids):
     ids = np.array([*library_ids("same row"), 0, *library_ids("two more"), 0], "<u4")
-    assert rows_of(assemble_sequences(pack_documents(odd_ids(spark), bpe_path, 0))) == [(0, [1, 2], [3, 3], ids.tobytes())]
+    sequences = assemble_sequences(pack_documents(odd_ids(spark), bpe_path, 0))
+    assert rows_of(sequences) == [(0, [1, 2], [3, 3], ids.tobytes())]
     assert pack_documents(documents(spark, []), bpe_path, 0).collect() == []
 
 

@@ -56,5 +56,6 @@ def test_held_out_labels_are_predicted_and_never_used(spark, data_dir, tmp_path)
     for row in held_out:
         row["quality"] = 1 - row["quality"]
     pq.write_table(pa.Table.from_pylist(truth), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    texts_alone = pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts_alone, tmp_path / "documents.parquet")
     assert_same_rows(rows_of(queries.quality_scores(spark, str(tmp_path))), [(n, *rest) for n, rest in scored.items()])

@@ -83,7 +83,7 @@ def test_planted_repeats_equal_brute_force(spark):
 
 def test_crowded_anchors_are_split_without_loss(spark, as_if_large):
     draw = random.Random(3)
-    texts = ["".join(draw.choices("ab", k=25)) + "a shared middle" + "".join(draw.choices("ab", k=25)) for _ in range(60)]
+    texts = ["".join([*draw.choices("ab", k=25), "a shared middle", *draw.choices("ab", k=25)]) for _ in range(60)]
     assert_equals_brute_force(spark, texts, RepeatSearch(min_length=22, anchor_share=0.4, max_anchor_bytes=80))
 
 

@@ -42,7 +42,8 @@ def test_merge_ranks_give_the_library_ids(encoder, library, text):
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_log_probabilities_give_the_library_ids(model_path, byte_fallback):
     # The same pieces as a unigram model, with made-up scores whose sums are exact.
-    model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto.FromString(Path(model_path).read_bytes())
+    formats = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
+    model = formats.ModelProto.FromString(Path(model_path).read_bytes())
     model.trainer_spec.model_type, model.trainer_spec.byte_fallback = model.trainer_spec.UNIGRAM, byte_fallback
     if not byte_fallback:
         del model.pieces[3:259]
