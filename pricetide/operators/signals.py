@@ -100,7 +100,7 @@ def moving_average(observations: DataFrame, n: int = DEFAULT_RULE.n_points) -> D
 
 
 class Frontier(NamedTuple):
-    """All price points after `horizon`, and the last one before of their products: enough to judge recent prices."""
+    """All price points after `horizon`, and at least the last one before of each of their products."""
 
     points: DataFrame
     n_points: int
@@ -108,12 +108,8 @@ class Frontier(NamedTuple):
 
     @classmethod
     def of(cls, points: DataFrame, period: timedelta) -> Frontier:
-        """Condense a history."""
-        return cls.at(cls.horizon_for(single_value(having(points, "lprice"), F.max("dt")), period), points)
-
-    @classmethod
-    def at(cls, horizon: datetime, points: DataFrame) -> Frontier:
-        """Condense points. The older ones of products that are no longer on offer go before the shuffle."""
+        """Condense a history. The older points of products that are no longer on offer go before the shuffle."""
+        horizon = cls.horizon_for(single_value(having(points, "lprice"), F.max("dt")), period)
         is_recent = F.col("dt") > time_literal(horizon)
         recent, n_bytes = pin_with(points.where(is_recent), byte_size(points.select("product_id")))
         older = matching(points.where(~is_recent), key_set(recent.select("product_id"), n_bytes), "product_id")

@@ -31,7 +31,7 @@ COMMON_TOKEN = 64
 SHORT_TITLE = 24
 
 _LEADER_PASSES = 3
-_RAREST_CARRIED = 3
+_RAREST_CARRIED = 6
 _ROUNDING_SLACK = 1e-8
 
 

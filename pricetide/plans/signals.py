@@ -21,6 +21,7 @@ from pricetide.operators.signals import (
     signal_changes,
 )
 from pricetide.plans import layouts
+from pricetide.scaling.checkpoints import pin_with
 from pricetide.scaling.picks import single_value
 from pricetide.sources.tables import Changes, Store, Table
 from pricetide.sources.writes import KeyedBatch, full_refresh
@@ -53,19 +54,21 @@ def update_signals(store: Store, source: Table, rule: BuyRule = DEFAULT_RULE, lo
     for state, catch_up in ((closing, _update_closing_prices), (descriptions, _update_descriptions)):
         if not state.holds(source.version):
             catch_up(state, source)
-    recent = _frontier(source, closing.read(), rule.period).window(rule.period, source.read)
+    recent = _frontier(source, closing, rule.period).window(rule.period, source.read)
     worth_buying = recent_price_stats(recent, rule.n_points).where(rule.holds())
-    described = attach_product_info(worth_buying, descriptions.read().select("product_id", "description.*"))
-    return full_refresh(target, described, load_id)
+    signalling = KeyedBatch.of(descriptions, worth_buying, ["product_id"])
+    known = signalling.stored_matches().select("product_id", "description.*")
+    return full_refresh(target, attach_product_info(signalling.rows, known), load_id)
 
 
-def _frontier(source: Table, closing: DataFrame, period: timedelta) -> Frontier:
-    newest = single_value(closing, F.max(F.col("points")[0]["dt"]))
+def _frontier(source: Table, closing: Table, period: timedelta) -> Frontier:
+    newest = single_value(closing.read(), F.max(F.col("points")[0]["dt"]))
     horizon = Frontier.horizon_for(newest, period)
     first_day = horizon.date()
     days = [first_day + n * DAY for n in range((newest.date() - first_day).days + 1)] if newest else []
-    earlier = _points_of(closing).where(source.day < F.lit(first_day.isoformat()).cast("date"))
-    return Frontier.at(horizon, price_points(source.read(days)).unionByName(earlier))
+    recent = KeyedBatch.of(closing, price_points(source.read(days)))
+    earlier = _points_of(recent.stored_matches()).where(source.day < F.lit(first_day.isoformat()).cast("date"))
+    return Frontier(*pin_with(recent.rows.unionByName(earlier), F.count("*")), horizon)
 
 
 def _update_closing_prices(state: Table, source: Table) -> None:

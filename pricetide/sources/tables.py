@@ -148,6 +148,10 @@ class Table:
         """The rows as they are now; later writes do not show. With `days`, no other day is opened."""
         return self._rows_after(self._writes(), days, with_seed)
 
+    def rows_with(self, keys: DataFrame, days: Days = None) -> DataFrame:
+        """The rows that match a `key_set` in its columns. A small set finds them without shuffling the table."""
+        return self.read(days).join(keys, keys.columns, "left_semi")
+
     def count(self) -> int:
         """The number of rows. It is noted with the last write, so the next count needs only what came since."""
         writes = self._writes()
@@ -364,7 +368,10 @@ class PatchedTable(Table):
         return super().create()
 
     def read(self, days: Days = None, with_seed: bool = True) -> DataFrame:
-        return self._overlaid(self._layers() or [self._scan([])])
+        return self._overlaid(self._layers())
+
+    def rows_with(self, keys: DataFrame, days: Days = None) -> DataFrame:
+        return self._overlaid(self._layers(), keys)
 
     def count(self) -> int:
         return self.read().count()
@@ -375,13 +382,19 @@ class PatchedTable(Table):
         return self.replace(self._overlaid([*self._layers(), rows.to(self.layout.schema)]), load_id, check=check)
 
     def _layers(self) -> list[DataFrame]:
-        return [self._scan([write.folder]) for write in self._writes()]
+        return [self._scan([write.folder]) for write in self._writes()] or [self._scan([])]
+
+    def _overlaid(self, layers: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
+        """`keys` has some of the key columns. Other keys are dropped before anything is shuffled."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
 
-    def _overlaid(self, layers: list[DataFrame]) -> DataFrame:
-        (base, *patches), key = layers, list(self.layout.key)
-        if not patches:
+        base, key = wanted(layers[0]), list(self.layout.key)
+        if len(layers) == 1:
             return base
-        patches = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(patches)))
+        numbered = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers[1:]))
+        patches = wanted(reduce(DataFrame.union, numbered))
         latest = last_per_key(patches, key, ["_layer"]).drop("_layer").dropna("all", subset=base.drop(*key).columns)
         return latest.unionByName(base.join(patches.select(*key), key, "left_anti"))
 

@@ -52,8 +52,8 @@ class KeyedBatch:
         return cls(target, key, rows, n_rows, None if days is None else set(days), keys)
 
     def stored_matches(self) -> DataFrame:
-        """The stored rows whose key is in the batch. A small batch finds them without shuffling the table."""
-        return self.target.read(self.target.days_with_keys_of(self.days)).join(self.keys, self.key, "left_semi")
+        """The stored rows whose key is in the batch."""
+        return self.target.rows_with(self.keys, self.target.days_with_keys_of(self.days))
 
     def replace(self, load_id: str | None = None, losing: Collection[date | None] | None = None) -> None:
         """Put the batch in place of its `stored_matches`. Only days that lose a row are rewritten.
