@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.scaling.joins import by_size
 from pricetide.scaling.repeats import without_repeats
 from pricetide.sources.files import input_path
 
@@ -39,12 +38,17 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return without_repeats(packed, "id", order).select("row.*")
 
 
+def share_of_corpus(rows: DataFrame) -> DataFrame:
+    """A join side that grows with the corpus. It is never broadcast, so a trial run has the plan of a full one."""
+    return rows.hint("merge")
+
+
 def rewrite_texts(docs: DataFrame, edits: DataFrame, rewrite: Callable[[Column, Column], Column]) -> DataFrame:
     """`docs` with all their columns, and with `rewrite(text, spans)` as the text of those that have `edits`.
 
     `edits` are stored rows of `doc_id` and `spans`. A column `n_chars` is kept up to date.
     """
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(by_size(edits), "doc_id", "left")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(share_of_corpus(edits), "doc_id", "left")
     edited = F.col("spans").isNotNull()
     rows = rows.withColumn("text", rewrite(F.when(edited, whole_text("row.text")), F.col("spans")))
     changed = F.col("row").withField("text", F.col("text"))

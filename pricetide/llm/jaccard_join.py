@@ -31,16 +31,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pricetide.llm.arrays import bounds_of, run_starts, scramble
-from pricetide.llm.corpus import one_per_id, texts_of
+from pricetide.llm.corpus import one_per_id, share_of_corpus, texts_of
 from pricetide.llm.groups import smallest_reachable, with_component
 from pricetide.llm.tasks import Chunks, Columns, map_chunks, sum_over_tasks
 from pricetide.llm.words import Words, shingles
 from pricetide.scaling.checkpoints import pin, save_with
-from pricetide.scaling.joins import by_size, tiled_join
+from pricetide.scaling.joins import tiled_join
 from pricetide.scaling.scratch import Save, scratch_tables
 
-# A crowded token's documents are chained in stretches of about this many.
-_CHAIN_ROWS = 256
+# A crowded token's documents are chained in stretches of about this many, and crossed in tiles of this side.
+_CHAIN_ROWS, _TILE_ROWS = 256, 64
 # Frequency levels are the ranks of the sketch's cells, scaled to 16 bits. The top tenth counts as frequent.
 _LEVELS = 1 << 16
 _FREQUENT_LEVEL = _LEVELS * 9 // 10
@@ -86,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     docs = one_per_id(docs)
     copies = _groups(texts_of(docs), similarity).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(by_size(copies), "doc_id", "left_anti").select("row.*")
+    return rows.join(share_of_corpus(copies), "doc_id", "left_anti").select("row.*")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -133,7 +133,7 @@ class _Index:
             schema = "doc_id long, n_shingles long, digest binary, prefix array<long>"
             profiles = save_briefly(map_chunks(texts, profile, schema))
             self.members = save(self._classes(profiles, save_briefly))
-            copies = save_briefly(self.members.where(F.col("doc_id") != F.col("class_id")).select("doc_id"))
+            copies = share_of_corpus(self.members.where(F.col("doc_id") != F.col("class_id")))
             distinct = save_briefly(profiles.drop("digest").join(copies, "doc_id", "left_anti"))
             self.postings = save(self._shared_postings(distinct, save_briefly))
 
@@ -151,7 +151,8 @@ class _Index:
         mixed = postings.join(self._save(largest.where(F.col("n") > 1)), "token")
         is_stray = F.col("group") != F.col("largest")
         entries = self._save(mixed.select("token", _entry("group", is_stray.alias("stray"))))
-        pairs = tiled_join(entries.toDF("token", "own").where("own.stray"), entries.toDF("token", "other"), "token")
+        strays = entries.toDF("token", "own").where("own.stray")
+        pairs = tiled_join(strays, entries.toDF("token", "other"), "token", _TILE_ROWS)
         return _distinct_pairs(pairs.where(~F.col("other.stray") | (F.col("own.group") < F.col("other.group"))))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ class _Index:
         describe = partial(_sets_and_prefixes, similarity=self._similarity, levels=self._levels)
         schema = ", ".join(["doc_id long", *(f"{name} array<long>" for name in ("set", *orders))])
         with scratch_tables(pairs.sparkSession) as save_briefly:
-            texts = self._texts.join(save_briefly(involved), "doc_id", "left_semi")
+            texts = self._texts.join(share_of_corpus(save_briefly(involved)), "doc_id", "left_semi")
             details = save_briefly(map_chunks(texts, describe, schema))
             in_every_order = reduce(and_, (_n_shared(name) > 0 for name in orders))
             pairs = save_briefly(_side_by_side(pairs, details, orders).where(in_every_order).select("a", "b"))
@@ -216,7 +217,7 @@ def _side_by_side(pairs: DataFrame, details: DataFrame, names: list[str]) -> Dat
     # Hubs are on the side `b`. It is joined last, when rows are wide enough for Spark to notice the skew.
     for side in "ab":
         own = details.select(F.col("doc_id").alias(side), *(F.col(name).alias(f"{side}_{name}") for name in names))
-        pairs = pairs.join(own, side)
+        pairs = pairs.join(share_of_corpus(own), side)
     return pairs
 
 

@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 from pricetide.llm.anchors import Segments
 from pricetide.llm.arrays import as_binaries, blocks, bounds_of, bytes_of, owners, ranges, run_starts
 from pricetide.llm.bwt import merge, transform
-from pricetide.llm.corpus import one_per_id, rewrite_texts, texts_of
+from pricetide.llm.corpus import one_per_id, rewrite_texts, share_of_corpus, texts_of
 from pricetide.llm.tasks import CHUNK_BYTES, Chunks, Columns, map_chunks, map_tasks
 from pricetide.scaling.checkpoints import pin
-from pricetide.scaling.joins import by_size, join_side, pin_sized
+from pricetide.scaling.joins import join_side, pin_sized
 from pricetide.scaling.scratch import Save, scratch_tables
 from pricetide.session import task_count
 
@@ -75,7 +75,7 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     an id are left out, and rows that share one count once, with their greatest text. Other columns are ignored.
     """
     texts = texts_of(one_per_id(docs))
-    rows = texts.join(by_size(_repeated_spans(texts, search)), "doc_id", "left")
+    rows = texts.join(share_of_corpus(_repeated_spans(texts, search)), "doc_id", "left")
     data, spans = F.col("text").cast("binary"), F.col("spans")
     return rows.select(
         "doc_id",
