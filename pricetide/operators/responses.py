@@ -34,6 +34,8 @@ ITEM_FIELDS = {
 _ITEM = "struct<" + ",".join(f"{field}:string" for field in ITEM_FIELDS) + ">"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
+_FEW_SPLITS = 4
+
 # No body can know this value, so none can imitate the wrapper that it is parsed in.
 _SEAL = uuid4().hex
 
@@ -53,15 +55,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     raw, body = F.when(F.col("status") == OK_STATUS, F.col("body")), F.col("body")
     as_written = F.when(raw.rlike(_RESPELLED_NUMBER), F.regexp_replace(raw, _UP_TO_NUMBER, '$1"$2"')).otherwise(raw)
-    unique = without_repeats(responses, "response_id", ["attempt"])
-    n_cores = responses.sparkSession.sparkContext.defaultParallelism
-    # Bodies are parsed where they are read, unless they are so few that most cores would have none.
-    if 2 * responses.rdd.getNumPartitions() <= n_cores:
-        unique = unique.repartition(n_cores, "response_id")
     # Nearly every body fits the declared item type and is parsed once. The rest get a second try that
     # leaves `items` aside, to tell a broken body from one with stray values among its items.
     parsed = (
-        unique.withColumn("body", as_written)
+        _once_each(responses)
+        .withColumn("body", as_written)
         .withColumn("_typed", _parse_document(body, f"items:array<{_ITEM}>"))
         .withColumn("_typed", _if_sound(F.col("_typed")))
         .withColumn("_loose", _parse_document(F.when(F.col("_typed").isNull(), body)))
@@ -115,6 +113,14 @@ def top_items(responses: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     return items.select("keyword", (F.col("index") + 1).alias("item_pos"), "response_id", "fetched_at", "item.*")
 
 
+def _once_each(responses: DataFrame) -> DataFrame:
+    """Bodies stay where they are read, unless they lie in so few splits that most cores would have none to parse."""
+    n_cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() <= min(n_cores // 2, _FEW_SPLITS):
+        return responses.repartition(n_cores, "response_id").dropDuplicates(["response_id"])
+    return without_repeats(responses, "response_id", ["attempt"])
+
+
 def _parse_document(body: Column, *fields: str) -> Column:
     # `from_json` stops after the first value. Between two seals, anything but one whole value shows.
     seal = f'{{"seal":"{_SEAL}"}}'

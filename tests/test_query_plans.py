@@ -12,7 +12,7 @@ from pricetide.analytics.bargains import price_drop_episodes
 from pricetide.analytics.sketches import approx_frequent_title_tokens
 from pricetide.operators import anomalies, mart, quarantine, responses, signals
 from pricetide.sources.files import read_input
-from tests.support import arrow_table, item, plan_of, response
+from tests.support import arrow_table, item, plan_of, response, rows_of
 
 
 @pytest.fixture
@@ -43,17 +43,21 @@ def test_one_narrow_filtered_scan_and_one_shuffle(plan, transform, table, column
 def test_a_sound_body_is_parsed_once_and_is_no_shuffle_key(spark, rough_folder, transform):
     parsed = transform(read_input(spark, rough_folder, "search_responses"))
     logical = parsed._jdf.queryExecution().optimizedPlan().toString()
-    # Responses that landed twice take one branch of the plan, and all others the second.
-    typed_parsers = re.findall(r"from_json\(StructField\(documents[^ ]*StructField\(items", logical)
-    assert 1 <= len(typed_parsers) <= logical.count("Relation [") == 2
+    assert len(re.findall(r"from_json\(StructField\(documents[^ ]*StructField\(items", logical)) == 1
     assert not re.search(r"Exchange \w+partitioning\([^\n]*body", plan_of(parsed))
 
 
-def test_bodies_in_enough_files_are_not_shuffled_at_all(spark, tmp_path):
-    for number in range(spark.sparkContext.defaultParallelism):
-        landed = arrow_table(schemas.SEARCH_RESPONSE, [response(number, [item("1")])])
-        pq.write_table(landed, tmp_path / f"{number}.parquet")
+def test_of_bodies_in_many_files_only_repeated_ones_are_shuffled(spark, tmp_path):
+    def land(file: int, response_id: int) -> None:
+        landed = arrow_table(schemas.SEARCH_RESPONSE, [response(response_id, [item("1")])])
+        pq.write_table(landed, tmp_path / f"{file}.parquet")
+
+    for number in range(8):
+        land(number, number)
     assert "Exchange" not in plan_of(responses.response_items(spark.read.parquet(str(tmp_path))))
+    land(8, 3)
+    items = responses.response_items(spark.read.parquet(str(tmp_path)))
+    assert rows_of(items, "response_id") == [(number,) for number in range(8)]
 
 
 def test_frequent_tokens_shuffle_counters_only(plan):
