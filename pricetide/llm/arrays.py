@@ -89,3 +89,11 @@ def as_binaries(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.LargeBinaryA
 def as_texts(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.LargeStringArray:
     """`as_binaries` for bounds that fall between UTF-8 characters."""
     return as_binaries(data, bounds).view(pa.large_string())
+
+
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code points of non-null strings end to end, their bounds in `bytes_of`, and the strings' bounds in them."""
+    data, byte_bounds = bytes_of(texts)
+    offsets = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    return points, offsets, np.searchsorted(offsets, byte_bounds)

@@ -10,14 +10,13 @@ import json
 import os
 import re
 import sys
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pricetide.llm.arrays import as_texts, bytes_of, run_starts
+from pricetide.llm.arrays import code_points, run_starts
 from pricetide.llm.words import Words
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -62,18 +61,12 @@ class ByteBpe:
 
     def pre_tokens(self, texts: pa.Array) -> Words:
         """Split non-null texts into runs of letters, digits, white space or other characters."""
-        data, byte_bounds = bytes_of(texts)
-        joined = data.tobytes().decode()
-        offsets = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-        bounds = np.searchsorted(offsets, byte_bounds)
-        special = self._special_spans(joined, bounds)
-        points = np.frombuffer((joined + "\0\0\0").encode("utf-32-le"), np.uint32)
-        starts = self._starts(points, edges=np.append(bounds, special))
+        points, offsets, bounds = code_points(texts)
+        special = self._special_spans(texts, bounds)
+        starts = self._starts(np.pad(points, (0, 3)), edges=np.append(bounds, special))
         for start, end in special:
             starts[start + 1 : end] = False
-        cuts = np.flatnonzero(starts[: len(offsets)])
-        encoded = as_texts(data, offsets[cuts]).dictionary_encode()
-        return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, bounds))
+        return Words.cut_at(texts, offsets[np.flatnonzero(starts[: len(offsets)])])
 
     def ids(self, pre_token: str) -> list[int]:
         """The ids of one pre-token."""
@@ -116,9 +109,7 @@ class ByteBpe:
             self._kinds[point] = next(continued, _BLANK)
         return self._kinds.take(points)
 
-    def _special_spans(self, joined: str, bounds: np.ndarray) -> np.ndarray:
-        present = sorted((token for token in self._special if token in joined), key=len, reverse=True)
-        pattern = re.compile("|".join(map(re.escape, present)))
-        texts = pairwise(bounds) if present else ()
-        spans = [match.span() for start, end in texts for match in pattern.finditer(joined, start, end)]
-        return np.array(spans, np.int64).reshape(-1, 2)
+    def _special_spans(self, texts: pa.Array, bounds: np.ndarray) -> np.ndarray:
+        pattern = re.compile("|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)")
+        found = ((base, match) for base, text in zip(bounds, texts.to_pylist()) for match in pattern.finditer(text))
+        return np.array([base + match.span() for base, match in found], np.int64).reshape(-1, 2)

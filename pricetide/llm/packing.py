@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.arrays import as_binaries, bounds_of, bytes_of, owners, ranges
+from pricetide.llm.arrays import as_binaries, bounds_of, owners, ranges
 from pricetide.llm.byte_bpe import ByteBpe, read_byte_bpe
 from pricetide.llm.corpus import one_per_id, texts_of
 from pricetide.llm.memo import Memo
@@ -128,10 +128,8 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
-        found = self._tokenizer.pre_tokens(texts)
-        distinct = [self._ids[pre_token] for pre_token in found.vocabulary.to_numpy(zero_copy_only=False)]
-        data, bounds = bytes_of(pa.array(distinct, pa.large_binary()).take(found.codes))
-        return data.view(np.uint32), bounds[found.bounds] // ID_BYTES
+        ids, bounds = self._tokenizer.pre_tokens(texts).replaced(self._ids.__getitem__)
+        return ids.view(np.uint32), bounds // ID_BYTES
 
 
 def _cut_pieces(chunk: pa.RecordBatch, encoder: Callable[[], _Encoder], end_id: int, size: int) -> Columns:

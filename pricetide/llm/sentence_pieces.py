@@ -14,7 +14,6 @@ is impossible, so the same search returns the ids of the `sentencepiece` library
 from __future__ import annotations
 
 import math
-import re
 import sys
 from array import array
 from collections.abc import Iterable, Iterator
@@ -28,10 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pricetide.llm.arrays import as_lists, bounds_of, bytes_of
+from pricetide.llm.arrays import as_lists, bounds_of, bytes_of, code_points
 from pricetide.llm.corpus import texts_of
 from pricetide.llm.memo import Memo
 from pricetide.llm.tasks import Columns, map_chunks
+from pricetide.llm.words import Words
 from pricetide.llm.workers import per_worker
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -40,7 +40,7 @@ SPACE_MARK = "▁"
 _IMPOSSIBLE = -math.inf
 # In a unigram model, a character without a piece scores this far below the least likely piece.
 _UNKNOWN_PENALTY = 10
-_WORD = re.compile(f"{SPACE_MARK}*+[^{SPACE_MARK}]+|{SPACE_MARK}+")
+_NEIGHBOUR_CELLS = 1 << 22
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
@@ -92,15 +92,25 @@ class Encoder:
         is_unigram = any(score % 1 for score in self._scores.values())
         self._weights = Memo(self._log_probability if is_unigram else self._merge_weight, max_bytes=48 << 20)
         self._steps = Memo(self._step, max_bytes=12 << 20)
-        # If no piece reaches into the next word, all paths meet between words, and a word's ids can be reused.
-        self._by_word = all(_WORD.fullmatch(piece) for piece in self._ids)
-        self._encoded = Memo(self._packed_ids)
+        self._encoded = Memo(self._packed_ids, max_bytes=128 << 20)
+        self._known, self._joinable = np.zeros(sys.maxunicode + 1, bool), np.zeros(_NEIGHBOUR_CELLS, bool)
+        points, _, bounds = code_points(pa.array(list(self._ids)))
+        self._known[points] = True
+        self._joinable[np.delete(_neighbour_cells(points), bounds[1:-1] - 1)] = True
 
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """The ids of each text."""
-        runs = (_WORD.findall(text) if self._by_word else [text] for text in map(self._model.normalize, texts))
-        data, bounds = bytes_of(pa.array([b"".join(map(self._encoded.__getitem__, run)) for run in runs], pa.binary()))
-        return as_lists(data.view(np.int32), bounds // 4)
+        runs = self._runs(pa.array(list(map(self._model.normalize, texts)), pa.large_string()))
+        ids, bounds = runs.replaced(self._encoded.__getitem__)
+        return as_lists(ids.view(np.int32), bounds // 4)
+
+    def _runs(self, texts: pa.Array) -> Words:
+        """Cut between neighbours that no piece holds. All paths meet there, so the ids of a run can be reused."""
+        points, offsets, bounds = code_points(texts)
+        known, starts = self._known.take(points), np.ones(len(offsets), bool)
+        starts[1:-1] = ~self._joinable.take(_neighbour_cells(points)) & (known[:-1] | known[1:])
+        starts[bounds] = True
+        return Words.cut_at(texts, offsets[starts])
 
     def stream(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of a normalized text, each given out once no further character can change it."""
@@ -179,6 +189,11 @@ class Decoder:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string(), mask=missing)
 
 
+def _neighbour_cells(points: np.ndarray) -> np.ndarray:
+    """A hash of every two neighbouring code points. A collision only costs a cut."""
+    return (points[:-1] * np.uint32(2053) + points[1:]) & np.uint32(_NEIGHBOUR_CELLS - 1)
+
+
 def _meeting_point(window: list[tuple[str, float]], n_growing: int) -> int:
     """The latest boundary on the paths to all boundaries from which a piece can still start."""
     last = len(window) - 1

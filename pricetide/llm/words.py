@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from pricetide.llm.arrays import bounds_of, list_sums, owners, ranges, scramble, tally
+from pricetide.llm.arrays import as_texts, bounds_of, bytes_of, list_sums, owners, ranges, scramble, tally
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,13 @@ class Words:
         parts = pc.split_pattern(texts, "\n")
         return cls._encode(parts, pc.greater(pc.binary_length(pc.ascii_ltrim_whitespace(parts.flatten())), 0))
 
+    @classmethod
+    def cut_at(cls, texts: pa.Array, cuts: np.ndarray) -> Words:
+        """The stretches between rising places in `bytes_of(texts)`, among which are the bounds of all texts."""
+        data, bounds = bytes_of(texts)
+        encoded = as_texts(data, cuts).dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, bounds))
+
     @classmethod
     def _encode(cls, parts: pa.ListArray, counted: pa.BooleanArray) -> Words:
         encoded = parts.flatten().filter(counted).dictionary_encode()
@@ -60,6 +68,12 @@ class Words:
         """How many of each text's words equal an earlier one."""
         return self.counts - np.bincount(self.frequencies()[0], minlength=len(self.counts))
 
+    def replaced(self, bytes_for: Callable[[str], bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """`bytes_of` the texts with every word replaced. `bytes_for` is asked once per distinct word."""
+        distinct = pa.array(list(map(bytes_for, self.vocabulary.to_numpy(zero_copy_only=False))), pa.large_binary())
+        data, word_bounds = bytes_of(distinct.take(self.codes))
+        return data, word_bounds[self.bounds]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word. Unlike a code, it is the same in every chunk."""
         distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
