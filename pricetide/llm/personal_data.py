@@ -14,6 +14,7 @@ whole corpus: a pattern must stand next to an identifier-like string in a fair s
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -45,6 +46,7 @@ _SETTLED = 0.05
 _FOLD = bytes(byte if byte > 127 else ord(chr(byte).lower() if chr(byte).isalnum() else " ") for byte in range(256))
 # The Bloom filter that spares the shuffle most phrases of the corpus has this many 64-bit words.
 _FILTER_WORDS = 1 << 18
+_HELD_PHRASES = 500_000
 
 
 @dataclass(frozen=True)
@@ -133,7 +135,7 @@ def _graph(texts: DataFrame, found: DataFrame, bootstrap: Bootstrap, save: Save)
     common = save(map_chunks(common, _with_phrase, "pattern string, n_mentions long, n_instances long, phrase long"))
 
     wanted = texts.sparkSession.sparkContext.broadcast(_phrase_filter(common))
-    sightings = map_chunks(texts.select("text"), partial(_phrase_counts, wanted=wanted), "phrase long, n long")
+    sightings = map_tasks(texts.select("text"), partial(_phrase_counts, wanted=wanted), "phrase long, n long")
     counted = common.join(sightings.groupBy("phrase").agg(F.sum("n").alias("n")), "phrase")
     selective = counted.where(F.col("n_mentions") >= bootstrap.min_selectivity * F.col("n"))
     return save(edges.select("pattern", "value").join(save(selective.select("pattern", "n_instances")), "pattern"))
@@ -198,9 +200,17 @@ def _phrase_filter(patterns: DataFrame) -> np.ndarray:
     return words
 
 
-def _phrase_counts(chunk: pa.RecordBatch, wanted: Broadcast) -> Columns:
-    words = _folded_words(chunk["text"])
-    hashes, lengths = words.hashes(), {*_WORDS_BEFORE, *_WORDS_AFTER}
-    phrases = np.concatenate([shingles(hashes, words.counts, n)[0] for n in lengths]).view(np.int64)
-    bits = wanted.value[(phrases >> 6) & (_FILTER_WORDS - 1)] >> (phrases & 63)
-    return tally(phrases[bits & 1 == 1])
+def _phrase_counts(chunks: Chunks, wanted: Broadcast) -> Iterator[Columns]:
+    """Count the phrases that pass the filter. A task hands its counts on at the end, or when they get too many."""
+    counts = Counter()
+    for chunk in chunks:
+        words = _folded_words(chunk["text"])
+        hashes, lengths = words.hashes(), {*_WORDS_BEFORE, *_WORDS_AFTER}
+        phrases = np.concatenate([shingles(hashes, words.counts, n)[0] for n in lengths]).view(np.int64)
+        bits = wanted.value[(phrases >> 6) & (_FILTER_WORDS - 1)] >> (phrases & 63)
+        seen, n_seen = tally(phrases[bits & 1 == 1])
+        counts.update(dict(zip(seen.tolist(), n_seen.tolist())))
+        if len(counts) > _HELD_PHRASES:
+            yield list(counts), list(counts.values())
+            counts.clear()
+    yield list(counts), list(counts.values())
