@@ -44,8 +44,8 @@ _CONTEXT_CHARS = 120
 _SETTLED = 0.05
 # Patterns ignore ASCII case and punctuation: this table lowers the one and blanks the other.
 _FOLD = bytes(byte if byte > 127 else ord(chr(byte).lower() if chr(byte).isalnum() else " ") for byte in range(256))
-# The Bloom filter that spares the shuffle most phrases of the corpus has this many 64-bit words.
-_FILTER_WORDS = 1 << 18
+# A Bloom filter spares the shuffle most phrases of the corpus. It has a 64-bit word per pattern, within these bounds.
+_MIN_FILTER_WORDS, _MAX_FILTER_WORDS = 1 << 18, 1 << 23
 _HELD_PHRASES = 500_000
 
 
@@ -192,10 +192,11 @@ def _with_phrase(chunk: pa.RecordBatch) -> Columns:
 
 
 def _phrase_filter(patterns: DataFrame) -> np.ndarray:
-    word = F.shiftright("phrase", 6).bitwiseAND(_FILTER_WORDS - 1)
+    n_words = min(max(1 << patterns.count().bit_length(), _MIN_FILTER_WORDS), _MAX_FILTER_WORDS)
+    word = F.shiftright("phrase", 6).bitwiseAND(n_words - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("phrase").bitwiseAND(63).cast("int"))
     places, bits = patterns.groupBy(word).agg(F.bit_or(bit)).toArrow().columns
-    words = np.zeros(_FILTER_WORDS, np.int64)
+    words = np.zeros(n_words, np.int64)
     words[places.to_numpy()] = bits.to_numpy()
     return words
 
@@ -207,7 +208,7 @@ def _phrase_counts(chunks: Chunks, wanted: Broadcast) -> Iterator[Columns]:
         words = _folded_words(chunk["text"])
         hashes, lengths = words.hashes(), {*_WORDS_BEFORE, *_WORDS_AFTER}
         phrases = np.concatenate([shingles(hashes, words.counts, n)[0] for n in lengths]).view(np.int64)
-        bits = wanted.value[(phrases >> 6) & (_FILTER_WORDS - 1)] >> (phrases & 63)
+        bits = wanted.value[(phrases >> 6) & (len(wanted.value) - 1)] >> (phrases & 63)
         seen, n_seen = tally(phrases[bits & 1 == 1])
         counts.update(dict(zip(seen.tolist(), n_seen.tolist())))
         if len(counts) > _HELD_PHRASES:
