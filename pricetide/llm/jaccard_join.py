@@ -7,7 +7,7 @@ So they do under each of several orders, and a pair that fails one of them needs
 * The first order puts rare shingles first, by a fixed-size sketch of their counts over the whole corpus. Its
   prefixes make the index in which candidates meet, so boilerplate brings no documents together.
 * The further orders are independent hashes, again with the frequent shingles last. Candidates must pass all.
-* The survivors are verified on their whole sets.
+* Only the survivors' texts are read again, and verified on their whole sets.
 
 Documents with equal sets form a class and take part once. Near copies could still make quadratically many pairs,
 so `near_duplicate_groups` first verifies a linear number of likely ones, and then only the candidates that those
@@ -19,8 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
-from operator import and_
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +40,7 @@ from pricetide.scaling.scratch import Save, scratch_tables
 
 # A crowded token's documents are chained in stretches of about this many, and crossed in tiles of this side.
 _CHAIN_ROWS, _TILE_ROWS = 256, 64
+_LIKELY_PARTNERS = 3
 # Frequency levels are the ranks of the sketch's cells, scaled to 16 bits. The top tenth counts as frequent.
 _LEVELS = 1 << 16
 _FREQUENT_LEVEL = _LEVELS * 9 // 10
@@ -119,30 +119,37 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 class _Index:
-    """The classes of a corpus, and their prefix tokens under the first order.
+    """The classes of a corpus, and their prefixes under every order.
 
-    A posting is a class under one token. Its `room` is the size of the largest set that the class could link
-    with if this were the first token they share, which expresses both the length and the position filter.
+    A posting is a class under one token of its first prefix. Its `room` is the size of the largest set that the class
+    could link with if this were the first token they share, which expresses both the length and the position filter.
     """
 
     def __init__(self, texts: DataFrame, similarity: Similarity, save: Save):
         self._texts, self._similarity, self._save = texts, similarity, save
-        self._levels = texts.sparkSession.sparkContext.broadcast(_frequency_levels(texts, similarity))
+        levels = texts.sparkSession.sparkContext.broadcast(_frequency_levels(texts, similarity))
+        schema = "doc_id long, n_shingles long, digest binary, prefix array<long>, further array<array<int>>"
+        self._profiles = save(map_chunks(texts, partial(_profiles, similarity=similarity, levels=levels), schema))
         with scratch_tables(texts.sparkSession) as save_briefly:
-            profile = partial(_profiles, similarity=similarity, levels=self._levels)
-            schema = "doc_id long, n_shingles long, digest binary, prefix array<long>"
-            profiles = save_briefly(map_chunks(texts, profile, schema))
-            self.members = save(self._classes(profiles, save_briefly))
+            self.members = save(self._classes(self._profiles, save_briefly))
             copies = share_of_corpus(self.members.where(F.col("doc_id") != F.col("class_id")))
-            distinct = save_briefly(profiles.drop("digest").join(copies, "doc_id", "left_anti"))
+            distinct = save_briefly(self._profiles.drop("digest", "further").join(copies, "doc_id", "left_anti"))
             self.postings = save(self._shared_postings(distinct, save_briefly))
 
     def likely_pairs(self) -> DataFrame:
-        """At most two pairs per posting: with its token's hub, and with the next document in size."""
-        stretch = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_documents") / _CHAIN_ROWS))
+        """The pair of each token with two documents, and a few of each document's pairs under larger tokens.
+
+        Those are with the tokens' hubs first, and then with its neighbours in size, in case a hub is no match.
+        """
+        stretch = F.pmod(F.xxhash64("doc_id", "token"), F.ceil(F.col("n_documents") / _CHAIN_ROWS))
         following = F.lead(_entry()).over(Window.partitionBy("token", stretch).orderBy("size", "doc_id"))
-        offers = self.postings.select(_entry().alias("own"), F.array("hub", following).alias("others"))
-        return self._save(_distinct_pairs(offers.select("own", F.explode("others").alias("other"))))
+        offers = self.postings.select(_entry().alias("own"), "n_documents", F.array("hub", following).alias("others"))
+        offers = _fitting(offers.select("*", F.posexplode("others").alias("choice", "other")))
+        as_hub = F.count_if(F.col("choice") == 0)
+        votes = offers.groupBy("a", "b").agg(as_hub.alias("votes"), F.min("n_documents").alias("n"))
+        rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("votes"), F.xxhash64("a", "b")))
+        chosen = votes.withColumn("rank", rank).where((F.col("rank") <= _LIKELY_PARTNERS) | (F.col("n") == 2))
+        return self._save(_once_each(chosen))
 
     def crossing_pairs(self, postings: DataFrame) -> DataFrame:
         """All pairs that share a token but not a `group`. Those within a token's largest group are never formed."""
@@ -153,26 +160,22 @@ class _Index:
         entries = self._save(mixed.select("token", _entry("group", is_stray.alias("stray"))))
         strays = entries.toDF("token", "own").where("own.stray")
         pairs = tiled_join(strays, entries.toDF("token", "other"), "token", _TILE_ROWS)
-        return _distinct_pairs(pairs.where(~F.col("other.stray") | (F.col("own.group") < F.col("other.group"))))
+        return _once_each(_fitting(pairs.where(~F.col("other.stray") | (F.col("own.group") < F.col("other.group")))))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """`a`, `b` and `jaccard` of the pairs that pass the filters of all further orders, and link."""
-        pairs, n_pairs = save_with(self._save, pairs.select("a", "b"), F.count("*"))
+        prefixes = _side_by_side(self._save(pairs.select("a", "b")), self._profiles.select("doc_id", "further"))
+        in_every_order = F.forall(F.zip_with("of_a", "of_b", _n_shared), lambda n_shared: n_shared > 0)
+        pairs, n_pairs = save_with(self._save, prefixes.where(in_every_order).select("a", "b"), F.count("*"))
         if not n_pairs:
             return pairs.withColumn("jaccard", F.lit(1.0))
-        orders = [f"prefix{order}" for order in range(1, self._similarity.n_orders)]
         involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        describe = partial(_sets_and_prefixes, similarity=self._similarity, levels=self._levels)
-        schema = ", ".join(["doc_id long", *(f"{name} array<long>" for name in ("set", *orders))])
+        texts = self._texts.join(share_of_corpus(involved), "doc_id", "left_semi")
+        sets = map_chunks(texts, partial(_whole_sets, similarity=self._similarity), "doc_id long, tokens array<long>")
+        shared, total = _n_shared(F.col("of_a"), F.col("of_b")), F.size("of_a").cast("long") + F.size("of_b")
         with scratch_tables(pairs.sparkSession) as save_briefly:
-            texts = self._texts.join(share_of_corpus(save_briefly(involved)), "doc_id", "left_semi")
-            details = save_briefly(map_chunks(texts, describe, schema))
-            in_every_order = reduce(and_, (_n_shared(name) > 0 for name in orders))
-            pairs = save_briefly(_side_by_side(pairs, details, orders).where(in_every_order).select("a", "b"))
-
-            shared, total = _n_shared("set"), F.size("a_set").cast("long") + F.size("b_set")
-            counts = _side_by_side(pairs, details, ["set"]).select("a", "b", shared.alias("n"), total.alias("total"))
-            counts = self._save(counts)
+            both = _side_by_side(pairs, save_briefly(sets))
+            counts = self._save(both.select("a", "b", shared.alias("n"), total.alias("total")))
         (least, of), union = self._similarity.ratio, F.col("total") - F.col("n")
         return counts.where(of * F.col("n") >= least * union).select("a", "b", (F.col("n") / union).alias("jaccard"))
 
@@ -204,25 +207,29 @@ def _entry(*more: Column | str) -> Column:
     return F.struct("doc_id", "size", "room", *more).alias("entry")
 
 
-def _distinct_pairs(offers: DataFrame) -> DataFrame:
-    """The pairs of entries `own` and `other` that have room for each other, once each, as `a` and `b`."""
-    a, b = F.col("own.doc_id"), F.col("other.doc_id")
-    fitting = offers.where((a != b) & (F.col("own.size") <= F.col("other.room")))
-    fitting = fitting.where(F.col("other.size") <= F.col("own.room"))
-    pairs = fitting.groupBy(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")).agg(F.min(b).alias("b"))
+def _fitting(offers: DataFrame) -> DataFrame:
+    """The pairs of entries `own` and `other` that have room for each other, with their ids as `a` and `b`."""
+    fit = (F.col("own.size") <= F.col("other.room")) & (F.col("other.size") <= F.col("own.room"))
+    ids = {"a": F.col("own.doc_id"), "b": F.col("other.doc_id")}
+    return offers.withColumns(ids).where(fit & (F.col("a") != F.col("b")))
+
+
+def _once_each(pairs: DataFrame) -> DataFrame:
+    """One direction of each pair, with its `low` and `high` id."""
+    pairs = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(F.min("b").alias("b"))
     return pairs.withColumn("a", F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low")))
 
 
-def _side_by_side(pairs: DataFrame, details: DataFrame, names: list[str]) -> DataFrame:
+def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add `of_a` and `of_b` from a table of ids and values."""
     # Hubs are on the side `b`. It is joined last, when rows are wide enough for Spark to notice the skew.
     for side in "ab":
-        own = details.select(F.col("doc_id").alias(side), *(F.col(name).alias(f"{side}_{name}") for name in names))
-        pairs = pairs.join(share_of_corpus(own), side)
+        pairs = pairs.join(share_of_corpus(values.toDF(side, f"of_{side}")), side)
     return pairs
 
 
-def _n_shared(name: str) -> Column:
-    return F.size(F.array_intersect(f"a_{name}", f"b_{name}")).cast("long")
+def _n_shared(one: Column, other: Column) -> Column:
+    return F.size(F.array_intersect(one, other)).cast("long")
 
 
 def _frequency_levels(texts: DataFrame, similarity: Similarity) -> np.ndarray:
@@ -240,28 +247,28 @@ def _frequency_levels(texts: DataFrame, similarity: Similarity) -> np.ndarray:
 
 
 def _profiles(chunk: pa.RecordBatch, similarity: Similarity, levels: Broadcast) -> Columns:
-    rows = [
-        (len(tokens), xxh3_128_digest(tokens), tokens[np.argsort(level, kind="stable")[:n_prefix]].view(np.int64))
-        for tokens, level, n_prefix in _sets(chunk["text"], similarity, levels.value)
-    ]
+    """Each set's size, digest and prefixes. Those of further orders keep 32 bits: a collision only passes a pair."""
+    (least, of), rows = similarity.ratio, []
+    orders = scramble(np.arange(1, similarity.n_orders, dtype=np.uint64))[:, None]
+    for tokens in _sets(chunk["text"], similarity):
+        level, n_prefix = levels.value[_cells(tokens, similarity.sketch_cells)], len(tokens) * (of - least) // of + 1
+        prefix = tokens[np.argsort(level, kind="stable")[:n_prefix]].view(np.int64)
+        places = (scramble(tokens ^ orders) >> np.uint64(2)).view(np.int64) + (level >= _FREQUENT_LEVEL) * (1 << 62)
+        further = np.partition(places, n_prefix - 1)[:, :n_prefix].astype(np.int32)
+        rows.append((len(tokens), xxh3_128_digest(tokens), prefix, list(further)))
     return chunk["doc_id"], *zip(*rows)
 
 
-def _sets_and_prefixes(chunk: pa.RecordBatch, similarity: Similarity, levels: Broadcast) -> Columns:
-    orders, rows = scramble(np.arange(1, similarity.n_orders, dtype=np.uint64))[:, None], []
-    for tokens, level, n_prefix in _sets(chunk["text"], similarity, levels.value):
-        places = (scramble(tokens ^ orders) >> np.uint64(2)).view(np.int64) + (level >= _FREQUENT_LEVEL) * (1 << 62)
-        rows.append((tokens.view(np.int64), *np.partition(places, n_prefix - 1)[:, :n_prefix]))
-    return chunk["doc_id"], *zip(*rows)
+def _whole_sets(chunk: pa.RecordBatch, similarity: Similarity) -> Columns:
+    return chunk["doc_id"], [tokens.view(np.int64) for tokens in _sets(chunk["text"], similarity)]
 
 
-def _sets(texts: pa.Array, similarity: Similarity, levels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """For each text: its distinct shingles in the order of their hashes, their levels, and its prefix length."""
-    (hashes, sizes), (least, of) = _shingles(texts, similarity), similarity.ratio
+def _sets(texts: pa.Array, similarity: Similarity) -> Iterator[np.ndarray]:
+    """Each text's distinct shingles, in the order of their hashes."""
+    hashes, sizes = _shingles(texts, similarity)
     for tokens in np.split(hashes, bounds_of(sizes)[1:-1]):
         tokens.sort()
-        tokens = tokens[run_starts(tokens)]
-        yield tokens, levels[_cells(tokens, len(levels))], len(tokens) * (of - least) // of + 1
+        yield tokens[run_starts(tokens)]
 
 
 def _shingles(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
