@@ -175,11 +175,11 @@ class Table:
 
     def holds(self, load_id: str | None) -> bool:
         """Whether a write with this id has ever finished."""
-        return bool(self._folders_of(load_id))
+        return load_id is not None and bool(self._folders_of(load_id, self._writes()))
 
     def loaded(self, load_id: str) -> Stored:
         """What the finished write with this id stored."""
-        rows = self._scan(self._folders_of(load_id))
+        rows = self._scan(self._folders_of(load_id, self._writes()))
         return Stored(rows, rows.count())
 
     @property
@@ -235,9 +235,9 @@ class Table:
         marks: Iterable[str] = (),
         check: Check = None,
     ) -> Stored:
-        if self.holds(load_id):
-            return self.loaded(load_id)
         writes = self._writes()
+        if load_id is not None and self._folders_of(load_id, writes):
+            return self.loaded(load_id)
         number = f"{_last_number(writes) + 1:08d}"
         era = writes[0].folder.rpartition("/")[0] if writes else self._root
         if writes and kind == _REPLACE:
@@ -301,12 +301,12 @@ class Table:
             writes.append(_Write(int(number), kind, load_id, folder, parts, replaces))
         return writes
 
-    def _folders_of(self, load_id: str | None) -> list[str]:
-        """Every try of a load leaves its folder's name under the load's id, so nothing else has to be listed."""
-        if load_id is None:
-            return []
+    def _folders_of(self, load_id: str, writes: list[_Write]) -> list[str]:
+        """Every try of a load leaves its folder's name under the load's id, which finds it among older writes."""
         if not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"a load id consists of letters, digits, '_' and '-', unlike {load_id!r}")
+        if recent := [write.folder for write in writes if write.load_id == load_id]:
+            return recent
         names = (path.rpartition("/")[2] for path in self._files.matches(f"{self._root}/_loads/{load_id}/*"))
         tries = (self._root + name.replace("~", "/") for name in names)
         return [folder for folder in tries if self._files.matches(f"{folder}/{_DONE_FILE}")]
