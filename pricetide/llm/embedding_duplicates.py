@@ -44,6 +44,8 @@ _PAIR = "a long, b long, cosine double"
 _TALLY = "class_id long, n_links long, linked_to long"
 # A root counts as a ball, not as a point, also if its tree has a single point.
 _LEAST_ROOT_RADIUS = 1e-9
+# Drawing this many landmarks too many keeps even a tiny sample from coming out empty.
+_SPARE_DRAWS = 64
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class EmbeddingSearch:
     # A shard holds at most this many vectors, and no more than fit into this many coordinates.
     shard_vectors: int = 4096
     shard_values: int = 1 << 20
-    # The size of the sample that orders the vectors.
+    # The sample that orders the vectors has between one and about two times this size.
     n_landmarks: int = 1024
 
     def __post_init__(self):
@@ -77,8 +79,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: EmbeddingSearch = Embe
     """One row per vector: `vec_id`, `n_links` to other vectors, `component_id` and `kept`.
 
     `component_id` is the smallest id that links lead to, and that vector is the one kept. Cosines are taken in
-    double precision, and one right at the threshold links. Links are counted by whole nodes, never listed, so a
-    dense cluster costs about as much as its size.
+    double precision, and one right at the threshold links. Links are counted by whole nodes, never listed: two
+    shards of a dense cluster are settled at their roots.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths never link. Rows without an id are left out, and rows that share one count once, with their
@@ -124,7 +126,7 @@ def _traverse(classes: DataFrame, search: EmbeddingSearch, visit: _Visit, schema
     results = [classes.sparkSession.createDataFrame([], schema).limit(0)]
     for length, n_classes in classes.groupBy(F.size("vector")).count().where(F.col("count") > 1).collect():
         shard_size = max(min(search.shard_values // length, search.shard_vectors), 2)
-        balls = _near_ones_together(classes.where(F.size("vector") == length), length, search.n_landmarks)
+        balls = _near_ones_together(classes.where(F.size("vector") == length), n_classes, length, search.n_landmarks)
         tiers = [_trees(balls, shard_size, length)]
         while shard_size ** len(tiers) < n_classes:
             tiers.append(_trees(_roots(tiers[-1], length), shard_size, length))
@@ -135,9 +137,10 @@ def _traverse(classes: DataFrame, search: EmbeddingSearch, visit: _Visit, schema
     return reduce(DataFrame.union, results)
 
 
-def _near_ones_together(classes: DataFrame, length: int, n_landmarks: int) -> DataFrame:
+def _near_ones_together(classes: DataFrame, n_classes: int, length: int, n_landmarks: int) -> DataFrame:
     """Add each vector's `place` from 0, by its nearest landmark. The landmarks go in the order of their own tree."""
-    sample = classes.orderBy(F.xxhash64("id"), "id").limit(n_landmarks).toArrow()
+    drawn = classes.where(F.xxhash64("id") % max(n_classes // (n_landmarks + _SPARE_DRAWS), 1) == 0)
+    sample = drawn.toArrow().sort_by("id")
     points = _unit_vectors(sample["vector"].combine_chunks(), length)
     tree = CoverTree.build(sample["id"].to_numpy(), points, np.zeros(len(points)))
     landmarks = classes.sparkSession.sparkContext.broadcast(tree.points.astype(np.float32))
