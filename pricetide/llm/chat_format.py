@@ -15,22 +15,32 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from functools import cached_property, partial
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pricetide.functions.numbers import quotient
+from pricetide.llm.arrays import blocks
 from pricetide.llm.corpus import whole_text
-from pricetide.llm.tasks import Chunks, Columns, map_tasks
+from pricetide.llm.tasks import CHUNK_BYTES, Chunks, Columns, map_tasks
 from pricetide.llm.workers import per_worker
-from pricetide.scaling.joins import lookup
+from pricetide.scaling.joins import join_side, pin_sized
+from pricetide.scaling.numbering import running_total
 from pricetide.session import task_count
 
-_ROWS_AT_A_TIME = 128
+# Towards the size of a conversation, a turn counts once for every this many bytes that it begins.
+TURN_BYTES = 1024
+
+_IDS_AT_A_TIME = 1 << 18
 _LAST_TURN = 2**63 - 1
+_ENCODED = "conv_id long, part long, formatted string, ids array<int>, loss_mask array<boolean>"
+_DECODED = "conv_id long, part long, n_turns long, transcript string, learned string, formatted_chars long"
 _DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -68,11 +78,11 @@ class ChatTemplate:
 
         What looks escaped already gets one more, which makes this reversible. Other backslashes stay as they are.
         """
-        return re.sub(self._gaps(""), r"\g<0>\\", text)
+        return self._to_escape.sub(r"\g<0>\\", text)
 
     def unescape(self, text: str) -> str:
         """Undo `escape`."""
-        return re.sub(self._gaps(r"\\"), lambda match: match[0][0], text)
+        return self._to_unescape.sub(lambda match: match[0][0], text)
 
     def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
         """The text of (role, text) turns, and the spans to learn in it, in code points."""
@@ -91,8 +101,17 @@ class ChatTemplate:
         turns = (turn.removeprefix(self.turn_start) for turn in formatted.split(self.turn_end)[:-1])
         return [tuple(map(self.unescape, turn.split(self.text_start))) for turn in turns]
 
-    def _gaps(self, filler: str) -> str:
-        return "|".join(rf"{re.escape(text[0])}{filler}(?=\\*+{re.escape(text[1:])})" for text in self.controls)
+    @cached_property
+    def _to_escape(self) -> re.Pattern:
+        return self._gaps("")
+
+    @cached_property
+    def _to_unescape(self) -> re.Pattern:
+        return self._gaps(r"\\")
+
+    def _gaps(self, filler: str) -> re.Pattern:
+        gaps = (rf"{re.escape(text[0])}{filler}(?=\\*+{re.escape(text[1:])})" for text in self.controls)
+        return re.compile("|".join(gaps))
 
 
 def format_conversations(
@@ -102,41 +121,40 @@ def format_conversations(
 
     `turns` has `conv_id`, `turn`, `role` and `text`. Markers that the tokenizer lacks get the next free ids.
 
-    `part` is null, except that a conversation of more than `max_turns` rows comes in several rows, one for
-    each `max_turns` turn numbers, which different tasks encode. In the order of `part`, they add up to
-    exactly the encoding of the whole.
+    `part` is null, except that a conversation of more than `max_turns` turns comes in rows of about that many,
+    which different tasks encode. A long turn counts as several, by `TURN_BYTES`. The cuts go by position, so
+    they also divide rows that share one turn number or are all equal. In the order of `part`, the rows add up
+    to exactly the encoding of the whole.
 
     A null role or text is empty, and no text is cut. Rows go by `turn` with nulls last, then by role and text;
-    repeated rows all stay. Rows without `conv_id` form one conversation. Other columns are ignored.
+    repeated rows all stay. Rows without `conv_id` form one conversation. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     spark = turns.sparkSession
-    tokenizer = _with_markers(spark, tokenizer_path, template)
+    encode = partial(_encode, tokenizer=_with_markers(spark, tokenizer_path, template), template=template)
 
-    def encode(turns: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
-        formatted, learned = template.render((turn["role"], turn["text"]) for turn in turns)
-        encoding = tokenizer().encode(formatted, add_special_tokens=False)
-        return formatted, np.array(encoding.ids, np.int32), loss_mask(encoding.offsets, learned)
+    def encoded(rows: DataFrame) -> DataFrame:
+        ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "copies"))).alias("turns")
+        parts = rows.repartition(task_count(spark), "conv_id", "part").groupBy("conv_id", "part")
+        return map_tasks(parts.agg(ordered, F.sum(_size() * F.col("copies")).alias("size")), encode, _ENCODED)
 
-    def encode_all(chunks: Chunks) -> Iterator[Columns]:
-        for chunk in chunks:
-            for rows in (chunk.slice(at, _ROWS_AT_A_TIME) for at in range(0, len(chunk), _ROWS_AT_A_TIME)):
-                yield rows["conv_id"], rows["part"], *zip(*map(encode, rows["turns"].to_pylist()))
+    def encoded_whole(rows: DataFrame) -> DataFrame:
+        no_part = F.lit(None).cast("long")
+        return encoded(rows.withColumns({"part": F.lit(0), "copies": F.lit(1)})).withColumn("part", no_part)
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         *(whole_text(name).alias(name) for name in ("role", "text")),
     )
-    long_ones = lookup(rows.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > max_turns))
-    parts = (
-        rows.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-        .withColumn("part", F.when(F.col("count").isNotNull(), F.floor(F.col("turn") / max_turns)))
-        .repartition(task_count(spark), "conv_id", "part")
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    )
-    schema = "conv_id long, part long, formatted string, ids array<int>, loss_mask array<boolean>"
-    return map_tasks(parts, encode_all, schema)
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(_size()).alias("size"))
+    long_ids, n_bytes = pin_sized(sizes.where(F.col("size") > max_turns).select("long_id"))
+    if not n_bytes:
+        return encoded_whole(rows)
+    long_ids, is_long = join_side(long_ids, n_bytes), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    in_parts = encoded(_cut_into_parts(rows.join(long_ids, is_long, "left_semi"), max_turns))
+    # Spark now knows that `part` is null in one half only, so a filter on that leaves the other half uncomputed.
+    return encoded_whole(rows.join(long_ids, is_long, "left_anti")).union(in_parts.fillna(0, "part"))
 
 
 def loss_mask(token_spans: Sequence[tuple[int, int]], learned: Sequence[tuple[int, int]]) -> np.ndarray:
@@ -154,37 +172,82 @@ def read_back(formatted: DataFrame, tokenizer_path: str, template: ChatTemplate
 
     `n_turns` and `turns_sha256` cover role, newline, text, newline of each decoded turn. `loss_chars` and
     `loss_sha256` cover the unescaped text under the mask. `formatted_chars` is the length of the decoded ids.
-    The parts of a long conversation stream through the digests in order.
+    Every row is decoded where it is. Only the texts of a conversation in parts are shuffled, to stream through
+    the digests in order.
     """
-    spark = formatted.sparkSession
-    tokenizer = _with_markers(spark, tokenizer_path, template)
+    tokenizer = _with_markers(formatted.sparkSession, tokenizer_path, template)
+    decode = partial(_decode, tokenizer=tokenizer, template=template)
+    encoded, is_whole = formatted.select("conv_id", "part", "ids", "loss_mask"), F.col("part").isNull()
+    whole = map_tasks(encoded.where(is_whole), decode, _DECODED).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+    parts = map_tasks(encoded.where(~is_whole), decode, _DECODED).repartition("conv_id")
+    return whole.union(map_tasks(parts.sortWithinPartitions("conv_id", "part"), _digest, _DIGEST))
+
 
-    def audit(chunks: Chunks) -> Iterator[Columns]:
-        rows = (row for chunk in chunks for row in zip(chunk["conv_id"].to_pylist(), chunk["ids"], chunk["loss_mask"]))
-        digests = ((key, *_digest(parts, tokenizer(), template)) for key, parts in groupby(rows, itemgetter(0)))
-        while batch := list(islice(digests, _ROWS_AT_A_TIME)):
-            yield tuple(zip(*batch))
+def _size() -> Column:
+    return F.greatest(F.ceil((F.octet_length("role") + F.octet_length("text")) / TURN_BYTES), F.lit(1))
+
+
+def _cut_into_parts(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Each distinct row with a `part`, and how many of its `copies` begin there."""
+    size, copies, part = _size(), F.col("copies"), F.col("part")
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    placed = running_total(distinct, "end", size * copies, rows.columns)
+    first, last = F.col("end") - size * copies, F.col("end") - size
+
+    def copies_before(place: Column) -> Column:
+        return F.least(quotient(F.greatest(place - first, F.lit(0)) + size - 1, size), copies)
+
+    spread = placed.withColumn("part", F.explode(F.sequence(*(quotient(at, F.lit(max_turns)) for at in (first, last)))))
+    share = copies_before((part + 1) * max_turns) - copies_before(part * max_turns)
+    return spread.withColumn("copies", share).where(copies > 0)
+
+
+def _encode(chunks: Chunks, tokenizer: Callable[[], Tokenizer], template: ChatTemplate) -> Iterator[Columns]:
+    def encode(turns: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
+        said = ((turn["role"], turn["text"]) for turn in turns for _ in range(turn["copies"]))
+        formatted, learned = template.render(said)
+        encoding = tokenizer().encode(formatted, add_special_tokens=False)
+        return formatted, np.array(encoding.ids, np.int32), loss_mask(encoding.offsets, learned)
 
-    encoded = formatted.select("conv_id", "part", "ids", "loss_mask")
-    in_order = encoded.repartition(task_count(spark), "conv_id").sortWithinPartitions("conv_id", "part")
-    return map_tasks(in_order, audit, _DIGEST)
+    for chunk in chunks:
+        for rows in (chunk[some] for some in blocks(chunk["size"].to_numpy(), CHUNK_BYTES // TURN_BYTES)):
+            yield rows["conv_id"], rows["part"], *zip(*map(encode, rows["turns"].to_pylist()))
 
 
-def _digest(parts: Iterable[tuple], tokenizer: Tokenizer, template: ChatTemplate) -> tuple:
-    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    for _, ids, mask in parts:
+def _decode(chunks: Chunks, tokenizer: Callable[[], Tokenizer], template: ChatTemplate) -> Iterator[Columns]:
+    def decode(ids: pa.ListScalar, mask: pa.ListScalar) -> tuple[int, str, str, int]:
+        text_of = partial(tokenizer().decode, skip_special_tokens=False)
         ids, mask = ids.values.to_numpy().tolist(), mask.values.to_numpy(zero_copy_only=False)
-        formatted = tokenizer.decode(ids, skip_special_tokens=False)
-        formatted_chars += len(formatted)
-        for role, text in template.parse(formatted):
-            n_turns += 1
-            of_turns.update(f"{role}\n{text}\n".encode())
-        for start, end in np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2):
-            learned = template.unescape(tokenizer.decode(ids[start:end], skip_special_tokens=False))
-            loss_chars += len(learned)
-            of_loss.update(learned.encode())
-    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+        turns = template.parse(formatted := text_of(ids))
+        masked = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
+        learned = "".join(template.unescape(text_of(ids[start:end])) for start, end in masked)
+        return len(turns), "".join(f"{role}\n{text}\n" for role, text in turns), learned, len(formatted)
+
+    for chunk in chunks:
+        for rows in (chunk[some] for some in blocks(chunk["ids"].value_lengths().to_numpy(), _IDS_AT_A_TIME)):
+            yield rows["conv_id"], rows["part"], *zip(*map(decode, rows["ids"], rows["loss_mask"]))
+
+
+def _digest(chunks: Chunks) -> Iterator[Columns]:
+    """Digest decoded parts that arrive in order, holding one at a time."""
+    rows = (row.as_py() for chunk in chunks for row in chunk.to_struct_array())
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for part in parts:
+            of_turns.update(part["transcript"].encode())
+            of_loss.update(part["learned"].encode())
+            n_turns += part["n_turns"]
+            loss_chars += len(part["learned"])
+            formatted_chars += part["formatted_chars"]
+        yield [conv_id], [n_turns], [of_turns.hexdigest()], [loss_chars], [of_loss.hexdigest()], [formatted_chars]
 
 
 def _with_markers(spark: SparkSession, tokenizer_path: str, template: ChatTemplate) -> Callable[[], Tokenizer]:

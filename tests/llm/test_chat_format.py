@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricetide.llm.chat_format import ChatTemplate, format_conversations, loss_mask, read_back
+from pricetide.llm.chat_format import TURN_BYTES, ChatTemplate, format_conversations, loss_mask, read_back
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
-from tests.support import rows_of, tuples
+from tests.support import plan_of, rows_of, tuples
 
 TEMPLATE = ChatTemplate()
 
@@ -77,5 +77,23 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, bpe_path, a
     assert rows_of(read_back(in_parts, bpe_path)) == [(1, *digests(said))]
 
 
+def test_parts_stay_small_whatever_makes_a_conversation_long(spark, bpe_path, as_if_large):
+    said = {
+        None: [("assistant", "again")] * 30,
+        1: [("assistant", f"tied {n:02}") for n in range(30)],
+        2: [("assistant", "ha " * (TURN_BYTES - 10))] * 7 + [("user", "ho " * 9 * TURN_BYTES)] * 2,
+        3: [("user", "short")],
+    }
+    turns = conversations(spark, [(conv_id, 0, *pair) for conv_id, pairs in said.items() for pair in pairs])
+    formatted = format_conversations(turns, bpe_path, max_turns=8)
+    for conv_id, part, text in rows_of(formatted, "conv_id", "part", "formatted"):
+        *before_last, _ = TEMPLATE.parse(text)
+        assert (part is None) == (conv_id == 3)
+        assert len(before_last) < 8 and sum(len(text) for _, text in before_last) < 8 * TURN_BYTES
+    audit = read_back(formatted, bpe_path)
+    assert plan_of(audit).count("partial_collect_list") == 2
+    assert rows_of(audit) == [(conv_id, *digests(pairs)) for conv_id, pairs in said.items()]
+
+
 def test_an_empty_table_stays_empty(spark, bpe_path):
     assert read_back(format_conversations(conversations(spark, []), bpe_path), bpe_path).collect() == []
