@@ -24,6 +24,8 @@ _CENTRE_BLOCK = 256
 _DENSE_PAIRS = 256
 _DENSE_BLOCK = 1 << 18
 _SPARSE_BLOCK = 1 << 12
+# A wide node with this few children rules out less than it costs to come back to them one pair at a time.
+_FEW_CHILDREN = 4
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -59,6 +61,13 @@ class CoverTree:
             members[:] = members[np.argsort(child, kind="stable")]
         return cls(ids[order], points[order], *map(np.array, zip(*spans)), *map(np.array, zip(*nodes)))
 
+    def below(self, node: int, reach: float) -> np.ndarray:
+        """Nodes that divide this one: its children, but for a sparse one wider than `reach` the children of that."""
+        children = self.first_child[node] + np.arange(self.n_children[node])
+        opened = (self.radius[children] > reach) & (self.n_children[children] <= _FEW_CHILDREN)
+        firsts = np.where(opened, self.first_child[children], children)
+        return ranges(firsts, np.where(opened, self.n_children[children], 1))
+
     def point_pairs(self, other: CoverTree, own_nodes: np.ndarray, other_nodes: np.ndarray) -> Iterator[Pairs]:
         """Spell pairs of nodes out as pairs of points, a bounded number at a time."""
         pair = owners(self.size[own_nodes])
@@ -101,9 +110,7 @@ def _child_pairs(left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray
     n_pairs = left.n_children[a] * right.n_children[b]
     dense = n_pairs >= _DENSE_PAIRS
     for own, other in zip(a[dense], b[dense]):
-        rows = left.first_child[own] + np.arange(left.n_children[own])
-        columns = right.first_child[other] + np.arange(right.n_children[other])
-        yield from _within_reach(left, right, rows, columns, reach)
+        yield from _within_reach(left, right, left.below(own, reach), right.below(other, reach), reach)
     a, b, n_pairs = a[~dense], b[~dense], n_pairs[~dense]
     for part in blocks(n_pairs, _SPARSE_BLOCK):
         own, other = np.repeat(a[part], n_pairs[part]), np.repeat(b[part], n_pairs[part])
@@ -115,11 +122,13 @@ def _within_reach(left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarra
     # With r = a's radius + reach and s = b's radius, distance <= r + s reads cosine + rs + r²/2 + s²/2 >= 1.
     # Three more coordinates thus let one matrix product apply the bound.
     r, s = left.radius[a] + reach, right.radius[b]
-    rows = np.column_stack([left.points[left.first[a]], r, r * r / 2, np.ones(len(a))])
-    columns = np.column_stack([right.points[right.first[b]], s, np.ones(len(b)), s * s / 2])
+    rows = np.column_stack([left.points[left.first[a]], r, r * r / 2, np.ones(len(a))]).astype(np.float32)
+    columns = np.column_stack([right.points[right.first[b]], s, np.ones(len(b)), s * s / 2]).astype(np.float32)
+    # The product only prunes, so single precision will do if the bound gives way by its worst rounding error.
+    least = np.float32(1 - 4 * rows.shape[1] * np.finfo(np.float32).eps)
     side = math.isqrt(_DENSE_BLOCK)
     for top in range(0, len(a), side):
-        tiles = [rows[top : top + side] @ columns[at : at + side].T >= 1 for at in range(0, len(b), side)]
+        tiles = [rows[top : top + side] @ columns[at : at + side].T >= least for at in range(0, len(b), side)]
         row, column = np.divmod(np.flatnonzero(np.hstack(tiles)), len(b))
         for at in range(0, len(row), _SPARSE_BLOCK):
             part = slice(at, at + _SPARSE_BLOCK)

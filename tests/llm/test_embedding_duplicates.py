@@ -35,6 +35,19 @@ def tree_of(points: np.ndarray, first_id: int = 0) -> CoverTree:
     return CoverTree.build(first_id + np.arange(len(points)), unit(points), np.zeros(len(points)))
 
 
+def traversed_pairs(points: np.ndarray) -> list[tuple[int, int]]:
+    """The links that the traversals of two shards find, within each and between them."""
+    one, other = tree_of(points[:100]), tree_of(points[100:], 100)
+    found = [
+        (min(pair), max(pair))
+        for left, right in ((one, one), (one, other), (other, other))
+        for nodes in close_nodes(left, right, 0.95)
+        for a, b in left.point_pairs(right, *nodes)
+        for pair in zip(left.ids[a], right.ids[b])
+    ]
+    return sorted(pair for pair in found if pair[0] != pair[1])
+
+
 def test_levels_are_nested_covering_and_separated():
     tree = tree_of(mixed_points(3))
     for node in np.flatnonzero(tree.radius > 1e-5):
@@ -46,18 +59,20 @@ def test_levels_are_nested_covering_and_separated():
         assert tree.radius[children].max() <= halved + 1e-7 and apart.min() > halved - 1e-7
 
 
-@pytest.mark.parametrize("n_dimensions", [2, 3, 8, 64])
+@pytest.mark.parametrize("n_dimensions", [2, 3, 8, 24, 64])
 def test_traversal_gives_each_linked_pair_once(n_dimensions):
     points = mixed_points(n_dimensions)
-    one, other = tree_of(points[:100]), tree_of(points[100:], 100)
-    found = [
-        (min(pair), max(pair))
-        for left, right in ((one, one), (one, other), (other, other))
-        for nodes in close_nodes(left, right, 0.95)
-        for a, b in left.point_pairs(right, *nodes)
-        for pair in zip(left.ids[a], right.ids[b])
-    ]
-    assert sorted(pair for pair in found if pair[0] != pair[1]) == linked_pairs(points)
+    assert traversed_pairs(points) == linked_pairs(points)
+
+
+@pytest.mark.parametrize("n_dimensions", [24, 64, 1024])
+def test_cosines_a_hair_from_the_threshold_are_decided_in_double_precision(n_dimensions):
+    draw = np.random.default_rng(n_dimensions)
+    own, aside = unit(draw.normal(size=(200, n_dimensions))), draw.normal(size=(200, n_dimensions))
+    aside = unit(aside - own * np.sum(own * aside, axis=1, keepdims=True))
+    cosines = 0.95 + np.resize([1e-12, -1e-12], (200, 1))
+    points = np.vstack([own, cosines * own + np.sqrt(1 - cosines**2) * aside])
+    assert traversed_pairs(points) == [(n, n + 200) for n in range(0, 200, 2)]
 
 
 def test_traversal_prunes_on_a_surface_of_few_dimensions(monkeypatch):
