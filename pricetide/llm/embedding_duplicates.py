@@ -6,7 +6,8 @@
 3. Each shard becomes a `CoverTree`. The trees' roots are balls, which form shards and trees in turn, until one
    tree is left.
 4. The traversal starts with that tree against itself. What survives in one tier names the pairs of trees to
-   traverse in the tier below, and those pairs are spread over the tasks.
+   traverse in the tier below. Those pairs are spread over the tasks in tiles, and a tree is sent to a tile once,
+   however many of its pairs lie there.
 
 The search is exact, so its cost follows the data. Embeddings that cluster, or lie near a surface of few
 dimensions, lose most pairs of shards in the upper tiers. Vectors that fill many dimensions evenly defeat every
@@ -15,15 +16,19 @@ exact index: the work then approaches that of blocked matrix products, still spr
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.numbers import quotient
 from pricetide.llm.arrays import bounds_of
 from pricetide.llm.corpus import one_per_id
 from pricetide.llm.cover_tree import CoverTree, close_nodes
@@ -46,6 +51,8 @@ _TALLY = "class_id long, n_links long, linked_to long"
 _LEAST_ROOT_RADIUS = 1e-9
 # Drawing this many landmarks too many keeps even a tiny sample from coming out empty.
 _SPARE_DRAWS = 64
+# A tile has this many times as many shards streaming past as it holds.
+_TILE_LENGTH = 4
 
 
 @dataclass(frozen=True)
@@ -56,6 +63,8 @@ class EmbeddingSearch:
     # A shard holds at most this many vectors, and no more than fit into this many coordinates.
     shard_vectors: int = 4096
     shard_values: int = 1 << 20
+    # A task holds the shards of up to this many coordinates while their partners stream past.
+    held_values: int = 1 << 23
     # The sample that orders the vectors has between one and about two times this size.
     n_landmarks: int = 1024
 
@@ -131,9 +140,16 @@ def _traverse(classes: DataFrame, search: EmbeddingSearch, visit: _Visit, schema
         while shard_size ** len(tiers) < n_classes:
             tiers.append(_trees(_roots(tiers[-1], length), shard_size, length))
         pairs = tiers[-1].select(F.col("shard").alias("a"), F.col("shard").alias("b"))
-        while len(tiers) > 1:
-            pairs = pin(_visit_pairs(pairs, tiers.pop(), partial(_list_links, min_cosine=search.min_cosine), _PAIR))
-        results.append(_visit_pairs(pairs, tiers.pop(), partial(visit, min_cosine=search.min_cosine), schema))
+        while tiers:
+            # A small tier gets small tiles, so that there are enough of them for all tasks.
+            n_bands = math.isqrt(2 * _TILE_LENGTH * task_count(classes.sparkSession))
+            per_band = n_classes // shard_size ** len(tiers) // n_bands + 1
+            n_held = max(min(search.held_values // (shard_size * length), per_band), 1)
+            trees = tiers.pop()
+            if tiers:
+                pairs = pin(_visit_pairs(pairs, trees, n_held, _list_links, search.min_cosine, _PAIR))
+            else:
+                results.append(_visit_pairs(pairs, trees, n_held, visit, search.min_cosine, schema))
     return reduce(DataFrame.union, results)
 
 
@@ -181,16 +197,29 @@ def _roots(trees: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _visit_pairs(pairs: DataFrame, trees: DataFrame, visit: _Visit, schema: str) -> DataFrame:
+def _visit_pairs(
+    pairs: DataFrame, trees: DataFrame, n_held: int, visit: _Visit, min_cosine: float, schema: str
+) -> DataFrame:
+    """Visit the pairs of shards `a` <= `b`. A tile's shards arrive in order, so each `a` is there before its `b`."""
+
     def run(chunks: Chunks) -> Iterator[Columns]:
-        for chunk in chunks:
-            for a, b, left, right in zip(*chunk.columns):
-                own = _shard(left)
-                yield from visit(own, own if a == b else _shard(right))
-
-    both = pairs.select("a", "b").join(trees.toDF("a", "left").hint("merge"), "a")
-    both = both.join(trees.toDF("b", "right").hint("merge"), "b").select("a", "b", "left", "right")
-    return map_tasks(both, run, schema)
+        rows = (row for chunk in chunks for row in zip(*chunk.drop_columns("tree").to_pydict().values(), chunk["tree"]))
+        for (band, _), arrivals in groupby(rows, itemgetter(0, 1)):
+            held = {}
+            for *_, number, partners, tree in arrivals:
+                own = _shard(tree)
+                if number // n_held == band:
+                    held[number] = own
+                for partner in partners:
+                    yield from visit(held[partner], own, min_cosine)
+
+    band, stretch = (quotient(F.col(end), F.lit(n)) for end, n in (("a", n_held), ("b", n_held * _TILE_LENGTH)))
+    ends = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("shard"))
+    partners = F.sort_array(F.collect_list(F.when(F.col("shard") == F.col("b"), F.col("a")))).alias("partners")
+    needed = ends.groupBy(band.alias("band"), stretch.alias("stretch"), "shard").agg(partners)
+    sent = needed.join(trees.hint("merge"), "shard").select(*needed.columns, "tree")
+    tiles = sent.repartition(task_count(pairs.sparkSession), "band", "stretch")
+    return map_tasks(tiles.sortWithinPartitions("band", "stretch", "shard"), run, schema)
 
 
 def _shard(row: pa.StructScalar) -> _Shard:

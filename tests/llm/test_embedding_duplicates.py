@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from pricetide.llm import cover_tree, queries, queries_sql
+from pricetide.llm import cover_tree, embedding_duplicates, queries, queries_sql
 from pricetide.llm.cover_tree import CoverTree, close_nodes
 from pricetide.llm.embedding_duplicates import EmbeddingSearch, near_duplicate_vectors, similar_vectors
 from tests.llm.support import sql_rows, with_clashes
@@ -99,6 +99,19 @@ def test_counts_and_groups_equal_brute_force(spark, n_dimensions, shard_vectors)
     assert rows_of(near_duplicate_vectors(embeddings(spark, enumerate(points.tolist())), search)) == sorted(expected)
 
 
+def test_trees_are_sent_far_less_often_than_they_are_paired(spark, monkeypatch):
+    n_sent, map_tasks = [], embedding_duplicates.map_tasks
+
+    def counted(trees, *arguments):
+        n_sent.append(trees.count())
+        return map_tasks(trees, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "map_tasks", counted)
+    points = np.random.default_rng(0).normal(size=(40 * 40, 32))
+    similar_vectors(embeddings(spark, enumerate(points.tolist())), EmbeddingSearch(shard_vectors=40, n_landmarks=30))
+    assert sum(n_sent) < 40 * 41 / 2 / 3
+
+
 def test_pairs_are_listed_between_classes(spark):
     rows = [(1, [3.0, 4.0]), (2, [1.0, 0.0]), (3, [3.0, 4.0]), (4, [-1.0, 0.0]), (5, [0.0, 2.0])]
     pairs, members = similar_vectors(embeddings(spark, rows), EmbeddingSearch(min_cosine=0.6, shard_vectors=2))
