@@ -21,7 +21,7 @@ from pricetide.plans import layouts
 from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.picks import last_per_key
 from pricetide.sources.tables import Store
-from pricetide.sources.writes import KeyedBatch, full_refresh, replace_rows, upsert
+from pricetide.sources.writes import KeyedBatch, full_refresh, replace_rows
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,8 @@ log = logging.getLogger(__name__)
 def publish_mart(store: Store, history: DataFrame) -> DataFrame:
     """Upsert the history's summary into the mart, and return the mart. Products it lacks keep their rows."""
     mart = store.ensure_table(layouts.MART)
-    upsert(mart, price_mart(history))
+    # The summary is grouped by the mart's key, so checking that key would be a shuffle for nothing.
+    replace_rows(mart, price_mart(history))
     return mart.read()
 
 

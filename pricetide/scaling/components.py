@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.scaling.checkpoints import pin_with
-from pricetide.scaling.joins import lookup
+from pricetide.scaling.joins import byte_size, join_side, pin_sized
 from pricetide.schemas import columns
 from pricetide.session import ship_with_tasks
 
@@ -34,12 +34,18 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame, chunk_edges:
 
     `edges` has two non-null columns of the type of `nodes[node]`. A node without edges stands alone.
     """
-    roots = lookup(component_roots(edges, chunk_edges).toDF(node, "component"))
+    roots, n_bytes = _sized_roots(edges, chunk_edges)
+    roots = join_side(roots.toDF(node, "component"), n_bytes)
     return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
 
 
 def component_roots(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """`node` and `root` for each end of the `edges`. Nodes have the same root exactly if they are connected."""
+    """Pinned `node` and `root` for each end of the `edges`. Nodes have the same root exactly if they are connected."""
+    return _sized_roots(edges, chunk_edges)[0]
+
+
+def _sized_roots(edges: DataFrame, chunk_edges: int) -> tuple[DataFrame, int]:
+    """The `component_roots` and their bytes. Each table is measured as it is pinned, and pinned once."""
     edges = edges.toDF("a", "b")
     kind = edges.schema["a"].dataType
     levels = []
@@ -52,18 +58,19 @@ def component_roots(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFra
         # A node has one row for each chunk that saw it. The first row speaks for the node.
         sightings = Window.partitionBy("node").orderBy("local_root")
         chosen = {"root": F.first("local_root").over(sightings), "turn": F.row_number().over(sightings)}
-        is_tie = F.col("local_root") != F.col("root")
-        merged, n_ties = pin_with(merged.withColumns(chosen), F.count_if(is_tie))
-        levels.append(merged.where(F.col("turn") == 1).select("node", "root"))
+        is_tie, speaks = F.col("local_root") != F.col("root"), F.col("turn") == 1
+        merged = merged.withColumns(chosen)
+        merged, n_ties, n_bytes = pin_with(merged, F.count_if(is_tie), byte_size(merged.select("node", "root"), speaks))
+        levels.append(merged.where(speaks).select("node", "root"))
         if not n_ties:
             break
         edges = merged.where(is_tie).select(F.col("root").alias("a"), F.col("local_root").alias("b")).distinct()
 
     roots = levels.pop()
     while levels:
-        above = lookup(roots.toDF("root", "top"))
-        roots = levels.pop().join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
-    return roots
+        joined = levels.pop().join(join_side(roots.toDF("root", "top"), n_bytes), "root", "left")
+        roots, n_bytes = pin_sized(joined.select("node", F.coalesce("top", "root").alias("root")))
+    return roots, n_bytes
 
 
 def _contract(batches: Iterable[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,9 @@ from pricetide import schemas
 from pricetide.analytics.bargains import price_drop_episodes
 from pricetide.analytics.sketches import approx_frequent_title_tokens
 from pricetide.operators import anomalies, mart, quarantine, responses, signals
+from pricetide.plans.mart import publish_mart
+from pricetide.scaling import checkpoints
+from pricetide.scaling.components import label_components
 from pricetide.sources.files import read_input
 from tests.support import arrow_table, item, plan_of, response, rows_of
 
@@ -21,6 +24,14 @@ def plan(spark, rough_folder, configure):
     return lambda transform, table: plan_of(transform(read_input(spark, rough_folder, table)))
 
 
+@pytest.fixture
+def pinned(monkeypatch) -> list:
+    """The tables that the test has pinned and measured."""
+    tables, pin = [], checkpoints.pin
+    monkeypatch.setattr(checkpoints, "pin", lambda rows: tables.append(rows) or pin(rows))
+    return tables
+
+
 @pytest.mark.parametrize(
     ("transform", "table", "columns"),
     [
@@ -66,3 +77,14 @@ def test_frequent_tokens_shuffle_counters_only(plan):
 
 def test_the_last_prices_of_a_product_are_picked_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* 12, Partial", plan(signals.recent_price_stats, "price_observations"))
+
+
+def test_a_new_mart_is_written_straight_from_its_aggregation(spark, store, rough_folder, pinned):
+    assert publish_mart(store, read_input(spark, rough_folder, "offer_history")).count() > 0
+    assert pinned == []
+
+
+def test_components_found_in_one_pass_are_pinned_once(spark, pinned):
+    labelled = label_components(spark.range(6), "id", spark.range(4).selectExpr("id", "id + 1"))
+    assert labelled.select("component").distinct().count() == 2
+    assert len(pinned) == 1
