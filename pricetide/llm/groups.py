@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.components import component_roots
 from pricetide.scaling.joins import lookup
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """`node` and `component_id` for each end of the `links`: the smallest node that they connect it to."""
-    roots = pin(component_roots(links))
+    roots = component_roots(links)
     smallest = lookup(roots.groupBy("root").agg(F.min("node").alias("component_id")))
     return roots.join(smallest, "root").select("node", "component_id")
 
