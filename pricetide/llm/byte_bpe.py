@@ -10,6 +10,7 @@ import json
 import os
 import re
 import sys
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +18,11 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pricetide.llm.arrays import code_points, run_starts
+from pricetide.llm.memo import MEMO_BYTES, Memo
 from pricetide.llm.words import Words
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+ID_BYTES = 4
 
 # The English endings that are a pre-token together with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -31,8 +34,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def read_byte_bpe(path: str) -> str:
-    """The definition in a `tokenizers` file, for `ByteBpe`. Executors need not be able to reach the file."""
+def read_byte_bpe(path: str, special_tokens: bool = True) -> str:
+    """The definition in a `tokenizers` file, for `ByteBpe`. Executors need not be able to reach the file.
+
+    Without `special_tokens`, their strings within a text are plain text.
+    """
     definition = Path(path).read_text(encoding="utf-8")
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
@@ -44,7 +50,9 @@ def read_byte_bpe(path: str) -> str:
     )
     if not is_plain:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return definition
+    if special_tokens:
+        return definition
+    return json.dumps(parts | {"added_tokens": [added for added in parts["added_tokens"] if not added["special"]]})
 
 
 class ByteBpe:
@@ -53,6 +61,7 @@ class ByteBpe:
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
         self._splitter, self._model = tokenizer.pre_tokenizer, tokenizer.model
+        self._n_ids = tokenizer.get_vocab_size()
         self._special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
         self._kinds = np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
         # In the vocabulary, a byte that is invisible in Latin-1 is written as a code point from 256 on.
@@ -78,6 +87,15 @@ class ByteBpe:
         """How many ids one pre-token has."""
         return 1 if pre_token in self._special else len(self._pieces(pre_token))
 
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        to_bytes = {point: byte for byte, point in enumerate(self._alphabet)}
+        added = {number: content.encode() for content, number in self._special.items()}
+        return [
+            added.get(number) or self._model.id_to_token(number).translate(to_bytes).encode("latin-1")
+            for number in range(self._n_ids)
+        ]
+
     def _pieces(self, pre_token: str) -> list:
         return self._model.tokenize(pre_token.encode().decode("latin-1").translate(self._alphabet))
 
@@ -113,3 +131,16 @@ class ByteBpe:
         pattern = re.compile("|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)")
         found = ((base, match) for base, text in zip(bounds, texts.to_pylist()) for match in pattern.finditer(text))
         return np.array([base + match.span() for base, match in found], np.int64).reshape(-1, 2)
+
+
+class Encoder:
+    """Whole texts to ids, remembering the ids of recent pre-tokens."""
+
+    def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES):
+        self.tokenizer = tokenizer = ByteBpe(definition)
+        self._ids = Memo(lambda pre_token: array("I", tokenizer.ids(pre_token)).tobytes(), memo_bytes)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and their bounds."""
+        ids, bounds = self.tokenizer.pre_tokens(texts).replaced(self._ids.__getitem__)
+        return ids.view(np.uint32), bounds // ID_BYTES

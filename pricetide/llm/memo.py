@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sized
 
+MEMO_BYTES = 80 << 20
+
 # About what a dictionary entry with two small objects takes, beyond the key's own characters.
 _ENTRY_BYTES = 160
 
@@ -11,7 +13,7 @@ _ENTRY_BYTES = 160
 class Memo(dict):
     """`memo[key]` is `compute(key)`. A hit costs one dictionary lookup; a full memo starts afresh."""
 
-    def __init__(self, compute: Callable, max_bytes: int = 80 << 20):
+    def __init__(self, compute: Callable, max_bytes: int = MEMO_BYTES):
         super().__init__()
         self._compute, self._max_bytes, self._n_bytes = compute, max_bytes, 0
 

@@ -11,7 +11,6 @@ Each pool is a fair sample of all lengths, and a source or a long document is sp
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -23,15 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import as_binaries, bounds_of, owners, ranges
-from pricetide.llm.byte_bpe import ByteBpe, read_byte_bpe
+from pricetide.llm.byte_bpe import ID_BYTES, Encoder, read_byte_bpe
 from pricetide.llm.corpus import one_per_id, texts_of
-from pricetide.llm.memo import Memo
 from pricetide.llm.tasks import Columns, map_chunks
 from pricetide.llm.workers import per_worker
 from pricetide.scaling.picks import single_value
 
-ID_BYTES = 4
-
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -69,7 +65,7 @@ def pack_documents(
     text. Other columns are ignored.
     """
     texts = texts_of(one_per_id(docs))
-    encoder = per_worker(docs.sparkSession, _Encoder, read_byte_bpe(tokenizer_path))
+    encoder = per_worker(docs.sparkSession, Encoder, read_byte_bpe(tokenizer_path))
     pieces = map_chunks(texts, partial(_cut_pieces, encoder=encoder, end_id=end_id, size=capacity.tokens), _PIECE)
     # No token is shorter than a byte, which bounds the number of pieces before any is made.
     most_pieces = single_value(texts, F.sum(F.floor(F.octet_length("text") / capacity.tokens) + 1)) or 1
@@ -119,20 +115,7 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
     return places
 
 
-class _Encoder:
-    """Whole texts to ids, remembering the ids of recent pre-tokens."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = tokenizer = ByteBpe(definition)
-        self._ids = Memo(lambda pre_token: array("I", tokenizer.ids(pre_token)).tobytes())
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and their bounds."""
-        ids, bounds = self._tokenizer.pre_tokens(texts).replaced(self._ids.__getitem__)
-        return ids.view(np.uint32), bounds // ID_BYTES
-
-
-def _cut_pieces(chunk: pa.RecordBatch, encoder: Callable[[], _Encoder], end_id: int, size: int) -> Columns:
+def _cut_pieces(chunk: pa.RecordBatch, encoder: Callable[[], Encoder], end_id: int, size: int) -> Columns:
     ids, bounds = encoder().encode(chunk["text"])
     ids, n_ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
     n_pieces = -(-n_ids // size)

@@ -10,11 +10,11 @@ from pyspark.sql import SparkSession
 Tool = TypeVar("Tool")
 
 
-def per_worker(spark: SparkSession, build: Callable[..., Tool], definition: str | bytes) -> Callable[[], Tool]:
+def per_worker(spark: SparkSession, build: Callable[..., Tool], definition: object) -> Callable[[], Tool]:
     """A function for tasks to call, which returns `build(definition)`.
 
-    The definition, a vocabulary file's content, is broadcast. A worker keeps a broadcast value from one task to
-    the next and runs one task at a time, so the tool is kept inside that value, and goes when Spark drops it.
+    The definition, such as a vocabulary file's content, is broadcast. A worker keeps a broadcast value from one task
+    to the next and runs one task at a time, so the tool is kept inside that value, and goes when Spark drops it.
     """
     shared = spark.sparkContext.broadcast({"definition": definition})
 
