@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.llm.byte_bpe import BYTE_BPE_FILE, tokenizer_file
-from pricetide.llm.corpus import read_table
+from pricetide.llm.corpus import read_table, share_of_corpus
 from pricetide.llm.embedding_duplicates import near_duplicate_vectors
 from pricetide.llm.identifiers import BASE_KINDS
 from pricetide.llm.jaccard_join import Similarity, near_duplicate_groups
+from pricetide.llm.mixing import Mix, document_sizes, plan_mix, repetitions
 from pricetide.llm.packing import pack_documents
 from pricetide.llm.personal_data import find_personal_data
 from pricetide.llm.quality_classifier import classify_quality
 from pricetide.llm.quality_rules import judge_documents
 from pricetide.llm.repeated_passages import find_repeats
 from pricetide.llm.sentence_pieces import PIECE_MODEL_FILE, encode_documents
+from pricetide.llm.token_alignment import align_documents
 from pricetide.llm.token_counts import count_tokens
+from pricetide.llm.token_links import group_digests, link_counts, link_support
+from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.numbering import number_rows
+from pricetide.scaling.scratch import scratch_tables
 
 # The id that follows every packed document.
 END_ID = 0
@@ -89,6 +95,26 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level BPE tokens (A) align with its SentencePiece tokens (B), and how usual that is."""
+    paths = tokenizer_file(BYTE_BPE_FILE), tokenizer_file(PIECE_MODEL_FILE)
+    with scratch_tables(spark) as save:
+        aligned = save(align_documents(read_table(spark, folder, "documents"), *paths))
+        result = aligned.drop("alignment").withColumnsRenamed({"n_source": "n_a", "n_target": "n_b"})
+        for figures in (link_support(aligned, save(link_counts(aligned))), group_digests(aligned)):
+            result = result.join(share_of_corpus(figures), "doc_id")
+        return pin(result)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words a mix of the corpus's own size takes, with sources weighing 1, 2, 3 in turn."""
+    sizes = document_sizes(read_table(spark, folder, "documents"))
+    sources = number_rows(sizes.select("source").distinct(), "place", [F.asc_nulls_last("source")], after=-1)
+    plan = plan_mix(sizes, sources.withColumn("weight", F.col("place") % 3 + 1), Mix(share=1.0, max_epochs=3.0))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return repetitions(sizes, plan).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
 def _of_kinds(*kinds: str) -> Column:
     return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
