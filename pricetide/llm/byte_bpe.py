@@ -11,6 +11,7 @@ import os
 import re
 import sys
 from array import array
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pricetide.llm.arrays import code_points, run_starts
-from pricetide.llm.memo import MEMO_BYTES, Memo
+from pricetide.llm.memo import BatchMemo
 from pricetide.llm.words import Words
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -136,11 +137,17 @@ class ByteBpe:
 class Encoder:
     """Whole texts to ids, remembering the ids of recent pre-tokens."""
 
-    def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES):
-        self.tokenizer = tokenizer = ByteBpe(definition)
-        self._ids = Memo(lambda pre_token: array("I", tokenizer.ids(pre_token)).tobytes(), memo_bytes)
+    def __init__(self, definition: str):
+        self.tokenizer = ByteBpe(definition)
+        self._ids = BatchMemo(partial(_packed_ids, self.tokenizer))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
-        ids, bounds = self.tokenizer.pre_tokens(texts).replaced(self._ids.__getitem__)
+        pre_tokens = self.tokenizer.pre_tokens(texts)
+        ids, bounds = pre_tokens.replaced_by(self._ids(pre_tokens.vocabulary))
         return ids.view(np.uint32), bounds // ID_BYTES
+
+
+def _packed_ids(tokenizer: ByteBpe, pre_tokens: pa.Array) -> pa.Array:
+    ids = map(tokenizer.ids, pre_tokens.to_numpy(zero_copy_only=False))
+    return pa.array([array("I", own).tobytes() for own in ids], pa.large_binary())

@@ -1,10 +1,12 @@
-"""A cache of bounded size for the inner loops of a task."""
+"""Caches of bounded size for the inner loops of a task."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sized
 
-MEMO_BYTES = 80 << 20
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # About what a dictionary entry with two small objects takes, beyond the key's own characters.
 _ENTRY_BYTES = 160
@@ -13,7 +15,7 @@ _ENTRY_BYTES = 160
 class Memo(dict):
     """`memo[key]` is `compute(key)`. A hit costs one dictionary lookup; a full memo starts afresh."""
 
-    def __init__(self, compute: Callable, max_bytes: int = MEMO_BYTES):
+    def __init__(self, compute: Callable, max_bytes: int = 80 << 20):
         super().__init__()
         self._compute, self._max_bytes, self._n_bytes = compute, max_bytes, 0
 
@@ -24,3 +26,33 @@ class Memo(dict):
         self._n_bytes += _ENTRY_BYTES + 2 * len(key)
         value = self[key] = self._compute(key)
         return value
+
+
+class BatchMemo:
+    """A `Memo` from strings or bytes to bytes that is asked, and computes, a whole array of distinct keys at a time.
+
+    Its entries lie in Arrow arrays, where they take a fifth of a dictionary's room. A full memo keeps the half that
+    has been used most.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 20 << 20):
+        self._compute, self._max_bytes = compute, max_bytes
+        self.keys = self._values = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int32)
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        wanted = keys.cast(pa.large_binary())
+        asked = pc.index_in(self.keys, wanted).fill_null(-1).to_numpy()
+        hits, places = np.flatnonzero(asked >= 0), np.full(len(keys), -1)
+        places[asked[hits]] = hits
+        if len(missed := np.flatnonzero(places < 0)):
+            places[missed] = len(self.keys) + np.arange(len(missed))
+            self._values = pa.concat_arrays([self._values, self._compute(keys.take(missed))])
+            self.keys = pa.concat_arrays([self.keys, wanted.take(missed)])
+            self._uses = np.pad(self._uses, (0, len(missed)))
+        self._uses[places] += 1
+        values = self._values.take(places)
+        while self.keys.nbytes + self._values.nbytes > self._max_bytes:
+            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+            self.keys, self._values, self._uses = self.keys.take(kept), self._values.take(kept), self._uses[kept] // 2
+        return values

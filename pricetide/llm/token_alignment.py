@@ -7,14 +7,15 @@ Nearly every tokenizer begins a word with a token that carries the space before
 offset, that offset is an *anchor*. Anchors cut the two id lists into short windows that are aligned on their own, and
 since words repeat, a window's alignment is nearly always looked up by its ids instead of worked out.
 
-An *alignment* is one flat array: each group's source ids, then its target ids as `-1 - id`.
+An *alignment* lists each group's source ids and then its target ids as `-1 - id`. There are more of these entries than
+the text has words, so they are kept as 32-bit numbers in one Zstandard frame, which `token_groups` unfolds.
 """
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,11 +24,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from pricetide.llm.arrays import as_binaries, as_lists, blocks, bounds_of, bytes_of, list_sums, run_starts
 from pricetide.llm.byte_bpe import ID_BYTES, Encoder, read_byte_bpe
 from pricetide.llm.corpus import one_per_id, texts_of
-from pricetide.llm.memo import Memo
+from pricetide.llm.memo import BatchMemo
 from pricetide.llm.tasks import Chunks, Columns, map_chunks
 from pricetide.llm.words import Words
 from pricetide.llm.workers import per_worker
@@ -36,9 +38,8 @@ from pricetide.llm.workers import per_worker
 ID_BITS = 20
 
 _SPACE_MARK = "▁"
-_MEMO_BYTES = 40 << 20
 _IDS_AT_A_TIME = 1 << 18
-_ALIGNED = "doc_id long, n_source long, n_target long, n_groups long, alignment array<int>"
+_ALIGNED = "doc_id long, n_source long, n_target long, n_groups long, alignment binary"
 
 Ids = tuple[np.ndarray, np.ndarray]
 
@@ -77,7 +78,9 @@ def read_tokenizer(path: str) -> str | bytes:
 
 def flat_ids(alignments: pa.Array) -> Ids:
     """The entries of some alignments, end to end, and their bounds."""
-    return alignments.flatten().to_numpy(), bounds_of(alignments.value_lengths().fill_null(0).to_numpy())
+    unpack = ZstdDecompressor().decompress
+    entries = [unpack(frame) if frame else b"" for frame in alignments.to_pylist()]
+    return np.frombuffer(b"".join(entries), "<i4"), bounds_of([len(own) // ID_BYTES for own in entries])
 
 
 def groups_in(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,7 +93,7 @@ def groups_in(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def alignment_blocks(chunks: Chunks) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The `doc_id` and the `flat_ids` of aligned documents, a bounded amount at a time."""
     for chunk in chunks:
-        for some in blocks(chunk["alignment"].value_lengths().to_numpy() + 1, _IDS_AT_A_TIME):
+        for some in blocks(pc.add(chunk["n_source"], chunk["n_target"]).to_numpy() + 1, _IDS_AT_A_TIME):
             yield chunk["doc_id"][some], *flat_ids(chunk["alignment"][some])
 
 
@@ -98,10 +101,8 @@ class Aligner:
     """One worker's two tokenizers, and the alignments of the `windows` that it has seen lately."""
 
     def __init__(self, definitions: tuple[str | bytes, str | bytes]):
-        self._sides = source, target = [_Side(definition) for definition in definitions]
-        # An entry of an alignment indexes this list, from its end if it is a target id.
-        lengths = source.lengths.tolist() + target.lengths[::-1].tolist()
-        self.windows = Memo(partial(_align_window, lengths=lengths), _MEMO_BYTES)
+        self._sides = [_Side(definition) for definition in definitions]
+        self.windows = BatchMemo(self._align_windows)
 
     def align(self, texts: pa.Array) -> Ids:
         """The `flat_ids` of the alignments of non-null texts."""
@@ -109,25 +110,32 @@ class Aligner:
         encoded = [side.encode(texts, spaced) for side in self._sides]
         is_faithful = np.logical_and(*(side.spells(*own, spaced) for side, own in zip(self._sides, encoded)))
         kept = [(ids[is_faithful.repeat(np.diff(at))], bounds_of(np.diff(at) * is_faithful)) for ids, at in encoded]
-        entries, bounds = self._windows_of(*kept).replaced(self.windows.__getitem__)
+        (source, source_bounds), (target, _) = kept
+        names, anchors, window_bounds = self._cut(source, target, at_words=True)
+        distinct = as_binaries(names, ID_BYTES * window_bounds).dictionary_encode()
+        # Every text begins with an anchor, as both sides begin it with a space.
+        windows = Words(distinct.dictionary, distinct.indices.to_numpy(), np.searchsorted(anchors, source_bounds))
+        entries, bounds = windows.replaced_by(self.windows(windows.vocabulary))
         return entries.view(np.int32), bounds // ID_BYTES
 
-    def _windows_of(self, source: Ids, target: Ids) -> Words:
-        """Each text as a list of windows. A window is named by its source ids followed by its target ids."""
-        (source_ids, source_bounds), (target_ids, _) = source, target
-        source_cuts, target_cuts = self._anchors(source_ids, target_ids)
-        sizes = np.diff([source_cuts, target_cuts]).ravel("F")
-        is_source = np.resize([True, False], len(sizes)).repeat(sizes)
-        names = np.empty(len(is_source), np.int32)
-        names[is_source], names[~is_source] = source_ids, ~target_ids
-        distinct = as_binaries(names, ID_BYTES * (source_cuts + target_cuts)).dictionary_encode()
-        return Words(distinct.dictionary, distinct.indices.to_numpy(), np.searchsorted(source_cuts, source_bounds))
+    def _align_windows(self, names: pa.Array) -> pa.Array:
+        """A window's name is its source ids followed by its target ids. Its alignment puts those in groups."""
+        data, bounds = bytes_of(names)
+        ids = data.view(np.int32)
+        return as_binaries(self._cut(ids[ids >= 0], ~ids[ids < 0], at_words=False)[0], bounds)
 
-    def _anchors(self, *ids: np.ndarray) -> list[np.ndarray]:
-        """For each side, the tokens that follow an anchor, and its end. Every text begins with one."""
-        candidates = [side.word_starts(own) for side, own in zip(self._sides, ids)]
-        votes = np.bincount(np.concatenate([offsets for _, offsets in candidates]))
-        return [places[votes[offsets] == len(ids)] for places, offsets in candidates]
+    def _cut(self, source: np.ndarray, target: np.ndarray, at_words: bool) -> tuple[np.ndarray, ...]:
+        """Cut both sides of the same bytes wherever both begin a token, or only where both begin a word.
+
+        Returns the stretches' entries, each one's source ids first, and their bounds in `source` and in the entries.
+        """
+        starts = [side.starts(ids, at_words) for side, ids in zip(self._sides, (source, target))]
+        votes = np.bincount(np.concatenate([offsets for _, offsets in starts]))
+        source_cuts, target_cuts = (places[votes[offsets] == len(starts)] for places, offsets in starts)
+        is_source = np.tile([True, False], len(source_cuts) - 1).repeat(np.diff([source_cuts, target_cuts]).ravel("F"))
+        entries = np.empty(len(is_source), np.int32)
+        entries[is_source], entries[~is_source] = source, ~target
+        return entries, source_cuts, source_cuts + target_cuts
 
 
 class _Side:
@@ -135,7 +143,7 @@ class _Side:
 
     def __init__(self, definition: str | bytes):
         if isinstance(definition, str):
-            self._encoder = Encoder(definition, _MEMO_BYTES)
+            self._encoder = Encoder(definition)
             spellings = self._encoder.tokenizer.spellings()
         else:
             self._encoder = model = SentencePieceProcessor(model_proto=definition)
@@ -147,14 +155,15 @@ class _Side:
             raise ValueError(f"a vocabulary may have {1 << ID_BITS} entries, not {len(spellings)}")
         self._spellings = pa.array(spellings, pa.large_binary())
         self._is_spaced = np.array([spelling.startswith(b" ") for spelling in spellings])
-        self.lengths = pc.binary_length(self._spellings).to_numpy()
+        self._lengths = pc.binary_length(self._spellings).to_numpy()
 
     def encode(self, texts: pa.Array, spaced: pa.Array) -> Ids:
         """The ids of the `spaced` texts and their bounds. SentencePiece adds the space itself."""
         if isinstance(self._encoder, Encoder):
             ids, bounds = self._encoder.encode(spaced)
             return ids.view(np.int32), bounds
-        return flat_ids(pa.array(self._encoder.encode(texts.to_pylist(), num_threads=1), pa.list_(pa.int32())))
+        ids = pa.array(self._encoder.encode(texts.to_pylist(), num_threads=1), pa.list_(pa.int32()))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def spells(self, ids: np.ndarray, bounds: np.ndarray, texts: pa.Array) -> np.ndarray:
         """Whether each list of ids stands for exactly the bytes of its text."""
@@ -162,31 +171,15 @@ class _Side:
         is_equal = pc.equal(as_binaries(data, token_bounds[bounds]), texts.cast(pa.large_binary()))
         return is_equal.to_numpy(zero_copy_only=False)
 
-    def word_starts(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place and the byte offset of each token that begins with a space, and of the end."""
-        places = np.flatnonzero(np.append(self._is_spaced.take(ids), True))
-        return places, bounds_of(self.lengths.take(ids))[places]
-
-
-def _align_window(name: bytes, lengths: list[int]) -> bytes:
-    """Walk both sides of a window, and close a group whenever neither is ahead."""
-    entries = array("i", name)
-    source = [entry for entry in entries if entry >= 0]
-    aligned, lead = array("i"), 0
-    first = last = len(source)
-    for entry in source:
-        aligned.append(entry)
-        lead += lengths[entry]
-        while lead > 0:
-            lead -= lengths[entries[last]]
-            last += 1
-        if not lead:
-            aligned += entries[first:last]
-            first = last
-    return aligned.tobytes()
+    def starts(self, ids: np.ndarray, of_words: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The place and the byte offset of each token, or of each that begins with a space, and of the end."""
+        places = np.flatnonzero(np.append(self._is_spaced.take(ids) | (not of_words), True))
+        return places, bounds_of(self._lengths.take(ids))[places]
 
 
 def _align(chunk: pa.RecordBatch, aligner: Callable[[], Aligner]) -> Columns:
     ids, bounds = aligner().align(chunk["text"])
     n_source, n_groups = list_sums(ids >= 0, bounds), list_sums(run_starts(ids < 0), bounds) // 2
-    return chunk["doc_id"], n_source, np.diff(bounds) - n_source, n_groups, as_lists(ids, bounds)
+    pack = ZstdCompressor(level=1).compress
+    frames = [pack(ids[start:end].astype("<i4").tobytes()) for start, end in pairwise(bounds)]
+    return chunk["doc_id"], n_source, np.diff(bounds) - n_source, n_groups, frames

@@ -26,7 +26,8 @@ from pricetide.llm.token_alignment import ID_BITS, alignment_blocks, groups_in
 _ID_MASK, _PAIR_MASK = (1 << ID_BITS) - 1, (1 << 2 * ID_BITS) - 1
 # A group with more links than this, such as a long run of one character, is crossed by its distinct ids.
 _LARGE_GROUP_LINKS = 256
-_HELD_PAIRS = 2_000_000
+_HELD_PAIRS = 1_000_000
+_ALIGNED = ["doc_id", "n_source", "n_target", "alignment"]
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     `n_documents` hold the pair. It `is_best` if no pair of that source id is in more; ties are all best. Documents
     without tokens add nothing, and an empty table gives an empty result.
     """
-    counted = map_tasks(aligned.select("doc_id", "alignment"), _count_pairs, "pair long, n long")
+    counted = map_tasks(aligned.select(_ALIGNED), _count_pairs, "pair long, n long")
     counts = counted.groupBy("pair").agg(F.sum("n").alias("n_documents")).select(
         F.shiftright("pair", ID_BITS).cast("int").alias("source_id"),
         F.col("pair").bitwiseAND(_ID_MASK).cast("int").alias("target_id"),
@@ -57,7 +58,7 @@ def link_support(aligned: DataFrame, counts: DataFrame, n_common: int = 2_000_00
     counts = counts.select(pair.alias("key"), "n_documents", F.col("is_best").cast("long"))
     common = aligned.sparkSession.sparkContext.broadcast(_most_common(counts, n_common))
     terms = map_tasks(
-        aligned.select("doc_id", "alignment"),
+        aligned.select(_ALIGNED),
         partial(_document_terms, common=common),
         "doc_id long, pair long, n_links long, n_best long, count_sum long",
     )
@@ -73,7 +74,7 @@ def link_support(aligned: DataFrame, counts: DataFrame, n_common: int = 2_000_00
 
 def group_digests(aligned: DataFrame) -> DataFrame:
     """`doc_id` and `groups_sha256`, the digest of its groups written as `a1,a2|b1;a3|b2,b3`; '' without tokens."""
-    return map_tasks(aligned.select("doc_id", "alignment"), _digest, "doc_id long, groups_sha256 string")
+    return map_tasks(aligned.select(_ALIGNED), _digest, "doc_id long, groups_sha256 string")
 
 
 def links_in(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

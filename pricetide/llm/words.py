@@ -71,6 +71,10 @@ class Words:
     def replaced(self, bytes_for: Callable[[str], bytes]) -> tuple[np.ndarray, np.ndarray]:
         """`bytes_of` the texts with every word replaced. `bytes_for` is asked once per distinct word."""
         distinct = pa.array(list(map(bytes_for, self.vocabulary.to_numpy(zero_copy_only=False))), pa.large_binary())
+        return self.replaced_by(distinct)
+
+    def replaced_by(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """`replaced`, given the bytes for each entry of the vocabulary."""
         data, word_bounds = bytes_of(distinct.take(self.codes))
         return data, word_bounds[self.bounds]
 

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from pricetide.llm import queries
 from pricetide.llm.byte_bpe import tokenizer_file
 from pricetide.llm.corpus import read_table
+from pricetide.llm.memo import BatchMemo
 from pricetide.llm.sentence_pieces import PIECE_MODEL_FILE
 from pricetide.llm.token_alignment import ID_BITS, Aligner, align_documents, read_tokenizer, token_groups
 from pricetide.llm.token_links import link_counts, link_support, links_in
@@ -88,21 +89,33 @@ def groups_found(aligned) -> dict[int, list]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(st.sampled_from([*"  \n\r\tathe'sé한😀=1.▁\xa0\x00"])) | st.text(), min_size=1, max_size=4))
+@given(st.lists(st.text(" \n\r\tathe'sé한😀=1.▁\xa0\x00") | st.text(), min_size=1, max_size=4))
 def test_windows_give_the_groups_of_the_whole_text(aligner, plain_groups, texts):
     ids, bounds = aligner.align(pa.array(texts))
     expected = [[entry for a, b in plain_groups(text) for entry in (*a, *(~n for n in b))] for text in texts]
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
-def test_a_repeated_word_is_aligned_once_and_an_unshared_word_start_is_no_anchor(aligner):
-    aligner.windows.clear()
-    aligner.align(pa.array(["unbelievably tokenized " * 99 + "tokenized", "tokenized"]))
-    assert len(aligner.windows) == 2
-    aligner.windows.clear()
+def test_a_repeated_word_is_aligned_once_and_an_unshared_word_start_is_no_anchor(paths):
+    aligner = Aligner(tuple(map(read_tokenizer, paths)))
+    for _ in range(2):
+        aligner.align(pa.array(["unbelievably tokenized " * 99 + "tokenized", "tokenized"]))
+    assert len(aligner.windows.keys) == 2
     # The first tokenizer spends a token on each of the three extra spaces, the second one on all.
     aligner.align(pa.array(["a    b"]))
-    assert sorted(len(name) // 4 for name in aligner.windows) == [2, 2, 4]
+    assert [len(name) // 4 for name in aligner.windows.keys[2:].to_pylist()] == [2, 4, 2]
+
+
+def test_a_full_memo_stays_right_and_keeps_what_is_used_most():
+    def shouted(keys: pa.Array) -> pa.Array:
+        computed.update(keys.to_pylist())
+        return pa.array([key.upper() for key in keys.to_pylist()], pa.large_binary())
+
+    computed, memo = Counter(), BatchMemo(shouted, max_bytes=2000)
+    for turn in range(200):
+        keys = ["common", *(f"rare {turn} {n}" for n in range(turn % 5)), *["x" * 5000] * (turn == 150)]
+        assert memo(pa.array(keys)).to_pylist() == [key.upper().encode() for key in keys]
+    assert computed["common"] == 1 and len(memo.keys) < 70
 
 
 def test_odd_texts_align_in_either_direction(spark, paths, plain_groups):
