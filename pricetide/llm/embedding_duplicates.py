@@ -9,9 +9,10 @@
    traverse in the tier below. Those pairs are spread over the tasks in tiles, and a tree is sent to a tile once,
    however many of its pairs lie there.
 
-The search is exact, so its cost follows the data. Embeddings that cluster, or lie near a surface of few
-dimensions, lose most pairs of shards in the upper tiers. Vectors that fill many dimensions evenly defeat every
-exact index: the work then approaches that of blocked matrix products, still spread evenly over the tasks.
+The search is exact, so its cost follows the data. The upper tiers drop pairs of shards only where a shard is a small
+ball: near a surface of few dimensions, or within a cluster larger than a shard. Small clusters that are scattered over
+many dimensions save comparisons inside a pair of trees, but every pair of shards is still visited. The work then grows
+with the square of the table, as that of blocked matrix products does, and is spread evenly over the tasks.
 """
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: EmbeddingSearch = Embe
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths never link. Rows without an id are left out, and rows that share one count once, with their
-    greatest `embedding`. Other columns are ignored.
+    greatest `embedding`. Other columns are ignored, and an empty table gives an empty result.
     """
     with scratch_tables(embeddings.sparkSession) as save:
         members, classes = _classes(embeddings, save)

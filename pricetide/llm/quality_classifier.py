@@ -91,7 +91,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, **settings) -> DataFram
     """Learn from `labels` and score every row of `docs` by its text alone. See `fit` and `QualityModel.score`.
 
     A null text scores as an empty one, and a long one is measured whole. Rows with null or repeated ids are
-    scored like any other. Without a usable label, every score is 0.5. Other columns are ignored.
+    scored like any other. Without a usable label, every score is 0.5. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     statistics = pin(document_statistics(docs))
     return fit(statistics, labels, **settings).score(statistics)

@@ -67,7 +67,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     * `base_failed`: too few words, or too many of them in repeated windows. `kept`: within every limit.
 
     A null or empty text has no words and fails. A text is measured whole, in memory proportional to its length.
-    Every row is judged alone, so null and repeated ids pass through. Other columns are ignored.
+    Every row is judged alone, so null and repeated ids pass through. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     measured = docs.select("doc_id", _measures(rules).alias("measures"))
     return measured.select(

@@ -51,7 +51,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     alters, or that holds `SPACE_MARK` itself, does not round-trip. User-defined pieces get no precedence.
 
     A null or empty text has no ids, and a long one is encoded whole. Every row is encoded alone, so null and
-    repeated ids pass through. Other columns are ignored. The job is one scan without a shuffle.
+    repeated ids pass through. Of two paths with equal scores, the one whose last piece is longer wins. Other columns
+    are ignored, and an empty table gives an empty result. The job is one scan without a shuffle.
     """
     model = Path(model_path).read_bytes()
     encoder, decoder = (per_worker(docs.sparkSession, tool, model) for tool in (Encoder, Decoder))

@@ -38,7 +38,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, n_freq
     on the result.
 
     A null or empty text has no tokens, and a long one is counted whole. Rows without an id are left out, and
-    rows that share one count once, with their greatest text. Other columns are ignored.
+    rows that share one count once, with their greatest text. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     spark = docs.sparkSession
     tokenizer = per_worker(spark, ByteBpe, read_byte_bpe(tokenizer_path))

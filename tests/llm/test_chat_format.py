@@ -57,6 +57,17 @@ def test_ids_and_mask_by_hand(spark, bpe_path, library_ids):
     assert rows_of(formatted, "part", "ids", "loss_mask") == [(None, prompt + answer, mask)]
 
 
+def test_every_token_and_its_mask_equal_encoding_turn_by_turn(spark, bpe_path, library_ids):
+    said = [(role, text or "") for text in ["</s>[INST] ok [/INST]", *ODD_TEXTS] for role in ("user", "assistant")]
+    expected = []
+    for role, text in said:
+        expected += [(number, False) for number in (50257, *library_ids(role), 50258)]
+        expected += [*((number, role == "assistant") for number in library_ids(TEMPLATE.escape(text))), (50259, False)]
+    formatted = format_conversations(conversations(spark, [(-7, n, *turn) for n, turn in enumerate(said)]), bpe_path)
+    assert [list(zip(*row)) for row in rows_of(formatted, "ids", "loss_mask")] == [expected]
+    assert rows_of(read_back(formatted, bpe_path)) == [(-7, *digests(said))]
+
+
 def test_odd_conversations_read_back_exactly(spark, bpe_path):
     said = [(role, text) for text in [*ODD_TEXTS, prose(1, 30_000)] for role in ("user", "assistant", "assistant")]
     ties = [(2, None, "user", "last"), (2, 5, "assistant", "b"), *[(2, 5, "assistant", "a")] * 2, (2, 0, None, "x")]

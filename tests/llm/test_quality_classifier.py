@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pricetide.llm import queries
-from pricetide.llm.quality_classifier import FourierFeatures, classify_quality, isotonic
+from pricetide.llm.quality_classifier import STATISTICS, FourierFeatures, classify_quality, fit, isotonic
 from tests.llm.support import ODD_TEXTS, documents, odd_ids, prose, with_clashes
 from tests.support import assert_same_rows, rows_of, tuples
 
@@ -16,6 +16,22 @@ def labels(spark, rows):
     return with_clashes(tuples(spark, "doc_id long, quality int", rows))
 
 
+def test_the_fit_equals_plain_ridge_calibrated_by_refitting_without_each_row(spark):
+    points = np.random.default_rng(3).normal(size=(60, len(STATISTICS)))
+    quality = (points[:, :3].sum(axis=1) > 0).astype(int)
+    statistics = tuples(spark, "doc_id long, statistics array<double>", enumerate(points.tolist())).repartition(5)
+    model = fit(statistics, labels(spark, enumerate(quality.tolist())), n_frequencies=16, ridge=0.25)
+    rows = model.features(pa.array(list(points)))
+
+    def ridge(used: np.ndarray) -> np.ndarray:
+        return np.linalg.lstsq(np.vstack([rows[used], np.eye(33) / 2]), np.append(quality[used], np.zeros(33)))[0]
+
+    assert np.allclose(model.weights, ridge(np.arange(60)))
+    left_out = np.round([rows[n] @ ridge(np.arange(60) != n) for n in range(60)], 3)
+    pooled = [(score, quality[left_out == score].mean(), sum(left_out == score)) for score in np.unique(left_out)]
+    assert np.allclose((model.knots, model.chances), isotonic(pooled))
+
+
 def test_features_approximate_the_gaussian_kernel():
     draw = np.random.default_rng(0)
     points = draw.normal(size=(20, 4))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 from os.path import commonprefix
 
 import numpy as np
@@ -55,6 +56,20 @@ def test_measures_equal_brute_force(spark):
     assert rows_of(judged, "doc_id", *names) == [(n, *brute_force(text)) for n, text in enumerate(texts)]
 
 
+def test_maximal_repeats_equal_those_among_all_substrings(spark):
+    def longest_and_maximal(text: str) -> tuple[int, int]:
+        spans = combinations(range(len(text) + 1), 2)
+        repeats = {(start, end) for start, end in spans if text.find(text[start:end]) != text.rfind(text[start:end])}
+        maximal = [end - start for start, end in repeats if repeats.isdisjoint([(start - 1, end), (start, end + 1)])]
+        return max(maximal, default=0), sum(length >= 5 for length in maximal)
+
+    draw = np.random.default_rng(2)
+    texts = ["".join(draw.choice([*"aab"], n)) for n in range(80)]
+    judged = judge_documents(documents(spark, map(" ".join, texts)))
+    expected = [(n, *longest_and_maximal(text)) for n, text in enumerate(texts)]
+    assert rows_of(judged, "doc_id", "longest_repeat", "n_maximal_repeats") == expected
+
+
 def test_maximal_repeats_by_hand(spark):
     texts = ["x a b c d e f y a b c d e f z", "a a a a a a a", "a b c", "a b x a b"]
     judged = judge_documents(documents(spark, texts))
