@@ -5,19 +5,26 @@ from __future__ import annotations
 import io
 import json
 import sqlite3
+from collections import Counter
+from contextlib import closing
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from urllib.error import HTTPError
 from uuid import uuid4
 
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.plans import layouts, polling
 from pricetide.plans.warehouse import import_table
 from pricetide.queries import collection
 from pricetide.sources import chat, search
-from pricetide.sources.database import Database, range_slices
+from pricetide.sources.database import Database
+from pricetide.sources.slices import balanced_slices
 from tests.support import START, at, frame, offers, rows_of, tuples
 
 
@@ -102,28 +109,56 @@ def test_webhook_posts_json(monkeypatch):
     assert (sent[0].get_method(), json.loads(sent[0].data)) == ("POST", {"text": "히터"})
 
 
-@pytest.mark.parametrize(("lowest", "highest", "n"), [(0, 100, 8), (5, 5, 4), (3, 5, 8), (None, None, 3), (0, 100, 1)])
-def test_slices_select_every_row_once(lowest, highest, n):
-    database = sqlite3.connect(":memory:")
-    slices = range_slices("id", lowest, highest, n)
-    assert 1 <= len(slices) <= n
-    for value in (None, *range(-2, 103)):
-        hits = (
-            database.execute(f"SELECT 1 FROM (SELECT ? AS id) WHERE {where}", [value]).fetchall() for where in slices
-        )
-        assert sum(map(len, hits)) == 1
-    database.close()
+SPREAD_OUT = st.none() | st.integers(-2, 40) | st.integers(-(2**63), 2**63 - 1) | st.just(7)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(SPREAD_OUT, SPREAD_OUT), max_size=200), st.integers(1, 9), st.integers(1, 2))
+@example([(value, 0) for value in (*range(800), 2**62)], 8, 1)
+@example([(2**power, 0) for power in range(62)], 8, 1)
+@example([([None, 5, value][value % 3], value) for value in range(900)], 8, 2)
+def test_slices_share_the_rows_evenly_and_select_any_row_once(rows, n, n_columns):
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.execute("CREATE TABLE t (a, b)")
+        database.executemany("INSERT INTO t VALUES (?, ?)", rows)
+        slices = balanced_slices(lambda query: database.execute(query).fetchall(), "t", "ab"[:n_columns], n)
+
+        def selected() -> list[list[int]]:
+            return [database.execute(f"SELECT rowid FROM t WHERE {where}").fetchall() for where in slices]
+
+        most_equal = max(Counter(row[:n_columns] for row in rows).values(), default=0)
+        assert 1 <= len(slices) <= n
+        assert max(map(len, selected())) <= len(rows) / n + max(len(rows) / n / 2, most_equal)
+        later = list(product([None, *range(-3, 43, 2), 2**63 - 1], repeat=2))
+        database.executemany("INSERT INTO t VALUES (?, ?)", later)
+        assert sorted(sum(selected(), [])) == [(number + 1,) for number in range(len(rows + later))]
 
 
 def test_time_slices_use_portable_literals():
-    assert range_slices("dt", datetime(2025, 6, 9), datetime(2025, 6, 10), 2)[1] == "dt >= {ts '2025-06-09 12:00:00'}"
+    first, last = datetime(2025, 6, 9), datetime(2025, 6, 9, 12)
+    answers = iter([[(2, 2, first, last)], [(1, last, last), (1, first, first)]])
+    assert balanced_slices(lambda query: next(answers), "t", ["dt"], 2)[1] == "dt >= {ts '2025-06-09 12:00:00'}"
 
 
-@pytest.mark.parametrize("split_by", ["id", "dt"])
-def test_a_database_table_is_copied_over_several_connections(spark, store, split_by):
+@pytest.fixture
+def database(spark) -> Database:
     # Derby comes with Spark and runs inside its JVM. This setting keeps it from writing a log file.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+
+
+@pytest.mark.parametrize("split_by", ["id", ("dt", "id"), ("lprice", "dt", "id")])
+def test_outliers_and_crowded_values_leave_no_connection_twice_its_share(spark, database, split_by):
+    rows = [(n, at(n if n % 3 else 5), n if n % 2 else None) for n in range(399)] + [(2**60, at(10**6), 2**60)]
+    history = tuples(spark, "id long, dt timestamp_ntz, lprice long", rows)
+    history.write.jdbc(database.url, "offers")
+    scanned = database.scan(spark, "offers", history.schema, split_by, 8)
+    assert max(rows_of(scanned.groupBy(F.spark_partition_id()).count(), "count")) <= (75,)
+    assert rows_of(scanned) == rows_of(history)
+
+
+@pytest.mark.parametrize("split_by", ["id", "dt"])
+def test_a_database_table_is_copied_over_several_connections(spark, store, database, split_by):
     history = frame(spark, schemas.WAREHOUSE_OFFER, offers(" 042", [None, 0, *range(20)], title='"히터"\n😀'))
     history.write.jdbc(database.url, "offers")
 
