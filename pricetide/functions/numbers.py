@@ -1,8 +1,8 @@
-"""Reading whole numbers from text, and exact means of whole numbers."""
+"""Reading whole numbers from text, exact means of whole numbers, and checksums."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional sign and 1 to 18 ASCII digits, which always fit 64 bits, amid ASCII white space.
@@ -44,3 +44,9 @@ def rounded_mean(total: Column, count: Column) -> Column:
     """`total / count` to the nearest whole number, halves away from zero; null for a count of 0."""
     half = F.shiftright(count, 1)
     return truncated_mean(total + F.when(total < 0, -half).otherwise(half), count)
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of all columns. Unlike a plain `xxhash64`, it tells which of them are null."""
+    names = [f"`{name}`" for name in rows.columns]
+    return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in names)})")

@@ -51,6 +51,14 @@ def load_counts(stored: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def overwritten_observations(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """The added rows that differ from a removed row of their id, with `old_lprice` and the names of what `changed`."""
+    old = removed.select("id", F.struct(*schemas.OBSERVATION.names).alias("old"))
+    differing = (F.when(~F.col(name).eqNullSafe(F.col("old")[name]), name) for name in schemas.OBSERVATION.names)
+    found = {"old_lprice": F.col("old.lprice"), "changed": F.concat_ws(",", *differing)}
+    return added.join(old, "id").withColumns(found).where(F.col("changed") != "").drop("old")
+
+
 def collapse_copies(warehouse: DataFrame) -> DataFrame:
     """One row per offer that repeated loads stored: the copy with the lowest id, and `n_copies`."""
     collapsed = warehouse.groupBy(*schemas.STAGED_OFFER.names).agg(

@@ -20,7 +20,7 @@ from pricetide.plans.mart import update_mart
 from pricetide.plans.models import KeywordModels, load_and_summarise
 from pricetide.plans.polling import landed_responses
 from pricetide.plans.signals import update_signals
-from pricetide.plans.warehouse import append_runs, load_staging, offers_of
+from pricetide.plans.warehouse import load_runs
 from pricetide.sources.files import scan_table
 from pricetide.sources.tables import Layout, Store
 
@@ -44,9 +44,7 @@ class Locations:
 def responses_to_drop_alerts(spark: SparkSession, locations: Locations, run_at: datetime) -> DataFrame:
     """Staging, warehouse, mart and outbox. Returns the price-drop alerts of this run."""
     store, responses, watch_lists = _open(spark, locations, layouts.WAREHOUSE, run_at)
-    offers = offers_of(store, responses, watch_lists)
-    load_staging(store, offers)
-    append_runs(store, offers, run_at)
+    load_runs(store, responses, watch_lists, run_at, stage=True)
     update_mart(store)
     return queue(store, PRICE_DROPS, run_at)
 

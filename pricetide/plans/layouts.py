@@ -47,7 +47,10 @@ REFUSED_BATCHES = Layout("refused_batches", columns(batch_id=LONG, reason=TEXT,
 STAGING = Layout(
     "staging", columns(columns(list_id=LONG, response_id=LONG, item_pos=INT), schemas.STAGED_OFFER, run_id=LONG)
 )
-WAREHOUSE = Layout("warehouse", columns(schemas.WAREHOUSE_OFFER, response_id=LONG), dated_by="dt")
+WAREHOUSE = Layout("warehouse", columns(schemas.WAREHOUSE_OFFER, response_id=LONG, run_id=LONG), dated_by="dt")
+LOADED_RUNS = Layout(
+    "loaded_runs", columns(run_id=LONG, inserted_at=TIME, n_rows=LONG, first_id=LONG, last_id=LONG), ("run_id",)
+)
 COMPACTED_WAREHOUSE = Layout("compacted_warehouse", columns(schemas.WAREHOUSE_OFFER, n_copies=LONG), dated_by="dt")
 ARCHIVE = Layout("archive", schemas.WAREHOUSE_OFFER, dated_by="dt", sorted_by=("productid", "dt", "id"))
 CHANGED_HISTORY = Layout("changed_history", schemas.WAREHOUSE_OFFER)
@@ -101,6 +104,11 @@ MINUTE_OBSERVATIONS = replace(OBSERVATIONS, name="minute_observations")
 SERVICE_OBSERVATIONS = replace(OBSERVATIONS, name="service_observations")
 # An id made during ingestion holds its date. One from a ready-made batch need not.
 MERGED_OBSERVATIONS = Layout("merged_observations", columns(schemas.OBSERVATION, batch_id=LONG), ("id",), "dt")
+CORRECTIONS = Layout(
+    "corrections",
+    columns(id=TEXT, dt=TIME, product_id=LONG, batch_id=LONG, old_lprice=LONG, lprice=LONG, changed=TEXT),
+    dated_by="dt",
+)
 MISSED_HOURS = Layout("missed_hours", columns(keyword=TEXT, dt=TIME, n_added=LONG))
 SIGNALS = Layout("signals", schemas.SIGNAL)
 CLOSING_PRICES = Layout(
@@ -115,7 +123,7 @@ DESCRIPTIONS = Layout(
     ("product_id", "description"),
     patched=True,
 )
-KEYWORD_SUMMARY = _by_day("keyword_summary", schemas.KEYWORD_SUMMARY, ("dt", "keyword"))
+KEYWORD_SUMMARY = _by_day("keyword_summary", schemas.SNAPSHOT_TOTALS, ("dt", "keyword"))
 KEYWORD_ANOMALIES = _by_day("keyword_anomalies", schemas.KEYWORD_ANOMALY, ("dt", "keyword"))
 DAILY_TYPE_SUMMARY = Layout(
     "daily_type_summary",
@@ -127,3 +135,6 @@ DAILY_TYPE_SUMMARY = Layout(
 _MESSAGE_KEY = columns(run_at=TIME, rule=TEXT, alert_key=TEXT)
 OUTBOX = _by_day("outbox", columns(_MESSAGE_KEY, rank=LONG, payload=TEXT), tuple(_MESSAGE_KEY.names), "run_at")
 DELIVERIES = Layout("deliveries", columns(_MESSAGE_KEY, rank=LONG, error=TEXT, receipt=TEXT), dated_by="run_at")
+
+# Upkeep.
+OBSOLETE_FILES = Layout("obsolete_files", columns(table_name=TEXT, path=TEXT, n_bytes=LONG))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pricetide.operators.batches import repeated_ids, surviving_rows
+from pricetide.operators.batches import overwritten_observations, repeated_ids, surviving_rows
 from pricetide.plans import layouts
 from pricetide.plans.reports import LoadReport, report_load
 from pricetide.scaling.background import alongside
@@ -22,6 +22,24 @@ def replace_by_key(store: Store, batches: DataFrame) -> LoadReport:
     return report_load(target, replace_unless_refused(target, batches, refused, repeated_ids(batches)))
 
 
+def replace_and_log(store: Store, batches: DataFrame) -> DataFrame:
+    """`replace_by_key`, keeping what it overwrote in the table `corrections`, which is returned.
+
+    The log is made from the files that the merge rewrote, and no others are read. If a stop comes between the merge
+    and its entries, the next call makes up for them.
+    """
+    target, log = map(store.ensure_table, (layouts.MERGED_OBSERVATIONS, layouts.CORRECTIONS))
+
+    def catch_up() -> None:
+        added, removed = target.changes_for(log) or (None, None)
+        log.append(log.read([]) if removed is None else overwritten_observations(added, removed), target.version)
+
+    catch_up()
+    replace_by_key(store, batches)
+    catch_up()
+    return log.read()
+
+
 def add_unseen(store: Store, batches: DataFrame) -> LoadReport:
     """Add the ids that are not stored yet, each from its first row by `batch_id`, then `arrival_id`."""
     target = store.ensure_table(layouts.MERGED_OBSERVATIONS)

@@ -22,8 +22,8 @@ from pricetide.plans.reports import run_label
 from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.joins import lookup, tiled_join
 from pricetide.scaling.numbering import number_rows
-from pricetide.scaling.picks import single_value
 from pricetide.sources.search import SEARCH_OPTIONS, Service, search_parameters
+from pricetide.sources.serials import HighWaterMark
 from pricetide.sources.tables import Store
 from pricetide.sources.writes import full_refresh
 
@@ -53,8 +53,9 @@ def poll(
     retry_pause: float = RETRY_PAUSE,
 ) -> DataFrame:
     """Start one run per list of the catalog, numbered after the landed runs, and search for its keywords."""
-    last_first_wave = store.ensure_table(layouts.LANDING).latest_rows(_wave_id("", 1))
-    last_run = single_value(last_first_wave, F.max("run_id")) or 0
+    run_ids = HighWaterMark(store.ensure_table(layouts.LANDING), "run_id")
+    if last_run := run_ids.value() or 0:
+        run_ids.record(last_run)
     runs = number_rows(catalog.select("list_id").distinct(), "run_id", ["list_id"], after=last_run)
     keywords = catalog.groupBy("list_id", "keyword").agg(F.min("keyword_pos").alias("keyword_pos"))
     requests = keywords.join(lookup(runs), "list_id").withColumn("run_at", time_literal(run_at))

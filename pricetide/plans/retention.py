@@ -3,53 +3,68 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
+from datetime import date, datetime, time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.numbers import truncated_mean
+from pricetide.functions.numbers import row_hash, truncated_mean
+from pricetide.functions.times import DAY, time_literal
 from pricetide.operators.mart import merge_lifetimes, price_summaries
 from pricetide.plans import layouts
-from pricetide.plans.warehouse import rows_per_day_are
+from pricetide.plans.warehouse import record_loads, same_rows_as
+from pricetide.scaling.background import alongside
+from pricetide.scaling.picks import single_value
 from pricetide.sources.tables import Store, Table
 
 log = logging.getLogger(__name__)
 
 KEEP_DAYS = 7
 
-_OFFER_KEY = ["id", "inserted_at"]
-
 
 class Retained(NamedTuple):
-    """What a run of `archive_old_days` did."""
+    """What a run of `archive_before` did."""
 
     rows_moved: int
     rows_kept: int
 
 
 def archive_old_days(store: Store, keep_days: int = KEEP_DAYS) -> Retained:
-    """Keep the `keep_days` UTC days that end with the warehouse's latest, and move all others.
-
-    The rows are copied and checked, then added to the archive's summary, and only then removed. Each step
-    takes up what the last run left undone, so a stop neither loses nor doubles a row.
-    """
+    """Keep the `keep_days` UTC days that end with the warehouse's latest, and archive all others."""
     if keep_days < 1:
         raise ValueError("the latest day must stay in the warehouse")
+    latest = single_value(store.ensure_table(layouts.WAREHOUSE).read(), F.max("dt"))
+    return archive_before(store, datetime.combine(latest, time()) - (keep_days - 1) * DAY) if latest else Retained(0, 0)
+
+
+def archive_before(store: Store, cut_off: datetime) -> Retained:
+    """Move the warehouse's rows with an earlier `dt` to the archive, even if that leaves none.
+
+    The rows are copied and checked, then added to the archive's summary, and only then removed. By then their ids
+    and runs are on record, so later loads use no id again and load no run again. Each step takes up what the last
+    run left undone, so a stop neither loses nor doubles a row. Whole days leave without a live row being rewritten.
+    """
     warehouse, archive = map(store.ensure_table, (layouts.WAREHOUSE, layouts.ARCHIVE))
-    n_rows = dict(warehouse.read().groupBy(warehouse.day).count().collect())
-    old_days = {day for day in n_rows if max(n_rows) - day >= timedelta(days=keep_days)}
-    if old_days:
-        _copy_missing(warehouse, archive, old_days)
-        _update_summary(store.ensure_table(layouts.ARCHIVED_LIFETIMES), archive)
-        warehouse.replace(warehouse.read([]), days=old_days)
-    n_moved = sum(n_rows[day] for day in old_days)
-    retained = Retained(n_moved, sum(n_rows.values()) - n_moved)
+    is_old = F.col("dt") < time_literal(cut_off)
+    leaving = dict(warehouse.read().where(is_old).groupBy(warehouse.day).count().collect())
+    if days := set(leaving):
+        with alongside(store.spark, lambda: record_loads(store)):
+            _copy_missing(warehouse.read(days).where(is_old), archive, days)
+            _update_summary(store.ensure_table(layouts.ARCHIVED_LIFETIMES), archive)
+        warehouse.replace(warehouse.read(days & {cut_off.date()}).where(~is_old), days=days)
+    retained = Retained(sum(leaving.values()), warehouse.count())
     log.info("warehouse: moved %d rows to the archive and kept %d", *retained)
     return retained
 
 
+def live_and_archived(store: Store) -> DataFrame:
+    """Every row that the warehouse has ever been given, with its `place`: 'live' or 'archive'."""
+    live, archived = (store.ensure_table(layout).read() for layout in (layouts.WAREHOUSE, layouts.ARCHIVE))
+    live = live.select(*archived.columns, F.lit("live").alias("place"))
+    return live.union(archived.withColumn("place", F.lit("archive")))
+
+
 def lifetime_report(store: Store) -> DataFrame:
     """Per product id, null included: its live and archived rows, and its prices over both. The archive is not read."""
     live = store.ensure_table(layouts.WAREHOUSE).read()
@@ -67,10 +82,12 @@ def lifetime_report(store: Store) -> DataFrame:
     )
 
 
-def _copy_missing(warehouse: Table, archive: Table, days: set[date]) -> None:
-    missing = warehouse.read(days).join(archive.read(days).select(*_OFFER_KEY), _OFFER_KEY, "left_anti")
-    if expected := dict(missing.groupBy(archive.day).count().collect()):
-        archive.append(missing, check=rows_per_day_are(expected, archive))
+def _copy_missing(rows: DataFrame, archive: Table, days: set[date]) -> None:
+    """A row counts as copied only if the archive has its id with all its values."""
+    held = archive.read(days)
+    checksum = row_hash(held).alias("checksum")
+    missing = rows.select("*", checksum).join(held.select("id", checksum), ["id", "checksum"], "left_anti")
+    archive.append(missing, check=same_rows_as(missing, archive))
 
 
 def _update_summary(summary: Table, archive: Table) -> None:

@@ -13,7 +13,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.numbers import quotient
 from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.joins import lookup
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -34,6 +36,16 @@ def running_total(rows: DataFrame, name: str, value: Column, order: Sequence[str
     return placed.withColumn(name, _earlier_partitions(placed, value) + F.sum(value).over(so_far)).drop("_slot")
 
 
+def in_runs_of(size: int, rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Sort each group and cut it into runs of exactly `size` rows, but for its last. No run is divided among tasks."""
+    numbered, place = number_rows(rows, "_number", [*groups, *order], after=-1), F.col("_number")
+    if groups:
+        firsts = lookup(numbered.groupBy(*groups).agg(F.min("_number").alias("_first")))
+        numbered, place = numbered.join(firsts, list(groups)), place - F.col("_first")
+    runs = numbered.repartition(*groups, quotient(place, F.lit(size)))
+    return runs.sortWithinPartitions(*groups, "_number").select(*rows.columns)
+
+
 def _place(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     ordered = rows.orderBy(*order) if order else rows
     return pin(ordered.withColumn("_slot", F.monotonically_increasing_id()))

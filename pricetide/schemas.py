@@ -115,6 +115,7 @@ SIGNAL = columns(
 )
 
 KEYWORD_SUMMARY = columns(dt=TIME, keyword=TEXT, avg_price=LONG, min_price=LONG, max_price=LONG)
+SNAPSHOT_TOTALS = columns(KEYWORD_SUMMARY, price_sum=WIDE, n_prices=LONG, n_rows=LONG)
 KEYWORD_ANOMALY = columns(KEYWORD_SUMMARY, anomal=INT, diff_pct=DOUBLE)
 
 INPUTS = {

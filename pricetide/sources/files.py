@@ -110,6 +110,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def file_sizes(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The `path` and `n_bytes` of files, none of which is opened."""
+    if not paths:
+        return no_rows(spark, schemas.columns(path=schemas.TEXT, n_bytes=schemas.LONG))
+    return spark.read.format("binaryFile").load(paths).select("path", F.col("length").alias("n_bytes"))
+
+
 def write_json_records(rows: DataFrame, folder: str) -> None:
     """Write one JSON object per line into a new folder, times as ISO 8601 text cut to the millisecond."""
     rows.write.options(**_JSON_OPTIONS).json(folder)

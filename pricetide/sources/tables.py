@@ -1,22 +1,22 @@
 """Parquet tables in which every write is a new folder.
 
     <table>/00000001.append.run-16.5f0c1a2b/date=2025-04-02/part-...parquet
-    <table>/since/00000002/00000002.replace..77d0e4aa/date=2025-04-02/part-...parquet
+    <table>/since/00000002/00000002.compact..77d0e4aa/date=2025-04-02/part-...parquet
     <table>/since/00000002/00000003.append.run-17.9d3e77c0/date=2025-04-03/part-...parquet
 
-A folder counts once it has its `_SUCCESS` marker. So a write happens whole or not at all, a job may read
-the table that it is writing, and no file is ever moved or deleted. Replacing the whole table starts a new
-folder under `since`, and nothing older is listed again. A table takes one writer at a time.
+A write notes which folders and files make up the table after it, and counts once it has its `_SUCCESS` marker. So
+a write happens whole or not at all, a job may read the table that it is writing, and no file is ever moved or
+deleted. Replacing or compacting the table starts a new folder under `since`, and nothing older is listed again.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -25,17 +25,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricetide.functions.numbers import row_hash
+from pricetide.functions.times import DAY, HOUR, period_number
 from pricetide.scaling.checkpoints import save_with
+from pricetide.scaling.numbering import in_runs_of
 from pricetide.scaling.picks import last_per_key
 from pricetide.sources.files import FileSystem, no_rows, scan_table
 
 # Some days of a table. None stands for all of them.
 Days = Collection[date] | None
 
-_APPEND, _REPLACE, _REPLACE_DAYS = "append", "replace", "days"
-_DAY_FOLDER, _ADDS_TO_DAY = "date", "_adds_to"
-_SEED_FILE, _STRAYS_FILE, _TOTAL_FILE, _DONE_FILE = "_SEED", "_STRAYS", "_TOTAL", "_SUCCESS"
+# The column in which a `located` read tells where each row is kept: in which file, or in which hour of the seed.
+PLACE = "_place"
+
+ROWS_PER_FILE = 100_000
+
+_APPEND, _REPLACE, _REPLACE_PART, _COMPACT = "append", "replace", "part", "compact"
+_DAY_FOLDER = "date"
+_SEED_FILE, _STRAYS_FILE = "_SEED", "_STRAYS"
+_CONTENTS_FILE, _TOTAL_FILE, _DONE_FILE = "_CONTENTS", "_TOTAL", "_SUCCESS"
 _LOAD_ID = re.compile(r"[A-Za-z0-9_-]+")
+_WITHIN_TABLE = re.compile(rf"(since/\d+/)?\d+(\.[\w-]*){{3}}(/{_DAY_FOLDER}=(?P<day>[\d-]+))?(/[^/]+\.parquet)?$")
+_HOURS_A_DAY = DAY // HOUR
 
 
 @dataclass(frozen=True)
@@ -50,11 +61,11 @@ class Layout:
 
     name: str
     schema: StructType
-    key: tuple[str, ...] = ()
+    key: Sequence[str] = ()
     dated_by: str | None = None
     key_fixes_day: bool = False
     day_in_key: Callable[[], Column] | None = None
-    sorted_by: tuple[str, ...] = ()
+    sorted_by: Sequence[str] = ()
     patched: bool = False
 
 
@@ -69,7 +80,7 @@ Check = Callable[[Stored], None] | None
 
 
 class Changes(NamedTuple):
-    """What some writes did. A row that a rewritten day kept is in both; after appends alone, `removed` is None."""
+    """What some writes did. A row that a rewritten file kept is in both; after appends alone, `removed` is None."""
 
     added: DataFrame
     removed: DataFrame | None
@@ -80,9 +91,17 @@ class _Write(NamedTuple):
     kind: str
     load_id: str
     folder: str
-    # The folder of each day, which is None in an undated table, and the days whose older rows no longer count.
-    parts: dict[date | None, str]
-    replaces: set[date | None]
+
+
+class _Contents(NamedTuple):
+    # The number and the load id of the last write that was no compaction.
+    version: int = 0
+    load_id: str = ""
+    # Folders, or single files of a folder that has lost others, from the table's root and oldest first.
+    parts: Sequence[str] = ()
+    # The hours that the seed no longer supplies. None stands for all of them.
+    seed_gaps: Sequence[int] | None = ()
+    layout: dict | None = None
 
 
 class Table:
@@ -118,6 +137,11 @@ class Table:
         """Whether the table has neither a seed nor a finished write."""
         return self._seed is None and not self._writes()
 
+    @property
+    def n_writes(self) -> int:
+        """How many writes are listed whenever the table is used. A compaction makes them one."""
+        return len(self._writes())
+
     @property
     def day(self) -> Column:
         """The date that a row is stored under."""
@@ -142,15 +166,28 @@ class Table:
             return rows if days is None else rows.limit(0)
         # Only the range on the time itself can skip row groups.
         time = F.col(self.layout.dated_by)
-        return rows.where((time >= min(days)) & (time < max(days) + timedelta(days=1)) & self.day.isin(list(days)))
+        return rows.where((time >= min(days)) & (time < max(days) + DAY) & self.day.isin(list(days)))
 
-    def read(self, days: Days = None, with_seed: bool = True) -> DataFrame:
+    def read(self, days: Days = None, with_seed: bool = True, located: bool = False) -> DataFrame:
         """The rows as they are now; later writes do not show. With `days`, no other day is opened."""
-        return self._rows_after(self._writes(), days, with_seed)
+        contents = self._contents(self._writes())
+        rows = self._scan((part for part in contents.parts if days is None or day_of(part) in days), located)
+        if not (with_seed and self._seed) or contents.seed_gaps is None:
+            return rows
+        seeded = self.on_days(self._seed_rows(contents.seed_gaps, wanted=False), days)
+        return rows.union(seeded if located else seeded.drop(PLACE))
 
-    def rows_with(self, keys: DataFrame, days: Days = None) -> DataFrame:
+    def rows_with(self, keys: DataFrame, days: Days = None, located: bool = False) -> DataFrame:
         """The rows that match a `key_set` in its columns. A small set finds them without shuffling the table."""
-        return self.read(days).join(keys, keys.columns, "left_semi")
+        return self.read(days, located=located).join(keys, keys.columns, "left_semi")
+
+    def rows_at(self, places: Collection[str]) -> DataFrame:
+        """All rows that are kept in these places."""
+        files, hours = _files_and_hours(places)
+        if not hours:
+            return self._scan(files)
+        days = {date.min + hour * HOUR for hour in hours} if self.layout.dated_by else None
+        return self._scan(files).union(self.on_days(self._seed_rows(hours, wanted=True), days).drop(PLACE))
 
     def count(self) -> int:
         """The number of rows. It is noted with the last write, so the next count needs only what came since."""
@@ -159,148 +196,184 @@ class Table:
         def from_last_total() -> int:
             for n_counted in range(len(writes) - 1, 0, -1):
                 if (total := self._note(f"{writes[n_counted - 1].folder}/{_TOTAL_FILE}")) is not None:
-                    added, removed = self._changes(writes[:n_counted], writes[n_counted:])
-                    return total + added.count() - (0 if removed is None else removed.count())
-            return self._rows_after(writes).count()
+                    came, gone = self._moves(writes[:n_counted], writes)
+                    return total + self.rows_at(came).count() - (self.rows_at(gone).count() if gone else 0)
+            return self.read().count()
 
         return self._noted(f"{writes[-1].folder}/{_TOTAL_FILE}", from_last_total) if writes else from_last_total()
 
-    def latest_rows(self, id_ending: str = "") -> DataFrame:
-        """The rows of the last append that had any, and a load id that ends so. Without one, all rows."""
-        for write in reversed(self._writes()):
-            if write.kind == _APPEND and write.load_id.endswith(id_ending):
-                if not (rows := self._scan([write.folder])).isEmpty():
-                    return rows
-        return self.read()
+    def latest_rows(self) -> DataFrame:
+        """The rows in the folder that was added last."""
+        return self._scan(self._contents(self._writes()).parts[-1:])
 
     def holds(self, load_id: str | None) -> bool:
         """Whether a write with this id has ever finished."""
         return load_id is not None and bool(self._folders_of(load_id, self._writes()))
 
     def loaded(self, load_id: str) -> Stored:
-        """What the finished write with this id stored."""
-        rows = self._scan(self._folders_of(load_id, self._writes()))
+        """What the finished write with this id stored, unless its files have been cleared since."""
+        rows = self._scan(map(within_table, self._folders_of(load_id, self._writes())))
         return Stored(rows, rows.count())
 
     @property
     def version(self) -> str:
-        """Names the table's present state. Use it as the load id when writing something derived from it."""
-        return f"{self.layout.name}-v{_last_number(self._writes())}"
+        """Names the table's present rows. Use it as the load id when writing something derived from them."""
+        return f"{self.layout.name}-v{self._contents(self._writes()).version}"
 
     def days_changed_for(self, derived: Table) -> Days:
         """The days written here since the `version` that `derived` last took in; None if that may be any day."""
-        halves = self._split_at(derived)
-        return halves and {day for write in halves[1] for day in write.parts}
+        writes = self._writes()
+        if (earlier := self._taken_in_by(derived, writes)) is None:
+            return None
+        files, hours = _files_and_hours(set.union(*self._moves(earlier, writes)))
+        return {*map(day_of, files), *(date.min + hour * HOUR for hour in hours)}
 
     def changes_for(self, derived: Table) -> Changes | None:
         """What was written here since the `version` that `derived` last took in; None if it must start afresh."""
-        halves = self._split_at(derived)
-        return halves and self._changes(*halves)
+        writes = self._writes()
+        if (earlier := self._taken_in_by(derived, writes)) is None:
+            return None
+        came, gone = self._moves(earlier, writes)
+        only_grew = all(write.kind == _APPEND for write in writes[len(earlier) :])
+        return Changes(self.rows_at(came), None if only_grew else self.rows_at(gone))
 
     def append(self, rows: DataFrame, load_id: str | None = None, check: Check = None) -> Stored:
         """Add rows. A `load_id` that was written before adds nothing. See `replace` for `check`."""
-        return self._write(rows, _APPEND, load_id, check=check)
+        return self._write(rows, _APPEND, load_id, check)
 
     def replace(
         self,
         rows: DataFrame,
         load_id: str | None = None,
         days: Days = None,
-        adding_to: Collection[date] = (),
+        places: Collection[str] | None = None,
         check: Check = None,
     ) -> Stored:
-        """Replace the whole table, or only `days` and the days of `rows` not in `adding_to`, once per `load_id`.
+        """Replace the whole table, or `days` and the days of `rows`, or the `rows_at` some places, once per `load_id`.
 
         `check` sees the written files before they count. If it raises, the table stays as it was.
         """
-        marks = [*(f"{_DAY_FOLDER}={day}" for day in days or ()), *(f"{_ADDS_TO_DAY}={day}" for day in adding_to)]
-        return self._write(rows, _REPLACE if days is None else _REPLACE_DAYS, load_id, marks, check)
+        kind = _REPLACE if days is None and places is None else _REPLACE_PART
+        return self._write(rows, kind, load_id, check, days, places or ())
+
+    def compact(
+        self, files: Collection[str] | None = None, rows_per_file: int = ROWS_PER_FILE, check: Check = None
+    ) -> Stored:
+        """Store the rows of some `files`, by default all, in order and in as few files of that size as hold them.
+
+        The `version` stays, so a derived table that has caught up does not notice.
+        """
+        files = self.files() if files is None else files
+        return self._write(self.rows_at(files), _COMPACT, None, check, places=files, rows_per_file=rows_per_file)
 
-    def compact(self) -> Stored:
-        """Merge all writes into one."""
-        return self.replace(self.read())
+    def files(self) -> list[str]:
+        """The data files in use, from the table's root. Those of the seed are not the table's own."""
+        return self._files_in(self._contents(self._writes()).parts)
 
     def superseded(self) -> list[str]:
-        """Folders whose data files no read uses any more, for a retention job to clear."""
-        in_use = set(_folders_in_use(self._writes()))
-        eras = [self._root, *self._files.matches(f"{self._root}/since/*")]
-        written = (folder for era in eras for write in self._writes_in(era) for folder in write.parts.values())
-        return [folder for folder in written if folder not in in_use]
+        """The full paths of the data files that no read uses any more, those of failed writes included."""
+        writes = self._writes()
+        in_use, pattern = set(self._contents(writes).parts), "/".join(["*.*.*.*", *"*" * len(self._day_column)])
+        written = (file for era in self._eras() for file in self._files.matches(f"{era}/{pattern}/*.parquet"))
+
+        def is_superseded(file: str) -> bool:
+            number = int(file.partition(".")[0].rpartition("/")[2])
+            return number <= _last_number(writes) and in_use.isdisjoint([file, _folder_of(file)])
+
+        return [file for file in written if is_superseded(within_table(file))]
 
     def _write(
         self,
         rows: DataFrame,
         kind: str,
         load_id: str | None,
-        marks: Iterable[str] = (),
-        check: Check = None,
+        check: Check,
+        days: Days = None,
+        places: Collection[str] = (),
+        rows_per_file: int | None = None,
     ) -> Stored:
         writes = self._writes()
         if load_id is not None and self._folders_of(load_id, writes):
             return self.loaded(load_id)
-        number = f"{_last_number(writes) + 1:08d}"
-        era = writes[0].folder.rpartition("/")[0] if writes else self._root
-        if writes and kind == _REPLACE:
-            era = f"{self._root}/since/{number}"
-        folder = f"{era}/{number}.{kind}.{load_id or ''}.{uuid4().hex[:8]}"
+        number = _last_number(writes) + 1
+        era = _folder_of(writes[0].folder) if writes else self._root
+        if writes and kind in (_REPLACE, _COMPACT):
+            era = f"{self._root}/since/{number:08d}"
+        folder = f"{era}/{number:08d}.{kind}.{load_id or ''}.{uuid4().hex[:8]}"
         if load_id:
             name = folder.removeprefix(self._root).replace("/", "~")
             self._files.make_folder(f"{self._root}/_loads/{load_id}/{name}")
-        # An empty day folder marks its day as replaced even if no row is left for it.
-        for mark in marks:
-            self._files.make_folder(f"{folder}/{mark}")
-        distributed = self._distribute(rows.to(self.layout.schema), kind)
-        stored = Stored(*save_with(partial(self._save, folder), distributed, F.count("*")))
+        distributed = self._distribute(rows.to(self.layout.schema), kind, rows_per_file)
+        stored = Stored(*save_with(partial(self._save, folder, rows_per_file), distributed, F.count("*")))
         if check:
             check(stored)
+
+        added = self._files.matches(f"{folder}/{_DAY_FOLDER}=*") if self.layout.dated_by else [folder]
+        added = list(map(within_table, added))
+        before = _Contents(seed_gaps=None) if kind == _REPLACE else self._contents(writes)
+        kept = self._without(before, set() if days is None else {*days, *map(day_of, added)}, places)
+        if kind != _COMPACT:
+            kept = kept._replace(version=number, load_id=load_id or "")
+        layout = vars(self.layout) | {"schema": self.layout.schema.jsonValue(), "day_in_key": None}
+        self._write_note(f"{folder}/{_CONTENTS_FILE}", kept._replace(parts=kept.parts + added, layout=layout)._asdict())
         self._files.write_text(f"{folder}/{_DONE_FILE}", "")
         return stored
 
-    def _save(self, folder: str, rows: DataFrame) -> DataFrame:
-        if self.layout.sorted_by:
-            rows = rows.sortWithinPartitions(*self._day_column, *self.layout.sorted_by)
+    def _save(self, folder: str, rows_per_file: int | None, rows: DataFrame) -> DataFrame:
         writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(folder, partitionBy=self._day_column)
-        return self._scan([folder])
+        return self._scan([within_table(folder)])
 
     @property
     def _day_column(self) -> list[str]:
         return [_DAY_FOLDER] if self.layout.dated_by else []
 
-    def _distribute(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _distribute(self, rows: DataFrame, kind: str, rows_per_file: int | None) -> DataFrame:
         """Decide which task writes which rows.
 
         A load spans a few days and is written from where it is. A whole table spans many, so each day's
         rows are brought together to keep the files large; a big day is still split over many tasks.
         """
-        if self.layout.dated_by:
-            undated = F.raise_error(f"{self.layout.name}: {self.layout.dated_by} must not be null")
+        layout, day = self.layout, self._day_column
+        if layout.dated_by:
+            undated = F.raise_error(f"{layout.name}: {layout.dated_by} must not be null")
             rows = rows.withColumn(_DAY_FOLDER, F.coalesce(self.day, undated))
-        if self.layout.sorted_by:
-            return rows.repartitionByRange(*self._day_column, *self.layout.sorted_by)
-        return rows.hint("rebalance", _DAY_FOLDER) if self.layout.dated_by and kind == _REPLACE else rows
+        if kind == _COMPACT:
+            order = layout.sorted_by or filter(None, [layout.dated_by, *layout.key])
+            return in_runs_of(rows_per_file, rows, day, [*order, row_hash(rows)])
+        if layout.sorted_by:
+            return rows.repartitionByRange(*day, *layout.sorted_by).sortWithinPartitions(*day, *layout.sorted_by)
+        return rows.hint("rebalance", _DAY_FOLDER) if layout.dated_by and kind == _REPLACE else rows
+
+    def _eras(self) -> list[str]:
+        return [self._root, *self._files.matches(f"{self._root}/since/*")]
 
     def _writes(self) -> list[_Write]:
-        """The finished writes from the last whole replacement on, oldest first."""
-        eras = [self._root, *self._files.matches(f"{self._root}/since/*")]
-        return next(filter(None, map(self._writes_in, reversed(eras))), [])
-
-    def _writes_in(self, era: str) -> list[_Write]:
-        folders = [marker.rpartition("/")[0] for marker in self._files.matches(f"{era}/*.*.*.*/{_DONE_FILE}")]
-        marked = defaultdict(dict)
-        for path in self._files.matches(f"{era}/*.*.*.*/*=*") if folders and self.layout.dated_by else ():
-            prefix, _, day = path.rpartition("=")
-            marked[prefix][date.fromisoformat(day)] = path
+        """The finished writes from the last whole replacement or compaction on, oldest first."""
+        markers = (self._files.matches(f"{era}/*.*.*.*/{_DONE_FILE}") for era in reversed(self._eras()))
         writes = []
-        for folder in folders:
+        for folder in map(_folder_of, next(filter(None, markers), [])):
             number, kind, load_id, _ = folder.rpartition("/")[2].split(".")
-            parts = marked[f"{folder}/{_DAY_FOLDER}"] if self.layout.dated_by else {None: folder}
-            replaces = parts.keys() - marked[f"{folder}/{_ADDS_TO_DAY}"] if kind == _REPLACE_DAYS else set()
-            if kind == _REPLACE:
-                writes.clear()
-            writes.append(_Write(int(number), kind, load_id, folder, parts, replaces))
+            writes.append(_Write(int(number), kind, load_id, folder))
         return writes
 
+    def _contents(self, writes: list[_Write]) -> _Contents:
+        if (note := self._note(f"{writes[-1].folder}/{_CONTENTS_FILE}") if writes else {}) is None:
+            raise FileNotFoundError(f"{writes[-1].folder} has no {_CONTENTS_FILE}, so the table's files are unknown")
+        return _Contents(**note)
+
+    def _without(self, contents: _Contents, days: set[date], places: Collection[str]) -> _Contents:
+        files, hours = _files_and_hours(places)
+        opened = set(map(_folder_of, files))
+        parts = (part for part in contents.parts if day_of(part) not in days)
+        parts = (piece for part in parts for piece in (self._files_in([part]) if part in opened else [part]))
+        if self._seed and contents.seed_gaps is not None:
+            hours |= {(day - date.min) // HOUR + hour for day in days for hour in range(_HOURS_A_DAY)}
+            contents = contents._replace(seed_gaps=sorted(hours.union(contents.seed_gaps)))
+        return contents._replace(parts=[part for part in parts if part not in files])
+
     def _folders_of(self, load_id: str, writes: list[_Write]) -> list[str]:
         """Every try of a load leaves its folder's name under the load's id, which finds it among older writes."""
         if not _LOAD_ID.fullmatch(load_id):
@@ -311,25 +384,35 @@ class Table:
         tries = (self._root + name.replace("~", "/") for name in names)
         return [folder for folder in tries if self._files.matches(f"{folder}/{_DONE_FILE}")]
 
-    def _split_at(self, derived: Table) -> tuple[list[_Write], list[_Write]] | None:
-        """The writes that `derived` has taken in, and the later ones, unless those replaced the whole table."""
-        name, _, number = next((write.load_id for write in reversed(derived._writes())), "").rpartition("-v")
+    def _taken_in_by(self, derived: Table, writes: list[_Write]) -> list[_Write] | None:
+        """The writes up to the version that `derived` was last written from, if that is still listed."""
+        name, _, version = derived._contents(derived._writes()).load_id.rpartition("-v")
         if name != self.layout.name:
             return None
-        writes = self._writes()
-        later = [write for write in writes if write.number > int(number)]
-        return None if later and later[0].kind == _REPLACE else (writes[: len(writes) - len(later)], later)
-
-    def _changes(self, earlier: list[_Write], later: list[_Write]) -> Changes:
-        replaced = _replaced_days(later)
-        return Changes(self._scan(_folders_in_use(later)), self._rows_after(earlier, replaced) if replaced else None)
-
-    def _rows_after(self, writes: list[_Write], days: Days = None, with_seed: bool = True) -> DataFrame:
-        rows = self._scan(_folders_in_use(writes, days))
-        if not (with_seed and self._seed) or (writes and writes[0].kind == _REPLACE):
-            return rows
-        seed, replaced = scan_table(self.spark, self._seed, self.layout.schema), _replaced_days(writes)
-        return rows.union(self.on_days(seed.where(~self.day.isin(list(replaced))) if replaced else seed, days))
+        earlier = [write for write in writes if write.number <= int(version) or write.kind in (_REPLACE, _COMPACT)]
+        return earlier if self._contents(earlier).version == int(version) else None
+
+    def _moves(self, earlier: list[_Write], writes: list[_Write]) -> tuple[set[str], set[str]]:
+        """The places that have come into use since the `earlier` writes, and those that have gone out of it."""
+        old, new = self._contents(earlier), self._contents(writes)
+        came, gone = set(new.parts).difference(old.parts), set(old.parts).difference(new.parts)
+        opened = gone.intersection(map(_folder_of, came))
+        gone = gone.difference(opened).union(self._files_in(opened))
+        hours = set(new.seed_gaps or ()).difference(old.seed_gaps or ())
+        return came - gone, (gone - came).union(map(str, hours))
+
+    def _files_in(self, parts: Iterable[str]) -> list[str]:
+        patterns = (part if part.endswith(".parquet") else f"{part}/*.parquet" for part in parts)
+        return [within_table(file) for pattern in patterns for file in self._files.matches(f"{self._root}/{pattern}")]
+
+    def _seed_rows(self, hours: Collection[int], wanted: bool) -> DataFrame:
+        """The seed's located rows of these hours, or of all others. An undated seed has a single hour."""
+        dated_by = self.layout.dated_by
+        hour = period_number(F.col(dated_by).cast("timestamp_ntz"), HOUR) if dated_by else F.lit(0)
+        rows = scan_table(self.spark, self._seed, self.layout.schema).withColumn(PLACE, hour)
+        if hours:
+            rows = rows.where(F.expr(f"{PLACE} IN ({', '.join(map(str, hours))})") == wanted)
+        return rows.withColumn(PLACE, F.col(PLACE).cast("string"))
 
     def _strays(self) -> list[tuple[str, str]]:
         """The day in the key and the real day, for the seed's rows in which they differ."""
@@ -342,15 +425,20 @@ class Table:
         text = self._files.read_text(path) or ""
         return json.loads(text) if text.endswith("\n") else None
 
+    def _write_note(self, path: str, fact: object) -> None:
+        self._files.write_text(path, json.dumps(fact) + "\n")
+
     def _noted(self, path: str, find_out: Callable):
         if (fact := self._note(path)) is None:
-            self._files.write_text(path, json.dumps(fact := find_out()) + "\n")
+            self._write_note(path, fact := find_out())
         return fact
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.layout.schema)
-        return self.spark.read.schema(self.layout.schema).parquet(*sorted(folders), recursiveFileLookup=True)
+    def _scan(self, parts: Iterable[str], located: bool = False) -> DataFrame:
+        if paths := sorted(f"{self._root}/{part}" for part in parts):
+            rows = self.spark.read.schema(self.layout.schema).parquet(*paths, recursiveFileLookup=True)
+        else:
+            rows = no_rows(self.spark, self.layout.schema)
+        return rows.withColumn(PLACE, F.col("_metadata.file_path") if paths else F.lit("")) if located else rows
 
 
 class PatchedTable(Table):
@@ -367,22 +455,28 @@ class PatchedTable(Table):
             raise ValueError(f"{self.path} is derived from other tables and takes no seed")
         return super().create()
 
-    def read(self, days: Days = None, with_seed: bool = True) -> DataFrame:
-        return self._overlaid(self._layers())
+    def read(self, days: Days = None, with_seed: bool = True, located: bool = False) -> DataFrame:
+        return self._overlaid(self._layers(located))
+
+    def rows_with(self, keys: DataFrame, days: Days = None, located: bool = False) -> DataFrame:
+        return self._overlaid(self._layers(located), keys)
 
-    def rows_with(self, keys: DataFrame, days: Days = None) -> DataFrame:
-        return self._overlaid(self._layers(), keys)
+    def rows_at(self, places: Collection[str]) -> DataFrame:
+        if places and set(map(within_table, places)) != set(self.files()):
+            raise ValueError(f"the files of {self.path} override each other, and can only be read all together")
+        return self.read() if places else self._scan([])
 
     def count(self) -> int:
         return self.read().count()
 
     def append(self, rows: DataFrame, load_id: str | None = None, check: Check = None) -> Stored:
-        if len(self._writes()) <= self.MAX_PATCHES:
+        if len(self._contents(self._writes()).parts) <= self.MAX_PATCHES:
             return super().append(rows, load_id, check)
         return self.replace(self._overlaid([*self._layers(), rows.to(self.layout.schema)]), load_id, check=check)
 
-    def _layers(self) -> list[DataFrame]:
-        return [self._scan([write.folder]) for write in self._writes()] or [self._scan([])]
+    def _layers(self, located: bool = False) -> list[DataFrame]:
+        parts = self._contents(self._writes()).parts
+        return [self._scan([part], located) for part in parts] or [self._scan([], located)]
 
     def _overlaid(self, layers: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
         """`keys` has some of the key columns. Other keys are dropped before anything is shuffled."""
@@ -394,8 +488,8 @@ class PatchedTable(Table):
         if len(layers) == 1:
             return base
         numbered = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers[1:]))
-        patches = wanted(reduce(DataFrame.union, numbered))
-        latest = last_per_key(patches, key, ["_layer"]).drop("_layer").dropna("all", subset=base.drop(*key).columns)
+        patches, values = wanted(reduce(DataFrame.union, numbered)), base.drop(*key, PLACE).columns
+        latest = last_per_key(patches, key, ["_layer"]).drop("_layer").dropna("all", subset=values)
         return latest.unionByName(base.join(patches.select(*key), key, "left_anti"))
 
 
@@ -412,18 +506,36 @@ class Store:
         kind = PatchedTable if layout.patched else Table
         return kind(self.spark, f"{self.root}/{layout.name}", layout).create(self._seeds.get(layout.name))
 
+    def tables(self) -> list[Table]:
+        """Every table that has been written to, with the layout of its last write."""
+        found = []
+        for path in FileSystem(self.spark, self.root).matches(f"{self.root}/[^_]*"):
+            unknown = Table(self.spark, path, Layout(path.rpartition("/")[2], StructType()))
+            if noted := unknown._contents(unknown._writes()).layout:
+                known = {"name": unknown.layout.name, "schema": StructType.fromJson(noted["schema"])}
+                found.append(self.ensure_table(Layout(**noted | known)))
+        return found
 
-def _last_number(writes: list[_Write]) -> int:
-    return writes[-1].number if writes else 0
+
+def day_of(part: str) -> date | None:
+    """The day whose rows a file or folder holds; None in an undated table."""
+    day = _WITHIN_TABLE.search(part)["day"]
+    return day and date.fromisoformat(day)
+
+
+def within_table(path: str) -> str:
+    """The end of a path from the table's root on, which Spark and Hadoop spell alike."""
+    return _WITHIN_TABLE.search(path)[0]
 
 
-def _replaced_days(writes: list[_Write]) -> set[date]:
-    return {day for write in writes for day in write.replaces}
+def _folder_of(path: str) -> str:
+    return path.rpartition("/")[0]
 
 
-def _folders_in_use(writes: list[_Write], days: Days = None) -> list[str]:
-    folders, replaced = [], set()
-    for write in reversed(writes):
-        folders += [part for day, part in write.parts.items() if day not in replaced and (days is None or day in days)]
-        replaced |= write.replaces
-    return folders
+def _files_and_hours(places: Collection[str]) -> tuple[set[str], set[int]]:
+    hours = set(filter(str.isdigit, places))
+    return set(map(within_table, set(places) - hours)), set(map(int, hours))
+
+
+def _last_number(writes: list[_Write]) -> int:
+    return writes[-1].number if writes else 0

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +13,9 @@ from pricetide.functions.times import time_literal
 from pricetide.scaling.checkpoints import pin_with
 from pricetide.scaling.joins import byte_size, join_side, key_set
 from pricetide.scaling.numbering import number_rows
-from pricetide.scaling.picks import first_per_key, single_value
-from pricetide.sources.tables import Stored, Table
+from pricetide.scaling.picks import first_per_key
+from pricetide.sources.serials import HighWaterMark
+from pricetide.sources.tables import PLACE, Stored, Table
 
 _EXAMPLES_SHOWN = 5
 
@@ -51,14 +52,19 @@ class KeyedBatch:
         keys = key_set(rows.select(*key), key_bytes)
         return cls(target, key, rows, n_rows, None if days is None else set(days), keys)
 
-    def stored_matches(self) -> DataFrame:
+    def stored_matches(self, located: bool = False) -> DataFrame:
         """The stored rows whose key is in the batch."""
-        return self.target.rows_with(self.keys, self.target.days_with_keys_of(self.days))
+        return self.target.rows_with(self.keys, self.target.days_with_keys_of(self.days), located)
 
-    def replace(self, load_id: str | None = None, losing: Collection[date | None] | None = None) -> None:
-        """Put the batch in place of its `stored_matches`. Only days that lose a row are rewritten.
+    def keeping(self, condition: Column) -> KeyedBatch:
+        """The batch with only some of its rows. The keys of the others still give way, and so are deleted."""
+        return replace(self, rows=self.rows.where(condition))
 
-        A caller that has seen the matches passes their days as `losing`; the day is None in an undated table.
+    def replace(self, load_id: str | None = None, losing: Collection[str] | None = None) -> None:
+        """Put the batch in place of its `stored_matches`.
+
+        Only the files that lose a row are rewritten, and of a seed only the hours. A caller that has seen the
+        matches passes their places as `losing`.
         """
         target = self.target
         if not self.n_rows:
@@ -66,13 +72,12 @@ class KeyedBatch:
         if target.layout.patched or target.is_new:
             losing = ()
         elif losing is None:
-            losing = {day for (day,) in self.stored_matches().select(_day_or_null(target)).distinct().collect()}
+            losing = [place for (place,) in self.stored_matches(located=True).select(PLACE).distinct().collect()]
         if not losing:
             target.append(self.rows, load_id)
             return
-        days, adding_to = (None, ()) if self.days is None else (losing, self.days.difference(losing))
-        kept = target.read(days).join(self.keys, self.key, "left_anti")
-        target.replace(kept.unionByName(self.rows, allowMissingColumns=True), load_id, days, adding_to)
+        kept = target.rows_at(losing).join(self.keys, self.key, "left_anti")
+        target.replace(kept.unionByName(self.rows, allowMissingColumns=True), load_id, places=losing)
 
 
 def full_refresh(target: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -91,19 +96,27 @@ def overwrite_staging(target: Table, rows: DataFrame, per: Sequence[str] = ()) -
     return target.replace(rows).n_rows if n_rows else 0
 
 
-def assign_row_ids(target: Table, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Give the rows the consecutive ids that follow the table's highest. Ids only rise, so the last load has it."""
-    return number_rows(rows, "id", order, after=single_value(target.latest_rows(), F.max("id")) or 0)
+def assign_row_ids(rows: DataFrame, after: int, order: Sequence[str] = ()) -> DataFrame:
+    """Give the rows the consecutive ids that follow `after`."""
+    return number_rows(rows, "id", order, after)
 
 
 def append_history(
     target: Table, rows: DataFrame, loaded_at: datetime, load_id: str | None = None, order: Sequence[str] = ()
 ) -> Stored:
-    """Append every row with a serial `id` and `inserted_at`, once per `load_id`."""
+    """Append every row with a serial `id` and `inserted_at`, once per `load_id`.
+
+    The ids follow the highest that the table has ever held. A load that fails uses none.
+    """
     if target.holds(load_id):
         return target.loaded(load_id)
-    numbered = assign_row_ids(target, rows, order)
-    return target.append(numbered.withColumn("inserted_at", time_literal(loaded_at)), load_id)
+    mark = HighWaterMark(target)
+    highest = mark.value() or 0
+    numbered = assign_row_ids(rows, highest, order)
+    stored = target.append(numbered.withColumn("inserted_at", time_literal(loaded_at)), load_id)
+    if stored.n_rows:
+        mark.record(highest + stored.n_rows)
+    return stored
 
 
 def insert_ignore(
@@ -152,19 +165,15 @@ def replace_older(target: Table, rows: DataFrame, version: str, load_id: str | N
     if target.is_new:
         return target.append(rows, load_id).n_rows
     batch = KeyedBatch.of(target, rows)
-    stored = batch.stored_matches().select(*batch.key, F.col(version).alias("_stored"), _day_or_null(target))
+    stored = batch.stored_matches(located=True).select(*batch.key, F.col(version).alias("_stored"), PLACE)
     is_outdated = F.coalesce(F.col(version) <= F.col("_stored"), F.lit(False))
     matches, n_bytes, losing = pin_with(
         batch.rows.select(*batch.key, version).join(stored, batch.key),
         byte_size(batch.keys, is_outdated),
-        F.collect_set(F.when(~is_outdated, F.struct("_day"))),
+        F.collect_set(F.when(~is_outdated, F.col(PLACE))),
     )
     if n_bytes:
         outdated = join_side(matches.where(is_outdated).select(*batch.key), n_bytes)
         batch = KeyedBatch.of(target, batch.rows.join(outdated, batch.key, "left_anti"))
-    batch.replace(load_id, {day for (day,) in losing})
+    batch.replace(load_id, losing)
     return batch.n_rows
-
-
-def _day_or_null(table: Table) -> Column:
-    return (table.day if table.layout.dated_by else F.lit(None).cast("date")).alias("_day")

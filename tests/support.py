@@ -7,7 +7,9 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -18,9 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricetide import schemas
+from pricetide.plans import layouts
 from pricetide.scaling.joins import BROADCAST_SETTING
 from pricetide.scaling.series import PIECE_SETTING
-from pricetide.sources.tables import Table
+from pricetide.sources.files import FileSystem
+from pricetide.sources.tables import Store, Table
 
 START = datetime(2025, 6, 9)
 
@@ -108,6 +112,58 @@ def rows_written(table: Table) -> list[int]:
     return [sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")) for folder in folders]
 
 
+def with_stops(
+    monkeypatch: pytest.MonkeyPatch, job: Callable, before_marker: bool = False, most: int = 20, finish: bool = True
+) -> int:
+    """Run a job again and again, letting one more write finish each time, and return how often it was stopped.
+
+    The stop comes right after that write, or else `before_marker` of the next, when its files are in place.
+    """
+    write_text = FileSystem.write_text
+
+    def stopping(files: FileSystem, path: str, text: str) -> None:
+        is_marker = path.endswith("/_SUCCESS")
+        if is_marker and next(markers):
+            raise InterruptedError("power cut")
+        write_text(files, path, text)
+        if is_marker and not before_marker:
+            raise InterruptedError("power cut")
+
+    for n_stops in range(most):
+        markers = count(before_marker and not n_stops)
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(FileSystem, "write_text", stopping)
+                job()
+            return n_stops
+        except Exception as stop:
+            assert "power cut" in str(stop), stop
+    if finish:
+        job()
+    return most
+
+
+def clear_obsolete(store: Store) -> dict[Path, int]:
+    """Delete the files that the upkeep of a test's own store has reported, and return them with their bytes."""
+    report = rows_of(store.ensure_table(layouts.OBSOLETE_FILES).read(), "path", "n_bytes")
+    files = {Path(path.removeprefix("file:")): n_bytes for path, n_bytes in report}
+    for file in files:
+        assert file.is_relative_to(store.root)
+        file.unlink()
+    return files
+
+
+def count_jobs(spark: SparkSession, action: Callable) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns and the sorted rows that DuckDB gives over a folder of input tables."""
     with duckdb.connect() as database:

@@ -98,11 +98,11 @@ def test_a_load_id_is_written_once(spark, table):
         table.append(pairs(spark, OVERLAPPING), "../elsewhere")
 
 
-def test_a_reader_keeps_its_version_and_old_folders_are_listed(spark, table):
+def test_a_reader_keeps_its_version_and_old_files_are_listed(spark, table):
     before = table.read()
     table.replace(before.withColumn("value", F.col("value") * 10))
     assert (rows_of(before), rows_of(table.read())) == (STORED, [("a", 10), ("b", 20)])
-    assert [Path(folder).name[:8] for folder in table.superseded()] == ["00000001"]
+    assert table.superseded() == sorted(f"file:{file}" for file in Path(table.path).glob("00000001.*/*.parquet")) != []
 
 
 def test_a_table_remembers_its_seed_and_takes_no_other(spark, store):
@@ -156,11 +156,43 @@ def test_a_sorted_layout_orders_every_file(spark, store):
 def test_a_keyed_load_rewrites_only_the_days_that_lose_a_row(spark, store):
     table = store.ensure_table(DATED)
     for batch, total in ((dated(spark, a=0, b=0, c=1, d=1), 4), (dated(spark, e=1), 5), (dated(spark, a=0, f=1), 6)):
-        writes.upsert(table, batch)
+        writes.upsert(table, batch.coalesce(1))
         assert table.count() == total
     assert rows_written(table) == [4, 1, 3] and "".join(key for key, _ in rows_of(table.read())) == "abcdef"
 
 
+@pytest.mark.parametrize("start", ["hourly loads", "seed", "compacted"])
+def test_reloading_one_hour_rewrites_that_hour(spark, store, start):
+    def poll(hours, products=range(4), value=0):
+        rows = [(f"{hour}-{product}", at(hour), value) for hour in hours for product in products]
+        return tuples(spark, layout.schema.toDDL(), rows).coalesce(1)
+
+    layout = replace(DATED, schema=columns(DATED.schema, value=LONG))
+    table = seeded_table(store, layout, poll(range(6))) if start == "seed" else store.ensure_table(layout)
+    for hours in {"hourly loads": [[hour] for hour in range(6)], "compacted": [(4, 0, 2), (1, 5, 3)]}.get(start, ()):
+        table.append(poll(hours))
+    if start == "compacted":
+        table.compact(rows_per_file=4)
+    derived = store.ensure_table(replace(layout, name="derived"))
+    derived.append(table.read([]), table.version)
+    assert table.count() == 24
+
+    writes.upsert(table, poll([3], [2, 3, 4], value=1))
+    assert rows_written(table)[-1] == 5 and table.count() == 25
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 22), (1, 3)]
+    added, removed = table.changes_for(derived)
+    assert (rows_of(added, "dt"), rows_of(removed)) == ([(at(3),)] * 5, rows_of(poll([3])))
+
+
+@pytest.mark.parametrize("seeded", [False, True])
+def test_a_keyed_load_can_delete_and_leaves_the_other_files_of_an_undated_table(spark, store, seeded):
+    table = seeded_table(store, PLAIN, pairs(spark, STORED)) if seeded else store.ensure_table(PLAIN)
+    for rows in ([] if seeded else STORED, [("z", 26)]):
+        table.append(pairs(spark, rows).coalesce(1))
+    writes.KeyedBatch.of(table, pairs(spark, OVERLAPPING)).keeping(F.col("key") == "c").replace()
+    assert rows_of(table.read()) == [("a", 1), ("c", 30), ("z", 26)] and rows_written(table)[-1] == 2
+
+
 def test_a_load_opens_only_the_seed_days_that_can_hold_its_ids(spark, store):
     misplaced = ("7_2025-06-11_00", at(0))
     seed = tuples(spark, "id string, dt timestamp_ntz", [misplaced, ("8_2025-06-10_00", at(24)), ("odd", at(24))])
