@@ -59,6 +59,11 @@ def to_local_time(utc_time: Column, zone: str = MARKET_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
 
 
+def as_instant(utc_time: Column) -> Column:
+    """A UTC time as a zoned timestamp, the only kind that a watermark takes."""
+    return F.timestamp_micros(periods_between(time_literal(datetime(1970, 1, 1)), utc_time, timedelta.resolution))
+
+
 def local_date(utc_time: Column, zone: str = MARKET_ZONE) -> Column:
     """The calendar date in `zone` at a UTC time."""
     return to_local_time(utc_time, zone).cast("date")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
 from pricetide.plans import layouts
 from pricetide.plans.models import HOURLY, KeywordModels
 from pricetide.queries import new_store
-from pricetide.sources.files import input_path, read_input, stream_input
+from pricetide.scaling.checkpoints import new_folder
+from pricetide.scaling.picks import first_per_key
+from pricetide.sources.files import input_path, read_input, stream_input, stream_table
 from pricetide.streaming import loads, products, windows
 
 
@@ -48,6 +52,20 @@ def stream_keyword_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return KeywordModels(store, HOURLY).anomalies.read()
 
 
+def stream_final_anomalies(
+    spark: SparkSession, folder: str, lateness: timedelta = windows.ALLOWED_LATENESS
+) -> DataFrame:
+    """Hourly keyword flags that are final after two hours, and the rows too late for them, when batches follow late."""
+    store, landing = new_store(spark), new_folder(spark, "landing")
+    history = read_input(spark, folder, "price_observations")
+    arrivals = first_per_key(read_input(spark, folder, "observation_batches"), ["id"], ["arrival_id"])
+    for rows in (history, arrivals.join(history.select("id"), "id", "left_anti")):
+        rows.select(*windows.LATE_OBSERVATIONS.schema.names).write.parquet(landing, mode="append")
+        stream = stream_table(spark, landing, schemas.OBSERVATION)
+        windows.stream_keyword_anomalies(store, stream, lateness).awaitTermination()
+    return windows.flags_and_late_rows(store)
+
+
 def stream_poll_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each list's tries and failures in three-hour windows that start every hour."""
     store = new_store(spark)

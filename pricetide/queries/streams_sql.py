@@ -19,6 +19,20 @@ SELECT * FROM observation_batches WHERE id NOT IN (SELECT id FROM price_observat
 QUALIFY arrival_id = min(arrival_id) OVER (PARTITION BY id)
 """
 
+_ARRIVALS = f"""
+SELECT *, date_trunc('hour', dt) + INTERVAL 3 HOUR <= (SELECT max(dt) FROM price_observations) AS late
+FROM ({STREAM_INSERT_IGNORE})
+"""
+_IN_TIME = f"FROM price_observations UNION ALL BY NAME FROM ({_ARRIVALS}) WHERE late IS NOT TRUE"
+
+STREAM_FINAL_ANOMALIES = f"""
+SELECT * REPLACE (coalesce(n_late, 0) AS n_late)
+FROM ({anomalies_of(summary_of(_IN_TIME, "date_trunc('hour', dt)"))}) FULL JOIN (
+    SELECT date_trunc('hour', dt) AS dt, keyword, count(*) AS n_late
+    FROM ({_ARRIVALS}) WHERE late AND keyword IS NOT NULL GROUP BY 1, 2
+) USING (dt, keyword)
+"""
+
 _LATE = "inserted_at > date_trunc('hour', dt) + INTERVAL 3 HOUR"
 
 STREAM_CLOSED_HOURS = f"""

@@ -1,4 +1,4 @@
-"""Results per time window that follow a stream. No row is dropped for being late."""
+"""Results per time window that follow a stream. A late row is taken in or set aside, never dropped."""
 
 from __future__ import annotations
 
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide import schemas
-from pricetide.functions.times import HOUR, snapshot_time
-from pricetide.operators.anomalies import keyword_summary, price_summary
+from pricetide.functions.times import HOUR, as_instant, snapshot_time
+from pricetide.operators.anomalies import price_summary, snapshot_totals
 from pricetide.operators.filters import having
+from pricetide.operators.normalize import union_batches
 from pricetide.operators.responses import OK_STATUS
 from pricetide.plans.models import HOURLY, KeywordModels
+from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.joins import by_size
 from pricetide.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
 from pricetide.sources.tables import Layout, Store
 from pricetide.sources.writes import KeyedBatch, insert_ignore
@@ -32,6 +35,7 @@ CLOSED_HOURS = Layout(
     key_fixes_day=True,
 )
 LATE_OFFERS = Layout("late_offers", schemas.WAREHOUSE_OFFER)
+LATE_OBSERVATIONS = Layout("late_observations", columns(id=TEXT, dt=TIME, keyword=TEXT, lprice=LONG), dated_by="dt")
 SEEN_TRIES = Layout(
     "seen_tries",
     columns(response_id=LONG, list_id=LONG, fetched_at=TIME, attempt=INT, status=INT),
@@ -46,16 +50,46 @@ POLL_HEALTH = Layout(
 )
 
 
-def stream_keyword_anomalies(store: Store, observations: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep hourly keyword summaries and their flags current. A late row revises its hour and the next."""
-    models = KeywordModels(store, HOURLY)
+def stream_keyword_anomalies(
+    store: Store, observations: DataFrame, lateness: timedelta | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Keep hourly keyword summaries and their flags current. A late row revises its hour and the next.
 
-    def publish(updated: DataFrame, load_id: str) -> None:
-        batch = KeyedBatch.of(models.summary, updated)
-        batch.replace(load_id)
-        models.reflag(batch.days, load_id)
+    Without `lateness`, no row is too late. Each batch is merged into the stored totals, and Spark keeps no state.
 
-    return start(store, "keyword_anomalies", keyword_summary(observations, HOURLY.grain), publish, every)
+    With it, an hour is final once an earlier batch has brought a row that is `lateness` past its end. Spark keeps the
+    totals of the open hours only, and evicts them by that watermark. Rows for a final hour go to `late_observations`.
+    A store must stay with one of the two ways.
+    """
+    models, prices = KeywordModels(store, HOURLY), observations.select(*LATE_OBSERVATIONS.schema.names)
+
+    def merge(batch: DataFrame, load_id: str) -> None:
+        models.add(batch, load_id)
+        models.update_flags()
+
+    def publish(batch: DataFrame, load_id: str) -> None:
+        batch = pin(batch)
+        totals, arrived = having(batch, "n_rows"), batch.where(F.col("n_rows").isNull())
+        open_hours = by_size(totals.select(F.col("dt").alias("hour"), "keyword"))
+        arrived = arrived.withColumn("hour", snapshot_time(F.col("dt"), HOUR))
+        store.ensure_table(LATE_OBSERVATIONS).append(arrived.join(open_hours, ["hour", "keyword"], "anti"), load_id)
+        models.publish(totals, load_id)
+        models.update_flags()
+
+    if lateness is None:
+        return start(store, "keyword_totals", prices, merge, every)
+    timed = prices.withColumn("instant", as_instant(F.col("dt")))
+    timed = timed.withWatermark("instant", f"{lateness // timedelta.resolution} microseconds")
+    updated = snapshot_totals(timed, HOUR, F.window("instant", "1 hour")).drop("window")
+    # Spark discards late rows without showing them. So the rows travel beside the totals: one without a total was late.
+    return start(store, "open_keyword_hours", union_batches(updated, having(prices, "keyword")), publish, every)
+
+
+def flags_and_late_rows(store: Store) -> DataFrame:
+    """The streamed flags with `n_late`, the rows that were set aside. An hour with no others has only that figure."""
+    late = store.ensure_table(LATE_OBSERVATIONS).read()
+    counts = late.groupBy(snapshot_time(F.col("dt"), HOUR).alias("dt"), "keyword").agg(F.count("*").alias("n_late"))
+    return KeywordModels(store, HOURLY).anomalies.read().join(counts, ["dt", "keyword"], "full").fillna(0, "n_late")
 
 
 def stream_closed_hours(

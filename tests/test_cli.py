@@ -78,6 +78,6 @@ def test_repeating_a_stage_changes_nothing(spark, store, histories):
 
 def test_a_missing_input_or_a_failed_model_test_ends_with_a_failure_status(spark, store, histories, monkeypatch):
     assert stage(spark, store, "discounts") == 1
-    summary = models.keyword_summary
-    monkeypatch.setattr(models, "keyword_summary", lambda *given: summary(*given).union(summary(*given)))
+    summary = models.snapshot_totals
+    monkeypatch.setattr(models, "snapshot_totals", lambda *given: summary(*given).union(summary(*given)))
     assert stage(spark, store, "keyword-models", "--history", input_path(histories, "price_observations")) == 1
