@@ -11,23 +11,22 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.messages import chat_payload
 from pricetide.functions.times import time_literal
 from pricetide.operators.alerts import buy_signal_digest, discount_alerts, price_drop_alerts
-from pricetide.operators.filters import having
 from pricetide.plans import layouts
 from pricetide.plans.reports import run_label
-from pricetide.scaling.numbering import number_rows
+from pricetide.scaling.checkpoints import pin_with
 from pricetide.sources.chat import ChatTransport, Pacing, alert_sink
-from pricetide.sources.tables import Days, Layout, Store
+from pricetide.sources.files import FileSystem, scan_table
+from pricetide.sources.journal import Journal
+from pricetide.sources.tables import Days, Layout, Store, Table
 
 log = logging.getLogger(__name__)
 
-WAVE_SIZE = 1000
-
 _MESSAGE_KEY = list(layouts.OUTBOX.key)
 
 
@@ -74,28 +73,26 @@ def deliver(
     store: Store,
     transport: ChatTransport,
     connections: int = 8,
-    wave_size: int = WAVE_SIZE,
+    record_every: int = Journal.every,
     days: Days = None,
     pacing: Pacing = Pacing(),
 ) -> int:
-    """Send every queued message that is not recorded as delivered, and return how many remain.
+    """Send every queued message that is not recorded as delivered, in one Spark job, and return how many remain.
 
     A run's discounts arrive by rank, and so do its digests: a message that is still refused after its retries
-    stays queued and holds back the later ones of its own run and rule. The next call resumes there. Tries are
-    recorded after each wave, so a stop repeats at most one wave. With `days`, only the runs of those days are
-    looked at, which keeps the work from growing with the age of the outbox.
+    stays queued and holds back the later ones of its own run and rule. The next call resumes there. Each connection
+    records its tries as it goes, so a lost executor or a stop repeats at most `record_every` messages of each. With
+    `days`, only the runs of those days are looked at, which keeps the work from growing with the age of the outbox.
     """
     deliveries = store.ensure_table(layouts.DELIVERIES)
-    pending = store.ensure_table(layouts.OUTBOX).read(days).join(_delivered(store, days), _MESSAGE_KEY, "left_anti")
-    # Going by rank first puts the next stretch of every lane into each wave.
-    pending = number_rows(pending, "turn", ["rank", *_MESSAGE_KEY])
-    n_pending, n_delivered, blocked = pending.count(), 0, []
-    for sent in range(0, n_pending, wave_size):
-        wave = pending.where(F.col("turn").between(sent + 1, sent + wave_size) & ~_lane().isin(blocked))
-        tried = deliveries.append(alert_sink(wave, transport, connections, pacing))
-        stuck = F.collect_set(F.when(F.col("rank").isNotNull(), _lane()))
-        n_refused, lanes = having(tried.rows, "error").agg(F.count("*"), stuck).first()
-        n_delivered, blocked = n_delivered + tried.n_rows - n_refused, blocked + lanes
+    if (interrupted := _interrupted_tries(deliveries)) is not None:
+        log.info("recovered %d tries of a delivery that was stopped", deliveries.append(interrupted).n_rows)
+    queued = store.ensure_table(layouts.OUTBOX).read(days)
+    pending, n_pending = pin_with(queued.join(_delivered(deliveries.read(days)), _MESSAGE_KEY, "anti"), F.count("*"))
+    n_delivered = 0
+    if n_pending:
+        tries = alert_sink(pending, transport, _journal(deliveries, every=record_every), connections, pacing)
+        n_delivered = _delivered(deliveries.append(tries).rows).count()
     log.info("delivered %d of %d messages", n_delivered, n_pending)
     if n_delivered < n_pending:
         log.warning("%d messages remain queued; the errors are in %s", n_pending - n_delivered, deliveries.path)
@@ -103,15 +100,33 @@ def deliver(
 
 
 def outbox_status(store: Store) -> DataFrame:
-    """Every queued message, and whether it has been `delivered`."""
-    delivered = _delivered(store).withColumn("delivered", F.lit(True))
+    """Every queued message, and whether it has been `delivered`, also by a delivery that is still running."""
+    deliveries = store.ensure_table(layouts.DELIVERIES)
+    running, tries = _interrupted_tries(deliveries), deliveries.read()
+    delivered = _delivered(tries if running is None else tries.union(running)).distinct()
     outbox = store.ensure_table(layouts.OUTBOX).read().drop("rank")
-    return outbox.join(delivered, _MESSAGE_KEY, "left").fillna(False, ["delivered"])
+    return outbox.join(delivered.withColumn("delivered", F.lit(True)), _MESSAGE_KEY, "left").fillna(False, "delivered")
+
+
+def spent_journal_files(deliveries: Table) -> list[str]:
+    """The journal entries whose tries are in the table by now."""
+    files = FileSystem(deliveries.spark, deliveries.path)
+    return sorted({*files.matches(_journal(deliveries, "*").pattern)} - {*files.matches(_journal(deliveries).pattern)})
+
+
+def _journal(deliveries: Table, version: str | None = None, every: int = Journal.every) -> Journal:
+    """A journal is named after the table's version, so the write that takes in its tries also closes it."""
+    folder = FileSystem(deliveries.spark, deliveries.path).absolute(f"{deliveries.path}/_journals")
+    return Journal(f"{folder}/{version or deliveries.version}", every)
 
 
-def _delivered(store: Store, days: Days = None) -> DataFrame:
-    return store.ensure_table(layouts.DELIVERIES).read(days).where(F.col("error").isNull()).select(*_MESSAGE_KEY)
+def _interrupted_tries(deliveries: Table) -> DataFrame | None:
+    """The tries in the open journal, if there are any."""
+    pattern = _journal(deliveries).pattern
+    if FileSystem(deliveries.spark, deliveries.path).matches(pattern):
+        return scan_table(deliveries.spark, pattern.rpartition("/")[0], deliveries.layout.schema)
+    return None
 
 
-def _lane() -> Column:
-    return F.concat_ws(" ", "run_at", "rule")
+def _delivered(tries: DataFrame) -> DataFrame:
+    return tries.where(F.col("error").isNull()).select(*_MESSAGE_KEY)

@@ -12,7 +12,7 @@ from pricetide.functions.times import DAY, HOUR, MINUTE, time_literal
 from pricetide.operators import signals
 from pricetide.operators.filters import having, priced
 from pricetide.operators.mart import upsert_actions
-from pricetide.plans import alerts, end_to_end, layouts, mart, models, stages
+from pricetide.plans import alerts, end_to_end, layouts, mart, merges, models, stages
 from pricetide.plans.signals import publish_signals, refresh_signals
 from pricetide.queries import DEFAULT_RUN_AT, new_store
 from pricetide.scaling.background import alongside
@@ -130,7 +130,7 @@ def ordered_alert_delivery(
     receipts = having(store.ensure_table(layouts.DELIVERIES).read(), "receipt").select(
         "run_at", F.col("rank").alias("alert_rank"), F.inline(F.array(F.from_json("receipt", REHEARSAL_RECEIPT)))
     )
-    arrivals = Series.of(receipts, ["run_at"], ["accepted_at", "alert_rank"]).totals(arrival_no=Total(F.sum, F.lit(1)))
+    arrivals = Series.of(receipts, ["run_at"], ["task", "turn"]).totals(arrival_no=Total(F.sum, F.lit(1)))
     return arrivals.rows.join(ranked, "alert_rank").select(
         "run_at", "alert_rank", "arrival_no", "n_posts", "product_id", "price_diff_pct", "payload"
     )
@@ -165,6 +165,19 @@ def anomalies_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return models.apply_corrections(store, read_input(spark, folder, "observation_batches"))
 
 
+def keyword_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyword summary and its running sums, merged from a history, its last day, and then the waiting batches."""
+    store, observations = new_store(spark), read_input(spark, folder, "price_observations")
+    table, built = store.ensure_table(layouts.MERGED_OBSERVATIONS), models.KeywordModels(store, models.HOURLY)
+    is_recent = _within_last(DAY, observations)
+    for rows in (observations.where(~is_recent), observations.where(is_recent)):
+        table.append(rows)
+        built.update_summary(table)
+    merges.replace_by_key(store, read_input(spark, folder, "observation_batches"))
+    built.update_summary(table)
+    return built.summary.read().withColumn("price_sum", F.col("price_sum").try_cast("long"))
+
+
 def two_hourly_summary_models(spark: SparkSession, folder: str) -> DataFrame:
     """Keyword prices per two-hour slot of the search service's clock, flagged where they moved 5% or more."""
     responses, watch_lists = read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists")

@@ -219,6 +219,14 @@ KEYWORD_ANOMALIES = anomalies_of(KEYWORD_SUMMARY)
 
 RESPONSES_TO_ANOMALIES = anomalies_of(summary_of(INGEST_SEOUL_HOURLY))
 
+KEYWORD_TOTALS = f"""
+FROM ({summary_of(REPLACE_BY_KEY, "date_trunc('hour', dt)")}) JOIN (
+    SELECT date_trunc('hour', dt) AS dt, keyword, TRY_CAST(sum(lprice) AS BIGINT) AS price_sum,
+           count(lprice) AS n_prices, count(*) AS n_rows
+    FROM ({REPLACE_BY_KEY}) GROUP BY 1, 2
+) USING (dt, keyword)
+"""
+
 TWO_HOURLY_SUMMARY_MODELS = anomalies_of(summary_of(INGEST_BY_RESPONSE_TIME, "time_bucket(INTERVAL 2 HOUR, dt)"), 2)
 
 ANOMALIES_AFTER_CORRECTIONS = f"""

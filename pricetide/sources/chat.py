@@ -6,19 +6,23 @@ import json
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricetide.schemas import TEXT, columns
 from pricetide.session import ship_with_tasks
+from pricetide.sources.journal import Journal
 
 ship_with_tasks(__name__)
 
-# What a `Rehearsal` answers, as JSON.
-REHEARSAL_RECEIPT = "accepted_at long, n_posts int, payload string"
+# What a `Rehearsal` answers, as JSON. Within one Spark application, `task` and `turn` give the order of acceptance.
+REHEARSAL_RECEIPT = "task long, turn long, n_posts int, payload string"
 
 
 class Post(str):
@@ -61,53 +65,65 @@ class Rehearsal:
     """A transport for drills that sends nothing, and refuses the first post of every `every`-th rank."""
 
     def __init__(self, every: int = 2):
-        self._every, self._key, self._n_posts = every, None, 0
+        self._every, self._key, self._n_posts, self._n_accepted = every, None, 0, 0
 
     def __call__(self, post: Post) -> str:
         self._key, self._n_posts = post.key, self._n_posts + 1 if post.key == self._key else 1
         if self._n_posts == 1 and post.rank and post.rank % self._every == 0:
             raise ConnectionError("rehearsed refusal")
-        return json.dumps({"accepted_at": time.time_ns(), "n_posts": self._n_posts, "payload": post})
+        self._n_accepted += 1
+        task = TaskContext.get().taskAttemptId()
+        return json.dumps({"task": task, "turn": self._n_accepted, "n_posts": self._n_posts, "payload": post})
 
 
 def alert_sink(
-    messages: DataFrame, transport: ChatTransport, connections: int = 8, pacing: Pacing = Pacing()
+    messages: DataFrame, transport: ChatTransport, journal: Journal, connections: int = 8, pacing: Pacing = Pacing()
 ) -> DataFrame:
-    """Send outbox rows, and return the tried ones with an `error`, null on success, and any `receipt`.
+    """Send pinned outbox rows, and return the tried ones with an `error`, null on success, and any `receipt`.
 
     The ranked messages of one run and rule form a lane, which one task sends in order and leaves at the first
     message that fails for good. Lanes and unranked messages are shared among `connections` tasks. Sending happens
-    when the result is computed, so write it once and read that.
+    when the result is computed. Each task records its results in the `journal` as it goes, and a task that is run
+    again takes them from there and goes on after them.
     """
+    schema = columns(messages.drop("payload").schema, error=TEXT, receipt=TEXT)
+    layout = to_arrow_schema(schema)
 
-    def outcome(post: Post) -> tuple[str | None, str | None]:
+    def outcome(row: dict) -> dict:
+        post = Post(row["payload"])
+        post.key, post.rank = (*_lane(row), row["alert_key"]), row["rank"]
         for attempt in range(pacing.retries + 1):
-            time.sleep(pacing.retry_pause * 2 ** (attempt - 1) if attempt else pacing.pause)
+            if pause := pacing.retry_pause * 2 ** (attempt - 1) if attempt else pacing.pause:
+                time.sleep(pause)
             try:
                 receipt = transport(post)
             except Exception as failure:
                 error = f"{type(failure).__name__}: {failure}"
             else:
-                return None, receipt if isinstance(receipt, str) else None
-        return error, None
+                return row | {"error": None, "receipt": receipt if isinstance(receipt, str) else None}
+        return row | {"error": error}
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocked = None
-        for batch in batches:
-            tried, outcomes = [], []
-            for place, row in enumerate(batch.to_pylist()):
-                lane, post = (row["run_at"], row["rule"]), Post(row["payload"])
-                post.key, post.rank = (*lane, row["alert_key"]), row["rank"]
-                if lane != blocked:
-                    tried.append(place)
-                    outcomes.append(outcome(post))
-                    blocked = lane if outcomes[-1][0] and post.rank else None
+        task, n_done, last = TaskContext.get().partitionId(), 0, None
+        for n_done, recorded in journal.entries(task):
+            [last] = recorded[-1:].to_pylist()
+            yield from recorded.to_batches()
+        rows = islice((row for batch in batches for row in batch.to_pylist()), n_done, None)
+        while stretch := list(islice(rows, journal.every)):
+            tried = [last := outcome(row) for row in stretch if not _holds_back(last, row)]
+            n_done += len(stretch)
             if tried:
-                errors, receipts = (pa.array(values, pa.string()) for values in zip(*outcomes))
-                sent = batch.take(tried).drop_columns("payload")
-                yield sent.append_column("error", errors).append_column("receipt", receipts)
+                journal.add(task, n_done, results := pa.Table.from_pylist(tried, layout))
+                yield from results.to_batches()
 
     unordered = F.when(F.col("rank").isNull(), F.col("alert_key"))
     queues = messages.repartition(connections, "run_at", "rule", unordered)
-    queues = queues.sortWithinPartitions("run_at", "rule", "rank", "alert_key")
-    return queues.mapInArrow(send, columns(messages.drop("payload").schema, error=TEXT, receipt=TEXT))
+    return queues.sortWithinPartitions("run_at", "rule", "rank", "alert_key").mapInArrow(send, schema)
+
+
+def _lane(message: dict) -> tuple:
+    return message["run_at"], message["rule"]
+
+
+def _holds_back(tried: dict | None, message: dict) -> bool:
+    return bool(tried and tried["error"] and tried["rank"]) and _lane(tried) == _lane(message)

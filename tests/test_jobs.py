@@ -166,7 +166,7 @@ def test_delivery_sends_only_what_is_not_recorded_as_delivered(spark, store, tmp
     alerts.queue(store, alerts.PRICE_DROPS, START)
     assert alerts.deliver(store, transport_refusing(""), days=[date(2025, 6, 10)]) == 0
     for word, n_refused in (("heater", 1), ("kettle", 0), ("nothing", 0)):
-        assert alerts.deliver(store, transport_refusing(word), connections=2, wave_size=1, pacing=HASTY) == n_refused
+        assert alerts.deliver(store, transport_refusing(word), connections=2, record_every=1, pacing=HASTY) == n_refused
     first_lines = [json.loads(line)["text"].splitlines()[0] for line in chat.read_text().splitlines()]
     assert first_lines == ["Price drop: kettle", "Price drop: heater"]
 
@@ -188,7 +188,7 @@ def test_a_refused_discount_holds_back_only_its_own_run(spark, store, tmp_path):
     signals.publish_signals(store, frame(spark, schemas.OBSERVATION, prices))
     for hour in (0, 1):
         alerts.queue(store, alerts.DISCOUNTS, at(hour))
-    assert alerts.deliver(store, transport_refusing((at(0), "discount", "3")), wave_size=10, pacing=HASTY) == 10
+    assert alerts.deliver(store, transport_refusing((at(0), "discount", "3")), record_every=10, pacing=HASTY) == 10
     assert (arrived(0), arrived(1)) == ([1, 2], [*range(1, 13)])
     assert alerts.deliver(store, transport_refusing(None), pacing=HASTY) == 0
     assert arrived(0) == arrived(1) == [*range(1, 13)]
