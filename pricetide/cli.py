@@ -15,12 +15,13 @@ from pyspark.sql import SparkSession
 
 from pricetide import queries, schemas
 from pricetide.operators.catalog import CATALOG_READERS
-from pricetide.plans import alerts, end_to_end, polling, stages
+from pricetide.plans import alerts, end_to_end, polling, stages, upkeep
 from pricetide.session import build_session
 from pricetide.sources.chat import Pacing, Webhook
 from pricetide.sources.files import scan_table
+from pricetide.sources.journal import Journal
 from pricetide.sources.search import HttpSearch, LiveService
-from pricetide.sources.tables import Store
+from pricetide.sources.tables import ROWS_PER_FILE, Store
 from pricetide.sources.writes import KeyViolation
 
 JOBS = {
@@ -83,10 +84,19 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> int:
     store, webhook = Store(spark, options.store), Webhook(options.webhook_file.read_text().strip())
     pacing = Pacing(options.pause, options.retries, options.retry_pause)
-    n_left = alerts.deliver(store, webhook, options.connections, options.wave_size, options.days, pacing)
+    n_left = alerts.deliver(store, webhook, options.connections, options.record_every, options.days, pacing)
     return 1 if n_left else 0
 
 
+def _upkeep(spark: SparkSession, options: argparse.Namespace) -> int:
+    store = Store(spark, options.store)
+    if not store.tables():
+        logging.getLogger(__name__).error("%s holds no table", options.store)
+        return 1
+    upkeep.tend_store(store, options.rows_per_file)
+    return 0
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return (moment - moment.utcoffset()).replace(tzinfo=None) if moment.tzinfo else moment
@@ -133,10 +143,14 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("--pause", type=float, default=1.0, help="seconds between two posts of one connection")
     deliver.add_argument("--retries", type=int, default=Pacing.retries, help="further posts of a refused message")
     deliver.add_argument("--retry-pause", type=float, default=Pacing.retry_pause, help="seconds before the first")
-    deliver.add_argument("--wave-size", type=int, default=100, help="messages sent before their delivery is recorded")
+    deliver.add_argument("--record-every", type=int, default=Journal.every, help="posts that a stop may repeat")
     deliver.set_defaults(run=_deliver)
 
-    for command in (poll, job, deliver, *by_name.values()):
+    tend = commands.add_parser("upkeep", help="merge the small files of every table, and list the obsolete ones")
+    tend.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="the size of a merged file")
+    tend.set_defaults(run=_upkeep)
+
+    for command in (poll, job, deliver, tend, *by_name.values()):
         command.add_argument("--store", required=True, help="folder of the stored tables")
     for command in (poll, job):
         command.add_argument("--watch-lists", required=True, help="Parquet watch lists")

@@ -5,14 +5,20 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricetide import schemas
-from pricetide.functions.times import MINUTE
+from pricetide import cli, schemas
+from pricetide.functions.times import DAY, HOUR, MINUTE, snapshot_time, time_literal
 from pricetide.operators import batches, normalize
-from pricetide.plans import layouts, merges, repairs, retention, warehouse
+from pricetide.plans import layouts, merges, repairs, retention, upkeep, warehouse
+from pricetide.plans.reports import run_label
 from pricetide.queries import DEFAULT_RUN_AT, new_store
-from pricetide.scaling.checkpoints import new_folder
+from pricetide.scaling.background import alongside
+from pricetide.scaling.checkpoints import new_folder, pin
+from pricetide.scaling.joins import lookup
+from pricetide.scaling.picks import single_value
 from pricetide.sources.files import input_path, read_input, read_json_records, write_json_records
+from pricetide.sources.tables import PLACE, ROWS_PER_FILE, Store, Table
 
 DEFAULT_LOADED_AT = DEFAULT_RUN_AT + 5 * MINUTE
 
@@ -31,6 +37,12 @@ def replace_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return store.ensure_table(layouts.MERGED_OBSERVATIONS).read()
 
 
+def observation_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored observations that the waiting batches change, with the old price and the columns that differ."""
+    store = new_store(spark, merged_observations=input_path(folder, "price_observations"))
+    return merges.replace_and_log(store, read_input(spark, folder, "observation_batches"))
+
+
 def insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
     """The observations after the waiting batches have added their unseen ids, with the batch that added each."""
     store = new_store(spark, merged_observations=input_path(folder, "price_observations"))
@@ -76,8 +88,71 @@ def history_retention(spark: SparkSession, folder: str, keep_days: int = retenti
     return retention.lifetime_report(store)
 
 
+def warehouse_lifecycle(
+    spark: SparkSession, folder: str, cut_off: datetime = DEFAULT_RUN_AT, loaded_at: datetime = DEFAULT_LOADED_AT
+) -> DataFrame:
+    """Every live and archived row after two overlapping loads, with old rows retired before, between and after them."""
+    responses, watch_lists = read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists")
+    unfinished = responses.where(F.col("fetched_at") >= time_literal(cut_off)).select("run_id").distinct()
+    finished = responses.join(lookup(unfinished), "run_id", "left_anti")
+    store = new_store(spark, warehouse=input_path(folder, "offer_history"))
+    retention.archive_before(store, cut_off)
+    for landed, time in ((finished, loaded_at), (responses, loaded_at + DAY)):
+        warehouse.load_runs(Store(spark, store.root), landed, watch_lists, time)
+        retention.archive_before(Store(spark, store.root), cut_off)
+    return retention.live_and_archived(store)
+
+
+def loaded_runs(spark: SparkSession, folder: str, loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
+    """The warehouse's record of each loaded run, with its rows and ids, after all those rows have been archived."""
+    store = new_store(spark, warehouse=input_path(folder, "offer_history"))
+    responses, watch_lists = read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists")
+    warehouse.load_runs(store, responses, watch_lists, loaded_at)
+    retention.archive_before(store, datetime.max)
+    return store.ensure_table(layouts.LOADED_RUNS).read()
+
+
+def store_upkeep(spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Per history and day, its figures and its files before and after the upkeep of a store with many small loads."""
+    store = new_store(spark)
+    offers, observations = map(store.ensure_table, (layouts.WAREHOUSE, layouts.MERGED_OBSERVATIONS))
+    with alongside(spark, lambda: _append_as_loaded(offers, read_input(spark, folder, "offer_history"))):
+        observations.append(read_input(spark, folder, "price_observations"))
+        merges.replace_by_key(store, read_input(spark, folder, "observation_batches"))
+    tables = {"warehouse": offers, "observations": observations}
+    before = {name: pin(upkeep.files_per_day(table)) for name, table in tables.items()}
+    if cli.main(["upkeep", "--store", store.root, "--rows-per-file", str(rows_per_file)], spark):
+        raise RuntimeError("the upkeep failed")
+    # Each file's name is unique together with its day's folder.
+    is_obsolete = F.substring_index(PLACE, "/", -2) == F.substring_index("path", "/", -2)
+    obsolete = lookup(store.ensure_table(layouts.OBSOLETE_FILES).read().select("path"))
+
+    def read_back(name: str, table: Table) -> DataFrame:
+        days = table.read(located=True).join(obsolete, is_obsolete, "anti").groupBy(table.day.alias("day")).agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("id").alias("n_ids"),
+            F.sum("lprice").alias("price_sum"),
+            F.max("dt").alias("last_dt"),
+        )
+        for files, column in ((before[name], "files_before"), (upkeep.files_per_day(table), "files_after")):
+            days = days.join(files.toDF("day", column), "day")
+        return days.select(F.lit(name).alias("table_name"), "*")
+
+    return normalize.union_batches(*(read_back(*named) for named in tables.items()))
+
+
 def repair_missed_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The observations that the warehouse supplies for the hours missing from a keyword's history."""
     store = new_store(spark, observations=input_path(folder, "price_observations"))
     added = repairs.repair_missed_hours(store, read_input(spark, folder, "offer_history"))
     return added.select(*schemas.OBSERVATION.names, "warehouse_id")
+
+
+def _append_as_loaded(table: Table, history: DataFrame) -> None:
+    """Append a history unchanged: its last day of loads hour by hour, after all earlier rows at once."""
+    hour = snapshot_time(F.col("inserted_at"), HOUR)
+    is_recent = F.col("inserted_at") >= time_literal(single_value(history, snapshot_time(F.max("inserted_at"), DAY)))
+    table.append(history.where(~is_recent), "earlier")
+    recent = pin(history.where(is_recent))
+    for (start,) in sorted(recent.select(hour).distinct().collect()):
+        table.append(recent.where(hour == time_literal(start)), run_label("load", start))

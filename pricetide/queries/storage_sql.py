@@ -1,6 +1,7 @@
 """The results of `storage`, stated in DuckDB SQL."""
 
-from pricetide.queries.collection_sql import OBSERVATION_COLUMNS, OFFER_COLUMNS, number
+from pricetide import schemas
+from pricetide.queries.collection_sql import OBSERVATION_COLUMNS, OFFER_COLUMNS, OFFERS_OF_ALL_RUNS, number
 
 STAGED_WITH_DEFAULTS = """
 SELECT * REPLACE (coalesce(hprice, 0) AS hprice, coalesce(lprice, 0) AS lprice, coalesce(producttype, 0) AS producttype)
@@ -17,6 +18,14 @@ SELECT * FROM (
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_id DESC NULLS LAST) = 1
 """
 
+_DIFFERING = (f"CASE WHEN n.{name} IS DISTINCT FROM o.{name} THEN '{name}' END" for name in schemas.OBSERVATION.names)
+
+OBSERVATION_CORRECTIONS = f"""
+SELECT n.id, n.dt, n.product_id, batch_id, o.lprice AS old_lprice, n.lprice,
+       concat_ws(',', {", ".join(_DIFFERING)}) AS changed
+FROM ({REPLACE_BY_KEY}) n JOIN price_observations o ON n.id = o.id WHERE changed <> ''
+"""
+
 INSERT_IGNORE = f"""
 SELECT *, CAST(NULL AS BIGINT) AS batch_id FROM price_observations
 UNION ALL
@@ -78,6 +87,40 @@ WITH counts AS (
 SELECT * EXCLUDE (priced) FROM counts LEFT JOIN prices ON productid IS NOT DISTINCT FROM priced
 """
 
+WAREHOUSE_LIFECYCLE = f"""
+WITH runs AS (SELECT run_id, max(fetched_at) >= '2025-04-03' AS is_second FROM search_responses GROUP BY run_id)
+SELECT *, CASE WHEN dt < '2025-04-03' THEN 'archive' ELSE 'live' END AS place FROM (
+    FROM offer_history
+    UNION ALL
+    SELECT (SELECT coalesce(max(id), 0) FROM offer_history)
+           + row_number() OVER (ORDER BY is_second, response_id, item_pos),
+           {OFFER_COLUMNS}, mallname, productid, coalesce(producttype, 0), title,
+           TIMESTAMP '2025-04-03 00:05' + INTERVAL (CAST(is_second AS INT)) DAY
+    FROM ({OFFERS_OF_ALL_RUNS}) JOIN runs USING (run_id)
+)
+"""
+
+LOADED_RUNS = f"""
+SELECT run_id, TIMESTAMP '2025-04-03 00:05' AS inserted_at, count(*) AS n_rows, min(id) AS first_id, max(id) AS last_id
+FROM (
+    SELECT run_id, highest + row_number() OVER (ORDER BY response_id, item_pos) AS id
+    FROM ({OFFERS_OF_ALL_RUNS}), (SELECT coalesce(max(id), 0) AS highest FROM offer_history)
+)
+GROUP BY run_id
+"""
+
+# The columns of `store_upkeep` that do not count files.
+DAILY_CONTROL_FIGURES = f"""
+SELECT table_name, CAST(dt AS DATE) AS day, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+       CAST(sum(lprice) AS BIGINT) AS price_sum, max(dt) AS last_dt
+FROM (
+    SELECT 'warehouse' AS table_name, CAST(id AS VARCHAR) AS id, dt, lprice FROM offer_history
+    UNION ALL
+    SELECT 'observations', id, dt, lprice FROM ({REPLACE_BY_KEY})
+)
+GROUP BY ALL
+"""
+
 REPAIR_MISSED_HOURS = f"""
 WITH present AS (SELECT DISTINCT keyword, date_trunc('hour', dt) AS dt FROM price_observations),
 offers AS (
