@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.analytics import bargains, keywords, market, quality, series, sketches
+from pricetide.analytics import bargains, keywords, market, quality, series, sketches, timing
 from pricetide.queries import new_store
 from pricetide.sources.files import read_input
 
@@ -65,6 +65,11 @@ def price_drop_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return bargains.price_drop_episodes(read_input(spark, folder, "offer_history"))
 
 
+def cheapest_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours of the Seoul day, ranked by how often each keyword's products then cost less than usual."""
+    return timing.cheapest_hours(read_input(spark, folder, "price_observations"))
+
+
 def top_drops_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
     """Each keyword's ten deepest current price drops."""
     return bargains.top_drops_per_keyword(read_input(spark, folder, "offer_history"))

@@ -132,6 +132,23 @@ SELECT productid, row_number() OVER (PARTITION BY productid ORDER BY n_high) AS
 FROM lows GROUP BY productid, n_high
 """
 
+CHEAPEST_HOURS = """
+WITH closes AS (
+    SELECT *, timezone('Asia/Seoul', timezone('UTC', dt)) AS local_dt FROM price_observations
+    WHERE product_id IS NOT NULL AND keyword IS NOT NULL AND lprice > 0
+    QUALIFY row_number() OVER (PARTITION BY product_id, date_trunc('hour', local_dt) ORDER BY dt DESC, id DESC) = 1
+), compared AS (
+    SELECT *, median(CAST(lprice AS DECIMAL(30, 1))) OVER own_day AS usual FROM closes
+    WINDOW own_day AS (PARTITION BY product_id, CAST(local_dt AS DATE)) QUALIFY count(*) OVER own_day >= 12
+), hours AS (
+    SELECT keyword, CAST(hour(local_dt) AS INT) AS hour_of_day, count(*) AS n_rows,
+           count(DISTINCT product_id) AS n_products, count(*) FILTER (lprice < usual) AS n_cheaper,
+           count(*) FILTER (lprice > usual) AS n_dearer, (n_cheaper - n_dearer) / n_rows AS net_cheaper
+    FROM compared GROUP BY 1, 2
+)
+SELECT *, CAST(rank() OVER (PARTITION BY keyword ORDER BY net_cheaper DESC) AS INT) AS hour_rank FROM hours
+"""
+
 TOP_DROPS_PER_KEYWORD = """
 WITH products AS (
     SELECT productid, last(keyword ORDER BY dt, id) AS keyword, last(lprice ORDER BY dt, id) AS last_price,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.analytics import rivalry
 from pricetide.operators import listings, titles
 from pricetide.plans.mart import publish_deduped_mart, publish_mart
 from pricetide.queries import new_store
@@ -35,6 +36,12 @@ def cheaper_twin_listings(spark: SparkSession, folder: str) -> DataFrame:
     return listings.cheaper_twin_listings(read_input(spark, folder, "price_observations"))
 
 
+def price_cut_followers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price cut, whether it led, and how many malls that sell the same article followed within a day."""
+    clusters = listings.title_clusters(_titles(spark, folder))
+    return rivalry.price_cut_followers(read_input(spark, folder, "price_observations"), clusters)
+
+
 def match_new_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Every newly staged product with the warehouse listing that it resembles most."""
     staged = read_input(spark, folder, "staged_offers")

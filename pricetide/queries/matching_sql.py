@@ -56,6 +56,24 @@ SIMILAR_TITLES = f"{_OBSERVED} SELECT a AS product_a, b AS product_b, cosine FRO
 
 TITLE_CLUSTERS = f"{_OBSERVED} SELECT listing AS product_id, cluster_id, cluster_size FROM clusters"
 
+PRICE_CUT_FOLLOWERS = f"""
+{_OBSERVED}, steps AS MATERIALIZED (
+    SELECT id, product_id, cluster_id, mall_name, dt, lprice,
+           lag(lprice) OVER (PARTITION BY product_id ORDER BY dt, id) AS prev_price,
+           100 * CAST(lprice AS HUGEINT) <= 95 * CAST(prev_price AS HUGEINT) AS is_cut
+    FROM price_observations JOIN clusters ON listing = product_id WHERE lprice > 0
+)
+SELECT c.* EXCLUDE (is_cut), count(DISTINCT r.mall_name) FILTER (r.dt > c.dt) AS n_rivals,
+       count(DISTINCT r.mall_name) FILTER (r.dt > c.dt AND r.is_cut) AS n_followers,
+       min(r.dt) FILTER (r.dt > c.dt AND r.is_cut) AS first_follow_dt,
+       count(*) FILTER (r.dt <= c.dt AND r.is_cut) = 0 AS led
+FROM steps c LEFT JOIN steps r
+ON r.cluster_id = c.cluster_id AND r.product_id <> c.product_id AND r.mall_name <> c.mall_name
+   AND r.dt BETWEEN c.dt - INTERVAL 24 HOUR AND c.dt + INTERVAL 24 HOUR
+WHERE c.is_cut AND c.mall_name IS NOT NULL
+GROUP BY ALL
+"""
+
 CHEAPER_TWIN_LISTINGS = f"""
 {_OBSERVED}, offers AS (
     SELECT * FROM price_observations WHERE lprice > 0
