@@ -65,9 +65,9 @@ def price_points(observations: DataFrame) -> DataFrame:
     return having(observations, "product_id").select("id", "product_id", "dt", "lprice")
 
 
-def order_series(observations: DataFrame, n_rows: int | None = None) -> Series:
+def order_series(observations: DataFrame) -> Series:
     """Each product's prices in time order."""
-    return Series.of(price_points(observations), ["product_id"], SERIES_ORDER, n_rows)
+    return Series.of(price_points(observations), ["product_id"], SERIES_ORDER)
 
 
 def previous_price(series: Series) -> Series:
@@ -103,7 +103,7 @@ class Frontier(NamedTuple):
     """All price points after `horizon`, and at least the last one before of each of their products."""
 
     points: DataFrame
-    n_points: int
+    most_points: int
     horizon: datetime
 
     @classmethod
@@ -111,10 +111,11 @@ class Frontier(NamedTuple):
         """Condense a history. The older points of products that are no longer on offer go before the shuffle."""
         horizon = cls.horizon_for(single_value(having(points, "lprice"), F.max("dt")), period)
         is_recent = F.col("dt") > time_literal(horizon)
-        recent, n_bytes = pin_with(points.where(is_recent), byte_size(points.select("product_id")))
+        key_bytes = byte_size(points.select("product_id"))
+        recent, n_recent, n_bytes = pin_with(points.where(is_recent), F.count("*"), key_bytes)
         older = matching(points.where(~is_recent), key_set(recent.select("product_id"), n_bytes), "product_id")
         last_before = last_per_key(older, ["product_id"], SERIES_ORDER)
-        return cls(*pin_with(recent.unionByName(last_before), F.count("*")), horizon)
+        return cls(recent.unionByName(last_before), 2 * n_recent, horizon)
 
     def window(self, period: timedelta, history: Callable[[], DataFrame]) -> DataFrame:
         """The `trailing_window`. The whole `history` is opened only if the latest hours hold no usable row."""
@@ -122,7 +123,7 @@ class Frontier(NamedTuple):
         def changes_of(series: Series) -> tuple[DataFrame, datetime | None]:
             return pin_with(defined_changes(series).rows.drop("prev_lprice"), F.max("dt"))
 
-        changes, anchor = changes_of(order_series(self.points, self.n_points))
+        changes, anchor = changes_of(Series.pinned(self.points, ["product_id"], SERIES_ORDER, self.most_points))
         if anchor is None or anchor - self.horizon < period:
             changes, anchor = changes_of(order_series(history()))
         return changes.where(F.col("dt") > time_literal(anchor) - period)
@@ -165,9 +166,9 @@ def recent_price_stats(recent: DataFrame, n_points: int = DEFAULT_RULE.n_points)
     )
 
 
-def distinct_product_info(observations: DataFrame) -> DataFrame:
-    """Every description that a product has had."""
-    return having(observations, "product_id").select("product_id", *DESCRIPTION).distinct()
+def distinct_product_info(observations: DataFrame, *more: str) -> DataFrame:
+    """Every description that a product has had, with `more` columns that depend on the product alone."""
+    return having(observations, "product_id").select("product_id", *DESCRIPTION, *more).distinct()
 
 
 def attach_product_info(
@@ -176,14 +177,15 @@ def attach_product_info(
     """Describe each signalling product: once per description it has ever had, or under its latest."""
     if mode not in ("all", "latest"):
         raise ValueError(f"mode must be 'all' or 'latest', not {mode!r}")
-    signals = lookup(signals)
-    rows = matching(observations, signals, "product_id")
+    figures = [name for name in schemas.SIGNAL.names if name not in DESCRIPTION]
+    # The key is wrapped as in `matching`, so that a hot product's rows are joined and reduced by many tasks.
+    signals = lookup(signals.select(F.struct("product_id").alias("_key"), F.struct(*figures).alias("signal")))
+    rows = observations.join(signals, F.struct("product_id") == F.col("_key"))
     if mode == "latest":
-        dated = rows.select("product_id", *SERIES_ORDER, *DESCRIPTION)
-        descriptions = last_per_key(dated, ["product_id"], SERIES_ORDER).drop(*SERIES_ORDER)
+        rows = last_per_key(rows.select("signal", *SERIES_ORDER, *DESCRIPTION), ["signal"], SERIES_ORDER)
     else:
-        descriptions = distinct_product_info(rows)
-    return descriptions.join(signals, "product_id").select(*schemas.SIGNAL.names)
+        rows = distinct_product_info(rows, "signal")
+    return rows.select("signal.*", *DESCRIPTION).select(*schemas.SIGNAL.names)
 
 
 def buy_signals(

@@ -21,7 +21,6 @@ from pricetide.operators.signals import (
     signal_changes,
 )
 from pricetide.plans import layouts
-from pricetide.scaling.checkpoints import pin_with
 from pricetide.scaling.picks import single_value
 from pricetide.sources.tables import Changes, Store, Table
 from pricetide.sources.writes import KeyedBatch, full_refresh
@@ -68,7 +67,7 @@ def _frontier(source: Table, closing: Table, period: timedelta) -> Frontier:
     days = [first_day + n * DAY for n in range((newest.date() - first_day).days + 1)] if newest else []
     recent = KeyedBatch.of(closing, price_points(source.read(days)))
     earlier = _points_of(recent.stored_matches()).where(source.day < F.lit(first_day.isoformat()).cast("date"))
-    return Frontier(*pin_with(recent.rows.unionByName(earlier), F.count("*")), horizon)
+    return Frontier(recent.rows.unionByName(earlier), (1 + CLOSING_DAYS) * recent.n_rows, horizon)
 
 
 def _update_closing_prices(state: Table, source: Table) -> None:

@@ -93,8 +93,10 @@ class Series:
         return cls(tuple(keys), tuple(order), pieces, is_cut)
 
     @classmethod
-    def pinned(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Like `of`, for rows that are costly to compute."""
+    def pinned(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None) -> Series:
+        """Like `of`, for rows that are costly to compute. If they are known to be too few to cut, none is pinned."""
+        if at_most is not None and at_most < _PIECES_WORTH_CUTTING * _least_piece_rows(rows):
+            return cls(tuple(keys), tuple(order), rows)
         rows, n_rows = pin_with(rows, F.count("*"))
         return cls.of(rows, keys, order, n_rows)
 
@@ -176,10 +178,13 @@ def _frame(partition: WindowSpec, order: Sequence[str], span: Span, last_row: in
     return partition.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, last_row)
 
 
+def _least_piece_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+
+
 def _choose_cuts(positions: DataFrame, n_rows: int) -> list[tuple[int, str]]:
     """Where new pieces begin, in order, as `(group hash, position as JSON)`."""
-    spark = positions.sparkSession
-    least_rows = int(spark.conf.get(PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    spark, least_rows = positions.sparkSession, _least_piece_rows(positions)
     if n_rows < _PIECES_WORTH_CUTTING * least_rows:
         return []
     piece_rows = max(least_rows, n_rows // min(_PIECES_PER_TASK * task_count(spark), MAX_CUTS // 2))
