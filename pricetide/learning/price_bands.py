@@ -16,9 +16,9 @@ log = logging.getLogger(__name__)
 COVERAGE = 0.9
 MIN_TRAINING_HOURS = 24
 
-# A band that reaches further than this, in log price, would hide real moves. It is drawn in toward this reach,
-# but no further than to leave out `_MOST_MISSES` times the hours that were meant to lie outside.
-_USEFUL_REACH = 0.09
+# A band that reaches further than this, in log price, would hide real moves. It is drawn in to this reach,
+# unless that would leave out over `_MOST_MISSES` times the hours that were meant to lie outside.
+_USEFUL_REACH = 0.098
 _MOST_MISSES = 1.6
 
 # A keyword whose mean never moved still gets a band, of this half-width in log price.
@@ -31,7 +31,7 @@ def learn_keyword_price_bands(
     """A band for each keyword's hours of the last day, and whether the hour's mean price lies outside it.
 
     The expected price is that of the keyword's previous hour. The band reaches as far as `coverage`
-    of such forecasts were off before the last day; a very restless keyword's is somewhat narrower than that.
+    of such forecasts were off before the last day; one that is just too wide to be useful is somewhat narrower.
     """
     hour, mean = F.col("hour_start"), F.col("mean_price")
     hourly = (
@@ -46,7 +46,7 @@ def learn_keyword_price_bands(
     keyword = Window.partitionBy("keyword")
     miss = F.when(trains, F.abs(F.log(mean / F.col("expected"))))
     aimed, narrowest = (F.percentile(miss, max(1 - n * (1 - coverage), 0)).over(keyword) for n in (1, _MOST_MISSES))
-    reach = F.greatest(F.least(aimed, F.lit(_USEFUL_REACH)), narrowest, F.lit(_LEAST_REACH))
+    reach = F.greatest(F.least(aimed, F.when(narrowest <= _USEFUL_REACH, _USEFUL_REACH)), F.lit(_LEAST_REACH))
     fitted = hourly.withColumn("expected", F.lag(mean).over(keyword.orderBy(hour))).withColumns(
         {"n_training": F.count_if(trains).over(keyword), "spread": F.exp(reach)}
     )

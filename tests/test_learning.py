@@ -137,6 +137,16 @@ def test_price_bands_cover_most_hours_and_are_narrow(observations):
     assert all(band.low <= band.expected <= band.high for band in bands)
 
 
+def test_restless_keywords_get_wide_bands_instead_of_many_flags(spark):
+    random = Random(2)
+    walks = (10**6 * np.exp(np.cumsum([random.gauss(0, 0.15) for _ in range(50)])) for _ in range(20))
+    rows = [row for n, walk in enumerate(walks) for row in observed(n, list(map(int, walk)), keyword=str(n))]
+    bands = learn_keyword_price_bands(frame(spark, schemas.OBSERVATION, rows)).collect()
+    moves = [abs(band.mean_price - band.expected) / band.mean_price for band in bands]
+    assert len(bands) == 480 and 0.03 <= np.mean([band.flagged for band in bands]) <= 0.17
+    assert 0.2 < np.median([(band.high - band.low) / band.mean_price for band in bands]) <= 3 * np.quantile(moves, 0.9)
+
+
 def test_the_same_jump_is_flagged_only_for_a_calm_keyword(spark):
     random = Random(1)
     calm = observed(1, [1000] * 59 + [1040], 60, keyword="calm")
