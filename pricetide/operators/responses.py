@@ -117,7 +117,7 @@ def _once_each(responses: DataFrame) -> DataFrame:
     """Bodies stay where they are read, unless they lie in so few splits that most cores would have none to parse."""
     n_cores = responses.sparkSession.sparkContext.defaultParallelism
     if responses.rdd.getNumPartitions() <= min(n_cores // 2, _FEW_SPLITS):
-        return responses.repartition(n_cores, "response_id").dropDuplicates(["response_id"])
+        return last_per_key(responses.repartition(n_cores, "response_id"), ["response_id"], ["attempt"])
     return without_repeats(responses, "response_id", ["attempt"])
 
 

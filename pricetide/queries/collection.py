@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.operators import catalog, responses
 from pricetide.plans import ingest, intake, layouts, ledger, polling, warehouse
 from pricetide.queries import new_store
+from pricetide.scaling.series import Series, Total
 from pricetide.sources.files import read_input
 from pricetide.sources.search import RecordedService, Service
 
@@ -35,8 +36,7 @@ def search_with_retries(spark: SparkSession, folder: str, service: Service | Non
     requests = recorded.groupBy("run_id", "keyword").agg(
         F.min("list_id").alias("list_id"), F.min("run_at").alias("run_at")
     )
-    in_run = Window.partitionBy("run_id").orderBy("keyword")
-    requests = requests.withColumn("keyword_pos", F.row_number().over(in_run))
+    requests = Series.pinned(requests, ["run_id"], ["keyword"]).totals(keyword_pos=Total(F.sum, F.lit(1))).rows
     service = service or RecordedService(recorded)
     return polling.search_with_retries(new_store(spark), requests, service, "replay", retry_pause=0)
 

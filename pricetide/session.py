@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -37,6 +38,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = Lock()
+_held_settings: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` unset under `spark-submit`."""
@@ -70,16 +74,21 @@ def partitions_to_fit(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Within the block, the session has this setting."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Within the block, the session has this setting. Of blocks that overlap, the last to end restores it."""
+    with _SETTINGS_LOCK:
+        n_holders, before = _held_settings.get((spark, name), (0, spark.conf.get(name, None)))
+        _held_settings[spark, name] = n_holders + 1, before
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        elif before != value:
-            spark.conf.set(name, before)
+        with _SETTINGS_LOCK:
+            if (n_holders := _held_settings.pop((spark, name))[0]) > 1:
+                _held_settings[spark, name] = n_holders - 1, before
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
 
 
 def ship_with_tasks(module_name: str) -> None:

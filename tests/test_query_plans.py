@@ -12,10 +12,11 @@ from pricetide.analytics.bargains import price_drop_episodes
 from pricetide.analytics.sketches import approx_frequent_title_tokens
 from pricetide.operators import anomalies, mart, quarantine, responses, signals
 from pricetide.plans.mart import publish_mart
+from pricetide.queries import monitoring
 from pricetide.scaling import checkpoints
 from pricetide.scaling.components import label_components
 from pricetide.sources.files import read_input
-from tests.support import arrow_table, item, plan_of, response, rows_of
+from tests.support import arrow_table, count_jobs, item, plan_of, response, rows_of
 
 
 @pytest.fixture
@@ -71,6 +72,18 @@ def test_of_bodies_in_many_files_only_repeated_ones_are_shuffled(spark, tmp_path
     assert rows_of(items, "response_id") == [(number,) for number in range(8)]
 
 
+@pytest.mark.parametrize("n_files", [2, 8])
+def test_few_and_many_files_keep_the_same_one_of_a_repeated_response(spark, tmp_path, n_files):
+    for attempt in range(n_files):
+        landed = arrow_table(schemas.SEARCH_RESPONSE, [response(1, [item(str(n_files - attempt))], attempt=attempt)])
+        pq.write_table(landed, tmp_path / f"{attempt}.parquet")
+    assert rows_of(responses.response_items(spark.read.parquet(str(tmp_path))), "product_id") == [("1",)]
+
+
+def test_the_buy_signals_take_few_jobs(spark, data_dir):
+    assert count_jobs(spark, lambda: monitoring.buy_signals(spark, str(data_dir / "sf0.01")).collect()) <= 15
+
+
 def test_frequent_tokens_shuffle_counters_only(plan):
     assert re.findall(r"Exchange \w+\((\w+)", plan(approx_frequent_title_tokens, "price_observations")) == ["token"]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import statistics
 from collections import defaultdict
+from contextlib import ExitStack
 from itertools import accumulate
 from random import Random
 from types import SimpleNamespace
@@ -21,6 +22,7 @@ from pricetide.scaling.medians import grouped_median
 from pricetide.scaling.numbering import number_rows, running_total
 from pricetide.scaling.periods import period_totals
 from pricetide.scaling.series import PIECE_SETTING, Series, Span, Total
+from pricetide.session import setting
 from tests.support import at, components, plan_of, rows_of, tuples
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -178,3 +180,13 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_failure_in_the_background_fails_the_block(spark):
     with pytest.raises(ZeroDivisionError), alongside(spark, lambda: 1 / 0):
         pass
+
+
+def test_a_setting_that_two_jobs_hold_is_restored_by_the_last(spark):
+    name = "spark.pricetide.held"
+    first, second = setting(spark, name, "on"), setting(spark, name, "on")
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get(name, None) == "on"
+    assert spark.conf.get(name, None) is None
