@@ -26,7 +26,7 @@ def replace_and_log(store: Store, batches: DataFrame) -> DataFrame:
     """`replace_by_key`, keeping what it overwrote in the table `corrections`, which is returned.
 
     The log is made from the files that the merge rewrote, and no others are read. If a stop comes between the merge
-    and its entries, the next call makes up for them.
+    and its entries, the next call makes up for them, unless the table has been compacted by then.
     """
     target, log = map(store.ensure_table, (layouts.MERGED_OBSERVATIONS, layouts.CORRECTIONS))
 

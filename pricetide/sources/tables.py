@@ -309,7 +309,7 @@ class Table:
             check(stored)
 
         added = self._files.matches(f"{folder}/{_DAY_FOLDER}=*") if self.layout.dated_by else [folder]
-        added = list(map(within_table, added))
+        added = list(map(within_table, added)) if stored.n_rows else []
         before = _Contents(seed_gaps=None) if kind == _REPLACE else self._contents(writes)
         kept = self._without(before, set() if days is None else {*days, *map(day_of, added)}, places)
         if kind != _COMPACT:

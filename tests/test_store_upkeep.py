@@ -81,6 +81,15 @@ def test_merged_files_follow_time_and_full_files_are_never_written_again(spark,
     assert upkeep.merge_small_files(table, 5) == (2, 5)
 
 
+def test_writes_without_small_files_are_folded_without_rewriting_a_row(spark, store):
+    table = store.ensure_table(LAYOUTS[1])
+    for rows in ([], [1], []):
+        table.append(readings(spark, rows))
+    files = table.files()
+    assert [upkeep.merge_small_files(table) for _ in range(2)] == [(0, 0)] * 2
+    assert (table.n_writes, table.files(), len(files)) == (1, files, 1)
+
+
 def test_a_stop_leaves_every_table_with_its_rows(scattered, monkeypatch):
     rows = contents(scattered)
 
