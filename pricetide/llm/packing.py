@@ -18,7 +18,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import as_binaries, bounds_of, owners, ranges
@@ -27,8 +27,11 @@ from pricetide.llm.corpus import one_per_id, texts_of
 from pricetide.llm.tasks import Columns, map_chunks
 from pricetide.llm.workers import per_worker
 from pricetide.scaling.picks import single_value
+from pricetide.schemas import LONG, columns
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
+# Towards the size of a pool, the shortest text counts as this share of a full piece.
+_LEAST_SHARE = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,8 @@ class Capacity:
     """What one sequence holds, and how a piece chooses among the sequences that have room for it."""
 
     tokens: int = 2048
-    documents: int = 256
+    # Unless this is set, a sequence holds as many documents as have room.
+    documents: float = math.inf
     # As a share of the cost of one piece that fills the sequence. A piece that costs more is left on its own.
     attention: float = 1.0
     # How much tokens, documents and attention count in the choice, each measured as a share of its capacity.
@@ -51,25 +55,31 @@ class Capacity:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: Capacity = Capacity(), pool_pieces: int = 8192
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: Capacity = Capacity(),
+    pool_pieces: int = 8192,
+    payload: Column | str = "ids",
 ) -> DataFrame:
     """Tokenize and pack. One row per piece of a document.
 
     A document is its ids followed by `end_id`. Only one that exceeds a sequence is cut: its first piece takes
     the remainder, and each further piece fills a sequence. `piece` numbers them from 0, `start` counts the
     document's ids before the piece, and `ids` holds its `length` ids as little-endian 32-bit numbers. The piece
-    lies in `sequence_id` at `offset`, and sequences have no gaps. A pool has about `pool_pieces` at most.
+    lies in `sequence_id` at `offset`, and sequences have no gaps. A pool holds at most the text of about
+    `pool_pieces` full pieces. A `payload` made from `ids`, such as a checksum, takes their place before the shuffle.
 
     A null or empty text is the end id alone. Equal lengths are placed by id, so the result does not depend on
     the partitioning. Rows without an id are left out, and rows that share one count once, with their greatest
-    text. Other columns are ignored.
+    text. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = texts_of(one_per_id(docs))
     encoder = per_worker(docs.sparkSession, Encoder, read_byte_bpe(tokenizer_path))
     pieces = map_chunks(texts, partial(_cut_pieces, encoder=encoder, end_id=end_id, size=capacity.tokens), _PIECE)
     # No token is shorter than a byte, which bounds the number of pieces before any is made.
-    most_pieces = single_value(texts, F.sum(F.floor(F.octet_length("text") / capacity.tokens) + 1)) or 1
-    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(math.ceil(most_pieces / pool_pieces)))
+    n_bytes = single_value(texts, F.sum(F.octet_length("text") + math.ceil(_LEAST_SHARE * capacity.tokens))) or 1
+    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(math.ceil(n_bytes / capacity.tokens / pool_pieces)))
 
     def pack(rows: pa.Table) -> pa.Table:
         lengths = rows["length"].to_numpy()
@@ -78,8 +88,9 @@ def pack_documents(
         sequence_id = rows["pool"].to_numpy() << 32 | sequence
         return rows.drop_columns("pool").append_column("sequence_id", [sequence_id]).append_column("offset", [offset])
 
+    pieces = pieces.select(*pieces.drop("ids").columns, payload)
     pools = pieces.withColumn("pool", pool).groupBy("pool")
-    return pools.applyInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
+    return pools.applyInArrow(pack, columns(pieces.schema, sequence_id=LONG, offset=LONG))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -96,7 +107,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
     """Place one pool's pieces in the given order. Returns two rows: each piece's sequence, and its offset there."""
-    full = np.array([capacity.tokens, capacity.documents, capacity.attention * capacity.tokens**2], float)
+    n_documents = min(capacity.documents, capacity.tokens)
+    full = np.array([capacity.tokens, n_documents, capacity.attention * capacity.tokens**2], float)
     weights = np.array(capacity.weights) / full**2
     needs = np.stack([lengths, np.ones_like(lengths), lengths**2], axis=1).astype(float)
     free = np.repeat(full[:, None], len(lengths), axis=1)

@@ -90,9 +90,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_file(BYTE_BPE_FILE), END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    docs, checksum = read_table(spark, folder, "documents"), F.crc32("ids").alias("ids_crc32")
+    return pack_documents(docs, tokenizer_file(BYTE_BPE_FILE), END_ID, payload=checksum)
 
 
 def token_alignments(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pricetide.llm import queries
 from pricetide.llm.corpus import read_table
@@ -44,6 +46,42 @@ def test_best_fit_by_hand(lengths, capacity, sequences):
     assert best_fit(np.array(lengths), capacity)[0].tolist() == sequences
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.integers(1, 16), max_size=40),
+    st.builds(
+        Capacity,
+        st.just(16),
+        st.sampled_from([2, 4, 16]),
+        st.sampled_from([0.25, 0.5, 1.0]),
+        st.tuples(*[st.integers(0, 3)] * 3),
+        st.sampled_from(["norm", "dot"]),
+    ),
+)
+def test_best_fit_equals_trying_every_open_sequence(lengths, capacity):
+    full, sequences, expected = (16, capacity.documents, capacity.attention * 16**2), [], []
+
+    def shares(pieces: list[int]) -> list[float]:
+        return [used / most for used, most in zip((sum(pieces), len(pieces), sum(n * n for n in pieces)), full)]
+
+    for length in lengths:
+        offers = [(np.inf, len(sequences))]
+        for number, pieces in enumerate(sequences):
+            if min(left := [1 - share for share in shares([*pieces, length])]) >= 0:
+                against = left if capacity.rule == "norm" else shares([length])
+                offers.append((sum(map(np.prod, zip(capacity.weights, left, against))), number))
+        number = min(offers)[1]
+        sequences += [[]] * (number == len(sequences))
+        expected.append([number, sum(sequences[number])])
+        sequences[number].append(length)
+    assert best_fit(np.array(lengths, int), capacity).T.tolist() == expected
+
+
+def test_short_documents_fill_their_sequences(spark, bpe_path):
+    pieces = pack_documents(documents(spark, [None, "word"] * 9000), bpe_path, 0)
+    assert sorted(map(sum, lengths_by_sequence(pieces))) == [27_000 % 2048] + [2048] * 13
+
+
 def test_every_id_is_packed_once_within_every_capacity(spark, bpe_path, library_ids):
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(0, 20_000), *(prose(n % 30, n % 30) for n in range(90))]
     docs, capacity = documents(spark, texts), Capacity(64, documents=3, attention=0.5)
