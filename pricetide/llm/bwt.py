@@ -5,7 +5,8 @@ shard each merged row comes from. Holt and McMillan ("Merging of multi-string BW
 refine an interleave that is right for the first `h` symbols into one that is right for `h + 1`. Here each pass
 doubles `h` instead, by composing the transforms' next-suffix maps, so a depth of 200 takes six passes, not 200.
 As in Egidi and Manzini ("Lightweight BWT and LCP merging via the Gap algorithm", 2017), the pass that parts
-two neighbouring rows tells how long their common prefix is.
+two neighbouring rows tells how long their common prefix is, and a row that is tied with no other is settled: no
+later pass looks at it.
 
 The merge sees the transforms only, never the texts or the suffix arrays.
 """
@@ -46,25 +47,37 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     first = np.concatenate(transforms)[step]
     step[bounds[:-1]] = bounds[:-1]
 
-    interleave, common = np.arange(bounds[-1]), np.zeros(bounds[-1], np.int32)
     # `names` compare as the rows' first `reached` symbols do, and `jump` leads that many symbols on.
-    names, jump, reached = first.astype(np.int64), step, 1
-    for digit in f"{depth:b}"[1:]:
-        if reached > _SPELLED_DEPTH:
-            interleave = _refine(interleave, names, common, reached)
-        names, jump, reached = names * (names.max() + 1) + names[jump], jump[jump], 2 * reached
-        if digit == "1":
+    names, jump, reached, digits = first.astype(np.int64), step, 1, list(f"{depth:b}"[1:])
+    while digits and reached <= _SPELLED_DEPTH:
+        names, jump, reached = names << 8 * reached | names[jump], jump[jump], 2 * reached
+        if digits.pop(0) == "1":
             names, jump, reached = names << 8 | first[jump], step[jump], reached + 1
-    return _refine(interleave, names, common, reached), common
+    interleave, common = np.arange(bounds[-1]), np.zeros(bounds[-1], np.int32)
+    tied = _refine(interleave, interleave.copy(), names.copy(), names, common, reached)
+    for digit in digits:
+        # A settled row's jump is out of date. But no other row has its name, so whichever row leads to it settles too.
+        rows = interleave[tied]
+        halfway = jump[rows]
+        keys, onward, reached = names[rows] * len(names) + names[halfway], jump[halfway], 2 * reached
+        if digit == "1":
+            keys, onward, reached = keys << 8 | first[onward], step[onward], reached + 1
+        jump[rows] = onward
+        tied = _refine(interleave, tied, keys, names, common, reached)
+    return interleave, common
+
 
+def _refine(
+    interleave: np.ndarray, tied: np.ndarray, keys: np.ndarray, names: np.ndarray, common: np.ndarray, depth: int
+) -> np.ndarray:
+    """Part the blocks at the `tied` places of the interleave by their `keys`, and return the places still tied.
 
-def _refine(interleave: np.ndarray, names: np.ndarray, common: np.ndarray, depth: int) -> np.ndarray:
-    """Part the blocks of rows that were tied so far. Notes who still is in `common`, and renumbers `names`."""
+    A row is named after the place at which its block begins, so the rows of other blocks keep their names.
+    """
     # Rows move only within a block, where each shard's rows are one sorted run. NumPy's stable sort is a
     # natural merge: it finds these runs and interleaves them.
-    keys = names[interleave]
     moves = np.argsort(keys, kind="stable")
-    interleave, starts = interleave[moves], run_starts(keys[moves])
-    np.maximum(common, ~starts * np.int32(depth), out=common)
-    names[interleave] = np.cumsum(starts)
-    return interleave
+    rows, starts = interleave[tied[moves]], run_starts(keys[moves])
+    interleave[tied], names[rows] = rows, np.maximum.accumulate(tied * starts)
+    common[tied[~starts]] = depth
+    return tied[~(starts & np.append(starts[1:], True))]

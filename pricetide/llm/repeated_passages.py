@@ -72,7 +72,8 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     order, from `start` to before `end`; their edges may fall within a character.
 
     A null text is empty, and a text below `min_length` has no spans. A long one is searched whole. Rows without
-    an id are left out, and rows that share one count once, with their greatest text. Other columns are ignored.
+    an id are left out, and rows that share one count once, with their greatest text. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     texts = texts_of(one_per_id(docs))
     rows = texts.join(share_of_corpus(_repeated_spans(texts, search)), "doc_id", "left")

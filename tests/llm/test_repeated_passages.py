@@ -50,6 +50,15 @@ def test_merged_transforms_are_the_sorted_suffixes(shards, depth):
         assert before[:shared] == row[:shared] and (shared == depth) == (before == row)
 
 
+def test_settled_rows_take_no_part_in_later_passes(monkeypatch):
+    refine, n_rows = bwt._refine, []
+    monkeypatch.setattr(bwt, "_refine", lambda *given: n_rows.append(len(given[1])) or refine(*given))
+    shared = [prose(n, 3 * n) for n in range(1, 15)]
+    shards = ("".join(passage + prose(100 * shard + n, 60) for n, passage in enumerate(shared)) for shard in (1, 2, 3))
+    bwt.merge([bwt.transform(np.frombuffer(shard.encode(), np.uint8))[0] for shard in shards], 200)
+    assert len(n_rows) == 6 and n_rows == sorted(set(n_rows), reverse=True) and n_rows[-1] < n_rows[0] / 4
+
+
 @given(st.lists(st.text("ab", max_size=80), min_size=1, max_size=4), st.integers(1, 24), st.integers(0, 12))
 @settings(deadline=None, database=None)
 def test_every_window_has_one_anchor_that_depends_on_its_bytes_alone(texts, anchor_bytes, slack):
