@@ -98,12 +98,15 @@ OBSERVATIONS = Layout(
     "dt",
     key_fixes_day=True,
     day_in_key=day_in_observation_id,
+    by_hour=True,
 )
 SEOUL_OBSERVATIONS = replace(OBSERVATIONS, name="seoul_observations")
 MINUTE_OBSERVATIONS = replace(OBSERVATIONS, name="minute_observations")
 SERVICE_OBSERVATIONS = replace(OBSERVATIONS, name="service_observations")
 # An id made during ingestion holds its date. One from a ready-made batch need not.
-MERGED_OBSERVATIONS = Layout("merged_observations", columns(schemas.OBSERVATION, batch_id=LONG), ("id",), "dt")
+MERGED_OBSERVATIONS = Layout(
+    "merged_observations", columns(schemas.OBSERVATION, batch_id=LONG), ("id",), "dt", by_hour=True
+)
 CORRECTIONS = Layout(
     "corrections",
     columns(id=TEXT, dt=TIME, product_id=LONG, batch_id=LONG, old_lprice=LONG, lprice=LONG, changed=TEXT),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide.functions.numbers import row_hash
-from pricetide.functions.times import DAY, HOUR, period_number
+from pricetide.functions.times import DAY, HOUR, period_number, time_text
 from pricetide.scaling.checkpoints import save_with
 from pricetide.scaling.numbering import in_runs_of
 from pricetide.scaling.picks import last_per_key
@@ -45,7 +45,7 @@ _DAY_FOLDER = "date"
 _SEED_FILE, _STRAYS_FILE = "_SEED", "_STRAYS"
 _CONTENTS_FILE, _TOTAL_FILE, _DONE_FILE = "_CONTENTS", "_TOTAL", "_SUCCESS"
 _LOAD_ID = re.compile(r"[A-Za-z0-9_-]+")
-_WITHIN_TABLE = re.compile(rf"(since/\d+/)?\d+(\.[\w-]*){{3}}(/{_DAY_FOLDER}=(?P<day>[\d-]+))?(/[^/]+\.parquet)?$")
+_WITHIN_TABLE = re.compile(rf"(since/\d+/)?\d+(\.[\w-]*){{3}}(/{_DAY_FOLDER}=(?P<day>[\d-]+)\w*)?(/[^/]+\.parquet)?$")
 _HOURS_A_DAY = DAY // HOUR
 
 
@@ -56,6 +56,7 @@ class Layout:
     `dated_by` names the time column whose date picks a row's folder. `key_fixes_day` promises that
     rows with the same key have the same date, so keyed writes need to look at the batch's days only.
     `day_in_key` reads that date from the key, which lets the promise be checked for a seed.
+    `by_hour` keeps the hours of a load in separate files, so that one can be replaced alone.
     A `patched` table is a `PatchedTable`.
     """
 
@@ -66,6 +67,7 @@ class Layout:
     key_fixes_day: bool = False
     day_in_key: Callable[[], Column] | None = None
     sorted_by: Sequence[str] = ()
+    by_hour: bool = False
     patched: bool = False
 
 
@@ -101,6 +103,8 @@ class _Contents(NamedTuple):
     parts: Sequence[str] = ()
     # The hours that the seed no longer supplies. None stands for all of them.
     seed_gaps: Sequence[int] | None = ()
+    # The table's rows, as long as adding up the writes tells them.
+    n_rows: int | None = 0
     layout: dict | None = None
 
 
@@ -192,6 +196,8 @@ class Table:
     def count(self) -> int:
         """The number of rows. It is noted with the last write, so the next count needs only what came since."""
         writes = self._writes()
+        if not self._seed and (n_rows := self._contents(writes).n_rows) is not None:
+            return n_rows
 
         def from_last_total() -> int:
             for n_counted in range(len(writes) - 1, 0, -1):
@@ -313,7 +319,8 @@ class Table:
         before = _Contents(seed_gaps=None) if kind == _REPLACE else self._contents(writes)
         kept = self._without(before, set() if days is None else {*days, *map(day_of, added)}, places)
         if kind != _COMPACT:
-            kept = kept._replace(version=number, load_id=load_id or "")
+            n_rows = None if kind == _REPLACE_PART or kept.n_rows is None else kept.n_rows + stored.n_rows
+            kept = kept._replace(version=number, load_id=load_id or "", n_rows=n_rows)
         layout = vars(self.layout) | {"schema": self.layout.schema.jsonValue(), "day_in_key": None}
         self._write_note(f"{folder}/{_CONTENTS_FILE}", kept._replace(parts=kept.parts + added, layout=layout)._asdict())
         self._files.write_text(f"{folder}/{_DONE_FILE}", "")
@@ -333,19 +340,21 @@ class Table:
     def _distribute(self, rows: DataFrame, kind: str, rows_per_file: int | None) -> DataFrame:
         """Decide which task writes which rows.
 
-        A load spans a few days and is written from where it is. A whole table spans many, so each day's
-        rows are brought together to keep the files large; a big day is still split over many tasks.
+        A load that fills a few folders is written from where it is. If it may fill many, each one's rows are
+        brought together to keep the files large; a big folder is still split over many tasks.
         """
         layout, day = self.layout, self._day_column
         if layout.dated_by:
             undated = F.raise_error(f"{layout.name}: {layout.dated_by} must not be null")
-            rows = rows.withColumn(_DAY_FOLDER, F.coalesce(self.day, undated))
+            hour = F.translate(time_text(F.col(layout.dated_by), HOUR), " ", "_")
+            folder = hour if layout.by_hour and kind != _COMPACT else self.day
+            rows = rows.withColumn(_DAY_FOLDER, F.coalesce(folder, undated))
         if kind == _COMPACT:
             order = layout.sorted_by or filter(None, [layout.dated_by, *layout.key])
             return in_runs_of(rows_per_file, rows, day, [*order, row_hash(rows)])
         if layout.sorted_by:
             return rows.repartitionByRange(*day, *layout.sorted_by).sortWithinPartitions(*day, *layout.sorted_by)
-        return rows.hint("rebalance", _DAY_FOLDER) if layout.dated_by and kind == _REPLACE else rows
+        return rows.hint("rebalance", _DAY_FOLDER) if day and (layout.by_hour or kind == _REPLACE) else rows
 
     def _eras(self) -> list[str]:
         return [self._root, *self._files.matches(f"{self._root}/since/*")]

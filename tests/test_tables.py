@@ -161,15 +161,15 @@ def test_a_keyed_load_rewrites_only_the_days_that_lose_a_row(spark, store):
     assert rows_written(table) == [4, 1, 3] and "".join(key for key, _ in rows_of(table.read())) == "abcdef"
 
 
-@pytest.mark.parametrize("start", ["hourly loads", "seed", "compacted"])
+@pytest.mark.parametrize("start", ["hourly loads", "one load", "seed", "compacted"])
 def test_reloading_one_hour_rewrites_that_hour(spark, store, start):
     def poll(hours, products=range(4), value=0):
         rows = [(f"{hour}-{product}", at(hour), value) for hour in hours for product in products]
-        return tuples(spark, layout.schema.toDDL(), rows).coalesce(1)
+        return tuples(spark, layout.schema.toDDL(), rows).repartition(3)
 
-    layout = replace(DATED, schema=columns(DATED.schema, value=LONG))
+    layout = replace(DATED, schema=columns(DATED.schema, value=LONG), by_hour=True)
     table = seeded_table(store, layout, poll(range(6))) if start == "seed" else store.ensure_table(layout)
-    for hours in {"hourly loads": [[hour] for hour in range(6)], "compacted": [(4, 0, 2), (1, 5, 3)]}.get(start, ()):
+    for hours in {"hourly loads": zip(range(6)), "seed": []}.get(start, [range(6)]):
         table.append(poll(hours))
     if start == "compacted":
         table.compact(rows_per_file=4)
