@@ -6,7 +6,9 @@ So they do under each of several orders, and a pair that fails one of them needs
 
 * The first order puts rare shingles first, by a fixed-size sketch of their counts over the whole corpus. Its
   prefixes make the index in which candidates meet, so boilerplate brings no documents together.
-* The further orders are independent hashes, again with the frequent shingles last. Candidates must pass all.
+* The further orders also put rare shingles first, but only by powers of two, and each breaks the ties by a hash of
+  its own. A candidate must share a prefix token under each, and must not lack so many of the other's prefix tokens
+  that the rest could never make up for them. That parts texts from one template, whose rare shingles partly agree.
 * Only the survivors' texts are read again, and verified on their whole sets.
 
 Documents with equal sets form a class and take part once. Near copies could still make quadratically many pairs,
@@ -41,9 +43,10 @@ from pricetide.scaling.scratch import Save, scratch_tables
 # A crowded token's documents are chained in stretches of about this many, and crossed in tiles of this side.
 _CHAIN_ROWS, _TILE_ROWS = 256, 64
 _LIKELY_PARTNERS = 3
-# Frequency levels are the ranks of the sketch's cells, scaled to 16 bits. The top tenth counts as frequent.
+# Frequency levels are the ranks of the sketch's cells, scaled to 16 bits.
 _LEVELS = 1 << 16
-_FREQUENT_LEVEL = _LEVELS * 9 // 10
+# A token's place in a further order is the power of two of its count, followed by this many bits of a hash.
+_TIE_BITS, _MAX_POWER = 26, 31
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A similarity right at the threshold links.
 
     A null or blank text has an empty set and links with nothing. A long one is compared whole. Rows without an id
-    are left out, and rows that share one count once, with their greatest text. Other columns are ignored.
+    are left out, and rows that share one count once, with their greatest text. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     return _groups(texts_of(one_per_id(docs)), similarity)
 
@@ -162,11 +166,20 @@ class _Index:
         pairs = tiled_join(strays, entries.toDF("token", "other"), "token", _TILE_ROWS)
         return _once_each(_fitting(pairs.where(~F.col("other.stray") | (F.col("own.group") < F.col("other.group")))))
 
+    def in_every_order(self, pairs: DataFrame) -> DataFrame:
+        """The pairs `a` and `b` whose prefixes leave room for a link under each further order."""
+        (least, of), sizes = self._similarity.ratio, (F.col("of_a.n_shingles"), F.col("of_b.n_shingles"))
+
+        def passes(one: Column, other: Column) -> Column:
+            most_shared = F.least(sizes[0] - _n_lacking(one, other), sizes[1] - _n_lacking(other, one))
+            return ((least + of) * most_shared >= least * (sizes[0] + sizes[1])) & (_n_shared(one, other) > 0)
+
+        prefixes = _side_by_side(pairs, self._profiles.select("doc_id", F.struct("n_shingles", "further")))
+        return prefixes.where(F.array_min(F.zip_with("of_a.further", "of_b.further", passes))).select("a", "b")
+
     def verified(self, pairs: DataFrame) -> DataFrame:
         """`a`, `b` and `jaccard` of the pairs that pass the filters of all further orders, and link."""
-        prefixes = _side_by_side(self._save(pairs.select("a", "b")), self._profiles.select("doc_id", "further"))
-        in_every_order = F.forall(F.zip_with("of_a", "of_b", _n_shared), lambda n_shared: n_shared > 0)
-        pairs, n_pairs = save_with(self._save, prefixes.where(in_every_order).select("a", "b"), F.count("*"))
+        pairs, n_pairs = save_with(self._save, self.in_every_order(self._save(pairs.select("a", "b"))), F.count("*"))
         if not n_pairs:
             return pairs.withColumn("jaccard", F.lit(1.0))
         involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -232,8 +245,13 @@ def _n_shared(one: Column, other: Column) -> Column:
     return F.size(F.array_intersect(one, other)).cast("long")
 
 
-def _frequency_levels(texts: DataFrame, similarity: Similarity) -> np.ndarray:
-    """For each cell of the sketch, how its count of shingles ranks among all cells."""
+def _n_lacking(one: Column, other: Column) -> Column:
+    """How many tokens of one prefix the other set surely lacks: they would have come before the end of its prefix."""
+    return F.size(F.filter(F.array_except(one, other), lambda place: place < F.element_at(other, -1)))
+
+
+def _frequency_levels(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """For each cell of the sketch, how its count of shingles ranks among all cells, and that count's power of two."""
 
     def count(chunks: Chunks) -> np.ndarray:
         counts = np.zeros(similarity.sketch_cells, np.int64)
@@ -243,18 +261,20 @@ def _frequency_levels(texts: DataFrame, similarity: Similarity) -> np.ndarray:
 
     counts = sum_over_tasks(texts.select("text"), count)
     used = np.sort(counts[counts > 0])
-    return (np.searchsorted(used, counts) * _LEVELS // max(len(used), 1)).astype(np.uint16)
+    levels = np.searchsorted(used, counts) * _LEVELS // max(len(used), 1)
+    return levels.astype(np.uint16), np.minimum(np.frexp(counts)[1], _MAX_POWER).astype(np.uint8)
 
 
 def _profiles(chunk: pa.RecordBatch, similarity: Similarity, levels: Broadcast) -> Columns:
-    """Each set's size, digest and prefixes. Those of further orders keep 32 bits: a collision only passes a pair."""
+    """Each set's size, digest and prefixes. Two tokens may share a further order's place: that only passes a pair."""
     (least, of), rows = similarity.ratio, []
     orders = scramble(np.arange(1, similarity.n_orders, dtype=np.uint64))[:, None]
     for tokens in _sets(chunk["text"], similarity):
-        level, n_prefix = levels.value[_cells(tokens, similarity.sketch_cells)], len(tokens) * (of - least) // of + 1
+        cells, n_prefix = _cells(tokens, similarity.sketch_cells), len(tokens) * (of - least) // of + 1
+        level, power = (table[cells] for table in levels.value)
         prefix = tokens[np.argsort(level, kind="stable")[:n_prefix]].view(np.int64)
-        places = (scramble(tokens ^ orders) >> np.uint64(2)).view(np.int64) + (level >= _FREQUENT_LEVEL) * (1 << 62)
-        further = np.partition(places, n_prefix - 1)[:, :n_prefix].astype(np.int32)
+        ties = (scramble(tokens ^ orders) >> np.uint64(64 - _TIE_BITS)).astype(np.int32)
+        further = np.sort(power.astype(np.int32) << _TIE_BITS | ties)[:, :n_prefix]
         rows.append((len(tokens), xxh3_128_digest(tokens), prefix, list(further)))
     return chunk["doc_id"], *zip(*rows)
 

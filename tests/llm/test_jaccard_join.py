@@ -82,6 +82,25 @@ def test_a_large_group_of_near_copies_needs_few_verifications(spark, monkeypatch
     assert sum(n_pairs) < 25 * 1000
 
 
+@pytest.mark.parametrize(("words", "threshold"), [(3, "0.9"), (5, "0.8")])
+def test_the_further_orders_spare_form_letters_most_verifications(spark, monkeypatch, words, threshold):
+    n_offered, n_passed, in_every_order = [], [], jaccard_join._Index.in_every_order
+
+    def counted(index, pairs):
+        passed = in_every_order(index, pairs).checkpoint()
+        n_offered.append(pairs.count())
+        n_passed.append(passed.count())
+        return passed
+
+    monkeypatch.setattr(jaccard_join._Index, "in_every_order", counted)
+    draw = random.Random(2)
+    texts = [" ".join(f"w{n}" + draw.choice("xyz") * (n % 15 == 7) for n in range(300)) for _ in range(300)]
+    found = near_duplicate_groups(documents(spark, texts), Similarity(words, float(threshold)))
+    assert rows_of(found, "doc_id", "n_shingles", "component_id") == groups(shingle_sets(texts, words), threshold)
+    n_pairs = 300 * 299 // 2
+    assert sum(n_passed) < n_pairs / 10 and sum(n_offered) > n_pairs / 2
+
+
 def test_odd_ids_and_an_empty_table(spark):
     assert rows_of(near_duplicate_groups(odd_ids(spark))) == [(1, 1, 1, 1), (2, 1, 2, 2)]
     assert near_duplicate_groups(documents(spark, [])).collect() == []
