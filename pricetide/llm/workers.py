@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import TypeVar
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 Tool = TypeVar("Tool")
@@ -16,12 +17,13 @@ def per_worker(spark: SparkSession, build: Callable[..., Tool], definition: obje
     The definition, such as a vocabulary file's content, is broadcast. A worker keeps a broadcast value from one task
     to the next and runs one task at a time, so the tool is kept inside that value, and goes when Spark drops it.
     """
-    shared = spark.sparkContext.broadcast({"definition": definition})
+    # A broadcast alone would only name this package's classes, and executors need not have it installed.
+    shared = spark.sparkContext.broadcast({"definition": cloudpickle.dumps(definition)})
 
     def tool() -> Tool:
         held = shared.value
         if "tool" not in held:
-            held["tool"] = build(held["definition"])
+            held["tool"] = build(cloudpickle.loads(held["definition"]))
         return held["tool"]
 
     return tool
