@@ -4,14 +4,16 @@ The budget is shared by water-filling. Each source gets its weight's share; one
 size is clamped there, and the others share the excess by weight, until none is above its cap.
 
 A target of 2.4 times a source's size then takes every document twice, and some a third time. Those are the first in
-a seeded random order, up to the place that comes nearest to the target. That place is found from histograms of the
-documents' draws, ten bits at a time, so no source is ever sorted or gathered, and the plan has one row per source.
+a seeded random order that still fit. Where the first misfit stands is found from histograms of the documents' draws,
+ten bits at a time, so no source is ever sorted or gathered, and the plan has one row per source. For a large source
+that is near enough; a small one goes on with its smaller documents.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ class Mix:
     share: float = 1.0
     max_epochs: float = 3.0
     seed: int = 0
+    # A source that lacks no more than this share of its target looks no further for documents that fit.
+    tolerance: float = 0.001
 
     def __post_init__(self):
         if not (0 <= self.share < math.inf and 0 < self.max_epochs < math.inf):
@@ -43,17 +47,18 @@ def document_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
     A null or empty text has size 0, and a long one is counted whole. Rows without an id are left out, and rows that
     share one count once, as the one with the greatest text. Other columns are ignored.
     """
-    size = F.regexp_count(whole_text(), F.lit(_WORD)) if size is None else F.greatest(size, F.lit(0))
-    return pin(one_per_id(docs).select(F.col("doc_id").cast("long"), "source", size.cast("long").alias("size")))
+    return pin(one_per_id(docs).select(F.col("doc_id").cast("long"), "source", _size(size)))
 
 
 def plan_mix(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """One pinned row per `source` of the `document_sizes`, with its `source_size`, `weight` and `target`.
 
-    Its documents are taken `epochs` times, and once more if their draw under `seed` is below `cut`. That misses the
-    target by at most half of one document. `weights` has `source` and `weight`. Null is a source like any other, the
-    weights of a source that is listed twice add up, and one that is not listed gets nothing. If all sources with a
-    weight reach their caps, the rest of the budget stays unused. An empty table gives an empty plan.
+    Its documents are taken `epochs` times, and once more if one of its `cuts` admits their size and their draw under
+    `seed`. That misses the target by at most the tolerance, or else by half of the smallest document left out.
+
+    `weights` has `source` and `weight`. Null is a source like any other, the weights of a source that is listed twice
+    add up, and one that is not listed gets nothing. If all sources with a weight reach their caps, the rest of the
+    budget stays unused. An empty table gives an empty plan.
     """
     totals = sizes.groupBy(_source_key()).agg(F.sum("size").alias("source_size"))
     listed = weights.groupBy(_source_key()).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
@@ -66,10 +71,11 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFram
         raise ValueError(f"{n_invalid} sources have a negative or infinite weight")
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sources = water_fill(sources, mix.share * (total or 0), mix.max_epochs).withColumn("epochs", epochs)
-    rest = sources.select("key", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("wanted"))
-    cuts = _cuts(sizes.select(_source_key(), _draw(F.lit(mix.seed)).alias("draw"), "size"), rest.where("wanted > 0"))
-    plan = sources.join(cuts, "key", "left").fillna(0, "cut").withColumn("seed", F.lit(mix.seed))
-    return pin(plan.select("key.source", "source_size", "weight", "target", "epochs", "cut", "seed"))
+    wanted, slack = F.col("target") - F.col("epochs") * F.col("source_size"), mix.tolerance * F.col("target")
+    draws = sizes.where(F.col("size") > 0).select(_source_key(), _draw(F.lit(mix.seed)).alias("draw"), "size")
+    cuts = _first_fit(draws, sources.select("key", wanted.alias("wanted"), slack.alias("slack")))
+    plan = sources.join(cuts, "key", "left").withColumn("seed", F.lit(mix.seed))
+    return pin(plan.select("key.source", "source_size", "weight", "target", "epochs", "cuts", "seed"))
 
 
 def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -94,14 +100,14 @@ def repetitions(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     return planned.select(*sizes.columns, "source_size", "target", "copies")
 
 
-def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, plan: DataFrame, size: Column | None = None) -> DataFrame:
     """The mix itself: a row for each copy that a plan takes, with all the document's columns.
 
     `epoch` counts a document's copies from 0, and `turn` is a seeded random number by which to sort for training.
-    They replace any columns of those names. Odd rows count as in `document_sizes`. The texts are not shuffled unless
-    there are too many sources to broadcast the plan.
+    They replace any columns of those names. Odd rows and `size` count as in `document_sizes`. The texts are not
+    shuffled unless there are too many sources to broadcast the plan.
     """
-    rows = one_per_id(docs).select(F.col("doc_id").cast("long"), _source_key(), F.struct("*").alias("row"))
+    rows = one_per_id(docs).select(F.col("doc_id").cast("long"), _source_key(), _size(size), F.struct("*").alias("row"))
     taken = _planned(rows, plan).where(F.col("copies") > 0)
     copies = taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     turn = F.xxhash64(_draw(F.col("seed")), "epoch")
@@ -109,6 +115,11 @@ def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return copies.select(row.alias("row")).select("row.*")
 
 
+def _size(size: Column | None) -> Column:
+    size = F.regexp_count(whole_text(), F.lit(_WORD)) if size is None else F.greatest(size, F.lit(0))
+    return size.cast("long").alias("size")
+
+
 def _source_key() -> Column:
     """Wrapped in a struct, the null source joins like any other."""
     return F.struct(F.col("source").cast("string").alias("source")).alias("key")
@@ -120,27 +131,53 @@ def _draw(seed: Column) -> Column:
 
 def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
     joined = rows.join(by_size(plan.withColumn("key", _source_key()).drop("source")), "key")
-    return joined.withColumn("copies", F.col("epochs") + (_draw(F.col("seed")) < F.col("cut")).cast("long"))
+    is_extra = F.exists("cuts", lambda cut: _admits(cut, _draw(F.col("seed"))))
+    return joined.withColumn("copies", F.col("epochs") + F.when(is_extra, 1).otherwise(0))
+
+
+def _admits(cut: Column, draw: Column) -> Column:
+    return (draw < cut["draw"]) & (F.col("size") <= cut["size"])
+
+
+def _first_fit(draws: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source, the `cuts` that fill what is `wanted`, but for its `slack`.
+
+    Each round goes on to the next misfit among the documents that could fit. When none is left, the smallest
+    document is still taken if that comes nearer.
+    """
+    wanted, rounds = F.col("wanted"), []
+    sources = sources.where(wanted > F.col("slack"))
+    while True:
+        sources = sources.join(draws.groupBy("key").agg(F.min("size").alias("smallest")), "key")
+        room = dict.fromkeys(["wanted", "room"], F.greatest(wanted, "smallest"))
+        rounds.append(_next_misfits(draws, sources.where(F.col("smallest") < 2 * wanted).withColumns(room)))
+        sources = rounds[-1].where((wanted > F.col("slack")) & (wanted < F.col("cut.size")))
+        if sources.isEmpty():
+            return reduce(DataFrame.union, rounds).groupBy("key").agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+        left = draws.join(by_size(sources), "key").where(~_admits(F.col("cut"), F.col("draw")))
+        draws = pin(left.select(*draws.columns))
 
 
-def _cuts(draws: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per source, the `cut` for which the sizes of the lower draws add up nearest to what is `wanted`.
+def _next_misfits(draws: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source: the `cut` before the first misfit among documents up to `room`, and what is then still `wanted`.
 
-    A pass knows the leading bits of the draw at which the sum passes that, and learns the next ones. It sees a
-    source as at most 1,024 rows. The search ends when those bits belong to one document.
+    A pass knows the leading bits of that document's draw, and learns the next ones. It sees a source as at most
+    1,024 rows. The search ends when those bits belong to one document, which is the last if all of them fit.
     """
-    earlier = F.sum("size").over(Window.partitionBy("key").orderBy("prefix")) - F.col("size")
-    state, n_bytes = pin_sized(sources.withColumn("prefix", F.lit(0)))
+    wanted, size, in_order = F.col("wanted"), F.col("size"), Window.partitionBy("key").orderBy("prefix")
+    carried = ["key", "wanted", "slack", "room"]
+    state, n_bytes = pin_sized(sources.select(*carried, F.lit(0).alias("prefix")))
     for shift in reversed(range(0, _DRAW_BITS, _STEP_BITS)):
-        near = draws.join(join_side(state.select("key", "prefix", "wanted"), n_bytes), "key")
-        near = near.where(F.shiftright("draw", shift + _STEP_BITS) == F.col("prefix"))
-        bins = near.groupBy("key", F.shiftright("draw", shift).alias("prefix")).agg(
-            F.sum("size").alias("size"), F.count("*").alias("n"), F.max("wanted").alias("wanted")
+        near = draws.join(join_side(state.select(*carried, "prefix"), n_bytes), "key")
+        near = near.where((F.shiftright("draw", shift + _STEP_BITS) == F.col("prefix")) & (size <= F.col("room")))
+        bins = near.groupBy(*carried, F.shiftright("draw", shift).alias("prefix"))
+        bins = bins.agg(F.sum(size).alias("size"), F.count("*").alias("n")).withColumns(
+            {"wanted": wanted - (F.sum(size).over(in_order) - size), "is_last": F.lead(size).over(in_order).isNull()}
         )
-        bins = bins.withColumn("wanted", F.col("wanted") - earlier)
-        passing = bins.where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("size")))
+        passing = bins.where((wanted >= 0) & ((wanted < size) | F.col("is_last")))
         state, n_bytes, most = pin_with(passing, byte_size(passing), F.max("n"))
         if (most or 0) <= 1:
             break
-    is_taken = 2 * F.col("wanted") >= F.col("size")
-    return state.select("key", F.shiftleft(F.col("prefix") + is_taken.cast("long"), shift).alias("cut"))
+    fits = (size <= wanted).cast("long")
+    cut = F.struct(F.shiftleft(F.col("prefix") + fits, shift).alias("draw"), F.col("room").alias("size"))
+    return state.select("key", (wanted - fits * size).alias("wanted"), "slack", cut.alias("cut"))

@@ -3,7 +3,6 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,22 +41,26 @@ def test_targets_equal_those_of_clamping_one_source_at_a_time(spark, share, max_
     assert dict(rows_of(plan, "source", "target")) == pytest.approx(expected)
 
 
-def test_the_fraction_is_the_best_start_of_the_seeded_order_under_any_partitioning(spark, as_if_large):
+def test_the_fraction_is_first_fit_in_the_seeded_order_under_any_partitioning(spark, as_if_large):
     draw = random.Random(1)
-    rows = [(n, draw.choice(["hot"] * 30 + ["a", "b", None]), draw.choice([0, 1, 30, 30, 900])) for n in range(9000)]
+    rows = [(n, draw.choice(["hot"] * 30 + ["a", "b", None]), draw.choice([0, 7, 30, 30, 900])) for n in range(9000)]
     sizes, weights = tuples(spark, SIZE, rows), tuples(spark, WEIGHT, [("hot", 20), ("a", 1), ("b", 9), (None, 0.5)])
-    mixed = repetitions(sizes, plan_mix(sizes, weights, Mix(seed=4)))
+    mixed = repetitions(sizes, plan_mix(sizes, weights, Mix(seed=4, tolerance=0)))
     ordered = defaultdict(list)
     for row in mixed.orderBy(F.shiftrightunsigned(F.xxhash64(F.lit(4).cast("long"), "doc_id"), 1)).collect():
         ordered[row.source].append(row)
     for own in ordered.values():
         epochs, rest = divmod(own[0].target, own[0].source_size)
-        extra = [row.copies - epochs for row in own]
-        assert set(extra) <= {0, 1} and extra == sorted(extra, reverse=True)
-        least_miss = min(abs(total - rest) for total in accumulate((row.size for row in own), initial=0))
-        assert abs(sum(row.size * row.copies for row in own) - own[0].target) == pytest.approx(least_miss)
+        extra = set()
+        for row in own:
+            if row.size <= rest:
+                rest -= row.size
+                extra.add(row.doc_id)
+        smallest = min((row for row in own if row.doc_id not in extra), key=lambda row: row.size)
+        extra |= {smallest.doc_id} if smallest.size < 2 * rest else set()
+        assert all(row.copies == epochs + (row.doc_id in extra) for row in own if row.size)
     assert {row.copies for row in ordered["b"]} == {3}
-    again, other = (plan_mix(sizes.repartition(5), weights, Mix(seed=seed)) for seed in (4, 5))
+    again, other = (plan_mix(sizes.repartition(5), weights, Mix(seed=seed, tolerance=0)) for seed in (4, 5))
     assert rows_of(repetitions(sizes, again)) == rows_of(mixed) != rows_of(repetitions(sizes, other))
 
 
