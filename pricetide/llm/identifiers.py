@@ -31,11 +31,12 @@ _PREFIXED_KEY = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}
 _RANDOM_KEY = re.compile(r"(?=[A-Za-z0-9]{16})[0-9]*+(?:[A-Za-z]++[0-9]++){4}[A-Za-z0-9]*+")
 
 _CANDIDATE = re.compile(
-    rf"""(?<![\w@])
-    (?: \+?\(?[0-9](?:[ ().-]{{0,2}}[0-9]){{5,}}+      # digits in groups
-      | (?=[\w-]{{0,63}}?(?:{MARK}))@?\w               # or a word with a mark near its start,
-    )\w*+ (?:(?:[.@/+-]|[\[(](?:at|dot)[\])])\w++)*+   # and whatever is joined to it
-    """,
+    rf"""(?<![\w@]) (?:
+      (?: \+?\(?[0-9](?:[ ().-]{{0,2}}[0-9]){{5,}}+      # Digits in groups,
+        | (?=(?:\w++-)*?\w*?(?:{MARK}))@?\w              # or a word with a mark anywhere in it,
+      )\w*+ (?:(?:[.@/+-]|[\[(](?:at|dot)[\])])\w++)*+   # and whatever is joined to it.
+      | (?P<plain>\w++-)++                               # A hyphened word without a mark is passed over at once.
+    )""",
     re.VERBOSE,
 )
 
@@ -60,7 +61,7 @@ def mentions(text: str) -> Iterator[Span]:
     starts, reach = [span[0] for span in base], list(accumulate((span[1] for span in base), max, initial=0))
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
-        if end - start >= MIN_CANDIDATE_CHARS and reach[bisect_left(starts, end)] <= start:
+        if not match["plain"] and end - start >= MIN_CANDIDATE_CHARS and reach[bisect_left(starts, end)] <= start:
             yield start, end, KEY if _PREFIXED_KEY.fullmatch(match[0]) or _RANDOM_KEY.fullmatch(match[0]) else None
 
 

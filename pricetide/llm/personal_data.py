@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,7 @@ from pricetide.scaling.scratch import Save, scratch_tables
 SLOT = "_"
 
 _WORDS_BEFORE, _WORDS_AFTER = (1, 2, 3), (2, 3)
-_CONTEXT_CHARS = 120
-# Scores only rise. They have settled when an iteration adds less than this to their sum.
+# Scores only rise. They have settled when an iteration finds no instance, and adds less than this to their sum.
 _SETTLED = 0.05
 # Patterns ignore ASCII case and punctuation: this table lowers the one and blanks the other.
 _FOLD = bytes(byte if byte > 127 else ord(chr(byte).lower() if chr(byte).isalnum() else " ") for byte in range(256))
@@ -60,7 +60,8 @@ class Bootstrap:
     min_selectivity: float = 0.2
     # What an instance gets of its pattern's confidence. Below 1, a chain of inferences dies out.
     decay: float = 0.9
-    max_iterations: int = 5
+    # Unless this is set, scoring goes on until the scores have settled.
+    max_iterations: int | None = None
 
 
 def find_personal_data(
@@ -73,7 +74,7 @@ def find_personal_data(
     mentioned, in any context. `known` may bring further seeds in a column `value`.
 
     A null or empty text has no spans, and a long one is searched whole. Rows without an id are left out, and rows
-    that share one count once, with their greatest text. Other columns are ignored.
+    that share one count once, with their greatest text. Other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(one_per_id(docs))
     found = texts.select("doc_id").join(by_size(_spans(texts, known, bootstrap)), "doc_id", "left")
@@ -143,19 +144,20 @@ def _graph(texts: DataFrame, found: DataFrame, bootstrap: Bootstrap, save: Save)
 
 def _score_instances(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap, save: Save) -> DataFrame:
     """`value`, `score` and `pattern` of the seeds and of all instances that trusted patterns lead to."""
-    scores, total = seeds, seeds.count()
+    scores, total = seeds, (n_scored := seeds.count())
     # One imagined miss keeps a pattern with little evidence from full confidence.
     confidence = F.round(F.sum("score") / (F.col("n_instances") + 1), 9)
     is_trusted = (F.col("support") >= bootstrap.min_support) & (F.col("confidence") >= bootstrap.min_confidence)
-    for _ in range(bootstrap.max_iterations):
+    for _ in islice(count(), bootstrap.max_iterations):
         evidence = edges.join(scores.select("value", "score"), "value").groupBy("pattern", "n_instances")
         trusted = save(evidence.agg(confidence.alias("confidence"), F.count("*").alias("support")).where(is_trusted))
         offers = edges.join(trusted, "pattern").withColumn("score", bootstrap.decay * F.col("confidence"))
         offers = offers.select(*seeds.columns).union(seeds)
         best = offers.groupBy("value").agg(F.max(F.struct("score", "pattern")).alias("best"))
-        before = total
-        scores, total = save_with(save, best.select("value", "best.*"), F.coalesce(F.sum("score"), F.lit(0.0)))
-        if total - before < _SETTLED:
+        before, n_before = total, n_scored
+        figures = F.coalesce(F.sum("score"), F.lit(0.0)), F.count("*")
+        scores, total, n_scored = save_with(save, best.select("value", "best.*"), *figures)
+        if n_scored == n_before and total - before < _SETTLED:
             break
     return scores
 
@@ -163,21 +165,25 @@ def _score_instances(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap, s
 def _mentions_in_context(chunks: Chunks) -> Iterator[Columns]:
     for chunk in chunks:
         marked = chunk.filter(pc.match_substring_regex(chunk["text"], MARK))
-        rows = [
-            (doc_id, start, end, kind, text[start:end], _patterns(text, start, end))
-            for doc_id, text in zip(*marked.to_pydict().values())
-            for start, end, kind in mentions(text)
-        ]
+        rows = [(doc_id, *found) for doc_id, text in zip(*marked.to_pydict().values()) for found in _in_context(text)]
         if rows:
             yield tuple(zip(*rows))
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    sides = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
-    before, after = ([word.decode() for word in side.encode().translate(_FOLD).split()] for side in sides)
-    patterns = [[*before[-n:], SLOT] for n in _WORDS_BEFORE if n <= len(before)]
-    patterns += [[SLOT, *after[:n]] for n in _WORDS_AFTER if n <= len(after)]
-    return list(map(" ".join, patterns))
+def _in_context(text: str) -> Iterator[tuple]:
+    """Each of the `mentions` with its string and its patterns, however far away the nearest words are."""
+    if not (found := list(mentions(text))):
+        return
+    folded = text.encode().translate(_FOLD).decode()
+    in_word = np.frombuffer(folded.encode("utf-32-le"), np.uint32) != ord(" ")
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T.copy()
+    for start, end, kind in found:
+        last, first = starts.searchsorted(start), ends.searchsorted(end, "right")
+        before = [folded[starts[n] : min(ends[n], start)] for n in range(last)[-max(_WORDS_BEFORE) :]]
+        after = [folded[max(starts[n], end) : ends[n]] for n in range(first, len(ends))[: max(_WORDS_AFTER)]]
+        patterns = [[*before[-n:], SLOT] for n in _WORDS_BEFORE if n <= len(before)]
+        patterns += [[SLOT, *after[:n]] for n in _WORDS_AFTER if n <= len(after)]
+        yield start, end, kind, text[start:end], list(map(" ".join, patterns))
 
 
 def _folded_words(texts: pa.Array) -> Words:
