@@ -4,7 +4,7 @@ Each level of a tree halves the radius. A node's children are centres among its
 are further apart than the new radius and together cover the points within it (Beygelzimer, Kakade and Langford,
 "Cover Trees for Nearest Neighbor", 2006). Levels at which a node would be its only child are skipped.
 
-A point may have a radius of its own, and then stands for a ball. That lets a tree hold the roots of other trees.
+A point may have a radius of its own, and then stands for a ball. That lets a tree hold the nodes of other trees.
 """
 
 from __future__ import annotations
@@ -61,6 +61,20 @@ class CoverTree:
             members[:] = members[np.argsort(child, kind="stable")]
         return cls(ids[order], points[order], *map(np.array, zip(*spans)), *map(np.array, zip(*nodes)))
 
+    def cover(self, radius: float) -> np.ndarray:
+        """The highest nodes that are single points or no wider than `radius`. They divide the points among them."""
+        nodes, found = np.zeros(1, np.int64), []
+        while len(nodes):
+            is_wide = (self.radius[nodes] > radius) & (self.size[nodes] > 1)
+            found.append(nodes[~is_wide])
+            nodes = ranges(self.first_child[nodes[is_wide]], self.n_children[nodes[is_wide]])
+        return np.concatenate(found)
+
+    def point_radii(self) -> np.ndarray:
+        """The radius of each point."""
+        leaves = np.flatnonzero(self.size == 1)
+        return self.radius[leaves[np.argsort(self.first[leaves])]]
+
     def below(self, node: int, reach: float) -> np.ndarray:
         """Nodes that divide this one: its children, but for a sparse one wider than `reach` the children of that."""
         children = self.first_child[node] + np.arange(self.n_children[node])

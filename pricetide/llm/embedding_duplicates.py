@@ -3,16 +3,15 @@
 1. Equal vectors form a class and take part once.
 2. The classes are put in an order that keeps neighbours together, and cut into shards of equal size. However
    dense a region is, a traversal holds no more than two shards.
-3. Each shard becomes a `CoverTree`. The trees' roots are balls, which form shards and trees in turn, until one
-   tree is left.
-4. The traversal starts with that tree against itself. What survives in one tier names the pairs of trees to
-   traverse in the tier below. Those pairs are spread over the tasks in tiles, and a tree is sent to a tile once,
-   however many of its pairs lie there.
-
-The search is exact, so its cost follows the data. The upper tiers drop pairs of shards only where a shard is a small
-ball: near a surface of few dimensions, or within a cluster larger than a shard. Small clusters that are scattered over
-many dimensions save comparisons inside a pair of trees, but every pair of shards is still visited. The work then grows
-with the square of the table, as that of blocked matrix products does, and is spread evenly over the tasks.
+3. Each shard becomes a `CoverTree`. A few nodes cover each tree: its clusters if the data has them, or else its
+   root. Those nodes are balls, which form shards and trees in turn, until one tree is left.
+4. The traversal starts with that tree against itself. What survives in one tier names the nodes to traverse in the
+   tier below. The pairs of their trees are spread over the tasks in tiles. A tree is sent to a tile once, however
+   many of its pairs lie there, and with only the nodes that are needed there.
+
+The search is exact, so its cost follows the data. Of embeddings that cluster, or lie near a surface of few dimensions,
+most never leave their shard's own tile. Vectors that fill many dimensions evenly defeat every exact index: the work
+then grows with the square of the table, as that of blocked matrix products does, still spread evenly over the tasks.
 """
 
 from __future__ import annotations
@@ -30,12 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.numbers import quotient
-from pricetide.llm.arrays import bounds_of
+from pricetide.llm.arrays import bounds_of, ranges
 from pricetide.llm.corpus import one_per_id
 from pricetide.llm.cover_tree import CoverTree, close_nodes
 from pricetide.llm.groups import smallest_reachable, with_component
 from pricetide.llm.tasks import Chunks, Columns, map_chunks, map_tasks
-from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.checkpoints import pin, pin_with
 from pricetide.scaling.components import lowest_connected
 from pricetide.scaling.joins import lookup
 from pricetide.scaling.numbering import number_rows
@@ -48,8 +47,12 @@ _TREE = (
 )
 _PAIR = "a long, b long, cosine double"
 _TALLY = "class_id long, n_links long, linked_to long"
-# A root counts as a ball, not as a point, also if its tree has a single point.
-_LEAST_ROOT_RADIUS = 1e-9
+_BALL = "id long, copies long, radius double, vector array<double>"
+_NEED = "a long, b long, node long"
+# A node counts as a ball, not as a point, also if it has a single point.
+_LEAST_NODE_RADIUS = 1e-9
+# A cluster is a node up to this wide. Clusters stand for their trees if they average at least this many points.
+_CLUSTER_RADIUS, _LEAST_CLUSTER_POINTS = 0.5, 4
 # Drawing this many landmarks too many keeps even a tiny sample from coming out empty.
 _SPARE_DRAWS = 64
 # A tile has this many times as many shards streaming past as it holds.
@@ -81,6 +84,39 @@ class _Shard:
     tree: CoverTree
     copies: np.ndarray
 
+    @classmethod
+    def build(cls, ids: np.ndarray, points: np.ndarray, radii: np.ndarray, copies: np.ndarray) -> _Shard:
+        order = np.argsort(ids)
+        tree = CoverTree.build(ids[order], points[order], radii[order])
+        return cls(tree, copies[order][np.searchsorted(ids[order], tree.ids)])
+
+    @classmethod
+    def read(cls, row: pa.StructScalar) -> _Shard:
+        ids, points, *nodes, copies = (values.values.to_numpy() for values in row.values())
+        return cls(CoverTree(ids, points.reshape(len(ids), -1), *nodes), copies)
+
+    def as_row(self) -> pa.StructArray:
+        arrays = {field.name: getattr(self.tree, field.name).ravel() for field in fields(self.tree)}
+        return pa.StructArray.from_arrays([[values] for values in (*arrays.values(), self.copies)], [*arrays, "copies"])
+
+    def pruned_to(self, nodes: np.ndarray) -> _Shard:
+        tree = self.tree
+        if len(kept := ranges(tree.first[nodes], tree.size[nodes])) == len(tree.ids):
+            return self
+        return self.build(*(values[kept] for values in (tree.ids, tree.points, tree.point_radii(), self.copies)))
+
+
+@dataclass(frozen=True)
+class _Tier:
+    """Pinned `trees` of up to `shard_size` points. The tier above sees each as its cover at `radius`.
+
+    A node's id there is `shard_size` times its shard, plus its first point.
+    """
+
+    trees: DataFrame
+    shard_size: int
+    radius: float
+
 
 _Visit = Callable[..., Iterator[Columns]]
 
@@ -135,27 +171,32 @@ def _traverse(classes: DataFrame, search: EmbeddingSearch, visit: _Visit, schema
     """Give `visit` every pair of shards that may hold a link."""
     results = [classes.sparkSession.createDataFrame([], schema).limit(0)]
     for length, n_classes in classes.groupBy(F.size("vector")).count().where(F.col("count") > 1).collect():
-        shard_size = max(min(search.shard_values // length, search.shard_vectors), 2)
         balls = _near_ones_together(classes.where(F.size("vector") == length), n_classes, length, search.n_landmarks)
-        tiers = [_trees(balls, shard_size, length)]
-        while shard_size ** len(tiers) < n_classes:
-            tiers.append(_trees(_roots(tiers[-1], length), shard_size, length))
-        pairs = tiers[-1].select(F.col("shard").alias("a"), F.col("shard").alias("b"))
-        while tiers:
-            # A small tier gets small tiles, so that there are enough of them for all tasks.
-            n_bands = math.isqrt(2 * _TILE_LENGTH * task_count(classes.sparkSession))
-            per_band = n_classes // shard_size ** len(tiers) // n_bands + 1
-            n_held = max(min(search.held_values // (shard_size * length), per_band), 1)
-            trees = tiers.pop()
-            if tiers:
-                pairs = pin(_visit_pairs(pairs, trees, n_held, _list_links, search.min_cosine, _PAIR))
-            else:
-                results.append(_visit_pairs(pairs, trees, n_held, visit, search.min_cosine, schema))
+        results.append(_traverse_tier(balls, n_classes, length, search, visit, schema))
     return reduce(DataFrame.union, results)
 
 
+def _traverse_tier(
+    balls: DataFrame, n_balls: int, length: int, search: EmbeddingSearch, visit: _Visit, schema: str
+) -> DataFrame:
+    """Build the trees of some balls, learn from the tiers above which of their nodes meet, and visit those."""
+    spark, shard_size = balls.sparkSession, max(min(search.shard_values // length, search.shard_vectors), 2)
+    (trees, n_clusters), n_shards = _trees(balls, shard_size, length), math.ceil(n_balls / shard_size)
+    is_clustered = n_shards > 1 and n_clusters * _LEAST_CLUSTER_POINTS <= n_balls
+    tier = _Tier(trees, shard_size, _CLUSTER_RADIUS if is_clustered else math.inf)
+    if n_shards == 1:
+        needs = spark.range(1).select("id", "id", "id").toDF("a", "b", "node")
+    else:
+        nodes, n_nodes = _covering_nodes(tier), n_clusters if is_clustered else n_shards
+        needs = pin(_traverse_tier(nodes, n_nodes, length, search, partial(_list_needs, size=shard_size), _NEED))
+    # A small tier gets small tiles, so that there are enough of them for all tasks.
+    per_band = n_balls // shard_size // math.isqrt(2 * _TILE_LENGTH * task_count(spark)) + 1
+    n_held = max(min(search.held_values // (shard_size * length), per_band), 1)
+    return _visit_tiles(_needed_parts(needs, tier, n_held), n_held, visit, search.min_cosine, schema)
+
+
 def _near_ones_together(classes: DataFrame, n_classes: int, length: int, n_landmarks: int) -> DataFrame:
-    """Add each vector's `place` from 0, by its nearest landmark. The landmarks go in the order of their own tree."""
+    """Add each vector's `place` from 0, by its two nearest landmarks. Those go in the order of their own tree."""
     drawn = classes.where(F.xxhash64("id") % max(n_classes // (n_landmarks + _SPARE_DRAWS), 1) == 0)
     sample = drawn.toArrow().sort_by("id")
     points = _unit_vectors(sample["vector"].combine_chunks(), length)
@@ -164,68 +205,95 @@ def _near_ones_together(classes: DataFrame, n_classes: int, length: int, n_landm
 
     def locate(chunk: pa.RecordBatch) -> Columns:
         cosines = _unit_vectors(chunk["vector"], length).astype(np.float32) @ landmarks.value.T
-        return chunk["id"], chunk["copies"], chunk["vector"], cosines.argmax(axis=1)
+        nearest = cosines.argmax(axis=1)
+        cosines[np.arange(len(nearest)), nearest] = -np.inf
+        return chunk["id"], chunk["copies"], np.zeros(len(nearest)), chunk["vector"], nearest, cosines.argmax(axis=1)
 
-    located = pin(map_chunks(classes, locate, "id long, copies long, vector array<double>, landmark long"))
-    return number_rows(located, "place", ["landmark", "id"], after=-1).withColumn("radius", F.lit(0.0))
+    located = pin(map_chunks(classes, locate, f"{_BALL}, nearest long, next long"))
+    return number_rows(located, "place", ["nearest", "next", "id"], after=-1)
 
 
-def _trees(balls: DataFrame, shard_size: int, length: int) -> DataFrame:
-    """One row per `shard` of consecutive places, with its `tree`."""
+def _trees(balls: DataFrame, shard_size: int, length: int) -> tuple[DataFrame, int]:
+    """One pinned row per `shard` of consecutive places, with its `tree`; and the number of clusters in them all."""
 
     def build(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("id")
-        ids, points = rows["id"].to_numpy(), _unit_vectors(rows["vector"].combine_chunks(), length)
-        tree = CoverTree.build(ids, points, rows["radius"].to_numpy())
-        arrays = {field.name: [getattr(tree, field.name).ravel()] for field in fields(tree)}
-        copies = rows["copies"].to_numpy()[np.searchsorted(ids, tree.ids)]
-        return pa.table({"shard": rows["shard"][:1], **arrays, "copies": [copies]})
-
-    shard = F.call_function("div", F.col("place"), F.lit(shard_size)).alias("shard")
+        ids, radii, copies = (rows[name].to_numpy() for name in ("id", "radius", "copies"))
+        built = _Shard.build(ids, _unit_vectors(rows["vector"].combine_chunks(), length), radii, copies)
+        n_clusters = len(built.tree.cover(_CLUSTER_RADIUS))
+        return pa.table({"shard": rows["shard"][:1], "tree": built.as_row(), "n_clusters": [n_clusters]})
+
+    shard = quotient(F.col("place"), F.lit(shard_size)).alias("shard")
     shards = balls.select(shard, "id", "copies", "radius", "vector")
     shards = shards.repartition(task_count(balls.sparkSession), "shard").groupBy("shard")
-    trees = shards.applyInArrow(build, f"shard long, {_TREE}")
-    return pin(trees.select("shard", F.struct(*trees.columns[1:]).alias("tree")))
+    trees = shards.applyInArrow(build, f"shard long, tree struct<{_TREE}>, n_clusters long")
+    return pin_with(trees, F.sum("n_clusters"))
+
+
+def _covering_nodes(tier: _Tier) -> DataFrame:
+    """The balls of the tier above, each with its `place` there."""
+    size, radius = tier.shard_size, tier.radius
+
+    def cover(chunks: Chunks) -> Iterator[Columns]:
+        for number, shard in _with_shards(chunks):
+            nodes = shard.tree.cover(radius)
+            first, radii = shard.tree.first[nodes], shard.tree.radius[nodes] + _LEAST_NODE_RADIUS
+            yield number * size + first, np.ones_like(first), radii, list(shard.tree.points[first])
 
+    return number_rows(pin(map_tasks(tier.trees.select("shard", "tree"), cover, _BALL)), "place", ["id"], after=-1)
 
-def _roots(trees: DataFrame, length: int) -> DataFrame:
-    return trees.select(
-        F.col("shard").alias("id"),
-        F.col("shard").alias("place"),
-        F.lit(1).cast("long").alias("copies"),
-        (F.col("tree.radius")[0] + _LEAST_ROOT_RADIUS).alias("radius"),
-        F.slice("tree.points", 1, length).alias("vector"),
+
+def _needed_parts(needs: DataFrame, tier: _Tier, n_held: int) -> DataFrame:
+    """For each tile and each `shard` in it: the shard's `partners` up to itself, and what it needs of its `tree`."""
+    size, radius = tier.shard_size, tier.radius
+
+    def prune(chunks: Chunks) -> Iterator[Columns]:
+        for *address, firsts, shard in _with_shards(chunks):
+            if shard:
+                whole, cover = shard, shard.tree.cover(radius)
+            else:
+                part = whole.pruned_to(cover[np.isin(whole.tree.first[cover], firsts)])
+                yield *([value] for value in address), part.as_row()
+
+    band, stretch = (quotient(F.col(end), F.lit(n)) for end, n in (("a", n_held), ("b", n_held * _TILE_LENGTH)))
+    shard = quotient(F.col("node"), F.lit(size))
+    orders = needs.groupBy(band.alias("band"), stretch.alias("stretch"), shard.alias("shard")).agg(
+        F.sort_array(F.collect_set(F.when(shard == F.col("b"), F.col("a")))).alias("partners"),
+        F.collect_set(F.col("node") % size).alias("firsts"),
     )
+    # A tree has no band, and so comes before the orders for it.
+    rows = orders.unionByName(tier.trees.select("shard", "tree"), allowMissingColumns=True)
+    rows = rows.repartition(task_count(needs.sparkSession), "shard").sortWithinPartitions("shard", "band")
+    return map_tasks(rows, prune, f"band long, stretch long, shard long, partners array<long>, tree struct<{_TREE}>")
 
 
-def _visit_pairs(
-    pairs: DataFrame, trees: DataFrame, n_held: int, visit: _Visit, min_cosine: float, schema: str
-) -> DataFrame:
-    """Visit the pairs of shards `a` <= `b`. A tile's shards arrive in order, so each `a` is there before its `b`."""
+def _visit_tiles(parts: DataFrame, n_held: int, visit: _Visit, min_cosine: float, schema: str) -> DataFrame:
+    """Visit the pairs of the `_needed_parts`. A tile's shards arrive in order, so each comes after its partners."""
 
     def run(chunks: Chunks) -> Iterator[Columns]:
-        rows = (row for chunk in chunks for row in zip(*chunk.drop_columns("tree").to_pydict().values(), chunk["tree"]))
-        for (band, _), arrivals in groupby(rows, itemgetter(0, 1)):
+        for (band, _), arrivals in groupby(_with_shards(chunks), itemgetter(0, 1)):
             held = {}
-            for *_, number, partners, tree in arrivals:
-                own = _shard(tree)
+            for *_, number, partners, own in arrivals:
                 if number // n_held == band:
                     held[number] = own
                 for partner in partners:
                     yield from visit(held[partner], own, min_cosine)
 
-    band, stretch = (quotient(F.col(end), F.lit(n)) for end, n in (("a", n_held), ("b", n_held * _TILE_LENGTH)))
-    ends = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("shard"))
-    partners = F.sort_array(F.collect_list(F.when(F.col("shard") == F.col("b"), F.col("a")))).alias("partners")
-    needed = ends.groupBy(band.alias("band"), stretch.alias("stretch"), "shard").agg(partners)
-    sent = needed.join(trees.hint("merge"), "shard").select(*needed.columns, "tree")
-    tiles = sent.repartition(task_count(pairs.sparkSession), "band", "stretch")
+    tiles = parts.repartition(task_count(parts.sparkSession), "band", "stretch")
     return map_tasks(tiles.sortWithinPartitions("band", "stretch", "shard"), run, schema)
 
 
-def _shard(row: pa.StructScalar) -> _Shard:
-    ids, points, *nodes, copies = (values.values.to_numpy() for values in row.values())
-    return _Shard(CoverTree(ids, points.reshape(len(ids), -1), *nodes), copies)
+def _with_shards(chunks: Chunks) -> Iterator[tuple]:
+    """Each row's other values, followed by its tree, if it has one."""
+    for chunk in chunks:
+        shards = (_Shard.read(tree) if tree.is_valid else None for tree in chunk["tree"])
+        yield from zip(*chunk.drop_columns("tree").to_pydict().values(), shards)
+
+
+def _list_needs(left: _Shard, right: _Shard, min_cosine: float, size: int) -> Iterator[Columns]:
+    """The shards `a` <= `b` of the tier below whose nodes may hold a link, once with each `node` concerned."""
+    for low, high, _ in _list_links(left, right, min_cosine):
+        needs = [np.tile(low // size, 2), np.tile(high // size, 2), np.concatenate([low, high])]
+        yield tuple(np.unique(needs, axis=1))
 
 
 def _list_links(left: _Shard, right: _Shard, min_cosine: float) -> Iterator[Columns]:

@@ -99,17 +99,35 @@ def test_counts_and_groups_equal_brute_force(spark, n_dimensions, shard_vectors)
     assert rows_of(near_duplicate_vectors(embeddings(spark, enumerate(points.tolist())), search)) == sorted(expected)
 
 
-def test_trees_are_sent_far_less_often_than_they_are_paired(spark, monkeypatch):
-    n_sent, map_tasks = [], embedding_duplicates.map_tasks
+@pytest.fixture
+def sent(monkeypatch) -> list[tuple[int, int]]:
+    """For each tier, from the top: how many trees were sent to its tiles, and how many points they held."""
+    figures, visit_tiles = [], embedding_duplicates._visit_tiles
 
-    def counted(trees, *arguments):
-        n_sent.append(trees.count())
-        return map_tasks(trees, *arguments)
+    def counted(parts, *arguments):
+        figures.append(tuple(parts.selectExpr("count(*)", "sum(size(tree.ids))").first()))
+        return visit_tiles(parts, *arguments)
 
-    monkeypatch.setattr(embedding_duplicates, "map_tasks", counted)
+    monkeypatch.setattr(embedding_duplicates, "_visit_tiles", counted)
+    return figures
+
+
+def test_trees_are_sent_far_less_often_than_they_are_paired(spark, sent):
     points = np.random.default_rng(0).normal(size=(40 * 40, 32))
     similar_vectors(embeddings(spark, enumerate(points.tolist())), EmbeddingSearch(shard_vectors=40, n_landmarks=30))
-    assert sum(n_sent) < 40 * 41 / 2 / 3
+    assert sum(n_trees for n_trees, _ in sent) < 40 * 41 / 2 / 3
+
+
+@pytest.mark.parametrize("n_vectors", [2000, 8000])
+def test_small_clusters_in_many_dimensions_are_sent_in_proportion_to_their_number(spark, sent, n_vectors):
+    draw = np.random.default_rng(1)
+    centres = unit(draw.normal(size=(n_vectors // 20, 64)))
+    points = centres[draw.integers(len(centres), size=n_vectors)] + draw.normal(scale=0.025, size=(n_vectors, 64))
+    # A task holds a single shard here, so tiles hide nothing.
+    search = EmbeddingSearch(shard_vectors=200, held_values=1)
+    pairs, _ = similar_vectors(embeddings(spark, enumerate(points.tolist())), search)
+    assert rows_of(pairs, "a", "b") == linked_pairs(points)
+    assert sum(n_points for _, n_points in sent) < 1.5 * n_vectors
 
 
 def test_pairs_are_listed_between_classes(spark):
