@@ -19,6 +19,7 @@ from pricetide.operators.responses import OK_STATUS, is_item, response_items
 from pricetide.plans import layouts
 from pricetide.plans.ingest import BY_MINUTE, ingest
 from pricetide.plans.reports import run_label
+from pricetide.plans.warehouse import highest_loaded_run
 from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.joins import lookup, tiled_join
 from pricetide.scaling.numbering import number_rows
@@ -52,10 +53,11 @@ def poll(
     max_tries: int = MAX_TRIES,
     retry_pause: float = RETRY_PAUSE,
 ) -> DataFrame:
-    """Start one run per list of the catalog, numbered after the landed runs, and search for its keywords."""
+    """Start one run per list of the catalog, numbered after all landed and loaded runs, and search for its keywords."""
     run_ids = HighWaterMark(store.ensure_table(layouts.LANDING), "run_id")
-    if last_run := run_ids.value() or 0:
-        run_ids.record(last_run)
+    if last_landed := run_ids.value() or 0:
+        run_ids.record(last_landed)
+    last_run = max(last_landed, highest_loaded_run(store) or 0)
     runs = number_rows(catalog.select("list_id").distinct(), "run_id", ["list_id"], after=last_run)
     keywords = catalog.groupBy("list_id", "keyword").agg(F.min("keyword_pos").alias("keyword_pos"))
     requests = keywords.join(lookup(runs), "list_id").withColumn("run_at", time_literal(run_at))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.operators.mart import price_mart
-from pricetide.plans import layouts, retention, upkeep, warehouse
+from pricetide.plans import layouts, polling, retention, upkeep, warehouse
 from pricetide.plans.mart import update_mart
 from pricetide.queries import storage
+from pricetide.sources.search import LiveService
 from pricetide.sources.serials import HighWaterMark
 from pricetide.sources.tables import Store, Table
-from tests.support import START, at, clear_obsolete, frame, item, offers, response, rows_of, with_stops
+from tests.support import START, at, clear_obsolete, frame, item, offers, response, rows_of, tuples, with_stops
 
 
 def landed(spark, *hours: int):
@@ -87,6 +88,12 @@ def test_a_stop_at_any_write_loses_and_doubles_nothing(seeded, monkeypatch):
     assert seeded.ensure_table(layouts.QUARANTINE).count() == 4
 
 
+def test_a_poll_after_a_backfill_takes_no_run_id_that_would_be_skipped(spark, store):
+    load(store, 7)
+    catalog = tuples(spark, "list_id long, keyword_pos int, keyword string", [(1, 1, "fan")])
+    assert rows_of(polling.poll(store, catalog, LiveService(lambda _: (200, "{}"), 1), START), "run_id") == [(8,)]
+
+
 def test_a_cut_off_within_a_day_leaves_its_later_rows(spark, store):
     store.ensure_table(layouts.WAREHOUSE).append(frame(spark, schemas.WAREHOUSE_OFFER, offers("a", range(30))))
     assert retention.archive_before(store, at(26)) == (26, 4)
