@@ -53,6 +53,8 @@ LOADED_RUNS = Layout(
 )
 COMPACTED_WAREHOUSE = Layout("compacted_warehouse", columns(schemas.WAREHOUSE_OFFER, n_copies=LONG), dated_by="dt")
 ARCHIVE = Layout("archive", schemas.WAREHOUSE_OFFER, dated_by="dt", sorted_by=("productid", "dt", "id"))
+# Only retention writes the archive, whose rows exist nowhere else. Copies of live days have their own table.
+DATED_HISTORY = replace(ARCHIVE, name="dated_history")
 CHANGED_HISTORY = Layout("changed_history", schemas.WAREHOUSE_OFFER)
 MART = Layout("mart", schemas.MART, ("productid",), patched=True)
 LIFETIMES = Layout("lifetimes", schemas.LIFETIME, ("productid",), patched=True)
@@ -138,6 +140,7 @@ DAILY_TYPE_SUMMARY = Layout(
 _MESSAGE_KEY = columns(run_at=TIME, rule=TEXT, alert_key=TEXT)
 OUTBOX = _by_day("outbox", columns(_MESSAGE_KEY, rank=LONG, payload=TEXT), tuple(_MESSAGE_KEY.names), "run_at")
 DELIVERIES = Layout("deliveries", columns(_MESSAGE_KEY, rank=LONG, error=TEXT, receipt=TEXT), dated_by="run_at")
+OPEN_RUNS = Layout("open_runs", columns(run_at=TIME), dated_by="run_at")
 
 # Upkeep.
 OBSOLETE_FILES = Layout("obsolete_files", columns(table_name=TEXT, path=TEXT, n_bytes=LONG))

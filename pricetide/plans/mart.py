@@ -18,6 +18,7 @@ from pricetide.operators.mart import (
     price_mart,
 )
 from pricetide.plans import layouts
+from pricetide.plans.retention import live_and_summary
 from pricetide.scaling.checkpoints import pin
 from pricetide.scaling.picks import last_per_key
 from pricetide.sources.tables import Store
@@ -52,8 +53,9 @@ def update_mart(store: Store) -> None:
         mart.append(mart_rows(lifetimes), version)
         state.append(lifetimes, version)
     else:
-        archived = having(store.ensure_table(layouts.ARCHIVED_LIFETIMES).read(), "productid", "first")
-        lifetimes = pin(merge_lifetimes(lifetime_prices(warehouse.read()), archived.drop("n_archived")))
+        live, summary = live_and_summary(store)
+        archived = having(summary, "productid", "first").drop("n_archived")
+        lifetimes = pin(merge_lifetimes(lifetime_prices(live), archived))
         renewed = mart_rows(lifetimes)
         mart.replace(renewed.unionByName(mart.read().join(renewed, "productid", "left_anti")), version)
         state.replace(lifetimes, version)

@@ -1,4 +1,8 @@
-"""Moving old days of the warehouse to the archive, without losing any product's lifetime prices."""
+"""Moving old days of the warehouse to the archive, without losing any product's lifetime prices.
+
+A move takes three writes: the copy, the archive's summary and the removal. The last two bear the archive's version as
+their load id, so any job can tell how far a move has got, and count once the rows that it has left in both tables.
+"""
 
 from __future__ import annotations
 
@@ -42,33 +46,45 @@ def archive_before(store: Store, cut_off: datetime) -> Retained:
     """Move the warehouse's rows with an earlier `dt` to the archive, even if that leaves none.
 
     The rows are copied and checked, then added to the archive's summary, and only then removed. By then their ids
-    and runs are on record, so later loads use no id again and load no run again. Each step takes up what the last
-    run left undone, so a stop neither loses nor doubles a row. Whole days leave without a live row being rewritten.
+    and runs are on record, so later loads use no id again and load no run again. A move that was stopped is finished
+    first, whatever its cut-off was. Whole days leave without a live row being rewritten.
     """
     warehouse, archive = map(store.ensure_table, (layouts.WAREHOUSE, layouts.ARCHIVE))
+    n_resumed = _finish_move(store) if _is_moving(warehouse, archive) else 0
     is_old = F.col("dt") < time_literal(cut_off)
     leaving = dict(warehouse.read().where(is_old).groupBy(warehouse.day).count().collect())
     if days := set(leaving):
         with alongside(store.spark, lambda: record_loads(store)):
             _copy_missing(warehouse.read(days).where(is_old), archive, days)
             _update_summary(store.ensure_table(layouts.ARCHIVED_LIFETIMES), archive)
-        warehouse.replace(warehouse.read(days & {cut_off.date()}).where(~is_old), days=days)
-    retained = Retained(sum(leaving.values()), warehouse.count())
+        warehouse.replace(warehouse.read(days & {cut_off.date()}).where(~is_old), archive.version, days)
+    retained = Retained(n_resumed + sum(leaving.values()), warehouse.count())
     log.info("warehouse: moved %d rows to the archive and kept %d", *retained)
     return retained
 
 
 def live_and_archived(store: Store) -> DataFrame:
-    """Every row that the warehouse has ever been given, with its `place`: 'live' or 'archive'."""
-    live, archived = (store.ensure_table(layout).read() for layout in (layouts.WAREHOUSE, layouts.ARCHIVE))
-    live = live.select(*archived.columns, F.lit("live").alias("place"))
+    """Every row that the warehouse has ever been given, once, with its `place`: 'live' or 'archive'."""
+    warehouse, archive = map(store.ensure_table, (layouts.WAREHOUSE, layouts.ARCHIVE))
+    archived = archive.read()
+    live = _only_live(warehouse, archive).select(*archived.columns, F.lit("live").alias("place"))
     return live.union(archived.withColumn("place", F.lit("archive")))
 
 
+def live_and_summary(store: Store) -> tuple[DataFrame, DataFrame]:
+    """Warehouse rows and the archive's summary, which together count every row once.
+
+    The archive itself is read only while a move lacks its last step, and then only on the days that are live.
+    """
+    warehouse, archive = map(store.ensure_table, (layouts.WAREHOUSE, layouts.ARCHIVE))
+    summary = store.ensure_table(layouts.ARCHIVED_LIFETIMES)
+    return _only_live(warehouse, archive) if summary.holds(archive.version) else warehouse.read(), summary.read()
+
+
 def lifetime_report(store: Store) -> DataFrame:
-    """Per product id, null included: its live and archived rows, and its prices over both. The archive is not read."""
-    live = store.ensure_table(layouts.WAREHOUSE).read()
-    merged = merge_lifetimes(store.ensure_table(layouts.ARCHIVED_LIFETIMES).read(), *_summaries(live, "n_live"))
+    """Per product id, null included: its live and archived rows, and its prices over the `live_and_summary`."""
+    live, summary = live_and_summary(store)
+    merged = merge_lifetimes(summary, *_summaries(live, "n_live"))
     prices = {"first": "first_price", "last": "last_price", "lowest": "min_price", "highest": "max_price"}
     return merged.select(
         "productid",
@@ -82,11 +98,37 @@ def lifetime_report(store: Store) -> DataFrame:
     )
 
 
-def _copy_missing(rows: DataFrame, archive: Table, days: set[date]) -> None:
-    """A row counts as copied only if the archive has its id with all its values."""
+def _is_moving(warehouse: Table, archive: Table) -> bool:
+    return not (archive.is_new or warehouse.holds(archive.version))
+
+
+def _finish_move(store: Store) -> int:
+    """Remove the live rows that the archive has, and return their number. Rows loaded since the stop stay."""
+    warehouse, archive = map(store.ensure_table, (layouts.WAREHOUSE, layouts.ARCHIVE))
+    live = warehouse.read()
+    copied = _against(live, archive, warehouse.days_of(live), "left_semi")
+    leaving = dict(copied.groupBy(warehouse.day).count().collect())
+    days = set(leaving)
+    with alongside(store.spark, lambda: record_loads(store)):
+        _update_summary(store.ensure_table(layouts.ARCHIVED_LIFETIMES), archive)
+    warehouse.replace(_against(warehouse.read(days), archive, days, "left_anti"), archive.version, days)
+    return sum(leaving.values())
+
+
+def _only_live(warehouse: Table, archive: Table) -> DataFrame:
+    live = warehouse.read()
+    return _against(live, archive, warehouse.days_of(live), "left_anti") if _is_moving(warehouse, archive) else live
+
+
+def _against(rows: DataFrame, archive: Table, days: set[date], how: str) -> DataFrame:
+    """A semi or anti join with the archive. A row counts as copied only if that has its id with all its values."""
     held = archive.read(days)
     checksum = row_hash(held).alias("checksum")
-    missing = rows.select("*", checksum).join(held.select("id", checksum), ["id", "checksum"], "left_anti")
+    return rows.select("*", checksum).join(held.select("id", checksum), ["id", "checksum"], how).select(*rows.columns)
+
+
+def _copy_missing(rows: DataFrame, archive: Table, days: set[date]) -> None:
+    missing = _against(rows, archive, days, "left_anti")
     archive.append(missing, check=same_rows_as(missing, archive))
 
 

@@ -78,7 +78,7 @@ def warehouse_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_to_dated_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the figures read back from the warehouse once it is stored as sorted daily folders."""
-    return warehouse.archive_by_day(new_store(spark), read_input(spark, folder, "offer_history"))
+    return warehouse.copy_by_day(new_store(spark), read_input(spark, folder, "offer_history"))
 
 
 def history_retention(spark: SparkSession, folder: str, keep_days: int = retention.KEEP_DAYS) -> DataFrame:

@@ -66,12 +66,12 @@ def test_only_a_retry_of_a_warehouse_load_adds_nothing(spark, store):
     assert [warehouse.load_warehouse(store, staged, at(hour)).total_rows for hour in (0, 0, 1)] == [2, 2, 4]
 
 
-def test_archiving_a_day_again_leaves_the_others(spark, store):
+def test_copying_a_day_again_leaves_the_others(spark, store):
     history = frame(spark, schemas.WAREHOUSE_OFFER, offers("a", range(30)))
-    warehouse.archive_by_day(store, history)
-    figures = warehouse.archive_by_day(store, history.where("id > 24"))
+    warehouse.copy_by_day(store, history)
+    figures = warehouse.copy_by_day(store, history.where("id > 24"))
     assert rows_of(figures, "day", "n_rows") == [(date(2025, 6, 10), 6)]
-    assert rows_of(store.ensure_table(layouts.ARCHIVE).read()) == rows_of(history)
+    assert rows_of(store.ensure_table(layouts.DATED_HISTORY).read()) == rows_of(history)
 
 
 def test_batches_may_come_late_and_twice(spark, store, rough_folder):

@@ -13,9 +13,10 @@ from pricetide.operators.mart import price_mart
 from pricetide.plans import layouts, polling, retention, upkeep, warehouse
 from pricetide.plans.mart import update_mart
 from pricetide.queries import storage
+from pricetide.sources.database import Database
 from pricetide.sources.search import LiveService
 from pricetide.sources.serials import HighWaterMark
-from pricetide.sources.tables import Store, Table
+from pricetide.sources.tables import Layout, Store, Table
 from tests.support import START, at, clear_obsolete, frame, item, offers, response, rows_of, tuples, with_stops
 
 
@@ -131,3 +132,50 @@ def test_the_result_is_the_same_without_retiring(spark, rough_folder, monkeypatc
     monkeypatch.setattr(retention, "archive_before", lambda store, _: store.ensure_table(layouts.WAREHOUSE))
     kept = storage.warehouse_lifecycle(spark, rough_folder, cut_off)
     assert rows_of(retired.drop("place")) == rows_of(kept.drop("place")) and rows_of(retired) != rows_of(kept)
+
+
+def stop_retention_at(store: Store, monkeypatch, layout: Layout) -> None:
+    """Archive what precedes `START`, but stop when this table is about to be written."""
+    write = Table._write
+
+    def stopping(table, *arguments, **options):
+        if table.layout == layout:
+            raise InterruptedError("power cut")
+        return write(table, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_write", stopping)
+        retention.archive_before(store, START)
+
+
+@pytest.mark.parametrize(("unwritten", "counts"), [(layouts.ARCHIVED_LIFETIMES, (5, 0)), (layouts.WAREHOUSE, (3, 2))])
+def test_other_jobs_see_each_row_once_after_a_stopped_retention(seeded, monkeypatch, unwritten, counts):
+    stop_retention_at(seeded, monkeypatch, unwritten)
+    load(seeded, -28)
+    upkeep.tend_store(seeded)
+    clear_obsolete(seeded)
+    update_mart(seeded)
+    assert all_ids(seeded) == [*range(5, 10)]
+    assert rows_of(retention.lifetime_report(seeded), "n_live", "n_archived", "avg_price") == [(*counts, 1085)]
+    assert rows_of(seeded.ensure_table(layouts.MART).read(), "avg_price") == [(1085,)]
+
+    # The next retention finishes the move even if its own cut-off would keep those rows, and leaves the late ones.
+    assert retention.archive_before(seeded, at(-100)) == (2, 3)
+    assert rows_of(seeded.ensure_table(layouts.WAREHOUSE).read(), "id") == [(5,), (8,), (9,)]
+    assert rows_of(retention.lifetime_report(seeded), "n_live", "n_archived", "avg_price") == [(3, 2, 1085)]
+    assert retention.archive_before(seeded, at(-100)) == (0, 3)
+
+
+def test_a_dated_copy_of_the_live_rows_leaves_the_archive_alone(seeded):
+    retention.archive_before(seeded, START)
+    load(seeded, -28)
+    warehouse.copy_by_day(seeded, seeded.ensure_table(layouts.WAREHOUSE).read())
+    assert all_ids(seeded) == [*range(5, 10)]
+    retention.archive_before(seeded, START)
+    assert rows_of(retention.lifetime_report(seeded), "n_live", "n_archived") == [(1, 4)]
+
+
+def test_an_import_cannot_bring_archived_rows_back(spark, store):
+    store.ensure_table(layouts.ARCHIVE).append(frame(spark, schemas.WAREHOUSE_OFFER, offers("a", [1])))
+    with pytest.raises(ValueError, match="new store"):
+        warehouse.import_database(store, Database("jdbc:never-opened"), "offers", "observations")
