@@ -23,7 +23,7 @@ from pricetide.scaling.checkpoints import pin_with
 from pricetide.sources.chat import ChatTransport, Pacing, alert_sink
 from pricetide.sources.files import FileSystem, scan_table
 from pricetide.sources.journal import Journal
-from pricetide.sources.tables import Days, Layout, Store, Table
+from pricetide.sources.tables import Days, Layout, Store, Table, day_of
 
 log = logging.getLogger(__name__)
 
@@ -81,18 +81,26 @@ def deliver(
 
     A run's discounts arrive by rank, and so do its digests: a message that is still refused after its retries
     stays queued and holds back the later ones of its own run and rule. The next call resumes there. Each connection
-    records its tries as it goes, so a lost executor or a stop repeats at most `record_every` messages of each. With
-    `days`, only the runs of those days are looked at, which keeps the work from growing with the age of the outbox.
+    records its tries as it goes, so a lost executor or a stop repeats at most `record_every` messages of each.
+
+    Runs with messages left over are noted in the table `open_runs`. The next call opens only their days and those
+    queued to since, so the work does not grow with the age of the outbox. With `days`, it opens those days instead.
     """
-    deliveries = store.ensure_table(layouts.DELIVERIES)
+    outbox, deliveries, open_runs = map(store.ensure_table, (layouts.OUTBOX, layouts.DELIVERIES, layouts.OPEN_RUNS))
     if (interrupted := _interrupted_tries(deliveries)) is not None:
         log.info("recovered %d tries of a delivery that was stopped", deliveries.append(interrupted).n_rows)
-    queued = store.ensure_table(layouts.OUTBOX).read(days)
-    pending, n_pending = pin_with(queued.join(_delivered(deliveries.read(days)), _MESSAGE_KEY, "anti"), F.count("*"))
-    n_delivered = 0
+    version, opened = outbox.version, _days_to_open(outbox, open_runs) if days is None else days
+    unsent = outbox.read(opened).join(_delivered(deliveries.read(opened)), _MESSAGE_KEY, "anti")
+    pending, n_pending = pin_with(unsent, F.count("*"))
+    n_delivered, left_over = 0, pending.limit(0)
     if n_pending:
         tries = alert_sink(pending, transport, _journal(deliveries, every=record_every), connections, pacing)
-        n_delivered = _delivered(deliveries.append(tries).rows).count()
+        delivered = _delivered(deliveries.append(tries).rows)
+        if (n_delivered := delivered.count()) < n_pending:
+            left_over = pending.join(delivered, _MESSAGE_KEY, "anti").select("run_at").distinct()
+    if days is None:
+        # One note is made per version of the outbox. A run that ends later is looked at once more, which is harmless.
+        open_runs.replace(left_over, version, opened)
     log.info("delivered %d of %d messages", n_delivered, n_pending)
     if n_delivered < n_pending:
         log.warning("%d messages remain queued; the errors are in %s", n_pending - n_delivered, deliveries.path)
@@ -114,6 +122,12 @@ def spent_journal_files(deliveries: Table) -> list[str]:
     return sorted({*files.matches(_journal(deliveries, "*").pattern)} - {*files.matches(_journal(deliveries).pattern)})
 
 
+def _days_to_open(outbox: Table, open_runs: Table) -> Days:
+    if (queued := outbox.days_changed_for(open_runs)) is None:
+        return None
+    return {*queued, *map(day_of, open_runs.files())}
+
+
 def _journal(deliveries: Table, version: str | None = None, every: int = Journal.every) -> Journal:
     """A journal is named after the table's version, so the write that takes in its tries also closes it."""
     folder = FileSystem(deliveries.spark, deliveries.path).absolute(f"{deliveries.path}/_journals")

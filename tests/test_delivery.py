@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide.functions.times import HOUR, time_literal
+from pricetide.functions.times import DAY, HOUR, time_literal
 from pricetide.plans import alerts, layouts, upkeep
 from pricetide.sources.chat import Pacing, alert_sink, dry_run
 from pricetide.sources.journal import Journal
-from pricetide.sources.tables import Store
+from pricetide.sources.tables import Store, Table
 from tests.support import START, clear_obsolete, count_jobs, rows_of
 
 HASTY = Pacing(retries=0)
@@ -70,6 +70,33 @@ def test_a_stop_repeats_only_what_was_sent_since_the_last_record(spark, tmp_path
     assert not list(Path(store.root).glob("deliveries/_journals/**/*.parquet"))
 
 
+def test_a_delivery_opens_only_the_days_with_new_or_waiting_messages(spark, store, tmp_path, monkeypatch):
+    outbox, log, read, opened = store.ensure_table(layouts.OUTBOX), tmp_path / "chat", Table.read, []
+
+    def noting(table, days=None, *more, **options):
+        opened.append(None if days is None else sorted((day - START.date()).days for day in days))
+        return read(table, days, *more, **options)
+
+    def deliver(new_day: int | None = None, refuses: tuple[int, int] | None = None, **options):
+        """Each day's run is at the hour of its number. Returns the messages left and the days opened."""
+        if new_day is not None:
+            outbox.append(messages(spark, 1, 2).withColumn("run_at", time_literal(START + new_day * (DAY + HOUR))))
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "read", noting)
+            n_left = alerts.deliver(store, chat(log, refuses=refuses), 1, pacing=HASTY, **options)
+        assert opened[-2] == opened[-1]
+        return n_left, opened[-1]
+
+    assert deliver(1) == (0, None)
+    assert deliver(2, refuses=(2, 2)) == (1, [2])
+    upkeep.tend_store(store)
+    clear_obsolete(store)
+    assert deliver(0, days=[]) == (0, [])
+    assert deliver(3) == (0, [0, 2, 3])
+    assert deliver() == (0, [])
+    assert received(log) == [(1, 1), (1, 2), (2, 1), (0, 1), (0, 2), (2, 2), (3, 1), (3, 2)]
+
+
 def test_a_task_that_is_run_again_goes_on_after_its_records_and_keeps_a_lane_blocked(spark, tmp_path):
     journal, log, queued = Journal(f"file:{tmp_path}/journal", every=3), tmp_path / "chat", messages(spark, 2, 9)
     with pytest.raises(Exception, match="crashed"):
