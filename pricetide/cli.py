@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from pricetide import queries, schemas
 from pricetide.operators.catalog import CATALOG_READERS
-from pricetide.plans import alerts, end_to_end, polling, stages, upkeep
+from pricetide.plans import alerts, audit, end_to_end, polling, stages, upkeep
 from pricetide.session import build_session
 from pricetide.sources.chat import Pacing, Webhook
 from pricetide.sources.files import scan_table
@@ -75,7 +75,7 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
     store = Store(spark, options.store, **{source.name: options.history})
     try:
         stages.run_stage(store, stage, source, options.run_at)
-    except (stages.MissingInput, KeyViolation) as failure:
+    except (stages.MissingInput, audit.FailedAudit, KeyViolation) as failure:
         logging.getLogger(__name__).error("stage %s failed: %s", options.name, failure)
         return 1
     return 0

@@ -143,4 +143,5 @@ DELIVERIES = Layout("deliveries", columns(_MESSAGE_KEY, rank=LONG, error=TEXT, r
 OPEN_RUNS = Layout("open_runs", columns(run_at=TIME), dated_by="run_at")
 
 # Upkeep.
+AUDIT_FINDINGS = Layout("audit_findings", columns(rule=TEXT, subject=TEXT))
 OBSOLETE_FILES = Layout("obsolete_files", columns(table_name=TEXT, path=TEXT, n_bytes=LONG))

@@ -98,6 +98,11 @@ def lifetime_report(store: Store) -> DataFrame:
     )
 
 
+def summary_of(archived: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """The archive's summary of these rows, merged with any `earlier` summaries."""
+    return merge_lifetimes(*earlier, *_summaries(archived, "n_archived"))
+
+
 def _is_moving(warehouse: Table, archive: Table) -> bool:
     return not (archive.is_new or warehouse.holds(archive.version))
 
@@ -135,10 +140,9 @@ def _copy_missing(rows: DataFrame, archive: Table, days: set[date]) -> None:
 def _update_summary(summary: Table, archive: Table) -> None:
     changes = archive.changes_for(summary)
     if changes and changes.removed is None:
-        parts = summary.read(), *_summaries(changes.added, "n_archived")
+        summary.replace(summary_of(changes.added, summary.read()), archive.version)
     else:
-        parts = _summaries(archive.read(), "n_archived")
-    summary.replace(merge_lifetimes(*parts), archive.version)
+        summary.replace(summary_of(archive.read()), archive.version)
 
 
 def _summaries(offers: DataFrame, count: str) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricetide.operators.normalize import union_batches
 from pricetide.plans import layouts
 from pricetide.plans.alerts import DISCOUNTS, PRICE_DROPS, AlertKind, queue_all
+from pricetide.plans.audit import require_sound_warehouse
 from pricetide.plans.mart import update_mart
 from pricetide.plans.models import KeywordModels
 from pricetide.plans.repairs import repair_missed_hours
@@ -57,12 +58,18 @@ def _retention(store: Store, source: Table, run_at: datetime) -> None:
     archive_old_days(store)
 
 
+def _audit(store: Store, source: Table, run_at: datetime) -> None:
+    """Check the ids, the recorded loads and the archive's summary against all live and archived rows."""
+    require_sound_warehouse(store)
+
+
 STAGES = {
     "mart": Stage(layouts.WAREHOUSE, _mart),
     "keyword-models": Stage(layouts.OBSERVATIONS, _keyword_models),
     "discounts": Stage(layouts.SIGNALS, _discounts),
     "repair": Stage(layouts.WAREHOUSE, _repair),
     "retention": Stage(layouts.WAREHOUSE, _retention),
+    "audit": Stage(layouts.WAREHOUSE, _audit),
 }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricetide import cli, schemas
 from pricetide.functions.times import DAY, HOUR, MINUTE, snapshot_time, time_literal
 from pricetide.operators import batches, normalize
-from pricetide.plans import layouts, merges, repairs, retention, upkeep, warehouse
+from pricetide.plans import audit, layouts, merges, repairs, retention, upkeep, warehouse
 from pricetide.plans.reports import run_label
 from pricetide.queries import DEFAULT_RUN_AT, new_store
 from pricetide.scaling.background import alongside
@@ -112,6 +112,15 @@ def loaded_runs(spark: SparkSession, folder: str, loaded_at: datetime = DEFAULT_
     return store.ensure_table(layouts.LOADED_RUNS).read()
 
 
+def warehouse_audit(spark: SparkSession, folder: str, cut_off: datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Per rule of the warehouse, the ids, loads or products checked and failed after a load and a retention."""
+    store = new_store(spark, warehouse=input_path(folder, "offer_history"))
+    responses, watch_lists = read_input(spark, folder, "search_responses"), read_input(spark, folder, "watch_lists")
+    warehouse.load_runs(store, responses, watch_lists, DEFAULT_LOADED_AT)
+    retention.archive_before(store, cut_off)
+    return audit.audit_warehouse(store)
+
+
 def store_upkeep(spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Per history and day, its figures and its files before and after the upkeep of a store with many small loads."""
     store = new_store(spark)

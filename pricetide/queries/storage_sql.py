@@ -109,6 +109,17 @@ FROM (
 GROUP BY run_id
 """
 
+WAREHOUSE_AUDIT = f"""
+WITH history AS MATERIALIZED ({WAREHOUSE_LIFECYCLE}), checked AS (
+    SELECT 'id_used_once' AS rule, count(*) AS n_checked FROM history
+    UNION ALL
+    SELECT 'load_complete', least(count(*) - (SELECT count(*) FROM offer_history), 1) FROM history
+    UNION ALL
+    SELECT 'summary_true', count(*) FROM (SELECT DISTINCT productid FROM history WHERE place = 'archive')
+)
+SELECT *, CAST(0 AS BIGINT) AS n_failed FROM checked WHERE n_checked > 0
+"""
+
 # The columns of `store_upkeep` that do not count files.
 DAILY_CONTROL_FIGURES = f"""
 SELECT table_name, CAST(dt AS DATE) AS day, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
