@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -45,7 +45,8 @@ _DAY_FOLDER = "date"
 _SEED_FILE, _STRAYS_FILE = "_SEED", "_STRAYS"
 _CONTENTS_FILE, _TOTAL_FILE, _DONE_FILE = "_CONTENTS", "_TOTAL", "_SUCCESS"
 _LOAD_ID = re.compile(r"[A-Za-z0-9_-]+")
-_WITHIN_TABLE = re.compile(rf"(since/\d+/)?\d+(\.[\w-]*){{3}}(/{_DAY_FOLDER}=(?P<day>[\d-]+)\w*)?(/[^/]+\.parquet)?$")
+_ERA = r"since/(\d+x+/)*\d+/"
+_WITHIN_TABLE = re.compile(rf"({_ERA})?\d+(\.[\w-]*){{3}}(/{_DAY_FOLDER}=(?P<day>[\d-]+)\w*)?(/[^/]+\.parquet)?$")
 _HOURS_A_DAY = DAY // HOUR
 
 
@@ -304,7 +305,7 @@ class Table:
         number = _last_number(writes) + 1
         era = _folder_of(writes[0].folder) if writes else self._root
         if writes and kind in (_REPLACE, _COMPACT):
-            era = f"{self._root}/since/{number:08d}"
+            era = f"{self._root}/{_era_folder(number)}"
         folder = f"{era}/{number:08d}.{kind}.{load_id or ''}.{uuid4().hex[:8]}"
         if load_id:
             name = folder.removeprefix(self._root).replace("/", "~")
@@ -356,12 +357,18 @@ class Table:
             return rows.repartitionByRange(*day, *layout.sorted_by).sortWithinPartitions(*day, *layout.sorted_by)
         return rows.hint("rebalance", _DAY_FOLDER) if day and (layout.by_hour or kind == _REPLACE) else rows
 
-    def _eras(self) -> list[str]:
-        return [self._root, *self._files.matches(f"{self._root}/since/*")]
+    def _eras(self) -> Iterator[str]:
+        """The folders that hold writes, newest first. A group of them is listed only when it is reached."""
+        waiting = [self._root, *self._files.matches(f"{self._root}/since/*")]
+        while waiting:
+            if (folder := waiting.pop()).endswith("x") and waiting:
+                waiting += self._files.matches(f"{folder}/*")
+            else:
+                yield folder
 
     def _writes(self) -> list[_Write]:
         """The finished writes from the last whole replacement or compaction on, oldest first."""
-        markers = (self._files.matches(f"{era}/*.*.*.*/{_DONE_FILE}") for era in reversed(self._eras()))
+        markers = (self._files.matches(f"{era}/*.*.*.*/{_DONE_FILE}") for era in self._eras())
         writes = []
         for folder in map(_folder_of, next(filter(None, markers), [])):
             number, kind, load_id, _ = folder.rpartition("/")[2].split(".")
@@ -537,6 +544,13 @@ def within_table(path: str) -> str:
     return _WITHIN_TABLE.search(path)[0]
 
 
+def _era_folder(number: int) -> str:
+    """Such as `since/0012xxxx/001234xx/00123456`: no folder ever has more than a few hundred others in it."""
+    name = f"{number:08d}"
+    groups = (name[:-n_digits] + "x" * n_digits for n_digits in (6, 4, 2) if number >= 10**n_digits)
+    return "/".join(["since", *groups, name])
+
+
 def _folder_of(path: str) -> str:
     return path.rpartition("/")[0]
 

@@ -18,6 +18,7 @@ from pricetide.plans import layouts, upkeep, warehouse
 from pricetide.plans.mart import update_mart
 from pricetide.queries import storage, storage_sql
 from pricetide.schemas import LONG, TIME, columns
+from pricetide.sources import tables
 from pricetide.sources.files import FileSystem
 from pricetide.sources.tables import Layout, Store, Table, day_of
 from pricetide.sources.writes import upsert
@@ -134,6 +135,29 @@ def test_afterwards_an_append_lists_as_little_however_many_loads_were_merged(spa
     assert rows_of(store.ensure_table(layouts.WAREHOUSE).read(), "id") == [(n,) for n in range(1, 13)]
 
 
+def test_years_of_hourly_replacements_leave_few_names_to_list(spark, store, monkeypatch):
+    table, matches, n_listed = store.ensure_table(replace(READINGS, name="index")), FileSystem.matches, []
+    table.append(readings(spark, [1]), "first")
+    # Empty folders stand in for the replacements of more than two years.
+    for number in range(2, 19_999):
+        Path(table.path, tables._era_folder(number)).mkdir(parents=True)
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_last_number", lambda _: 19_998)
+        patch.setattr(Table, "_eras", lambda own: [own._root])
+        table.replace(readings(spark, [2]), "second")
+    table.replace(readings(spark, [3]))
+    table.append(readings(spark, [4]))
+    assert upkeep.merge_small_files(table) == (2, 2) and len(table.superseded()) == 4
+
+    def counting(files, pattern):
+        n_listed.append(len(found := matches(files, pattern)))
+        return found
+
+    monkeypatch.setattr(FileSystem, "matches", counting)
+    assert rows_of(table.read(), "key") == [(3,), (4,)] and sum(n_listed) < 250
+    assert table.holds("first") and table.holds("second") and table.version == "index-v20001"
+
+
 def test_a_derived_table_carries_on_if_it_had_caught_up_and_starts_afresh_if_not(spark, store):
     history, state = map(store.ensure_table, (layouts.WAREHOUSE, layouts.LIFETIMES))
     for number, has_caught_up in enumerate([True, True, False]):
