@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.session import partitions_to_fit
+from pricetide.sources.files import FileSystem
 from pricetide.sources.tables import Store
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -30,4 +31,13 @@ def start(store: Store, name: str, stream: DataFrame, handle: BatchHandler, ever
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle_batch)
     # A stream keeps one state store for each partition that it starts with, and never merges them.
     with partitions_to_fit(stream.sparkSession):
-        return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
+        return writer.start(checkpointLocation=_progress_folder(store, name))
+
+
+def has_begun(store: Store, name: str) -> bool:
+    """Whether the stream of this name has ever begun a batch in the store."""
+    return bool(FileSystem(store.spark, store.root).matches(f"{_progress_folder(store, name)}/offsets/*"))
+
+
+def _progress_folder(store: Store, name: str) -> str:
+    return f"{store.root}/_streams/{name}"

@@ -20,11 +20,12 @@ from pricetide.scaling.joins import by_size
 from pricetide.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
 from pricetide.sources.tables import Layout, Store
 from pricetide.sources.writes import KeyedBatch, insert_ignore
-from pricetide.streaming.runner import start
+from pricetide.streaming.runner import has_begun, start
 
 ALLOWED_LATENESS = 2 * HOUR
 THROTTLED_STATUS = 429
 
+_MERGING_STREAM, _WATERMARKED_STREAM = "keyword_totals", "open_keyword_hours"
 _HEALTH_COUNTS = ["n_tries", "n_failed", "n_throttled", "n_timeouts", "n_retries"]
 
 CLOSED_HOURS = Layout(
@@ -59,8 +60,10 @@ def stream_keyword_anomalies(
 
     With it, an hour is final once an earlier batch has brought a row that is `lateness` past its end. Spark keeps the
     totals of the open hours only, and evicts them by that watermark. Rows for a final hour go to `late_observations`.
-    A store must stay with one of the two ways.
+    A store must stay with one of the two ways. The other would read all rows again, and raises `ValueError`.
     """
+    if has_begun(store, _WATERMARKED_STREAM if lateness is None else _MERGING_STREAM):
+        raise ValueError(f"the hourly models of {store.root} cannot change between having a lateness and having none")
     models, prices = KeywordModels(store, HOURLY), observations.select(*LATE_OBSERVATIONS.schema.names)
 
     def merge(batch: DataFrame, load_id: str) -> None:
@@ -77,12 +80,12 @@ def stream_keyword_anomalies(
         models.update_flags()
 
     if lateness is None:
-        return start(store, "keyword_totals", prices, merge, every)
+        return start(store, _MERGING_STREAM, prices, merge, every)
     timed = prices.withColumn("instant", as_instant(F.col("dt")))
     timed = timed.withWatermark("instant", f"{lateness // timedelta.resolution} microseconds")
     updated = snapshot_totals(timed, HOUR, F.window("instant", "1 hour")).drop("window")
     # Spark discards late rows without showing them. So the rows travel beside the totals: one without a total was late.
-    return start(store, "open_keyword_hours", union_batches(updated, having(prices, "keyword")), publish, every)
+    return start(store, _WATERMARKED_STREAM, union_batches(updated, having(prices, "keyword")), publish, every)
 
 
 def flags_and_late_rows(store: Store) -> DataFrame:
