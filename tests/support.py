@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -214,6 +215,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_after_scans(plan: str, column: str) -> list[list[str]]:
+    """For each scan of files in a plan that reads the column, the steps that its rows go through, in order."""
+    found, above = [], []
+    for line in plan.splitlines():
+        if step := re.match(r"([ :+-]*)(?:\*\(\d+\) )?(\w+)", line):
+            above = [(depth, name) for depth, name in above if depth < len(step[1])]
+            if step[2] == "FileScan" and re.search(rf"\b{column}#", line):
+                found.append([name for _, name in reversed(above)])
+            above.append((len(step[1]), step[2]))
+    return found
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is not None, float(f"{value:.6g}") if isinstance(value, float) else value) for value in row]
