@@ -113,10 +113,16 @@ def top_items(responses: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     return items.select("keyword", (F.col("index") + 1).alias("item_pos"), "response_id", "fetched_at", "item.*")
 
 
-def _once_each(responses: DataFrame) -> DataFrame:
-    """Bodies stay where they are read, unless they lie in so few splits that most cores would have none to parse."""
+def in_few_splits(responses: DataFrame) -> bool:
+    """Whether the responses lie in so few splits that most cores would have none to parse."""
     n_cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() <= min(n_cores // 2, _FEW_SPLITS):
+    return responses.rdd.getNumPartitions() <= min(n_cores // 2, _FEW_SPLITS)
+
+
+def _once_each(responses: DataFrame) -> DataFrame:
+    """Bodies stay where they are read, unless they lie `in_few_splits`."""
+    if in_few_splits(responses):
+        n_cores = responses.sparkSession.sparkContext.defaultParallelism
         return last_per_key(responses.repartition(n_cores, "response_id"), ["response_id"], ["attempt"])
     return without_repeats(responses, "response_id", ["attempt"])
 

@@ -18,7 +18,7 @@ from pricetide.operators.catalog import OTHER_TYPE, UNKNOWN_TYPE
 from pricetide.operators.normalize import normalize_observations
 from pricetide.operators.quarantine import BUILD_DATE, HIGHEST_PRICE, LOWEST_PRICE, PRODUCT_ID_OR_BLANK
 from pricetide.plans import layouts
-from pricetide.plans.intake import Intake
+from pricetide.plans.intake import Intake, entry_storage
 from pricetide.plans.merges import replace_unless_refused
 from pricetide.plans.reports import LoadReport, report_load
 from pricetide.scaling.joins import lookup
@@ -82,7 +82,7 @@ def ingest(
     `responses` holds only some tries of its runs, `all_tries` tells when the runs began.
     """
     target = store.ensure_table(profile.table)
-    with profile.intake.screen(store, responses, watch_lists) as screened:
+    with entry_storage(responses) as save, profile.intake.screen(store, responses, watch_lists, save) as screened:
         observations = _stamp(screened.items, screened.entries if all_tries is None else all_tries, profile)
         if profile.whole_runs:
             refusals = repeated_ids(observations, "run_id").union(unanswered_keywords(screened.entries))

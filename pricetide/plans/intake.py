@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.catalog import CATALOG_READERS, classify_keywords, keyword_types
 from pricetide.operators.quarantine import ITEM_RULES, Rule, quarantine_rows, rejects, valid_items
+from pricetide.operators.responses import in_few_splits
 from pricetide.plans import layouts
 from pricetide.scaling.background import alongside
 from pricetide.scaling.checkpoints import pin
+from pricetide.scaling.joins import lookup
+from pricetide.scaling.masks import POSITION, position
+from pricetide.scaling.scratch import Save, scratch_tables
 from pricetide.sources.tables import Store
 from pricetide.sources.writes import insert_ignore
 
@@ -39,14 +43,53 @@ class Intake:
     item_rules: tuple[Rule, ...] = ITEM_RULES
     response_rules: tuple[Rule, ...] = ()
 
+    @property
+    def type_column(self) -> str:
+        """Where `with_keyword_types` puts the type that this collector gives a response's keyword."""
+        return f"keyword_type_{self.collector}"
+
+    def types(self, watch_lists: DataFrame) -> DataFrame:
+        """Each list's `keyword_types` by this collector's setting."""
+        return keyword_types(CATALOG_READERS[self.setting](watch_lists), per_list=True)
+
     @contextmanager
-    def screen(self, store: Store, responses: DataFrame, watch_lists: DataFrame) -> Iterator[Screened]:
+    def screen(
+        self, store: Store, responses: DataFrame, watch_lists: DataFrame, save: Save = pin
+    ) -> Iterator[Screened]:
         """Check the responses. While the `with` block loads the items, the rejects go to the quarantine."""
-        catalog = CATALOG_READERS[self.setting](watch_lists)
-        with alongside(store.spark, lambda: keyword_types(catalog, per_list=True)) as types:
-            entries = pin(quarantine_rows(responses, self.item_rules, self.response_rules))
+        are_typed = self.type_column in responses.columns
+        with alongside(store.spark, lambda: None if are_typed else self.types(watch_lists)) as types:
+            entries = save(quarantine_rows(responses, self.item_rules, self.response_rules))
+        if are_typed:
+            items = valid_items(entries).withColumn("keyword_type", F.col(self.type_column))
+        else:
+            items = classify_keywords(valid_items(entries), types.result(), self.unlisted_type)
         with alongside(store.spark, lambda: _set_aside(store, entries, self.collector)):
-            yield Screened(entries, classify_keywords(valid_items(entries), types.result(), self.unlisted_type))
+            yield Screened(entries, items)
+
+
+def with_keyword_types(responses: DataFrame, watch_lists: DataFrame, intakes: Iterable[Intake]) -> DataFrame:
+    """Add each collector's `type_column` in one join, which spares each of them a join of all its items."""
+    request, requests = F.struct("list_id", "keyword"), responses.select("list_id", "keyword").distinct()
+    for intake in intakes:
+        classified = classify_keywords(requests, intake.types(watch_lists), intake.unlisted_type)
+        requests = pin(classified.withColumnRenamed("keyword_type", intake.type_column))
+    types = lookup(requests.withColumn("_request", request).drop("list_id", "keyword"))
+    return responses.join(types, request == F.col("_request"), "left").drop("_request")
+
+
+@contextmanager
+def entry_storage(responses: DataFrame) -> Iterator[Save]:
+    """Give the `save` for `Intake.screen`. Its rows last until the block ends.
+
+    The entries of many responses go to compressed columns and get a `POSITION`, so that the rows to store are picked
+    from them without a shuffle of their descriptions.
+    """
+    if in_few_splits(responses):
+        yield pin
+        return
+    with scratch_tables(responses.sparkSession, "zstd") as save:
+        yield lambda entries: save(entries).withColumn(POSITION, position())
 
 
 def validate_items(store: Store, responses: DataFrame) -> dict[str, int]:

@@ -14,9 +14,10 @@ from pricetide.operators.quarantine import Rule
 from pricetide.operators.responses import is_item, parse_responses, response_entries
 from pricetide.plans import layouts
 from pricetide.plans.ingest import PROFILES, ingest
-from pricetide.plans.intake import Intake
+from pricetide.plans.intake import Intake, entry_storage, with_keyword_types
 from pricetide.plans.warehouse import STAGING_INTAKE, load_staging, offers_of
 from pricetide.scaling.checkpoints import pin_with
+from pricetide.scaling.scratch import scratch_tables
 from pricetide.sources.tables import Store
 
 _COLLECTORS = ((STAGING_INTAKE, layouts.STAGING), *((profile.intake, profile.table) for profile in PROFILES))
@@ -29,9 +30,12 @@ class LedgerMismatch(RuntimeError):
 
 def run_all_collectors(store: Store, responses: DataFrame, watch_lists: DataFrame) -> None:
     """Load the responses into staging and into each profile's table, each by its own rules."""
-    load_staging(store, offers_of(store, responses, watch_lists))
-    for profile in PROFILES:
-        ingest(store, responses, watch_lists, profile)
+    with scratch_tables(store.spark, "zstd") as save:
+        responses = save(with_keyword_types(responses, watch_lists, (intake for intake, _ in _COLLECTORS)))
+        with entry_storage(responses) as save_entries:
+            load_staging(store, offers_of(store, responses, watch_lists, save_entries))
+        for profile in PROFILES:
+            ingest(store, responses, watch_lists, profile)
 
 
 def account_for_items(store: Store, responses: DataFrame) -> DataFrame:

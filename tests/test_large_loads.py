@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.functions.times import HOUR, time_literal
-from pricetide.plans import layouts, merges
+from pricetide.plans import intake, layouts, merges
+from pricetide.queries import collection, collection_sql
 from pricetide.scaling.joins import BROADCAST_SETTING
 from pricetide.scaling.masks import POSITION, RowMask, position
+from pricetide.sources import tables
 from pricetide.sources.files import input_path, read_input
 from pricetide.sources.tables import Store, Table
-from tests.support import START, plan_of, rows_of, steps_after_scans
+from tests.support import START, assert_matches_sql, frame, plan_of, response, rows_of, steps_after_scans
 
 N_PRODUCTS, N_HOURS, CORRECTED_EVERY = 2_500, 72, 100
 
@@ -83,3 +85,23 @@ def test_the_log_compares_only_overwritten_rows(spark, tmp_path, history, many_k
     assert rows_of(log.selectExpr("lprice - old_lprice", "changed")) == [(5000, "lprice")] * n_corrected
     assert [side.count() for side in compared] == [n_corrected] * 2
     assert_titles_stay(written)
+
+
+@pytest.mark.parametrize(("name", "n_tables"), [("shared_store_ledger", 4), ("ingest_by_minute", 1)])
+def test_collectors_store_many_items_without_shuffling_them(spark, rough_folder, written, monkeypatch, name, n_tables):
+    monkeypatch.setattr(intake, "in_few_splits", lambda _: False)
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 1)
+    monkeypatch.setattr(tables, "_ROWS_WORTH_A_FILE", 1)
+    result = getattr(collection, name)(spark, rough_folder)
+    assert assert_matches_sql(result, rough_folder, getattr(collection_sql, name.upper()))
+    scans = [steps for table, plan in written if "observations" in table for steps in steps_after_scans(plan, "title")]
+    assert len(scans) == n_tables and not any("Exchange" in steps for steps in scans)
+
+
+def test_one_join_gives_each_collector_its_own_keyword_types(spark):
+    responses = frame(spark, schemas.SEARCH_RESPONSE, [response(n, keyword=k) for n, k in enumerate(["a", "b", None])])
+    settings = {"list_id": 1, "groups_json": '{"grouped": ["a"]}', "map_json": '{"b": "mapped"}'}
+    intakes = [intake.Intake("first"), intake.Intake("second", "map_json", "unlisted")]
+    typed = intake.with_keyword_types(responses, frame(spark, schemas.INPUTS["watch_lists"], [settings]), intakes)
+    found = rows_of(typed, "response_id", *(own.type_column for own in intakes))
+    assert found == [(0, "grouped", "unlisted"), (1, None, "mapped"), (2, None, "unlisted")]
