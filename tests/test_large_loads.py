@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pricetide import schemas
 from pricetide.functions.times import HOUR, time_literal
 from pricetide.plans import intake, layouts, merges
-from pricetide.queries import collection, collection_sql
+from pricetide.queries import collection, collection_sql, monitoring, monitoring_sql
 from pricetide.scaling.joins import BROADCAST_SETTING
 from pricetide.scaling.masks import POSITION, RowMask, position
 from pricetide.sources import tables
-from pricetide.sources.files import input_path, read_input
+from pricetide.sources.files import input_path, no_rows, read_input
 from pricetide.sources.tables import Store, Table
 from tests.support import START, assert_matches_sql, frame, plan_of, response, rows_of, steps_after_scans
 
@@ -35,8 +35,9 @@ def history(spark, tmp_path_factory) -> str:
     )
     raised = {"arrival_id": number, "batch_id": F.lit(1), "lprice": F.col("lprice") + 5000}
     batches = rows.where(number % CORRECTED_EVERY == 0).withColumns(raised)
-    for name, table in (("price_observations", rows), ("observation_batches", batches)):
-        table.to(schemas.INPUTS[name]).write.parquet(input_path(folder, name))
+    filled = {"price_observations": rows, "observation_batches": batches}
+    for name, schema in schemas.INPUTS.items():
+        filled.get(name, no_rows(spark, schema)).to(schema).write.parquet(input_path(folder, name))
     return folder
 
 
@@ -105,3 +106,18 @@ def test_one_join_gives_each_collector_its_own_keyword_types(spark):
     typed = intake.with_keyword_types(responses, frame(spark, schemas.INPUTS["watch_lists"], [settings]), intakes)
     found = rows_of(typed, "response_id", *(own.type_column for own in intakes))
     assert found == [(0, "grouped", "unlisted"), (1, None, "mapped"), (2, None, "unlisted")]
+
+
+def test_keyword_totals_load_and_correct_a_history_without_shuffling_it(spark, history, many_keys, written, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", N_PRODUCTS)
+    assert assert_matches_sql(monitoring.keyword_totals(spark, history), history, monitoring_sql.KEYWORD_TOTALS)
+    assert_titles_stay(written)
+
+
+@pytest.mark.parametrize(("astray_every", "files_an_hour"), [(1, 1), (50, 2)])
+def test_rows_out_of_order_are_gathered_into_one_file_an_hour(spark, store, history, astray_every, files_an_hour):
+    rows, is_astray = read_input(spark, history, "price_observations"), F.col("product_id") % astray_every == 0
+    rows.where(~is_astray).union(rows.where(is_astray).repartition(16)).write.parquet(f"{store.root}-mixed")
+    table = store.ensure_table(layouts.MERGED_OBSERVATIONS)
+    assert table.append_scan(spark.read.parquet(f"{store.root}-mixed")).n_rows == N_PRODUCTS * N_HOURS
+    assert rows_of(table.read(), "id") == rows_of(rows, "id") and len(table.files()) == files_an_hour * N_HOURS
