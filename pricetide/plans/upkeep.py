@@ -63,12 +63,16 @@ def merge_small_files(table: Table, rows_per_file: int = ROWS_PER_FILE) -> tuple
     """Leave no day with more files than its rows need. Returns the files merged and their rows.
 
     The merged files are read back and compared with the old ones before they count. They are in order of time,
-    unless the table has an order of its own, so a later correction of one hour rewrites few of them.
+    unless the table has an order of its own, so a later correction of one hour rewrites few of them. Files that hold
+    an hour each need no shuffle for that: they are joined whole, into files of under twice `rows_per_file`.
     """
     small = _small_files(table, rows_per_file)
     if not small and table.n_writes <= 1:
         return 0, 0
-    return len(small), table.compact(small, rows_per_file, same_rows_as(table.rows_at(small), table)).n_rows
+    check = same_rows_as(table.rows_at(small), table)
+    if small and table.layout.by_hour and not table.layout.sorted_by:
+        return len(small), table.concatenate(_full_groups(small, rows_per_file), check).n_rows
+    return len(small), table.compact(small, rows_per_file, check).n_rows
 
 
 def obsolete_files(table: Table) -> DataFrame:
@@ -85,13 +89,27 @@ def files_per_day(table: Table) -> DataFrame:
     return located.groupBy(table.day.alias("day")).agg(F.count_distinct(PLACE).alias("n_files"))
 
 
-def _small_files(table: Table, rows_per_file: int) -> list[str]:
+def _full_groups(sizes: dict[str, int], rows_per_file: int) -> list[list[str]]:
+    """Each day's files in order of their hours, in groups of which all but the last have `rows_per_file` or more."""
+    groups, n_rows = [], 0
+    for file in sorted(sizes, key=lambda file: file.split("/")[-2:]):
+        if not groups or day_of(file) != day_of(groups[-1][0]) or (n_rows >= rows_per_file and sizes[file]):
+            groups.append([])
+            n_rows = 0
+        groups[-1].append(file)
+        n_rows += sizes[file]
+    return groups
+
+
+def _small_files(table: Table, rows_per_file: int) -> dict[str, int]:
+    """The files to merge, with their rows. Those of a patched table override each other, and count as 0."""
+
     def is_scattered(n_files: int, n_rows: int) -> bool:
         return n_files > max(math.ceil(n_rows / rows_per_file), 1)
 
     files = table.files()
     if table.layout.patched:
-        return files if is_scattered(len(files), table.count()) else []
+        return dict.fromkeys(files, 0) if is_scattered(len(files), table.count()) else {}
     sizes: dict[date | None, dict[str, int]] = defaultdict(dict)
     for file in files:
         sizes[day_of(file)][file] = 0
@@ -100,7 +118,7 @@ def _small_files(table: Table, rows_per_file: int) -> list[str]:
         for place, n_rows in table.read(divided, with_seed=False, located=True).groupBy(PLACE).count().collect():
             sizes[day_of(place)][within_table(place)] = n_rows
     scattered = (own for own in sizes.values() if is_scattered(len(own), sum(own.values())))
-    return [file for own in scattered for file, n_rows in own.items() if n_rows < rows_per_file]
+    return {file: n_rows for own in scattered for file, n_rows in own.items() if n_rows < rows_per_file}
 
 
 def _is_report(table: Table) -> bool:

@@ -126,7 +126,7 @@ def store_upkeep(spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER
     store = new_store(spark)
     offers, observations = map(store.ensure_table, (layouts.WAREHOUSE, layouts.MERGED_OBSERVATIONS))
     with alongside(spark, lambda: _append_as_loaded(offers, read_input(spark, folder, "offer_history"))):
-        observations.append(read_input(spark, folder, "price_observations"))
+        observations.append_scan(read_input(spark, folder, "price_observations"))
         merges.replace_by_key(store, read_input(spark, folder, "observation_batches"))
     tables = {"warehouse": offers, "observations": observations}
     before = {name: pin(upkeep.files_per_day(table)) for name, table in tables.items()}

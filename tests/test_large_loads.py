@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.functions.times import HOUR, time_literal
-from pricetide.plans import intake, layouts, merges
+from pricetide.plans import intake, layouts, merges, upkeep
 from pricetide.queries import collection, collection_sql, monitoring, monitoring_sql
 from pricetide.scaling.joins import BROADCAST_SETTING
 from pricetide.scaling.masks import POSITION, RowMask, position
@@ -121,3 +121,14 @@ def test_rows_out_of_order_are_gathered_into_one_file_an_hour(spark, store, hist
     table = store.ensure_table(layouts.MERGED_OBSERVATIONS)
     assert table.append_scan(spark.read.parquet(f"{store.root}-mixed")).n_rows == N_PRODUCTS * N_HOURS
     assert rows_of(table.read(), "id") == rows_of(rows, "id") and len(table.files()) == files_an_hour * N_HOURS
+
+
+def test_hourly_files_are_merged_side_by_side_without_a_shuffle(spark, store, history, written, monkeypatch):
+    monkeypatch.setattr(tables, "_GROUPS_A_JOB", 8)
+    table = store.ensure_table(layouts.MERGED_OBSERVATIONS)
+    table.append_scan(read_input(spark, history, "price_observations"))
+    assert upkeep.merge_small_files(table, 16_000)[1] == table.read().count() == N_PRODUCTS * N_HOURS
+    assert rows_of(upkeep.files_per_day(table), "n_files") == [(4,)] * 3
+    assert len({file.rpartition("/part-")[2][:5] for file in table.files()}) >= 8
+    assert upkeep.merge_small_files(table, 16_000) == (0, 0)
+    assert_titles_stay(written)
