@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricetide import schemas
 from pricetide.functions.times import HOUR, time_literal
 from pricetide.plans import intake, layouts, merges, upkeep
-from pricetide.queries import collection, collection_sql, monitoring, monitoring_sql
+from pricetide.queries import collection, collection_sql, monitoring, monitoring_sql, storage
 from pricetide.scaling.joins import BROADCAST_SETTING
 from pricetide.scaling.masks import POSITION, RowMask, position
 from pricetide.sources import tables
@@ -132,3 +132,12 @@ def test_hourly_files_are_merged_side_by_side_without_a_shuffle(spark, store, hi
     assert len({file.rpartition("/part-")[2][:5] for file in table.files()}) >= 8
     assert upkeep.merge_small_files(table, 16_000) == (0, 0)
     assert_titles_stay(written)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "10k"])
+def test_a_merge_leaves_the_rows_that_it_keeps_unshuffled(spark, history, configure, written, threshold):
+    configure({BROADCAST_SETTING: threshold})
+    merged = storage.replace_by_key(spark, history)
+    rises = merged.groupBy("batch_id", F.expr("lprice - 1000 - product_id")).agg(F.count("*"), F.count_distinct("id"))
+    assert rows_of(rises) == [(None, 0, 178_200, 178_200), (1, 5000, 1_800, 1_800)]
+    assert_titles_stay(written)
