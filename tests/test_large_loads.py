@@ -141,3 +141,9 @@ def test_a_merge_leaves_the_rows_that_it_keeps_unshuffled(spark, history, config
     rises = merged.groupBy("batch_id", F.expr("lprice - 1000 - product_id")).agg(F.count("*"), F.count_distinct("id"))
     assert rows_of(rises) == [(None, 0, 178_200, 178_200), (1, 5000, 1_800, 1_800)]
     assert_titles_stay(written)
+
+
+def test_anomalies_follow_corrections_without_a_shuffle_of_the_history(spark, history, many_keys, written):
+    changes = monitoring.anomalies_after_corrections(spark, history)
+    assert assert_matches_sql(changes, history, monitoring_sql.ANOMALIES_AFTER_CORRECTIONS)
+    assert_titles_stay(written)
