@@ -19,7 +19,8 @@ from pricetide.operators.filters import SERIES_ORDER, priced
 from pricetide.operators.normalize import union_batches
 from pricetide.scaling.checkpoints import pin, pin_with
 from pricetide.scaling.joins import by_size, join_side, pin_sized
-from pricetide.scaling.picks import last_per_key, single_value
+from pricetide.scaling.picks import single_value
+from pricetide.scaling.variants import last_values
 from pricetide.schemas import DOUBLE, INT, LONG, columns
 from pricetide.sources.tables import Layout, Store
 from pricetide.sources.writes import full_refresh
@@ -41,7 +42,7 @@ _STAGES = range(1, 4)
 def learn_fair_price(store: Store, observations: DataFrame) -> DataFrame:
     """Fit and store the model, then give each held-out listing its `fair_price` beside its real one."""
     rows = priced(observations, "product_id").select("product_id", *SERIES_ORDER, "lprice", *DESCRIBED_BY)
-    latest = last_per_key(rows, ["product_id"], SERIES_ORDER)
+    latest = last_values(rows, "product_id", SERIES_ORDER)
     training_median = F.percentile_approx(F.when(~is_held_out(), F.col("lprice")), 0.5)
     listings, median = pin_with(with_traits(latest).select("product_id", "lprice", "traits"), training_median)
     model = full_refresh(store.ensure_table(FAIR_PRICE_MODEL), fit(listings.where(~is_held_out())))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.functions.times import HOUR, time_literal
+from pricetide.learning.fair_price import learn_fair_price
 from pricetide.plans import intake, layouts, merges, upkeep
 from pricetide.queries import collection, collection_sql, monitoring, monitoring_sql, storage
 from pricetide.scaling.joins import BROADCAST_SETTING
@@ -14,7 +17,7 @@ from pricetide.scaling.masks import POSITION, RowMask, position
 from pricetide.sources import tables
 from pricetide.sources.files import input_path, no_rows, read_input
 from pricetide.sources.tables import Store, Table
-from tests.support import START, assert_matches_sql, frame, plan_of, response, rows_of, steps_after_scans
+from tests.support import START, assert_matches_sql, at, frame, plan_of, response, rows_of, steps_after_scans
 
 N_PRODUCTS, N_HOURS, CORRECTED_EVERY = 2_500, 72, 100
 
@@ -60,6 +63,29 @@ def written(monkeypatch) -> list[tuple[str, str]]:
     return writes
 
 
+@pytest.fixture
+def pinned(spark, monkeypatch) -> list[str]:
+    """The plan of each intermediate result."""
+    plans, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    return plans
+
+
+@pytest.fixture
+def tied(spark, tmp_path):
+    """Product 5 has three rows at its last time, and product 10 has its highest id at an earlier one."""
+    rows = [("z", 5, 1, 100), ("a", 5, 2, 100), ("c", 5, 2, 200), ("b", 5, 2, 300), ("y", 10, 1, 50), ("d", 10, 2, 40)]
+    rows = [{"id": i, "product_id": p, "dt": at(hour), "lprice": won, "title": str(won)} for i, p, hour, won in rows]
+    frame(spark, schemas.OBSERVATION, rows).write.parquet(str(tmp_path / "tied"))
+    return spark.read.parquet(str(tmp_path / "tied"))
+
+
+def assert_titles_shrink_before_a_sort(plans) -> None:
+    scans = [" ".join(steps) for plan in plans for steps in steps_after_scans(plan, "title")]
+    assert scans and all(re.search("HashAggregate|BroadcastHashJoin", steps.partition("Sort")[0]) for steps in scans)
+
+
 def assert_titles_stay(written) -> None:
     plans = [plan for name, plan in written if name == layouts.MERGED_OBSERVATIONS.name]
     scans = [steps for plan in plans for steps in steps_after_scans(plan, "title")]
@@ -147,3 +173,8 @@ def test_anomalies_follow_corrections_without_a_shuffle_of_the_history(spark, hi
     changes = monitoring.anomalies_after_corrections(spark, history)
     assert assert_matches_sql(changes, history, monitoring_sql.ANOMALIES_AFTER_CORRECTIONS)
     assert_titles_stay(written)
+
+
+def test_listings_are_found_without_sorting_their_history(store, tied, pinned):
+    assert rows_of(learn_fair_price(store, tied), "product_id", "lprice") == [(5, 200), (10, 40)]
+    assert_titles_shrink_before_a_sort(pinned)
