@@ -16,6 +16,7 @@ from pricetide.scaling.joins import lookup, matching
 from pricetide.scaling.medians import grouped_median
 from pricetide.scaling.picks import single_value
 from pricetide.scaling.series import Series, Total
+from pricetide.scaling.variants import last_variants
 
 MIN_HISTORY = 12
 OUTLIER_FACTOR = 3
@@ -41,19 +42,14 @@ def hourly_prices(rows: DataFrame, *keys: str) -> DataFrame:
 
 def product_descriptions(observations: DataFrame) -> DataFrame:
     """Every description that a product has had, when it was seen, and whether its last row has it."""
-    descriptions = pin(
-        having(observations, "product_id")
-        .groupBy("product_id", *DESCRIPTION)
-        .agg(
-            F.count("*").alias("n_rows"), F.min("dt").alias("first_seen"), F.max(F.struct(*SERIES_ORDER)).alias("last")
-        )
-    )
-    # The join is on the id of the last row, which is unique, so a much-described product is no hot key.
-    current = descriptions.groupBy("product_id").agg(F.max("last")["id"].alias("current_id")).drop("product_id")
-    return descriptions.join(current, F.col("last.id") == F.col("current_id"), "left").select(
-        *descriptions.drop("last").columns,
-        F.col("last.dt").alias("last_seen"),
-        F.col("current_id").isNotNull().alias("is_current"),
+    rows, key = having(observations, "product_id"), ["product_id", *DESCRIPTION]
+    seen = F.count("*").alias("n_rows"), F.min("dt").alias("first_seen"), F.max("dt").alias("dt")
+    descriptions = pin(rows.groupBy(*key).agg(*seen))
+    current = last_variants(descriptions.select(*key, "dt"), rows, "product_id", SERIES_ORDER)
+    # The join is on the whole description, so a much-described product is no hot key.
+    current = current.select(F.struct(*key).alias("current")).hint("merge")
+    return descriptions.join(current, F.struct(*key) == F.col("current"), "left").select(
+        *key, "n_rows", "first_seen", F.col("dt").alias("last_seen"), F.col("current").isNotNull().alias("is_current")
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide import schemas
+from pricetide.analytics.series import product_descriptions
 from pricetide.functions.times import HOUR, time_literal
 from pricetide.learning.fair_price import learn_fair_price
 from pricetide.plans import intake, layouts, merges, upkeep
@@ -178,3 +179,15 @@ def test_anomalies_follow_corrections_without_a_shuffle_of_the_history(spark, hi
 def test_listings_are_found_without_sorting_their_history(store, tied, pinned):
     assert rows_of(learn_fair_price(store, tied), "product_id", "lprice") == [(5, 200), (10, 40)]
     assert_titles_shrink_before_a_sort(pinned)
+
+
+def test_descriptions_are_listed_without_sorting_their_history(tied, pinned):
+    described = product_descriptions(tied)
+    assert rows_of(described, "product_id", "title", "n_rows", "last_seen", "is_current") == [
+        (5, "100", 2, at(2), False),
+        (5, "200", 1, at(2), True),
+        (5, "300", 1, at(2), False),
+        (10, "40", 1, at(2), True),
+        (10, "50", 1, at(1), False),
+    ]
+    assert_titles_shrink_before_a_sort(pinned)
