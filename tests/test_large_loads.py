@@ -12,12 +12,13 @@ from pricetide.analytics.series import product_descriptions
 from pricetide.functions.times import HOUR, time_literal
 from pricetide.learning.fair_price import learn_fair_price
 from pricetide.plans import intake, layouts, merges, upkeep
-from pricetide.queries import collection, collection_sql, monitoring, monitoring_sql, storage
+from pricetide.queries import collection, collection_sql, monitoring, monitoring_sql, storage, streams
 from pricetide.scaling.joins import BROADCAST_SETTING
 from pricetide.scaling.masks import POSITION, RowMask, position
 from pricetide.sources import tables
 from pricetide.sources.files import input_path, no_rows, read_input
 from pricetide.sources.tables import Store, Table
+from pricetide.streaming import products
 from tests.support import START, assert_matches_sql, at, frame, plan_of, response, rows_of, steps_after_scans
 
 N_PRODUCTS, N_HOURS, CORRECTED_EVERY = 2_500, 72, 100
@@ -191,3 +192,17 @@ def test_descriptions_are_listed_without_sorting_their_history(tied, pinned):
         (10, "50", 1, at(1), False),
     ]
     assert_titles_shrink_before_a_sort(pinned)
+
+
+def test_the_signal_stream_stores_its_days_without_sorting_them(spark, history, monkeypatch):
+    name, save, open_files, stored = "spark.sql.maxConcurrentOutputFileWriters", Table._save, [], []
+
+    def noting(table, *given):
+        open_files.append([int(session.conf.get(name)) for session in (given[-1].sparkSession, spark)])
+        return save(table, *given)
+
+    monkeypatch.setattr(Table, "_save", noting)
+    monkeypatch.setattr(products, "update_signals", lambda _, table, *__: stored.append(table))
+    streams.stream_buy_signals(spark, history)
+    assert open_files == [[8, 0]]
+    assert [stored[0].read([at(hour).date()]).count() for hour in (0, 24, 48)] == [24 * N_PRODUCTS] * 3
