@@ -14,7 +14,8 @@ from pricetide.learning.fair_price import learn_fair_price
 from pricetide.plans import intake, layouts, merges, upkeep
 from pricetide.queries import collection, collection_sql, monitoring, monitoring_sql, storage, streams
 from pricetide.scaling.joins import BROADCAST_SETTING
-from pricetide.scaling.masks import POSITION, RowMask, position
+from pricetide.scaling.masks import POSITION, KeySieve, RowMask, position
+from pricetide.session import small_splits
 from pricetide.sources import tables
 from pricetide.sources.files import input_path, no_rows, read_input
 from pricetide.sources.tables import Store, Table
@@ -171,6 +172,76 @@ def test_a_merge_leaves_the_rows_that_it_keeps_unshuffled(spark, history, config
     assert_titles_stay(written)
 
 
+def assert_prices_rose(merged) -> None:
+    rises = merged.groupBy("batch_id", F.expr("lprice - 1000 - product_id")).agg(F.count("*"), F.count_distinct("id"))
+    assert rows_of(rises) == [(None, 0, 178_200, 178_200), (1, 5000, 1_800, 1_800)]
+
+
+def test_a_merge_whose_mask_is_too_large_to_broadcast_is_unshuffled_and_counts_only_whole(
+    spark, tmp_path, history, configure, written, monkeypatch
+):
+    configure({BROADCAST_SETTING: "4k"})
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", N_PRODUCTS)
+    store = Store(spark, str(tmp_path), merged_observations=input_path(history, "price_observations"))
+    table, batches = store.ensure_table(layouts.MERGED_OBSERVATIONS), read_input(spark, history, "observation_batches")
+    save = Table._save
+
+    def stopping(own, *given):
+        if own.path == table.path and table.layout.name in dict(written):
+            raise InterruptedError
+        return save(own, *given)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_save", stopping)
+        merges.replace_by_key(store, batches)
+    assert rows_of(table.read().groupBy("batch_id").count()) == [(None, N_PRODUCTS * N_HOURS)]
+    merges.replace_by_key(store, batches)
+    assert_prices_rose(table.read())
+    assert_titles_stay(written)
+
+
+def test_the_portions_of_a_mask_give_every_row_once(spark, tmp_path, configure):
+    configure({BROADCAST_SETTING: "100"})
+    spark.range(6_000, numPartitions=6).write.parquet(str(tmp_path / "some numbers"))
+    rows = spark.read.parquet(str(tmp_path / "some numbers")).withColumn(POSITION, position())
+    masks = RowMask.of(rows.where("id % 7 = 0 AND id < 4000")).portions()
+    marked = [number for mask in masks for (number,) in rows_of(mask.marked(rows), "id")]
+    unmarked = [number for mask in masks for (number,) in rows_of(mask.unmarked(rows), "id")]
+    assert len(masks) > 1 and sorted(marked) == list(range(0, 4_000, 7))
+    assert sorted(marked + unmarked) == list(range(6_000))
+
+
+def test_a_merge_leaves_hours_that_are_spread_over_many_files_unshuffled(spark, tmp_path, history, written):
+    read_input(spark, history, "price_observations").repartition(16).write.parquet(str(tmp_path / "spread"))
+    store = Store(spark, str(tmp_path / "store"), merged_observations=str(tmp_path / "spread"))
+    merges.replace_by_key(store, read_input(spark, history, "observation_batches"))
+    table = store.ensure_table(layouts.MERGED_OBSERVATIONS)
+    assert_prices_rose(table.read())
+    assert_titles_stay(written)
+    with small_splits(spark):
+        n_tasks = spark.read.parquet(str(tmp_path / "spread")).rdd.getNumPartitions()
+    # Each task writes a file of kept rows a day, and the batch adds one an hour.
+    assert len(table.files()) == n_tasks * 3 + N_HOURS
+    assert rows_of(table.read([at(24).date()]).groupBy(table.day).count()) == [(at(24).date(), 24 * N_PRODUCTS)]
+
+
+def test_a_merge_sifts_the_stored_ids_before_it_shuffles_them(spark, history, many_keys, pinned):
+    assert_prices_rose(storage.replace_by_key(spark, history))
+    scans = [steps for plan in pinned if "_stored#" in plan for steps in steps_after_scans(plan, "id")]
+    assert scans and all("BroadcastHashJoin" in steps[: steps.index("Exchange")] for steps in scans)
+
+
+@pytest.mark.parametrize(
+    ("threshold", "kind", "most"),
+    [("10m", "long", 3_000), ("512", "long", 8_000), ("-1", "long", 50_000), ("10m", "int", 50_000)],
+)
+def test_a_sieve_loses_no_match(spark, configure, threshold, kind, most):
+    configure({BROADCAST_SETTING: threshold})
+    keys = spark.range(0, 50_000, 25).select(F.col("id").cast(kind))
+    passed = [number for (number,) in KeySieve(keys, 2_000).sift(spark.range(50_000)).collect()]
+    assert len(set(passed)) == len(passed) <= most and set(passed) >= set(range(0, 50_000, 25))
+
+
 def test_anomalies_follow_corrections_without_a_shuffle_of_the_history(spark, history, many_keys, written):
     changes = monitoring.anomalies_after_corrections(spark, history)
     assert assert_matches_sql(changes, history, monitoring_sql.ANOMALIES_AFTER_CORRECTIONS)
